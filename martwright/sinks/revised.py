@@ -1,0 +1,50 @@
+"""Keyed tables that take small, frequent upserts."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from martwright.operators.columns import conform_columns
+from martwright.operators.joins import lookup_by_ids
+from martwright.operators.ordering import dedup_keep_last
+from martwright.sinks.warehouse import Load, Warehouse
+
+
+@dataclass(frozen=True)
+class RevisedTable:
+    """An upsert appends only the changed rows, and a read takes each key's newest revision.
+
+    So a micro-batch writes in proportion to its own size. Once ``compact_after`` revisions have piled
+    up, the next upsert rewrites the table with one row per key.
+    """
+
+    warehouse: Warehouse
+    name: str
+    schema: str
+    keys: Sequence[str]
+    compact_after: int = 16
+
+    def revisions(self) -> DataFrame:
+        """Every stored row with its ``revision``, including those that have been superseded."""
+        return self.warehouse.read(self.name, if_absent=f"{self.schema}, revision bigint")
+
+    def read(self, touched_by: DataFrame | None = None) -> DataFrame:
+        """The current rows; with ``touched_by``, only those whose first key occurs in that table."""
+        rows = self.revisions()
+        if touched_by is not None:
+            rows = lookup_by_ids(rows, touched_by, self.keys[0])
+        if len(self.warehouse.folders(self.name)) > 1:
+            rows = dedup_keep_last(rows, self.keys, ["revision"])
+        return rows.drop("revision")
+
+    def upsert(self, load: Load, rows: DataFrame) -> None:
+        """Insert or replace ``rows``, which hold each key at most once, as part of ``load``."""
+        revised = conform_columns(rows, self.schema).withColumn("revision", F.lit(load.number).cast("bigint"))
+        if len(self.warehouse.folders(self.name)) < self.compact_after:
+            load.append(self.name, revised)
+        else:
+            load.replace(self.name, dedup_keep_last(self.revisions().unionByName(revised), self.keys, ["revision"]))
