@@ -67,7 +67,8 @@ def train_price_models(
     ``<name>_skipped`` lists the symbols that could not be fitted, and ``<name>_metrics`` says how the
     forecaster does on each symbol's last week when that is held out.
     """
-    closes = materialize_view(training_series(prices), f"{name}_training")
+    closes = training_series(prices)
+    materialize_view(closes, f"{name}_training")
     tables = {
         name: forecast_fit(closes, forecaster=forecaster, **CLOSES),
         f"{name}_skipped": series_status(closes, **CLOSES).where(F.col("status") != FITTED),

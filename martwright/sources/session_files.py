@@ -1,14 +1,14 @@
 """Delivered session CSV files.
 
-A landing folder is laid out as ``delivery_date=<date>/file_kind=<kind>/file_name=<name>/<parts>``.
-A delivered file may come in any number of parts, each starting with a header line.
+A landing folder is laid out as ``delivery_date=<date>/file_kind=<kind>/<name>``. A large file may
+instead be a folder ``file_name=<name>`` with any number of parts, each starting with a header line.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.nested import computed_once
@@ -20,8 +20,7 @@ LINES_PER_PART = 2_000_000
 FILE_KEY = ("delivery_date", "file_kind", "file_name")
 FILE_SCHEMA = "delivery_date date, file_kind string, file_name string"
 
-_LANDED = f"value string, {FILE_SCHEMA}"
-_LISTED = f"path string, modificationTime timestamp, length bigint, content binary, {FILE_SCHEMA}"
+_LAYOUT = r"/delivery_date=([^/]+)/file_kind=([^/]+)/(file_name=|)([^/]+)"
 _SESSION_ID = ColumnRule("session_id", required=True, max_length=32)
 
 
@@ -63,10 +62,21 @@ def land_session_files(lines: DataFrame, landing: str, lines_per_part: int = LIN
     ordered.select(*FILE_KEY, "part", "line_text").write.mode("append").partitionBy(*FILE_KEY, "part").text(landing)
 
 
+def _unescaped(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
+def _file_key() -> list[Column]:
+    """The delivery, kind and name of the file being read. Spark applies filters on these to the file listing."""
+    day, kind, prefix, name = (F.regexp_extract("_metadata.file_path", _LAYOUT, group) for group in range(1, 5))
+    file_name = F.when(prefix == "", _unescaped(name)).otherwise(_unescaped(_unescaped(name)))
+    return [value.alias(key) for key, value in zip(FILE_KEY, (day.try_cast("date"), kind, file_name))]
+
+
 def list_landing(spark: SparkSession, landing: str) -> DataFrame:
     """One row per delivered file in a landing folder. No file is opened."""
-    parts = spark.read.format("binaryFile").schema(_LISTED).load(landing)
-    return parts.select(*FILE_KEY).distinct()
+    parts = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(landing)
+    return parts.select(*_file_key()).where(F.isnotnull("delivery_date")).distinct()
 
 
 def scan_landing(spark: SparkSession, landing: str, streaming: bool = False, **options: object) -> DataFrame:
@@ -75,9 +85,9 @@ def scan_landing(spark: SparkSession, landing: str, streaming: bool = False, **o
     Lines are read as text because the CSV reader silently drops blank ones, which are faults here.
     """
     reader = spark.readStream if streaming else spark.read
-    text = reader.schema(_LANDED).options(**options).text(landing, lineSep="\n")
+    text = reader.options(**options).text(landing, lineSep="\n", recursiveFileLookup=True)
     return text.select(
-        *FILE_KEY,
+        *_file_key(),
         F.regexp_replace("value", r"\r\z", "").alias("line_text"),
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
