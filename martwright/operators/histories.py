@@ -74,17 +74,16 @@ def _ticks(ts: str) -> Column:
     return F.timestamp_diff("MICROSECOND", instant(date.min), F.col(ts))
 
 
-def _event(at: Column, turn: int, adds: Column | int, asks: Column | int) -> Column:
+def _event(at: Column, turn: int, adds: int = 0, asks: int = 0) -> Column:
     """At ``at``, in the order of ``turn``, ``asks`` versions meet the tally and then ``adds`` changes it."""
-    weights = (F.lit(adds).cast("bigint").alias("adds"), F.lit(asks).cast("bigint").alias("asks"))
-    return F.struct(at.alias("at"), F.lit(turn).alias("turn"), *weights)
+    return F.struct(at.alias("at"), F.lit(turn).alias("turn"), F.lit(adds).alias("adds"), F.lit(asks).alias("asks"))
 
 
 def _forward_events(spans: DataFrame, key: str) -> DataFrame:
     """A sweep through time in which each version, as it starts, meets those that are running."""
-    start, end, copies = F.col("start"), F.col("end"), F.col("copies")
-    lasting = F.array(_event(end, 0, -copies, 0), _event(start, 2, copies, copies))
-    events = F.when(start < end, lasting).when(start == end, F.array(_event(start, 1, 0, copies)))
+    start, end = F.col("start"), F.col("end")
+    lasting = F.array(_event(end, turn=0, adds=-1), _event(start, turn=2, adds=1, asks=1))
+    events = F.when(start < end, lasting).when(start == end, F.array(_event(start, turn=1, asks=1)))
     return spans.select(key, F.lit(-1).alias("level"), F.lit(0).alias("prefix"), F.inline(events))
 
 
@@ -95,28 +94,33 @@ def _backward_events(spans: DataFrame, key: str) -> DataFrame:
     bit level, both have the same higher bits and the first has a 0 where the second has a 1. So the
     versions are grouped by level and higher bits of one time, and swept along the other.
     """
-    start, end, copies = F.col("start"), F.col("end"), F.col("copies")
+    start, end = F.col("start"), F.col("end")
     damaged = lookup_by_ids(spans.where(start != end), spans.where(start > end), key)
     levels = damaged.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(_TIME_BITS - 1))))
     earlier, later = F.least(start, end), F.greatest(start, end)
     deciding = levels.where(F.bit_get(earlier, "level") == (start > end).cast("int"))
     prefix = F.call_function("shiftright", earlier, F.col("level") + 1)
-    event = F.when(start > end, _event(-later, 0, 0, copies)).otherwise(_event(-later, 1, copies, 0))
+    event = F.when(start > end, _event(-later, turn=0, asks=1)).otherwise(_event(-later, turn=1, adds=1))
     return deciding.select(key, "level", prefix.alias("prefix"), F.inline(F.array(event)))
 
 
 def count_overlaps(history: DataFrame, key: str) -> DataFrame:
     """For each key, the ``overlapping_pairs`` of dated versions in which each starts before the other ends.
 
-    Pairs are counted by sweeping, never listed, and a sweep is split into blocks of about an hour.
+    Pairs are counted by sweeping, never listed. Simultaneous events are merged before the shuffle, and
+    a sweep is split into blocks of about an hour.
     """
     ends = (_ticks("valid_from").alias("start"), F.coalesce(_ticks("valid_to"), F.lit(_NEVER)).alias("end"))
-    spans = history.where(F.isnotnull("valid_from")).groupBy(key, *ends).agg(F.count("*").alias("copies"))
-    events = stack([_forward_events(spans, key), _backward_events(spans, key)])
-    blocked = events.withColumn("block", F.shiftright("at", _SWEEP_BLOCK_BITS))
-    swept = total_before(blocked, F.col("adds"), [key, "level", "prefix"], ["block"], ["at", "turn"], "tally")
-    among_copies = F.when(F.col("adds") > 0, F.shiftright(F.col("asks") * (F.col("asks") - 1), 1))
-    pairs = F.col("asks") * F.col("tally") + or_zero(among_copies)
+    spans, sweep = history.where(F.isnotnull("valid_from")).select(key, *ends), [key, "level", "prefix"]
+    events = (
+        stack([_forward_events(spans, key), _backward_events(spans, key)])
+        .groupBy(*sweep, "at", "turn")
+        .agg(F.sum("adds").alias("adds"), F.sum("asks").alias("asks"))
+        .withColumn("block", F.shiftright("at", _SWEEP_BLOCK_BITS))
+    )
+    swept = total_before(events, F.col("adds"), sweep, ["block"], ["at", "turn"], "tally")
+    among_themselves = F.when(F.col("adds") > 0, F.shiftright(F.col("asks") * (F.col("asks") - 1), 1))
+    pairs = F.col("asks") * F.col("tally") + or_zero(among_themselves)
     return swept.groupBy(key).agg(F.sum(pairs).alias("overlapping_pairs"))
 
 

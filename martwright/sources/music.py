@@ -65,12 +65,9 @@ def album_entries(landed: DataFrame) -> DataFrame:
 def album_tracks(albums: DataFrame, *carried: str) -> DataFrame:
     """One row per track of each album entry, with missing text as ``''`` and missing numbers as 0."""
     album, track = F.col("album"), F.col("track")
-    tracks = albums.select("*", F.posexplode("album.tracks.items").alias("track_pos", "track"))
-    names = F.transform(F.array_compact(track["artists"]), lambda artist: or_blank(artist["name"]))
-    return tracks.where(track.isNotNull()).select(
+    tracks = albums.select(
         "seq",
         "album_pos",
-        "track_pos",
         or_blank(album["id"]).alias("album_id"),
         or_blank(album["name"]).alias("album_name"),
         or_blank(album["album_type"]).alias("album_type"),
@@ -79,12 +76,18 @@ def album_tracks(albums: DataFrame, *carried: str) -> DataFrame:
         or_blank(album["label"]).alias("label"),
         or_zero(album["popularity"]).alias("album_popularity"),
         *carried,
-        or_blank(track["id"]).alias("track_id"),
-        or_blank(track["name"]).alias("track_name"),
-        or_zero(track["track_number"]).alias("track_number"),
-        or_zero(track["duration_ms"]).alias("duration_ms"),
-        F.coalesce(names, F.array()).alias("artist_names"),
+        "album.tracks.items",
     )
+    listed = tracks.select("*", F.posexplode("items").alias("track_pos", "track")).where(track.isNotNull())
+    names = F.transform(F.array_compact(track["artists"]), lambda artist: or_blank(artist["name"]))
+    fields = {
+        "track_id": or_blank(track["id"]),
+        "track_name": or_blank(track["name"]),
+        "track_number": or_zero(track["track_number"]),
+        "duration_ms": or_zero(track["duration_ms"]),
+        "artist_names": F.coalesce(names, F.array()),
+    }
+    return listed.withColumns(fields).drop("items", "track")
 
 
 def flatten_albums(landed: DataFrame) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,7 +25,7 @@ HOURLY_COUNTS = "session_hourly_counts"
 OPEN_HOURS = "session_open_hours"
 LATE_ROWS = "session_late_rows"
 
-_HOT_SESSION_WAYS = 16
+_HOT_SESSION_SHARES = 64
 
 
 def load_session_files(scanned: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -44,17 +44,21 @@ def load_session_files(scanned: DataFrame, warehouse: Warehouse, every: str | No
     return run_stream(scanned, warehouse, "session-files", apply, every)
 
 
-def _join_side(rows: DataFrame, own: str, other: str, hot_sessions: Collection[str]) -> DataFrame:
-    """One side of the join, with a watermark on its arrival and its place in each hot session's grid."""
-    ways = F.when(F.col("session_id").isin(list(hot_sessions)), _HOT_SESSION_WAYS).otherwise(1)
-    placed = rows.where(F.isnotnull("session_id")).select(
-        *[F.col(name).alias(f"{own}_{name}" if name in ("session_id", "load_date") else name) for name in rows.columns],
-        F.timestamp_seconds(F.unix_date("load_date").cast("bigint") * 86_400).alias(f"{own}_arrival"),
-        F.pmod(F.hash(*rows.columns), ways).alias(f"{own}_{own}_salt"),
-        F.explode(F.sequence(F.lit(0), ways - 1)).alias(f"{own}_{other}_salt"),
-    )
+def _shares(hot_sessions: Collection[str]) -> Column:
+    return F.when(F.col("session_id").isin(list(hot_sessions)), _HOT_SESSION_SHARES).otherwise(1)
+
+
+def _join_side(rows: DataFrame, side: str, shares: Mapping[str, Column]) -> DataFrame:
+    """One stream's rows with a watermark on their arrival, each in one of its own shares and all of the other's."""
+    dealt = {
+        f"{name}_share": F.pmod(F.hash(*rows.columns), count) if name == side else F.explode(F.sequence(F.lit(0), count - 1))
+        for name, count in shares.items()
+    }
+    arrival = F.timestamp_seconds(F.unix_date("load_date").cast("bigint") * 86_400)
+    placed = rows.where(F.isnotnull("session_id")).withColumns({**dealt, "arrival": arrival})
+    named = placed.withColumnsRenamed({name: f"{side}_{name}" for name in ("session_id", "load_date", "arrival", *dealt)})
     # One day's delay lets the rows of one load come in several batches without counting as late.
-    return placed.withWatermark(f"{own}_arrival", "1 day")
+    return named.withWatermark(f"{side}_arrival", "1 day")
 
 
 def join_sessions(
@@ -62,25 +66,26 @@ def join_sessions(
     timestamps: DataFrame,
     warehouse: Warehouse,
     wait_days: int = 14,
-    hot_sessions: Collection[str] = (),
+    hot_sessions: Sequence[Collection[str]] = ((), ()),
     every: str | None = None,
 ) -> StreamingQuery:
     """Join the two halves of each session as they arrive, if they are loaded within ``wait_days`` of each other.
 
     The watermark follows the load date, not the session's own time, so an old or null time drops
-    nothing, and Spark forgets a row once nothing can match it. The rows of ``hot_sessions`` are spread
-    over many tasks; that list must stay the same for the life of the stream's checkpoint.
+    nothing, and Spark forgets a row once nothing can match it. ``hot_sessions`` names, for each of the
+    two streams, the sessions whose rows are spread over many tasks; it must stay the same for the life
+    of the stream's checkpoint.
     """
-    left, right = _join_side(channels, "left", "right", hot_sessions), _join_side(timestamps, "right", "left", hot_sessions)
+    shares = dict(zip(("left", "right"), map(_shares, hot_sessions)))
+    left, right = _join_side(channels, "left", shares), _join_side(timestamps, "right", shares)
     reach = F.expr(f"INTERVAL {wait_days + 1} DAYS")
     matching = [
-        *[F.col(f"left_{name}") == F.col(f"right_{name}") for name in ("session_id", "left_salt", "right_salt")],
+        *[F.col(f"left_{name}") == F.col(f"right_{name}") for name in ("session_id", "left_share", "right_share")],
         F.col("left_arrival").between(F.col("right_arrival") - reach, F.col("right_arrival") + reach),
         F.abs(F.datediff("left_load_date", "right_load_date")) <= wait_days,
     ]
-    completed_on = F.greatest("left_load_date", "right_load_date").alias("completed_on")
-    joined = left.join(right, matching).withColumnRenamed("left_session_id", "session_id")
-    joined = joined.select(*SUMMARY_COLUMNS, completed_on)
+    pairs = left.join(right, matching).withColumnRenamed("left_session_id", "session_id")
+    joined = pairs.select(*SUMMARY_COLUMNS, F.greatest("left_load_date", "right_load_date").alias("completed_on"))
     create_empty_like(warehouse, JOINED, joined)
     return run_stream(joined, warehouse, JOINED, lambda batch, load: load.append(JOINED, batch), every)
 

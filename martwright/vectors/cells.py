@@ -9,11 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.vectors.kernels import as_lists, as_matrix, seed_centres, squared_distances, sum_by
+from martwright.vectors.kernels import as_lists, as_matrix, seed_centres, squared_distances
 from martwright.vectors.sums import sum_over_batches
 
-MAX_CELLS = 1_024
-SEED_ROWS = 2_048
+MAX_CELLS = 256
+SEED_ROWS = 1_024
 
 
 @dataclass(frozen=True)
@@ -52,7 +52,8 @@ def _tally(vectors: DataFrame, anchors: np.ndarray) -> tuple[np.ndarray, np.ndar
         points = as_matrix(batch["embedding"])
         cells = squared_distances(points, shared.value).argmin(axis=1)
         offsets = points - shared.value[cells]
-        return sum_by(cells, np.c_[np.ones(len(points)), (offsets**2).sum(axis=1), offsets], len(shared.value))
+        membership = cells == np.arange(len(shared.value))[:, None]
+        return membership @ np.c_[np.ones(len(points)), (offsets**2).sum(axis=1), offsets]
 
     sums = sum_over_batches(vectors, term, (len(anchors), anchors.shape[1] + 2))
     return sums[:, 0], sums[:, 1], sums[:, 2:]
@@ -65,6 +66,14 @@ def _farthest(vectors: DataFrame, anchors: np.ndarray, count: int) -> np.ndarray
     return as_matrix(found["embedding"]) if found.num_rows else anchors[:0]
 
 
+def _seed_sample(vectors: DataFrame) -> pa.Table:
+    """At most ``SEED_ROWS`` distinct vectors, those with the lowest hashes. Only a few more than that leave the scan."""
+    share = F.col("digest") / 2.0**64 + 0.5
+    distinct, lowest = vectors.agg(F.approx_count_distinct("digest"), F.min(share)).first()
+    low = vectors.where(share <= (lowest or 0) + 2 * SEED_ROWS / max(distinct, 1))
+    return low.dropDuplicates(["digest"]).orderBy("digest").limit(SEED_ROWS).toArrow()
+
+
 def fit_cells(collection: DataFrame, k: int = 16, tolerance: float = 0.002, max_passes: int = 200) -> Cells:
     """Refine ``k`` cells over the whole collection until reassigning would gain less than ``tolerance``.
 
@@ -75,7 +84,7 @@ def fit_cells(collection: DataFrame, k: int = 16, tolerance: float = 0.002, max_
     if not 0 < k <= MAX_CELLS:
         raise ValueError(f"the number of cells must be from 1 to {MAX_CELLS}, not {k}")
     vectors = collection.select("embedding", F.xxhash64("embedding").alias("digest"))
-    sample = vectors.orderBy("digest").limit(SEED_ROWS).toArrow()
+    sample = _seed_sample(vectors)
     if not sample.num_rows:
         return Cells(np.empty((0, 0)), np.empty((0, 0)))
     anchors, cells, spread = seed_centres(as_matrix(sample["embedding"]), k), None, np.inf

@@ -29,7 +29,8 @@ PROBES = 8
 
 _BRANCH_BITS = 6
 _MAX_DEPTH = 8
-_TRAINING_ROWS = 1_000
+_TRAINING_ROWS = 992
+_THINNED_NODES = 256
 _ROWS_PER_BRANCH = 16
 _BRANCHES = "group bigint, node bigint, embedding array<float>"
 _NODES = f"depth int, {_BRANCHES}"
@@ -56,8 +57,23 @@ def _length_band(embedding: Column) -> Column:
     return length_band(embedding)
 
 
-def _branches(members: DataFrame, leaf_size: int) -> DataFrame:
-    """Learn the children of every node from some of its members. A small node gets a single child."""
+def _crowded(members: DataFrame, leaf_size: int) -> dict[int, int]:
+    """The sizes of the largest nodes that are still too large for a leaf."""
+    sizes = members.groupBy("group").count().where(F.col("count") > leaf_size)
+    return dict(sizes.orderBy(F.desc("count"), "group").limit(_THINNED_NODES).collect())
+
+
+def _training_rows(members: DataFrame, crowded: dict[int, int]) -> DataFrame:
+    """Up to ``_TRAINING_ROWS`` members of each node, chosen by hash. Huge nodes are thinned before the shuffle."""
+    strides = F.map_from_arrays(
+        F.lit(list(crowded)).cast("array<bigint>"), F.lit([size // (2 * _TRAINING_ROWS) + 1 for size in crowded.values()])
+    )
+    stride = F.coalesce(F.try_element_at(strides, F.col("group")), F.lit(1))
+    return top_k_per_group(members.where(F.xxhash64("entry") % stride == 0), ["group"], ["entry"], _TRAINING_ROWS)
+
+
+def _branches(training: DataFrame, leaf_size: int) -> DataFrame:
+    """Learn the children of every node. A node that is small enough gets a single child."""
 
     def split(sample: pa.Table) -> pa.Table:
         points = as_matrix(sample.sort_by("place")["query"])
@@ -69,27 +85,42 @@ def _branches(members: DataFrame, leaf_size: int) -> DataFrame:
         nodes = (parent << _BRANCH_BITS) + np.arange(len(centres))
         return pa.table({"group": np.full(len(nodes), parent), "node": nodes, "embedding": as_lists(centres)})
 
-    training = top_k_per_group(members, ["group"], ["entry"], _TRAINING_ROWS - 1)
     return training.groupBy("group").applyInArrow(split, _BRANCHES)
 
 
 def build_index(collection: DataFrame, leaf_size: int = LEAF_SIZE, how: Matching = Matching()) -> VectorIndex:
-    """Index a collection. All nodes of a level are split at once, and each level is checkpointed."""
-    if not 0 < leaf_size < _TRAINING_ROWS - 1:
-        raise ValueError(f"the leaf size must be from 1 to {_TRAINING_ROWS - 2}, not {leaf_size}")
+    """Index a collection. All nodes of a level are split at once, and each level is checkpointed.
+
+    Centres are learned from a sample of a node's members; every vector is then routed and indexed.
+    """
+    if not 0 < leaf_size <= _TRAINING_ROWS // 2:
+        raise ValueError(f"the leaf size must be from 1 to {_TRAINING_ROWS // 2}, not {leaf_size}")
     identified = collection.select(fingerprint(F.col("embedding")).alias("entry"), "vector_id", "embedding")
     distinct = identified.select("entry", F.col("embedding").alias("query")).dropDuplicates(["entry"])
     members = checkpoint(distinct.withColumn("group", _length_band(F.col("query"))))
     levels = [members.select(F.lit(0).alias("depth"), F.col("group").alias("node")).distinct()]
-    while len(levels) <= _MAX_DEPTH and not members.groupBy("group").count().where(F.col("count") > leaf_size).isEmpty():
-        branches = checkpoint(_branches(members, leaf_size))
-        routed = best_in_groups(members, branches, replace(how, k=1, tie_break="node"), routing=True)
-        members = checkpoint(routed.select("entry", "query", F.col("node").alias("group")))
+    nearest = replace(how, k=1, tie_break="node")
+    while len(levels) <= _MAX_DEPTH and (crowded := _crowded(members, leaf_size)):
+        branches = checkpoint(_branches(_training_rows(members, crowded), leaf_size))
+        routed = best_in_groups(members.withColumn("vector", F.col("query")), branches, nearest, few_entries=True)
+        members = checkpoint(routed.selectExpr("entry", "vector AS query", "node AS group"))
         levels.append(branches.withColumn("depth", F.lit(len(levels))))
     entries = members.withColumnRenamed("query", "embedding").orderBy("group", "entry")
     return VectorIndex(conform_columns(stack(levels), _NODES), entries, identified.drop("embedding"))
 
 
+def _probed_leaves(nodes: DataFrame, queries: DataFrame, query_id: str, steps: Matching) -> DataFrame:
+    """Walk every query down every tree, keeping its ``steps.k`` best nodes of each tree at each level."""
+    depth, roots = nodes.agg(F.max("depth"), F.collect_list(F.when(F.col("depth") == 0, F.col("node")))).first()
+    at_roots = queries.withColumn("root", F.explode(F.lit(roots).cast("array<bigint>")))
+    beam = at_roots.withColumn("group", F.col("root"))
+    for level in range(1, (depth or 0) + 1):
+        reached = best_in_groups(beam, nodes.where(F.col("depth") == level).drop("depth"), steps, few_entries=True)
+        kept = top_k_per_group(reached, [query_id, "root"], [F.desc("score"), "node"], steps.k)
+        beam = checkpoint(kept.select(query_id, "root", F.col("node").alias("group"))).join(queries, query_id)
+    return beam.drop("root")
+
+
 def search_index(
     index: VectorIndex, queries: DataFrame, query_id: str, probes: int = PROBES, how: Matching = Matching()
 ) -> DataFrame:
@@ -97,18 +128,9 @@ def search_index(
 
     At least ``k`` leaves are probed, so a query has fewer hits only if the collection is smaller.
     """
-    probes = max(probes, how.k)
-    shape = index.nodes.agg(F.max("depth"), F.collect_list(F.when(F.col("depth") == 0, F.col("node")))).first()
-    depth, roots = shape[0] or 0, F.lit(shape[1]).cast("array<bigint>")
-    beam = queries.select(query_id, "query", F.explode(roots).alias("root")).withColumn("group", F.col("root"))
-    for level in range(1, depth + 1):
-        branches = index.nodes.where(F.col("depth") == level).drop("depth")
-        reached = best_in_groups(beam, branches, replace(how, k=probes, tie_break="node"), routing=True)
-        if level > 1:
-            reached = top_k_per_group(reached, [query_id, "root"], [F.desc("score"), "node"], probes)
-        beam = checkpoint(reached.select(query_id, "query", "root", F.col("node").alias("group")))
-    by_entry = replace(how, tie_break="entry")
-    best = rank_hits(best_in_groups(beam.drop("root"), index.entries, by_entry), query_id, by_entry).drop("hit_rank")
+    steps, by_entry = replace(how, k=max(probes, how.k), tie_break="node"), replace(how, tie_break="entry")
+    probed = _probed_leaves(index.nodes, queries.select(query_id, "query"), query_id, steps)
+    best = rank_hits(best_in_groups(probed, index.entries, by_entry), query_id, by_entry).drop("hit_rank")
     ids = top_k_per_group(index.copies, ["entry"], ["vector_id"], how.k).drop("place")
     hits = rank_hits(join_per_key(best, ids, ["entry"]), query_id, how)
     return hits.select(query_id, "hit_rank", "vector_id", "score")

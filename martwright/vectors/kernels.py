@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 _ROWS_AT_ONCE = 512
-_PAIRS_AT_ONCE = 8192
+_PAIRS_AT_ONCE = 256
 _RELATIVE_ERROR = 1e-12
 
 
@@ -28,14 +28,15 @@ def ragged(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return rows, lists.flatten().to_numpy()
 
 
-def sum_by(labels: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    """A matrix whose row ``i`` is the sum of the rows of ``values`` labelled ``i``."""
-    return np.stack([np.bincount(labels, column, size) for column in values.T], axis=1).astype(np.float64)
+def sparse_product(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, dense: np.ndarray, height: int) -> np.ndarray:
+    """Multiply a sparse matrix of ``height`` rows, given by its non-zero cells, with a dense one."""
+    sums = [np.bincount(rows, values * factor[columns], height) for factor in np.ascontiguousarray(dense.T)]
+    return np.array(sums, dtype=np.float64).T
 
 
 def scatter(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
     """A dense matrix in which each value has been added to its cell."""
-    return np.bincount(rows * shape[1] + columns, values, shape[0] * shape[1]).reshape(shape).astype(np.float64)
+    return np.bincount(rows * shape[1] + columns, values, shape[0] * shape[1]).reshape(shape)
 
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:

@@ -96,20 +96,19 @@ def _in_blocks(
     return left.cogroup(right).applyInArrow(match, schema)
 
 
-def best_in_groups(queries: DataFrame, entries: DataFrame, how: Matching, routing: bool = False) -> DataFrame:
+def best_in_groups(queries: DataFrame, entries: DataFrame, how: Matching, few_entries: bool = False) -> DataFrame:
     """Candidates that include each query's ``k`` best entries among those of the same integer ``group``.
 
-    The result has ``score`` and the other columns of both sides. ``routing`` says that the entries are
-    the centres of an index: they are the likelier side to be few, and the query's vector is kept.
+    The result has ``score`` and all columns of both sides but ``group``, ``query`` and ``embedding``.
+    ``few_entries`` says that it is worth checking whether the entries can be broadcast.
     """
-    dropped = {"group", "embedding"} if routing else {"group", "embedding", "query"}
-    fields = [field for field in (*queries.schema, *entries.schema) if field.name not in dropped]
+    fields = [field for field in (*queries.schema, *entries.schema) if field.name not in ("group", "query", "embedding")]
     schema, columns = StructType([*fields, StructField("score", DoubleType())]), [field.name for field in fields]
 
     def match(asking: pa.Table, offered: pa.Table) -> pa.Table:
         return _match(asking, offered, how, columns)
 
-    if routing and (few := _collect_if_small(entries, how.broadcast_rows)) is not None:
+    if few_entries and (few := _collect_if_small(entries, how.broadcast_rows)) is not None:
         return _stream_past(few, queries, lambda offered, asking: match(asking, offered), schema)
     if (few := _collect_if_small(queries, how.broadcast_rows)) is not None:
         return _stream_past(few, entries, match, schema)

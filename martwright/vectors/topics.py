@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from martwright.functions.text import words
 from martwright.session import cached
 from martwright.vectors.collection import DIMENSION
-from martwright.vectors.kernels import as_lists, as_matrix, ragged, scatter, sum_by, unit_rows
+from martwright.vectors.kernels import as_lists, as_matrix, ragged, scatter, sparse_product, unit_rows
 from martwright.vectors.sums import sum_over_batches
 
 TERMS = 2**17
@@ -47,9 +47,9 @@ def _refine(documents: DataFrame, terms: np.ndarray, idf: np.ndarray, directions
         model_rows, weights, current = model.value
         texts, found = ragged(batch["terms"])
         known = model_rows[found]
-        cells = (weights[known] / np.sqrt(np.bincount(texts, weights[known] ** 2))[texts])[:, None]
-        positions = sum_by(texts, cells * current[known], batch.num_rows)
-        return sum_by(known, cells * positions[texts], len(current))
+        cells = weights[known] / np.sqrt(np.bincount(texts, weights[known] ** 2))[texts]
+        positions = sparse_product(texts, known, cells, current, batch.num_rows)
+        return sparse_product(known, texts, cells, positions, len(current))
 
     return sum_over_batches(documents, pull, directions.shape)
 
@@ -99,7 +99,7 @@ class TopicEncoder:
             model_rows, idf, directions = model.value
             texts, found = ragged(terms)
             known, slots = model_rows[found], dim - directions.shape[1]
-            topical = unit_rows(sum_by(texts, idf[known, None] * directions[known], len(terms)))
+            topical = unit_rows(sparse_product(texts, known, idf[known], directions, len(terms)))
             signed = np.where(found < TERMS // 2, idf[known], -idf[known])
             literal = unit_rows(scatter(texts, found % slots, signed, (len(terms), slots)))
             return as_lists(unit_rows(np.hstack([topical * TOPICAL_SHARE**0.5, literal * (1 - TOPICAL_SHARE) ** 0.5])))

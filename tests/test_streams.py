@@ -54,7 +54,7 @@ def run_with_stops(stopping):
 def test_session_halves_meet_once_and_are_then_forgotten(arriving, warehouse, awkward_dir, run_with_stops, configure):
     configure({"spark.sql.shuffle.partitions": 2})
     halves = arriving("user_session_channel", "load_date", 4), arriving("session_timestamp", "load_date", 5)
-    query = run_with_stops(partial(sessions.join_sessions, *halves, warehouse, hot_sessions=["s3", "s4"]))
+    query = run_with_stops(partial(sessions.join_sessions, *halves, warehouse, hot_sessions=[["s3", "s4"], ["s4", "s5"]]))
     assert_matches_sql(warehouse.read(sessions.JOINED), awkward_dir, streams_sql.SESSION_SUMMARY_STREAM)
     assert sum(progress.stateOperators[0].numRowsRemoved for progress in query.recentProgress) > 0
 
