@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from martwright.functions.nested import let
 from martwright.functions.numbers import zero_if_tiny
 
 _COST_TOLERANCE = 1e-9
@@ -27,6 +28,19 @@ class Drift:
         return F.col("sigma") * F.sqrt(step * (1 + step / (F.col("n_points") - 1)))
 
 
+def _smoothed(values: Column, alpha: Column) -> Column:
+    """Smooth an array with one weight: the weight, the final level and the sum of squared one-step errors."""
+
+    def advance(state: Column, value: Column) -> Column:
+        error = value - state["level"]
+        return F.struct((state["level"] + alpha * error).alias("level"), (state["sse"] + error * error).alias("sse"))
+
+    def labelled(state: Column) -> Column:
+        return F.struct(alpha.alias("alpha"), state["level"].alias("level"), state["sse"].alias("sse"))
+
+    return F.aggregate(values, F.struct(values[0].alias("level"), F.lit(0.0).alias("sse")), advance, labelled)
+
+
 @dataclass(frozen=True)
 class ExponentialSmoothing:
     """Simple exponential smoothing, with the smallest of the ``weights`` that has the least squared error.
@@ -38,25 +52,13 @@ class ExponentialSmoothing:
     weights: tuple[float, ...] = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0)
 
     def parameters(self) -> Column:
-        def trial(alpha: Column, level: Column, sse: Column) -> Column:
-            return F.struct(alpha.alias("alpha"), level.alias("level"), sse.alias("sse"))
-
-        def advance(state: Column, value: Column) -> Column:
-            level = F.coalesce(state["level"], value)
-            error = value - level
-            return trial(state["alpha"], level + state["alpha"] * error, state["sse"] + error * error)
-
-        def best(trials: Column) -> Column:
-            good_enough = F.array_min(trials["sse"]) + _COST_TOLERANCE
-            return F.array_min(F.filter(trials, lambda state: state["sse"] <= good_enough))
-
-        values = F.sort_array(F.collect_list(F.struct("place", "value")))["value"]
-        untried = F.transform(
-            F.lit(list(self.weights)), lambda alpha: trial(alpha, F.lit(None).cast("double"), F.lit(0.0))
-        )
-        return F.aggregate(
-            values, untried, lambda trials, value: F.transform(trials, lambda state: advance(state, value)), best
-        )
+        def trials(values: Column) -> Column:
+            return F.transform(F.lit(list(self.weights)), lambda alpha: _smoothed(values, alpha))
+
+        def best(tried: Column) -> Column:
+            return F.array_min(F.filter(tried, lambda one: one["sse"] <= F.array_min(tried["sse"]) + _COST_TOLERANCE))
+
+        return let(let(F.sort_array(F.collect_list(F.struct("place", "value")))["value"], trials), best)
 
     def forecast(self, step: Column) -> Column:
         return F.col("level")
@@ -74,8 +76,7 @@ class Theta(ExponentialSmoothing):
 
     def parameters(self) -> Column:
         trend = F.regr_slope("value", "place")
-        smoothed = F.array(super().parameters())
-        return F.transform(smoothed, lambda model: model.withField("drift", trend / 2))[0]
+        return let(super().parameters(), lambda smoothed: smoothed.withField("drift", trend / 2))
 
     def forecast(self, step: Column) -> Column:
         lag = (1 - (1 - F.col("alpha")) ** F.col("n_points")) / F.col("alpha")

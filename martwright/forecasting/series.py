@@ -1,7 +1,8 @@
 """Daily series in long format, and the fit-then-predict steps that all forecasters share.
 
 A series is reduced to one row per day before anything is ordered, so the task that handles it sees
-no more rows than the calendar has days, however many of the input's rows belong to it.
+no more rows than the calendar has days, however many of the input's rows belong to it. Rows without a
+series or a date are ignored.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ class Forecaster(Protocol):
 
 def _daily(df: DataFrame, series: str, ts: str, target: str) -> DataFrame:
     finite = F.when(is_finite(F.col(target)), F.col(target).cast("double"))
-    days = df.where(F.isnotnull(ts)).groupBy(series, F.col(ts).cast("date").alias("day"))
+    days = df.where(F.isnotnull(series) & F.isnotnull(ts)).groupBy(series, F.col(ts).cast("date").alias("day"))
     return days.agg(F.count(finite).alias("copies"), F.max(finite).alias("value"))
 
 

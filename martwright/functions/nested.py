@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,6 +35,11 @@ def array_to_columns(array: Column, prefix: str, width: int) -> list[Column]:
     return [F.get(array, place).alias(f"{prefix}_{place}") for place in range(width)]
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Hand ``value`` to an expression that refers to it many times, or inside a loop, evaluating it once."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
 def computed_once(costly: Column) -> Column:
     """Select a costly expression so that it runs once per row.
 

@@ -46,16 +46,18 @@ def words(text: Column) -> Column:
 
 
 def csv_fields(line: Column) -> Column:
-    """Split one CSV line into unquoted fields, with empty ones as null.
+    """Split one CSV line into its fields, quotes included; null if it has an unclosed or stray quote.
 
-    The result is null for a line with an unclosed or stray quote. ``from_csv`` would guess at the
-    meaning of such a line, and cannot tell an omitted last field from an empty one.
+    ``from_csv`` would guess at the meaning of such a line, and cannot tell an omitted last field from
+    an empty one.
     """
+    terminated = F.concat(line, F.lit(","))
+    quoted_fields = F.regexp_extract_all(terminated, F.lit(f"({_CSV_FIELD}),"), 1)
+    is_sound = matches(terminated, f"(?:(?:{_CSV_FIELD}),)++")
+    return F.when(~line.contains('"'), F.split(line, ",")).when(is_sound, quoted_fields)
 
-    def unquote(field: Column) -> Column:
-        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inner).otherwise(field))
 
-    terminated = F.concat(line, F.lit(","))
-    fields = F.regexp_extract_all(terminated, F.lit(f"({_CSV_FIELD}),"), 1)
-    return F.when(matches(terminated, f"(?:(?:{_CSV_FIELD}),)++"), F.transform(fields, unquote))
+def csv_value(field: Column) -> Column:
+    """The text that a CSV field stands for, untrimmed; null if it is empty."""
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inner).otherwise(field))

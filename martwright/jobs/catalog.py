@@ -88,12 +88,12 @@ def snapshot_popularity(tracks: DataFrame, warehouse: Warehouse, run_ts: date) -
     if label in warehouse.labels():
         return
     counted = count_copies(tracks.select("track_id", "track_popularity", "explicit"), "track_id")
-    source, rejected = split_by_key_health(counted, "track_id")
-    if warehouse.exists(POPULARITY_HISTORY):
-        history = scd2_check(warehouse.read(POPULARITY_HISTORY), source, "track_id", ["track_popularity"], run_ts)
-    else:
-        history = scd2_initial(source, "track_id", instant(run_ts))
-    with warehouse.load(label) as load:
+    with cached(counted), warehouse.load(label) as load:
+        source, rejected = split_by_key_health(counted, "track_id")
+        if warehouse.exists(POPULARITY_HISTORY):
+            history = scd2_check(warehouse.read(POPULARITY_HISTORY), source, "track_id", ["track_popularity"], run_ts)
+        else:
+            history = scd2_initial(source, "track_id", instant(run_ts))
         rejects = rejected.withColumn("run_ts", instant(run_ts))
         load.write_all(replace={POPULARITY_HISTORY: history}, append={POPULARITY_REJECTS: rejects})
 

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from martwright import schemas
 from martwright.forecasting.evaluation import error_metrics, forecast_evaluate, holdout_forecasts
-from martwright.forecasting.series import FITTED, Forecaster, forecast_fit, forecast_predict, series_status
+from martwright.forecasting.series import FITTED, Forecaster, forecast_fit, forecast_predict
 from martwright.models.prices import actuals_with_forecast, latest_bars, training_series
 from martwright.operators.columns import load_counts
 from martwright.operators.incremental import LOOKBACK_DAYS, RETAINED_ROWS, retain_latest_n, rows_above_mark
 from martwright.operators.ordering import dedup_keep_last
+from martwright.session import cached
 from martwright.sinks.tables import create_table_if_absent, materialize_view
 from martwright.sinks.warehouse import Warehouse
 from martwright.sources.prices import quote_documents
@@ -29,10 +30,9 @@ def refresh_quotes(landed: DataFrame, warehouse: Warehouse, table: str = "quotes
     The responses that could not be used are listed, with their fault, in ``<table>_unusable``.
     """
     create_table_if_absent(warehouse, table, schemas.QUOTES)
-    documents = quote_documents(landed)
-    newest = dedup_keep_last(documents.where(F.isnull("fault")), ["symbol"], ["seq"])
-    unusable = documents.where(F.isnotnull("fault")).select("seq", "symbol", "fault")
-    with warehouse.load(table) as load:
+    with cached(quote_documents(landed)) as documents, warehouse.load(table) as load:
+        newest = dedup_keep_last(documents.where(F.isnull("fault")), ["symbol"], ["seq"])
+        unusable = documents.where(F.isnotnull("fault")).select("seq", "symbol", "fault")
         load.write_all({table: newest.select("symbol", F.inline("bars")), f"{table}_unusable": unusable})
     return load.row_counts
 
@@ -69,13 +69,11 @@ def train_price_models(
     """
     closes = training_series(prices)
     materialize_view(closes, f"{name}_training")
-    tables = {
-        name: forecast_fit(closes, forecaster=forecaster, **CLOSES),
-        f"{name}_skipped": series_status(closes, **CLOSES).where(F.col("status") != FITTED),
-        f"{name}_metrics": forecast_evaluate(closes, forecaster=forecaster, **CLOSES),
-    }
+    models = forecast_fit(closes, forecaster=forecaster, **CLOSES)
+    metrics = forecast_evaluate(closes, forecaster=forecaster, **CLOSES)
     with warehouse.load(name) as load:
-        load.write_all(tables)
+        stored = load.write_all({name: models, f"{name}_metrics": metrics})
+        load.replace(f"{name}_skipped", stored[name].where(F.col("status") != FITTED).select("symbol", "status"))
     return load.row_counts
 
 

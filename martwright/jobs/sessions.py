@@ -28,10 +28,15 @@ from martwright.sources.session_files import CHANNEL_FILES, FILE_KEY, FILE_KINDS
 log = logging.getLogger(__name__)
 
 SUMMARY = "session_summary"
+SUMMARY_MODEL = "session_summary_model"
 HISTORY = "session_history"
+HISTORY_REJECTS = "session_history_rejects"
 LOADED_FILES = "session_files_loaded"
 REFUSED_LINES = "session_lines_refused"
 
+# A candidate summary in which one session would take more rows than this is refused without being written.
+RUNAWAY_ROWS = 100_000
+
 
 @dataclass(frozen=True)
 class DeliveryReport:
@@ -76,8 +81,15 @@ def load_deliveries(landing: str, warehouse: Warehouse) -> DeliveryReport:
     return DeliveryReport([day for day in days if day not in refused], refused)
 
 
-def _summary_on(channels: DataFrame, timestamps: DataFrame, run_date: date) -> DataFrame:
-    return session_summary(loaded_through(channels, run_date), loaded_through(timestamps, run_date))
+def _raw_on(run_date: date, *raw: DataFrame) -> list[DataFrame]:
+    return [loaded_through(table, run_date) for table in raw]
+
+
+def _refuse_runaway(table: str, channels: DataFrame, timestamps: DataFrame) -> None:
+    """A session that floods both tables multiplies in the join; its counts alone show that the key repeats."""
+    runaways = counted_session_summary(channels, timestamps).where(F.col("n_records") > RUNAWAY_ROWS)
+    if worst := runaways.select("session_id", "n_records").orderBy(F.desc("n_records"), "session_id").first():
+        raise DuplicateKeyError(table, *worst)
 
 
 def publish_summary(
@@ -88,12 +100,15 @@ def publish_summary(
     table: str = SUMMARY,
     key: str = "session_id",
 ) -> DuplicateKeyError | None:
-    """Rebuild the summary from the rows loaded through ``run_date`` and swap it in if its key is unique.
+    """Rebuild the summary aside from the rows loaded through ``run_date``, and swap it in if its key is unique.
 
     A refusal is logged and returned, with the most frequent key; the live table then stays as it was.
     """
-    candidate = _summary_on(channels, timestamps, run_date).withColumn("published_on", F.lit(run_date))
+    raw = _raw_on(run_date, channels, timestamps)
+    candidate = session_summary(*raw).withColumn("published_on", F.lit(run_date))
+    create_empty_like(warehouse, table, candidate)
     try:
+        _refuse_runaway(table, *raw)
         publish_checked(warehouse, table, candidate, key, label=f"{table}-{run_date}")
     except DuplicateKeyError as refusal:
         log.warning("%s", refusal)
@@ -128,19 +143,20 @@ def start_session_history(channels: DataFrame, timestamps: DataFrame, warehouse:
     """
     if warehouse.exists(HISTORY):
         raise FileExistsError(f"{HISTORY} has already been started in {warehouse.root}")
-    source, rejected = split_by_key_health(counted_session_summary(channels, timestamps), "session_id")
-    with warehouse.load("session-snapshot-initial") as load:
-        load.write_all({HISTORY: scd2_initial(source, "session_id", "ts"), "session_history_rejects": rejected})
+    with cached(counted_session_summary(channels, timestamps)) as counted, warehouse.load(HISTORY) as load:
+        source, rejected = split_by_key_health(counted, "session_id")
+        load.write_all({HISTORY: scd2_initial(source, "session_id", "ts"), HISTORY_REJECTS: rejected})
     return load.row_counts
 
 
 def build_test_snapshot(channels: DataFrame, timestamps: DataFrame, warehouse: Warehouse, run_ts: date) -> bool:
-    """Publish and test the summary, then merge it into its history; return whether the tests passed.
+    """Build and test the summary, then merge it into its history; return whether the tests passed.
 
-    A failed test blocks the merge. Sessions that have left the summary are closed at ``run_ts``.
+    The summary is stored even if a test fails, which is why it does not share the key-checked table's
+    name. A failure blocks the merge. Sessions that have left the summary are closed at ``run_ts``.
     """
-    with warehouse.load(f"{SUMMARY}-{run_ts.isoformat()}") as load:
-        summary = load.replace(SUMMARY, _summary_on(channels, timestamps, date(run_ts.year, run_ts.month, run_ts.day)))
+    with warehouse.load(SUMMARY_MODEL) as load:
+        summary = load.replace(SUMMARY_MODEL, session_summary(*_raw_on(run_ts, channels, timestamps)))
         tests = load.replace("session_tests", run_checks({SUMMARY: summary}, SUMMARY_TESTS))
     failed = tests.where("should_error").collect()
     for test in failed:

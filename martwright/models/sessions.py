@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.dates import instant
 from martwright.operators.joins import join_per_key
 from martwright.operators.quality import ColumnTests
 from martwright.operators.snapshots import count_copies
@@ -21,7 +22,7 @@ SUMMARY_TESTS = {"session_summary": ColumnTests(not_null=["session_id"], unique=
 
 def loaded_through(raw: DataFrame, day: date) -> DataFrame:
     """A raw table as it stood after the load of ``day``."""
-    return raw.where(F.col("load_date") <= F.lit(day))
+    return raw.where(F.col("load_date") <= instant(day).cast("date"))
 
 
 def stg_user_session_channel(raw: DataFrame) -> DataFrame:

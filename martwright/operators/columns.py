@@ -34,7 +34,7 @@ def conform_columns(df: DataFrame, schema: Schema, aliases: Mapping[str, str] |
 
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
     """A table without rows, which the optimiser removes from unions and joins."""
-    return conform_columns(spark.range(0).limit(0).select(), schema)
+    return conform_columns(spark.range(1).where(F.lit(False)).select(), schema)
 
 
 def nan_to_null(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

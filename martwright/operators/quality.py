@@ -35,9 +35,9 @@ class ColumnRule:
 
 
 def _labels_of(conditions: Mapping[str, Column]) -> Column:
-    """The labels whose condition holds, in order."""
-    labels = F.array(*[F.when(holds, label) for label, holds in conditions.items()])
-    return F.array_compact(labels.cast("array<string>"))
+    """The labels whose condition holds, in order. Filtering an array instead would fall out of generated code."""
+    none = F.array().cast("array<string>")
+    return F.concat(none, *[F.when(holds, F.lit([label])).otherwise(none) for label, holds in conditions.items()])
 
 
 def check_not_null(df: DataFrame, *columns: str) -> DataFrame:
@@ -66,17 +66,18 @@ def check_primary_key(df: DataFrame, key: str) -> DataFrame:
 
 
 def _null_failures(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    counts = df.agg(F.count("*").alias("model_rows"), *[F.count_if(F.isnull(name)).alias(name) for name in columns])
-    return counts.unpivot("model_rows", list(columns), "column_name", "failures").withColumn("test", F.lit("not_null"))
+    tests = ", ".join(f"('{name}', 'not_null', count(*), count(*) - count(`{name}`))" for name in columns)
+    counted = df.selectExpr(f"array({tests}) AS tests")
+    return counted.selectExpr("inline(tests) AS (column_name, test, model_rows, failures)")
 
 
 def _repeat_failures(df: DataFrame, column: str) -> DataFrame:
     counts = df.groupBy(F.col(column).alias("value")).count()
     return counts.agg(
-        or_zero(F.sum("count")).alias("model_rows"),
         F.lit(column).alias("column_name"),
-        F.count_if(F.isnotnull("value") & (F.col("count") > 1)).alias("failures"),
         F.lit("unique").alias("test"),
+        or_zero(F.sum("count")).alias("model_rows"),
+        F.count_if(F.isnotnull("value") & (F.col("count") > 1)).alias("failures"),
     )
 
 

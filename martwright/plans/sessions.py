@@ -82,7 +82,7 @@ def stg_session_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the summary as it is before any test: each session's user, channel and time."""
     summary = models.session_summary(*raw_sessions(spark, data_dir))
-    return materialize_table(Warehouse.scratch(spark), jobs.SUMMARY, summary)
+    return materialize_table(Warehouse.scratch(spark), jobs.SUMMARY_MODEL, summary)
 
 
 def session_summary_publish(spark: SparkSession, data_dir: str, run_dates: Sequence[date] = RUN_DATES) -> DataFrame:

@@ -25,6 +25,8 @@ SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A JSON object that repeats a key keeps the last value instead of being unreadable.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # A job of many steps outgrows the default cache of 100 generated classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

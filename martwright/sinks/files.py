@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 class Files:
-    """Lists folders and keeps small text files. Nothing here deletes or overwrites."""
+    """Lists folders and keeps small files. Nothing here deletes or overwrites."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
@@ -19,11 +19,11 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(path))
 
-    def write(self, file: str, text: str = "") -> None:
+    def write(self, file: str, content: str | bytes = "") -> None:
         """Create a file, with any missing parent folders."""
         stream = self._system.create(self._path(file), False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
 

@@ -12,15 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.nested import computed_once
-from martwright.functions.text import csv_fields, or_blank
+from martwright.functions.text import csv_fields, csv_value, or_blank
 from martwright.operators.columns import stack
 from martwright.operators.quality import ColumnRule, enforce_contract
 
-LINES_PER_PART = 2_000_000
+LINES_PER_PART = 1_000_000
 FILE_KEY = ("delivery_date", "file_kind", "file_name")
 FILE_SCHEMA = "delivery_date date, file_kind string, file_name string"
 
-_LAYOUT = r"/delivery_date=([^/]+)/file_kind=([^/]+)/(file_name=|)([^/]+)"
 _SESSION_ID = ColumnRule("session_id", required=True, max_length=32)
 
 
@@ -68,9 +67,17 @@ def _unescaped(text: Column) -> Column:
 
 def _file_key() -> list[Column]:
     """The delivery, kind and name of the file being read. Spark applies filters on these to the file listing."""
-    day, kind, prefix, name = (F.regexp_extract("_metadata.file_path", _LAYOUT, group) for group in range(1, 5))
-    file_name = F.when(prefix == "", _unescaped(name)).otherwise(_unescaped(_unescaped(name)))
-    return [value.alias(key) for key, value in zip(FILE_KEY, (day.try_cast("date"), kind, file_name))]
+    path = F.col("_metadata.file_path")
+
+    def folder_value(key: str) -> Column:
+        return F.substring_index(F.substring_index(path, f"/{key}=", -1), "/", 1)
+
+    in_parts = F.when(path.contains("/file_name="), _unescaped(folder_value("file_name")))
+    return [
+        folder_value("delivery_date").try_cast("date").alias("delivery_date"),
+        folder_value("file_kind").alias("file_kind"),
+        _unescaped(in_parts.otherwise(F.substring_index(path, "/", -1))).alias("file_name"),
+    ]
 
 
 def list_landing(spark: SparkSession, landing: str) -> DataFrame:
@@ -88,7 +95,7 @@ def scan_landing(spark: SparkSession, landing: str, streaming: bool = False, **o
     text = reader.options(**options).text(landing, lineSep="\n", recursiveFileLookup=True)
     return text.select(
         *_file_key(),
-        F.regexp_replace("value", r"\r\z", "").alias("line_text"),
+        F.rtrim("value", F.lit("\r")).alias("line_text"),
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
     )
@@ -111,7 +118,7 @@ def _parse_kind(lines: DataFrame, kind: FileKind) -> DataFrame:
     )
     width = F.array_size("fields")
     texts = {
-        rule.name: F.when(width > place, F.get("fields", place)).otherwise(rule.default)
+        rule.name: F.when(width > place, csv_value(F.get("fields", place))).otherwise(rule.default)
         for place, rule in enumerate(kind.rules)
     }
     well_formed = width.between(sum(rule.default is None for rule in kind.rules), len(kind.rules))

@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from posixpath import basename
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +13,8 @@ from martwright.functions.text import or_blank
 from martwright.vectors.collection import DIMENSION
 from martwright.vectors.kernels import as_lists, unit_rows
 
+MAX_FILE_BYTES = 2**29
+
 # The inputs that transformer models take, and the tokenizer's names for them.
 _MODEL_INPUTS = {"input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"}
 
@@ -30,8 +30,25 @@ def _token_sums(model, windows: list) -> np.ndarray:
     return (tokens * inputs["attention_mask"][:, :, None]).sum(axis=1)
 
 
+def _windows(tokenizer, texts: list[str], max_tokens: int) -> list[tuple[int, object]]:
+    """Cut every text into windows that the model can take, each with the number of its text."""
+    windows = []
+    for row, whole in enumerate(tokenizer.encode_batch(texts, add_special_tokens=False)):
+        whole.truncate(max_tokens - tokenizer.num_special_tokens_to_add(False))
+        first = tokenizer.post_process(whole)
+        windows += [(row, window) for window in (first, *first.overflowing) if len(window)]
+    return windows
+
+
+def _read_bytes(spark: SparkSession, path: str) -> bytes:
+    file = spark.read.format("binaryFile").load(path).where(F.col("length") <= MAX_FILE_BYTES).first()
+    if file is None:
+        raise ValueError(f"{path} is empty or larger than {MAX_FILE_BYTES} bytes")
+    return bytes(file.content)
+
+
 class PretrainedEncoder:
-    """Mean-pools the token vectors of an ONNX model, which each task loads once.
+    """Mean-pools the token vectors of an ONNX model, which is broadcast and loaded once per task.
 
     A text longer than ``max_tokens`` is encoded window by window, so all of it counts.
     """
@@ -45,13 +62,11 @@ class PretrainedEncoder:
         max_tokens: int = 256,
         batch_size: int = 100,
     ):
-        spark.sparkContext.addFile(model_file)
-        spark.sparkContext.addFile(tokenizer_file)
-        self.dim = dim
-        self._settings = (basename(model_file), basename(tokenizer_file), dim, max_tokens, batch_size)
+        self.dim, self.max_tokens, self.batch_size = dim, max_tokens, batch_size
+        self._files = spark.sparkContext.broadcast([_read_bytes(spark, path) for path in (model_file, tokenizer_file)])
 
     def embed(self, text: Column) -> Column:
-        model_file, tokenizer_file, dim, max_tokens, batch_size = self._settings
+        files, dim, max_tokens, batch_size = self._files, self.dim, self.max_tokens, self.batch_size
 
         @F.arrow_udf("array<float>")
         def sentence_vector(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -60,18 +75,12 @@ class PretrainedEncoder:
 
             options = onnxruntime.SessionOptions()
             options.intra_op_num_threads = 1
-            model = onnxruntime.InferenceSession(SparkFiles.get(model_file), options)
-            tokenizer = tokenizers.Tokenizer.from_file(SparkFiles.get(tokenizer_file))
+            model = onnxruntime.InferenceSession(files.value[0], options)
+            tokenizer = tokenizers.Tokenizer.from_buffer(files.value[1])
             tokenizer.no_padding()
             tokenizer.no_truncation()
-            room = max_tokens - tokenizer.num_special_tokens_to_add(False)
             for texts in batches:
-                windows = []
-                for row, whole in enumerate(tokenizer.encode_batch(texts.to_pylist(), add_special_tokens=False)):
-                    whole.truncate(room)
-                    marked = tokenizer.post_process(whole)
-                    windows += [(row, window) for window in (marked, *marked.overflowing) if len(window)]
-                sums = np.zeros((len(texts), dim))
+                windows, sums = _windows(tokenizer, texts.to_pylist(), max_tokens), np.zeros((len(texts), dim))
                 for start in range(0, len(windows), batch_size):
                     rows, some = zip(*windows[start : start + batch_size])
                     np.add.at(sums, list(rows), _token_sums(model, some))

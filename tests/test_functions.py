@@ -14,6 +14,10 @@ NAN, INF = float("nan"), float("inf")
 few_large_examples = settings(max_examples=8, deadline=None, derandomize=True, database=None)
 
 
+def csv_values(line):
+    return F.transform(text.csv_fields(line), text.csv_value)
+
+
 @pytest.fixture(scope="module")
 def evaluate(frame):
     def run(function, values, kind="string"):
@@ -50,15 +54,15 @@ def test_csv_fields_undo_a_csv_writer(evaluate, records):
     out = io.StringIO()
     csv.writer(out).writerows(records)
     expected = [[field or None for field in record] for record in records]
-    assert evaluate(text.csv_fields, out.getvalue().splitlines()) == expected
+    assert evaluate(csv_values, out.getvalue().splitlines()) == expected
 
 
 def test_csv_fields_refuse_broken_quoting(expect):
-    expect(text.csv_fields, {'"open,b': None, 'a"b,c': None, '"a"b,c': None, ' "a"': None, "": [None], "a,": ["a", None]})
+    expect(csv_values, {'"open,b': None, 'a"b,c': None, '"a"b,c': None, ' "a"': None, "": [None], "a,": ["a", None]})
 
 
 def test_csv_fields_take_very_long_lines(evaluate):
-    quotes, commas = evaluate(text.csv_fields, ['"' + 'a""' * 50_000 + '"', "a," * 50_000])
+    quotes, commas = evaluate(csv_values, ['"' + 'a""' * 50_000 + '"', "a," * 50_000])
     assert quotes == ['a"' * 50_000] and len(commas) == 50_001
 
 

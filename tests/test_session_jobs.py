@@ -87,13 +87,22 @@ def test_a_refused_summary_reports_its_key_and_leaves_the_live_table(frame, ware
     assert rows_of(warehouse.read(sessions.SUMMARY), "session_id", "published_on") == [("s1", may(1))]
 
 
+def test_a_session_that_floods_both_tables_is_refused_without_listing_its_pairs(spark, warehouse):
+    flood = spark.range(200_000).selectExpr("'s' AS session_id", "DATE '2025-05-01' AS load_date", "id")
+    channels = flood.selectExpr("*", "id AS user_id", "'web' AS channel")
+    times = flood.selectExpr("*", "CAST(timestamp_seconds(id) AS timestamp_ntz) AS ts")
+    refusal = sessions.publish_summary(channels, times, warehouse, may(1))
+    assert (refusal.top_key, refusal.count) == ("s", 200_000**2)
+    assert warehouse.read(sessions.SUMMARY).isEmpty()
+
+
 def test_repeated_and_failed_runs_leave_the_history_alone(frame, warehouse):
     channels = frame(schemas.USER_SESSION_CHANNEL, (1, "s1", None, may(1)), (2, "s2", None, may(2)))
     times = frame(schemas.SESSION_TIMESTAMP, *[(f"s{min(day, 2)}", datetime(2025, 4, day), may(day)) for day in (1, 2, 3)])
     passed = [sessions.build_test_snapshot(channels, times, warehouse, may(day)) for day in (1, 2, 1, 3)]
     assert passed == [True, True, True, False]
     assert rows_of(warehouse.read(sessions.HISTORY), "session_id", "valid_to") == [("s1", None), ("s2", None)]
-    assert warehouse.read(sessions.SUMMARY).count() == 3
+    assert warehouse.read(sessions.SUMMARY_MODEL).count() == 3
     with pytest.raises(FileExistsError):
         sessions.start_session_history(channels, times, warehouse)
 
