@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.forecasting.forecasters import Drift, ExponentialSmoothing, Theta
 from martwright.jobs import articles, catalog, prices, sessions
 from martwright.session import build_session
-from martwright.sinks.tables import register_in_catalog
+from martwright.sinks.tables import compact_table, register_in_catalog
 from martwright.sinks.warehouse import Warehouse
 from martwright.sources.session_files import FILE_KINDS
 from martwright.sources.tables import read_table
@@ -90,6 +90,12 @@ def search_articles(warehouse: Warehouse, text: str, k: int) -> None:
     hits.orderBy("hit_rank").show(k, truncate=False)
 
 
+def compact_tables(warehouse: Warehouse) -> None:
+    """Rewrite every table that appends have scattered over several folders."""
+    for table in warehouse.tables():
+        compact_table(warehouse, table)
+
+
 JOBS = (
     refresh_catalog,
     load_discography,
@@ -101,6 +107,7 @@ JOBS = (
     publish_forecast,
     index_articles,
     search_articles,
+    compact_tables,
 )
 
 

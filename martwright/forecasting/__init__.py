@@ -1 +1 @@
-"""Per-series forecasts with prediction intervals, and the means to judge them."""
+"""Per-series forecasts with prediction intervals, and the means to evaluate them."""

@@ -1,4 +1,4 @@
-"""Judging forecasters on points that they have not seen."""
+"""Evaluating forecasters on points that they have not seen."""
 
 from __future__ import annotations
 

@@ -16,7 +16,7 @@ INTERCEPT = "intercept"
 
 
 def track_features(tracks: DataFrame, albums: DataFrame, artist: DataFrame) -> DataFrame:
-    """One row per staged album track: its release date, ``actual`` popularity and features, any of which may be null."""
+    """One row per staged album track: its release date, ``actual`` popularity and features, null where unknown."""
     rated = tracks.groupBy("track_id").agg(
         F.max("track_popularity").alias("actual"), F.max("explicit").alias("explicit")
     )

@@ -111,7 +111,8 @@ def with_bounds(models: DataFrame, forecaster: Forecaster, interval: float) -> D
     """Add ``forecast``, ``lower_bound`` and ``upper_bound`` to model rows that have a ``horizon``."""
     expected = forecaster.forecast(F.col("horizon"))
     margin = normal_quantile(interval) * forecaster.standard_error(F.col("horizon"))
-    return models.withColumns({"forecast": expected, "lower_bound": expected - margin, "upper_bound": expected + margin})
+    bounds = {"lower_bound": expected - margin, "upper_bound": expected + margin}
+    return models.withColumns({"forecast": expected, **bounds})
 
 
 def _weekdays_after(day: Column, steps: Column) -> Column:

@@ -68,14 +68,18 @@ def article_vectors(prepared: DataFrame, encoder: Encoder) -> DataFrame:
     return embedded.select(F.col("id").alias("vector_id"), "seq", "embedding", F.to_json("metadata").alias("metadata"))
 
 
-def index_articles(prepared: DataFrame, warehouse: Warehouse, encoder: Encoder, collection: str = COLLECTION) -> DataFrame:
+def index_articles(
+    prepared: DataFrame, warehouse: Warehouse, encoder: Encoder, collection: str = COLLECTION
+) -> DataFrame:
     """Rebuild a collection from prepared articles, and return it as stored."""
     with cached(article_vectors(prepared, encoder)) as entries:
         build_vector_table(warehouse, collection, entries, encoder.dim)
     return warehouse.read(collection)
 
 
-def search_articles(entries: DataFrame, encoder: Encoder, text: str, k: int = 5, decimals: int | None = None) -> DataFrame:
+def search_articles(
+    entries: DataFrame, encoder: Encoder, text: str, k: int = 5, decimals: int | None = None
+) -> DataFrame:
     """The ``k`` entries closest to a text, with a preview of each; ties go to the earlier article."""
     query = entries.sparkSession.range(0, 1, 1, 1).select("id", encoder.embed(F.lit(text)).alias("query"))
     hits = vector_top_k(entries, query, "id", Matching(k, tie_break="seq", decimals=decimals))

@@ -16,6 +16,7 @@ from martwright.functions.dates import instant
 from martwright.models import catalog_raw
 from martwright.models.catalog_marts import CATALOG_TESTS, all_marts
 from martwright.models.catalog_staging import stg_albums, stg_artist, stg_tracks, track_album_join
+from martwright.operators.incremental import distinct_dates
 from martwright.operators.quality import run_checks
 from martwright.operators.snapshots import count_copies, scd2_check, scd2_initial, split_by_key_health
 from martwright.session import cached
@@ -100,7 +101,7 @@ def snapshot_popularity(tracks: DataFrame, warehouse: Warehouse, run_ts: date) -
 
 def backfill_popularity_history(raw_tracks: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Snapshot every kept load that the history does not hold yet, oldest first, and return the history."""
-    for day in sorted(row.ingestion_date for row in raw_tracks.select("ingestion_date").distinct().collect()):
+    for day in distinct_dates(raw_tracks, "ingestion_date"):
         snapshot_popularity(raw_tracks.where(F.col("ingestion_date") == F.lit(day)), warehouse, day)
     return warehouse.read(POPULARITY_HISTORY, if_absent=schemas.TRACK_POPULARITY_HISTORY)
 

@@ -104,7 +104,7 @@ def refresh_and_forecast(feed: DataFrame, warehouse: Warehouse, as_of: date, for
     return price_forecast(warehouse.read(PRICES), warehouse, forecaster)
 
 
-def judge_price_forecaster(
+def evaluate_price_forecaster(
     prices: DataFrame, warehouse: Warehouse, forecaster: Forecaster, min_training: int = 30
 ) -> DataFrame:
     """Publish forecasts of each symbol's unseen last week and their error metrics; return the forecasts."""

@@ -16,6 +16,7 @@ from martwright.models.sessions import (
     loaded_through,
     session_summary,
 )
+from martwright.operators.incremental import distinct_dates
 from martwright.operators.joins import join_per_key
 from martwright.operators.quality import run_checks
 from martwright.operators.snapshots import scd2_initial, scd2_timestamp, split_by_key_health
@@ -54,6 +55,18 @@ class IngestReport:
     refused_summaries: dict[date, DuplicateKeyError]
 
 
+def _load_files(landing: str, files: DataFrame, days: list[date], warehouse: Warehouse) -> dict[date, int]:
+    """Load the clean deliveries among ``files``, and return the number of bad lines in each of the others."""
+    scanned = session_files.scan_landing(warehouse.spark, landing).where(F.col("delivery_date").isin(days))
+    lines = join_per_key(session_files.without_headers(scanned), files, FILE_KEY, "left_semi")
+    with cached(session_files.parse_session_lines(lines)) as parsed, warehouse.load("deliveries") as load:
+        faults = session_files.bad_lines(parsed).select(*FILE_KEY, "line_text", "violations")
+        refused = dict(load.replace(REFUSED_LINES, faults).groupBy("delivery_date").count().collect())
+        is_clean = ~F.col("delivery_date").isin(list(refused))
+        load.write_all(append={**session_files.raw_rows(parsed.where(is_clean)), LOADED_FILES: files.where(is_clean)})
+    return refused
+
+
 def load_deliveries(landing: str, warehouse: Warehouse) -> DeliveryReport:
     """Append the landed files that are not loaded yet to the two raw tables.
 
@@ -61,21 +74,13 @@ def load_deliveries(landing: str, warehouse: Warehouse) -> DeliveryReport:
     again on the next run. Both raw tables and the list of loaded files change in one step, so no
     file is ever loaded twice. Deliveries that are loaded in full are not read again.
     """
-    spark = warehouse.spark
     for kind in FILE_KINDS:
         create_table_if_absent(warehouse, kind.table, kind.schema)
-    loaded_files = warehouse.read(LOADED_FILES, if_absent=FILE_SCHEMA)
-    with cached(join_per_key(session_files.list_landing(spark, landing), loaded_files, FILE_KEY, "left_anti")) as files:
-        days = sorted(row.delivery_date for row in files.select("delivery_date").distinct().collect())
-        if not days:
-            return DeliveryReport()
-        scanned = session_files.scan_landing(spark, landing).where(F.col("delivery_date").isin(days))
-        lines = join_per_key(session_files.without_headers(scanned), files, FILE_KEY, "left_semi")
-        with cached(session_files.parse_session_lines(lines)) as parsed, warehouse.load("deliveries") as load:
-            faults = session_files.bad_lines(parsed).select(*FILE_KEY, "line_text", "violations")
-            refused = dict(load.replace(REFUSED_LINES, faults).groupBy("delivery_date").count().collect())
-            accepted = ~F.col("delivery_date").isin(list(refused))
-            load.write_all(append={**session_files.raw_rows(parsed.where(accepted)), LOADED_FILES: files.where(accepted)})
+    landed = session_files.list_landing(warehouse.spark, landing)
+    loaded = warehouse.read(LOADED_FILES, if_absent=FILE_SCHEMA)
+    with cached(landed.join(loaded, list(FILE_KEY), "left_anti")) as waiting:
+        days = distinct_dates(waiting, "delivery_date")
+        refused = _load_files(landing, waiting, days, warehouse) if days else {}
     for day, count in sorted(refused.items()):
         log.warning("the delivery of %s was refused for %d bad lines", day, count)
     return DeliveryReport([day for day in days if day not in refused], refused)
@@ -126,9 +131,8 @@ def session_ingest(landing: str, warehouse: Warehouse) -> IngestReport:
     deliveries = load_deliveries(landing, warehouse)
     channels, timestamps = warehouse.read(CHANNEL_FILES.table), warehouse.read(TIMESTAMP_FILES.table)
     create_empty_like(warehouse, SUMMARY, session_summary(channels, timestamps).withColumn("published_on", F.curdate()))
-    loaded = warehouse.read(LOADED_FILES, if_absent=FILE_SCHEMA).select("delivery_date").distinct()
     refused = {}
-    for day in sorted((row.delivery_date for row in loaded.collect()), reverse=True):
+    for day in reversed(distinct_dates(warehouse.read(LOADED_FILES, if_absent=FILE_SCHEMA), "delivery_date")):
         refusal = publish_summary(channels, timestamps, warehouse, day)
         if refusal is None:
             break

@@ -29,7 +29,8 @@ def searched_album_tracks(landed: DataFrame, as_of: date) -> DataFrame:
     wanted = lookup_by_ids(music.album_entries(landed), music.searched_albums(landed), "album_id")
     lead = F.get(F.array_compact("album.artists"), 0)
     credited = wanted.where(lead.isNotNull()).withColumn("artist_id", music.clean_artist_id(or_blank(lead["id"])))
-    tracks = dedup_keep_first(music.album_tracks(credited, "artist_id"), ["track_id"], ["seq", "album_pos", "track_pos"])
+    listed = music.album_tracks(credited, "artist_id")
+    tracks = dedup_keep_first(listed, ["track_id"], ["seq", "album_pos", "track_pos"])
     cleaned = tracks.select("*", *array_to_columns(F.col("artist_names"), "artist", 1)).withColumns(
         {
             "track_name": title_case(F.col("track_name")),

@@ -26,9 +26,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _is_star_forest(edges: DataFrame) -> bool:
     """Whether every node is either a centre or a leaf with exactly one edge."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    return ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("degree")).where(
-        "is_high = 1 AND degree > 1"
-    ).isEmpty()
+    nodes = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("degree"))
+    return nodes.where("is_high = 1 AND degree > 1").isEmpty()
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:

@@ -14,6 +14,11 @@ LOOKBACK_DAYS = 180
 RETAINED_ROWS = 180
 
 
+def distinct_dates(df: DataFrame, column: str) -> list[date]:
+    """The days on which a table was loaded, oldest first. The calendar bounds their number."""
+    return sorted(day for (day,) in df.select(column).dropna().distinct().collect())
+
+
 def high_water_mark(df: DataFrame, key: str, ts: str) -> DataFrame:
     """Each key's ``latest_date`` and its number of ``stored_rows``."""
     return df.groupBy(key).agg(F.count("*").alias("stored_rows"), F.max(ts).alias("latest_date"))

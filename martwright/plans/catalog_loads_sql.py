@@ -72,7 +72,9 @@ FROM {ALBUM_ENTRIES} album,
      {objects_of("album.entry", "tracks.items")} track
 """
 
-_FIRST_PER_TRACK = "QUALIFY row_number() OVER (PARTITION BY track_id ORDER BY seq, album_pos, artist_pos, track_pos) = 1"
+_FIRST_PER_TRACK = """
+QUALIFY row_number() OVER (PARTITION BY track_id ORDER BY seq, album_pos, artist_pos, track_pos) = 1
+"""
 
 FIRST_ALBUM_OF_EACH_TRACK = f"SELECT track_id, seq, album_id, artist_id FROM ({FLATTEN_ALBUMS}) {_FIRST_PER_TRACK}"
 
@@ -126,7 +128,8 @@ UNION ALL SELECT *, 'inserted' FROM updates ANTI JOIN artist USING (artist_id)
 
 ARTIST_DISCOGRAPHY = f"""
 WITH kept AS (
-    SELECT request, entry->>'id' AS id, entry->>'release_date' AS release_text FROM {entries_of("artist_albums", "items")}
+    SELECT request, entry->>'id' AS id, entry->>'release_date' AS release_text
+    FROM {entries_of("artist_albums", "items")}
     WHERE request IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY request, entry->>'name' ORDER BY page_offset DESC NULLS LAST, seq DESC, pos DESC) = 1),
@@ -198,7 +201,8 @@ WITH holders AS (
     FROM api_responses),
 listed AS (
     SELECT *, CASE WHEN endpoint = 'quotes' AND json_type(holder) = 'OBJECT' THEN json_extract(holder, '$.*')
-                   WHEN endpoint <> 'quotes' AND json_type(holder) = 'ARRAY' THEN json_extract(holder, '$[*]') END AS members
+                   WHEN endpoint <> 'quotes' AND json_type(holder) = 'ARRAY' THEN json_extract(holder, '$[*]')
+              END AS members
     FROM holders)
 SELECT fetch_date, endpoint, count(*) AS responses, count(*) FILTER (status <> 200) AS failed,
        count(*) FILTER (status = 200 AND members IS NULL) AS unreadable,

@@ -167,7 +167,9 @@ def track_length_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFra
     return trends.track_length_quantiles(*_staged(spark, data_dir, "albums"))
 
 
-def track_popularity_prediction(spark: SparkSession, data_dir: str, released_from: date = date(2023, 1, 1)) -> DataFrame:
+def track_popularity_prediction(
+    spark: SparkSession, data_dir: str, released_from: date = date(2023, 1, 1)
+) -> DataFrame:
     """Learn track popularity from older releases and predict it for recent ones."""
     raw = {name: read_table(spark, data_dir, name) for name in catalog.RAW_TABLES}
     return catalog.predict_new_releases(raw, Warehouse.scratch(spark), released_from)

@@ -36,7 +36,8 @@ AVG_POPULARITY = f"SELECT {_YEAR}, avg(track_popularity) AS avg_popularity FROM
 EXPLICIT_PERCENT_BY_GENRE = f"""
 SELECT *, ((20000 * explicit_tracks + total_tracks) // (2 * total_tracks)) / 100 AS explicit_percentage
 FROM (
-    SELECT coalesce(genre_0, 'Unknown') AS genre, count(*) AS total_tracks, count(*) FILTER (explicit) AS explicit_tracks
+    SELECT coalesce(genre_0, 'Unknown') AS genre, count(*) AS total_tracks,
+           count(*) FILTER (explicit) AS explicit_tracks
     FROM ({TRACK_ALBUM_ARTIST_JOIN}) GROUP BY ALL)
 WHERE total_tracks > 5
 """

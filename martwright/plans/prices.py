@@ -120,7 +120,8 @@ def training_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_fit_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a drift baseline for every symbol, with the reason if a symbol is skipped."""
     fitted = forecast_fit(_prices(spark, data_dir), forecaster=Drift(), **CLOSES)
-    return materialize_table(Warehouse.scratch(spark), jobs.MODELS, fitted).withColumnRenamed("last_value", "last_close")
+    stored = materialize_table(Warehouse.scratch(spark), jobs.MODELS, fitted)
+    return stored.withColumnRenamed("last_value", "last_close")
 
 
 def _drift_forecast(prices: DataFrame, periods: int = 7, interval: float = 0.95) -> DataFrame:
@@ -178,7 +179,7 @@ def price_forecast(spark: SparkSession, data_dir: str, periods: int = 7) -> Data
 
 def price_forecast_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The theta method's forecasts of each symbol's last seven closes, which it has not seen."""
-    return jobs.judge_price_forecaster(_prices(spark, data_dir), Warehouse.scratch(spark), Theta())
+    return jobs.evaluate_price_forecaster(_prices(spark, data_dir), Warehouse.scratch(spark), Theta())
 
 
 def nightly_prices_and_forecast(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:

@@ -21,7 +21,8 @@ _VOLUME = whole_part("5. volume", r"[+-]?\d+")
 
 QUOTE_BARS = rf"""
 SELECT * FROM (
-    SELECT seq, symbol, CASE WHEN regexp_full_match(day, '\d{{4}}-\d\d-\d\d') THEN try_cast(day AS DATE) END AS trade_date,
+    SELECT seq, symbol,
+           CASE WHEN regexp_full_match(day, '\d{{4}}-\d\d-\d\d') THEN try_cast(day AS DATE) END AS trade_date,
            {whole_part("1. open")} AS open_price, {whole_part("4. close")} AS close_price,
            {whole_part("2. high")} AS high_price, {whole_part("3. low")} AS low_price, {_VOLUME} AS volume
     FROM ({QUOTED_DAYS}) WHERE symbol IS NOT NULL)
@@ -125,7 +126,8 @@ _WEEK = "(SELECT range::INT AS h FROM range(1, 8))"
 _STATUS = """(
     SELECT symbol, CASE WHEN count(day) < 3 THEN 'too_short' WHEN count(day) > count(DISTINCT day) THEN 'repeated_date'
                         ELSE 'fitted' END AS status, count(day) AS n_points
-    FROM (SELECT symbol, CASE WHEN isfinite(close_price) THEN trade_date END AS day FROM stock_prices) GROUP BY symbol)"""
+    FROM (SELECT symbol, CASE WHEN isfinite(close_price) THEN trade_date END AS day FROM stock_prices)
+    GROUP BY symbol)"""
 
 FORECAST_FIT_DRIFT = f"""
 SELECT symbol, status, n_points, last_date, last_close, if(abs(drift) < 1e-9, 0, drift) AS drift,

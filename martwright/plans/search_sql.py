@@ -3,7 +3,8 @@
 ARTICLE_IDS = "SELECT (row_number() OVER (ORDER BY seq) - 1)::VARCHAR AS id, seq, url FROM articles"
 
 ARTICLE_TEXTS = """
-SELECT seq, coalesce(title, '') AS title, coalesce(subtitle, '') AS subtitle, concat(title, ' ', subtitle) AS search_text
+SELECT seq, coalesce(title, '') AS title, coalesce(subtitle, '') AS subtitle,
+       concat(title, ' ', subtitle) AS search_text
 FROM articles
 """
 
@@ -20,7 +21,8 @@ def _hashed_cells(texts: str) -> str:
     SELECT seq, slot, total / sqrt(sum(total * total) OVER (PARTITION BY seq)) AS value FROM (
         SELECT seq, code % 384 AS slot, sum(if(code < 2147483648, 1, -1)) AS total FROM (
             SELECT seq, ('0x' || md5(word)[:8])::BIGINT AS code
-            FROM (SELECT seq, unnest(regexp_extract_all(lower(search_text), '[\p{{L}}\p{{Nd}}]+')) AS word FROM ({texts})))
+            FROM (SELECT seq, unnest(regexp_extract_all(lower(search_text), '[\p{{L}}\p{{Nd}}]+')) AS word
+                  FROM ({texts})))
         GROUP BY ALL HAVING total <> 0))"""
 
 

@@ -61,7 +61,8 @@ STG_SESSION_TIMESTAMP = "SELECT * EXCLUDE (load_date) FROM session_timestamp"
 def summary_through(day: str) -> str:
     """The summary of the rows loaded up to and including a day."""
     return f"""
-    SELECT user_id, session_id, channel, ts FROM user_session_channel who JOIN session_timestamp timed USING (session_id)
+    SELECT user_id, session_id, channel, ts
+    FROM user_session_channel who JOIN session_timestamp timed USING (session_id)
     WHERE greatest(who.load_date, timed.load_date) <= DATE '{day}'"""
 
 

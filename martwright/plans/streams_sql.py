@@ -31,7 +31,8 @@ FROM ({NORMALIZED_FEED}) bar JOIN (SELECT seq, fetched_on FROM price_feed) USING
 LEFT JOIN ({STORED_PRICE_MARKS}) USING (symbol)
 WHERE trade_date < fetched_on AND trade_date >= coalesce(latest_date + 1, fetched_on - 180)
 QUALIFY trade_date > coalesce(
-    max(trade_date) OVER (PARTITION BY symbol ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), '-infinity')
+    max(trade_date) OVER (PARTITION BY symbol ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+    '-infinity')
 """
 
 TRACK_POPULARITY_CHANGES_STREAM = f"""

@@ -10,14 +10,18 @@ class Files:
 
     def __init__(self, spark: SparkSession, root: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._paths_of = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths
+        self._as_text = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
-        path = self._path(folder)
+        path = self._system.makeQualified(self._path(folder))
         if not self._system.exists(path):
             return []
-        return sorted(status.getPath().getName() for status in self._system.listStatus(path))
+        # The listing crosses from the JVM as one text, "{path,path}"; entry by entry it would take a call each.
+        listing, parent = self._as_text(self._paths_of(self._system.listStatus(path)))[1:-1], path.toString()
+        return sorted((parent + rest).rpartition("/")[2] for rest in f",{listing}".split(f",{parent}")[1:])
 
     def write(self, file: str, content: str | bytes = "") -> None:
         """Create a file, with any missing parent folders."""

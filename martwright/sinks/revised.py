@@ -37,9 +37,7 @@ class RevisedTable:
         rows = self.revisions()
         if touched_by is not None:
             rows = lookup_by_ids(rows, touched_by, self.keys[0])
-        if len(self.warehouse.folders(self.name)) > 1:
-            rows = dedup_keep_last(rows, self.keys, ["revision"])
-        return rows.drop("revision")
+        return dedup_keep_last(rows, self.keys, ["revision"]).drop("revision")
 
     def upsert(self, load: Load, rows: DataFrame) -> None:
         """Insert or replace ``rows``, which hold each key at most once, as part of ``load``."""

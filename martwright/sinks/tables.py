@@ -50,6 +50,12 @@ def materialize_table(warehouse: Warehouse, table: str, query: DataFrame) -> Dat
         return load.replace(table, query)
 
 
+def compact_table(warehouse: Warehouse, table: str) -> None:
+    """Rewrite a table that many appends have scattered as one folder of well-sized files."""
+    if len(warehouse.folders(table)) > 1:
+        materialize_table(warehouse, table, warehouse.read(table).hint("rebalance"))
+
+
 def publish_checked(
     warehouse: Warehouse, table: str, query: DataFrame, primary_key: str | None = None, label: str = "load"
 ) -> DataFrame:

@@ -48,17 +48,17 @@ def _shares(hot_sessions: Collection[str]) -> Column:
     return F.when(F.col("session_id").isin(list(hot_sessions)), _HOT_SESSION_SHARES).otherwise(1)
 
 
-def _join_side(rows: DataFrame, side: str, shares: Mapping[str, Column]) -> DataFrame:
+def _join_side(rows: DataFrame, side: str, other: str, shares: Mapping[str, Column]) -> DataFrame:
     """One stream's rows with a watermark on their arrival, each in one of its own shares and all of the other's."""
-    dealt = {
-        f"{name}_share": F.pmod(F.hash(*rows.columns), count) if name == side else F.explode(F.sequence(F.lit(0), count - 1))
-        for name, count in shares.items()
+    added = {
+        f"{side}_share": F.pmod(F.hash(*rows.columns), shares[side]),
+        f"{other}_share": F.explode(F.sequence(F.lit(0), shares[other] - 1)),
+        "arrival": F.timestamp_seconds(F.unix_date("load_date").cast("bigint") * 86_400),
     }
-    arrival = F.timestamp_seconds(F.unix_date("load_date").cast("bigint") * 86_400)
-    placed = rows.where(F.isnotnull("session_id")).withColumns({**dealt, "arrival": arrival})
-    named = placed.withColumnsRenamed({name: f"{side}_{name}" for name in ("session_id", "load_date", "arrival", *dealt)})
+    prefixed = {name: f"{side}_{name}" for name in ("session_id", "load_date", *added)}
+    placed = rows.where(F.isnotnull("session_id")).withColumns(added).withColumnsRenamed(prefixed)
     # One day's delay lets the rows of one load come in several batches without counting as late.
-    return named.withWatermark(f"{side}_arrival", "1 day")
+    return placed.withWatermark(f"{side}_arrival", "1 day")
 
 
 def join_sessions(
@@ -77,7 +77,7 @@ def join_sessions(
     of the stream's checkpoint.
     """
     shares = dict(zip(("left", "right"), map(_shares, hot_sessions)))
-    left, right = _join_side(channels, "left", shares), _join_side(timestamps, "right", shares)
+    left, right = _join_side(channels, "left", "right", shares), _join_side(timestamps, "right", "left", shares)
     reach = F.expr(f"INTERVAL {wait_days + 1} DAYS")
     matching = [
         *[F.col(f"left_{name}") == F.col(f"right_{name}") for name in ("session_id", "left_share", "right_share")],

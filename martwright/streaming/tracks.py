@@ -32,7 +32,8 @@ def _readings(batch: DataFrame, last_known: RevisedTable) -> DataFrame:
     sent = batch.where(F.isnotnull("track_id") & F.isnotnull("track_popularity")).selectExpr(
         "track_id", "ingestion_date AS changed_on", "track_popularity AS new_popularity"
     )
-    known = last_known.read(touched_by=sent).withColumn("announced", F.when(F.expr(_IS_CHANGE), F.col("new_popularity")))
+    announced = F.when(F.expr(_IS_CHANGE), F.col("new_popularity"))
+    known = last_known.read(touched_by=sent).withColumn("announced", announced)
     merged = [F.max(name).alias(name) for name in ("old_popularity", "new_popularity", "announced")]
     loads = stack([known, sent]).groupBy("track_id", "changed_on").agg(*merged)
     in_order = Window.partitionBy("track_id").orderBy("changed_on")
@@ -57,6 +58,7 @@ def watch_popularity(tracks: DataFrame, warehouse: Warehouse, every: str | None
         with cached(_readings(batch, last_known)) as readings:
             news = readings.where(F.col("new_popularity") != F.coalesce("announced", "old_popularity"))
             latest = readings.where("is_latest")
-            run_together(warehouse.spark, [partial(events.upsert, load, news), partial(last_known.upsert, load, latest)])
+            upserts = [partial(events.upsert, load, news), partial(last_known.upsert, load, latest)]
+            run_together(warehouse.spark, upserts)
 
     return run_stream(tracks, warehouse, events.name, apply, every)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.operators.columns import conform_columns
-from martwright.operators.ordering import dedup_keep_last, next_in_group
+from martwright.operators.ordering import next_in_group
 from martwright.session import run_together
 from martwright.sinks.revised import RevisedTable
 from martwright.sinks.tables import create_table_if_absent
@@ -38,7 +38,8 @@ def _merge_upserts(collection: RevisedTable, dim: int, batch: DataFrame, load: L
         F.sum("write_count").alias("write_count"),
     )
     entries = merged.select("vector_id", "winner.*", "write_count")
-    run_together(batch.sparkSession, [partial(collection.upsert, load, entries), partial(load.append, REFUSED, refused)])
+    changes = [partial(collection.upsert, load, entries), partial(load.append, REFUSED, refused)]
+    run_together(batch.sparkSession, changes)
 
 
 def maintain_collection(

@@ -67,7 +67,7 @@ def _farthest(vectors: DataFrame, anchors: np.ndarray, count: int) -> np.ndarray
 
 
 def _seed_sample(vectors: DataFrame) -> pa.Table:
-    """At most ``SEED_ROWS`` distinct vectors, those with the lowest hashes. Only a few more than that leave the scan."""
+    """At most ``SEED_ROWS`` distinct vectors, those with the lowest hashes. Few more than that leave the scan."""
     share = F.col("digest") / 2.0**64 + 0.5
     distinct, lowest = vectors.agg(F.approx_count_distinct("digest"), F.min(share)).first()
     low = vectors.where(share <= (lowest or 0) + 2 * SEED_ROWS / max(distinct, 1))

@@ -65,10 +65,9 @@ def _crowded(members: DataFrame, leaf_size: int) -> dict[int, int]:
 
 def _training_rows(members: DataFrame, crowded: dict[int, int]) -> DataFrame:
     """Up to ``_TRAINING_ROWS`` members of each node, chosen by hash. Huge nodes are thinned before the shuffle."""
-    strides = F.map_from_arrays(
-        F.lit(list(crowded)).cast("array<bigint>"), F.lit([size // (2 * _TRAINING_ROWS) + 1 for size in crowded.values()])
-    )
-    stride = F.coalesce(F.try_element_at(strides, F.col("group")), F.lit(1))
+    nodes = F.lit(list(crowded)).cast("array<bigint>")
+    strides = F.lit([size // (2 * _TRAINING_ROWS) + 1 for size in crowded.values()])
+    stride = F.coalesce(F.try_element_at(F.map_from_arrays(nodes, strides), F.col("group")), F.lit(1))
     return top_k_per_group(members.where(F.xxhash64("entry") % stride == 0), ["group"], ["entry"], _TRAINING_ROWS)
 
 

@@ -28,7 +28,9 @@ def ragged(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return rows, lists.flatten().to_numpy()
 
 
-def sparse_product(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, dense: np.ndarray, height: int) -> np.ndarray:
+def sparse_product(
+    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, dense: np.ndarray, height: int
+) -> np.ndarray:
     """Multiply a sparse matrix of ``height`` rows, given by its non-zero cells, with a dense one."""
     sums = [np.bincount(rows, values * factor[columns], height) for factor in np.ascontiguousarray(dense.T)]
     return np.array(sums, dtype=np.float64).T

@@ -102,7 +102,8 @@ def best_in_groups(queries: DataFrame, entries: DataFrame, how: Matching, few_en
     The result has ``score`` and all columns of both sides but ``group``, ``query`` and ``embedding``.
     ``few_entries`` says that it is worth checking whether the entries can be broadcast.
     """
-    fields = [field for field in (*queries.schema, *entries.schema) if field.name not in ("group", "query", "embedding")]
+    consumed = ("group", "query", "embedding")
+    fields = [field for field in (*queries.schema, *entries.schema) if field.name not in consumed]
     schema, columns = StructType([*fields, StructField("score", DoubleType())]), [field.name for field in fields]
 
     def match(asking: pa.Table, offered: pa.Table) -> pa.Table:

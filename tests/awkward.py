@@ -20,7 +20,8 @@ from martwright.schemas import SOURCE_TABLES
 
 NAN, INF = float("nan"), float("inf")
 NAMES = ["don't stop", "ANTI-HERO", "22nd street", "Élan vital", "élan VITAL", " padded ", "", "霧鈴x", "a/b_c", None]
-RELEASES = ["2025-05-09", "2025-05-04", "2025-05-03", "2025-05", "2019", "2019-02-30", "0000", "1677", "2261-12", "", None]
+RELEASES = ["2025-05-09", "2025-05-04", "2025-05-03", "2025-05", "2019"]
+RELEASES += ["2019-02-30", "0000", "1677", "2261-12", "", None]
 TEXTS = ["What is AI?", "ethics, in AI", "NA", "007", 'say "hi", \\', "two\r\nlines\n", "  ", "🎻" * 60, "", None]
 CHANNELS = ["search", "Search", "", None]
 MIDNIGHT = datetime(2024, 12, 1)
@@ -105,7 +106,8 @@ class AwkwardTables:
             volume = self.pick(*["5000000000"] * 20, "1.5")
             return {"1. open": "1", "2. high": "3.", "3. low": "-0.9", "4. close": price, "5. volume": volume}
 
-        days = [self.pick(*["2025-05-01", "2025-05-02"] * 8, "2025-02-30", "2025-5-1") for _ in range(self.pick(0, 2, 3))]
+        day_texts = ["2025-05-01", "2025-05-02"] * 8 + ["2025-02-30", "2025-5-1"]
+        days = [self.pick(*day_texts) for _ in range(self.pick(0, 2, 3))]
         return {
             "album_search": {"albums": {"items": self.listing(lambda: self.document(id=self.key("a", 12)))}},
             "track_search": {"tracks": {"items": self.listing(found_track, 12)}},
@@ -198,11 +200,14 @@ class AwkwardTables:
     def user_session_channel(self) -> list[tuple]:
         once = [(self.pick(1, 2, 3), f"s{at}", self.pick(*CHANNELS), self.load_date()) for at in range(3, 30)]
         late = date(2025, 4, 2)
-        return once + [(self.pick(1, 4), self.key("s", 30), self.pick(*CHANNELS), self.day(late, 30)) for _ in range(50)]
+        again = [(self.pick(1, 4), self.key("s", 30), self.pick(*CHANNELS), self.day(late, 30)) for _ in range(50)]
+        return once + again
 
     def session_timestamp(self) -> list[tuple]:
         once = [(f"s{at}", self.pick(*MOMENTS, None), self.load_date()) for at in range(27)]
-        return once + [(self.key("s", 9), self.pick(*MOMENTS[6:], None), self.day(date(2025, 4, 2), 30)) for _ in range(90)]
+        late = date(2025, 4, 2)
+        again = [(self.key("s", 9), self.pick(*MOMENTS[6:], None), self.day(late, 30)) for _ in range(90)]
+        return once + again
 
     def session_history(self) -> list[tuple]:
         times = [*MOMENTS, MIDNIGHT + timedelta(microseconds=1), datetime(1969, 1, 1), None]

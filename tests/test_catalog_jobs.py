@@ -35,9 +35,10 @@ def landed(landing):
     credits = [{"id": "('p1')", "name": "Ann"}, {"id": "p2", "name": "Bo"}]
     tracks = [{"id": f"t{n}", "name": "it's on", "duration_ms": 1_500, "artists": credits} for n in range(3)]
     album = {"id": "a1", "name": "FIRST", "release_date": "2019-07", "artists": credits, "tracks": {"items": tracks}}
+    unasked = {**album, "id": "unasked", "tracks": {"items": [{"id": "x"}]}}
     return landing(
         ("album_search", "Ann", 0, {"albums": {"items": [{"id": "a1"}]}}),
-        ("albums", None, None, {"albums": [None, album, {**album, "id": "unasked", "tracks": {"items": [{"id": "x"}]}}]}),
+        ("albums", None, None, {"albums": [None, album, unasked]}),
         ("tracks", None, None, {"tracks": [7, {"id": "t0", "popularity": 80}, {"id": "t1"}, {"id": "x"}]}),
         ("artists", None, None, {"artists": [{"id": "p1", "name": "Ann", "genres": list("abcdef")}, credits[1]]}),
         ("artist_albums", "p1", 0, {"items": [{"id": "unasked", "name": "First"}, {"id": "a1", "name": "First"}]}),
@@ -55,7 +56,8 @@ def test_a_joint_album_is_loaded_under_its_first_artist(landed, warehouse):
     assert music.flatten_albums(landed).where("album_id = 'a1'").count() == 6
     assert catalog.catalog_ingest(landed, warehouse, TODAY) == {"albums": 3, "tracks": 2, "artist": 1}
     shown = ("track_name", "duration_sec", "album_name", "release_date", "label", "artist_id", "artist_0")
-    assert rows_of(warehouse.read("albums"), *shown) == [("It'S On", 1.5, "First", datetime(2019, 7, 1), "", "p1", "Ann")] * 3
+    cleaned = ("It'S On", 1.5, "First", datetime(2019, 7, 1), "", "p1", "Ann")
+    assert rows_of(warehouse.read("albums"), *shown) == [cleaned] * 3
     assert rows_of(warehouse.read("tracks")) == [("t0", 80, False, TODAY), ("t1", 0, False, TODAY)]
     assert rows_of(warehouse.read("artist")) == [("p1", "Ann", 0, 0, *"abcde", TODAY)]
 
@@ -94,13 +96,15 @@ def test_a_backfill_resumes_from_its_last_complete_run(frame, warehouse, stoppin
     assert warehouse.read(catalog.POPULARITY_HISTORY).count() == 1
     for _ in range(2):
         history = catalog.backfill_popularity_history(loads, warehouse)
-        assert rows_of(history, "track_popularity", "valid_to") == [(1, datetime(2025, 5, 2)), (2, datetime(2025, 5, 3)), (3, None)]
+        closed_at = dict(rows_of(history, "track_popularity", "valid_to"))
+        assert history.count() == 3 and closed_at == {1: datetime(2025, 5, 2), 2: datetime(2025, 5, 3), 3: None}
         assert rows_of(warehouse.read(catalog.POPULARITY_REJECTS)) == [("twice", 2, datetime(2025, 5, 1))]
 
 
 def test_a_discography_can_be_loaded_for_one_known_artist(landed, warehouse):
     one = catalog.load_discography(landed, warehouse, "p1")
-    assert rows_of(one, "artist_id", "track_name", "popularity") == [("p1", "it's on", value) for value in (None, None, 80)]
+    expected = [("p1", "it's on", popularity) for popularity in (None, None, 80)]
+    assert rows_of(one, "artist_id", "track_name", "popularity") == expected
     with pytest.raises(LookupError, match="p3"):
         catalog.load_discography(landed, warehouse, "p3")
     assert warehouse.read("discography").count() == 3
@@ -119,7 +123,8 @@ def test_an_export_replaces_the_one_before(spark, awkward_dir, warehouse):
 
 
 def test_a_name_stands_for_its_most_followed_artist(frame):
-    artist = frame("artist_id string, name string, followers bigint", ("a", "Élan", 1), ("b", "ÉLAN", 2), ("c", "élan", None))
+    namesakes = [("a", "Élan", 1), ("b", "ÉLAN", 2), ("c", "élan", None)]
+    artist = frame("artist_id string, name string, followers bigint", *namesakes)
     match = catalog_lookups.find_artist(artist, "élan")
     assert (match.artist_id, match.candidates) == ("b", 3)
     with pytest.raises(LookupError):

@@ -29,7 +29,8 @@ def test_missing_text_can_be_spelt_out(frame):
 
 
 def test_the_learned_encoder_brings_articles_of_one_topic_together(spark, large_dir):
-    articles = search.article_encoder_learned(spark, large_dir).toArrow().to_pandas().merge(prepared_articles(large_dir))
+    encoded = search.article_encoder_learned(spark, large_dir).toArrow().to_pandas()
+    articles = encoded.merge(prepared_articles(large_dir))
     assert_sound(np.stack(articles.embedding), articles.search_text)
     topics = [np.stack(group.embedding).astype(float) for _, group in articles.groupby("topic")]
     sums, sizes = np.array([topic.sum(axis=0) for topic in topics]), np.array([len(topic) for topic in topics])
@@ -41,8 +42,10 @@ def test_the_learned_encoder_brings_articles_of_one_topic_together(spark, large_
 
 
 def test_the_stored_encoder_does_not_depend_on_partitioning_and_takes_unseen_words(spark, medium_dir, warehouse, frame):
-    texts, asked = search.article_texts(spark, medium_dir), frame("text string", ("data",), ("zzzunseen",), ("?",), (None,))
-    encoders = [jobs.train_encoder(texts.repartition(parts), warehouse) for parts in (1, 5)] + [jobs.stored_encoder(warehouse)]
+    texts = search.article_texts(spark, medium_dir)
+    asked = frame("text string", ("data",), ("zzzunseen",), ("?",), (None,))
+    encoders = [jobs.train_encoder(texts.repartition(parts), warehouse) for parts in (1, 5)]
+    encoders.append(jobs.stored_encoder(warehouse))
     first, second, stored = (np.array([row[1] for row in rows_of(embed_text(asked, "text", e))]) for e in encoders)
     assert first == pytest.approx(second, abs=1e-5) and (second == stored).all()
     assert np.linalg.norm(first, axis=1) == pytest.approx([0, 0, 1, 1], abs=1e-5)
@@ -59,7 +62,8 @@ def test_the_collection_holds_every_article_once(request, spark, tables):
 
 
 def test_a_search_finds_relevant_articles(spark, large_dir):
-    hits = search.article_search(spark, large_dir).toPandas().merge(prepared_articles(large_dir)).sort_values("hit_rank")
+    found = search.article_search(spark, large_dir).toPandas()
+    hits = found.merge(prepared_articles(large_dir)).sort_values("hit_rank")
     assert list(hits.hit_rank) == [1, 2, 3, 4, 5] and hits.id.is_unique and hits.score.is_monotonic_decreasing
     assert list(hits.preview) == [text[:50] + "..." for text in hits.search_text]
     assert ((hits.topic == "ai") | hits.search_text.str.contains(r"\b(?:ethics|ai)\b", flags=re.I)).sum() >= 3
@@ -113,7 +117,8 @@ def toy_model(tmp_path_factory):
 
 def test_a_supplied_model_reads_the_whole_of_a_long_text(spark, frame, toy_model):
     encoder = PretrainedEncoder(spark, *toy_model, max_tokens=4, batch_size=2)
-    [(embedding,)] = rows_of(embed_text(frame("text string", ("soup " * 6 + "ethics " * 8,)), "text", encoder), "embedding")
+    long_text = frame("text string", ("soup " * 6 + "ethics " * 8,))
+    [(embedding,)] = rows_of(embed_text(long_text, "text", encoder), "embedding")
     assert embedding[:3] == pytest.approx([0.005, 0.8, 0.6], abs=1e-4)
 
 

@@ -36,7 +36,7 @@ def test_a_straight_line_is_continued_with_bounds_of_no_width(series):
     ]
 
 
-@pytest.mark.parametrize("forecaster", [Drift(), ExponentialSmoothing(), Theta()], ids=lambda model: type(model).__name__)
+@pytest.mark.parametrize("forecaster", [Drift(), ExponentialSmoothing(), Theta()], ids=["drift", "smoothing", "theta"])
 def test_a_constant_series_forecasts_its_constant(series, forecaster):
     models = forecast_fit(series(flat=[41.3] * 20), forecaster=forecaster, **SERIES)
     bounds = rows_of(forecast_predict(models, "symbol", forecaster), "forecast", "lower_bound", "upper_bound")
@@ -70,13 +70,14 @@ def test_the_price_forecaster_is_calibrated_and_no_worse_than_repeating_the_last
     closes = read_table(spark, large_dir, "stock_prices").toPandas().dropna(subset="close_price")
     last_seen = closes.sort_values("trade_date").groupby("symbol").nth(-8).set_index("symbol").close_price
     trials = trials[trials.actual != 0]
-    errors = [(abs(guess - trials.actual) / abs(trials.actual)).median() for guess in (trials.forecast, trials.symbol.map(last_seen))]
-    assert errors[0] <= 1.2 * errors[1]
+    naive = trials.symbol.map(last_seen)
+    assert abs(trials.forecast / trials.actual - 1).median() <= 1.2 * abs(naive / trials.actual - 1).median()
 
 
 def test_first_price_forecasts_stay_near_the_last_close(spark, large_dir):
-    first = prices.forecast_predict_theta(spark, large_dir).toPandas().sort_values("forecast_date").groupby("symbol").first()
-    both = first.join(prices.forecast_fit_drift(spark, large_dir).toPandas().set_index("symbol")).query("n_points >= 30")
+    week = prices.forecast_predict_theta(spark, large_dir).toPandas().sort_values("forecast_date")
+    baseline = prices.forecast_fit_drift(spark, large_dir).toPandas().set_index("symbol")
+    both = week.groupby("symbol").first().join(baseline).query("n_points >= 30")
     near = abs(both.forecast - both.last_close) <= 3 * both.sigma
     assert (near & (both.upper_bound - both.lower_bound).between(2 * both.sigma, 8 * both.sigma)).mean() >= 0.9
 
@@ -86,7 +87,8 @@ def test_trend_and_weekday_pattern_are_learned_from_the_training_days_only(frame
     truth = [(10 + n - 5 * (day.weekday() > 4)) ** 2 for n, day in enumerate(days)]
     rows = [("steady", day, count if day <= days[55] else 0) for day, count in zip(days, truth)]
     counts = frame("channel string, day date, n bigint", *rows, ("once", days[3], 1), ("too new", days[60], 9))
-    week = forecast_daily_counts(counts, "channel", "day", "n", days[0], days[55]).toPandas().sort_values("forecast_date")
+    forecast = forecast_daily_counts(counts, "channel", "day", "n", days[0], days[55])
+    week = forecast.orderBy("forecast_date").toPandas()
     assert set(week.channel) == {"steady", "once"}
     assert list(week[week.channel == "steady"].forecast) == pytest.approx(truth[56:])
     assert ((week.lower_bound >= 0) & week.forecast.between(week.lower_bound, week.upper_bound)).all()
@@ -121,7 +123,8 @@ def test_popularity_of_new_releases_is_predicted_far_better_than_by_the_mean(spa
 def test_popularity_of_new_releases_does_not_reach_the_model(spark, medium_dir, warehouse):
     raw = {name: read_table(spark, medium_dir, name) for name in catalog.RAW_TABLES}
     blind = {**raw, "tracks": raw["tracks"].join(raw["albums"].select("track_id", "release_date"), "track_id")}
-    blind["tracks"] = blind["tracks"].withColumn("track_popularity", F.expr("if(year(release_date) < 2023, track_popularity, 0)"))
+    only_older = F.expr("if(year(release_date) < 2023, track_popularity, 0)")
+    blind["tracks"] = blind["tracks"].withColumn("track_popularity", only_older)
     seeing, unseeing = (
         dict(rows_of(catalog.predict_new_releases(tables, warehouse, date(2023, 1, 1)), "track_id", "predicted"))
         for tables in (raw, blind)

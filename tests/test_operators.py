@@ -28,7 +28,8 @@ class TestColumns:
         assert rows_of(columns.conform_columns(both.drop("TRACK_ID"), schema, aliases)) == [("stand-in", None)]
 
     def test_nan_becomes_null_in_floating_point_columns_only(self, frame):
-        assert rows_of(columns.nan_to_null(frame("a double, b float, c string", (NAN, 1.5, "NaN")))) == [(None, 1.5, "NaN")]
+        row = frame("a double, b float, c string", (NAN, 1.5, "NaN"))
+        assert rows_of(columns.nan_to_null(row)) == [(None, 1.5, "NaN")]
 
     def test_stamping_and_counting(self, frame):
         stamped = columns.stamp_ingestion_date(frame("a int", (1,), (1,)), TODAY)
@@ -38,7 +39,8 @@ class TestColumns:
 
 class TestJoins:
     def test_null_is_never_wanted_and_never_unwanted(self, frame):
-        details, listed = frame("id string", ("a",), ("a",), ("b",), (None,)), frame("id string", ("a",), ("a",), (None,))
+        details = frame("id string", ("a",), ("a",), ("b",), (None,))
+        listed = frame("id string", ("a",), ("a",), (None,))
         assert rows_of(joins.lookup_by_ids(details, listed, "id")) == [("a",), ("a",)]
         assert rows_of(joins.without_ids(details, listed, "id")) == [(None,), ("b",)]
 
@@ -64,11 +66,13 @@ class TestOrdering:
         configure({"spark.sql.shuffle.partitions": partitions})
         order = [-(2**63), *range(200), *(2**62 + step for step in range(50)), 2**63 - 1]
         rows = frame("seq bigint", *zip(random.Random(0).sample(order, len(order)))).repartition(5)
-        assert rows_of(ordering.assign_row_ids(rows, "seq"), "seq", "id") == [(seq, str(n)) for n, seq in enumerate(order)]
+        numbered = ordering.assign_row_ids(rows, "seq")
+        assert rows_of(numbered, "seq", "id") == [(seq, str(place)) for place, seq in enumerate(order)]
 
     def test_totals_carry_over_from_block_to_block(self, frame):
         rows = [(key, step // 4, step, step % 5) for key in ("a", None) for step in range(14)]
-        summed = ordering.total_before(frame("k string, b int, s int, w int", *rows), F.col("w"), ["k"], ["b"], ["s"], "t")
+        steps = frame("key string, block int, step int, weight int", *rows)
+        summed = ordering.total_before(steps, F.col("weight"), ["key"], ["block"], ["step"], "total")
         assert set(rows_of(summed)) == {(*row, sum(step % 5 for step in range(row[2]))) for row in rows}
 
     def test_the_next_value_is_found_across_blocks(self, frame):
@@ -118,7 +122,10 @@ class TestQuality:
         assert rows_of(failing) == [(None, None, "a"), (None, None, "b"), (1, None, "b")]
 
     def test_a_default_fills_an_omitted_column_but_not_a_null(self, frame):
-        rules = [quality.ColumnRule("id", "bigint", required=True), quality.ColumnRule("via", max_length=6, default="direct")]
+        rules = [
+            quality.ColumnRule("id", "bigint", required=True),
+            quality.ColumnRule("via", max_length=6, default="direct"),
+        ]
         rows = frame("id string, via string", ("1", None), ("x", "too long"), (None, ""))
         assert rows_of(quality.enforce_contract(rows, rules)) == [
             (None, "", ["id_null"]),
@@ -145,7 +152,8 @@ class TestSnapshots:
             ("null", at(5), None),
             ("older", at(5), None),
         ]
-        in_two_steps = snapshots.scd2_hard_deletes(snapshots.scd2_timestamp(history, source, "id", "ts"), source, "id", at(9))
+        updated = snapshots.scd2_timestamp(history, source, "id", "ts")
+        in_two_steps = snapshots.scd2_hard_deletes(updated, source, "id", at(9))
         assert rows_of(in_two_steps) == rows_of(merged)
         assert rows_of(snapshots.scd2_timestamp(merged, source, "id", "ts", deleted_at=at(10))) == rows_of(merged)
 
@@ -158,7 +166,7 @@ class TestSnapshots:
 
     def test_only_a_checked_column_starts_a_version(self, frame):
         schema = "id string, popularity int, explicit boolean"
-        before = frame(schema, ("moved", 1, True), ("flag", 1, True), ("null", None, True), ("lost", 1, True), ("gone", 1, True))
+        before = frame(schema, *[(key, 1, True) for key in ("moved", "flag", "lost", "gone")], ("null", None, True))
         after = frame(schema, ("moved", 2, False), ("flag", 1, False), ("null", None, True), ("lost", None, True))
         history = snapshots.scd2_initial(before.withColumn("ts", F.lit("2025-01-01").cast("timestamp_ntz")), "id", "ts")
         merged = snapshots.scd2_check(history.drop("ts"), after, "id", ["popularity"], at(24))

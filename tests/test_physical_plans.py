@@ -81,7 +81,8 @@ def test_a_top_ten_sorts_nothing(spark, medium_dir):
 
 def test_filters_and_columns_reach_the_scan(spark, medium_dir):
     feed = read_table(spark, medium_dir, "price_feed")
-    pushed = re.search(r"PushedFilters: (.*), ReadSchema", plan_of(scan_price_range(feed, ["A", "B"], date.min, date.max)))[1]
+    bars = scan_price_range(feed, ["A", "B"], date(2025, 1, 1), date(2025, 2, 1))
+    pushed = re.search(r"PushedFilters: (.*), ReadSchema", plan_of(bars))[1]
     assert "In(symbol" in pushed and "GreaterThanOrEqual(bar_ts" in pushed and "LessThan(bar_ts" in pushed
     plan = plan_of(catalog_marts.track_length_trend(spark, medium_dir))
     assert "ReadSchema: struct<duration_sec:double,release_date:timestamp_ntz>" in plan
@@ -102,7 +103,8 @@ def test_a_hot_key_is_split_when_joined_to_a_grouping(spark):
 
 
 def test_a_compilation_artist_is_split_in_the_wide_join(spark, large_dir):
-    tracks, albums, artist = (getattr(catalog_marts, f"stg_{name}")(spark, large_dir) for name in ("tracks", "albums", "artist"))
+    stages = (catalog_marts.stg_tracks, catalog_marts.stg_albums, catalog_marts.stg_artist)
+    tracks, albums, artist = (stage(spark, large_dir) for stage in stages)
     hot = F.when(F.hash("track_id") % 3 == 0, artist.first().artist_id).otherwise(F.col("artist_id"))
     joined = track_album_artist_join(tracks, albums.withColumn("artist_id", hot), artist)
     joined.collect()

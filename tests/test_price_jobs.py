@@ -50,7 +50,8 @@ def test_forecasts_come_from_the_stored_models(stocked, awkward_dir):
 
 def test_every_quote_response_is_either_usable_or_reported(spark, warehouse, awkward_dir):
     prices.refresh_quotes(read_table(spark, awkward_dir, "api_responses"), warehouse)
-    unusable = f"SELECT seq FROM api_responses WHERE endpoint = 'quotes' EXCEPT SELECT seq FROM ({prices_sql.QUOTE_BARS})"
+    usable = f"SELECT seq FROM ({prices_sql.QUOTE_BARS})"
+    unusable = f"SELECT seq FROM api_responses WHERE endpoint = 'quotes' EXCEPT {usable}"
     assert_matches_sql(warehouse.read("quotes_unusable").select("seq"), awkward_dir, unusable)
 
 

@@ -98,7 +98,8 @@ def test_a_session_that_floods_both_tables_is_refused_without_listing_its_pairs(
 
 def test_repeated_and_failed_runs_leave_the_history_alone(frame, warehouse):
     channels = frame(schemas.USER_SESSION_CHANNEL, (1, "s1", None, may(1)), (2, "s2", None, may(2)))
-    times = frame(schemas.SESSION_TIMESTAMP, *[(f"s{min(day, 2)}", datetime(2025, 4, day), may(day)) for day in (1, 2, 3)])
+    sent = [(session, datetime(2025, 4, day), may(day)) for day, session in enumerate(["s1", "s2", "s2"], 1)]
+    times = frame(schemas.SESSION_TIMESTAMP, *sent)
     passed = [sessions.build_test_snapshot(channels, times, warehouse, may(day)) for day in (1, 2, 1, 3)]
     assert passed == [True, True, True, False]
     assert rows_of(warehouse.read(sessions.HISTORY), "session_id", "valid_to") == [("s1", None), ("s2", None)]

@@ -41,6 +41,14 @@ def test_creating_leaves_an_existing_table_alone(warehouse, frame):
     assert rows_of(warehouse.read("t")) == [("a", 1)]
 
 
+def test_compaction_keeps_every_row(warehouse, frame):
+    for _ in range(3):
+        tables.append_rows(warehouse, "t", frame(PAIRS, ("a", 1)))
+    tables.compact_table(warehouse, "t")
+    assert len(warehouse.read("t").inputFiles()) == 1
+    assert rows_of(warehouse.read("t")) == [("a", 1)] * 3
+
+
 def test_rows_of_another_shape_are_not_appended(warehouse, frame):
     tables.create_table_if_absent(warehouse, "t", PAIRS)
     with pytest.raises(ValueError, match="t holds"):
@@ -118,7 +126,8 @@ def test_a_line_that_does_not_fit_its_schema_is_an_error(spark, tmp_path):
 
 
 def test_json_records_hold_only_what_json_can(frame, tmp_path):
-    rows = frame("ts timestamp_ntz, day date, x double, s string", (datetime(2025, 1, 2), date(2025, 1, 2), float("nan"), ""))
+    values = (datetime(2025, 1, 2), date(2025, 1, 2), float("nan"), "")
+    rows = frame("ts timestamp_ntz, day date, x double, s string", values)
     assert exports.write_json(rows, str(tmp_path / "out")) == 1
     text = "".join(file.read_text() for file in (tmp_path / "out").glob("part-*"))
     assert text == '{"ts":"2025-01-02T00:00:00","day":"2025-01-02","x":null,"s":""}\n'

@@ -54,7 +54,8 @@ def run_with_stops(stopping):
 def test_session_halves_meet_once_and_are_then_forgotten(arriving, warehouse, awkward_dir, run_with_stops, configure):
     configure({"spark.sql.shuffle.partitions": 2})
     halves = arriving("user_session_channel", "load_date", 4), arriving("session_timestamp", "load_date", 5)
-    query = run_with_stops(partial(sessions.join_sessions, *halves, warehouse, hot_sessions=[["s3", "s4"], ["s4", "s5"]]))
+    hot = [["s3", "s4"], ["s4", "s5"]]
+    query = run_with_stops(partial(sessions.join_sessions, *halves, warehouse, hot_sessions=hot))
     assert_matches_sql(warehouse.read(sessions.JOINED), awkward_dir, streams_sql.SESSION_SUMMARY_STREAM)
     assert sum(progress.stateOperators[0].numRowsRemoved for progress in query.recentProgress) > 0
 
@@ -69,7 +70,8 @@ def test_hourly_counts(arriving, warehouse, awkward_dir, run_with_stops):
 
 def test_session_time_history(arriving, warehouse, awkward_dir, run_with_stops):
     run_with_stops(partial(sessions.track_session_times, arriving("session_timestamp", "load_date"), warehouse))
-    assert_matches_sql(sessions.session_time_history(warehouse).read(), awkward_dir, streams_sql.SESSION_SNAPSHOT_STREAM)
+    history = sessions.session_time_history(warehouse).read()
+    assert_matches_sql(history, awkward_dir, streams_sql.SESSION_SNAPSHOT_STREAM)
 
 
 def test_price_bars(spark, arriving, warehouse, awkward_dir, run_with_stops):
@@ -86,7 +88,8 @@ def test_popularity_changes(arriving, warehouse, awkward_dir, run_with_stops):
 def test_upserts_in_any_order(arriving, warehouse, awkward_dir, run_with_stops):
     run_with_stops(partial(vectors.maintain_collection, arriving("vector_requests", None), warehouse))
     assert_matches_sql(vectors.live_collection(warehouse).read(), awkward_dir, streams_sql.VECTOR_UPSERT_STREAM)
-    refused = f"SELECT seq FROM vector_requests WHERE op = 'upsert' EXCEPT SELECT seq FROM ({streams_sql.VALID_UPSERTS})"
+    accepted = f"SELECT seq FROM ({streams_sql.VALID_UPSERTS})"
+    refused = f"SELECT seq FROM vector_requests WHERE op = 'upsert' EXCEPT {accepted}"
     assert_matches_sql(warehouse.read(vectors.REFUSED).select("seq"), awkward_dir, refused)
 
 

@@ -48,7 +48,8 @@ def test_a_collection_replaces_by_id_and_refuses_what_does_not_fit(frame, wareho
     for _ in range(2):
         assert jobs.apply_upserts(warehouse, "c", upserts) == {"c": 2, "c_refused": 3}
         assert rows_of(warehouse.read("c")) == [("a", 2, [2, 0], None), ("b", 5, [0, 1], None)]
-    assert rows_of(warehouse.read("c_refused"), "seq", "fault") == [(6, "wrong_dimension"), (7, "bad_value"), (8, "no_id")]
+    faults = rows_of(warehouse.read("c_refused"), "seq", "fault")
+    assert faults == [(6, "wrong_dimension"), (7, "bad_value"), (8, "no_id")]
     jobs.build_vector_table(warehouse, "c", upserts, dim=1)
     assert rows_of(warehouse.read("c")) == [("a", 6, [1], None)]
 
@@ -75,7 +76,8 @@ class TestOnTheRequestLog:
 
     def test_most_related_posts_are_true_neighbours(self, spark, data_dir):
         entries = collection_in(data_dir)
-        assert share_of_right_hits(rows_of(search.related_vectors_approx(spark, data_dir)), entries, entries, True) >= 0.8
+        hits = rows_of(search.related_vectors_approx(spark, data_dir))
+        assert share_of_right_hits(hits, entries, entries, skip_self=True) >= 0.8
 
     def test_cells_are_filled_tight_and_stable(self, spark, data_dir):
         entries, placed = collection_in(data_dir), search.vector_index_cells(spark, data_dir).toPandas()
@@ -87,9 +89,10 @@ class TestOnTheRequestLog:
         distinct = len(np.unique(points, axis=0))
         assert list(centres.index) == list(range(min(16, distinct)))
         assert len(np.unique(np.c_[points, placed.cell], axis=0)) == distinct
-        assert list(placed.distance) == pytest.approx(np.linalg.norm(points - centres.values[placed.cell], axis=1), abs=1e-9)
+        distances = np.array([np.linalg.norm(points - centre, axis=1) for centre in centres.values])
+        assert list(placed.distance) == pytest.approx(distances[placed.cell, placed.index], abs=1e-9)
         spread = (placed.distance**2).sum()
-        assert np.min([((points - centre) ** 2).sum(axis=1) for centre in centres.values], axis=0).sum() >= 0.995 * spread - 1e-9
+        assert (distances.min(axis=0) ** 2).sum() >= 0.995 * spread - 1e-9
         assert spread <= 0.85 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
@@ -98,7 +101,8 @@ def test_no_cell_stays_empty_when_nearly_all_vectors_are_copies(spark, frame):
     others = frame("embedding array<float>", *[([n % 11, n // 11],) for n in range(110)])
     layouts = [fit_cells(copies.union(others).repartition(parts)) for parts in (2, 5)]
     assert len(set(rows_of(layouts[0].assign(others), "cell"))) == 16
-    assert rows_of(layouts[0].assign(others), "embedding", "cell") == rows_of(layouts[1].assign(others), "embedding", "cell")
+    first, second = (rows_of(layout.assign(others), "embedding", "cell") for layout in layouts)
+    assert first == second
 
 
 def test_a_deep_index_without_broadcasts_copes_with_copies_and_long_vectors(frame):
