@@ -17,7 +17,6 @@ from martwright.models.sessions import (
     session_summary,
 )
 from martwright.operators.incremental import distinct_dates
-from martwright.operators.joins import join_per_key
 from martwright.operators.quality import run_checks
 from martwright.operators.snapshots import scd2_initial, scd2_timestamp, split_by_key_health
 from martwright.session import cached
@@ -57,9 +56,9 @@ class IngestReport:
 
 def _load_files(landing: str, files: DataFrame, days: list[date], warehouse: Warehouse) -> dict[date, int]:
     """Load the clean deliveries among ``files``, and return the number of bad lines in each of the others."""
-    scanned = session_files.scan_landing(warehouse.spark, landing).where(F.col("delivery_date").isin(days))
-    lines = join_per_key(session_files.without_headers(scanned), files, FILE_KEY, "left_semi")
-    with cached(session_files.parse_session_lines(lines)) as parsed, warehouse.load("deliveries") as load:
+    scanned = session_files.scan_deliveries(warehouse.spark, landing, days)
+    with session_files.parsed_files(scanned) as delivered, warehouse.load("deliveries") as load:
+        parsed = delivered.join(files, list(FILE_KEY), "left_semi")
         faults = session_files.bad_lines(parsed).select(*FILE_KEY, "line_text", "violations")
         refused = dict(load.replace(REFUSED_LINES, faults).groupBy("delivery_date").count().collect())
         is_clean = ~F.col("delivery_date").isin(list(refused))

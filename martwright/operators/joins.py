@@ -21,6 +21,15 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how:
     return rows.join(per_key.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def broadcast_if_small(df: DataFrame, most_rows: int = 200_000) -> DataFrame:
+    """Prepare a table of narrow rows for joins: broadcast if it proves to have ``most_rows`` or fewer, else as it is.
+
+    Adaptive execution finds out the same, but only after it has shuffled the other side.
+    """
+    rows = df.limit(most_rows + 1).toArrow()
+    return df if rows.num_rows > most_rows else F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
+
+
 def distinct_keys(df: DataFrame, key: str) -> DataFrame:
     """The non-null values of ``key``, each once."""
     return df.select(key).where(F.col(key).isNotNull()).distinct()

@@ -58,7 +58,7 @@ def session_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_csv_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered files as a stream, setting bad lines aside, and return both raw tables."""
     warehouse = Warehouse.scratch(spark)
-    load_session_files(session_files.scan_landing(spark, _landing(spark, data_dir), streaming=True), warehouse)
+    load_session_files(session_files.stream_landing(spark, _landing(spark, data_dir)), warehouse)
     return _loaded_rows(warehouse).select("file_name", "file_kind", *models.SUMMARY_COLUMNS)
 
 

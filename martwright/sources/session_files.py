@@ -6,15 +6,21 @@ instead be a folder ``file_name=<name>`` with any number of parts, each starting
 
 from __future__ import annotations
 
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from martwright.functions.nested import computed_once
 from martwright.functions.text import csv_fields, csv_value, or_blank
 from martwright.operators.columns import stack
+from martwright.operators.joins import broadcast_if_small
 from martwright.operators.quality import ColumnRule, enforce_contract
+from martwright.session import cached
 
 LINES_PER_PART = 1_000_000
 FILE_KEY = ("delivery_date", "file_kind", "file_name")
@@ -66,8 +72,8 @@ def _unescaped(text: Column) -> Column:
 
 
 def _file_key() -> list[Column]:
-    """The delivery, kind and name of the file being read. Spark applies filters on these to the file listing."""
-    path = F.col("_metadata.file_path")
+    """The delivery, kind and name of the delivered file that a ``path`` belongs to."""
+    path = F.col("path")
 
     def folder_value(key: str) -> Column:
         return F.substring_index(F.substring_index(path, f"/{key}=", -1), "/", 1)
@@ -83,39 +89,31 @@ def _file_key() -> list[Column]:
 def list_landing(spark: SparkSession, landing: str) -> DataFrame:
     """One row per delivered file in a landing folder. No file is opened."""
     parts = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(landing)
-    return parts.select(*_file_key()).where(F.isnotnull("delivery_date")).distinct()
+    return parts.selectExpr("_metadata.file_path AS path").select(_file_key()).dropna().distinct()
 
 
-def scan_landing(spark: SparkSession, landing: str, streaming: bool = False, **options: object) -> DataFrame:
-    """Every landed line, headers included, with the file and the split it was read from.
-
-    Lines are read as text because the CSV reader silently drops blank ones, which are faults here.
-    """
-    reader = spark.readStream if streaming else spark.read
-    text = reader.options(**options).text(landing, lineSep="\n", recursiveFileLookup=True)
-    return text.select(
-        *_file_key(),
+def _lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
+    """Lines are read as text because the CSV reader silently drops blank ones, which are faults here."""
+    return reader.text(paths, lineSep="\n", recursiveFileLookup=True).select(
         F.rtrim("value", F.lit("\r")).alias("line_text"),
         F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
+        (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
     )
 
 
-def without_headers(scanned: DataFrame) -> DataFrame:
-    """Drop the first line of every landed part. ``scanned`` must still be in the order it was read.
+def scan_deliveries(spark: SparkSession, landing: str, days: Collection[date]) -> DataFrame:
+    """Every line of some deliveries, headers included."""
+    return _lines(spark.read, [f"{landing}/delivery_date={day}" for day in days])
 
-    Lines are numbered within one input split at a time, so a file's size does not matter.
-    """
-    read_order = scanned.withColumn("read_order", F.monotonically_increasing_id())
-    place = F.row_number().over(Window.partitionBy("path", "split_start").orderBy("read_order"))
-    marked = read_order.withColumn("is_header", (F.col("split_start") == 0) & (place == 1))
-    return marked.where(~F.col("is_header")).select(*FILE_KEY, "line_text")
+
+def stream_landing(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    """Every line of every file as it lands, headers included."""
+    options = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+    return _lines(spark.readStream.options(**options), landing)
 
 
 def _parse_kind(lines: DataFrame, kind: FileKind) -> DataFrame:
-    split = lines.where(F.col("file_kind") == kind.name).withColumn(
-        "fields", computed_once(csv_fields(F.col("line_text")))
-    )
+    split = lines.withColumn("fields", computed_once(csv_fields(F.col("line_text"))))
     width = F.array_size("fields")
     texts = {
         rule.name: F.when(width > place, csv_value(F.get("fields", place))).otherwise(rule.default)
@@ -127,11 +125,26 @@ def _parse_kind(lines: DataFrame, kind: FileKind) -> DataFrame:
 
 
 def parse_session_lines(lines: DataFrame) -> DataFrame:
-    """Add the typed fields of each data line, and the ``violations`` of its table's rules.
+    """Add the typed fields of each data line, and the ``violations`` of the rules of its ``file_kind``.
 
     A line with broken quoting or the wrong number of fields has the single violation ``malformed``.
     """
-    return stack(_parse_kind(lines, kind) for kind in FILE_KINDS)
+    return stack(_parse_kind(lines.where(F.col("file_kind") == kind.name), kind) for kind in FILE_KINDS)
+
+
+@contextmanager
+def parsed_files(scanned: DataFrame) -> Iterator[DataFrame]:
+    """The parsed data lines of scanned files, with their file's key, cached for the length of a block.
+
+    No line is shuffled. A header is the first line read from its path, and what is known per path is
+    joined back to the lines. The cache also pins their numbering, which a second scan need not repeat.
+    """
+    by_kind = {kind: scanned.where(F.col("path").contains(f"/file_kind={kind.name}/")) for kind in FILE_KINDS}
+    parsed = stack(_parse_kind(lines, kind) for kind, lines in by_kind.items())
+    with cached(parsed.withColumn("read_order", F.monotonically_increasing_id())) as numbered:
+        headers = numbered.where("in_first_split").groupBy("path").agg(F.min("read_order").alias("header"))
+        placed = numbered.join(broadcast_if_small(headers.select("*", *_file_key())), "path")
+        yield placed.where("read_order <> header").drop("path", "in_first_split", "read_order", "header")
 
 
 def bad_lines(parsed: DataFrame) -> DataFrame:

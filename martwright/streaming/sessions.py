@@ -12,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 from martwright.functions.dates import hour_start
 from martwright.models.sessions import SUMMARY_COLUMNS
 from martwright.operators.ordering import earlier_rows
-from martwright.session import cached
 from martwright.sinks.revised import RevisedTable
 from martwright.sinks.tables import create_empty_like, create_table_if_absent
 from martwright.sinks.warehouse import Load, Warehouse
@@ -31,13 +30,13 @@ _HOT_SESSION_SHARES = 64
 def load_session_files(scanned: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append the good lines of landing files to the raw tables, and quarantine the bad ones.
 
-    ``scanned`` comes from ``scan_landing(..., streaming=True)``.
+    ``scanned`` comes from ``stream_landing``.
     """
     for kind in session_files.FILE_KINDS:
         create_table_if_absent(warehouse, kind.table, kind.schema)
 
     def apply(batch: DataFrame, load: Load) -> None:
-        with cached(session_files.parse_session_lines(session_files.without_headers(batch))) as parsed:
+        with session_files.parsed_files(batch) as parsed:
             faults = session_files.bad_lines(parsed).select(*session_files.FILE_KEY, "line_text", "violations")
             load.write_all(append={**session_files.raw_rows(parsed), QUARANTINE: faults})
 

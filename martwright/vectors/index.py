@@ -10,6 +10,7 @@ once, however many ids they have.
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -38,13 +39,23 @@ _NODES = f"depth int, {_BRANCHES}"
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``nodes`` are the branches under their parent ``group``; ``entries`` the distinct vectors by leaf;
-    ``copies`` the ids of each entry."""
+    """The three tables of an index.
+
+    ``nodes`` holds the branches under their parent ``group``, ``entries`` the distinct vectors by leaf,
+    and ``copies`` the ids of each entry.
+    """
 
     nodes: DataFrame
     entries: DataFrame
     copies: DataFrame
 
+    @cached_property
+    def shape(self) -> tuple[int, list[int]]:
+        """The depth of the trees, and their roots: at most one per power of two that a float can hold."""
+        is_root = F.col("depth") == 0
+        depth, roots = self.nodes.agg(F.max("depth"), F.collect_list(F.when(is_root, F.col("node")))).first()
+        return depth or 0, roots
+
 
 def _length_band(embedding: Column) -> Column:
     """The nearest power of two to a vector's length, as a non-negative number; 0 for a zero vector."""
@@ -58,9 +69,13 @@ def _length_band(embedding: Column) -> Column:
 
 
 def _crowded(members: DataFrame, leaf_size: int) -> dict[int, int]:
-    """The sizes of the largest nodes that are still too large for a leaf."""
-    sizes = members.groupBy("group").count().where(F.col("count") > leaf_size)
-    return dict(sizes.orderBy(F.desc("count"), "group").limit(_THINNED_NODES).collect())
+    """The sizes of the largest nodes; none once the average member is in a node of ``leaf_size`` or less.
+
+    That average is what a probe costs. A few large leaves are not worth another pass over everything.
+    """
+    sizes = members.groupBy("group").agg(F.count("*").alias("size"))
+    typical = sizes.selectExpr("sum(double(size) * size) / sum(size)").scalar()
+    return dict(sizes.where(typical > leaf_size).orderBy(F.desc("size"), "group").limit(_THINNED_NODES).collect())
 
 
 def _training_rows(members: DataFrame, crowded: dict[int, int]) -> DataFrame:
@@ -108,27 +123,30 @@ def build_index(collection: DataFrame, leaf_size: int = LEAF_SIZE, how: Matching
     return VectorIndex(conform_columns(stack(levels), _NODES), entries, identified.drop("embedding"))
 
 
-def _probed_leaves(nodes: DataFrame, queries: DataFrame, query_id: str, steps: Matching) -> DataFrame:
+def _probed_leaves(index: VectorIndex, queries: DataFrame, query_id: str, steps: Matching) -> DataFrame:
     """Walk every query down every tree, keeping its ``steps.k`` best nodes of each tree at each level."""
-    depth, roots = nodes.agg(F.max("depth"), F.collect_list(F.when(F.col("depth") == 0, F.col("node")))).first()
+    depth, roots = index.shape
     at_roots = queries.withColumn("root", F.explode(F.lit(roots).cast("array<bigint>")))
     beam = at_roots.withColumn("group", F.col("root"))
-    for level in range(1, (depth or 0) + 1):
-        reached = best_in_groups(beam, nodes.where(F.col("depth") == level).drop("depth"), steps, few_entries=True)
+    for level in range(1, depth + 1):
+        branches = index.nodes.where(F.col("depth") == level).drop("depth")
+        reached = best_in_groups(beam, branches, steps, few_entries=True)
         kept = top_k_per_group(reached, [query_id, "root"], [F.desc("score"), "node"], steps.k)
         beam = checkpoint(kept.select(query_id, "root", F.col("node").alias("group"))).join(queries, query_id)
     return beam.drop("root")
 
 
 def search_index(
-    index: VectorIndex, queries: DataFrame, query_id: str, probes: int = PROBES, how: Matching = Matching()
+    index: VectorIndex, queries: DataFrame, query_id: str, probes: int | None = None, how: Matching = Matching()
 ) -> DataFrame:
     """Each query's best entries in the ``probes`` most promising leaves of every tree, with true scores.
 
-    At least ``k`` leaves are probed, so a query has fewer hits only if the collection is smaller.
+    Every level is a chance to miss, so by default a deeper index is probed more widely. At least ``k``
+    leaves are probed, and a query has fewer hits only if the collection is smaller.
     """
+    probes = probes or PROBES * index.shape[0]
     steps, by_entry = replace(how, k=max(probes, how.k), tie_break="node"), replace(how, tie_break="entry")
-    probed = _probed_leaves(index.nodes, queries.select(query_id, "query"), query_id, steps)
+    probed = _probed_leaves(index, queries.select(query_id, "query"), query_id, steps)
     best = rank_hits(best_in_groups(probed, index.entries, by_entry), query_id, by_entry).drop("hit_rank")
     ids = top_k_per_group(index.copies, ["entry"], ["vector_id"], how.k).drop("place")
     hits = rank_hits(join_per_key(best, ids, ["entry"]), query_id, how)
@@ -136,7 +154,10 @@ def search_index(
 
 
 def related_entries(index: VectorIndex, probes: int = PROBES, how: Matching = Matching()) -> DataFrame:
-    """For every id in the collection, the ``k`` best other ids. Ids with equal vectors share one search."""
+    """For every id in the collection, the ``k`` best other ids. Ids with equal vectors share one search.
+
+    An entry takes the same turns as its neighbours did when they were indexed, so few probes suffice.
+    """
     queries = index.entries.select(F.col("entry").alias("asker"), F.col("embedding").alias("query"))
     hits = search_index(index, queries, "asker", probes, replace(how, k=how.k + 1))
     neighbours = hits.selectExpr("asker AS entry", "vector_id AS neighbor_id", "score")

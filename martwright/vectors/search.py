@@ -7,17 +7,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from martwright.operators.joins import join_per_key
+from martwright.operators.joins import broadcast_if_small, join_per_key
 from martwright.operators.ordering import top_k_per_group
 from martwright.vectors.kernels import as_matrix, best_pairs
 
 BROADCAST_ROWS = 2_048
 BLOCK_ROWS = 16_384
 
+_CONSUMED = ("group", "query", "embedding")
+
+Match = Callable[[pa.Table, pa.Table], pa.Table]
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -25,8 +29,9 @@ class Matching:
 
     Equal scores go to the smaller ``tie_break``; with ``decimals``, scores count as equal if they are
     at that many places. With ``asked_at``, the name of a query column, a query sees only the entries
-    with ``visible_after < asked_at <= visible_until``. A side is broadcast only after it has been
-    counted at ``broadcast_rows`` or fewer; otherwise no task gets much over ``block_rows`` of either.
+    with ``visible_after < asked_at <= visible_until``. Queries are broadcast only after they have been
+    counted at ``broadcast_rows`` or fewer, and entries at four times that; otherwise no task gets much
+    over ``block_rows`` of either.
     """
 
     k: int = 5
@@ -62,9 +67,7 @@ def _collect_if_small(df: DataFrame, most_rows: int) -> pa.Table | None:
     return df.toArrow() if df.limit(most_rows + 1).count() <= most_rows else None
 
 
-def _stream_past(
-    small: pa.Table, large: DataFrame, match: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType
-) -> DataFrame:
+def _stream_past(small: pa.Table, large: DataFrame, match: Match, schema: StructType) -> DataFrame:
     """Match every batch of ``large`` with all of ``small`` where it lies, scanning only the groups in ``small``."""
     shared = large.sparkSession.sparkContext.broadcast(small)
 
@@ -75,25 +78,22 @@ def _stream_past(
     return large.where(F.col("group").isin(small["group"].unique().to_pylist())).mapInArrow(match_batches, schema)
 
 
-def _in_blocks(
-    queries: DataFrame, entries: DataFrame, match: Callable, schema: StructType, block_rows: int
-) -> DataFrame:
+def _in_grid(side: DataFrame, grids: DataFrame, own: str, other: str) -> GroupedData:
+    """Put each row in one block of its ``own`` side, and repeat it for every block of the ``other``."""
+    identity = [name for name in side.columns if name not in _CONSUMED]
+    sized = join_per_key(side, grids, ["group"], "left").fillna(1, [own, other])
+    placed = {own: F.pmod(F.xxhash64(*identity), own), other: F.explode(F.sequence(F.lit(0), F.col(other) - 1))}
+    return sized.withColumns(placed).groupBy("group", "query_block", "entry_block")
+
+
+def _in_blocks(queries: DataFrame, entries: DataFrame, match: Match, schema: StructType, block_rows: int) -> DataFrame:
     """Bring each group's two sides together by shuffle. A large group is cut into a grid of blocks."""
-    sides = {"query_block": queries, "entry_block": entries}
-    counts = [
-        side.groupBy("group").agg(F.ceil(F.count("*") / block_rows).alias(block)) for block, side in sides.items()
-    ]
-    grids = counts[0].join(counts[1], "group").where("query_block * entry_block > 1")
-    keys = ["group"]
-    if not grids.isEmpty():
-        keys += list(sides)
-        for own, other in (keys[1:], keys[:0:-1]):
-            spread = F.pmod(F.xxhash64(*sides[own].columns), F.coalesce(own, F.lit(1)))
-            repeated = F.explode(F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1))
-            sized = join_per_key(sides[own], grids, ["group"], "left")
-            sides[own] = sized.withColumn(own, spread).withColumn(other, repeated)
-    left, right = (side.groupBy(*keys) for side in sides.values())
-    return left.cogroup(right).applyInArrow(match, schema)
+    blocks = F.ceil(F.count("*") / block_rows)
+    across = queries.groupBy("group").agg(blocks.alias("query_block"))
+    down = entries.groupBy("group").agg(blocks.alias("entry_block"))
+    grids = broadcast_if_small(across.join(down, "group").where("query_block * entry_block > 1"))
+    asking = _in_grid(queries, grids, "query_block", "entry_block")
+    return asking.cogroup(_in_grid(entries, grids, "entry_block", "query_block")).applyInArrow(match, schema)
 
 
 def best_in_groups(queries: DataFrame, entries: DataFrame, how: Matching, few_entries: bool = False) -> DataFrame:
@@ -102,14 +102,13 @@ def best_in_groups(queries: DataFrame, entries: DataFrame, how: Matching, few_en
     The result has ``score`` and all columns of both sides but ``group``, ``query`` and ``embedding``.
     ``few_entries`` says that it is worth checking whether the entries can be broadcast.
     """
-    consumed = ("group", "query", "embedding")
-    fields = [field for field in (*queries.schema, *entries.schema) if field.name not in consumed]
+    fields = [field for field in (*queries.schema, *entries.schema) if field.name not in _CONSUMED]
     schema, columns = StructType([*fields, StructField("score", DoubleType())]), [field.name for field in fields]
 
     def match(asking: pa.Table, offered: pa.Table) -> pa.Table:
         return _match(asking, offered, how, columns)
 
-    if few_entries and (few := _collect_if_small(entries, how.broadcast_rows)) is not None:
+    if few_entries and (few := _collect_if_small(entries, 4 * how.broadcast_rows)) is not None:
         return _stream_past(few, queries, lambda offered, asking: match(asking, offered), schema)
     if (few := _collect_if_small(queries, how.broadcast_rows)) is not None:
         return _stream_past(few, entries, match, schema)

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.models.catalog_staging import track_album_artist_join
-from martwright.operators.joins import join_per_key
+from martwright.operators.joins import broadcast_if_small, join_per_key
 from martwright.plans import catalog_loads, catalog_marts, checks, histories, prices, search, sessions
 from martwright.sources.prices import scan_price_range
-from martwright.sources.session_files import land_session_files, scan_landing
+from martwright.sources.session_files import land_session_files, parsed_files, scan_deliveries
 from martwright.sources.tables import read_table
 from martwright.vectors.collection import logged_queries
 from martwright.vectors.search import vector_top_k
@@ -88,11 +88,16 @@ def test_filters_and_columns_reach_the_scan(spark, medium_dir):
     assert "ReadSchema: struct<duration_sec:double,release_date:timestamp_ntz>" in plan
 
 
-def test_files_of_other_deliveries_are_not_opened(spark, medium_dir, tmp_path):
+def test_delivered_lines_are_parsed_without_a_shuffle(spark, medium_dir, tmp_path):
     land_session_files(read_table(spark, medium_dir, "session_csv_lines"), str(tmp_path))
-    # Made up for this test: reading this file would fail, as it is not the archive that its name promises.
-    (tmp_path / "delivery_date=2025-05-10" / "file_kind=channel" / "broken.gz").write_text("not gzip")
-    assert scan_landing(spark, str(tmp_path)).where(F.col("delivery_date").isin([date(2025, 5, 11)])).count() > 0
+    with parsed_files(scan_deliveries(spark, str(tmp_path), [date(2025, 5, 11)])) as lines:
+        assert "hashpartitioning" not in plan_of(lines)
+
+
+def test_a_table_is_broadcast_only_while_it_is_small(spark):
+    for size, join in ((10, "BroadcastHashJoin"), (11, "SortMergeJoin")):
+        joined = spark.range(100).join(broadcast_if_small(spark.range(size), most_rows=10), "id")
+        assert join in plan_of(joined) and joined.count() == size
 
 
 def test_a_hot_key_is_split_when_joined_to_a_grouping(spark):

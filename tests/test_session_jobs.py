@@ -60,8 +60,10 @@ def test_only_headers_are_dropped_from_files_in_many_parts_and_splits(spark, awk
     lines = read_table(spark, awkward_dir, "session_csv_lines")
     session_files.land_session_files(lines, str(landing), lines_per_part=25)
     configure({"spark.sql.files.maxPartitionBytes": 300, "spark.sql.files.openCostInBytes": 0})
-    landed = session_files.without_headers(session_files.scan_landing(spark, str(landing)))
-    assert rows_of(landed) == rows_of(lines.where("line_no > 1"), *landed.columns)
+    compared = (*session_files.FILE_KEY, "line_text")
+    scanned = session_files.scan_deliveries(spark, str(landing), [may(day) for day in range(10, 15)])
+    with session_files.parsed_files(scanned) as landed:
+        assert rows_of(landed, *compared) == rows_of(lines.where("line_no > 1"), *compared)
 
 
 @pytest.mark.parametrize("nightly", [True, False])
@@ -110,8 +112,7 @@ def test_repeated_and_failed_runs_leave_the_history_alone(frame, warehouse):
 
 def test_the_file_stream_quarantines_bad_lines_and_takes_each_file_once(spark, landing, warehouse, stopping):
     def run():
-        scanned = session_files.scan_landing(spark, str(landing), streaming=True, maxFilesPerTrigger=1)
-        load_session_files(scanned, warehouse)
+        load_session_files(session_files.stream_landing(spark, str(landing), files_per_batch=1), warehouse)
 
     run()
     deliver(landing, 11, "channel", "1,s1", "one,s2")

@@ -107,17 +107,17 @@ def test_no_cell_stays_empty_when_nearly_all_vectors_are_copies(spark, frame):
 
 def test_a_deep_index_without_broadcasts_copes_with_copies_and_long_vectors(frame):
     random = np.random.default_rng(0)
-    points = np.repeat(random.normal(size=(150, 24)), 12, axis=0) + random.normal(scale=0.3, size=(1_800, 24))
+    points = np.repeat(random.normal(size=(300, 24)), 12, axis=0) + random.normal(scale=0.3, size=(3_600, 24))
     points[::60] *= 8
-    points = np.vstack([points, np.tile(points[1], (900, 1)), np.zeros((3, 24))]).astype(np.float32).astype(float)
+    points = np.vstack([points, np.tile(points[1], (1_800, 1)), np.zeros((3, 24))]).astype(np.float32).astype(float)
     entries = {f"v{n}": point for n, point in enumerate(points)}
     how = Matching(broadcast_rows=0, block_rows=1_000)
     collection = frame("vector_id string, embedding array<float>", *entries.items())
     index = build_index(collection, leaf_size=40, how=how)
     assert max(rows_of(index.nodes, "depth")) >= (2,)
-    assert index.entries.count() == 1_801
+    assert index.entries.count() == 3_601
     assert share_of_right_hits(rows_of(related_entries(index, how=how)), entries, entries, skip_self=True) >= 0.9
 
-    queries = dict(enumerate(points[:1_800:90]))
+    queries = dict(enumerate(points[:3_600:90]))
     everywhere = search_index(index, frame("id int, query array<float>", *queries.items()), "id", probes=999)
     assert share_of_right_hits(rows_of(everywhere), queries, entries) == 1
