@@ -14,7 +14,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.forecasting.forecasters import Drift, ExponentialSmoothing, Theta
+from martwright.forecasting.forecasters import FORECASTERS
 from martwright.jobs import articles, catalog, prices, sessions
 from martwright.session import build_session
 from martwright.sinks.tables import compact_table, register_in_catalog
@@ -22,7 +22,6 @@ from martwright.sinks.warehouse import Warehouse
 from martwright.sources.session_files import FILE_KINDS
 from martwright.sources.tables import read_table
 
-FORECASTERS = {"theta": Theta(), "drift": Drift(), "smoothing": ExponentialSmoothing()}
 QUERY_MODULES = "catalog_loads catalog_marts checks cleaning histories prices search sessions streams".split()
 
 OPTIONS = {
@@ -68,6 +67,11 @@ def refresh_prices(warehouse: Warehouse, data: str, day: date) -> None:
     prices.daily_price_refresh(read_table(warehouse.spark, data, "price_feed"), warehouse, day)
 
 
+def correct_prices(warehouse: Warehouse, data: str) -> None:
+    """Take in the late and corrected bars that the daily load ignores."""
+    prices.apply_corrections(read_table(warehouse.spark, data, "price_feed"), warehouse)
+
+
 def train_forecast(warehouse: Warehouse, model: str) -> None:
     """Fit, evaluate and store one model per symbol."""
     prices.train_price_models(warehouse.read(prices.PRICES), warehouse, FORECASTERS[model])
@@ -91,7 +95,7 @@ def search_articles(warehouse: Warehouse, text: str, k: int) -> None:
 
 
 def compact_tables(warehouse: Warehouse) -> None:
-    """Rewrite every table that appends have scattered over several folders."""
+    """Rewrite every table that appends have scattered. No other job may be writing meanwhile."""
     for table in warehouse.tables():
         compact_table(warehouse, table)
 
@@ -103,6 +107,7 @@ JOBS = (
     snapshot_sessions,
     refresh_quotes,
     refresh_prices,
+    correct_prices,
     train_forecast,
     publish_forecast,
     index_articles,
@@ -137,9 +142,15 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--database", help="also expose the tables as views in this catalog database")
         for name in _options_of(job):
             command.add_argument(f"--{name}", **OPTIONS[name])
-    query = commands.add_parser("query", help="Run a ready-made query and show or save its result.")
+    queries = ready_made_queries()
+    query = commands.add_parser(
+        "query",
+        help="Run a ready-made query and show or save its result.",
+        epilog="\n".join(f"{name}\n    {function.__doc__}" for name, function in queries.items()),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
     query.set_defaults(job=None)
-    query.add_argument("name", choices=sorted(ready_made_queries()), metavar="NAME", help="one of: %(choices)s")
+    query.add_argument("name", choices=queries, metavar="NAME", help="one of the queries below")
     query.add_argument("--data", **OPTIONS["data"])
     query.add_argument("--out", help="write the result as Parquet to this new folder")
     return parser

@@ -2,11 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.forecasting.forecasters import Drift
-from martwright.forecasting.series import MIN_POINTS, Forecaster, fit_points, series_points, with_bounds
+from martwright.forecasting.series import (
+    MIN_POINTS,
+    Forecaster,
+    fit_points,
+    forecast_fit,
+    forecast_predict,
+    series_points,
+    with_bounds,
+)
+from martwright.operators.columns import stack
+from martwright.operators.ordering import dedup_keep_first
 
 
 def _miss() -> Column:
@@ -66,6 +78,25 @@ def forecast_evaluate(
     return error_metrics(holdout_forecasts(df, series, ts, target, forecaster, holdout, interval=interval), series)
 
 
+def forecast_with_best(
+    df: DataFrame, series: str, ts: str, target: str, forecasters: Mapping[str, Forecaster], periods: int = 7
+) -> DataFrame:
+    """Forecast each series with the ``model`` that missed its last ``periods`` points by least, refitted on all.
+
+    The first forecaster wins ties, and takes the series that are too short to hold points out; their
+    ``holdout_mae`` is null.
+    """
+    candidates = []
+    for preference, (name, forecaster) in enumerate(forecasters.items()):
+        trials = holdout_forecasts(df, series, ts, target, forecaster, periods)
+        errors = trials.groupBy(series).agg(F.avg(_miss()).alias("holdout_mae"))
+        forecast = forecast_predict(forecast_fit(df, series, ts, target, forecaster), series, forecaster, periods)
+        labelled = forecast.withColumns({"model": F.lit(name), "preference": F.lit(preference)})
+        candidates.append(labelled.join(errors, series, "left"))
+    order = [F.round("holdout_mae", 9), "preference"]
+    return dedup_keep_first(stack(candidates), [series, "forecast_date"], order).drop("preference")
+
+
 def backtest_drift(
     df: DataFrame, series: str, ts: str, target: str, horizons: int = 7, first_origin: int = 30, interval: float = 0.95
 ) -> DataFrame:

@@ -54,7 +54,8 @@ def fit_popularity(features: DataFrame, ridge: float = 0.01) -> DataFrame:
         fitted = LinearRegression(labelCol="actual", regParam=ridge, solver="normal").fit(examples)
         weights, intercept = fitted.coefficients.toArray().tolist(), fitted.intercept
     terms = [*zip(FEATURES, weights, defaults.values()), (INTERCEPT, intercept, 1.0)]
-    rows = F.array(*[F.struct(*map(F.lit, term)) for term in terms])
+    # The last digits depend on the order in which tasks finish; without them a rerun gives the same model.
+    rows = F.array(*[F.struct(F.lit(name), *[F.round(F.lit(x), 8) for x in numbers]) for name, *numbers in terms])
     return features.sparkSession.range(0, 1, 1, 1).select(F.inline(rows).alias("term", "weight", "default"))
 
 

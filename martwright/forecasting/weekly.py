@@ -44,7 +44,8 @@ def forecast_daily_counts(
     days = days.withColumns({"y": F.sqrt("actual"), "weight": F.when(x <= 0, F.pow(2, x / half_life_days))})
 
     def mean(value: Column, *within: Column) -> Column:
-        group = Window.partitionBy(series, *within)
+        in_fixed_order = Window.partitionBy(series, *within).orderBy("x")
+        group = in_fixed_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return F.sum(weight * value).over(group) / F.sum(weight).over(group)
 
     weekday, dx, level = F.weekday("forecast_date"), F.col("dx"), F.col("level")

@@ -16,6 +16,7 @@ from martwright.functions.dates import instant
 from martwright.models import catalog_raw
 from martwright.models.catalog_marts import CATALOG_TESTS, all_marts
 from martwright.models.catalog_staging import stg_albums, stg_artist, stg_tracks, track_album_join
+from martwright.operators.columns import stack
 from martwright.operators.incremental import distinct_dates
 from martwright.operators.quality import run_checks
 from martwright.operators.snapshots import count_copies, scd2_check, scd2_initial, split_by_key_health
@@ -28,7 +29,8 @@ from martwright.sources.music import ARTIST_ALBUMS
 log = logging.getLogger(__name__)
 
 RAW_TABLES = ("albums", "tracks", "artist")
-POPULARITY_HISTORY = "track_popularity_history"
+POPULARITY_CURRENT = "track_popularity_current"
+POPULARITY_ARCHIVE = "track_popularity_archive"
 POPULARITY_REJECTS = "track_popularity_rejects"
 ALBUM_EXPORT = "album_records"
 
@@ -80,10 +82,17 @@ def export_albums(albums: DataFrame, warehouse: Warehouse) -> DataFrame:
     return warehouse.spark.read.schema(json_ready(albums).schema).json(warehouse.folder(ALBUM_EXPORT), mode="FAILFAST")
 
 
+def popularity_history(warehouse: Warehouse) -> DataFrame:
+    """Every version of every track's popularity."""
+    parts = (POPULARITY_CURRENT, POPULARITY_ARCHIVE)
+    return stack(warehouse.read(part, if_absent=schemas.TRACK_POPULARITY_HISTORY) for part in parts)
+
+
 def snapshot_popularity(tracks: DataFrame, warehouse: Warehouse, run_ts: date) -> None:
     """Merge one load of tracks into the popularity history, unless the run at ``run_ts`` is already in it.
 
-    Null and repeated track ids are left out and listed in the rejects table.
+    The versions that the last run closed move to an archive that is only ever appended to, so a run
+    costs the same however long the history is. Null and repeated ids are listed in a rejects table.
     """
     label = f"popularity-snapshot-{run_ts.isoformat()}"
     if label in warehouse.labels():
@@ -91,19 +100,21 @@ def snapshot_popularity(tracks: DataFrame, warehouse: Warehouse, run_ts: date) -
     counted = count_copies(tracks.select("track_id", "track_popularity", "explicit"), "track_id")
     with cached(counted), warehouse.load(label) as load:
         source, rejected = split_by_key_health(counted, "track_id")
-        if warehouse.exists(POPULARITY_HISTORY):
-            history = scd2_check(warehouse.read(POPULARITY_HISTORY), source, "track_id", ["track_popularity"], run_ts)
+        appended = {POPULARITY_REJECTS: rejected.withColumn("run_ts", instant(run_ts))}
+        if warehouse.exists(POPULARITY_CURRENT):
+            stored = warehouse.read(POPULARITY_CURRENT)
+            appended[POPULARITY_ARCHIVE] = stored.where(F.isnotnull("valid_to"))
+            current = scd2_check(stored.where(F.isnull("valid_to")), source, "track_id", ["track_popularity"], run_ts)
         else:
-            history = scd2_initial(source, "track_id", instant(run_ts))
-        rejects = rejected.withColumn("run_ts", instant(run_ts))
-        load.write_all(replace={POPULARITY_HISTORY: history}, append={POPULARITY_REJECTS: rejects})
+            current = scd2_initial(source, "track_id", instant(run_ts))
+        load.write_all(replace={POPULARITY_CURRENT: current}, append=appended)
 
 
 def backfill_popularity_history(raw_tracks: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Snapshot every kept load that the history does not hold yet, oldest first, and return the history."""
     for day in distinct_dates(raw_tracks, "ingestion_date"):
         snapshot_popularity(raw_tracks.where(F.col("ingestion_date") == F.lit(day)), warehouse, day)
-    return warehouse.read(POPULARITY_HISTORY, if_absent=schemas.TRACK_POPULARITY_HISTORY)
+    return popularity_history(warehouse)
 
 
 def build_test_snapshot(raw: Mapping[str, DataFrame], warehouse: Warehouse, run_ts: date) -> CatalogBuild:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from martwright import schemas
 from martwright.forecasting.evaluation import error_metrics, forecast_evaluate, holdout_forecasts
 from martwright.forecasting.series import FITTED, Forecaster, forecast_fit, forecast_predict
-from martwright.models.prices import actuals_with_forecast, latest_bars, training_series
+from martwright.functions.numbers import is_finite
+from martwright.models.prices import actuals_with_forecast, ignored_bars, latest_bars, training_series, with_corrections
 from martwright.operators.columns import load_counts
 from martwright.operators.incremental import LOOKBACK_DAYS, RETAINED_ROWS, retain_latest_n, rows_above_mark
 from martwright.operators.ordering import dedup_keep_last
@@ -59,6 +60,18 @@ def daily_price_refresh(
     return written[f"{table}_added"]
 
 
+def apply_corrections(feed: DataFrame, warehouse: Warehouse, table: str = PRICES) -> int:
+    """Take in the late and corrected bars that the daily load ignores, and return their number.
+
+    A bar without a finite close never displaces anything. ``<table>_corrections`` logs what was taken.
+    """
+    prices = warehouse.read(table)
+    usable = ignored_bars(prices, feed).where(is_finite(F.col("close_price")))
+    with warehouse.load(f"{table}-corrections") as load:
+        load.replace(table, with_corrections(prices, load.append(f"{table}_corrections", usable)))
+    return load.row_counts[f"{table}_corrections"]
+
+
 def train_price_models(
     prices: DataFrame, warehouse: Warehouse, forecaster: Forecaster, name: str = MODELS
 ) -> dict[str, int]:

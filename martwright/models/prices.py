@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.numbers import or_zero
@@ -36,24 +36,38 @@ def load_plan(prices: DataFrame, feed: DataFrame, as_of: date, lookback_days: in
 def ignored_bars(prices: DataFrame, feed: DataFrame) -> DataFrame:
     """The feed's bars that fall inside a symbol's stored range and that the mark therefore keeps out.
 
-    A bar is ``late`` if its day was never stored, and ``corrected`` if it was stored with another close.
+    The ``reason`` is ``late`` if the day was never stored, and ``corrected`` if none of its
+    ``stored_rows`` has the feed's close. Null and NaN count as the same close.
     """
-    nan = F.lit(float("nan"))
-    bars = latest_bars(feed).select(*BAR_KEY, F.col("close_price").alias("feed_close"))
-    same_close = F.coalesce("close_price", nan) == F.coalesce("feed_close", nan)
-    compared = (
-        join_per_key(prices, bars, BAR_KEY)
-        .groupBy(*BAR_KEY)
-        .agg(F.count("*").alias("stored_rows"), F.bool_or(same_close).alias("agrees"))
-    )
+    nan, bars = F.lit(float("nan")), latest_bars(feed)
+    closes = bars.select(*BAR_KEY, F.coalesce("close_price", nan).alias("fed"))
+    agrees = F.bool_or(F.coalesce("close_price", nan) == F.col("fed")).alias("agrees")
+    compared = join_per_key(prices, closes, BAR_KEY).groupBy(*BAR_KEY).agg(F.count("*").alias("stored_rows"), agrees)
     ranges = prices.groupBy("symbol").agg(F.min("trade_date").alias("earliest"), F.max("trade_date").alias("latest"))
-    inside = join_per_key(bars.join(compared, BAR_KEY, "left"), ranges, ["symbol"]).where(
-        F.col("trade_date").between(F.col("earliest"), F.col("latest")) & ~F.col("agrees").eqNullSafe(True)
-    )
-    reason = F.when(F.isnull("agrees"), "late").otherwise("corrected")
-    return inside.select(
-        *BAR_KEY, reason.alias("reason"), "feed_close", or_zero(F.col("stored_rows")).alias("stored_rows")
-    )
+    differing = bars.join(compared, BAR_KEY, "left").where(~F.col("agrees").eqNullSafe(True))
+    inside = join_per_key(differing, ranges, ["symbol"]).where("trade_date BETWEEN earliest AND latest")
+    reason = F.when(F.isnull("agrees"), "late").otherwise("corrected").alias("reason")
+    return inside.select(*bars.columns, reason, or_zero(F.col("stored_rows")).alias("stored_rows"))
+
+
+def with_corrections(prices: DataFrame, bars: DataFrame) -> DataFrame:
+    """The price table with each of ``bars`` in place of whatever it holds for that symbol and day."""
+    return join_per_key(prices, bars.select(BAR_KEY), BAR_KEY, "left_anti").unionByName(bars.select(prices.columns))
+
+
+def series_gaps(prices: DataFrame) -> DataFrame:
+    """Each run of weekdays that is missing between two stored days of a symbol; holidays show up here too.
+
+    The forecasters take every point as one step, so a long gap distorts them unnoticed.
+    """
+
+    def weekdays_before(day: Column) -> Column:
+        return F.floor((F.unix_date(day) - F.weekday(day)) / 7) * 5 + F.least(F.weekday(day), F.lit(5))
+
+    following = F.lead("trade_date").over(Window.partitionBy("symbol").orderBy("trade_date"))
+    steps = prices.select(BAR_KEY).distinct().withColumn("next_date", following)
+    missing = weekdays_before(F.col("next_date")) - weekdays_before(F.date_add("trade_date", 1))
+    return steps.withColumn("missing_weekdays", missing).where(F.col("missing_weekdays") > 0)
 
 
 def training_series(prices: DataFrame) -> DataFrame:

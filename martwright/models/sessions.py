@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import instant
@@ -53,6 +53,10 @@ def _timed(timestamps: DataFrame) -> DataFrame:
     return timestamps.where(F.isnotnull("session_id") & F.isnotnull("ts"))
 
 
+def _month_start() -> Column:
+    return F.trunc(F.col("ts").cast("date"), "month").alias("month_start")
+
+
 def _visits_by_period(channels: DataFrame, timestamps: DataFrame, period: Column) -> DataFrame:
     """Channel rows, once for each calendar period in which their session has a time."""
     periods = _timed(timestamps).select("session_id", period).distinct()
@@ -61,7 +65,7 @@ def _visits_by_period(channels: DataFrame, timestamps: DataFrame, period: Column
 
 def monthly_active_users(channels: DataFrame, timestamps: DataFrame) -> DataFrame:
     """Exact distinct users and sessions per month, for each channel and for ``all_channels`` together."""
-    visits = _visits_by_period(channels, timestamps, F.trunc(F.col("ts").cast("date"), "month").alias("month_start"))
+    visits = _visits_by_period(channels, timestamps, _month_start())
     counts = visits.groupingSets([["month_start", "channel"], ["month_start"]], "month_start", "channel").agg(
         (F.grouping("channel") == 1).alias("all_channels"),
         F.count_distinct("user_id").alias("active_users"),
@@ -70,6 +74,16 @@ def monthly_active_users(channels: DataFrame, timestamps: DataFrame) -> DataFram
     return counts.select("month_start", "all_channels", "channel", "active_users", "sessions")
 
 
+def monthly_retention(channels: DataFrame, timestamps: DataFrame) -> DataFrame:
+    """For the users first seen in each ``cohort_month``, how many are active each month, and what share that is."""
+    months = _visits_by_period(channels, timestamps, _month_start()).select("user_id", "month_start").distinct()
+    cohorts = months.withColumn("cohort_month", F.min("month_start").over(Window.partitionBy("user_id")))
+    age = F.months_between("month_start", "cohort_month").cast("int").alias("months_later")
+    active = cohorts.groupBy("cohort_month", age).agg(F.count("*").alias("active_users"))
+    cohort_size = F.max("active_users").over(Window.partitionBy("cohort_month"))
+    return active.withColumn("retention", F.col("active_users") / cohort_size)
+
+
 def rolling_active_users(
     channels: DataFrame, timestamps: DataFrame, window_days: int = 30, precision: int = 14
 ) -> DataFrame:

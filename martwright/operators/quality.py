@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import parse_date, parse_timestamp
 from martwright.functions.numbers import or_zero, parse_integer
 from martwright.operators.columns import stack
+from martwright.operators.joins import distinct_keys
 
 _TEXT_PARSERS = {"bigint": parse_integer, "date": parse_date, "timestamp_ntz": parse_timestamp}
 
@@ -65,6 +66,12 @@ def check_primary_key(df: DataFrame, key: str) -> DataFrame:
     return top.select(F.col("top.key").alias("top_key"), cnt.alias("cnt"), (cnt <= 1).alias("passed"))
 
 
+def check_relationship(df: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """Each non-null key that ``parent`` lacks as ``missing_key``, with the ``n_records`` that an inner join drops."""
+    counts = df.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias("n_records"))
+    return counts.join(distinct_keys(parent, key), key, "left_anti").withColumnRenamed(key, "missing_key")
+
+
 def _null_failures(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     tests = ", ".join(f"('{name}', 'not_null', count(*), count(*) - count(`{name}`))" for name in columns)
     counted = df.selectExpr(f"array({tests}) AS tests")

@@ -27,12 +27,25 @@ DECLARED_KEYS = {
     "session_timestamp": "session_id",
 }
 
+# Each table with a table that it is joined to, on the latter's declared key.
+RELATIONSHIPS = (
+    ("tracks", "albums"),
+    ("albums", "tracks"),
+    ("albums", "artist"),
+    ("user_session_channel", "session_timestamp"),
+    ("session_timestamp", "user_session_channel"),
+)
 
-def _on_every_key(spark: SparkSession, data_dir: str, check: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+
+def _current_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     tables = {name: read_table(spark, data_dir, name) for name in DECLARED_KEYS}
-    tables["tracks"] = latest_load(tables["tracks"])
+    return {**tables, "tracks": latest_load(tables["tracks"])}
+
+
+def _on_every_key(spark: SparkSession, data_dir: str, check: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     return stack(
-        check(tables[name], key).select(F.lit(name).alias("table_name"), "*") for name, key in DECLARED_KEYS.items()
+        check(table, DECLARED_KEYS[name]).select(F.lit(name).alias("table_name"), "*")
+        for name, table in _current_tables(spark, data_dir).items()
     )
 
 
@@ -56,6 +69,17 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys whose rows vanish from the marts and the session summary because the other table lacks them."""
+    tables = _current_tables(spark, data_dir)
+    return stack(
+        quality.check_relationship(tables[name], tables[parent], DECLARED_KEYS[parent]).select(
+            F.lit(name).alias("table_name"), F.lit(parent).alias("missing_from"), "*"
+        )
+        for name, parent in RELATIONSHIPS
+    )
+
+
 def session_summary_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The declared tests of the session summary, run on all loads."""
     summary = session_summary(*read_tables(spark, data_dir, "user_session_channel", "session_timestamp"))
@@ -81,5 +105,5 @@ def catalog_refresh_end_to_end(spark: SparkSession, data_dir: str, as_of: date =
     """The music warehouse's whole night, reported as its test results and the size of the history."""
     warehouse = Warehouse.scratch(spark)
     build = catalog.refresh_catalog(read_table(spark, data_dir, "api_responses"), warehouse, as_of)
-    versions = warehouse.read(catalog.POPULARITY_HISTORY).count() if build.snapshot_taken else 0
+    versions = catalog.popularity_history(warehouse).count() if build.snapshot_taken else 0
     return _report(build).withColumn("history_rows", F.lit(versions).cast("bigint"))

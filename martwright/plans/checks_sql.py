@@ -3,14 +3,20 @@
 from martwright.plans import catalog_loads_sql as loads
 from martwright.plans import catalog_marts_sql as marts
 
+
+def _counts(table: str, key: str) -> str:
+    rows = f"({marts.STG_TRACKS})" if table == "tracks" else table
+    return f"(SELECT {key} AS key, count(*) AS copies FROM {rows} GROUP BY ALL)"
+
+
 _KEY_COUNTS = {
-    table: f"(SELECT {key} AS key, count(*) AS copies FROM {rows} GROUP BY ALL)"
-    for table, key, rows in (
-        ("albums", "track_id", "albums"),
-        ("tracks", "track_id", f"({marts.STG_TRACKS})"),
-        ("artist", "artist_id", "artist"),
-        ("user_session_channel", "session_id", "user_session_channel"),
-        ("session_timestamp", "session_id", "session_timestamp"),
+    table: _counts(table, key)
+    for table, key in (
+        ("albums", "track_id"),
+        ("tracks", "track_id"),
+        ("artist", "artist_id"),
+        ("user_session_channel", "session_id"),
+        ("session_timestamp", "session_id"),
     )
 }
 
@@ -26,6 +32,18 @@ CHECK_PRIMARY_KEY = " UNION ALL ".join(
     for table, counts in _KEY_COUNTS.items()
 )
 
+CHECK_RELATIONSHIPS = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, '{other}' AS missing_from, key AS missing_key, copies AS n_records
+    FROM {_counts(table, key)} ANTI JOIN {_counts(other, key)} USING (key) WHERE key IS NOT NULL"""
+    for table, other, key in (
+        ("tracks", "albums", "track_id"),
+        ("albums", "tracks", "track_id"),
+        ("albums", "artist", "artist_id"),
+        ("user_session_channel", "session_timestamp", "session_id"),
+        ("session_timestamp", "user_session_channel", "session_id"),
+    )
+)
+
 # Each tested model's rows and its not-null columns. The first column of a staged table is its key.
 _STAGED = {
     "tracks": (marts.STG_TRACKS, "track_id, track_popularity, explicit"),

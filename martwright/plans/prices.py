@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright import schemas
-from martwright.forecasting.evaluation import backtest_drift, forecast_evaluate
-from martwright.forecasting.forecasters import Drift, ExponentialSmoothing, Theta
+from martwright.forecasting.evaluation import backtest_drift, forecast_evaluate, forecast_with_best
+from martwright.forecasting.forecasters import FORECASTERS, Drift, ExponentialSmoothing, Theta
 from martwright.forecasting.series import fit_points, forecast_fit, forecast_predict, series_points
 from martwright.functions.numbers import zero_if_tiny
 from martwright.jobs import prices as jobs
@@ -77,7 +77,20 @@ def price_high_water_marks(spark: SparkSession, data_dir: str, as_of: date = RUN
 
 def price_feed_ignored_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The late and corrected bars that the high-water mark keeps out of the price table."""
-    return models.ignored_bars(_prices(spark, data_dir), _feed(spark, data_dir))
+    ignored = models.ignored_bars(_prices(spark, data_dir), _feed(spark, data_dir))
+    return ignored.selectExpr("symbol", "trade_date", "reason", "close_price AS feed_close", "stored_rows")
+
+
+def price_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the feed's late and corrected bars into the stored price table, and return the table."""
+    warehouse = _price_warehouse(spark, data_dir)
+    jobs.apply_corrections(_feed(spark, data_dir), warehouse)
+    return warehouse.read(jobs.PRICES)
+
+
+def price_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of weekdays that are missing from each symbol's stored series."""
+    return models.series_gaps(_prices(spark, data_dir))
 
 
 def prices_with_new_bars(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
@@ -172,6 +185,11 @@ def forecast_evaluate_theta(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_evaluate(_prices(spark, data_dir), forecaster=Theta(), **CLOSES)
 
 
+def forecast_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A week of forecasts per symbol from whichever forecaster did best on that symbol's last week."""
+    return forecast_with_best(_prices(spark, data_dir), forecasters=FORECASTERS, **CLOSES)
+
+
 def price_forecast(spark: SparkSession, data_dir: str, periods: int = 7) -> DataFrame:
     """Train and store a theta model per symbol, and publish its forecasts under the actual closes."""
     return jobs.price_forecast(_prices(spark, data_dir), Warehouse.scratch(spark), Theta(), periods)

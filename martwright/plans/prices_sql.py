@@ -76,6 +76,20 @@ GROUP BY bar.symbol, bar.trade_date, bar.close_price
 HAVING count(stored.symbol) FILTER (coalesce(stored.close_price, 'nan') = coalesce(bar.close_price, 'nan')) = 0
 """
 
+PRICE_CORRECTIONS_MERGE = f"""
+WITH taken AS (SELECT symbol, trade_date FROM ({PRICE_FEED_IGNORED_BARS}) WHERE isfinite(feed_close))
+SELECT * FROM stock_prices ANTI JOIN taken USING (symbol, trade_date)
+UNION ALL SELECT * FROM ({LATEST_FEED_BARS}) SEMI JOIN taken USING (symbol, trade_date)
+"""
+
+PRICE_SERIES_GAPS = """
+SELECT symbol, trade_date, next_date, count(*) AS missing_weekdays FROM (
+    SELECT *, unnest(range(trade_date + 1, next_date, INTERVAL 1 DAY)) AS skipped FROM (
+        SELECT symbol, trade_date, lead(trade_date) OVER (PARTITION BY symbol ORDER BY trade_date) AS next_date
+        FROM stock_prices GROUP BY symbol, trade_date))
+WHERE isodow(skipped) <= 5 GROUP BY ALL
+"""
+
 PRICES_WITH_NEW_BARS = f"SELECT * FROM stock_prices UNION ALL {_NEW_BARS}"
 NEW_BARS_APPEND = PRICES_WITH_NEW_BARS
 
@@ -118,9 +132,9 @@ def _theta_models(points: str) -> str:
 
 _BOUNDS = "{0} AS forecast, forecast - 1.959963985 * {1} AS lower_bound, forecast + 1.959963985 * {1} AS upper_bound"
 _DRIFT = _BOUNDS.format("last_close + h * drift", "sigma * sqrt(h * (1 + h / (n - 1)))")
-_THETA = _BOUNDS.format(
-    "level + drift * (h - 1 + (1 - (1 - alpha) ** n) / alpha)", "sqrt(sse / (n - 1) * (1 + (h - 1) * alpha * alpha))"
-)
+_SMOOTHING_ERROR = "sqrt(sse / (n - 1) * (1 + (h - 1) * alpha * alpha))"
+_SMOOTHING = _BOUNDS.format("level", _SMOOTHING_ERROR)
+_THETA = _BOUNDS.format("level + drift * (h - 1 + (1 - (1 - alpha) ** n) / alpha)", _SMOOTHING_ERROR)
 _WEEK = "(SELECT range::INT AS h FROM range(1, 8))"
 
 _STATUS = """(
@@ -193,6 +207,21 @@ PRICE_FORECAST_HOLDOUT = f"""
 SELECT * EXCLUDE (points) FROM {_held_out(_theta_models(_TRAINING), _THETA)} WHERE points >= 37
 """
 
+_CANDIDATES = " UNION ALL ".join(
+    f"""SELECT ahead.*, '{model}' AS model, holdout_mae, {preference} AS preference
+    FROM ({_week_ahead(fit(_points()), bounds)}) ahead LEFT JOIN (
+        SELECT symbol, avg(abs(actual - forecast)) AS holdout_mae FROM {_held_out(fit(_TRAINING), bounds)} GROUP BY ALL
+    ) USING (symbol)"""
+    for preference, (model, fit, bounds) in enumerate(
+        [("theta", _theta_models, _THETA), ("drift", _drift_models, _DRIFT), ("smoothing", _theta_models, _SMOOTHING)]
+    )
+)
+
+FORECAST_MODEL_SELECTION = f"""
+SELECT * EXCLUDE (preference) FROM ({_CANDIDATES})
+QUALIFY rank() OVER (PARTITION BY symbol ORDER BY round(holdout_mae, 9), preference) = 1
+"""
+
 FORECAST_ROLLING_BACKTEST = f"""
 WITH points AS MATERIALIZED {_points()},
 origins AS (

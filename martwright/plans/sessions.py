@@ -98,6 +98,11 @@ def monthly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.monthly_active_users(*raw_sessions(spark, data_dir))
 
 
+def monthly_user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's active users split by the month they first came, to tell growth from churn."""
+    return models.monthly_retention(*raw_sessions(spark, data_dir))
+
+
 def rolling_active_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated daily and rolling 30-day active users."""
     return models.rolling_active_users(*raw_sessions(spark, data_dir))

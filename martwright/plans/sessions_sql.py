@@ -89,6 +89,15 @@ UNION ALL
 SELECT month_start, true, NULL, count(DISTINCT user_id), count(DISTINCT session_id) FROM visits GROUP BY month_start
 """
 
+MONTHLY_USER_RETENTION = f"""
+WITH visits AS (SELECT user_id, ts FROM ({SESSION_SUMMARY}) WHERE ts IS NOT NULL),
+cohorts AS (SELECT user_id, date_trunc('month', min(ts))::DATE AS cohort_month FROM visits GROUP BY user_id)
+SELECT cohort_month, datediff('month', cohort_month, ts)::INT AS months_later, count(DISTINCT user_id) AS active_users,
+       active_users / max(members) AS retention
+FROM visits JOIN (SELECT *, count(*) OVER (PARTITION BY cohort_month) AS members FROM cohorts) USING (user_id)
+GROUP BY cohort_month, months_later
+"""
+
 USER_FIRST_LAST_CHANNEL = f"""
 SELECT user_id, min(ts) AS first_ts, list(channel ORDER BY ts, session_id, channel NULLS LAST)[1] AS first_channel,
        max(ts) AS last_ts, list(channel ORDER BY ts, session_id, channel NULLS LAST)[-1] AS last_channel,

@@ -7,7 +7,7 @@ touches existing files. It writes new folders, and then one empty marker makes t
     <root>/<table>/<load id>.append/     further rows
     <root>/_published/<load id>.<label>  the marker
 
-A load that fails or is refused leaves no marker, and readers never see its folders. A warehouse has
+A load that fails or is refused leaves no marker, and readers never see its folders. A table has
 one writer at a time. Nothing is ever deleted; ``superseded`` lists what a clean-up may remove.
 """
 

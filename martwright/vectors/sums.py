@@ -18,8 +18,8 @@ _VALUES_PER_SLICE = 8192
 def sum_over_batches(df: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
     """The sum of ``term`` over all Arrow batches of ``df``.
 
-    Each task adds up its own batches. The task totals are cut into slices that are summed in
-    parallel, so only one matrix is ever collected, however many tasks there are.
+    Each task adds up its own batches, and there are no more tasks than keep the cores busy. Their
+    totals are cut into slices that are summed in parallel, so only one matrix is ever collected.
     """
     size = shape[0] * shape[1]
 
@@ -28,7 +28,8 @@ def sum_over_batches(df: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray]
         slices = np.pad(total.ravel(), (0, -size % _VALUES_PER_SLICE)).reshape(-1, _VALUES_PER_SLICE)
         yield pa.record_batch({"slice": np.arange(len(slices)), "values": as_lists(slices, "float64")})
 
-    partial_sums = df.mapInArrow(task_total, "slice bigint, values array<double>")
+    tasks = 2 * df.sparkSession.sparkContext.defaultParallelism
+    partial_sums = df.coalesce(tasks).mapInArrow(task_total, "slice bigint, values array<double>")
     summed = vector_to_array(Summarizer.sum(array_to_vector(partial_sums["values"])))
     slices = partial_sums.groupBy("slice").agg(summed.alias("values")).toArrow().sort_by("slice")
     return as_matrix(slices["values"]).ravel()[:size].reshape(shape) if slices.num_rows else np.zeros(shape)

@@ -73,19 +73,19 @@ def test_a_stopped_load_leaves_all_three_tables_as_they_were(landed, warehouse,
 def test_the_snapshot_follows_the_tests_and_survives_a_stop(spark, landed, warehouse, stopping):
     with stopping("popularity-snapshot"):
         catalog.refresh_catalog(landed, warehouse, TODAY)
-    assert warehouse.exists("top_tracks") and not warehouse.exists(catalog.POPULARITY_HISTORY)
+    assert warehouse.exists("top_tracks") and not warehouse.exists(catalog.POPULARITY_CURRENT)
 
     build = catalog.refresh_catalog(landed, warehouse, TODAY)
     assert build.snapshot_taken and build.tests.count() == 57
     assert spark.table("stg_tracks").count() == 2
-    history = rows_of(warehouse.read(catalog.POPULARITY_HISTORY))
+    history = rows_of(catalog.popularity_history(warehouse))
     assert [version[:2] for version in history] == [("t0", 80), ("t1", 0)]
 
     raw = {table: warehouse.read(table) for table in catalog.RAW_TABLES}
     raw["tracks"] = raw["tracks"].union(raw["tracks"]).withColumn("track_popularity", F.lit(99).cast("bigint"))
     assert not catalog.build_test_snapshot(raw, warehouse, TOMORROW).snapshot_taken
     assert warehouse.read("top_tracks").count() == 4
-    assert rows_of(warehouse.read(catalog.POPULARITY_HISTORY)) == history
+    assert rows_of(catalog.popularity_history(warehouse)) == history
 
 
 def test_a_backfill_resumes_from_its_last_complete_run(frame, warehouse, stopping):
@@ -93,7 +93,7 @@ def test_a_backfill_resumes_from_its_last_complete_run(frame, warehouse, stoppin
     loads = frame(schemas.TRACKS, *[("t", day.day, True, day) for day in days], *[("twice", 1, True, days[0])] * 2)
     with stopping("2025-05-02"):
         catalog.backfill_popularity_history(loads, warehouse)
-    assert warehouse.read(catalog.POPULARITY_HISTORY).count() == 1
+    assert catalog.popularity_history(warehouse).count() == 1
     for _ in range(2):
         history = catalog.backfill_popularity_history(loads, warehouse)
         closed_at = dict(rows_of(history, "track_popularity", "valid_to"))

@@ -5,6 +5,7 @@ import pytest
 from martwright import schemas
 from martwright.forecasting.forecasters import Drift, Theta
 from martwright.jobs import prices
+from martwright.models.prices import series_gaps
 from martwright.plans import RUN_DATE, prices_sql
 from martwright.sources.prices import scan_price_range
 from martwright.sources.tables import read_table, table_path
@@ -60,3 +61,19 @@ def test_a_range_scan_takes_a_list_of_symbols_and_leaves_out_its_end(feed):
     assert set(rows_of(bars, "symbol")) == {("S0",), ("NEW",)}
     assert set(rows_of(bars, "trade_date")) == {(date(2025, 5, day),) for day in (1, 2, 3)}
     assert scan_price_range(feed, [], date(2025, 5, 1), date(2025, 5, 4)).isEmpty()
+
+
+def test_corrections_are_taken_once(feed, stocked, awkward_dir):
+    assert prices.apply_corrections(feed, stocked) > 0
+    assert prices.apply_corrections(feed, stocked) == 0
+    assert_matches_sql(stocked.read(prices.PRICES), awkward_dir, prices_sql.PRICE_CORRECTIONS_MERGE)
+
+
+def test_a_weekend_is_no_gap(frame):
+    days = [date(2025, 5, day) for day in (2, 5, 5, 7, 10, 12, 25)]
+    gaps = series_gaps(frame("symbol string, trade_date date", *[("S", day) for day in days]))
+    assert [(day.day, missing) for day, missing in rows_of(gaps, "trade_date", "missing_weekdays")] == [
+        (5, 1),
+        (7, 2),
+        (12, 9),
+    ]

@@ -42,7 +42,7 @@ def comparisons(request, spark) -> Iterator[dict[str, Future]]:
         query, sql = STATED[name]
         assert_matches_sql(query(spark, data_dir), data_dir, sql)
 
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {name: pool.submit(compare, name) for name in selected}
     pool.shutdown(cancel_futures=True)
 
