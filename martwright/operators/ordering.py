@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from martwright.functions.numbers import or_zero
 from martwright.operators.columns import stack
 from martwright.operators.joins import join_per_key
+from martwright.session import SHUFFLE_PARTITIONS
 
 Order = Sequence[Column | str]
 
@@ -60,7 +61,7 @@ def quantile_cuts(df: DataFrame, column: Column, parts: int) -> list[float]:
 
 def range_blocks(df: DataFrame, column: str, block: str) -> Bucketizer:
     """A transformer that adds ``block``: which range of ``column`` a row is in, one per shuffle partition."""
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(df.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     cuts = quantile_cuts(df, F.col(column), parts) or [0.0]
     return Bucketizer(splits=[float("-inf"), *cuts, float("inf")], inputCol=column, outputCol=block)
 

@@ -6,21 +6,18 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.operators.joins import hot_keys
 from martwright.plans.sessions import raw_sessions
-from martwright.session import run_together
 from martwright.sinks.warehouse import Warehouse
 from martwright.sources.tables import read_table, read_tables
-from martwright.streaming import prices, sessions, tracks, vectors
+from martwright.streaming import prices, session_join, sessions, tracks, vectors
 from martwright.streaming.backfill import backfill
 
 
 def session_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join channel and timestamp rows as they arrive, waiting up to 14 days for a session's other half."""
-    warehouse, halves = Warehouse.scratch(spark), raw_sessions(spark, data_dir)
-    hot = run_together(spark, [partial(hot_keys, half, "session_id") for half in halves])
-    backfill(partial(sessions.join_sessions, warehouse=warehouse, hot_sessions=hot), halves, "load_date")
-    return warehouse.read(sessions.JOINED)
+    warehouse = Warehouse.scratch(spark)
+    session_join.backfill_session_join(*raw_sessions(spark, data_dir), warehouse)
+    return warehouse.read(session_join.JOINED)
 
 
 def session_hourly_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -22,8 +23,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next operator a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Let cached results be coalesced too, so that they are not written as many tiny files.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A JSON object that repeats a key keeps the last value instead of being unreadable.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # A job of many steps outgrows the default cache of 100 generated classes.
@@ -32,6 +31,9 @@ SETTINGS = {
 }
 
 CONCURRENT_JOBS = 8
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+_OVERRIDE_LOCK = threading.RLock()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -68,10 +70,24 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def overriding(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Change a session setting for the moment in which Spark reads it, and then put it back."""
+    with _OVERRIDE_LOCK:
+        before = spark.conf.get(name)
+        spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(name, before)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors for the length of a block. Lost parts are recomputed."""
-    df.persist()
+    # Unless its partitions may be coalesced, a small cached table ends up written as hundreds of tiny files.
+    with overriding(df.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", True):
+        df.persist()
     try:
         yield df
     finally:

@@ -8,11 +8,11 @@ from martwright.operators.columns import Schema
 from martwright.sinks.tables import create_table_if_absent
 from martwright.sinks.warehouse import Warehouse
 from martwright.sources.csv_files import CSV_OPTIONS
-from martwright.streaming.runner import run_stream
+from martwright.streaming.runner import appending_to, run_stream
 
 
 def copy_into(warehouse: Warehouse, table: str, path: str, schema: Schema, every: str | None = None) -> StreamingQuery:
     """Append the CSV files in a folder that no earlier run has loaded. A line that does not fit fails the run."""
     create_table_if_absent(warehouse, table, schema)
     files = warehouse.spark.readStream.schema(schema).csv(path, **CSV_OPTIONS)
-    return run_stream(files, warehouse, f"copy-into-{table}", lambda batch, load: load.append(table, batch), every)
+    return run_stream(files, warehouse, f"copy-into-{table}", appending_to(table), every)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.operators.columns import Schema
+from martwright.session import SHUFFLE_PARTITIONS, overriding
 from martwright.sinks.warehouse import Load, Warehouse
 
 
@@ -17,18 +19,25 @@ def read_arrivals(spark: SparkSession, folder: str, schema: Schema, files_per_ba
     return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
+def appending_to(table: str) -> Callable[[DataFrame, Load], object]:
+    """The simplest thing to do with a micro-batch."""
+    return lambda batch, load: load.append(table, batch)
+
+
 def run_stream(
     stream: DataFrame,
     warehouse: Warehouse,
     name: str,
-    apply: Callable[[DataFrame, Load], None],
+    apply: Callable[[DataFrame, Load], object],
     every: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Let ``apply`` write each micro-batch's changes into a load of its own.
 
     All tables of a batch are published together under the batch's number, and a batch that Spark
     replays after a stop is recognised by that number. With ``every``, such as ``"1 minute"``, the
     query keeps running; without it, it takes in what has arrived and has ended when this returns.
+    ``state_partitions`` sizes the state of stateful operators, which Spark fixes at the first start.
     """
 
     def publish(batch: DataFrame, number: int) -> None:
@@ -40,9 +49,11 @@ def run_stream(
         with warehouse.load(label) as load:
             apply(batch, load)
 
-    writer = stream.writeStream.foreachBatch(publish).option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
-    if every is not None:
-        return writer.trigger(processingTime=every).start()
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
+    trigger = {"availableNow": True} if every is None else {"processingTime": every}
+    writer = stream.writeStream.foreachBatch(publish).trigger(**trigger)
+    spark = stream.sparkSession
+    with overriding(spark, SHUFFLE_PARTITIONS, state_partitions) if state_partitions else nullcontext():
+        query = writer.start(checkpointLocation=f"{warehouse.root}/_streams/{name}")
+    if every is None:
+        query.awaitTermination()
     return query

@@ -12,7 +12,7 @@ from martwright.operators.columns import as_struct
 from martwright.plans import streams_sql
 from martwright.schemas import SOURCE_TABLES
 from martwright.sources.tables import read_table
-from martwright.streaming import prices, sessions, tracks, vectors
+from martwright.streaming import prices, session_join, sessions, tracks, vectors
 from martwright.streaming.runner import read_arrivals
 from tests.awkward import as_arrow
 from tests.compare import assert_matches_sql
@@ -51,12 +51,12 @@ def run_with_stops(stopping):
     return run
 
 
-def test_session_halves_meet_once_and_are_then_forgotten(arriving, warehouse, awkward_dir, run_with_stops, configure):
-    configure({"spark.sql.shuffle.partitions": 2})
+def test_session_halves_meet_once_and_are_then_forgotten(arriving, warehouse, awkward_dir, run_with_stops):
     halves = arriving("user_session_channel", "load_date", 4), arriving("session_timestamp", "load_date", 5)
-    hot = [["s3", "s4"], ["s4", "s5"]]
-    query = run_with_stops(partial(sessions.join_sessions, *halves, warehouse, hot_sessions=hot))
-    assert_matches_sql(warehouse.read(sessions.JOINED), awkward_dir, streams_sql.SESSION_SUMMARY_STREAM)
+    hot_at_each_start = iter([[["s3", "s4"], ["s4", "s5"]], [[], []], [["s1"], ["s2"]]])
+    job = partial(session_join.join_sessions, *halves, warehouse, state_partitions=2)
+    query = run_with_stops(lambda: job(hot_sessions=next(hot_at_each_start)))
+    assert_matches_sql(warehouse.read(session_join.JOINED), awkward_dir, streams_sql.SESSION_SUMMARY_STREAM)
     assert sum(progress.stateOperators[0].numRowsRemoved for progress in query.recentProgress) > 0
 
 
