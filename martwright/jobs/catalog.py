@@ -23,7 +23,7 @@ from martwright.operators.snapshots import count_copies, scd2_check, scd2_initia
 from martwright.session import cached
 from martwright.sinks.exports import json_ready, write_json
 from martwright.sinks.tables import create_table_if_absent, full_refresh, materialize_table, materialize_view
-from martwright.sinks.warehouse import Warehouse
+from martwright.sinks.warehouse import Warehouse, run_label
 from martwright.sources.music import ARTIST_ALBUMS
 
 log = logging.getLogger(__name__)
@@ -89,13 +89,13 @@ def popularity_history(warehouse: Warehouse) -> DataFrame:
 
 
 def snapshot_popularity(tracks: DataFrame, warehouse: Warehouse, run_ts: date) -> None:
-    """Merge one load of tracks into the popularity history, unless the run at ``run_ts`` is already in it.
+    """Merge one load of tracks into the popularity history, unless that has already reached ``run_ts``.
 
     The versions that the last run closed move to an archive that is only ever appended to, so a run
     costs the same however long the history is. Null and repeated ids are listed in a rejects table.
     """
-    label = f"popularity-snapshot-{run_ts.isoformat()}"
-    if label in warehouse.labels():
+    label = run_label("popularity-snapshot", run_ts)
+    if warehouse.has_reached(label):
         return
     counted = count_copies(tracks.select("track_id", "track_popularity", "explicit"), "track_id")
     with cached(counted), warehouse.load(label) as load:

@@ -13,6 +13,7 @@ from martwright import schemas
 from martwright.models.sessions import (
     SUMMARY_TESTS,
     counted_session_summary,
+    first_repeats,
     loaded_through,
     session_summary,
 )
@@ -21,7 +22,7 @@ from martwright.operators.quality import run_checks
 from martwright.operators.snapshots import scd2_initial, scd2_timestamp, split_by_key_health
 from martwright.session import cached
 from martwright.sinks.tables import DuplicateKeyError, create_empty_like, create_table_if_absent, publish_checked
-from martwright.sinks.warehouse import Warehouse
+from martwright.sinks.warehouse import Warehouse, run_label
 from martwright.sources import session_files
 from martwright.sources.session_files import CHANNEL_FILES, FILE_KEY, FILE_KINDS, FILE_SCHEMA, TIMESTAMP_FILES
 
@@ -37,6 +38,8 @@ REFUSED_LINES = "session_lines_refused"
 # A candidate summary in which one session would take more rows than this is refused without being written.
 RUNAWAY_ROWS = 100_000
 
+_BEFORE_ANY_LOAD = date(1900, 1, 1)
+
 
 @dataclass(frozen=True)
 class DeliveryReport:
@@ -48,10 +51,11 @@ class DeliveryReport:
 
 @dataclass(frozen=True)
 class IngestReport:
-    """What was loaded, and the deliveries after which the summary could not be published."""
+    """What was loaded, the nights whose summary could not be published, and the session that first caused that."""
 
     deliveries: DeliveryReport
-    refused_summaries: dict[date, DuplicateKeyError]
+    refused_summaries: list[date]
+    repeated_session: str | None
 
 
 def _load_files(landing: str, files: DataFrame, days: list[date], warehouse: Warehouse) -> dict[date, int]:
@@ -89,6 +93,10 @@ def _raw_on(run_date: date, *raw: DataFrame) -> list[DataFrame]:
     return [loaded_through(table, run_date) for table in raw]
 
 
+def _candidate(channels: DataFrame, timestamps: DataFrame, run_date: date) -> DataFrame:
+    return session_summary(*_raw_on(run_date, channels, timestamps)).withColumn("published_on", F.lit(run_date))
+
+
 def _refuse_runaway(table: str, channels: DataFrame, timestamps: DataFrame) -> None:
     """A session that floods both tables multiplies in the join; its counts alone show that the key repeats."""
     runaways = counted_session_summary(channels, timestamps).where(F.col("n_records") > RUNAWAY_ROWS)
@@ -108,12 +116,11 @@ def publish_summary(
 
     A refusal is logged and returned, with the most frequent key; the live table then stays as it was.
     """
-    raw = _raw_on(run_date, channels, timestamps)
-    candidate = session_summary(*raw).withColumn("published_on", F.lit(run_date))
+    candidate = _candidate(channels, timestamps, run_date)
     create_empty_like(warehouse, table, candidate)
     try:
-        _refuse_runaway(table, *raw)
-        publish_checked(warehouse, table, candidate, key, label=f"{table}-{run_date}")
+        _refuse_runaway(table, *_raw_on(run_date, channels, timestamps))
+        publish_checked(warehouse, table, candidate, key, run_label(table, run_date))
     except DuplicateKeyError as refusal:
         log.warning("%s", refusal)
         return refusal
@@ -124,19 +131,21 @@ def session_ingest(landing: str, warehouse: Warehouse) -> IngestReport:
     """Load all waiting deliveries, and publish the summary as of the latest delivery that allows it.
 
     The raw tables only grow, so once a session repeats in the summary it repeats in every later one.
-    Trying deliveries newest first therefore ends in the same live table as publishing after each of
-    them would, and normally builds one summary.
+    Publishing the last night before that ends in the same live table as trying every night in turn,
+    and builds one summary however many nights there are to catch up.
     """
     deliveries = load_deliveries(landing, warehouse)
-    channels, timestamps = warehouse.read(CHANNEL_FILES.table), warehouse.read(TIMESTAMP_FILES.table)
-    create_empty_like(warehouse, SUMMARY, session_summary(channels, timestamps).withColumn("published_on", F.curdate()))
-    refused = {}
-    for day in reversed(distinct_dates(warehouse.read(LOADED_FILES, if_absent=FILE_SCHEMA), "delivery_date")):
-        refusal = publish_summary(channels, timestamps, warehouse, day)
-        if refusal is None:
-            break
-        refused[day] = refusal
-    return IngestReport(deliveries, refused)
+    raw = [warehouse.read(kind.table) for kind in (CHANNEL_FILES, TIMESTAMP_FILES)]
+    nights = distinct_dates(warehouse.read(LOADED_FILES, if_absent=FILE_SCHEMA), "delivery_date")
+    repeat = first_repeats(*raw).orderBy("repeats_from", "session_id").first()
+    refused = [night for night in nights if repeat and night >= repeat.repeats_from]
+    if repeat:
+        log.warning("summaries from %s on were refused: session %r repeats", repeat.repeats_from, repeat.session_id)
+    last_good = max((night for night in nights if night not in refused), default=_BEFORE_ANY_LOAD)
+    label = run_label(SUMMARY, last_good)
+    if not (refused and warehouse.has_reached(label)):
+        publish_checked(warehouse, SUMMARY, _candidate(*raw, last_good), "session_id", label)
+    return IngestReport(deliveries, refused, repeat and repeat.session_id)
 
 
 def start_session_history(channels: DataFrame, timestamps: DataFrame, warehouse: Warehouse) -> dict[str, int]:
@@ -164,8 +173,8 @@ def build_test_snapshot(channels: DataFrame, timestamps: DataFrame, warehouse: W
     failed = tests.where("should_error").collect()
     for test in failed:
         log.warning("%s of %s has %d failures, so no snapshot was taken", test.test, test.column_name, test.failures)
-    label = f"session-snapshot-{run_ts.isoformat()}"
-    if not failed and label not in warehouse.labels():
+    label = run_label("session-snapshot", run_ts)
+    if not failed and not warehouse.has_reached(label):
         history = warehouse.read(HISTORY, if_absent=schemas.SESSION_HISTORY)
         with warehouse.load(label) as load:
             load.replace(HISTORY, scd2_timestamp(history, summary, "session_id", "ts", deleted_at=run_ts))

@@ -196,6 +196,7 @@ def all_marts(tracks: DataFrame, albums: DataFrame, artist: DataFrame) -> dict[s
     }
 
 
+# The 57 declared tests, by staged table or mart.
 CATALOG_TESTS = {
     "tracks": ColumnTests(["track_id", "track_popularity", "explicit"], unique=["track_id"]),
     "albums": ColumnTests(["track_id", "album_id", "album_popularity", "release_date"]),

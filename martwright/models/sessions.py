@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import instant
 from martwright.operators.joins import join_per_key
+from martwright.operators.ordering import top_k_per_group
 from martwright.operators.quality import ColumnTests
 from martwright.operators.snapshots import count_copies
 
@@ -49,6 +50,25 @@ def counted_session_summary(channels: DataFrame, timestamps: DataFrame) -> DataF
     return left.join(right, "session_id").select(*SUMMARY_COLUMNS, matches)
 
 
+def first_repeats(channels: DataFrame, timestamps: DataFrame) -> DataFrame:
+    """Each session that the summary holds more than once, with the load date it ``repeats_from``.
+
+    That is the day on which one table has its second row of the session and the other its first.
+    """
+
+    def arrivals(raw: DataFrame, side: str) -> DataFrame:
+        earliest = top_k_per_group(raw.select("session_id", "load_date"), ["session_id"], ["load_date"], 2)
+        second = F.when(F.count("*") > 1, F.max("load_date"))
+        return earliest.groupBy("session_id").agg(F.min("load_date").alias(f"{side}_1"), second.alias(f"{side}_2"))
+
+    def meeting(second: str, first: str) -> Column:
+        return F.when(F.isnotnull(second), F.greatest(second, first))
+
+    both = arrivals(channels, "channel").join(arrivals(timestamps, "time"), "session_id")
+    repeats_from = F.least(meeting("channel_2", "time_1"), meeting("time_2", "channel_1"))
+    return both.select("session_id", repeats_from.alias("repeats_from")).where(F.isnotnull("repeats_from"))
+
+
 def _timed(timestamps: DataFrame) -> DataFrame:
     return timestamps.where(F.isnotnull("session_id") & F.isnotnull("ts"))
 

@@ -19,6 +19,7 @@ from martwright.vectors.encoders import HashingEncoder, embed_text
 from martwright.vectors.index import VectorIndex, related_entries, search_index
 from martwright.vectors.pretrained import PretrainedEncoder
 
+# The question that the weekly job asks to see that the new collection answers.
 QUERY_TEXT = "what is ethics in AI"
 POSTS = "posts"
 

@@ -18,6 +18,7 @@ import logging
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from datetime import date, datetime
 from functools import partial
 from urllib.parse import quote, unquote
 
@@ -41,6 +42,11 @@ def counting(rows: DataFrame) -> tuple[DataFrame, Observation]:
     return rows.observe(counter, F.count("*").alias("rows")), counter
 
 
+def run_label(job: str, run_ts: date) -> str:
+    """The label of one run of a job that must not go back in time; a date stands for its midnight."""
+    return f"{job}@{datetime.fromisoformat(run_ts.isoformat()).isoformat(timespec='microseconds')}"
+
+
 class Warehouse:
     """The tables under one root folder."""
 
@@ -62,6 +68,11 @@ class Warehouse:
         """The labels of all published loads; a job looks here to skip what it has already done."""
         return set(self._published().values())
 
+    def has_reached(self, label: str) -> bool:
+        """Whether the run with this ``run_label``, or a later run of the same job, has been published."""
+        job = label.partition("@")[0]
+        return any(done >= label for done in self.labels() if done.startswith(f"{job}@"))
+
     def folders(self, table: str) -> list[str]:
         """The folders that make up a table now: its latest replacement and the appends since."""
         published, current = self._published(), []

@@ -10,8 +10,10 @@ from martwright.functions.text import or_blank, strip_chars
 from martwright.operators.ordering import range_blocks, total_before
 from martwright.sources.responses import Endpoint, Stop, read_entries, read_paged_items
 
+# A search is read up to this many results.
 SEARCH_CAP = 1000
 
+# The fields that we read from the service's documents.
 _CREDITS = "array<struct<id: string, name: string>>"
 _TRACK = f"struct<id: string, name: string, track_number: bigint, duration_ms: bigint, artists: {_CREDITS}>"
 _ALBUM = (

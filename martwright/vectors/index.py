@@ -28,11 +28,15 @@ from martwright.vectors.search import Matching, best_in_groups, rank_hits
 LEAF_SIZE = 256
 PROBES = 8
 
+# A node's id is its parent's followed by six bits, so eight levels below a root fit a bigint.
 _BRANCH_BITS = 6
 _MAX_DEPTH = 8
-_TRAINING_ROWS = 992
-_THINNED_NODES = 256
+
+# At most 62 branches a node, learned from few enough rows for Spark to trim them before the shuffle.
 _ROWS_PER_BRANCH = 16
+_TRAINING_ROWS = 62 * _ROWS_PER_BRANCH
+_THINNED_NODES = 256
+
 _BRANCHES = "group bigint, node bigint, embedding array<float>"
 _NODES = f"depth int, {_BRANCHES}"
 

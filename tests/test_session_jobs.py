@@ -75,7 +75,23 @@ def test_catching_up_ends_like_running_every_night(landing, warehouse, nightly):
         if nightly or day == 13:
             report = sessions.session_ingest(str(landing), warehouse)
     assert rows_of(warehouse.read(sessions.SUMMARY), "session_id", "published_on") == [("s1", may(11)), ("s2", may(11))]
-    assert sorted(report.refused_summaries) == [may(12), may(13)]
+    assert (report.refused_summaries, report.repeated_session) == ([may(12), may(13)], "s1")
+
+
+def test_a_session_sent_twice_does_no_harm_until_its_other_half_comes(landing, warehouse):
+    deliver(landing, 10, "channel", "1,s1", "2,twice", "2,twice")
+    deliver(landing, 11, "timestamp", "s1,")
+    deliver(landing, 12, "timestamp", "twice,")
+    assert sessions.session_ingest(str(landing), warehouse).refused_summaries == [may(12)]
+    assert rows_of(warehouse.read(sessions.SUMMARY), "session_id", "published_on") == [("s1", may(11))]
+
+
+def test_a_late_delivery_that_repeats_a_session_does_not_set_the_live_table_back(landing, warehouse):
+    for day in (12, 10):
+        deliver(landing, day, "channel", f"{day},s1")
+        deliver(landing, day, "timestamp", "s1,")
+        sessions.session_ingest(str(landing), warehouse)
+    assert rows_of(warehouse.read(sessions.SUMMARY), "user_id", "published_on") == [(12, may(12))]
 
 
 def test_a_refused_summary_reports_its_key_and_leaves_the_live_table(frame, warehouse, stopping):
@@ -98,14 +114,15 @@ def test_a_session_that_floods_both_tables_is_refused_without_listing_its_pairs(
     assert warehouse.read(sessions.SUMMARY).isEmpty()
 
 
-def test_repeated_and_failed_runs_leave_the_history_alone(frame, warehouse):
+def test_repeated_outdated_and_failed_runs_leave_the_history_alone(frame, warehouse):
     channels = frame(schemas.USER_SESSION_CHANNEL, (1, "s1", None, may(1)), (2, "s2", None, may(2)))
     sent = [(session, datetime(2025, 4, day), may(day)) for day, session in enumerate(["s1", "s2", "s2"], 1)]
     times = frame(schemas.SESSION_TIMESTAMP, *sent)
     passed = [sessions.build_test_snapshot(channels, times, warehouse, may(day)) for day in (1, 2, 1, 3)]
     assert passed == [True, True, True, False]
-    assert rows_of(warehouse.read(sessions.HISTORY), "session_id", "valid_to") == [("s1", None), ("s2", None)]
     assert warehouse.read(sessions.SUMMARY_MODEL).count() == 3
+    assert sessions.build_test_snapshot(channels, times, warehouse, datetime(2025, 5, 1, 12))
+    assert rows_of(warehouse.read(sessions.HISTORY), "session_id", "valid_to") == [("s1", None), ("s2", None)]
     with pytest.raises(FileExistsError):
         sessions.start_session_history(channels, times, warehouse)
 
