@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import join_per_key
-from martwright.session import checkpoint
+from martwright.session import written_out
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -40,6 +40,6 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     ordered = links.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
     edges = ordered.where(F.col("high") != F.col("low"))
     while not _is_star_forest(edges):
-        edges = checkpoint(_small_star(_large_star(edges)).distinct())
+        edges = written_out(_small_star(_large_star(edges)).distinct())
     alone = ordered.select(F.explode(F.array("high", "low")).alias("high")).withColumn("low", F.col("high"))
     return edges.union(alone).groupBy(F.col("high").alias("node")).agg(F.min("low").alias("component"))

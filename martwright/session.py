@@ -70,6 +70,17 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written_out(df: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as a Parquet table, so that Spark measures its size anew.
+
+    A checkpoint inherits the size estimate of its plan. In a loop of self-joins that estimate is raised
+    to a power on every pass, until planning takes longer than the work.
+    """
+    folder = scratch_folder(df.sparkSession, "pass")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 @contextmanager
 def overriding(spark: SparkSession, name: str, value: object) -> Iterator[None]:
     """Change a session setting for the moment in which Spark reads it, and then put it back."""

@@ -216,7 +216,7 @@ class TestHistories:
 
 
 def test_components_of_a_long_chain_a_hub_and_loners(frame):
-    chain = random.Random(2).sample(range(100, 220), 120)
+    chain = random.Random(2).sample(range(1_000, 21_000), 20_000)
     links = [*zip(chain, chain[1:]), *[(999, leaf) for leaf in range(300, 400)], (7, 7), (8, 9), (9, 8)]
     found = dict(rows_of(graphs.connected_components(frame("a int, b int", *links).repartition(4), "a", "b")))
-    assert found == {7: 7, 8: 8, 9: 8} | dict.fromkeys(chain, 100) | dict.fromkeys([*range(300, 400), 999], 300)
+    assert found == {7: 7, 8: 8, 9: 8} | dict.fromkeys(chain, 1_000) | dict.fromkeys([*range(300, 400), 999], 300)
