@@ -74,12 +74,12 @@ def correct_prices(warehouse: Warehouse, data: str) -> None:
 
 def train_forecast(warehouse: Warehouse, model: str) -> None:
     """Fit, evaluate and store one model per symbol."""
-    prices.train_price_models(warehouse.read(prices.PRICES), warehouse, FORECASTERS[model])
+    prices.train_price_models(warehouse.read(prices.PRICES), warehouse, model)
 
 
-def publish_forecast(warehouse: Warehouse, model: str, periods: int) -> None:
+def publish_forecast(warehouse: Warehouse, periods: int) -> None:
     """Predict from the stored models and publish the forecasts under the closes."""
-    prices.publish_price_forecast(warehouse.read(prices.PRICES), warehouse, FORECASTERS[model], periods)
+    prices.publish_price_forecast(warehouse.read(prices.PRICES), warehouse, periods)
 
 
 def index_articles(warehouse: Warehouse, landing: str) -> None:

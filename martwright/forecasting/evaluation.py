@@ -7,10 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.forecasting.forecasters import Drift
+from martwright.forecasting.forecasters import Drift, Forecaster
 from martwright.forecasting.series import (
     MIN_POINTS,
-    Forecaster,
     fit_points,
     forecast_fit,
     forecast_predict,
@@ -72,10 +71,10 @@ def error_metrics(forecasts: DataFrame, series: str) -> DataFrame:
 
 
 def forecast_evaluate(
-    df: DataFrame, series: str, ts: str, target: str, forecaster: Forecaster, holdout: int = 7, interval: float = 0.95
+    df: DataFrame, series: str, ts: str, target: str, forecaster: Forecaster = Drift(), holdout: int = 7
 ) -> DataFrame:
     """Error metrics of each series on its last ``holdout`` points."""
-    return error_metrics(holdout_forecasts(df, series, ts, target, forecaster, holdout, interval=interval), series)
+    return error_metrics(holdout_forecasts(df, series, ts, target, forecaster, holdout), series)
 
 
 def forecast_with_best(

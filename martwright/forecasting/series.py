@@ -8,30 +8,18 @@ series or a date are ignored.
 from __future__ import annotations
 
 from statistics import NormalDist
-from typing import Literal, Protocol
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright.forecasting.forecasters import Drift, Forecaster
 from martwright.functions.numbers import is_finite
 
 MIN_POINTS = 3
 FITTED = "fitted"
 
 
-class Forecaster(Protocol):
-    """A model family, described by column expressions so that all series are fitted in one grouping."""
-
-    def parameters(self) -> Column:
-        """An aggregate over one series' points that gives its parameters as a struct."""
-
-    def forecast(self, step: Column) -> Column:
-        """The expected value ``step`` points ahead, from a row of the model table."""
-
-    def standard_error(self, step: Column) -> Column:
-        """The standard deviation of that forecast's error."""
-
-
 def _daily(df: DataFrame, series: str, ts: str, target: str) -> DataFrame:
     finite = F.when(is_finite(F.col(target)), F.col(target).cast("double"))
     days = df.where(F.isnotnull(series) & F.isnotnull(ts)).groupBy(series, F.col(ts).cast("date").alias("day"))
@@ -86,7 +74,7 @@ def forecast_fit(
     series: str,
     ts: str,
     target: str,
-    forecaster: Forecaster,
+    forecaster: Forecaster = Drift(),
     on_error: Literal["skip", "abort"] = "skip",
 ) -> DataFrame:
     """Fit every series. One that cannot be fitted keeps its row, with a ``status`` and null parameters.
@@ -123,7 +111,7 @@ def _weekdays_after(day: Column, steps: Column) -> Column:
 def forecast_predict(
     models: DataFrame,
     series: str,
-    forecaster: Forecaster,
+    forecaster: Forecaster = Drift(),
     periods: int = 7,
     interval: float = 0.95,
     weekdays_only: bool = False,

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from martwright import schemas
 from martwright.forecasting.evaluation import error_metrics, forecast_evaluate, holdout_forecasts
-from martwright.forecasting.series import FITTED, Forecaster, forecast_fit, forecast_predict
+from martwright.forecasting.forecasters import FORECASTERS
+from martwright.forecasting.series import FITTED, forecast_fit, forecast_predict
 from martwright.functions.numbers import is_finite
 from martwright.models.prices import actuals_with_forecast, ignored_bars, latest_bars, training_series, with_corrections
 from martwright.operators.columns import load_counts
@@ -72,56 +73,53 @@ def apply_corrections(feed: DataFrame, warehouse: Warehouse, table: str = PRICES
     return load.row_counts[f"{table}_corrections"]
 
 
-def train_price_models(
-    prices: DataFrame, warehouse: Warehouse, forecaster: Forecaster, name: str = MODELS
-) -> dict[str, int]:
-    """Fit and store one model per symbol; return the rows written per table.
+def train_price_models(prices: DataFrame, warehouse: Warehouse, model: str, name: str = MODELS) -> dict[str, int]:
+    """Fit one of the ``FORECASTERS`` to every symbol and store the result; return the rows written per table.
 
     ``<name>_skipped`` lists the symbols that could not be fitted, and ``<name>_metrics`` says how the
     forecaster does on each symbol's last week when that is held out.
     """
     closes = training_series(prices)
     materialize_view(closes, f"{name}_training")
-    models = forecast_fit(closes, forecaster=forecaster, **CLOSES)
-    metrics = forecast_evaluate(closes, forecaster=forecaster, **CLOSES)
+    fitted = forecast_fit(closes, forecaster=FORECASTERS[model], **CLOSES).withMetadata("status", {"model": model})
+    metrics = forecast_evaluate(closes, forecaster=FORECASTERS[model], **CLOSES)
     with warehouse.load(name) as load:
-        stored = load.write_all({name: models, f"{name}_metrics": metrics})
+        stored = load.write_all({name: fitted, f"{name}_metrics": metrics})
         load.replace(f"{name}_skipped", stored[name].where(F.col("status") != FITTED).select("symbol", "status"))
     return load.row_counts
 
 
 def publish_price_forecast(
-    prices: DataFrame,
-    warehouse: Warehouse,
-    forecaster: Forecaster,
-    periods: int = 7,
-    interval: float = 0.95,
-    name: str = MODELS,
+    prices: DataFrame, warehouse: Warehouse, periods: int = 7, interval: float = 0.95, name: str = MODELS
 ) -> DataFrame:
     """Predict from the stored models, publish the forecasts alone and under the closes, and return the latter."""
+    forecaster = FORECASTERS[warehouse.schema(name)["status"].metadata["model"]]
     forecast = forecast_predict(warehouse.read(name), "symbol", forecaster, periods, interval)
     with warehouse.load("price-forecast") as load:
         tables = {"price_forecasts": forecast, "prices_with_forecast": actuals_with_forecast(prices, forecast)}
         return load.write_all(tables)["prices_with_forecast"]
 
 
-def price_forecast(prices: DataFrame, warehouse: Warehouse, forecaster: Forecaster, periods: int = 7) -> DataFrame:
-    """Train, predict and publish; return the table of closes and forecasts."""
-    train_price_models(prices, warehouse, forecaster)
-    return publish_price_forecast(prices, warehouse, forecaster, periods)
+def price_forecast(prices: DataFrame, warehouse: Warehouse, periods: int = 7, model: str = "theta") -> DataFrame:
+    """Train, predict and publish; return the table of closes and forecasts.
+
+    After a stop that came once the models were stored, ``publish_price_forecast`` alone finishes the job.
+    """
+    train_price_models(prices, warehouse, model)
+    return publish_price_forecast(prices, warehouse, periods)
 
 
-def refresh_and_forecast(feed: DataFrame, warehouse: Warehouse, as_of: date, forecaster: Forecaster) -> DataFrame:
+def refresh_and_forecast(feed: DataFrame, warehouse: Warehouse, as_of: date, model: str = "drift") -> DataFrame:
     """The whole night: load and trim the price table, then forecast from what was stored."""
     daily_price_refresh(feed, warehouse, as_of)
-    return price_forecast(warehouse.read(PRICES), warehouse, forecaster)
+    return price_forecast(warehouse.read(PRICES), warehouse, model=model)
 
 
 def evaluate_price_forecaster(
-    prices: DataFrame, warehouse: Warehouse, forecaster: Forecaster, min_training: int = 30
+    prices: DataFrame, warehouse: Warehouse, model: str = "theta", min_training: int = 30
 ) -> DataFrame:
     """Publish forecasts of each symbol's unseen last week and their error metrics; return the forecasts."""
-    trials = holdout_forecasts(prices, forecaster=forecaster, min_training=min_training, **CLOSES)
+    trials = holdout_forecasts(prices, forecaster=FORECASTERS[model], min_training=min_training, **CLOSES)
     with warehouse.load("price-holdout") as load:
         stored = load.replace("price_holdout", trials)
         load.replace("price_holdout_metrics", error_metrics(stored, "symbol"))

@@ -192,14 +192,14 @@ def forecast_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_forecast(spark: SparkSession, data_dir: str, periods: int = 7) -> DataFrame:
     """Train and store a theta model per symbol, and publish its forecasts under the actual closes."""
-    return jobs.price_forecast(_prices(spark, data_dir), Warehouse.scratch(spark), Theta(), periods)
+    return jobs.price_forecast(_prices(spark, data_dir), Warehouse.scratch(spark), periods, "theta")
 
 
 def price_forecast_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The theta method's forecasts of each symbol's last seven closes, which it has not seen."""
-    return jobs.evaluate_price_forecaster(_prices(spark, data_dir), Warehouse.scratch(spark), Theta())
+    return jobs.evaluate_price_forecaster(_prices(spark, data_dir), Warehouse.scratch(spark), "theta")
 
 
 def nightly_prices_and_forecast(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
     """The price warehouse's whole night: load, retention, and drift forecasts under the refreshed closes."""
-    return jobs.refresh_and_forecast(_feed(spark, data_dir), _price_warehouse(spark, data_dir), as_of, Drift())
+    return jobs.refresh_and_forecast(_feed(spark, data_dir), _price_warehouse(spark, data_dir), as_of, "drift")

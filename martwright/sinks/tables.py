@@ -20,7 +20,7 @@ class DuplicateKeyError(ValueError):
 def create_table_if_absent(warehouse: Warehouse, table: str, schema: Schema) -> None:
     """Create an empty table; an existing one is left alone."""
     if not warehouse.exists(table):
-        with warehouse.load() as load:
+        with warehouse.load(f"create-{table}") as load:
             load.declare(table, schema)
 
 
@@ -31,7 +31,7 @@ def create_empty_like(warehouse: Warehouse, table: str, source: DataFrame) -> No
 
 def append_rows(warehouse: Warehouse, table: str, rows: DataFrame, oldest_first_by: str | None = None) -> int:
     """Add rows and return their number. Sorting files by a date lets later range scans skip row groups."""
-    with warehouse.load() as load:
+    with warehouse.load(f"append-{table}") as load:
         load.append(table, rows.sortWithinPartitions(oldest_first_by) if oldest_first_by else rows)
     return load.row_counts[table]
 
@@ -39,14 +39,14 @@ def append_rows(warehouse: Warehouse, table: str, rows: DataFrame, oldest_first_
 def full_refresh(warehouse: Warehouse, table: str, rows: DataFrame, schema: Schema) -> int:
     """Replace all rows of a table of a declared schema, creating it if absent, and return their number."""
     create_table_if_absent(warehouse, table, schema)
-    with warehouse.load() as load:
+    with warehouse.load(f"refresh-{table}") as load:
         load.replace(table, conform_columns(rows, schema))
     return load.row_counts[table]
 
 
 def materialize_table(warehouse: Warehouse, table: str, query: DataFrame) -> DataFrame:
     """Store a query's result under a name, replacing any old table, and return it as stored."""
-    with warehouse.load() as load:
+    with warehouse.load(f"materialize-{table}") as load:
         return load.replace(table, query)
 
 
@@ -57,7 +57,7 @@ def compact_table(warehouse: Warehouse, table: str) -> None:
 
 
 def publish_checked(
-    warehouse: Warehouse, table: str, query: DataFrame, primary_key: str | None = None, label: str = "load"
+    warehouse: Warehouse, table: str, query: DataFrame, primary_key: str | None = None, label: str | None = None
 ) -> DataFrame:
     """Build a table aside, check its key on the written rows, and only then swap it in.
 
@@ -65,7 +65,7 @@ def publish_checked(
     did not exist.
     """
     create_empty_like(warehouse, table, query)
-    with warehouse.load(label) as load:
+    with warehouse.load(label or f"publish-{table}") as load:
         candidate = load.replace(table, query)
         if primary_key is not None:
             verdict = check_primary_key(candidate, primary_key).first()

@@ -126,7 +126,7 @@ class Warehouse:
 
     def adopt(self, table: str, path: str, schema: Schema) -> None:
         """Start a table from existing Parquet files, which are neither copied nor ever changed."""
-        with self.load() as load:
+        with self.load(f"adopt-{table}") as load:
             load.declare(table, schema, adopted=path)
 
     @contextmanager

@@ -3,7 +3,6 @@ from datetime import date
 import pytest
 
 from martwright import schemas
-from martwright.forecasting.forecasters import Drift, Theta
 from martwright.jobs import prices
 from martwright.models.prices import series_gaps
 from martwright.plans import RUN_DATE, prices_sql
@@ -34,18 +33,18 @@ def test_a_refresh_reports_what_it_added_and_a_rerun_adds_nothing(feed, stocked,
 def test_a_night_that_is_stopped_at_every_stage_still_ends_in_the_same_tables(feed, stocked, awkward_dir, stopping):
     for stage in ("append", "retention", prices.MODELS, "price-forecast"):
         with stopping(stage):
-            prices.refresh_and_forecast(feed, stocked, RUN_DATE, Drift())
-    final = prices.refresh_and_forecast(feed, stocked, RUN_DATE, Drift())
+            prices.refresh_and_forecast(feed, stocked, RUN_DATE)
+    final = prices.refresh_and_forecast(feed, stocked, RUN_DATE)
     assert_matches_sql(final, awkward_dir, prices_sql.NIGHTLY_PRICES_AND_FORECAST)
 
 
 def test_forecasts_come_from_the_stored_models(stocked, awkward_dir):
     closes = stocked.read(prices.PRICES)
-    prices.train_price_models(closes, stocked, Theta())
+    prices.train_price_models(closes, stocked, "theta")
     skipped = rows_of(stocked.read("price_models_skipped"), "symbol", "status")
     assert skipped == [("S0", "too_short"), ("S1", "too_short"), ("S12", "repeated_date")]
     assert_matches_sql(stocked.read("price_models_metrics"), awkward_dir, prices_sql.FORECAST_EVALUATE_THETA)
-    prices.publish_price_forecast(closes.limit(0), stocked, Theta())
+    prices.publish_price_forecast(closes.limit(0), stocked)
     assert_matches_sql(stocked.read("price_forecasts"), awkward_dir, prices_sql.FORECAST_PREDICT_THETA)
 
 
