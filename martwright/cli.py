@@ -14,16 +14,29 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright import schemas
 from martwright.forecasting.forecasters import FORECASTERS
 from martwright.jobs import articles, catalog, prices, sessions
 from martwright.session import build_session
 from martwright.sinks.tables import compact_table, register_in_catalog
 from martwright.sinks.warehouse import Warehouse
-from martwright.sources.session_files import FILE_KINDS
+from martwright.sources.session_files import FILE_KINDS, stream_landing
 from martwright.sources.tables import read_table
+from martwright.streaming.runner import read_arrivals
+from martwright.streaming.sessions import count_sessions_hourly, load_session_files, track_session_times
+from martwright.streaming.tracks import watch_popularity
+from martwright.streaming.vectors import maintain_collection, serve_queries
 
 QUERY_MODULES = "catalog_loads catalog_marts checks cleaning histories prices search sessions streams".split()
 
+STREAMS = {
+    "hourly-sessions": (count_sessions_hourly, schemas.SESSION_TIMESTAMP),
+    "session-times": (track_session_times, schemas.SESSION_TIMESTAMP),
+    "popularity-changes": (watch_popularity, schemas.TRACKS),
+    "vector-upserts": (maintain_collection, schemas.VECTOR_REQUESTS),
+    "vector-queries": (serve_queries, schemas.VECTOR_REQUESTS),
+}
+
 OPTIONS = {
     "data": {"required": True, "help": "folder of the source tables"},
     "landing": {"required": True, "help": "folder of the delivered CSV files"},
@@ -33,6 +46,9 @@ OPTIONS = {
     "periods": {"type": int, "default": 7},
     "text": {"required": True, "help": "what to search for"},
     "k": {"type": int, "default": 5, "help": "how many hits to show"},
+    "stream": {"required": True, "choices": STREAMS},
+    "arrivals": {"required": True, "help": "folder in which the Parquet files arrive"},
+    "every": {"help": "keep running, with a batch this often (such as '1 minute'); by default stop when caught up"},
 }
 
 
@@ -94,6 +110,17 @@ def search_articles(warehouse: Warehouse, text: str, k: int) -> None:
     hits.orderBy("hit_rank").show(k, truncate=False)
 
 
+def stream_table(warehouse: Warehouse, stream: str, arrivals: str, every: str | None) -> None:
+    """Run a streaming job on the Parquet files that arrive in a folder."""
+    job, schema = STREAMS[stream]
+    job(read_arrivals(warehouse.spark, arrivals, schema), warehouse, every=every).awaitTermination()
+
+
+def stream_session_files(warehouse: Warehouse, landing: str, every: str | None) -> None:
+    """Load session files as they land, setting bad lines aside. Use this or ingest-sessions, not both."""
+    load_session_files(stream_landing(warehouse.spark, landing), warehouse, every).awaitTermination()
+
+
 def compact_tables(warehouse: Warehouse) -> None:
     """Rewrite every table that appends have scattered. No other job may be writing meanwhile."""
     for table in warehouse.tables():
@@ -112,6 +139,8 @@ JOBS = (
     publish_forecast,
     index_articles,
     search_articles,
+    stream_table,
+    stream_session_files,
     compact_tables,
 )
 

@@ -17,7 +17,7 @@ from martwright.session import cached
 from martwright.sinks.exports import write_csv
 from martwright.sinks.tables import materialize_table
 from martwright.sinks.warehouse import Warehouse
-from martwright.sources.csv_files import read_csv_inferred, read_csv_typed
+from martwright.sources.csv_files import count_lines, read_csv_inferred, read_csv_typed
 from martwright.vectors.encoders import Encoder, embed_text
 from martwright.vectors.search import Matching, vector_top_k
 from martwright.vectors.topics import TopicEncoder, learn_topics
@@ -31,16 +31,16 @@ PREPARED = "articles_prepared"
 
 
 def land_articles(articles: DataFrame, warehouse: Warehouse) -> str:
-    """Publish article records as CSV files, report their size, and return their folder."""
+    """Publish article records as CSV files and return their folder."""
     with warehouse.load(LANDED) as load:
         folder = load.folder(LANDED)
         load.row_counts[LANDED] = write_csv(articles, folder)
-    log.info("landed %d lines in %s", warehouse.spark.read.text(folder).count(), folder)
     return folder
 
 
 def preprocess_articles(csv_path: str, warehouse: Warehouse) -> DataFrame:
     """Read landed articles, give them ids and search text, publish them as CSV, and return them as read back."""
+    log.info("%d lines have landed in %s", count_lines(warehouse.spark, csv_path), csv_path)
     landed = read_csv_inferred(warehouse.spark, csv_path, text_columns=("url", "title", "subtitle", "topic"))
     with cached(conform_columns(landed, schemas.ARTICLES)) as articles, warehouse.load(PREPARED) as load:
         load.row_counts[PREPARED] = write_csv(prepare_articles(articles).drop("search_text"), load.folder(PREPARED))

@@ -70,8 +70,10 @@ def distinct_counts_by_day(
 
 
 def _ticks(ts: str) -> Column:
-    """Microseconds since the year 1, which fit ``_TIME_BITS`` unsigned bits."""
-    return F.timestamp_diff("MICROSECOND", instant(date.min), F.col(ts))
+    """Microseconds since the year 1, in ``_TIME_BITS`` bits. ``timestamp_diff`` would go through the session's zone."""
+    days = F.unix_date(F.col(ts).cast("date")).cast("bigint") + date(1970, 1, 1).toordinal()
+    minutes = (days * 24 + F.hour(ts)) * 60 + F.minute(ts)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("bigint")
 
 
 def _event(at: Column, turn: int, adds: int = 0, asks: int = 0) -> Column:

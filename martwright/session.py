@@ -7,7 +7,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import TypeVar
 from urllib.parse import urlparse
 
@@ -82,22 +82,20 @@ def written_out(df: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def overriding(spark: SparkSession, name: str, value: object) -> Iterator[None]:
-    """Change a session setting for the moment in which Spark reads it, and then put it back."""
-    with _OVERRIDE_LOCK:
-        before = spark.conf.get(name)
-        spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            spark.conf.set(name, before)
+def overriding(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the moment in which Spark reads them, and then put them back."""
+    with _OVERRIDE_LOCK, ExitStack() as restore:
+        for name, value in settings.items():
+            restore.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
+        yield
 
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors for the length of a block. Lost parts are recomputed."""
     # Unless its partitions may be coalesced, a small cached table ends up written as hundreds of tiny files.
-    with overriding(df.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", True):
+    with overriding(df.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": True}):
         df.persist()
     try:
         yield df

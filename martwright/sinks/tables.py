@@ -80,15 +80,21 @@ def materialize_view(query: DataFrame, name: str) -> DataFrame:
     return query.sparkSession.table(name)
 
 
+def _select_current_rows(warehouse: Warehouse, table: str) -> str:
+    """SQL for a table's rows. The empty first branch fixes the types, as a new table has no file to show them."""
+    schema = warehouse.schema(table)
+    typed = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
+    names = ", ".join(f"`{name}`" for name in schema.names)
+    selects = [f"SELECT {typed} WHERE false"]
+    for location in warehouse.locations(table):
+        if any(not name.startswith("_") for name in warehouse.files.names(location)):
+            selects.append(f"SELECT {names} FROM parquet.`{location}`")
+    return " UNION ALL ".join(selects)
+
+
 def register_in_catalog(warehouse: Warehouse, database: str) -> None:
     """Point a lasting catalog view at the current files of every table, for SQL clients and dashboards."""
-    spark = warehouse.spark
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)", {"database": database})
+    warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     for table in warehouse.tables():
-        columns = (f"CAST(NULL AS {field.dataType.simpleString()}) `{field.name}`" for field in warehouse.schema(table))
-        selects = [f"SELECT {', '.join(columns)} WHERE false"]
-        names = ", ".join(f"`{name}`" for name in warehouse.schema(table).names)
-        for location in warehouse.locations(table):
-            if any(not name.startswith("_") for name in warehouse.files.names(location)):
-                selects.append(f"SELECT {names} FROM parquet.`{location}`")
-        spark.sql(f"CREATE OR REPLACE VIEW {database}.`{table}` AS {' UNION ALL '.join(selects)}")
+        rows = _select_current_rows(warehouse, table)
+        warehouse.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{table}` AS {rows}")

@@ -28,3 +28,8 @@ def read_csv_inferred(spark: SparkSession, path: str, text_columns: Collection[s
     inferred = spark.read.csv(path, multiLine=True, inferSchema=True, **CSV_OPTIONS).schema
     fields = [StructField(field.name, StringType()) if field.name in text_columns else field for field in inferred]
     return read_csv_typed(spark, path, StructType(fields), multiline=True)
+
+
+def count_lines(spark: SparkSession, path: str) -> int:
+    """The lines in landed files, headers included: a first sign of whether a download is complete."""
+    return spark.read.text(path).count()

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from contextlib import nullcontext
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.operators.columns import Schema
-from martwright.session import SHUFFLE_PARTITIONS, overriding
+from martwright.session import overriding
 from martwright.sinks.warehouse import Load, Warehouse
 
 
@@ -30,14 +29,14 @@ def run_stream(
     name: str,
     apply: Callable[[DataFrame, Load], object],
     every: str | None = None,
-    state_partitions: int | None = None,
+    settings: Mapping[str, object] | None = None,
 ) -> StreamingQuery:
     """Let ``apply`` write each micro-batch's changes into a load of its own.
 
     All tables of a batch are published together under the batch's number, and a batch that Spark
     replays after a stop is recognised by that number. With ``every``, such as ``"1 minute"``, the
     query keeps running; without it, it takes in what has arrived and has ended when this returns.
-    ``state_partitions`` sizes the state of stateful operators, which Spark fixes at the first start.
+    ``settings`` are session settings for this stream alone.
     """
 
     def publish(batch: DataFrame, number: int) -> None:
@@ -51,8 +50,7 @@ def run_stream(
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     writer = stream.writeStream.foreachBatch(publish).trigger(**trigger)
-    spark = stream.sparkSession
-    with overriding(spark, SHUFFLE_PARTITIONS, state_partitions) if state_partitions else nullcontext():
+    with overriding(stream.sparkSession, settings or {}):
         query = writer.start(checkpointLocation=f"{warehouse.root}/_streams/{name}")
     if every is None:
         query.awaitTermination()

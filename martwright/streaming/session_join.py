@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martwright.models.sessions import SUMMARY_COLUMNS
 from martwright.operators.joins import hot_keys
-from martwright.session import run_together
+from martwright.session import SHUFFLE_PARTITIONS, run_together
 from martwright.sinks.tables import create_empty_like
 from martwright.sinks.warehouse import Warehouse
 from martwright.streaming.backfill import backfill
@@ -78,7 +78,12 @@ def join_sessions(
     pairs = left.join(right, matching).withColumnRenamed("left_session_id", "session_id")
     joined = pairs.select(*SUMMARY_COLUMNS, F.greatest("left_load_date", "right_load_date").alias("completed_on"))
     create_empty_like(warehouse, JOINED, joined)
-    return run_stream(joined, warehouse, JOINED, appending_to(JOINED), every, state_partitions)
+    settings = {
+        SHUFFLE_PARTITIONS: state_partitions or warehouse.spark.conf.get(SHUFFLE_PARTITIONS),
+        # An inner join emits nothing when only time passes, so old state can wait for the next real batch.
+        "spark.sql.streaming.noDataMicroBatches.enabled": False,
+    }
+    return run_stream(joined, warehouse, JOINED, appending_to(JOINED), every, settings)
 
 
 def backfill_session_join(channels: DataFrame, timestamps: DataFrame, warehouse: Warehouse) -> None:

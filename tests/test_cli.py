@@ -1,7 +1,7 @@
 import pytest
 
 from martwright import cli
-from martwright.plans import catalog_marts_sql, sessions_sql
+from martwright.plans import catalog_marts_sql, sessions_sql, streams_sql
 from martwright.sinks.exports import write_csv
 from martwright.sources.session_files import land_session_files
 from martwright.sources.tables import read_table
@@ -38,3 +38,9 @@ def test_articles_are_indexed_and_searched_in_separate_runs(spark, run, awkward_
     assert run("index-articles", "--landing", tmp_path / "articles") == 0
     assert run("search-articles", "--text", "ethics", "--k", 1) == 0
     assert "ethics, in AI" in capsys.readouterr().out
+
+
+def test_a_stream_stops_when_it_has_caught_up(spark, run, warehouse, awkward_dir, tmp_path):
+    read_table(spark, awkward_dir, "session_timestamp").write.parquet(str(tmp_path / "arrivals"))
+    assert run("stream-table", "--stream", "hourly-sessions", "--arrivals", tmp_path / "arrivals") == 0
+    assert_matches_sql(warehouse.read("session_hourly_counts"), awkward_dir, streams_sql.SESSION_HOURLY_COUNTS_STREAM)

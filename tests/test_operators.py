@@ -203,6 +203,12 @@ class TestHistories:
             expected[one[0]] += one[0] == other[0] and one[1] < other[2] and other[1] < one[2]
         assert dict(rows_of(histories.count_overlaps(frame(self.SCHEMA, *versions), "id"))) == expected
 
+    def test_an_hour_that_the_session_zone_skips_still_counts(self, frame, configure):
+        configure({"spark.sql.session.timeZone": "America/New_York"})
+        times = [datetime(2025, 3, 9, hour, minute) for hour, minute in ((1, 0), (2, 30), (3, 10), (4, 0))]
+        one_after_the_other = frame(self.SCHEMA, ("a", *times[:2]), ("a", *times[2:]))
+        assert rows_of(histories.count_overlaps(one_after_the_other, "id")) == [("a", 0)]
+
     def test_daily_counts_reach_over_many_months(self, frame, versions):
         numbered = [(f"{key}{place % 40}", start, end) for place, (key, start, end) in enumerate(versions)]
         expected = {}
