@@ -104,6 +104,12 @@ def index_articles(warehouse: Warehouse, landing: str) -> None:
     articles.index_articles(prepared, warehouse, articles.train_encoder(prepared, warehouse))
 
 
+def refresh_article_index(warehouse: Warehouse, landing: str) -> None:
+    """Bring the collection up to date with the stored encoder, encoding only new and changed articles."""
+    prepared = articles.preprocess_articles(landing, warehouse)
+    articles.refresh_article_index(prepared, warehouse, articles.stored_encoder(warehouse))
+
+
 def search_articles(warehouse: Warehouse, text: str, k: int) -> None:
     """Show the indexed articles that best match a text."""
     hits = articles.search_articles(warehouse.read(articles.COLLECTION), articles.stored_encoder(warehouse), text, k)
@@ -138,6 +144,7 @@ JOBS = (
     train_forecast,
     publish_forecast,
     index_articles,
+    refresh_article_index,
     search_articles,
     stream_table,
     stream_session_files,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from martwright import schemas
 from martwright.functions.nested import metadata_title, parse_metadata
 from martwright.functions.text import preview_text
-from martwright.jobs.vectors import build_vector_table
+from martwright.jobs.vectors import apply_upserts, build_vector_table
 from martwright.models.articles import prepare_articles
 from martwright.operators.columns import conform_columns
 from martwright.session import cached
@@ -77,6 +77,23 @@ def index_articles(
     return warehouse.read(collection)
 
 
+def refresh_article_index(
+    prepared: DataFrame, warehouse: Warehouse, encoder: Encoder, collection: str = COLLECTION
+) -> int:
+    """Encode and upsert only the articles that are new or whose text has changed, and return their number.
+
+    ``encoder`` must be the one that built the collection. Ids are places in the file, so if articles
+    were removed, or added anywhere but at its end, this raises ``ValueError``.
+    """
+    stored_text = metadata_title(F.col("metadata")).alias("search_text")
+    indexed = warehouse.read(collection).select(F.col("vector_id").alias("id"), "seq", stored_text)
+    if not indexed.join(prepared, ["id", "seq"], "left_anti").isEmpty():
+        raise ValueError(f"articles were removed or renumbered since {collection} was built; rebuild it")
+    with cached(article_vectors(prepared.join(indexed, ["id", "search_text"], "left_anti"), encoder)) as entries:
+        apply_upserts(warehouse, collection, entries)
+        return entries.count()
+
+
 def search_articles(
     entries: DataFrame, encoder: Encoder, text: str, k: int = 5, decimals: int | None = None
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.columns import stack
+from martwright.operators.joins import lookup_by_ids, without_ids
 from martwright.operators.ordering import dedup_keep_last
 
 DIMENSION = 384
@@ -33,9 +34,14 @@ def split_upserts(upserts: DataFrame, dim: int = DIMENSION) -> tuple[DataFrame,
 
 
 def upsert_vectors(existing: DataFrame, updates: DataFrame, key: str = "vector_id", order: str = "seq") -> DataFrame:
-    """Insert or replace whole entries by id. The greatest ``order`` wins, and an update wins a tie."""
-    both = stack([existing.withColumn("_is_update", F.lit(False)), updates.withColumn("_is_update", F.lit(True))])
-    return dedup_keep_last(both, [key], [order, "_is_update"]).drop("_is_update")
+    """Insert or replace whole entries by id. The greatest ``order`` wins, and an update wins a tie.
+
+    Only the entries that are written to are ranked, so a small batch does not shuffle the collection.
+    """
+    touched = lookup_by_ids(existing, updates, key).withColumn("_is_update", F.lit(False))
+    contest = stack([touched, updates.withColumn("_is_update", F.lit(True))])
+    winners = dedup_keep_last(contest, [key], [order, "_is_update"]).drop("_is_update")
+    return stack([without_ids(existing, updates, key), winners])
 
 
 def logged_upserts(requests: DataFrame) -> DataFrame:

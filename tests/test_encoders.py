@@ -4,9 +4,9 @@ import numpy as np
 import pytest
 
 from martwright.jobs import articles as jobs
-from martwright.models.articles import build_search_text
+from martwright.models.articles import build_search_text, prepare_articles
 from martwright.plans import search, search_sql
-from martwright.vectors.encoders import embed_text
+from martwright.vectors.encoders import HashingEncoder, embed_text
 from martwright.vectors.pretrained import PretrainedEncoder
 from tests.awkward import write_tables
 from tests.compare import assert_matches_sql, rows_of, run_sql
@@ -61,6 +61,18 @@ def test_the_collection_holds_every_article_once(request, spark, tables):
     assert_sound(np.array([row[2] for row in rows]).reshape(-1, 384), [row[1] for row in rows])
 
 
+def test_a_refresh_encodes_only_what_changed_and_ends_like_a_rebuild(frame, warehouse):
+    def prepared(*titles):
+        return prepare_articles(frame("seq bigint, title string, subtitle string", *[(*row, "") for row in titles]))
+
+    encoder, now = HashingEncoder(), prepared((1, "same"), (2, "edited"), (3, "new"))
+    jobs.index_articles(prepared((1, "same"), (2, "draft")), warehouse, encoder)
+    assert [jobs.refresh_article_index(now, warehouse, encoder) for _ in range(2)] == [2, 0]
+    assert rows_of(warehouse.read(jobs.COLLECTION)) == rows_of(jobs.index_articles(now, warehouse, encoder, "rebuilt"))
+    with pytest.raises(ValueError, match="rebuild"):
+        jobs.refresh_article_index(prepared((2, "edited"), (3, "new"), (4, "newer")), warehouse, encoder)
+
+
 def test_a_search_finds_relevant_articles(spark, large_dir):
     found = search.article_search(spark, large_dir).toPandas()
     hits = found.merge(prepared_articles(large_dir)).sort_values("hit_rank")
