@@ -81,15 +81,12 @@ def materialize_view(query: DataFrame, name: str) -> DataFrame:
 
 
 def _select_current_rows(warehouse: Warehouse, table: str) -> str:
-    """SQL for a table's rows. The empty first branch fixes the types, as a new table has no file to show them."""
+    """SQL for a table's rows. A new table has no file to take the types from, so they are spelt out."""
     schema = warehouse.schema(table)
     typed = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
     names = ", ".join(f"`{name}`" for name in schema.names)
-    selects = [f"SELECT {typed} WHERE false"]
-    for location in warehouse.locations(table):
-        if any(not name.startswith("_") for name in warehouse.files.names(location)):
-            selects.append(f"SELECT {names} FROM parquet.`{location}`")
-    return " UNION ALL ".join(selects)
+    stored = [f"SELECT {names} FROM parquet.`{location}`" for location in warehouse.locations(table)]
+    return " UNION ALL ".join(stored) or f"SELECT {typed} WHERE false"
 
 
 def register_in_catalog(warehouse: Warehouse, database: str) -> None:

@@ -111,9 +111,10 @@ class Warehouse:
         return StructType.fromJson(self._description(self.folder(table))["schema"])
 
     def locations(self, table: str) -> list[str]:
-        """Where a table's rows lie: its folders, the first of which may stand for adopted files."""
-        first, *appended = self.folders(table)
-        return [self._description(first)["adopted"] or first, *appended]
+        """Where a table's rows lie: in its folders, unless the first only declares it or names adopted files."""
+        folders = self.folders(table)
+        elsewhere = self._description(folders[0])["rows_at"]
+        return folders if elsewhere is None else [*elsewhere, *folders[1:]]
 
     def read(self, table: str, if_absent: Schema | None = None) -> DataFrame:
         """The table's rows as of now; later loads do not change them.
@@ -122,12 +123,13 @@ class Warehouse:
         """
         if if_absent is not None and not self.exists(table):
             return empty_table(self.spark, if_absent)
-        return self.spark.read.schema(self.schema(table)).parquet(*self.locations(table))
+        schema, locations = self.schema(table), self.locations(table)
+        return self.spark.read.schema(schema).parquet(*locations) if locations else empty_table(self.spark, schema)
 
     def adopt(self, table: str, path: str, schema: Schema) -> None:
         """Start a table from existing Parquet files, which are neither copied nor ever changed."""
         with self.load(f"adopt-{table}") as load:
-            load.declare(table, schema, adopted=path)
+            load.declare(table, schema, rows_at=[path])
 
     @contextmanager
     def load(self, label: str = "load") -> Iterator[Load]:
@@ -152,16 +154,19 @@ class Load:
         """This load's folder under a name. Files of any format written there are published with it."""
         return f"{self.warehouse.root}/{name}/{self.id}.{change}"
 
-    def declare(self, table: str, schema: Schema, change: str = "replace", adopted: str | None = None) -> None:
-        """Record a table's schema, which is all that an empty table consists of."""
-        description = json.dumps({"schema": as_struct(schema).jsonValue(), "adopted": adopted})
-        self.warehouse.files.write(f"{self.folder(table, change)}/{_DESCRIPTION}", description)
+    def _describe(self, folder: str, schema: Schema, rows_at: Sequence[str] | None = None) -> None:
+        description = json.dumps({"schema": as_struct(schema).jsonValue(), "rows_at": rows_at})
+        self.warehouse.files.write(f"{folder}/{_DESCRIPTION}", description)
+
+    def declare(self, table: str, schema: Schema, rows_at: Sequence[str] = ()) -> None:
+        """Start a table afresh without writing rows: empty, or from Parquet files that lie elsewhere."""
+        self._describe(self.folder(table), schema, rows_at)
 
     def _write(self, table: str, rows: DataFrame, change: str, partition_by: Sequence[str] = ()) -> DataFrame:
         folder = self.folder(table, change)
         counted, counter = counting(rows)
         counted.write.partitionBy(*partition_by).parquet(folder)
-        self.declare(table, rows.schema, change)
+        self._describe(folder, rows.schema)
         self.row_counts[table] = counter.get["rows"]
         return self.warehouse.spark.read.schema(rows.schema).parquet(folder)
 
