@@ -38,6 +38,9 @@ def run_stream(
     query keeps running; without it, it takes in what has arrived and has ended when this returns.
     ``settings`` are session settings for this stream alone.
     """
+    progress = f"{warehouse.root}/_streams/{name}"
+    if f"{name}-batch-0" in warehouse.labels() and not warehouse.files.names(progress):
+        raise RuntimeError(f"{progress} is gone; new batches would be mistaken for replays and skipped")
 
     def publish(batch: DataFrame, number: int) -> None:
         label = f"{name}-batch-{number}"
@@ -51,7 +54,7 @@ def run_stream(
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     writer = stream.writeStream.foreachBatch(publish).trigger(**trigger)
     with overriding(stream.sparkSession, settings or {}):
-        query = writer.start(checkpointLocation=f"{warehouse.root}/_streams/{name}")
+        query = writer.start(checkpointLocation=progress)
     if every is None:
         query.awaitTermination()
     return query

@@ -106,3 +106,10 @@ def test_a_job_can_keep_running(arriving, warehouse, awkward_dir):
     finally:
         query.stop()
     assert_matches_sql(vectors.live_collection(warehouse).read(), awkward_dir, streams_sql.VECTOR_UPSERT_STREAM)
+
+
+def test_a_stream_does_not_start_over_on_tables_whose_checkpoint_is_gone(arriving, warehouse):
+    with warehouse.load(f"{sessions.HOURLY_COUNTS}-batch-0"):
+        pass
+    with pytest.raises(RuntimeError, match="is gone"):
+        sessions.count_sessions_hourly(arriving("session_timestamp", "load_date"), warehouse)
