@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.nested import computed_once
+
 WHITE_SPACE = r"\x20\x09-\x0D"
 
 
@@ -28,11 +29,6 @@ def total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once per row, however often ``body`` uses it and even inside other lambdas."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def constant(value: object, data_type: str) -> Column:
     """A nested literal, sent to the JVM in one piece instead of element by element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
@@ -54,7 +50,7 @@ def with_fields(df: DataFrame, struct: Column) -> DataFrame:
     filter and projection that uses one of the fields.
     """
     name = unused_name(df, "fields")
-    computed = df.select("*", F.explode(F.array(struct)).alias(name))
+    computed = df.select("*", computed_once(struct).alias(name))
     fields = computed.schema[name].dataType.names
     return computed.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 

@@ -125,6 +125,10 @@ class _BlockReader(HTMLParser):
             self.parts.append(data)
             self.linked_words += len(data.split()) if self.link_depth else 0
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Browsers read ``<![...]>`` as a comment, whereas the base class fails on keywords that it does not know."""
+        return self.parse_bogus_comment(i)
+
     def end_block(self) -> None:
         if words := "".join(self.parts).split():
             density = min(self.linked_words / len(words), 1.0)

@@ -17,7 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.columns import bounded_sample, constant, let, total, uniform, unused_name, with_fields, words_of
+from martwright.functions.nested import let
+from martwright.llm.columns import bounded_sample, constant, total, uniform, unused_name, with_fields, words_of
 from martwright.session import written_out
 
 MAX_DOMAINS = 256

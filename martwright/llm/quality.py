@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.llm.columns import WHITE_SPACE, let, total, unused_name, with_fields, words_of
+from martwright.functions.nested import let
+from martwright.llm.columns import WHITE_SPACE, total, unused_name, with_fields, words_of
 from martwright.operators.joins import broadcast_if_small, join_per_key
 from martwright.session import written_out
 

@@ -133,7 +133,8 @@ def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of secrets by kind, a digest of the spans of known forms, and all spans."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    samples = starter_labels.labelled_strings(spark).union(written_out(starter_labels.ordinary_strings(docs)))
+    samples = starter_labels.labelled_strings(spark, dictionary_of(BytePairCodec.from_file()))
+    samples = samples.union(written_out(starter_labels.ordinary_strings(docs)))
     scanned = scan_secrets(docs, train_secret_scanner(samples))
 
     def count(kind: str) -> Column:

@@ -6,6 +6,7 @@ Every example is made up: composed by a seeded rule from the word lists below.
 from __future__ import annotations
 
 import string
+from collections.abc import Collection
 from random import Random
 
 import pyarrow as pa
@@ -138,10 +139,10 @@ def labelled_pages(spark: SparkSession, rows: int = 240, seed: int = 0) -> DataF
     return _table(spark, [_page(random) for _ in range(rows)])
 
 
-def _identifier(random: Random) -> str:
+def _identifier(random: Random, dictionary: list[str]) -> str:
     if random.random() < 0.1:
         return random.choice(["", "-", "/"]).join(f"{random.randrange(10**size):0{size}}" for size in (8, 4, 4))
-    words = random.sample(CODE_WORDS, random.randint(2, 4))
+    words = [random.choice(CODE_WORDS if random.random() < 0.25 else dictionary) for _ in range(random.randint(2, 4))]
     if random.random() < 0.25:
         number = random.choice([f"v{random.randrange(10)}", random.randrange(300), random.randint(1990, 2030)])
         words.insert(random.randint(1, len(words)), str(number))
@@ -150,12 +151,13 @@ def _identifier(random: Random) -> str:
     return random.choice([*styles, *(separator.join(words) for separator in ("", "_", "-", "/"))])
 
 
-def labelled_strings(spark: SparkSession, rows: int = 8000, seed: int = 0) -> DataFrame:
-    """``sample`` and ``is_random``: random keys in the usual alphabets, and identifiers in the usual styles."""
-    random = Random(seed)
+def labelled_strings(spark: SparkSession, dictionary: Collection[str], rows: int = 16_000, seed: int = 0) -> DataFrame:
+    """``sample`` and ``is_random``: keys in the usual alphabets, and identifiers made of a dictionary's words."""
+    random, words = Random(seed), sorted(filter(str.isascii, dictionary)) or CODE_WORDS
     keys = ("".join(random.choices(random.choice(KEY_ALPHABETS), k=random.randint(16, 48))) for _ in range(rows // 2))
     samples = [{"sample": key, "is_random": True} for key in keys]
-    return _table(spark, samples + [{"sample": _identifier(random), "is_random": False} for _ in range(rows // 2)])
+    samples += [{"sample": _identifier(random, words), "is_random": False} for _ in range(rows // 2)]
+    return _table(spark, samples)
 
 
 def ordinary_strings(

@@ -14,8 +14,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright.functions.nested import let
 from martwright.llm import entities
-from martwright.llm.columns import constant, let, total, unused_name, with_fields
+from martwright.llm.columns import constant, total, unused_name, with_fields
 from martwright.operators.joins import join_per_key
 from martwright.session import written_out
 
