@@ -53,19 +53,24 @@ def _is_content(block: Column, tree: Split | bool) -> Column:
     return F.when(block[tree.feature] <= tree.threshold, at_most).otherwise(above)
 
 
-def train_block_tree(labelled: DataFrame, max_labelled: int = 1000, max_depth: int = 7) -> Split | bool:
-    """Fit the tree on at most ``max_labelled`` distinct pages, given as ``html`` and their true ``main_text``."""
+def train_block_tree(labelled: DataFrame, max_labelled: int = 1000, max_depth: int = 7) -> Split:
+    """Fit the tree on at most ``max_labelled`` distinct pages, given as ``html`` and their true ``main_text``.
+
+    The root is fixed: what a page itself marks as boilerplate is never content, however much it reads like it.
+    """
     pages = bounded_sample(labelled.select("html", "main_text").dropna(), max_labelled)
     blocks = pages.select(F.split("main_text", SEPARATOR).alias("content"), F.inline(_blocks("html")))
-    examples = blocks.select(*FEATURES, F.array_contains("content", F.col("text")).cast("double").alias("label"))
+    label = F.array_contains("content", F.col("text")).cast("double").alias("label")
+    examples = blocks.where(F.col("markup") >= 0).select(*FEATURES, label)
     learner = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=3, seed=0)
     with cached(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples)) as table:
         if table.isEmpty():
             raise ValueError("no labelled page has any text")
-        return _read_tree(iter(learner.fit(table).toDebugString.splitlines()[1:]))
+        description = learner.fit(table).toDebugString
+    return Split("markup", -1.0, False, _read_tree(iter(description.splitlines()[1:])))
 
 
-def extract_main_text(pages: DataFrame, tree: Split | bool, html: str = "html", text: str = "text") -> DataFrame:
+def extract_main_text(pages: DataFrame, tree: Split, html: str = "html", text: str = "text") -> DataFrame:
     """Add ``text``: the blocks of the whole page that the tree takes for content, in order, an empty line apart.
 
     Character references are decoded, and white space within a block, line breaks included, becomes one
