@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml.classification import DecisionTreeClassifier
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from martwright.llm.batches import by_slices
 from martwright.llm.columns import bounded_sample, whole_text
 from martwright.llm.html_blocks import BLOCKS_TYPE, FEATURES, text_blocks
-from martwright.session import cached
+from martwright.session import cached, run_together
 
 SEPARATOR = "\n\n"
 
@@ -46,6 +47,14 @@ def _read_tree(lines: Iterator[str]) -> Split | bool:
     return Split(FEATURES[int(test[1])], float(test[2]), at_most, above)
 
 
+def _fit(examples: DataFrame, max_depth: int) -> Split | bool:
+    """Without examples there is no reason to drop anything."""
+    if examples.isEmpty():
+        return True
+    model = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=3, seed=0).fit(examples)
+    return _read_tree(iter(model.toDebugString.splitlines()[1:]))
+
+
 def _is_content(block: Column, tree: Split | bool) -> Column:
     if isinstance(tree, bool):
         return F.lit(tree)
@@ -56,18 +65,16 @@ def _is_content(block: Column, tree: Split | bool) -> Column:
 def train_block_tree(labelled: DataFrame, max_labelled: int = 1000, max_depth: int = 7) -> Split:
     """Fit the tree on at most ``max_labelled`` distinct pages, given as ``html`` and their true ``main_text``.
 
-    The root is fixed: what a page itself marks as boilerplate is never content, however much it reads like it.
+    The tree always asks about ``markup`` first. What a page itself marks as boilerplate is never content, and
+    the branches for marked content and for pages that mark nothing are learned apart.
     """
     pages = bounded_sample(labelled.select("html", "main_text").dropna(), max_labelled)
     blocks = pages.select(F.split("main_text", SEPARATOR).alias("content"), F.inline(_blocks("html")))
     label = F.array_contains("content", F.col("text")).cast("double").alias("label")
-    examples = blocks.where(F.col("markup") >= 0).select(*FEATURES, label)
-    learner = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=3, seed=0)
-    with cached(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples)) as table:
-        if table.isEmpty():
-            raise ValueError("no labelled page has any text")
-        description = learner.fit(table).toDebugString
-    return Split("markup", -1.0, False, _read_tree(iter(description.splitlines()[1:])))
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    with cached(assembler.transform(blocks.select(*FEATURES, label))) as examples:
+        branches = [partial(_fit, examples.where(F.col("markup") == value), max_depth) for value in (0, 1)]
+        return Split("markup", -1.0, False, Split("markup", 0.0, *run_together(labelled.sparkSession, branches)))
 
 
 def extract_main_text(pages: DataFrame, tree: Split, html: str = "html", text: str = "text") -> DataFrame:
