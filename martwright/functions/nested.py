@@ -2,21 +2,34 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Every document up to this size is within the limits of Spark's JSON parser.
+_SURELY_READABLE_BYTES = 16_000_000
+_END_MARK = uuid.uuid4().hex
+
 
 def json_at(document: Column, path: str, schema: str) -> Column:
     """Read the value at ``path`` (such as ``.albums.items``) of a JSON text with a declared schema.
 
     The result is null if the text is not valid JSON from end to end, or lacks such a value. A list
     entry of the wrong shape becomes null on its own, where ``from_json`` would lose the whole list.
+    A text that may have been refused only for its size fails the job instead of passing for invalid.
     """
-    # The parser stops after the first value; enclosing the text turns trailing junk into an error.
-    enclosed = F.concat(F.lit('[{"body":'), document, F.lit("}]"))
-    return F.try_variant_get(F.try_parse_json(enclosed), f"$[0].body{path}", schema)
+    # The parser stops after one value. It reaches a mark that no text can know only if the text is exactly one.
+    enclosed = F.try_parse_json(F.concat(F.lit("["), document, F.lit(f',"{_END_MARK}"]')))
+    too_large = F.raise_error(f"a JSON document of more than {_SURELY_READABLE_BYTES} bytes could not be read")
+
+    def read(parsed: Column) -> Column:
+        is_whole = F.try_variant_get(parsed, "$[1]", "string") == _END_MARK
+        value = F.when(is_whole, F.try_variant_get(parsed, f"$[0]{path}", schema))
+        return value.when(F.octet_length(document) > _SURELY_READABLE_BYTES, too_large)
+
+    return let(enclosed, read)
 
 
 def parse_metadata(metadata: Column) -> Column:

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+_REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -23,8 +25,7 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next operator a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A JSON object that repeats a key keeps the last value instead of being unreadable.
-    "spark.sql.variant.allowDuplicateKeys": "true",
+    _REPEATED_JSON_KEYS: "true",
     # A job of many steps outgrows the default cache of 100 generated classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -42,6 +43,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def allow_repeated_json_keys(spark: SparkSession) -> None:
+    """Let a JSON object that repeats a key keep the last value. Results depend on this, so any session gets it."""
+    spark.conf.set(_REPEATED_JSON_KEYS, "true")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

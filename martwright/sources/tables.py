@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.schemas import SOURCE_TABLES
+from martwright.session import allow_repeated_json_keys
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -14,6 +15,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a source table with its declared schema."""
+    allow_repeated_json_keys(spark)
     return spark.read.schema(SOURCE_TABLES[name]).parquet(table_path(data_dir, name))
 
 
