@@ -42,7 +42,9 @@ def preprocess_articles(csv_path: str, warehouse: Warehouse) -> DataFrame:
     """Read landed articles, give them ids and search text, publish them as CSV, and return them as read back."""
     log.info("%d lines have landed in %s", count_lines(warehouse.spark, csv_path), csv_path)
     landed = read_csv_inferred(warehouse.spark, csv_path, text_columns=("url", "title", "subtitle", "topic"))
-    with cached(conform_columns(landed, schemas.ARTICLES)) as articles, warehouse.load(PREPARED) as load:
+    # Quoted line breaks make one task read a whole file, so its rows are dealt out before anything else is done.
+    spread = conform_columns(landed, schemas.ARTICLES).hint("rebalance", "seq")
+    with cached(spread) as articles, warehouse.load(PREPARED) as load:
         load.row_counts[PREPARED] = write_csv(prepare_articles(articles).drop("search_text"), load.folder(PREPARED))
     schema = f"id string, {schemas.ARTICLES}, metadata string"
     stored = read_csv_typed(warehouse.spark, warehouse.folder(PREPARED), schema, multiline=True)
@@ -73,7 +75,7 @@ def index_articles(
 ) -> DataFrame:
     """Rebuild a collection from prepared articles, and return it as stored."""
     with cached(article_vectors(prepared, encoder)) as entries:
-        build_vector_table(warehouse, collection, entries, encoder.dim)
+        build_vector_table(warehouse, collection, entries, encoder.dim, unique_ids=True)
     return warehouse.read(collection)
 
 
@@ -108,6 +110,7 @@ def article_search(
     csv_path: str, warehouse: Warehouse, text: str, k: int = 5, encoder: Encoder | None = None
 ) -> DataFrame:
     """The whole job: prepare and index all articles, then answer a query. Without an encoder, one is learned."""
-    prepared = preprocess_articles(csv_path, warehouse)
-    encoder = encoder or train_encoder(prepared, warehouse)
-    return search_articles(index_articles(prepared, warehouse, encoder), encoder, text, k)
+    with cached(preprocess_articles(csv_path, warehouse).select("id", "seq", "metadata", "search_text")) as prepared:
+        encoder = encoder or train_encoder(prepared, warehouse)
+        entries = index_articles(prepared, warehouse, encoder)
+    return search_articles(entries, encoder, text, k)

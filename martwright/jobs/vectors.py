@@ -2,23 +2,40 @@
 
 from __future__ import annotations
 
-from dataclasses import fields
+from dataclasses import fields, replace
 
 from pyspark.sql import DataFrame
 
 from martwright.operators.columns import empty_table
+from martwright.operators.joins import without_ids
+from martwright.operators.ordering import dedup_keep_last
 from martwright.session import cached
 from martwright.sinks.warehouse import Warehouse
 from martwright.vectors.cells import fit_cells
-from martwright.vectors.collection import COLLECTION_SCHEMA, DIMENSION, split_upserts, upsert_vectors
-from martwright.vectors.index import VectorIndex, build_index
+from martwright.vectors.collection import (
+    COLLECTION_SCHEMA,
+    DIMENSION,
+    idle_deletions,
+    split_changes,
+    split_upserts,
+    upsert_vectors,
+)
+from martwright.vectors.index import VectorIndex, build_index, updated_index
 
 
-def _merge(warehouse: Warehouse, name: str, existing: DataFrame, upserts: DataFrame, dim: int) -> dict[str, int]:
-    accepted, refused = split_upserts(upserts, dim)
-    merged = upsert_vectors(existing, accepted).withMetadata("embedding", {"dimension": dim})
-    with warehouse.load(name) as load:
-        load.write_all({name: merged, f"{name}_refused": refused})
+def _collection_tables(name: str, entries: DataFrame, refused: DataFrame, dim: int) -> dict[str, DataFrame]:
+    return {name: entries.withMetadata("embedding", {"dimension": dim}), f"{name}_refused": refused}
+
+
+def _index_tables(name: str, index: VectorIndex) -> dict[str, DataFrame]:
+    """Entries are stored in the order of their leaves, so that a search reads little more than those it probes."""
+    ordered = replace(index, entries=index.entries.orderBy("group", "entry"))
+    return {f"{name}_index_{part.name}": getattr(ordered, part.name) for part in fields(VectorIndex)}
+
+
+def _publish(warehouse: Warehouse, label: str, tables: dict[str, DataFrame]) -> dict[str, int]:
+    with warehouse.load(label) as load:
+        load.write_all(tables)
     return load.row_counts
 
 
@@ -35,12 +52,21 @@ def apply_upserts(warehouse: Warehouse, name: str, upserts: DataFrame) -> dict[s
     Upserts without an id, or whose vector does not fit the collection, are listed in ``<name>_refused``.
     """
     dim = warehouse.schema(name)["embedding"].metadata["dimension"]
-    return _merge(warehouse, name, warehouse.read(name), upserts, dim)
+    accepted, refused = split_upserts(upserts, dim)
+    merged = upsert_vectors(warehouse.read(name), accepted)
+    return _publish(warehouse, name, _collection_tables(name, merged, refused, dim))
 
 
-def build_vector_table(warehouse: Warehouse, name: str, upserts: DataFrame, dim: int = DIMENSION) -> dict[str, int]:
-    """Drop a collection, create it anew and fill it, in one step, so that searches never find it empty."""
-    return _merge(warehouse, name, empty_table(warehouse.spark, COLLECTION_SCHEMA), upserts, dim)
+def build_vector_table(
+    warehouse: Warehouse, name: str, upserts: DataFrame, dim: int = DIMENSION, unique_ids: bool = False
+) -> dict[str, int]:
+    """Drop a collection, create it anew and fill it, in one step, so that searches never find it empty.
+
+    ``unique_ids`` promises that no id is written twice, which saves shuffling the vectors.
+    """
+    accepted, refused = split_upserts(upserts, dim)
+    entries = accepted if unique_ids else dedup_keep_last(accepted, ["vector_id"], ["seq"])
+    return _publish(warehouse, name, _collection_tables(name, entries, refused, dim))
 
 
 def publish_cells(warehouse: Warehouse, name: str, collection: DataFrame, k: int = 16) -> DataFrame:
@@ -53,11 +79,27 @@ def publish_cells(warehouse: Warehouse, name: str, collection: DataFrame, k: int
 
 def publish_index(warehouse: Warehouse, name: str, collection: DataFrame) -> None:
     """Build and store the search index of a collection."""
-    with cached(collection), warehouse.load(f"{name}-index") as load:
-        index = build_index(collection)
-        load.write_all({f"{name}_index_{part.name}": getattr(index, part.name) for part in fields(VectorIndex)})
+    with cached(collection):
+        _publish(warehouse, f"{name}-index", _index_tables(name, build_index(collection)))
 
 
 def stored_index(warehouse: Warehouse, name: str) -> VectorIndex:
     """The index that ``publish_index`` stored."""
     return VectorIndex(*[warehouse.read(f"{name}_index_{part.name}") for part in fields(VectorIndex)])
+
+
+def apply_changes(warehouse: Warehouse, name: str, changes: DataFrame) -> dict[str, int]:
+    """Apply a log of deletions and upserts to a stored collection and its index; return the rows written per table.
+
+    Each id's last change decides, so applying a log again changes no entry. Collection and index change in
+    one step. ``<name>_refused`` lists the changes that could not apply, and ``<name>_idle_deletions`` those
+    that found no entry.
+    """
+    dim, existing = warehouse.schema(name)["embedding"].metadata["dimension"], warehouse.read(name)
+    applied, refused = split_changes(changes, dim)
+    with cached(dedup_keep_last(applied, ["vector_id"], ["seq"])) as last:
+        written = last.where("NOT is_deletion").select(existing.columns)
+        tables = _collection_tables(name, without_ids(existing, last, "vector_id").union(written), refused, dim)
+        tables |= _index_tables(name, updated_index(stored_index(warehouse, name), removed=last, added=written))
+        tables[f"{name}_idle_deletions"] = idle_deletions(existing, applied)
+        return _publish(warehouse, f"{name}-changes", tables)

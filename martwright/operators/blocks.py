@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from martwright.operators.columns import Schema
 from martwright.operators.joins import broadcast_if_small, join_per_key
 
 
@@ -15,9 +16,9 @@ def meet_in_blocks(
     left: DataFrame,
     right: DataFrame,
     key: str,
-    ids: tuple[str, str],
+    ids: tuple[Column | str, Column | str],
     compare: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
+    schema: Schema,
     block_size: int = 2048,
     weight: Column | None = None,
 ) -> DataFrame:
@@ -35,7 +36,7 @@ def meet_in_blocks(
 
     grid = broadcast_if_small(blocks(left, "_left").join(blocks(right, "_right"), key))
 
-    def dealt(side: DataFrame, row_id: str, own: str, other: str) -> GroupedData:
+    def dealt(side: DataFrame, row_id: Column | str, own: str, other: str) -> GroupedData:
         placed = join_per_key(side, grid, [key]).select(
             *(F.col(name).alias(name) for name in side.columns),
             F.pmod(F.xxhash64(row_id), F.col(own)).alias(own),

@@ -16,7 +16,7 @@ from martwright.sources.tables import read_table
 from martwright.vectors import search
 from martwright.vectors.collection import final_collection, logged_queries, logged_upserts
 from martwright.vectors.encoders import HashingEncoder, embed_text
-from martwright.vectors.index import VectorIndex, related_entries, search_index
+from martwright.vectors.index import VectorIndex, related_entries, search_index, with_index_state
 from martwright.vectors.pretrained import PretrainedEncoder
 
 # The question that the weekly job asks to see that the new collection answers.
@@ -145,3 +145,12 @@ def vector_top_k_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def related_vectors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five related posts for every entry of the collection, found through the index."""
     return related_entries(_indexed_posts(spark, data_dir))
+
+
+def vector_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the collection and its index, apply the log of deletions and later upserts to both, and return them."""
+    warehouse = Warehouse.scratch(spark)
+    vector_jobs.build_vector_table(warehouse, POSTS, logged_upserts(_requests(spark, data_dir)))
+    vector_jobs.publish_index(warehouse, POSTS, warehouse.read(POSTS))
+    vector_jobs.apply_changes(warehouse, POSTS, read_table(spark, data_dir, "vector_changes"))
+    return with_index_state(warehouse.read(POSTS), vector_jobs.stored_index(warehouse, POSTS))

@@ -67,3 +67,11 @@ VECTOR_TOP_K = f"""
 SELECT query_seq, {HIT_RANK} AS hit_rank, vector_id, {SCORE} AS score, title[:50] || '...' AS preview
 FROM ({VALID_QUERIES}), ({UPSERT_VECTORS}) QUALIFY hit_rank <= 5
 """
+
+VECTOR_DELETES = f"""
+WITH last AS (
+    SELECT * FROM vector_changes WHERE vector_id IS NOT NULL AND (op = 'delete' OR op = 'upsert' AND {_VALID})
+    QUALIFY seq = max(seq) OVER (PARTITION BY vector_id))
+SELECT *, true AS indexed FROM ({POST_COLLECTION_REBUILD}) ANTI JOIN last USING (vector_id)
+UNION ALL SELECT vector_id, seq, embedding, metadata, true FROM last WHERE op = 'upsert'
+"""

@@ -60,4 +60,5 @@ SOURCE_TABLES = {
     "price_feed": PRICE_FEED,
     "articles": ARTICLES,
     "vector_requests": VECTOR_REQUESTS,
+    "vector_changes": VECTOR_REQUESTS,
 }

@@ -13,7 +13,9 @@ from martwright.vectors.kernels import as_lists, as_matrix, seed_centres, square
 from martwright.vectors.sums import sum_over_batches
 
 MAX_CELLS = 256
-SEED_ROWS = 1_024
+
+_SEEDING_ROUNDS = 2
+_OVERSAMPLING = 6
 
 
 @dataclass(frozen=True)
@@ -66,28 +68,37 @@ def _farthest(vectors: DataFrame, anchors: np.ndarray, count: int) -> np.ndarray
     return as_matrix(found["embedding"]) if found.num_rows else anchors[:0]
 
 
-def _seed_sample(vectors: DataFrame) -> pa.Table:
-    """At most ``SEED_ROWS`` distinct vectors, those with the lowest hashes. Few more than that leave the scan."""
-    share = F.col("digest") / 2.0**64 + 0.5
-    distinct, lowest = vectors.agg(F.approx_count_distinct("digest"), F.min(share)).first()
-    low = vectors.where(share <= (lowest or 0) + 2 * SEED_ROWS / max(distinct, 1))
-    return low.dropDuplicates(["digest"]).orderBy("digest").limit(SEED_ROWS).toArrow()
+def _seeds(vectors: DataFrame, first: np.ndarray, k: int) -> np.ndarray:
+    """Up to ``k`` starting points by k-means|| (Bahmani et al., 2012).
+
+    In each round every vector becomes a candidate with a chance in proportion to its squared distance from
+    the candidates so far. The candidates are then clustered, each weighing as much as the vectors nearest to it.
+    """
+    candidates, expected = first, _OVERSAMPLING * k
+    for number in range(_SEEDING_ROUNDS):
+        cost = _tally(vectors, candidates)[1].sum()
+        draw = F.xxhash64("digest", F.lit(number)) / 2.0**64 + 0.5
+        drawn = Cells(candidates, candidates).assign(vectors).where(draw * cost < expected * F.col("distance") ** 2)
+        found = drawn.dropDuplicates(["digest"]).orderBy("digest").limit(2 * expected).toArrow()
+        candidates = np.vstack([candidates, as_matrix(found["embedding"])]) if found.num_rows else candidates
+    weights = _tally(vectors, candidates)[0]
+    return seed_centres(candidates[weights > 0], weights[weights > 0], k)
 
 
 def fit_cells(collection: DataFrame, k: int = 16, tolerance: float = 0.002, max_passes: int = 200) -> Cells:
     """Refine ``k`` cells over the whole collection until reassigning would gain less than ``tolerance``.
 
-    The gain is a share of the summed squared distances. The starting points come from the vectors with
-    the lowest hashes, so the result does not depend on how the rows are partitioned. There are fewer
-    cells only if there are fewer distinct vectors. Cache or store the collection first.
+    The gain is a share of the summed squared distances. Every random draw is a hash of the vector, so
+    the result does not depend on how the rows are partitioned. There are fewer cells only if there are
+    fewer distinct vectors. Cache or store the collection first.
     """
     if not 0 < k <= MAX_CELLS:
         raise ValueError(f"the number of cells must be from 1 to {MAX_CELLS}, not {k}")
     vectors = collection.select("embedding", F.xxhash64("embedding").alias("digest"))
-    sample = _seed_sample(vectors)
-    if not sample.num_rows:
+    first = vectors.orderBy("digest").limit(1).toArrow()
+    if not first.num_rows:
         return Cells(np.empty((0, 0)), np.empty((0, 0)))
-    anchors, cells, spread = seed_centres(as_matrix(sample["embedding"]), k), None, np.inf
+    anchors, cells, spread = _seeds(vectors, as_matrix(first["embedding"]), k), None, np.inf
     for _ in range(max_passes):
         if len(anchors) < k:
             anchors = np.vstack([anchors, _farthest(vectors, anchors, k - len(anchors))])

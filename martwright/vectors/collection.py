@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.columns import stack
 from martwright.operators.joins import lookup_by_ids, without_ids
-from martwright.operators.ordering import dedup_keep_last
+from martwright.operators.ordering import dedup_keep_last, next_in_group
 
 DIMENSION = 384
 COLLECTION_SCHEMA = "vector_id string, seq bigint, embedding array<float>, metadata string"
@@ -44,6 +44,25 @@ def upsert_vectors(existing: DataFrame, updates: DataFrame, key: str = "vector_i
     return stack([without_ids(existing, updates, key), winners])
 
 
+def split_changes(changes: DataFrame, dim: int = DIMENSION) -> tuple[DataFrame, DataFrame]:
+    """Split a log into the deletions and upserts that apply, and the ``seq``, id and ``fault`` of the rest."""
+    upserts, refused = split_upserts(logged_upserts(changes), dim)
+    others = changes.where(~F.col("op").eqNullSafe("upsert"))
+    fault = F.when(~F.col("op").eqNullSafe("delete"), "unknown_op").when(F.isnull("vector_id"), "no_id")
+    deletions = others.where(fault.isNull()).select("vector_id", "seq", F.lit(True).alias("is_deletion"))
+    applied = stack([upserts.withColumn("is_deletion", F.lit(False)), deletions])
+    return applied, refused.union(others.where(fault.isNotNull()).select("seq", "vector_id", fault))
+
+
+def idle_deletions(existing: DataFrame, applied: DataFrame) -> DataFrame:
+    """The ``seq`` and id of the deletions that find no entry: those right after another, or first for an unknown id."""
+    steps = applied.select("vector_id", "seq", "is_deletion")
+    after_deletion = next_in_group(steps, "vector_id", "seq", "next").where("is_deletion").selectExpr("next AS seq")
+    first = without_ids(steps.groupBy("vector_id").agg(F.min("seq").alias("seq")), existing, "vector_id")
+    deletions = steps.where("is_deletion").select("seq", "vector_id")
+    return deletions.join(after_deletion.union(first.select("seq")), "seq", "left_semi")
+
+
 def logged_upserts(requests: DataFrame) -> DataFrame:
     """The upserts in a request log."""
     return requests.where(F.col("op") == "upsert")

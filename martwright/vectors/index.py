@@ -1,10 +1,12 @@
 """An index for approximate search by dot product: a forest of k-means trees, kept as three tables.
 
 Vectors of similar length share a tree, because a long vector can win a dot product from an unlikely
-direction (Yan et al., "Norm-Ranging LSH", 2018). Each tree splits its vectors by direction until the
-leaves are small. A search follows the most promising branches of every tree and scores the leaves it
-reaches exactly, so its cost grows with the logarithm of the collection. Equal vectors are indexed
-once, however many ids they have.
+direction (Yan et al., "Norm-Ranging LSH", 2018). Each tree splits its vectors by direction until every
+leaf is small. Equal vectors are indexed once, however many ids they have.
+
+A search first scores the few leaves that point most nearly its way. It then scores every other leaf
+whose members could plausibly beat the k-th score found, judging by their mean and their scatter. Where
+vectors lie in clusters that leaves few; where they do not, the search takes longer instead of missing.
 """
 
 from __future__ import annotations
@@ -14,39 +16,42 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.hashing import fingerprint
+from martwright.functions.nested import let
 from martwright.operators.columns import conform_columns, stack
-from martwright.operators.joins import join_per_key
+from martwright.operators.joins import broadcast_if_small, join_per_key, lookup_by_ids, without_ids
 from martwright.operators.ordering import top_k_per_group
-from martwright.session import checkpoint
-from martwright.vectors.kernels import as_lists, as_matrix, best_pairs, seed_centres, unit_rows
+from martwright.session import written_out
+from martwright.vectors.kernels import as_matrix, unit_rows
 from martwright.vectors.search import Matching, best_in_groups, rank_hits
+from martwright.vectors.sums import sum_over_batches
 
 LEAF_SIZE = 256
-PROBES = 8
-
-# A node's id is its parent's followed by six bits, so eight levels below a root fit a bigint.
-_BRANCH_BITS = 6
-_MAX_DEPTH = 8
+PROBES = 6
+# By how many standard deviations a member's score is taken to exceed its node's mean score at most.
+DEVIATIONS = 4.0
 
-# At most 62 branches a node, learned from few enough rows for Spark to trim them before the shuffle.
+_MAX_BRANCHES = 64
 _ROWS_PER_BRANCH = 16
-_TRAINING_ROWS = 62 * _ROWS_PER_BRANCH
-_THINNED_NODES = 256
+_REFINEMENTS = 1
+# A node that got more than this share of its parent's members cannot be split by direction.
+_STUCK_SHARE = 0.9
 
-_BRANCHES = "group bigint, node bigint, embedding array<float>"
-_NODES = f"depth int, {_BRANCHES}"
+_NODES = "depth int, group bigint, node bigint, is_leaf boolean, mean array<float>, scatter double"
 
 
 @dataclass(frozen=True)
 class VectorIndex:
     """The three tables of an index.
 
-    ``nodes`` holds the branches under their parent ``group``, ``entries`` the distinct vectors by leaf,
-    and ``copies`` the ids of each entry.
+    ``nodes`` holds the branches under their parent ``group``, each with its members' ``mean`` and the ``scatter``
+    of their scores for a query of length 1. ``entries`` holds the distinct vectors by leaf, and ``copies`` the
+    ids of each entry.
     """
 
     nodes: DataFrame
@@ -54,11 +59,16 @@ class VectorIndex:
     copies: DataFrame
 
     @cached_property
-    def shape(self) -> tuple[int, list[int]]:
-        """The depth of the trees, and their roots: at most one per power of two that a float can hold."""
-        is_root = F.col("depth") == 0
-        depth, roots = self.nodes.agg(F.max("depth"), F.collect_list(F.when(is_root, F.col("node")))).first()
-        return depth or 0, roots
+    def shape(self) -> tuple[int, dict[int, bool]]:
+        """The depth of the trees, and whether each root is a leaf. A float's exponent bounds the number of roots."""
+        root = F.when(F.col("depth") == 0, F.struct("node", "is_leaf"))
+        depth, roots = self.nodes.agg(F.max("depth"), F.collect_list(root)).first()
+        return depth or 0, dict(map(tuple, roots))
+
+    def level(self, depth: int, embedding: Column) -> DataFrame:
+        """The nodes of one level under their parents, to be scored by ``embedding``."""
+        nodes = self.nodes.where(F.col("depth") == depth)
+        return nodes.select("group", "node", "is_leaf", embedding.alias("embedding"))
 
 
 def _length_band(embedding: Column) -> Column:
@@ -72,99 +82,187 @@ def _length_band(embedding: Column) -> Column:
     return length_band(embedding)
 
 
-def _crowded(members: DataFrame, leaf_size: int) -> dict[int, int]:
-    """The sizes of the largest nodes; none once the average member is in a node of ``leaf_size`` or less.
-
-    That average is what a probe costs. A few large leaves are not worth another pass over everything.
-    """
-    sizes = members.groupBy("group").agg(F.count("*").alias("size"))
-    typical = sizes.selectExpr("sum(double(size) * size) / sum(size)").scalar()
-    return dict(sizes.where(typical > leaf_size).orderBy(F.desc("size"), "group").limit(_THINNED_NODES).collect())
+def _length(vector: str) -> Column:
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda so_far, value: so_far + value.cast("double") * value))
 
 
-def _training_rows(members: DataFrame, crowded: dict[int, int]) -> DataFrame:
-    """Up to ``_TRAINING_ROWS`` members of each node, chosen by hash. Huge nodes are thinned before the shuffle."""
-    nodes = F.lit(list(crowded)).cast("array<bigint>")
-    strides = F.lit([size // (2 * _TRAINING_ROWS) + 1 for size in crowded.values()])
-    stride = F.coalesce(F.try_element_at(F.map_from_arrays(nodes, strides), F.col("group")), F.lit(1))
-    return top_k_per_group(members.where(F.xxhash64("entry") % stride == 0), ["group"], ["entry"], _TRAINING_ROWS)
+def _direction(vector: str) -> Column:
+    return let(_length(vector), lambda length: F.transform(vector, lambda x: F.zeroifnull(F.try_divide(x, length))))
 
 
-def _branches(training: DataFrame, leaf_size: int) -> DataFrame:
-    """Learn the children of every node. A node that is small enough gets a single child."""
+def _identified(collection: DataFrame) -> DataFrame:
+    return collection.select(fingerprint(F.col("embedding")).alias("entry"), "vector_id", "embedding")
 
-    def split(sample: pa.Table) -> pa.Table:
-        points = as_matrix(sample.sort_by("place")["query"])
-        wanted = max(len(points) // _ROWS_PER_BRANCH, 2) if len(points) > leaf_size else 1
-        centres = unit_rows(seed_centres(unit_rows(points), wanted)).astype(np.float32)
-        # Keeping only centres that attract a member ensures that no search can end in an empty leaf.
-        centres = centres[np.unique(best_pairs(points, centres.astype(np.float64), 1)[1])]
-        parent = sample["group"][0].as_py()
-        nodes = (parent << _BRANCH_BITS) + np.arange(len(centres))
-        return pa.table({"group": np.full(len(nodes), parent), "node": nodes, "embedding": as_lists(centres)})
 
-    return training.groupBy("group").applyInArrow(split, _BRANCHES)
+def _at_roots(identified: DataFrame) -> DataFrame:
+    """Each distinct vector, as ``query``, in the ``node`` that is its tree's root."""
+    distinct = identified.select("entry", F.col("embedding").alias("query")).dropDuplicates(["entry"])
+    return written_out(distinct.withColumn("node", _length_band(F.col("query"))))
+
+
+def _visible_share(members: DataFrame) -> float:
+    """How much of a difference between two vectors shows along a third: 1 / sqrt(effective dimensions)."""
+    first = members.select(F.size("query")).first()
+    if first is None:
+        return 1.0
+
+    def moments(batch: pa.RecordBatch) -> np.ndarray:
+        padded = np.c_[unit_rows(as_matrix(batch["query"])), np.ones(batch.num_rows)]
+        return padded.T @ padded
+
+    sums = sum_over_batches(members.select("query"), moments, (first[0] + 1, first[0] + 1))
+    covariance = sums[:-1, :-1] - np.outer(sums[-1, :-1], sums[-1, :-1]) / sums[-1, -1]
+    return min(float(np.linalg.norm(covariance) / max(covariance.trace(), 1e-30)), 1.0)
+
+
+def _described(members: DataFrame, *keys: str) -> DataFrame:
+    """The ``size``, ``mean`` and root-mean-square ``radius`` of all members of each node, summed before the shuffle."""
+    summary = Summarizer.metrics("count", "mean", "variance").summary(array_to_vector(F.col("query")))
+    variances = vector_to_array(F.col("summary.variance"))
+    return members.groupBy(*keys).agg(summary.alias("summary")).select(
+        *keys,
+        F.col("summary.count").alias("size"),
+        vector_to_array(F.col("summary.mean"), "float32").alias("mean"),
+        F.sqrt(F.aggregate(variances, F.lit(0.0), lambda so_far, one: so_far + one)).alias("radius"),
+    )
+
+
+def _split_by_direction(members: DataFrame, how: Matching) -> DataFrame:
+    """Give every member a ``node`` under its ``parent``, by k-means over all members of each parent."""
+    seeds = top_k_per_group(members, ["parent"], ["entry"], _MAX_BRANCHES)
+    centres = seeds.where((F.col("place") - 2) * _ROWS_PER_BRANCH < F.col("parent_size"))
+    centres = centres.select("parent", F.xxhash64("parent", "entry").alias("node"), F.col("query").alias("mean"))
+    asking = members.withColumns({"group": F.col("parent"), "vector": F.col("query")})
+    for _ in range(_REFINEMENTS + 1):
+        offered = centres.select(F.col("parent").alias("group"), "node", _direction("mean").alias("embedding"))
+        nearest = best_in_groups(asking, written_out(offered), replace(how, k=1, tie_break="node"), few_entries=True)
+        routed = nearest.withColumnRenamed("vector", "query").drop("score")
+        centres = _described(routed, "parent", "node")
+    return routed
 
 
 def build_index(collection: DataFrame, leaf_size: int = LEAF_SIZE, how: Matching = Matching()) -> VectorIndex:
-    """Index a collection. All nodes of a level are split at once, and each level is checkpointed.
+    """Index a collection, splitting until no leaf has more than ``leaf_size`` entries.
 
-    Centres are learned from a sample of a node's members; every vector is then routed and indexed.
+    All nodes of a level are split at once, and each level is written to the shared folder.
     """
-    if not 0 < leaf_size <= _TRAINING_ROWS // 2:
-        raise ValueError(f"the leaf size must be from 1 to {_TRAINING_ROWS // 2}, not {leaf_size}")
-    identified = collection.select(fingerprint(F.col("embedding")).alias("entry"), "vector_id", "embedding")
-    distinct = identified.select("entry", F.col("embedding").alias("query")).dropDuplicates(["entry"])
-    members = checkpoint(distinct.withColumn("group", _length_band(F.col("query"))))
-    levels = [members.select(F.lit(0).alias("depth"), F.col("group").alias("node")).distinct()]
-    nearest = replace(how, k=1, tie_break="node")
-    while len(levels) <= _MAX_DEPTH and (crowded := _crowded(members, leaf_size)):
-        branches = checkpoint(_branches(_training_rows(members, crowded), leaf_size))
-        routed = best_in_groups(members.withColumn("vector", F.col("query")), branches, nearest, few_entries=True)
-        members = checkpoint(routed.selectExpr("entry", "vector AS query", "node AS group"))
-        levels.append(branches.withColumn("depth", F.lit(len(levels))))
-    entries = members.withColumnRenamed("query", "embedding").orderBy("group", "entry")
+    if leaf_size < 1:
+        raise ValueError(f"the leaf size must be positive, not {leaf_size}")
+    identified = _identified(collection)
+    members = _at_roots(identified)
+    scatter = F.col("radius") * _visible_share(members)
+    nodes, levels, leaves = _described(members, "node").withColumn("is_stuck", F.lit(False)), [], []
+    while True:
+        added = {"depth": F.lit(len(levels)), "is_leaf": F.col("size") <= leaf_size, "scatter": scatter}
+        levels.append(nodes := written_out(nodes.withColumns(added)))
+        crowded = nodes.where("NOT is_leaf").select("node", F.col("size").alias("parent_size"), "is_stuck")
+        if crowded.isEmpty():
+            break
+        crowded = broadcast_if_small(crowded)
+        leaves.append(members.join(crowded, "node", "left_anti"))
+        moving = members.select("entry", "query", "node").join(crowded, "node").withColumnRenamed("node", "parent")
+        by_hash = F.xxhash64("parent", F.pmod(F.xxhash64("parent", "entry"), F.lit(_MAX_BRANCHES)))
+        by_direction = _split_by_direction(moving.where("NOT is_stuck"), how)
+        members = written_out(stack([by_direction, moving.where("is_stuck").withColumn("node", by_hash)]))
+        nodes = _described(members, "parent", "parent_size", "node").withColumnRenamed("parent", "group")
+        nodes = nodes.withColumn("is_stuck", F.col("size") > _STUCK_SHARE * F.col("parent_size"))
+    entries = stack([*leaves, members]).selectExpr("entry", "query AS embedding", "node AS group")
     return VectorIndex(conform_columns(stack(levels), _NODES), entries, identified.drop("embedding"))
 
 
-def _probed_leaves(index: VectorIndex, queries: DataFrame, query_id: str, steps: Matching) -> DataFrame:
-    """Walk every query down every tree, keeping its ``steps.k`` best nodes of each tree at each level."""
-    depth, roots = index.shape
-    at_roots = queries.withColumn("root", F.explode(F.lit(roots).cast("array<bigint>")))
-    beam = at_roots.withColumn("group", F.col("root"))
-    for level in range(1, depth + 1):
-        branches = index.nodes.where(F.col("depth") == level).drop("depth")
-        reached = best_in_groups(beam, branches, steps, few_entries=True)
-        kept = top_k_per_group(reached, [query_id, "root"], [F.desc("score"), "node"], steps.k)
-        beam = checkpoint(kept.select(query_id, "root", F.col("node").alias("group"))).join(queries, query_id)
-    return beam.drop("root")
+def _from_every_root(index: VectorIndex, queries: DataFrame) -> DataFrame:
+    roots = index.shape[1]
+    placed = queries.withColumn("root", F.explode(F.lit(list(roots)).cast("array<bigint>")))
+    return placed.withColumn("is_leaf", F.col("root").isin([root for root, is_leaf in roots.items() if is_leaf]))
+
+
+def _nearest_leaves(index: VectorIndex, at_roots: DataFrame, query_id: str, probes: int, how: Matching) -> DataFrame:
+    """Walk queries down from their roots, keeping the ``probes`` nodes of each tree that point most their way."""
+    steps, vectors = replace(how, k=probes, tie_break="node"), at_roots.select(query_id, "root", "query")
+    beam = at_roots.select(query_id, "root", F.col("root").alias("node"), "is_leaf")
+    for depth in range(1, index.shape[0] + 1):
+        inner = beam.where("NOT is_leaf").select(query_id, "root", F.col("node").alias("group"))
+        branches = index.level(depth, _direction("mean"))
+        reached = best_in_groups(inner.join(vectors, [query_id, "root"]), branches, steps, few_entries=True)
+        rivals = stack([beam.where("is_leaf"), reached])
+        beam = written_out(top_k_per_group(rivals, [query_id, "root"], [F.desc("score"), "node"], probes))
+    return beam.select(query_id, F.col("node").alias("group"))
+
+
+def _promising_leaves(index: VectorIndex, queries: DataFrame, query_id: str, how: Matching) -> DataFrame:
+    """The leaves in which, as in all nodes above them, a member could plausibly reach a query's ``least`` score."""
+    # With one more coordinate on each side, a dot product is the mean score plus the allowed deviations.
+    hopeful = F.array_append(F.col("query").cast("array<double>"), DEVIATIONS * _length("query"))
+    outline = F.array_append(F.col("mean").cast("array<double>"), F.col("scatter"))
+    steps, vectors = replace(how, k=_MAX_BRANCHES, tie_break="node"), queries.withColumn("query", hopeful)
+    reached = [_from_every_root(index, queries).select(query_id, F.col("root").alias("group"), "is_leaf")]
+    for depth in range(1, index.shape[0] + 1):
+        inner = reached[-1].where("NOT is_leaf").drop("is_leaf").join(vectors, query_id)
+        scored = best_in_groups(inner, index.level(depth, outline), steps, few_entries=True)
+        reached.append(written_out(scored.where("score >= least").selectExpr(query_id, "node AS group", "is_leaf")))
+    return stack(reached).where("is_leaf").drop("is_leaf")
+
+
+def probe_index(
+    index: VectorIndex, queries: DataFrame, query_id: str, probes: int = PROBES, how: Matching = Matching()
+) -> tuple[DataFrame, DataFrame]:
+    """Each query's best distinct vectors as ``entry`` and ``score``, and every leaf (``group``) that it scored."""
+    asked, by_entry = queries.select(query_id, "query"), replace(how, tie_break="entry")
+
+    def best_in(leaves: DataFrame) -> DataFrame:
+        return best_in_groups(leaves.join(asked, query_id), index.entries, by_entry)
+
+    nearest = _nearest_leaves(index, _from_every_root(index, asked), query_id, probes, how)
+    first = written_out(rank_hits(best_in(nearest), query_id, by_entry))
+    kth = first.where(F.col("hit_rank") == how.k).select(query_id, F.col("score").alias("least"))
+    bounded = asked.join(kth, query_id, "left").fillna({"least": float("-inf")})
+    further = _promising_leaves(index, bounded, query_id, how).join(nearest, [query_id, "group"], "left_anti")
+    further = written_out(further)
+    best = rank_hits(stack([first, best_in(further)]), query_id, by_entry)
+    return best.drop("hit_rank"), nearest.union(further)
 
 
 def search_index(
-    index: VectorIndex, queries: DataFrame, query_id: str, probes: int | None = None, how: Matching = Matching()
+    index: VectorIndex, queries: DataFrame, query_id: str, probes: int = PROBES, how: Matching = Matching()
 ) -> DataFrame:
-    """Each query's best entries in the ``probes`` most promising leaves of every tree, with true scores.
-
-    Every level is a chance to miss, so by default a deeper index is probed more widely. At least ``k``
-    leaves are probed, and a query has fewer hits only if the collection is smaller.
-    """
-    probes = probes or PROBES * index.shape[0]
-    steps, by_entry = replace(how, k=max(probes, how.k), tie_break="node"), replace(how, tie_break="entry")
-    probed = _probed_leaves(index, queries.select(query_id, "query"), query_id, steps)
-    best = rank_hits(best_in_groups(probed, index.entries, by_entry), query_id, by_entry).drop("hit_rank")
+    """Each query's best ids found, with true scores. A query has fewer than ``k`` only if the collection has."""
+    best, _ = probe_index(index, queries, query_id, probes, how)
     ids = top_k_per_group(index.copies, ["entry"], ["vector_id"], how.k).drop("place")
     hits = rank_hits(join_per_key(best, ids, ["entry"]), query_id, how)
     return hits.select(query_id, "hit_rank", "vector_id", "score")
 
 
 def related_entries(index: VectorIndex, probes: int = PROBES, how: Matching = Matching()) -> DataFrame:
-    """For every id in the collection, the ``k`` best other ids. Ids with equal vectors share one search.
-
-    An entry takes the same turns as its neighbours did when they were indexed, so few probes suffice.
-    """
+    """For every id in the collection, the ``k`` best other ids. Ids with equal vectors share one search."""
     queries = index.entries.select(F.col("entry").alias("asker"), F.col("embedding").alias("query"))
     hits = search_index(index, queries, "asker", probes, replace(how, k=how.k + 1))
     neighbours = hits.selectExpr("asker AS entry", "vector_id AS neighbor_id", "score")
-    others = index.copies.join(neighbours, "entry").where(F.col("vector_id") != F.col("neighbor_id"))
+    others = join_per_key(index.copies, neighbours, ["entry"]).where(F.col("vector_id") != F.col("neighbor_id"))
     ranked = rank_hits(others, "vector_id", replace(how, tie_break="neighbor_id"))
     return ranked.select("vector_id", "hit_rank", "neighbor_id", "score")
+
+
+def updated_index(index: VectorIndex, removed: DataFrame, added: DataFrame, how: Matching = Matching()) -> VectorIndex:
+    """The index without the ids in ``removed`` and with the entries in ``added``, each in its nearest leaf.
+
+    Existing nodes keep their shape, so build the index anew once much of the collection has changed.
+    """
+    identified, roots = _identified(added), index.shape[1]
+    copies = without_ids(index.copies, removed, "vector_id").unionByName(identified.drop("embedding"))
+    new = _at_roots(without_ids(identified, index.entries, "entry"))
+    has_tree = F.col("node").isin(list(roots))
+    in_trees = _from_every_root(index, new).where("root = node")
+    placed = new.drop("node").join(_nearest_leaves(index, in_trees, "entry", 1, how), "entry")
+    placed = stack([placed, new.where(~has_tree).withColumnRenamed("node", "group")])
+    planted = _described(new.where(~has_tree), "node").withColumns({"depth": F.lit(0), "is_leaf": F.lit(True)})
+    entries = stack([lookup_by_ids(index.entries, copies, "entry"), placed.withColumnRenamed("query", "embedding")])
+    return VectorIndex(conform_columns(stack([index.nodes, planted]), _NODES), entries, copies)
+
+
+def with_index_state(collection: DataFrame, index: VectorIndex) -> DataFrame:
+    """Every id in a collection or its index; it is ``indexed`` if a leaf holds its current vector and no other."""
+    in_leaves = index.entries.join(index.nodes.where("is_leaf").selectExpr("node AS group"), "group", "left_semi")
+    held = lookup_by_ids(index.copies, in_leaves, "entry").groupBy("vector_id")
+    only_entry = held.agg(F.when(F.count("*") == 1, F.max("entry")).alias("entry"))
+    is_current = F.isnotnull("embedding") & F.col("entry").eqNullSafe(fingerprint(F.col("embedding")))
+    return collection.join(only_entry, "vector_id", "full").withColumn("indexed", is_current).drop("entry")

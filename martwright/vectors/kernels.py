@@ -88,18 +88,18 @@ def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.maximum((points**2).sum(axis=1)[:, None] - 2 * points @ centres.T + (centres**2).sum(axis=1), 0)
 
 
-def seed_centres(sample: np.ndarray, k: int, refinements: int = 8) -> np.ndarray:
-    """Up to ``k`` well-spread centres for a small sample: greedy k-means++ and a few Lloyd steps."""
+def seed_centres(points: np.ndarray, weights: np.ndarray, k: int, refinements: int = 8) -> np.ndarray:
+    """Up to ``k`` well-spread centres for a few weighted points: greedy k-means++ and some Lloyd steps."""
     random = np.random.default_rng(0)
-    between = squared_distances(sample, sample)
+    between = squared_distances(points, points)
     np.fill_diagonal(between, 0)
     chosen, gaps = [0], between[0]
     while len(chosen) < k and gaps.sum() > 0:
-        trials = random.choice(len(sample), size=8, p=gaps / gaps.sum())
-        chosen.append(trials[np.minimum(between[trials], gaps).sum(axis=1).argmin()])
+        trials = random.choice(len(points), size=8, p=gaps * weights / (gaps @ weights))
+        chosen.append(trials[(np.minimum(between[trials], gaps) @ weights).argmin()])
         gaps = np.minimum(between[chosen[-1]], gaps)
-    centres = sample[chosen]
+    centres = points[chosen]
     for _ in range(refinements):
-        nearest = squared_distances(sample, centres).argmin(axis=1)
-        centres = np.stack([sample[nearest == cell].mean(axis=0) for cell in np.unique(nearest)])
+        nearest = squared_distances(points, centres).argmin(axis=1)
+        centres = np.stack([np.average(points, 0, weights * (nearest == cell)) for cell in np.unique(nearest)])
     return centres

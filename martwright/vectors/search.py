@@ -7,11 +7,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from martwright.operators.joins import broadcast_if_small, join_per_key
+from martwright.operators.blocks import meet_in_blocks
 from martwright.operators.ordering import top_k_per_group
 from martwright.vectors.kernels import as_matrix, best_pairs
 
@@ -64,7 +64,8 @@ def _match(queries: pa.Table, entries: pa.Table, how: Matching, columns: list[st
 
 
 def _collect_if_small(df: DataFrame, most_rows: int) -> pa.Table | None:
-    return df.toArrow() if df.limit(most_rows + 1).count() <= most_rows else None
+    rows = df.limit(most_rows + 1).toArrow()
+    return rows if rows.num_rows <= most_rows else None
 
 
 def _stream_past(small: pa.Table, large: DataFrame, match: Match, schema: StructType) -> DataFrame:
@@ -78,24 +79,6 @@ def _stream_past(small: pa.Table, large: DataFrame, match: Match, schema: Struct
     return large.where(F.col("group").isin(small["group"].unique().to_pylist())).mapInArrow(match_batches, schema)
 
 
-def _in_grid(side: DataFrame, grids: DataFrame, own: str, other: str) -> GroupedData:
-    """Put each row in one block of its ``own`` side, and repeat it for every block of the ``other``."""
-    identity = [name for name in side.columns if name not in _CONSUMED]
-    sized = join_per_key(side, grids, ["group"], "left").fillna(1, [own, other])
-    placed = {own: F.pmod(F.xxhash64(*identity), own), other: F.explode(F.sequence(F.lit(0), F.col(other) - 1))}
-    return sized.withColumns(placed).groupBy("group", "query_block", "entry_block")
-
-
-def _in_blocks(queries: DataFrame, entries: DataFrame, match: Match, schema: StructType, block_rows: int) -> DataFrame:
-    """Bring each group's two sides together by shuffle. A large group is cut into a grid of blocks."""
-    blocks = F.ceil(F.count("*") / block_rows)
-    across = queries.groupBy("group").agg(blocks.alias("query_block"))
-    down = entries.groupBy("group").agg(blocks.alias("entry_block"))
-    grids = broadcast_if_small(across.join(down, "group").where("query_block * entry_block > 1"))
-    asking = _in_grid(queries, grids, "query_block", "entry_block")
-    return asking.cogroup(_in_grid(entries, grids, "entry_block", "query_block")).applyInArrow(match, schema)
-
-
 def best_in_groups(queries: DataFrame, entries: DataFrame, how: Matching, few_entries: bool = False) -> DataFrame:
     """Candidates that include each query's ``k`` best entries among those of the same integer ``group``.
 
@@ -112,7 +95,8 @@ def best_in_groups(queries: DataFrame, entries: DataFrame, how: Matching, few_en
         return _stream_past(few, queries, lambda offered, asking: match(asking, offered), schema)
     if (few := _collect_if_small(queries, how.broadcast_rows)) is not None:
         return _stream_past(few, entries, match, schema)
-    return _in_blocks(queries, entries, match, schema, how.block_rows)
+    query_identity = F.struct(*(name for name in queries.columns if name not in _CONSUMED))
+    return meet_in_blocks(queries, entries, "group", (query_identity, how.tie_break), match, schema, how.block_rows)
 
 
 def rank_hits(candidates: DataFrame, query_id: str, how: Matching) -> DataFrame:

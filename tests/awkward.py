@@ -255,3 +255,10 @@ class AwkwardTables:
             else (seq * 9_001, "query", None, self.pick(*sound * 2, *broken), None)
             for seq in range(110)
         ]
+
+    def vector_changes(self) -> list[tuple]:
+        changes = [
+            (seq, self.pick("upsert", "upsert", "delete", "DELETE"), self.key("", 18), embedding, metadata)
+            for seq, _, _, embedding, metadata in self.vector_requests()[:45]
+        ]
+        return [*changes, (-1, "upsert", "of a new length", [1e-9] * 384, None)]

@@ -4,12 +4,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from martwright import schemas
 from martwright.jobs import vectors as jobs
 from martwright.plans import search, search_sql
 from martwright.sources.tables import read_table
 from martwright.vectors.cells import fit_cells
 from martwright.vectors.collection import COLLECTION_SCHEMA, final_collection, logged_queries
-from martwright.vectors.index import build_index, related_entries, search_index
+from martwright.vectors.index import build_index, probe_index, related_entries, search_index
 from martwright.vectors.search import Matching, vector_top_k
 from tests.compare import assert_matches_sql, rows_of, run_sql
 
@@ -116,8 +117,50 @@ def test_a_deep_index_without_broadcasts_copes_with_copies_and_long_vectors(fram
     index = build_index(collection, leaf_size=40, how=how)
     assert max(rows_of(index.nodes, "depth")) >= (2,)
     assert index.entries.count() == 3_601
+    assert max(rows_of(index.entries.groupBy("group").count(), "count")) <= (40,)
     assert share_of_right_hits(rows_of(related_entries(index, how=how)), entries, entries, skip_self=True) >= 0.9
 
     queries = dict(enumerate(points[:3_600:90]))
     everywhere = search_index(index, frame("id int, query array<float>", *queries.items()), "id", probes=999)
     assert share_of_right_hits(rows_of(everywhere), queries, entries) == 1
+
+
+@pytest.mark.parametrize("spanned", [384, 12])
+def test_the_index_keeps_its_recall_without_clusters(frame, spanned):
+    random = np.random.default_rng(0)
+    points = random.normal(size=(3_040, spanned)) @ np.linalg.qr(random.normal(size=(384, 384)))[0][:spanned]
+    points = (points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.float32).astype(float)
+    entries, queries = {f"v{n}": point for n, point in enumerate(points[40:])}, dict(enumerate(points[:80]))
+    index = build_index(frame("vector_id string, embedding array<float>", *entries.items()))
+    hits = search_index(index, frame("id int, query array<float>", *queries.items()), "id")
+    assert share_of_right_hits(rows_of(hits), queries, entries) >= 0.95
+
+
+def test_a_search_among_clusters_scores_a_small_share_of_the_pairs(spark, large_dir):
+    requests = read_table(spark, large_dir, "vector_requests")
+    index, queries = build_index(final_collection(requests)), logged_queries(requests)
+    scored = probe_index(index, queries, "query_seq")[1].join(index.entries, "group").count()
+    assert scored / (queries.count() * index.entries.count()) < 0.3
+
+
+def test_vectors_of_one_direction_are_still_split(frame):
+    aligned = frame("vector_id string, embedding array<float>", *[(str(n), [1 + n / 999, 0]) for n in range(99)])
+    sizes = rows_of(build_index(aligned, leaf_size=9).entries.groupBy("group").count(), "count")
+    assert max(sizes) <= (9,) and sum(size for (size,) in sizes) == 99
+
+
+def test_changes_reach_collection_and_index_together(frame, warehouse, stopping):
+    stored = frame(COLLECTION_SCHEMA, ("a", 1, [1, 0], None), ("twin", 2, [1, 0], None), ("b", 99, [0, 1], None))
+    jobs.build_vector_table(warehouse, "c", stored, dim=2)
+    jobs.publish_index(warehouse, "c", warehouse.read("c"))
+    log = [("delete", "a", None), ("delete", "a", None), ("delete", "x", None), ("upsert", "b", [-8, 0])]
+    log += [("upsert", "twin", [1]), ("delete", None, None)]
+    changes = frame(schemas.VECTOR_REQUESTS, *[(seq, *change, None) for seq, change in enumerate(log)])
+    with stopping("c-changes"):
+        jobs.apply_changes(warehouse, "c", changes)
+    jobs.apply_changes(warehouse, "c", changes)
+    assert rows_of(warehouse.read("c_idle_deletions")) == [(1, "a"), (2, "x")]
+    assert rows_of(warehouse.read("c_refused"), "seq", "fault") == [(4, "wrong_dimension"), (5, "no_id")]
+    jobs.apply_changes(warehouse, "c", changes)
+    hits = search_index(jobs.stored_index(warehouse, "c"), frame("id int, query array<float>", (0, [1, 1])), "id")
+    assert rows_of(hits) == [(0, 1, "twin", 1), (0, 2, "b", -8)]
