@@ -1,0 +1,25 @@
+"""Key buckets, by which Parquet's own statistics can skip the pages of a table that hold none of a few keys."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BUCKET = "key_bucket"
+
+# More buckets than this would make a filter that costs more than it saves.
+_MOST_PUSHED = 1_000
+
+
+def with_bucket(df: DataFrame, key: str) -> DataFrame:
+    """Add the key's bucket. Store the rows sorted by it."""
+    return df.withColumn(BUCKET, F.hash(key))
+
+
+def in_buckets_of(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Stored rows that include all whose ``key`` occurs in ``wanted``; for few keys, little else is read."""
+    found = with_bucket(wanted, key).select(BUCKET).distinct().limit(_MOST_PUSHED + 1).collect()
+    if len(found) > _MOST_PUSHED:
+        return stored
+    # Parquet judges a long IN list only by its smallest and largest value, but each branch of an OR for itself.
+    return stored.where(" OR ".join(["false", *(f"{BUCKET} = {bucket}" for (bucket,) in found)]))

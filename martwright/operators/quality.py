@@ -54,12 +54,13 @@ def check_unique(df: DataFrame, column: str) -> DataFrame:
     return values.groupBy("unique_field").agg(F.count("*").alias("n_records")).where(F.col("n_records") > 1)
 
 
-def check_primary_key(df: DataFrame, key: str) -> DataFrame:
+def check_primary_key(df: DataFrame, key: str, copies: str | None = None) -> DataFrame:
     """One row: the most frequent key as ``top_key``, its ``cnt``, and whether the table ``passed``.
 
-    Null is a value here, so one null passes and two fail. An empty table passes.
+    Null is a value here, so one null passes and two fail. An empty table passes. ``copies`` names a
+    column that says how many rows each row stands for.
     """
-    counts = df.groupBy(F.col(key).alias("key")).count()
+    counts = df.groupBy(F.col(key).alias("key")).agg((F.sum(copies) if copies else F.count("*")).alias("count"))
     ranking = F.struct((-F.col("count")).alias("negated"), F.isnull("key").alias("is_null"), "key")
     top = counts.agg(F.min(ranking).alias("top"))
     cnt = or_zero(-F.col("top.negated"))

@@ -12,9 +12,12 @@ from martwright.jobs import catalog
 from martwright.models.catalog_marts import CATALOG_TESTS
 from martwright.models.catalog_staging import latest_load, stg_albums, stg_artist, stg_tracks
 from martwright.models.sessions import SUMMARY_TESTS, session_summary
+from martwright.models.views import STAGING_VIEWS
 from martwright.operators import quality
 from martwright.operators.columns import stack
 from martwright.plans import RUN_DATE
+from martwright.sinks.tables import create_empty_like, materialize_table
+from martwright.sinks.views import publish_views, reading_session
 from martwright.sinks.warehouse import Warehouse
 from martwright.sources.session_files import CHANNEL_FILES
 from martwright.sources.tables import read_table, read_tables
@@ -107,3 +110,20 @@ def catalog_refresh_end_to_end(spark: SparkSession, data_dir: str, as_of: date =
     build = catalog.refresh_catalog(read_table(spark, data_dir, "api_responses"), warehouse, as_of)
     versions = catalog.popularity_history(warehouse).count() if build.snapshot_taken else 0
     return _report(build).withColumn("history_rows", F.lit(versions).cast("bigint"))
+
+
+def warehouse_views_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the staging views over empty tables, load the tables, and count rows and nulls as a later reader."""
+    warehouse = Warehouse.scratch(spark)
+    raw = {view.table: read_table(spark, data_dir, view.table) for view in STAGING_VIEWS.values()}
+    for table, rows in raw.items():
+        create_empty_like(warehouse, table, rows)
+    publish_views(warehouse, STAGING_VIEWS)
+    with warehouse.load("raw-tables") as load:
+        load.write_all(raw)
+    reader = reading_session(warehouse)
+    views = {name: reader.table(name) for name in STAGING_VIEWS}
+    tests = {name: quality.ColumnTests(not_null=view.columns) for name, view in views.items()}
+    counts = quality.run_checks(views, tests).select("model", "column_name", "model_rows", "failures")
+    report = counts.toDF("view_name", "column_name", "row_count", "null_count")
+    return materialize_table(warehouse, "view_null_counts", report)

@@ -125,3 +125,19 @@ SELECT *, [rule FOR rule IN [
     CASE WHEN length(channel) > 32 THEN 'channel_too_long' END] IF rule IS NOT NULL] AS violations
 FROM user_session_channel
 """
+
+_VIEWS = {
+    "stg_albums": "SELECT * EXCLUDE (ingestion_date) FROM albums WHERE release_date NOTNULL",
+    "stg_artist": "SELECT * EXCLUDE (ingestion_date) FROM artist WHERE name NOTNULL",
+    "stg_tracks": "SELECT * EXCLUDE (ingestion_date) FROM tracks QUALIFY ingestion_date = max(ingestion_date) OVER ()",
+    "stg_user_session_channel": "SELECT * EXCLUDE (load_date) FROM user_session_channel",
+    "stg_session_timestamp": "SELECT * EXCLUDE (load_date) FROM session_timestamp",
+    "price_training": "SELECT trade_date, close_price, symbol FROM stock_prices",
+}
+
+WAREHOUSE_VIEWS_PUBLISH = " UNION ALL ".join(
+    f"""SELECT '{name}' AS view_name, column_name, row_count, row_count - filled AS null_count
+        FROM (SELECT count(*) AS row_count, count(COLUMNS(*)) FROM ({rows}))
+        UNPIVOT (filled FOR column_name IN (COLUMNS(* EXCLUDE (row_count))))"""
+    for name, rows in _VIEWS.items()
+)

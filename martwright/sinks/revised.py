@@ -8,18 +8,22 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.operators.buckets import BUCKET, in_buckets_of, with_bucket
 from martwright.operators.columns import conform_columns
 from martwright.operators.joins import lookup_by_ids
 from martwright.operators.ordering import dedup_keep_last
 from martwright.sinks.warehouse import Load, Warehouse
 
+_RECENT_SHARE = 0.1
+
 
 @dataclass(frozen=True)
 class RevisedTable:
     """An upsert appends only the changed rows, and a read takes each key's newest revision.
 
-    So a micro-batch writes in proportion to its own size. Once ``compact_after`` revisions have piled
-    up, the next upsert rewrites the table with one row per key.
+    Rows are stored in the order of their first key's bucket, so looking up a few keys skips most of the
+    table. Upserts go to ``<name>_recent``, which is tidied after ``compact_after`` of them. The settled
+    rows in ``<name>`` are rewritten only when the recent ones have grown to a tenth of their number.
     """
 
     warehouse: Warehouse
@@ -28,21 +32,35 @@ class RevisedTable:
     keys: Sequence[str]
     compact_after: int = 16
 
+    def _stored(self, table: str) -> DataFrame:
+        return self.warehouse.read(table, if_absent=f"{self.schema}, revision bigint, {BUCKET} int")
+
+    def _tidied(self, revisions: DataFrame) -> DataFrame:
+        return dedup_keep_last(revisions, self.keys, ["revision"]).orderBy(BUCKET)
+
+    def recent(self) -> DataFrame:
+        """The revisions that are not settled yet; only their keys can have more than one."""
+        return self._stored(f"{self.name}_recent")
+
     def revisions(self) -> DataFrame:
         """Every stored row with its ``revision``, including those that have been superseded."""
-        return self.warehouse.read(self.name, if_absent=f"{self.schema}, revision bigint")
+        return self._stored(self.name).unionByName(self.recent())
 
     def read(self, touched_by: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``touched_by``, only those whose first key occurs in that table."""
         rows = self.revisions()
         if touched_by is not None:
-            rows = lookup_by_ids(rows, touched_by, self.keys[0])
-        return dedup_keep_last(rows, self.keys, ["revision"]).drop("revision")
+            rows = lookup_by_ids(in_buckets_of(rows, touched_by, self.keys[0]), touched_by, self.keys[0])
+        return dedup_keep_last(rows, self.keys, ["revision"]).drop("revision", BUCKET)
 
     def upsert(self, load: Load, rows: DataFrame) -> None:
         """Insert or replace ``rows``, which hold each key at most once, as part of ``load``."""
-        revised = conform_columns(rows, self.schema).withColumn("revision", F.lit(load.number).cast("bigint"))
-        if len(self.warehouse.folders(self.name)) < self.compact_after:
-            load.append(self.name, revised)
+        numbered = conform_columns(rows, self.schema).withColumn("revision", F.lit(load.number).cast("bigint"))
+        revised, recent = with_bucket(numbered, self.keys[0]), f"{self.name}_recent"
+        if len(self.warehouse.folders(recent)) < self.compact_after:
+            load.append(recent, revised.sortWithinPartitions(BUCKET))
+        elif self.recent().count() < _RECENT_SHARE * self._stored(self.name).count():
+            load.replace(recent, self._tidied(self.recent().unionByName(revised)))
         else:
-            load.replace(self.name, dedup_keep_last(self.revisions().unionByName(revised), self.keys, ["revision"]))
+            load.replace(self.name, self._tidied(self.revisions().unionByName(revised)))
+            load.declare(recent, revised.schema)

@@ -56,6 +56,12 @@ def compact_table(warehouse: Warehouse, table: str) -> None:
         materialize_table(warehouse, table, warehouse.read(table).hint("rebalance"))
 
 
+def _require_unique(table: str, written: DataFrame, key: str, copies: str | None = None) -> None:
+    verdict = check_primary_key(written, key, copies).first()
+    if not verdict.passed:
+        raise DuplicateKeyError(table, verdict.top_key, verdict.cnt)
+
+
 def publish_checked(
     warehouse: Warehouse, table: str, query: DataFrame, primary_key: str | None = None, label: str | None = None
 ) -> DataFrame:
@@ -68,12 +74,22 @@ def publish_checked(
     with warehouse.load(label or f"publish-{table}") as load:
         candidate = load.replace(table, query)
         if primary_key is not None:
-            verdict = check_primary_key(candidate, primary_key).first()
-            if not verdict.passed:
-                raise DuplicateKeyError(table, verdict.top_key, verdict.cnt)
+            _require_unique(table, candidate, primary_key)
     return candidate
 
 
+def publish_counted(warehouse: Warehouse, table: str, counted: DataFrame, primary_key: str, label: str) -> None:
+    """Like ``publish_checked``, for rows that each stand for ``n_records`` rows with their key.
+
+    The side table stays small however many rows it stands for. If the key is unique, every count is 1
+    and its files become the live table as they are.
+    """
+    create_empty_like(warehouse, table, counted.drop("n_records"))
+    with warehouse.load(label) as load:
+        _require_unique(table, load.replace(f"{table}_candidate", counted), primary_key, "n_records")
+        load.declare(table, counted.drop("n_records").schema, rows_at=[load.folder(f"{table}_candidate")])
+
+
 def materialize_view(query: DataFrame, name: str) -> DataFrame:
     """Name a query for SQL in this session, storing no rows, and return the view."""
     query.createOrReplaceTempView(name)

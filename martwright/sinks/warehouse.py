@@ -3,9 +3,9 @@
 Overwriting a Parquet folder destroys the old rows before the new ones exist, so a load here never
 touches existing files. It writes new folders, and then one empty marker makes them all visible::
 
-    <root>/<table>/<load id>.replace/    all rows of the table
-    <root>/<table>/<load id>.append/     further rows
-    <root>/_published/<load id>.<label>  the marker
+    <root>/<table>/<load id>.replace/              all rows of the table
+    <root>/<table>/<load id>.append/               further rows
+    <root>/_published/<hundred>/<load id>.<label>  the marker, a hundred loads to a folder
 
 A load that fails or is refused leaves no marker, and readers never see its folders. A table has
 one writer at a time. Nothing is ever deleted; ``superseded`` lists what a clean-up may remove.
@@ -19,7 +19,7 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime
-from functools import partial
+from functools import cache, partial
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martwright.operators.columns import Schema, as_struct, empty_table
-from martwright.session import run_together, scratch_folder
+from martwright.session import allow_repeated_json_keys, run_together, scratch_folder
 from martwright.sinks.files import Files
 
 log = logging.getLogger(__name__)
@@ -47,10 +47,15 @@ def run_label(job: str, run_ts: date) -> str:
     return f"{job}@{datetime.fromisoformat(run_ts.isoformat()).isoformat(timespec='microseconds')}"
 
 
+def _hundred_of(load_id: str) -> str:
+    return load_id[:8]
+
+
 class Warehouse:
     """The tables under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
+        allow_repeated_json_keys(spark)
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.files = Files(spark, self.root)
@@ -60,13 +65,17 @@ class Warehouse:
         """A new, empty warehouse in the shared folder."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
-    def _published(self) -> dict[str, str]:
-        markers = (name.partition(".") for name in self.files.names(f"{self.root}/{_MARKERS}"))
+    def _published(self, hundred: str) -> dict[str, str]:
+        markers = (name.partition(".") for name in self.files.names(f"{self.root}/{_MARKERS}/{hundred}"))
         return {load_id: unquote(label) for load_id, _, label in markers}
 
-    def labels(self) -> set[str]:
-        """The labels of all published loads; a job looks here to skip what it has already done."""
-        return set(self._published().values())
+    def _newest_first(self) -> Iterator[tuple[str, str]]:
+        for hundred in reversed(self.files.names(f"{self.root}/{_MARKERS}")):
+            yield from reversed(self._published(hundred).items())
+
+    def labels(self) -> Iterator[str]:
+        """The labels of published loads, newest first and listed as needed; they tell a job what it has done."""
+        return (label for _, label in self._newest_first())
 
     def has_reached(self, label: str) -> bool:
         """Whether the run with this ``run_label``, or a later run of the same job, has been published."""
@@ -75,12 +84,14 @@ class Warehouse:
 
     def folders(self, table: str) -> list[str]:
         """The folders that make up a table now: its latest replacement and the appends since."""
-        published, current = self._published(), []
-        for name in self.files.names(f"{self.root}/{table}"):
+        published, current = cache(self._published), []
+        for name in reversed(self.files.names(f"{self.root}/{table}")):
             load_id, _, change = name.partition(".")
-            if load_id in published:
-                current = [*(current if change == "append" else []), f"{self.root}/{table}/{name}"]
-        return current
+            if load_id in published(_hundred_of(load_id)):
+                current.append(f"{self.root}/{table}/{name}")
+                if change == "replace":
+                    break
+        return current[::-1]
 
     def folder(self, name: str) -> str:
         """The newest published folder under a name."""
@@ -134,10 +145,10 @@ class Warehouse:
     @contextmanager
     def load(self, label: str = "load") -> Iterator[Load]:
         """Write to any number of tables, and publish them together if the block ends without an error."""
-        last = max((int(load_id.partition("-")[0]) for load_id in self._published()), default=0)
+        last = next((int(load_id.partition("-")[0]) for load_id, _ in self._newest_first()), 0)
         load = Load(self, last + 1)
         yield load
-        self.files.write(f"{self.root}/{_MARKERS}/{load.id}.{quote(label, safe='')}")
+        self.files.write(f"{self.root}/{_MARKERS}/{_hundred_of(load.id)}/{load.id}.{quote(label, safe='')}")
         log.info("published %s: %s", label, load.row_counts)
 
 

@@ -2,28 +2,53 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from itertools import pairwise
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.operators.columns import stack
 from martwright.operators.ordering import quantile_cuts
 from martwright.session import run_together, scratch_folder
 from martwright.streaming.runner import read_arrivals
 
+ROWS_PER_CORE = 100_000
 
-def backfill(job: Callable[..., object], tables: Sequence[DataFrame], order: str, steps: int = 2) -> None:
+
+def _slices(tables: Sequence[DataFrame], order: str, rows_per_slice: int) -> Iterator[Sequence[DataFrame]]:
+    """The tables cut at the same places of ``order``. Each is read once, and a large load is cut like any other."""
+    spark = tables[0].sparkSession
+    position = F.unix_date(order) + F.rand(0) if dict(tables[0].dtypes)[order] == "date" else F.col(order)
+    placed = [table.withColumn("_position", position.cast("double")) for table in tables]
+    positions = stack(table.select("_position") for table in placed)
+    steps = math.ceil(positions.count() / rows_per_slice)
+    if steps <= 1:
+        yield tables
+        return
+    cuts = quantile_cuts(positions, F.col("_position"), steps)
+    slicer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_position", outputCol="slice_number")
+    staged = []
+    for table in map(slicer.transform, placed):
+        folder = scratch_folder(spark, "slices")
+        table.write.partitionBy("slice_number").parquet(folder)
+        staged.append(spark.read.schema(table.schema).parquet(folder))
+    for number in range(len(cuts) + 1):
+        yield [table.where(F.col("slice_number") == number).drop("_position", "slice_number") for table in staged]
+
+
+def backfill(
+    job: Callable[..., object], tables: Sequence[DataFrame], order: str, rows_per_batch: int | None = None
+) -> None:
     """Feed every row of ``tables`` to a job that takes one stream per table, in the order of a date or number.
 
-    The rows land in ``steps`` slices of similar size, which bounds the size of a micro-batch. The job
-    resumes from its checkpoint for each slice.
+    The rows land in slices of about ``rows_per_batch``, by default ``ROWS_PER_CORE`` for each core, so the
+    size of a micro-batch does not depend on that of the tables. The job resumes from its checkpoint for each.
     """
     spark = tables[0].sparkSession
-    position = (F.unix_date(order) if dict(tables[0].dtypes)[order] == "date" else F.col(order)).cast("double")
     folders = [scratch_folder(spark, "arrivals") for _ in tables]
-    for after, through in pairwise([float("-inf"), *quantile_cuts(tables[0], position, steps), float("inf")]):
-        slices = [table.where((position > after) & (position <= through)) for table in tables]
+    for slices in _slices(tables, order, rows_per_batch or ROWS_PER_CORE * spark.sparkContext.defaultParallelism):
         run_together(spark, [partial(rows.write.parquet, folder, "append") for rows, folder in zip(slices, folders)])
         job(*[read_arrivals(spark, folder, table.schema) for table, folder in zip(tables, folders)])

@@ -23,6 +23,11 @@ def appending_to(table: str) -> Callable[[DataFrame, Load], object]:
     return lambda batch, load: load.append(table, batch)
 
 
+def _last_batch(warehouse: Warehouse, name: str) -> int:
+    prefix = f"{name}-batch-"
+    return next((int(label.removeprefix(prefix)) for label in warehouse.labels() if label.startswith(prefix)), -1)
+
+
 def run_stream(
     stream: DataFrame,
     warehouse: Warehouse,
@@ -39,16 +44,15 @@ def run_stream(
     ``settings`` are session settings for this stream alone.
     """
     progress = f"{warehouse.root}/_streams/{name}"
-    if f"{name}-batch-0" in warehouse.labels() and not warehouse.files.names(progress):
+    if not warehouse.files.names(progress) and _last_batch(warehouse, name) >= 0:
         raise RuntimeError(f"{progress} is gone; new batches would be mistaken for replays and skipped")
 
     def publish(batch: DataFrame, number: int) -> None:
-        label = f"{name}-batch-{number}"
-        if label in warehouse.labels():
+        if number <= _last_batch(warehouse, name):
             # Stateful operators upstream save their state only if their output is consumed.
             batch.write.format("noop").mode("append").save()
             return
-        with warehouse.load(label) as load:
+        with warehouse.load(f"{name}-batch-{number}") as load:
             apply(batch, load)
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}

@@ -21,6 +21,7 @@ from martwright.streaming.runner import appending_to, run_stream
 JOINED = "session_summary_live"
 
 _HOT_SESSION_SHARES = 64
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # The rows that are worth a state partition of their own, and the most that one should have to take.
 _FEW_ROWS, _MANY_ROWS = 20_000, 5_000_000
@@ -40,15 +41,17 @@ def _shares(hot_sessions: Collection[str]) -> Column:
 
 def _join_side(rows: DataFrame, side: str, other: str, shares: Mapping[str, Column]) -> DataFrame:
     """One stream's rows with a watermark on their arrival, each in one of its own shares and all of the other's."""
+    # Drawn once per row, not hashed, so that identical rows spread too. A task that is run again draws the same.
+    dealt = rows.where(F.isnotnull("session_id")).withColumn(f"{side}_share", (F.rand() * shares[side]).cast("int"))
     added = {
-        f"{side}_share": F.pmod(F.hash(*rows.columns), shares[side]),
         f"{other}_share": F.explode(F.sequence(F.lit(0), shares[other] - 1)),
-        "arrival": F.timestamp_seconds(F.unix_date("load_date").cast("bigint") * 86_400),
+        # A day counts as a second, shifted so that every date lies after the epoch, Spark's first watermark.
+        "arrival": F.timestamp_seconds(F.unix_date("load_date").cast("bigint") + 2**32),
     }
-    prefixed = {name: f"{side}_{name}" for name in ("session_id", "load_date", *added)}
-    placed = rows.where(F.isnotnull("session_id")).withColumns(added).withColumnsRenamed(prefixed)
+    prefixed = {name: f"{side}_{name}" for name in ("session_id", "load_date", f"{side}_share", *added)}
+    placed = dealt.withColumns(added).withColumnsRenamed(prefixed)
     # One day's delay lets the rows of one load come in several batches without counting as late.
-    return placed.withWatermark(f"{side}_arrival", "1 day")
+    return placed.withWatermark(f"{side}_arrival", "1 second")
 
 
 def join_sessions(
@@ -69,7 +72,7 @@ def join_sessions(
     """
     shares = dict(zip(("left", "right"), map(_shares, _first_choice(warehouse, hot_sessions))))
     left, right = _join_side(channels, "left", "right", shares), _join_side(timestamps, "right", "left", shares)
-    reach = F.expr(f"INTERVAL {wait_days + 1} DAYS")
+    reach = F.expr(f"INTERVAL {wait_days + 1} SECONDS")
     matching = [
         *[F.col(f"left_{name}") == F.col(f"right_{name}") for name in ("session_id", "left_share", "right_share")],
         F.col("left_arrival").between(F.col("right_arrival") - reach, F.col("right_arrival") + reach),
@@ -80,16 +83,20 @@ def join_sessions(
     create_empty_like(warehouse, JOINED, joined)
     settings = {
         SHUFFLE_PARTITIONS: state_partitions or warehouse.spark.conf.get(SHUFFLE_PARTITIONS),
+        "spark.sql.streaming.stateStore.providerClass": _STATE_ON_DISK,
         # An inner join emits nothing when only time passes, so old state can wait for the next real batch.
         "spark.sql.streaming.noDataMicroBatches.enabled": False,
     }
     return run_stream(joined, warehouse, JOINED, appending_to(JOINED), every, settings)
 
 
-def backfill_session_join(channels: DataFrame, timestamps: DataFrame, warehouse: Warehouse) -> None:
+def backfill_session_join(
+    channels: DataFrame, timestamps: DataFrame, warehouse: Warehouse, rows_per_batch: int | None = None
+) -> None:
     """Start the join on the stored raw tables, which also tell it how much state to expect and which keys are hot."""
     halves, spark = [channels, timestamps], warehouse.spark
-    rows, *hot = run_together(spark, [channels.count, *(partial(hot_keys, half, "session_id") for half in halves)])
+    searches = [partial(hot_keys, half, "session_id", share=0.0001) for half in halves]
+    rows, *hot = run_together(spark, [channels.count, *searches])
     partitions = max(min(spark.sparkContext.defaultParallelism, rows // _FEW_ROWS + 1), rows // _MANY_ROWS)
     job = partial(join_sessions, warehouse=warehouse, hot_sessions=hot, state_partitions=partitions)
-    backfill(job, halves, "load_date")
+    backfill(job, halves, "load_date", rows_per_batch)

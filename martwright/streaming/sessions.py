@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions.dates import hour_start
+from martwright.operators.buckets import BUCKET, in_buckets_of, with_bucket
 from martwright.operators.ordering import earlier_rows
+from martwright.session import cached
 from martwright.sinks.revised import RevisedTable
 from martwright.sinks.tables import create_table_if_absent
 from martwright.sinks.warehouse import Load, Warehouse
@@ -21,6 +24,8 @@ HOURLY_COUNTS = "session_hourly_counts"
 OPEN_HOURS = "session_open_hours"
 LATE_ROWS = "session_late_rows"
 
+_OPEN_HOURS_SCHEMA = f"hour_start timestamp_ntz, session_id string, {BUCKET} int, day date"
+
 
 def load_session_files(scanned: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append the good lines of landing files to the raw tables, and quarantine the bad ones.
@@ -43,28 +48,28 @@ def count_sessions_hourly(
 ) -> StreamingQuery:
     """Keep exact counts of distinct sessions per hour; rows loaded too long after their time are set aside.
 
-    Session ids are remembered only for the hours that can still grow. A watermark on the session's time
-    cannot do this: one row dated in the future would make every honest row late.
+    Session ids are remembered only for the hours that can still grow: a batch appends its new ones, and
+    once a day those of closed hours are dropped. A watermark on the session's time cannot do this, because
+    one row dated in the future would make every honest row late.
     """
     create_table_if_absent(warehouse, HOURLY_COUNTS, "hour_start timestamp_ntz, sessions bigint")
 
     def apply(batch: DataFrame, load: Load) -> None:
         timed = batch.where(F.isnotnull("session_id") & F.isnotnull("ts"))
         is_late = F.datediff("load_date", F.col("ts").cast("date")) > late_after_days
-        seen = warehouse.read(OPEN_HOURS, if_absent="hour_start timestamp_ntz, session_id string")
-        sent = timed.where(~is_late).select(hour_start(F.col("ts")).alias("hour_start"), "session_id")
-        both = seen.withColumn("sessions", F.lit(0)).unionByName(sent.withColumn("sessions", F.lit(1)))
-        pairs = both.groupBy("hour_start", "session_id").agg(F.min("sessions").alias("sessions"))
-        counts = warehouse.read(HOURLY_COUNTS).unionByName(pairs.drop("session_id"))
-        oldest_open = F.date_sub(batch.select(F.max("load_date")).scalar(), late_after_days)
-        still_open = F.coalesce(F.col("hour_start").cast("date") >= oldest_open, F.lit(True))
-        load.write_all(
-            replace={
-                HOURLY_COUNTS: counts.groupBy("hour_start").agg(F.sum("sessions").alias("sessions")),
-                OPEN_HOURS: pairs.where(still_open).drop("sessions"),
-            },
-            append={LATE_ROWS: timed.where(is_late)},
-        )
+        sent = timed.where(~is_late).select(hour_start(F.col("ts")).alias("hour_start"), "session_id").distinct()
+        seen = warehouse.read(OPEN_HOURS, if_absent=_OPEN_HOURS_SCHEMA)
+        unseen = sent.join(in_buckets_of(seen, sent, "session_id"), ["hour_start", "session_id"], "left_anti")
+        oldest_open = batch.agg(F.date_sub(F.max("load_date"), late_after_days)).first()[0] or date.min
+        with cached(with_bucket(unseen, "session_id").withColumn("day", F.col("hour_start").cast("date"))) as new:
+            counts = warehouse.read(HOURLY_COUNTS).unionByName(new.select("hour_start", F.lit(1).alias("sessions")))
+            replaced = {HOURLY_COUNTS: counts.groupBy("hour_start").agg(F.sum("sessions").alias("sessions"))}
+            appended, is_open = {LATE_ROWS: timed.where(is_late)}, F.col("day") >= F.lit(oldest_open)
+            if seen.where(~is_open).isEmpty():
+                appended[OPEN_HOURS] = new.where(is_open).sortWithinPartitions(BUCKET)
+            else:
+                replaced[OPEN_HOURS] = seen.unionByName(new).where(is_open).orderBy(BUCKET)
+            load.write_all(replaced, appended)
 
     return run_stream(timestamps, warehouse, HOURLY_COUNTS, apply, every)
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.operators.columns import conform_columns
+from martwright.operators.columns import conform_columns, stack
+from martwright.operators.joins import broadcast_if_small, lookup_by_ids
 from martwright.operators.ordering import next_in_group
 from martwright.session import run_together
 from martwright.sinks.revised import RevisedTable
@@ -52,10 +53,14 @@ def maintain_collection(
 
 def _answer(collection: RevisedTable, dim: int, k: int, batch: DataFrame, load: Load) -> None:
     accepted, _ = split_upserts(logged_upserts(batch), dim)
-    held = ("vector_id", "seq", "embedding")
-    versions = collection.revisions().select(*held).unionByName(accepted.select(*held))
-    spans = next_in_group(versions, "vector_id", "seq", "visible_until").withColumnRenamed("seq", "visible_after")
-    entries = spans.withColumn("visible_until", F.coalesce("visible_until", F.lit(_FOREVER)))
+    version = ["vector_id", "seq", "revision"]
+    arrived = accepted.withColumn("revision", F.lit(load.number)).select(*version, "embedding")
+    versions = collection.revisions().select(arrived.columns).union(arrived)
+    # Only a recently written id can have a version that ends. All other embeddings are scored where they lie.
+    rewritten = lookup_by_ids(versions.select(version), stack([collection.recent(), arrived]), "vector_id")
+    ends = next_in_group(rewritten, "vector_id", "seq", "visible_until").where(F.isnotnull("visible_until"))
+    spans = versions.join(broadcast_if_small(ends), version, "left").withColumnRenamed("seq", "visible_after")
+    entries = spans.withColumn("visible_until", F.coalesce("visible_until", F.lit(_FOREVER))).drop("revision")
     hits = vector_top_k(entries, logged_queries(batch, dim), "query_seq", Matching(k, asked_at="query_seq"))
     load.append(ANSWERS, conform_columns(hits, _ANSWERS_SCHEMA, {"upsert_seq": "visible_after"}))
 

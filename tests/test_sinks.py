@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright import Warehouse
 from martwright.session import checkpoint, scratch_folder, shared_folder
-from martwright.sinks import exports, tables
+from martwright.sinks import exports, tables, views
 from martwright.sinks.revised import RevisedTable
 from martwright.sources.csv_files import read_csv_inferred, read_csv_typed
 from tests.compare import rows_of
@@ -102,10 +102,47 @@ def test_revisions_replace_by_key_and_are_compacted(warehouse, frame):
         with warehouse.load() as load:
             table.upsert(load, frame(PAIRS, ("always", step), (f"only {step}", step)))
         assert rows_of(table.read()) == [("always", step), *[(f"only {n}", n) for n in range(step + 1)]]
-    assert len(warehouse.folders("t")) == 2
+    assert (len(warehouse.folders("t")), len(warehouse.folders("t_recent"))) == (1, 2)
     assert rows_of(table.read(touched_by=frame(PAIRS, ("always", 9)))) == [("always", 3)]
 
 
+def test_a_small_batch_neither_reads_nor_rewrites_a_large_state(spark, warehouse, frame, configure):
+    table = RevisedTable(warehouse, "t", PAIRS, ["id"], compact_after=0)
+    batch = frame(PAIRS, *[(str(n), -1) for n in range(10)])
+    for rows in (spark.range(2_000_000).selectExpr("id", "1 AS n"), batch):
+        with warehouse.load() as load:
+            table.upsert(load, rows)
+    assert load.row_counts == {"t_recent": 10}
+    configure({"spark.sql.adaptive.enabled": False})
+    touched = table.read(touched_by=batch)
+    assert sorted(map(tuple, touched.collect())) == rows_of(batch)
+    leaves = touched._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet")]
+    assert 20 <= sum(scan.metrics().apply("numOutputRows").value() for scan in scans) < 250_000
+
+
+def test_reading_a_table_does_not_list_every_load_ever_made(warehouse, frame, monkeypatch):
+    tables.materialize_table(warehouse, "t", frame(PAIRS, ("a", 1)))
+    for hundred in range(1, 201):
+        (folder := Path(warehouse.root, "_published", f"{hundred:08d}")).mkdir()
+        for number in range(100):
+            (folder / f"{hundred:08d}{number:02d}-00000000.other").touch()
+    tables.append_rows(warehouse, "t", frame(PAIRS, ("b", 2)))
+    listed, names = [], warehouse.files.names
+    monkeypatch.setattr(warehouse.files, "names", lambda folder: listed.extend(found := names(folder)) or found)
+    assert rows_of(warehouse.read("t")) == [("a", 1), ("b", 2)] and len(listed) < 20
+
+
+def test_published_views_follow_later_loads_and_can_be_replaced(spark, warehouse, frame):
+    views.publish_views(warehouse, {"large": views.View("t", "SELECT id FROM t WHERE n > 1")})
+    reader = Warehouse(spark.newSession(), warehouse.root)
+    for rows, expected in (([("a", 1)], []), ([("a", 1), ("b", 2)], [("b",)])):
+        tables.full_refresh(warehouse, "t", frame(PAIRS, *rows), PAIRS)
+        assert rows_of(views.query_warehouse(reader, "SELECT * FROM large")) == expected
+    views.publish_views(warehouse, {"large": views.View("t", "SELECT id FROM t WHERE n > 0")})
+    assert views.query_warehouse(reader, "SELECT * FROM large").count() == 2 and warehouse.tables() == ["t"]
+
+
 def test_csv_keeps_text_and_times_unchanged(spark, frame, tmp_path):
     texts = ['x "y", z', " a ", "NA", "null", "b\\", '\\"', "a\r\nb", "a\rb", "\n", "#c", " ", '""', "007", None]
     schema = "text string, ts timestamp_ntz"

@@ -13,6 +13,7 @@ from martwright.plans import streams_sql
 from martwright.schemas import SOURCE_TABLES
 from martwright.sources.tables import read_table
 from martwright.streaming import prices, session_join, sessions, tracks, vectors
+from martwright.streaming.backfill import backfill
 from martwright.streaming.runner import read_arrivals
 from tests.awkward import as_arrow
 from tests.compare import assert_matches_sql
@@ -60,6 +61,26 @@ def test_session_halves_meet_once_and_are_then_forgotten(arriving, warehouse, aw
     assert sum(progress.stateOperators[0].numRowsRemoved for progress in query.recentProgress) > 0
 
 
+def test_a_backfill_bounds_batches_and_state_even_before_1970(spark, warehouse):
+    loads = spark.range(3_000).selectExpr("string(id) AS session_id", "DATE '1969-06-01' + int(id / 10) AS load_date")
+    channels = loads.selectExpr("1L AS user_id", "'web' AS channel", "*")
+    times, progress = loads.selectExpr("*", "CAST(NULL AS timestamp_ntz) AS ts"), []
+
+    def job(*halves):
+        progress.extend(session_join.join_sessions(*halves, warehouse, state_partitions=1).recentProgress)
+
+    backfill(job, [channels, times], "load_date", rows_per_batch=1_500)
+    assert warehouse.read(session_join.JOINED).count() == 3_000
+    assert max(batch.numInputRows for batch in progress) < 1_900
+    assert max(batch.stateOperators[0].numRowsTotal for batch in progress) < 1_900 + 17 * 20
+
+
+def test_identical_rows_of_a_hot_session_spread_over_all_shares(spark):
+    resent = spark.range(5_000).selectExpr("'s' AS session_id", "DATE '2025-05-01' AS load_date")
+    shares = {"left": session_join._shares(["s"]), "right": session_join._shares([])}
+    assert session_join._join_side(resent, "left", "right", shares).select("left_left_share").distinct().count() == 64
+
+
 def test_hourly_counts(arriving, warehouse, awkward_dir, run_with_stops):
     run_with_stops(partial(sessions.count_sessions_hourly, arriving("session_timestamp", "load_date", 6), warehouse))
     assert_matches_sql(warehouse.read(sessions.HOURLY_COUNTS), awkward_dir, streams_sql.SESSION_HOURLY_COUNTS_STREAM)
