@@ -11,17 +11,22 @@ from pyspark.sql import functions as F
 
 from martwright import schemas
 from martwright.models.sessions import (
+    SUMMARY_COLUMNS,
     SUMMARY_TESTS,
     counted_session_summary,
-    first_repeats,
     loaded_through,
+    pairs_completed,
+    session_arrivals,
     session_summary,
+    summary_counted_for,
 )
 from martwright.operators.incremental import distinct_dates
-from martwright.operators.quality import run_checks
+from martwright.operators.joins import broadcast_if_small, distinct_keys
+from martwright.operators.quality import check_unique, run_checks
 from martwright.operators.snapshots import scd2_initial, scd2_timestamp, split_by_key_health
 from martwright.session import cached
-from martwright.sinks.tables import DuplicateKeyError, create_empty_like, create_table_if_absent, publish_checked
+from martwright.sinks.files import Files
+from martwright.sinks.tables import DuplicateKeyError, create_table_if_absent, materialize_table, publish_counted
 from martwright.sinks.warehouse import Warehouse, run_label
 from martwright.sources import session_files
 from martwright.sources.session_files import CHANNEL_FILES, FILE_KEY, FILE_KINDS, FILE_SCHEMA, TIMESTAMP_FILES
@@ -34,19 +39,35 @@ HISTORY = "session_history"
 HISTORY_REJECTS = "session_history_rejects"
 LOADED_FILES = "session_files_loaded"
 REFUSED_LINES = "session_lines_refused"
-
-# A candidate summary in which one session would take more rows than this is refused without being written.
-RUNAWAY_ROWS = 100_000
+STRAY_FILES = "session_files_stray"
+TESTS = "session_tests"
+GROWING_SUMMARY = "session_summary_growing"
 
 _BEFORE_ANY_LOAD = date(1900, 1, 1)
 
 
 @dataclass(frozen=True)
 class DeliveryReport:
-    """The deliveries that a load took in, and those it refused with their number of bad lines."""
+    """The deliveries that a load took in, those it refused with their number of bad lines, and its stray files."""
 
     loaded: list[date] = field(default_factory=list)
     refused: dict[date, int] = field(default_factory=dict)
+    stray_files: int = 0
+
+
+@dataclass(frozen=True)
+class NightReport:
+    """What was wrong with a night's two files, and whether the summary passed its tests."""
+
+    bad_lines: int
+    missing_files: list[str]
+    unknown_files: list[str]
+    snapshot_taken: bool
+
+    @property
+    def loaded(self) -> bool:
+        """Whether the files are in the raw tables."""
+        return not (self.bad_lines or self.missing_files or self.unknown_files)
 
 
 @dataclass(frozen=True)
@@ -75,33 +96,33 @@ def load_deliveries(landing: str, warehouse: Warehouse) -> DeliveryReport:
 
     A delivery with any bad line loads nothing; its bad lines are listed in a table, and it is tried
     again on the next run. Both raw tables and the list of loaded files change in one step, so no
-    file is ever loaded twice. Deliveries that are loaded in full are not read again.
+    file is ever loaded twice. Deliveries that are loaded in full are not read again. Files outside the
+    layout, or of an unknown kind, are never loaded; they are listed in a table on every run that finds them.
     """
     for kind in FILE_KINDS:
         create_table_if_absent(warehouse, kind.table, kind.schema)
     landed = session_files.list_landing(warehouse.spark, landing)
     loaded = warehouse.read(LOADED_FILES, if_absent=FILE_SCHEMA)
-    with cached(landed.join(loaded, list(FILE_KEY), "left_anti")) as waiting:
+    with cached(landed.join(loaded, list(FILE_KEY), "left_anti")) as unloaded:
+        waiting, strays = unloaded.where(F.isnull("stray")).drop("stray"), unloaded.select("stray").dropna()
+        if (stray_files := strays.count()) or warehouse.exists(STRAY_FILES):
+            materialize_table(warehouse, STRAY_FILES, strays.toDF("path"))
         days = distinct_dates(waiting, "delivery_date")
         refused = _load_files(landing, waiting, days, warehouse) if days else {}
     for day, count in sorted(refused.items()):
         log.warning("the delivery of %s was refused for %d bad lines", day, count)
-    return DeliveryReport([day for day in days if day not in refused], refused)
+    if stray_files:
+        log.warning("%d files are misplaced or of an unknown kind; see %s", stray_files, STRAY_FILES)
+    return DeliveryReport([day for day in days if day not in refused], refused, stray_files)
 
 
 def _raw_on(run_date: date, *raw: DataFrame) -> list[DataFrame]:
     return [loaded_through(table, run_date) for table in raw]
 
 
-def _candidate(channels: DataFrame, timestamps: DataFrame, run_date: date) -> DataFrame:
-    return session_summary(*_raw_on(run_date, channels, timestamps)).withColumn("published_on", F.lit(run_date))
-
-
-def _refuse_runaway(table: str, channels: DataFrame, timestamps: DataFrame) -> None:
-    """A session that floods both tables multiplies in the join; its counts alone show that the key repeats."""
-    runaways = counted_session_summary(channels, timestamps).where(F.col("n_records") > RUNAWAY_ROWS)
-    if worst := runaways.select("session_id", "n_records").orderBy(F.desc("n_records"), "session_id").first():
-        raise DuplicateKeyError(table, *worst)
+def _publish(warehouse: Warehouse, table: str, counted: DataFrame, key: str, run_date: date) -> None:
+    dated = counted.withColumn("published_on", F.lit(run_date))
+    publish_counted(warehouse, table, dated, key, run_label(table, run_date))
 
 
 def publish_summary(
@@ -116,11 +137,9 @@ def publish_summary(
 
     A refusal is logged and returned, with the most frequent key; the live table then stays as it was.
     """
-    candidate = _candidate(channels, timestamps, run_date)
-    create_empty_like(warehouse, table, candidate)
+    counted = summary_counted_for(key, *_raw_on(run_date, channels, timestamps))
     try:
-        _refuse_runaway(table, *_raw_on(run_date, channels, timestamps))
-        publish_checked(warehouse, table, candidate, key, run_label(table, run_date))
+        _publish(warehouse, table, counted, key, run_date)
     except DuplicateKeyError as refusal:
         log.warning("%s", refusal)
         return refusal
@@ -137,14 +156,16 @@ def session_ingest(landing: str, warehouse: Warehouse) -> IngestReport:
     deliveries = load_deliveries(landing, warehouse)
     raw = [warehouse.read(kind.table) for kind in (CHANNEL_FILES, TIMESTAMP_FILES)]
     nights = distinct_dates(warehouse.read(LOADED_FILES, if_absent=FILE_SCHEMA), "delivery_date")
-    repeat = first_repeats(*raw).orderBy("repeats_from", "session_id").first()
-    refused = [night for night in nights if repeat and night >= repeat.repeats_from]
+    with cached(session_arrivals(*raw)) as arrivals:
+        repeat = arrivals.where(F.isnotnull("repeats_from")).orderBy("repeats_from", "session_id").first()
+        refused = [night for night in nights if repeat and night >= repeat.repeats_from]
+        last_good = max((night for night in nights if night not in refused), default=_BEFORE_ANY_LOAD)
+        if not (refused and warehouse.has_reached(run_label(SUMMARY, last_good))):
+            at_least = F.when(F.col("repeats_from") <= F.lit(last_good), 2).otherwise(1).alias("n_records")
+            complete = arrivals.where(F.col("complete_from") <= F.lit(last_good))
+            _publish(warehouse, SUMMARY, complete.select(*SUMMARY_COLUMNS, at_least), "session_id", last_good)
     if repeat:
         log.warning("summaries from %s on were refused: session %r repeats", repeat.repeats_from, repeat.session_id)
-    last_good = max((night for night in nights if night not in refused), default=_BEFORE_ANY_LOAD)
-    label = run_label(SUMMARY, last_good)
-    if not (refused and warehouse.has_reached(label)):
-        publish_checked(warehouse, SUMMARY, _candidate(*raw, last_good), "session_id", label)
     return IngestReport(deliveries, refused, repeat and repeat.session_id)
 
 
@@ -169,7 +190,7 @@ def build_test_snapshot(channels: DataFrame, timestamps: DataFrame, warehouse: W
     """
     with warehouse.load(SUMMARY_MODEL) as load:
         summary = load.replace(SUMMARY_MODEL, session_summary(*_raw_on(run_ts, channels, timestamps)))
-        tests = load.replace("session_tests", run_checks({SUMMARY: summary}, SUMMARY_TESTS))
+        tests = load.replace(TESTS, run_checks({SUMMARY: summary}, SUMMARY_TESTS))
     failed = tests.where("should_error").collect()
     for test in failed:
         log.warning("%s of %s has %d failures, so no snapshot was taken", test.test, test.column_name, test.failures)
@@ -179,3 +200,76 @@ def build_test_snapshot(channels: DataFrame, timestamps: DataFrame, warehouse: W
         with warehouse.load(label) as load:
             load.replace(HISTORY, scd2_timestamp(history, summary, "session_id", "ts", deleted_at=run_ts))
     return not failed
+
+
+def _load_plain_files(folder: str, names: list[str], warehouse: Warehouse, run_ts: date, is_complete: bool) -> int:
+    """List the files' bad lines and return their number; if there are none, load a complete night."""
+    scanned = session_files.scan_plain_files(warehouse.spark, folder, names)
+    with session_files.parsed_files(scanned, plain=True) as lines:
+        parsed = lines.withColumn("delivery_date", F.lit(date(run_ts.year, run_ts.month, run_ts.day)))
+        faults = session_files.bad_lines(parsed).select("delivery_date", "file_name", "line_text", "violations")
+        bad_lines = materialize_table(warehouse, REFUSED_LINES, faults).count()
+        if is_complete and not bad_lines:
+            with warehouse.load(run_label("plain-files", run_ts)) as load:
+                load.write_all(append=session_files.raw_rows(parsed))
+    return bad_lines
+
+
+def refresh_sessions(folder: str, warehouse: Warehouse, run_ts: date) -> NightReport:
+    """The whole night: load the folder's two plain files, then build, test and snapshot the summary.
+
+    The files have the same names every night, so it is the run time that keeps them from being loaded
+    twice. A bad line, a missing file or an unknown one keeps both out; the rest of the night runs anyway.
+    """
+    for kind in FILE_KINDS:
+        create_table_if_absent(warehouse, kind.table, kind.schema)
+    bad_lines, missing, unknown = 0, [], []
+    if run_label("plain-files", run_ts) not in warehouse.labels():
+        expected = {kind.plain_name for kind in FILE_KINDS}
+        found = {name for name in Files(warehouse.spark, folder).names(folder) if not name.startswith((".", "_"))}
+        missing, unknown = sorted(expected - found), sorted(found - expected)
+        if present := sorted(found & expected):
+            bad_lines = _load_plain_files(folder, present, warehouse, run_ts, is_complete=found == expected)
+        if bad_lines or found != expected:
+            log.warning("%s was refused: %d bad lines, missing %s, unknown %s", folder, bad_lines, missing, unknown)
+    raw = [warehouse.read(kind.table) for kind in (CHANNEL_FILES, TIMESTAMP_FILES)]
+    return NightReport(bad_lines, missing, unknown, build_test_snapshot(*raw, warehouse, run_ts))
+
+
+def _covering(warehouse: Warehouse, day: date, rows_added: int) -> DataFrame:
+    run = {"covered_through": F.lit(day), "rows_added": F.lit(rows_added).cast("bigint")}
+    return warehouse.spark.range(0, 1, 1, 1).withColumns(run).drop("id")
+
+
+def start_growing_summary(
+    rows: DataFrame, warehouse: Warehouse, covered: date = _BEFORE_ANY_LOAD, table: str = GROWING_SUMMARY
+) -> None:
+    """Store summary rows that cover the loads through a day, for ``extend_summary`` to add to."""
+    if warehouse.exists(table):
+        raise FileExistsError(f"{table} has already been started in {warehouse.root}")
+    with warehouse.load(run_label(table, covered)) as load:
+        start = rows.select(*SUMMARY_COLUMNS, F.lit(None).cast("date").alias("added_on"))
+        load.write_all({table: start, f"{table}_runs": _covering(warehouse, covered, 0)})
+
+
+def extend_summary(
+    channels: DataFrame, timestamps: DataFrame, warehouse: Warehouse, run_date: date, table: str = GROWING_SUMMARY
+) -> int:
+    """Append the pairs that the loads since the date covered have completed, and return their number.
+
+    Stored rows never change. ``<table>_runs`` logs each run's date and rows in the same step, so a repeated
+    or failed run changes nothing. ``<table>_repeats`` lists the sessions that a run left in more than one row.
+    """
+    covered = warehouse.read(f"{table}_runs").agg(F.max("covered_through")).first()[0]
+    if run_date <= covered:
+        return 0
+    pairs = pairs_completed(channels, timestamps, covered, run_date).withColumn("added_on", F.lit(run_date))
+    with warehouse.load(run_label(table, run_date)) as load:
+        added = load.append(table, pairs)
+        new_ids = broadcast_if_small(distinct_keys(added, "session_id"))
+        touched = warehouse.read(table).union(added).join(new_ids, "session_id", "left_semi")
+        repeats = check_unique(touched, "session_id").toDF("session_id", "n_records")
+        run = _covering(warehouse, run_date, load.row_counts[table])
+        reports = {f"{table}_runs": run, f"{table}_repeats": repeats.withColumn("run_date", F.lit(run_date))}
+        load.write_all(append=reports)
+    return load.row_counts[table]

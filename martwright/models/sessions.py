@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import instant
-from martwright.operators.joins import join_per_key
+from martwright.operators.columns import stack
+from martwright.operators.joins import broadcast_if_small, distinct_keys, join_per_key
 from martwright.operators.ordering import top_k_per_group
 from martwright.operators.quality import ColumnTests
 from martwright.operators.snapshots import count_copies
@@ -50,23 +51,47 @@ def counted_session_summary(channels: DataFrame, timestamps: DataFrame) -> DataF
     return left.join(right, "session_id").select(*SUMMARY_COLUMNS, matches)
 
 
-def first_repeats(channels: DataFrame, timestamps: DataFrame) -> DataFrame:
-    """Each session that the summary holds more than once, with the load date it ``repeats_from``.
+def summary_counted_for(key: str, channels: DataFrame, timestamps: DataFrame) -> DataFrame:
+    """The summary with one row for each matched row of the table that holds ``key``, standing for ``n_records``.
 
-    That is the day on which one table has its second row of the session and the other its first.
+    That is enough to count every value of the key, and a session that floods both tables does not multiply.
     """
+    sides = [stg_user_session_channel(channels), stg_session_timestamp(timestamps)]
+    keyed, other = sides if key in sides[0].columns else sides[::-1]
+    matches = count_copies(other.where(F.isnotnull("session_id")), "session_id")
+    return join_per_key(keyed, matches, ["session_id"]).select(*SUMMARY_COLUMNS, "n_records")
 
-    def arrivals(raw: DataFrame, side: str) -> DataFrame:
-        earliest = top_k_per_group(raw.select("session_id", "load_date"), ["session_id"], ["load_date"], 2)
-        second = F.when(F.count("*") > 1, F.max("load_date"))
-        return earliest.groupBy("session_id").agg(F.min("load_date").alias(f"{side}_1"), second.alias(f"{side}_2"))
+
+def session_arrivals(channels: DataFrame, timestamps: DataFrame) -> DataFrame:
+    """Each session's first summary row, the load date it is ``complete_from`` and any that it ``repeats_from``.
+
+    It repeats from the day on which one table has its second row and the other its first.
+    """
+
+    def arrivals(raw: DataFrame, side: str, *values: str) -> DataFrame:
+        earliest = top_k_per_group(raw.select("session_id", "load_date", *values), ["session_id"], ["load_date"], 2)
+        dates = [F.min(F.when(F.col("place") == nth, F.col("load_date"))).alias(f"{side}_{nth}") for nth in (1, 2)]
+        return earliest.groupBy("session_id").agg(*dates, *(F.min_by(name, "place").alias(name) for name in values))
 
     def meeting(second: str, first: str) -> Column:
         return F.when(F.isnotnull(second), F.greatest(second, first))
 
-    both = arrivals(channels, "channel").join(arrivals(timestamps, "time"), "session_id")
-    repeats_from = F.least(meeting("channel_2", "time_1"), meeting("time_2", "channel_1"))
-    return both.select("session_id", repeats_from.alias("repeats_from")).where(F.isnotnull("repeats_from"))
+    both = arrivals(channels, "channel", "user_id", "channel").join(arrivals(timestamps, "time", "ts"), "session_id")
+    repeats_from = F.least(meeting("channel_2", "time_1"), meeting("time_2", "channel_1")).alias("repeats_from")
+    return both.select(*SUMMARY_COLUMNS, meeting("channel_1", "time_1").alias("complete_from"), repeats_from)
+
+
+def pairs_completed(channels: DataFrame, timestamps: DataFrame, after: date, through: date) -> DataFrame:
+    """The summary rows whose later half was loaded after one day and through another.
+
+    Older rows are thinned to the sessions of the new loads before they are joined.
+    """
+    is_new = F.col("load_date") > F.lit(after)
+    loaded = [loaded_through(raw, through) for raw in (channels, timestamps)]
+    touched = broadcast_if_small(distinct_keys(stack(raw.where(is_new) for raw in loaded), "session_id"))
+    channels, timestamps = (raw.join(touched, "session_id", "left_semi") for raw in loaded)
+    with_old_channel = session_summary(channels.where(~is_new), timestamps.where(is_new))
+    return session_summary(channels.where(is_new), timestamps).union(with_old_channel)
 
 
 def _timed(timestamps: DataFrame) -> DataFrame:

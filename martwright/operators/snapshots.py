@@ -84,7 +84,18 @@ def scd2_timestamp(
     closing = F.when(changed_at > F.col("valid_from"), changed_at)
     if deleted_at is not None:
         closing = closing.when(F.isnull("_now"), instant(deleted_at))
-    return _reopen(_close(history, source, key, [updated_at], closing), source, key, F.col(updated_at))
+    # Whether all of a key's open versions close follows from the old history, so the closing join runs only once.
+    is_open = F.isnull("valid_to")
+    all_dated = ~F.bool_or(is_open & F.isnull("valid_from"))
+    standing = history.groupBy(key).agg(
+        F.bool_or(is_open).alias("_was_open"),
+        F.when(all_dated, F.max(F.when(is_open, F.col("valid_from")))).alias("_from"),
+        F.max("valid_to").alias("_closed_at"),
+    )
+    is_due = ~F.col("_was_open").eqNullSafe(True) | (F.col(updated_at) > F.col("_from"))
+    due = source.join(standing, key, "left").where(is_due)
+    opened = _open_versions(due, key, F.col(updated_at), F.greatest(updated_at, "_closed_at"))
+    return _close(history, source, key, [updated_at], closing).unionByName(opened.select(history.columns))
 
 
 def scd2_check(history: DataFrame, source: DataFrame, key: str, check_cols: Sequence[str], run_ts: date) -> DataFrame:

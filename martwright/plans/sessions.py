@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright import schemas
 from martwright.forecasting.weekly import forecast_daily_counts
 from martwright.jobs import sessions as jobs
 from martwright.models import sessions as models
-from martwright.operators.columns import stack
+from martwright.operators.columns import conform_columns, empty_table, stack
+from martwright.operators.incremental import distinct_dates
 from martwright.plans import RUN_DATE
 from martwright.session import scratch_folder
 from martwright.sinks.tables import materialize_table
@@ -21,6 +23,13 @@ from martwright.sources.tables import read_table, read_tables
 from martwright.streaming.sessions import load_session_files
 
 RUN_DATES = (date(2025, 4, 1), RUN_DATE)
+GROWTH_DATES = (date(2025, 4, 1), date(2025, 5, 8), RUN_DATE)
+HISTORY_COVERS = date(2024, 12, 31)
+
+_NIGHT_REPORT = (
+    "run_date date, loaded boolean, bad_lines bigint, channel_rows bigint, timestamp_rows bigint, "
+    "summary_rows bigint, repeated_sessions bigint, snapshot_taken boolean, history_rows bigint"
+)
 
 
 def raw_sessions(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -93,6 +102,42 @@ def session_summary_publish(spark: SparkSession, data_dir: str, run_dates: Seque
     return warehouse.read(jobs.SUMMARY)
 
 
+def session_summary_incremental(
+    spark: SparkSession, data_dir: str, covered: date = HISTORY_COVERS, run_dates: Sequence[date] = GROWTH_DATES
+) -> DataFrame:
+    """Start a summary from the history's open versions, add what each later run's loads complete, and return it."""
+    warehouse, history = Warehouse.scratch(spark), read_table(spark, data_dir, "session_history")
+    jobs.start_growing_summary(history.where(F.isnull("valid_to")), warehouse, covered)
+    for run_date in run_dates:
+        jobs.extend_summary(*raw_sessions(spark, data_dir), warehouse, run_date)
+    return warehouse.read(jobs.GROWING_SUMMARY)
+
+
+def session_refresh_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run each delivery as a night of two plain files, through to the history, and report on every night."""
+    warehouse, lines = Warehouse.scratch(spark), read_table(spark, data_dir, "session_csv_lines")
+    nights = [empty_table(spark, _NIGHT_REPORT)]
+
+    def size(table: str) -> Column:
+        return warehouse.read(table, if_absent=schemas.SESSION_HISTORY).select(F.count("*")).scalar()
+
+    for night in distinct_dates(lines, "delivery_date"):
+        folder = scratch_folder(spark, "night")
+        session_files.land_plain_files(lines.where(F.col("delivery_date") == F.lit(night)), folder)
+        report = jobs.refresh_sessions(folder, warehouse, night)
+        figures = {
+            "run_date": F.lit(night),
+            **{name: F.lit(getattr(report, name)) for name in ("loaded", "bad_lines", "snapshot_taken")},
+            **{f"{kind.name}_rows": size(kind.table) for kind in session_files.FILE_KINDS},
+            "summary_rows": F.col("model_rows"),
+            "repeated_sessions": F.col("failures"),
+            "history_rows": size(jobs.HISTORY),
+        }
+        tested = warehouse.read(jobs.TESTS).where(F.col("test") == "unique")
+        nights.append(conform_columns(tested.withColumns(figures), _NIGHT_REPORT))
+    return stack(nights)
+
+
 def monthly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly active users and sessions, per channel and overall."""
     return models.monthly_active_users(*raw_sessions(spark, data_dir))

@@ -104,3 +104,36 @@ SELECT user_id, min(ts) AS first_ts, list(channel ORDER BY ts, session_id, chann
        count(DISTINCT session_id) AS sessions
 FROM ({SESSION_SUMMARY}) WHERE ts IS NOT NULL GROUP BY user_id
 """
+
+SESSION_SUMMARY_INCREMENTAL = """
+SELECT user_id, session_id, channel, ts, NULL::DATE AS added_on FROM session_history WHERE valid_to IS NULL
+UNION ALL
+SELECT user_id, session_id, channel, ts, run::DATE
+FROM user_session_channel who JOIN session_timestamp timed USING (session_id)
+JOIN (VALUES ('2024-12-31', '2025-04-01'), ('2025-04-01', '2025-05-08'), ('2025-05-08', '2025-05-09')) t(covered, run)
+  ON greatest(who.load_date, timed.load_date) BETWEEN covered::DATE + 1 AND run::DATE
+"""
+
+SESSION_REFRESH_END_TO_END = f"""
+WITH lines AS MATERIALIZED (SELECT * FROM {_PARSED_LINES} WHERE file_kind IN ('channel', 'timestamp')),
+nights AS (
+    SELECT delivery_date AS run_date, known AND coalesce(bad, 0) = 0 AS loaded, coalesce(bad, 0) AS bad_lines
+    FROM (SELECT delivery_date, bool_and(file_kind IN ('channel', 'timestamp')) AS known
+          FROM session_csv_lines GROUP BY ALL)
+    LEFT JOIN (SELECT delivery_date, count(*) AS bad FROM lines WHERE len(violations) > 0 GROUP BY ALL)
+    USING (delivery_date)),
+sessions AS (
+    SELECT night.run_date, session_id, count_if(is_channel) AS channels, count_if(NOT is_channel) AS times
+    FROM nights night JOIN lines ON delivery_date <= night.run_date
+    WHERE delivery_date IN (SELECT run_date FROM nights WHERE loaded) GROUP BY ALL),
+sizes AS (
+    SELECT run_date, loaded, bad_lines, coalesce(sum(channels), 0)::BIGINT AS channel_rows,
+           coalesce(sum(times), 0)::BIGINT AS timestamp_rows,
+           coalesce(sum(channels * times), 0)::BIGINT AS summary_rows,
+           count(*) FILTER (channels * times > 1) AS repeated_sessions
+    FROM nights LEFT JOIN sessions USING (run_date) GROUP BY ALL)
+-- The raw tables only grow, so until a session repeats the history has one version of each.
+SELECT *, repeated_sessions = 0 AS snapshot_taken,
+       max(if(repeated_sessions = 0, summary_rows, 0)) OVER (ORDER BY run_date) AS history_rows
+FROM sizes
+"""

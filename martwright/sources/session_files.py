@@ -2,11 +2,12 @@
 
 A landing folder is laid out as ``delivery_date=<date>/file_kind=<kind>/<name>``. A large file may
 instead be a folder ``file_name=<name>`` with any number of parts, each starting with a header line.
+A night may also come as a folder of two plain files, each named after its table. Lines end in LF or CRLF.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
@@ -37,6 +38,11 @@ class FileKind:
     table: str
     rules: tuple[ColumnRule, ...]
 
+    @property
+    def plain_name(self) -> str:
+        """What the file is called when a night comes as two plain files."""
+        return f"{self.table}.csv"
+
     @property
     def schema(self) -> str:
         """The raw table's schema: the fields, and when and from where each row was loaded."""
@@ -56,15 +62,31 @@ TIMESTAMP_FILES = FileKind("timestamp", "session_timestamp", (_SESSION_ID, Colum
 FILE_KINDS = (CHANNEL_FILES, TIMESTAMP_FILES)
 
 
-def land_session_files(lines: DataFrame, landing: str, lines_per_part: int = LINES_PER_PART) -> None:
-    """Add archived lines to a landing folder as the files they came from; long files land in parts."""
+def _write_in_parts(lines: DataFrame, folder: str, folders_by: Sequence[str], lines_per_part: int) -> None:
     is_header = F.col("line_no") == 1
-    placed = lines.withColumn("part", F.floor(F.col("line_no") / lines_per_part))
+    # A folder cannot have an empty value, so names of nothing but tildes, the empty one too, get one more.
+    folder_name = F.regexp_replace("file_name", r"^(~*)\z", "~$1")
+    placed = lines.withColumns({"part": F.floor(F.col("line_no") / lines_per_part), "file_name": folder_name})
     parts = placed.groupBy(*FILE_KEY, "part").agg(F.max(F.when(is_header, F.col("line_text"))).alias("line_text"))
     headers = parts.withColumn("line_text", or_blank(F.max("line_text").over(Window.partitionBy(*FILE_KEY))))
-    ordered = stack([placed.where(~is_header), headers]).repartition(*FILE_KEY, "part")
-    ordered = ordered.sortWithinPartitions(*FILE_KEY, "part", F.asc_nulls_first("line_no"))
-    ordered.select(*FILE_KEY, "part", "line_text").write.mode("append").partitionBy(*FILE_KEY, "part").text(landing)
+    ordered = stack([placed.where(~is_header), headers]).repartition(*folders_by, "part")
+    ordered = ordered.sortWithinPartitions(*folders_by, "part", F.asc_nulls_first("line_no"))
+    writer = ordered.select(*folders_by, "part", "line_text").write.mode("append").partitionBy(*folders_by, "part")
+    # With CRLF, a carriage return that ends a line's own text cannot be mistaken for part of the line end.
+    writer.text(folder, lineSep="\r\n")
+
+
+def land_session_files(lines: DataFrame, landing: str, lines_per_part: int = LINES_PER_PART) -> None:
+    """Add archived lines to a landing folder as the files they came from; long files land in parts."""
+    _write_in_parts(lines, landing, FILE_KEY, lines_per_part)
+
+
+def land_plain_files(lines: DataFrame, folder: str) -> None:
+    """Land one night's archived lines under the two plain names, in parts, and any of other kinds under a third."""
+    files = {kind.plain_name: lines.where(F.col("file_kind") == kind.name) for kind in FILE_KINDS}
+    others = lines.where(~F.col("file_kind").isin([kind.name for kind in FILE_KINDS]))
+    for name, rows in (files if others.isEmpty() else {**files, "other.csv": others}).items():
+        _write_in_parts(rows, f"{folder}/{name}", ["file_name"], LINES_PER_PART)
 
 
 def _unescaped(text: Column) -> Column:
@@ -78,7 +100,8 @@ def _file_key() -> list[Column]:
     def folder_value(key: str) -> Column:
         return F.substring_index(F.substring_index(path, f"/{key}=", -1), "/", 1)
 
-    in_parts = F.when(path.contains("/file_name="), _unescaped(folder_value("file_name")))
+    folder_name = F.regexp_replace(_unescaped(folder_value("file_name")), r"^~(~*)\z", "$1")
+    in_parts = F.when(path.contains("/file_name="), folder_name)
     return [
         folder_value("delivery_date").try_cast("date").alias("delivery_date"),
         folder_value("file_kind").alias("file_kind"),
@@ -87,15 +110,21 @@ def _file_key() -> list[Column]:
 
 
 def list_landing(spark: SparkSession, landing: str) -> DataFrame:
-    """One row per delivered file in a landing folder. No file is opened."""
+    """One row per file in a landing folder. No file is opened.
+
+    A file that is in no delivery's folder, or of an unknown kind, has its path in ``stray``.
+    """
     parts = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(landing)
-    return parts.selectExpr("_metadata.file_path AS path").select(_file_key()).dropna().distinct()
+    keyed = parts.selectExpr("_metadata.file_path AS path").select("path", *_file_key())
+    is_placed = F.isnotnull("delivery_date") & F.col("file_kind").isin([kind.name for kind in FILE_KINDS])
+    return keyed.select(*FILE_KEY, F.when(~is_placed, F.col("path")).alias("stray")).distinct()
 
 
 def _lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
     """Lines are read as text because the CSV reader silently drops blank ones, which are faults here."""
+    value = F.col("value")
     return reader.text(paths, lineSep="\n", recursiveFileLookup=True).select(
-        F.rtrim("value", F.lit("\r")).alias("line_text"),
+        F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value).alias("line_text"),
         F.col("_metadata.file_path").alias("path"),
         (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
     )
@@ -106,6 +135,11 @@ def scan_deliveries(spark: SparkSession, landing: str, days: Collection[date]) -
     return _lines(spark.read, [f"{landing}/delivery_date={day}" for day in days])
 
 
+def scan_plain_files(spark: SparkSession, folder: str, names: Collection[str]) -> DataFrame:
+    """Every line of some plain files, headers included."""
+    return _lines(spark.read, [f"{folder}/{name}" for name in names])
+
+
 def stream_landing(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """Every line of every file as it lands, headers included."""
     options = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
@@ -133,17 +167,22 @@ def parse_session_lines(lines: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def parsed_files(scanned: DataFrame) -> Iterator[DataFrame]:
+def parsed_files(scanned: DataFrame, plain: bool = False) -> Iterator[DataFrame]:
     """The parsed data lines of scanned files, with their file's key, cached for the length of a block.
 
     No line is shuffled. A header is the first line read from its path, and what is known per path is
     joined back to the lines. The cache also pins their numbering, which a second scan need not repeat.
+    The kind of a ``plain`` file is told by its name. Lines of no known kind have the violation ``unknown_file``.
     """
-    by_kind = {kind: scanned.where(F.col("path").contains(f"/file_kind={kind.name}/")) for kind in FILE_KINDS}
-    parsed = stack(_parse_kind(lines, kind) for kind, lines in by_kind.items())
+    marks = {kind: f"/{kind.plain_name}" if plain else f"/file_kind={kind.name}/" for kind in FILE_KINDS}
+    is_kind = {kind: F.col("path").contains(mark) for kind, mark in marks.items()}
+    unknown = scanned.where(~F.greatest(*is_kind.values())).withColumn("violations", F.lit(["unknown_file"]))
+    parsed = stack([*(_parse_kind(scanned.where(is_kind[kind]), kind) for kind in FILE_KINDS), unknown])
     with cached(parsed.withColumn("read_order", F.monotonically_increasing_id())) as numbered:
         headers = numbered.where("in_first_split").groupBy("path").agg(F.min("read_order").alias("header"))
-        placed = numbered.join(broadcast_if_small(headers.select("*", *_file_key())), "path")
+        file_kind = F.coalesce(*(F.when(is_kind[kind], kind.name) for kind in FILE_KINDS), "file_kind")
+        files = headers.select("*", *_file_key()).withColumn("file_kind", file_kind)
+        placed = numbered.join(broadcast_if_small(files), "path")
         yield placed.where("read_order <> header").drop("path", "in_first_split", "read_order", "header")
 
 

@@ -8,12 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.models.catalog_staging import track_album_artist_join
+from martwright.models.sessions import session_arrivals
+from martwright.operators.blocks import meet_in_blocks
 from martwright.operators.joins import broadcast_if_small, join_per_key
+from martwright.operators.snapshots import scd2_timestamp
 from martwright.plans import catalog_loads, catalog_marts, checks, histories, prices, search, sessions
 from martwright.sources.prices import scan_price_range
 from martwright.sources.session_files import land_session_files, parsed_files, scan_deliveries
 from martwright.sources.tables import read_table
 from martwright.vectors.collection import logged_queries
+from martwright.vectors.index import build_index, related_entries
 from martwright.vectors.search import vector_top_k
 
 # Under these settings a few thousand rows behave as tables do that are too large to broadcast.
@@ -120,3 +124,30 @@ def test_a_few_queries_never_shuffle_the_collection(spark, medium_dir):
     requests = read_table(spark, medium_dir, "vector_requests")
     plan = plan_of(vector_top_k(requests.select("vector_id", "embedding"), logged_queries(requests), "query_seq"))
     assert "Exchange" not in plan.partition("MapInArrow")[2]
+
+
+def test_a_vector_that_many_ids_share_is_split_among_tasks(spark):
+    value = "CAST(if(id < 60000, 0, id - 60000) AS float)"
+    collection = spark.range(0, 60_200, 1, 8).selectExpr("string(id) vector_id", f"array(999F, {value}) embedding")
+    counted = related_entries(build_index(collection)).groupBy().count()
+    assert counted.collect()[0][0] == 5 * 60_200
+    assert re.search(r"SortMergeJoin\(skew=true\) \[coalesce\(entry", plan_of(counted))
+
+
+def test_keys_that_one_side_lacks_are_dropped_before_the_shuffle(spark):
+    left, right = spark.range(2).selectExpr("id", "id AS key"), spark.range(1_000).selectExpr("id", "id % 100 AS key")
+    met = meet_in_blocks(left, right, "key", ("id", "id"), lambda _, rows: rows.select(["id"]), "id bigint", 4)
+    assert met.count() == 20
+    assert plan_of(met).count("Exchange hashpartitioning") == plan_of(met).count("Inner, BuildRight") == 2
+
+
+def test_the_nightly_summary_scans_and_shuffles_each_raw_table_once(spark, medium_dir):
+    plan = plan_of(session_arrivals(*sessions.raw_sessions(spark, medium_dir)))
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (2, 2)
+
+
+def test_a_history_merge_closes_and_opens_with_one_join_each(spark, medium_dir):
+    history = read_table(spark, medium_dir, "session_history")
+    source = spark.range(9).selectExpr("id user_id", "string(id) session_id", "'' channel", "localtimestamp() ts")
+    plan = plan_of(scd2_timestamp(history, source, "session_id", "ts", deleted_at=date(2025, 5, 9)))
+    assert (plan.count("FileScan"), plan.count("Join")) == (3, 2)

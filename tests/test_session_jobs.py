@@ -114,6 +114,59 @@ def test_a_session_that_floods_both_tables_is_refused_without_listing_its_pairs(
     assert warehouse.read(sessions.SUMMARY).isEmpty()
 
 
+@pytest.mark.parametrize("side", [2, 317])
+def test_the_requested_key_is_reported_however_large_the_candidate(spark, warehouse, side):
+    rows = spark.range(side).selectExpr("'s' AS session_id", "DATE '2025-05-01' AS load_date", "id AS user_id")
+    channels = rows.selectExpr("*", "'web' AS channel")
+    times = rows.selectExpr("*", "CAST(NULL AS timestamp_ntz) AS ts")
+    for key, expected in (("user_id", (0, side)), ("ts", (None, side**2))):
+        refusal = sessions.publish_summary(channels, times, warehouse, may(1), key=key)
+        assert (refusal.top_key, refusal.count) == expected
+
+
+def test_landing_keeps_carriage_returns_and_empty_names(spark, frame, landing):
+    texts = {"": "1,s1,web\r\r", "~": "2,s2,web\r", "__HIVE_DEFAULT_PARTITION__": "3,s3,web"}
+    lines = frame(schemas.SESSION_CSV_LINES, *[(name, 2, "channel", may(10), text) for name, text in texts.items()])
+    session_files.land_session_files(lines, str(landing))
+    with session_files.parsed_files(session_files.scan_deliveries(spark, str(landing), [may(10)])) as landed:
+        assert dict(rows_of(landed, "file_name", "line_text")) == texts
+
+
+def test_stray_files_are_reported_and_never_count_as_loaded(landing, warehouse):
+    deliver(landing, 10, "channel", "1,s1")
+    deliver(landing, 10, "clicks", "1,s1")
+    (landing / "session_timestamp.csv").write_text("header\ns1,\n")
+    assert sessions.load_deliveries(str(landing), warehouse) == sessions.DeliveryReport([may(10)], stray_files=2)
+    assert rows_of(warehouse.read(sessions.LOADED_FILES), "file_kind") == [("channel",)]
+    assert warehouse.read(sessions.STRAY_FILES).count() == 2
+
+
+def test_two_plain_files_load_once_a_night_and_only_together(landing, warehouse, stopping):
+    def night(day: int, **files: str) -> sessions.NightReport:
+        for name, line in files.items():
+            (landing / f"{name}.csv").write_text(f"header\n{line}\n")
+        return sessions.refresh_sessions(str(landing), warehouse, may(day))
+
+    assert night(10, user_session_channel="1,s1").missing_files == ["session_timestamp.csv"]
+    with stopping("plain-files", after=True):
+        night(10, session_timestamp="s1,")
+    assert night(10) == sessions.NightReport(0, [], [], snapshot_taken=True)
+    assert night(11, user_session_channel="two,s2", notes="") == sessions.NightReport(1, [], ["notes.csv"], True)
+    assert [warehouse.read(table).count() for table in ("session_timestamp", sessions.HISTORY)] == [1, 1]
+
+
+def test_a_growing_summary_reports_its_runs_and_ignores_failed_and_repeated_ones(frame, warehouse, stopping):
+    channels = frame(schemas.USER_SESSION_CHANNEL, (1, "s1", None, may(1)), (2, "s2", None, may(2)))
+    times = frame(schemas.SESSION_TIMESTAMP, ("s1", None, may(1)), ("s1", None, may(2)), ("s2", None, may(1)))
+    stored = frame("user_id bigint, session_id string, channel string, ts timestamp_ntz", (1, "s1", None, None))
+    sessions.start_growing_summary(stored, warehouse, may(1), "t")
+    with stopping("t%40"):
+        sessions.extend_summary(channels, times, warehouse, may(2), "t")
+    assert [sessions.extend_summary(channels, times, warehouse, may(2), "t") for _ in range(2)] == [2, 0]
+    assert rows_of(warehouse.read("t_runs")) == [(may(1), 0), (may(2), 2)]
+    assert rows_of(warehouse.read("t_repeats")) == [("s1", 2, may(2))] and warehouse.read("t").count() == 3
+
+
 def test_repeated_outdated_and_failed_runs_leave_the_history_alone(frame, warehouse):
     channels = frame(schemas.USER_SESSION_CHANNEL, (1, "s1", None, may(1)), (2, "s2", None, may(2)))
     sent = [(session, datetime(2025, 4, day), may(day)) for day, session in enumerate(["s1", "s2", "s2"], 1)]
