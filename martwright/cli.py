@@ -17,11 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright import schemas
 from martwright.forecasting.forecasters import FORECASTERS
 from martwright.jobs import articles, catalog, prices, sessions
+from martwright.models.views import STAGING_VIEWS
+from martwright.operators.columns import empty_table
 from martwright.session import build_session
+from martwright.sinks import views
 from martwright.sinks.tables import compact_table, register_in_catalog
 from martwright.sinks.warehouse import Warehouse
 from martwright.sources.session_files import FILE_KINDS, stream_landing
-from martwright.sources.tables import read_table
+from martwright.sources.tables import read_table, read_tables
 from martwright.streaming.runner import read_arrivals
 from martwright.streaming.sessions import count_sessions_hourly, load_session_files, track_session_times
 from martwright.streaming.tracks import watch_popularity
@@ -42,6 +45,9 @@ OPTIONS = {
     "landing": {"required": True, "help": "folder of the delivered CSV files"},
     "day": {"required": True, "type": date.fromisoformat, "help": "the run date, as YYYY-MM-DD"},
     "artist": {"help": "load only this artist id"},
+    "names": {"required": True, "nargs": "+", "help": "the artists' names"},
+    "symbols": {"nargs": "+", "help": "load only these symbols"},
+    "sql": {"required": True, "help": "a query over the warehouse's tables and published views"},
     "model": {"choices": FORECASTERS, "default": "theta"},
     "periods": {"type": int, "default": 7},
     "text": {"required": True, "help": "what to search for"},
@@ -62,10 +68,35 @@ def load_discography(warehouse: Warehouse, data: str, artist: str | None) -> Non
     catalog.load_discography(read_table(warehouse.spark, data, "api_responses"), warehouse, artist)
 
 
+def load_discography_by_name(warehouse: Warehouse, data: str, names: list[str]) -> None:
+    """Reload the tracks of the named artists, and show the names that found none."""
+    landed, artist = read_tables(warehouse.spark, data, "api_responses", "artist")
+    account = catalog.load_discography_by_name(landed, artist, warehouse, names)
+    account.where("status <> 'loaded'").select("request", "status").show(len(names), truncate=False)
+
+
+def list_missing_details(warehouse: Warehouse, data: str, day: date) -> None:
+    """Store the albums, tracks and artists that have to be fetched again."""
+    catalog.publish_refetch_list(read_table(warehouse.spark, data, "api_responses"), warehouse, day)
+
+
 def ingest_sessions(warehouse: Warehouse, landing: str) -> bool:
     """Load new session deliveries and publish the key-checked summary."""
     report = sessions.session_ingest(landing, warehouse)
-    return not (report.deliveries.refused or report.refused_summaries)
+    return not (report.deliveries.refused or report.deliveries.stray_files or report.refused_summaries)
+
+
+def refresh_sessions(warehouse: Warehouse, landing: str, day: date) -> bool:
+    """Load user_session_channel.csv and session_timestamp.csv, then build, test and snapshot the summary."""
+    report = sessions.refresh_sessions(landing, warehouse, day)
+    return report.loaded and report.snapshot_taken
+
+
+def extend_summary(warehouse: Warehouse, day: date) -> None:
+    """Add to the growing session summary what the loads since its last run have completed."""
+    if not warehouse.exists(sessions.GROWING_SUMMARY):
+        sessions.start_growing_summary(empty_table(warehouse.spark, schemas.SESSION_HISTORY), warehouse)
+    sessions.extend_summary(*[warehouse.read(kind.table) for kind in FILE_KINDS], warehouse, day)
 
 
 def snapshot_sessions(warehouse: Warehouse, day: date) -> bool:
@@ -78,9 +109,9 @@ def refresh_quotes(warehouse: Warehouse, data: str) -> None:
     prices.refresh_quotes(read_table(warehouse.spark, data, "api_responses"), warehouse)
 
 
-def refresh_prices(warehouse: Warehouse, data: str, day: date) -> None:
+def refresh_prices(warehouse: Warehouse, data: str, day: date, symbols: list[str] | None) -> None:
     """Append new daily bars and apply retention."""
-    prices.daily_price_refresh(read_table(warehouse.spark, data, "price_feed"), warehouse, day)
+    prices.daily_price_refresh(read_table(warehouse.spark, data, "price_feed"), warehouse, day, symbols=symbols)
 
 
 def correct_prices(warehouse: Warehouse, data: str) -> None:
@@ -88,6 +119,11 @@ def correct_prices(warehouse: Warehouse, data: str) -> None:
     prices.apply_corrections(read_table(warehouse.spark, data, "price_feed"), warehouse)
 
 
+def publish_indicators(warehouse: Warehouse) -> None:
+    """Store the returns, averages, volatility, drawdown and relative strength of the stored prices."""
+    prices.publish_indicators(warehouse.read(prices.PRICES), warehouse)
+
+
 def train_forecast(warehouse: Warehouse, model: str) -> None:
     """Fit, evaluate and store one model per symbol."""
     prices.train_price_models(warehouse.read(prices.PRICES), warehouse, model)
@@ -127,6 +163,16 @@ def stream_session_files(warehouse: Warehouse, landing: str, every: str | None)
     load_session_files(stream_landing(warehouse.spark, landing), warehouse, every).awaitTermination()
 
 
+def publish_views(warehouse: Warehouse) -> None:
+    """Keep the staging and training views in the warehouse, for run-sql and other later readers."""
+    views.publish_views(warehouse, STAGING_VIEWS)
+
+
+def run_sql(warehouse: Warehouse, sql: str) -> None:
+    """Show the result of a query over the current tables and the published views."""
+    views.query_warehouse(warehouse, sql).show(truncate=False)
+
+
 def compact_tables(warehouse: Warehouse) -> None:
     """Rewrite every table that appends have scattered. No other job may be writing meanwhile."""
     for table in warehouse.tables():
@@ -136,11 +182,16 @@ def compact_tables(warehouse: Warehouse) -> None:
 JOBS = (
     refresh_catalog,
     load_discography,
+    load_discography_by_name,
+    list_missing_details,
     ingest_sessions,
+    refresh_sessions,
+    extend_summary,
     snapshot_sessions,
     refresh_quotes,
     refresh_prices,
     correct_prices,
+    publish_indicators,
     train_forecast,
     publish_forecast,
     index_articles,
@@ -148,6 +199,8 @@ JOBS = (
     search_articles,
     stream_table,
     stream_session_files,
+    publish_views,
+    run_sql,
     compact_tables,
 )
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -14,13 +14,15 @@ from martwright import schemas
 from martwright.forecasting.popularity import fit_popularity, predict_popularity, track_features
 from martwright.functions.dates import instant
 from martwright.models import catalog_raw
+from martwright.models.catalog_lookups import find_artist, match_artist_names
 from martwright.models.catalog_marts import CATALOG_TESTS, all_marts
 from martwright.models.catalog_staging import stg_albums, stg_artist, stg_tracks, track_album_join
 from martwright.operators.columns import stack
 from martwright.operators.incremental import distinct_dates
+from martwright.operators.joins import join_per_key, without_ids
 from martwright.operators.quality import run_checks
 from martwright.operators.snapshots import count_copies, scd2_check, scd2_initial, split_by_key_health
-from martwright.session import cached
+from martwright.session import cached, written_out
 from martwright.sinks.exports import json_ready, write_json
 from martwright.sinks.tables import create_table_if_absent, full_refresh, materialize_table, materialize_view
 from martwright.sinks.warehouse import Warehouse, run_label
@@ -75,6 +77,37 @@ def load_discography(landed: DataFrame, warehouse: Warehouse, artist_id: str | N
     return warehouse.read("discography")
 
 
+def load_discography_by_name(
+    landed: DataFrame,
+    artist: DataFrame,
+    warehouse: Warehouse,
+    names: Sequence[str] | DataFrame,
+    table: str = "discography_by_name",
+) -> DataFrame:
+    """Reload a table with the tracks of the artists that some names stand for, and account for every name.
+
+    ``names`` is a list, or a table with the column ``request``. Each name comes back with the ``status``
+    ``loaded`` and its tracks, or once as ``unknown`` or ``no_tracks``. A list of just one name that is
+    unknown raises ``LookupError`` and loads nothing.
+    """
+    if not isinstance(names, DataFrame):
+        if len(set(names)) == 1:
+            find_artist(artist, names[0])
+        names = warehouse.spark.range(1).select(F.explode(F.lit(list(names)).cast("array<string>")).alias("request"))
+    matched = written_out(match_artist_names(names, artist).select("request", "artist_id"))
+    tracks = join_per_key(catalog_raw.artist_discography(landed), matched, ["artist_id"])
+    full_refresh(warehouse, table, tracks, f"request string, {schemas.DISCOGRAPHY}")
+    loaded = warehouse.read(table).withColumn("status", F.lit("loaded"))
+    why = F.when(F.isnull("artist_id"), "unknown").otherwise("no_tracks").alias("status")
+    return stack([without_ids(matched, loaded, "request").select("request", why, "artist_id"), loaded])
+
+
+def publish_refetch_list(landed: DataFrame, warehouse: Warehouse, as_of: date) -> DataFrame:
+    """Replace the list of albums, tracks and artists whose details the next fetch has to make up for."""
+    with cached(catalog_raw.searched_album_tracks(landed, as_of).select("track_id", "artist_id")) as albums:
+        return materialize_table(warehouse, "catalog_refetch_list", catalog_raw.missing_details(landed, albums))
+
+
 def export_albums(albums: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Publish the album table as JSON records in place of any earlier export, and return them as read back."""
     with warehouse.load("album-export") as load:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,12 +13,21 @@ from martwright.forecasting.evaluation import error_metrics, forecast_evaluate,
 from martwright.forecasting.forecasters import FORECASTERS
 from martwright.forecasting.series import FITTED, forecast_fit, forecast_predict
 from martwright.functions.numbers import is_finite
-from martwright.models.prices import actuals_with_forecast, ignored_bars, latest_bars, training_series, with_corrections
+from martwright.models.indicators import price_indicators
+from martwright.models.prices import (
+    actuals_with_forecast,
+    ignored_bars,
+    latest_bars,
+    load_account,
+    training_series,
+    with_corrections,
+)
 from martwright.operators.columns import load_counts
 from martwright.operators.incremental import LOOKBACK_DAYS, RETAINED_ROWS, retain_latest_n, rows_above_mark
+from martwright.operators.joins import lookup_by_ids
 from martwright.operators.ordering import dedup_keep_last
 from martwright.session import cached
-from martwright.sinks.tables import create_table_if_absent, materialize_view
+from martwright.sinks.tables import create_table_if_absent, materialize_table, materialize_view
 from martwright.sinks.warehouse import Warehouse
 from martwright.sources.prices import quote_documents
 
@@ -46,19 +56,39 @@ def daily_price_refresh(
     table: str = PRICES,
     lookback_days: int = LOOKBACK_DAYS,
     retained_rows: int = RETAINED_ROWS,
+    symbols: Collection[str] | DataFrame | None = None,
 ) -> DataFrame:
     """Append each symbol's bars above its high-water mark, then trim it; return the rows added per symbol.
 
     The marks are read from the table itself, so a rerun after a stop at any point adds no bar twice.
+    With ``symbols``, a list or a table with the column ``symbol``, only those are loaded; all are trimmed.
     """
+    if isinstance(symbols, DataFrame):
+        feed = lookup_by_ids(feed, symbols, "symbol")
+    elif symbols is not None:
+        feed = feed.where(F.col("symbol").isin(list(symbols)))
     create_table_if_absent(warehouse, table, schemas.STOCK_PRICES)
     new_bars = rows_above_mark(warehouse.read(table), latest_bars(feed), "symbol", "trade_date", as_of, lookback_days)
     with warehouse.load(f"{table}-append-{as_of}") as load:
         added = load.append(table, new_bars.sortWithinPartitions("trade_date"))
+        report = load.replace(f"{table}_added", load_counts(added, ["symbol"]))
     with warehouse.load(f"{table}-retention-{as_of}") as load:
-        retained = retain_latest_n(warehouse.read(table), "symbol", "trade_date", retained_rows)
-        written = load.write_all({table: retained, f"{table}_added": load_counts(added, ["symbol"])})
-    return written[f"{table}_added"]
+        load.replace(table, retain_latest_n(warehouse.read(table), "symbol", "trade_date", retained_rows))
+    return report
+
+
+def load_watchlist(
+    watchlist: DataFrame, feed: DataFrame, warehouse: Warehouse, as_of: date, table: str = PRICES
+) -> DataFrame:
+    """Run the daily load for the watchlist's symbols, and account for every symbol that is watched or stored."""
+    before = warehouse.read(table, if_absent=schemas.STOCK_PRICES)
+    added = daily_price_refresh(feed, warehouse, as_of, table, symbols=watchlist)
+    return load_account(watchlist, before, added, warehouse.read(table))
+
+
+def publish_indicators(prices: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Replace the table of returns, averages, volatility, drawdown and relative strength, and return it."""
+    return materialize_table(warehouse, "price_indicators", price_indicators(prices))
 
 
 def apply_corrections(feed: DataFrame, warehouse: Warehouse, table: str = PRICES) -> int:

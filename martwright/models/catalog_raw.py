@@ -12,11 +12,11 @@ from martwright.functions.dates import parse_release_date
 from martwright.functions.nested import array_to_columns
 from martwright.functions.numbers import duration_units
 from martwright.functions.text import or_blank, title_case
-from martwright.operators.columns import conform_columns, stamp_ingestion_date
+from martwright.operators.columns import conform_columns, stack, stamp_ingestion_date
 from martwright.operators.joins import distinct_keys, join_per_key, lookup_by_ids, without_ids
 from martwright.operators.ordering import dedup_keep_first, dedup_keep_last
 from martwright.sources import music
-from martwright.sources.responses import read_entries, read_paged_items
+from martwright.sources.responses import Endpoint, read_entries, read_paged_items
 
 GENRES_KEPT = 5
 
@@ -100,3 +100,19 @@ def artist_discography(landed: DataFrame, artist_id: str | None = None) -> DataF
         parse_release_date(F.col("release_date")).cast("date").alias("release_date"),
         "duration_ms",
     )
+
+
+def missing_details(landed: DataFrame, albums: DataFrame) -> DataFrame:
+    """Each ``missing_id`` that a search or ``albums`` wants and that no entry of its ``endpoint`` has."""
+    wanted = {
+        music.ALBUM_DETAILS: music.searched_albums(landed).select("album_id"),
+        music.TRACK_DETAILS: albums.select("track_id"),
+        music.ARTIST_DETAILS: albums.select("artist_id"),
+    }
+
+    def missing(endpoint: Endpoint) -> DataFrame:
+        ids = wanted[endpoint].toDF("id").where(F.col("id") != "").distinct()
+        unanswered = without_ids(ids, read_entries(landed, endpoint).select("entry.id"), "id")
+        return unanswered.select(F.lit(endpoint.name).alias("endpoint"), F.col("id").alias("missing_id"))
+
+    return stack(map(missing, wanted))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.numbers import or_zero
+from martwright.operators.columns import stack
 from martwright.operators.incremental import LOOKBACK_DAYS, fetch_start, high_water_mark
 from martwright.operators.joins import join_per_key
 from martwright.operators.ordering import dedup_keep_last
@@ -33,6 +34,27 @@ def load_plan(prices: DataFrame, feed: DataFrame, as_of: date, lookback_days: in
     return symbols.agg(F.count_if((F.col("day") >= fetch_from) & (F.col("day") < F.lit(as_of))).alias("new_days"))
 
 
+def load_account(watchlist: DataFrame, before: DataFrame, added: DataFrame, after: DataFrame) -> DataFrame:
+    """What a load did to each watched or stored symbol, from the table before and after it and its ``row_count``s."""
+    facts = [
+        watchlist.select("symbol", F.lit(True).alias("watched")).where(F.isnotnull("symbol")),
+        before.select("symbol", F.lit(True).alias("stored")),
+        added.select("symbol", "row_count"),
+        after.select("symbol", "trade_date", F.lit(True).alias("kept")),
+    ]
+    rows_added = or_zero(F.sum("row_count"))
+    status = F.when(F.count("watched") == 0, "unwatched").when(rows_added > 0, "loaded").otherwise("no_new_data")
+    account = {
+        "status": status,
+        "rows_added": rows_added,
+        "rows_deleted": F.count("stored") + rows_added - F.count("kept"),
+        "rows_kept": F.count("kept"),
+        "first_date": F.min("trade_date"),
+        "last_date": F.max("trade_date"),
+    }
+    return stack(facts).groupBy("symbol").agg(*(value.alias(name) for name, value in account.items()))
+
+
 def ignored_bars(prices: DataFrame, feed: DataFrame) -> DataFrame:
     """The feed's bars that fall inside a symbol's stored range and that the mark therefore keeps out.
 

@@ -61,6 +61,18 @@ def artist_discography_load(spark: SparkSession, data_dir: str, artist_id: str |
     return catalog.load_discography(_landed(spark, data_dir), Warehouse.scratch(spark), artist_id)
 
 
+def discography_by_artist_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the discography of every searched artist name, and show the names that found no artist or no tracks."""
+    landed, artist = _landed(spark, data_dir), read_table(spark, data_dir, "artist")
+    names = music.ALBUM_SEARCH.responses(landed)
+    return catalog.load_discography_by_name(landed, artist, Warehouse.scratch(spark), names)
+
+
+def catalog_refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the albums, tracks and artists that the daily load wants but whose details never landed."""
+    return catalog.publish_refetch_list(_landed(spark, data_dir), Warehouse.scratch(spark), RUN_DATE)
+
+
 def album_search_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each album search as one numbered list of album ids."""
     return music.album_search_hits(_landed(spark, data_dir))

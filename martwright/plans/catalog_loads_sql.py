@@ -225,3 +225,21 @@ reached(artist_id, via) AS (
 SELECT artist_id, min(via) AS group_id, count(*) OVER (PARTITION BY min(via)) AS group_size
 FROM reached GROUP BY artist_id
 """
+
+DISCOGRAPHY_BY_ARTIST_NAME = f"""
+SELECT request, coalesce(found, if(artist_id IS NULL, 'unknown', 'no_tracks')) AS status, artist_id,
+       track_name, tracks.artist_name, popularity, release_date, duration_ms
+FROM ({FIND_ARTIST}) LEFT JOIN (SELECT *, 'loaded' AS found FROM ({ARTIST_DISCOGRAPHY})) tracks USING (artist_id)
+"""
+
+_WANTED = {
+    "albums": f"SELECT album_id AS id FROM {_SEARCH_HITS}",
+    "tracks": f"SELECT track_id AS id FROM ({CATALOG_INGEST})",
+    "artists": f"SELECT artist_id AS id FROM ({CATALOG_INGEST})",
+}
+
+CATALOG_REFETCH_LIST = " UNION ALL ".join(
+    f"""SELECT '{name}' AS endpoint, id AS missing_id
+        FROM ({wanted} EXCEPT SELECT entry->>'id' FROM {entries_of(name, name)}) WHERE id <> ''"""
+    for name, wanted in _WANTED.items()
+)

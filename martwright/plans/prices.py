@@ -120,6 +120,18 @@ def daily_price_refresh(spark: SparkSession, data_dir: str, as_of: date = RUN_DA
     return warehouse.read(jobs.PRICES)
 
 
+def watchlist_price_load(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
+    """Run the daily load for the symbols whose quotes were requested, and account for every symbol's rows."""
+    quotes = sources.DAILY_QUOTES.responses(read_table(spark, data_dir, "api_responses"))
+    watchlist = quotes.selectExpr("request AS symbol")
+    return jobs.load_watchlist(watchlist, _feed(spark, data_dir), _price_warehouse(spark, data_dir), as_of)
+
+
+def price_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each symbol's daily return, moving average, volatility, drawdown and relative strength."""
+    return jobs.publish_indicators(_prices(spark, data_dir), Warehouse.scratch(spark))
+
+
 def training_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the forecasts learn from: date, close and symbol."""
     return models.training_series(_prices(spark, data_dir))

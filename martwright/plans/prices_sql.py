@@ -236,3 +236,21 @@ SELECT symbol, h AS horizon, count(*) AS origins, avg(abs(price - forecast)) AS
        avg(abs(price - last_close)) AS naive_mae, avg((price BETWEEN lower_bound AND upper_bound)::INT) AS coverage
 FROM trials GROUP BY ALL
 """
+
+WATCHLIST_PRICE_LOAD = f"""
+WITH watched AS (SELECT DISTINCT request AS symbol FROM api_responses WHERE endpoint = 'quotes' AND request NOTNULL),
+price_feed AS (SELECT * FROM main.price_feed SEMI JOIN watched USING (symbol)),
+stored AS (SELECT symbol, count(*) AS n FROM stock_prices GROUP BY ALL),
+grown AS (SELECT symbol, count(*) AS n FROM ({PRICES_WITH_NEW_BARS}) GROUP BY ALL),
+kept AS (
+    SELECT symbol, count(*) AS n, min(trade_date) AS first_date, max(trade_date) AS last_date
+    FROM ({DAILY_PRICE_REFRESH}) GROUP BY ALL)
+SELECT symbol,
+       CASE WHEN symbol NOT IN (FROM watched) THEN 'unwatched'
+            WHEN grown.n > coalesce(stored.n, 0) THEN 'loaded' ELSE 'no_new_data' END AS status,
+       coalesce(grown.n, 0) - coalesce(stored.n, 0) AS rows_added,
+       coalesce(grown.n, 0) - coalesce(kept.n, 0) AS rows_deleted,
+       coalesce(kept.n, 0) AS rows_kept, first_date, last_date
+FROM (FROM watched UNION SELECT symbol FROM stored)
+LEFT JOIN stored USING (symbol) LEFT JOIN grown USING (symbol) LEFT JOIN kept USING (symbol)
+"""

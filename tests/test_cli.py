@@ -44,3 +44,24 @@ def test_a_stream_stops_when_it_has_caught_up(spark, run, warehouse, awkward_dir
     read_table(spark, awkward_dir, "session_timestamp").write.parquet(str(tmp_path / "arrivals"))
     assert run("stream-table", "--stream", "hourly-sessions", "--arrivals", tmp_path / "arrivals") == 0
     assert_matches_sql(warehouse.read("session_hourly_counts"), awkward_dir, streams_sql.SESSION_HOURLY_COUNTS_STREAM)
+
+
+def test_two_plain_files_are_loaded_and_then_found_through_a_view(run, tmp_path, capsys):
+    (landing := tmp_path / "landing").mkdir()
+    (landing / "user_session_channel.csv").write_text("userId,sessionId,channel\n7,s1,newsletter\n")
+    (landing / "session_timestamp.csv").write_text("sessionId,ts\ns1,2025-05-10 08:00:00\n")
+    assert run("publish-views") == 0
+    assert run("ingest-sessions", "--landing", landing) == 1
+    assert run("refresh-sessions", "--landing", landing, "--day", "2025-05-10") == 0
+    assert run("extend-summary", "--day", "2025-05-10") == 0
+    assert run("run-sql", "--sql", "SELECT * FROM stg_user_session_channel NATURAL JOIN session_summary_growing") == 0
+    assert "newsletter" in capsys.readouterr().out
+
+
+def test_one_unknown_artist_name_is_an_error_but_among_others_it_is_shown(spark, run, warehouse, awkward_dir, capsys):
+    known = read_table(spark, awkward_dir, "artist").dropna(subset=["artist_id", "name"]).first().name
+    with pytest.raises(LookupError):
+        run("load-discography-by-name", "--data", awkward_dir, "--names", "Nobody")
+    assert warehouse.tables() == []
+    assert run("load-discography-by-name", "--data", awkward_dir, "--names", "Nobody", known) == 0
+    assert capsys.readouterr().out.count("unknown") == 1

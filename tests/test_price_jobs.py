@@ -1,4 +1,8 @@
+import math
+import statistics
+from collections import defaultdict
 from datetime import date
+from itertools import pairwise
 
 import pytest
 
@@ -76,3 +80,33 @@ def test_a_weekend_is_no_gap(frame):
         (7, 2),
         (12, 9),
     ]
+
+
+def test_the_report_of_added_rows_survives_a_stop_and_a_symbol_list_limits_it(feed, stocked, stopping):
+    with stopping("retention"):
+        prices.daily_price_refresh(feed, stocked, RUN_DATE, symbols=["S0", "NEW", "unheard of"])
+    assert rows_of(stocked.read(f"{prices.PRICES}_added"), "symbol") == [("NEW",), ("S0",)]
+
+
+def test_indicators_follow_their_definitions(stocked, awkward_rows):
+    series = defaultdict(dict)
+    for symbol, day, _, close, *_ in awkward_rows["stock_prices"]:
+        if close is not None and 0 < close < math.inf:
+            series[symbol][day] = max(close, series[symbol].get(day, 0))
+    expected = {}
+    for symbol, by_day in series.items():
+        days, closes = zip(*sorted(by_day.items()))
+        returns, gain, loss = [None, *(after / before - 1 for before, after in pairwise(closes))], 0, 0
+        for at, close in enumerate(closes):
+            move, kept = close - closes[max(at - 1, 0)], 1 if at <= 14 else 13 / 14
+            gain, loss = gain * kept + max(move, 0) / 14, loss * kept + max(-move, 0) / 14
+            expected[symbol, days[at]] = (
+                close,
+                returns[at],
+                statistics.fmean(closes[at - 19 : at + 1]) if at >= 19 else None,
+                statistics.stdev(returns[at - 19 : at + 1]) if at >= 20 else None,
+                close / max(closes[: at + 1]) - 1,
+                100 * gain / (gain + loss) if at >= 14 and gain + loss else None,
+            )
+    found = rows_of(prices.publish_indicators(stocked.read(prices.PRICES), stocked))
+    assert len(found) == len(expected) and all(row[2:] == pytest.approx(expected[row[:2]]) for row in found)
