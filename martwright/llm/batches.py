@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SLICE_SIZE = 4_000_000
+SLICE_SIZE = 1_500_000
 
 
 def slices(column: pa.Array, most: int = SLICE_SIZE) -> Iterator[pa.Array]:
