@@ -7,7 +7,7 @@ Documents are measured where they lie; only the counts for the references are sh
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,7 +31,8 @@ class QualityRules:
 
     A histogram of few observations is off by chance, so each limit's square grows by its allowance divided
     by the document's characters or words. A language with fewer than ``min_reference_documents`` documents of
-    ``min_words`` words has no reference.
+    ``min_words`` words has no reference. Its common words are its function words: the ``common_words`` most
+    frequent ones of at most ``common_word_letters`` letters.
     """
 
     min_words: int = 50
@@ -41,33 +42,34 @@ class QualityRules:
     max_word_distance: float = 0.24
     word_allowance: float = 7.0
     common_words: int = 16
+    common_word_letters: int = 5
     min_reference_documents: int = 10
 
 
-def _count_of(text: Column, character_class: str) -> Column:
-    return F.length(F.regexp_replace(text, f"[^{character_class}]+", "")).cast("bigint")
+def _peeled_counts(text: Column, classes: Sequence[str]) -> Column:
+    """The characters in each class, then in none. Each class is taken out, so later ones have less to read."""
+    if not classes:
+        return F.array(F.length(text))
 
+    def counted(rest: Column) -> Column:
+        return F.array_prepend(_peeled_counts(rest, classes[1:]), F.length(text) - F.length(rest))
 
-def _character_counts(text: Column) -> Column:
-    """How many characters are in each of ``CHARACTER_CLASSES``, in no class, white space and small letters."""
+    return let(F.regexp_replace(text, f"[{classes[0]}]+", ""), counted)
 
-    def counts(rare: Column) -> Column:
-        plain_spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
-        found = F.struct(
-            F.array(*(_count_of(rare, members) for members in CHARACTER_CLASSES)).alias("listed"),
-            _count_of(rare, WHITE_SPACE).alias("breaks"),
-            plain_spaces.alias("spaces"),
-        )
 
-        def completed(known: Column) -> Column:
-            unlisted = F.length(rare) - total(known.listed).cast("bigint") - known.breaks
-            small_letters = F.length(text) - F.length(rare) - known.spaces
-            return F.concat(known.listed, F.array(unlisted, known.spaces + known.breaks, small_letters))
+def _character_counts(text: Column) -> Column:
+    """How many characters are in each of ``CHARACTER_CLASSES``, in no class, white space and small letters."""
+    listed = len(CHARACTER_CLASSES)
 
-        return let(found, completed)
+    def completed(rare: Column, spaces: Column) -> Column:
+        others = F.array(rare[listed + 1], spaces + rare[listed], F.length(text) - total(rare).cast("int") - spaces)
+        return F.concat(F.slice(rare, 1, listed), others).cast("array<bigint>")
 
     # Nine characters in ten are small letters or spaces, so the other classes are counted in what those leave.
-    return let(F.regexp_replace(text, r"[ \p{Ll}]+", ""), counts)
+    remainder = F.regexp_replace(text, r"[ \p{Ll}]+", "")
+    rare = let(remainder, lambda rest: _peeled_counts(rest, [*CHARACTER_CLASSES, WHITE_SPACE]))
+    plain_spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+    return let(rare, lambda found: let(plain_spaces, lambda spaces: completed(found, spaces)))
 
 
 def _with_equal_neighbour(values: Column, part: Callable[[Column], Column]) -> Column:
@@ -88,18 +90,18 @@ def _repeated_words(words: Column) -> Column:
     these are then compared as text, so the count is exact.
     """
 
-    def window(at: Column) -> list[Column]:
-        return [F.get(words, at + step if step else at) for step in range(WINDOW_WORDS)]
+    def following(at: Column) -> list[Column]:
+        return [F.get(words, at + step) for step in range(1, WINDOW_WORDS)]
 
     def spelt_out(key: Column) -> Column:
         at = key.bitwiseAND(2**31 - 1).cast("int")
-        return F.struct(F.concat_ws(" ", *window(at)).alias("text"), at.alias("at"))
+        return F.struct(F.concat_ws(" ", words[at], *following(at)).alias("text"), at.alias("at"))
 
     def covered(starts: Column) -> Column:
         return total(F.transform(starts, lambda at, nth: F.least(F.lit(WINDOW_WORDS), at - F.get(starts, nth - 1))))
 
     # The windows that run past the end have fewer words than any other, so they equal none.
-    keys = F.transform(words, lambda _, at: F.shiftleft(F.hash(*window(at)).cast("bigint"), 32).bitwiseOR(at))
+    keys = F.transform(words, lambda word, at: F.shiftleft(F.xxhash64(word, *following(at)), 32).bitwiseOR(at))
     suspects = _with_equal_neighbour(keys, lambda key: F.shiftright(key, 32))
     repeats = _with_equal_neighbour(F.transform(suspects, spelt_out), lambda suspect: suspect.text)
     return let(F.sort_array(repeats.at), covered).cast("bigint")
@@ -147,11 +149,12 @@ def _character_references(texts: DataFrame, rules: QualityRules) -> DataFrame:
 
 
 def _word_references(texts: DataFrame, rules: QualityRules) -> DataFrame:
-    """The most frequent words that consist of letters, and their shares of all words."""
+    """The most frequent short words that consist of letters, and their shares of all words."""
     words = texts.where(F.isnotnull("language")).select("language", F.explode(words_of("text")).alias("word"))
-    counts = written_out(words.groupBy("language", "word").count())
+    short_word = F.when(F.length("word") <= rules.common_word_letters, F.col("word")).otherwise("").alias("word")
+    counts = written_out(words.groupBy("language", short_word).count())
     place = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("count"), "word"))
-    ranked = counts.where(F.col("word").rlike(r"^[\p{L}\p{M}]{1,32}\z")).withColumn("place", place)
+    ranked = counts.where(F.col("word").rlike(r"^[\p{L}\p{M}]+\z")).withColumn("place", place)
     top = F.sort_array(F.collect_list(F.struct("place", "word", "count"))).alias("top")
     common = ranked.where(F.col("place") <= rules.common_words).groupBy("language").agg(top)
     sized = common.join(counts.groupBy("language").agg(F.sum("count").alias("words")), "language")
