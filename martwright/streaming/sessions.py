@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
@@ -60,7 +59,7 @@ def count_sessions_hourly(
         sent = timed.where(~is_late).select(hour_start(F.col("ts")).alias("hour_start"), "session_id").distinct()
         seen = warehouse.read(OPEN_HOURS, if_absent=_OPEN_HOURS_SCHEMA)
         unseen = sent.join(in_buckets_of(seen, sent, "session_id"), ["hour_start", "session_id"], "left_anti")
-        oldest_open = batch.agg(F.date_sub(F.max("load_date"), late_after_days)).first()[0] or date.min
+        oldest_open = batch.agg(F.date_sub(F.max("load_date"), late_after_days)).first()[0]
         with cached(with_bucket(unseen, "session_id").withColumn("day", F.col("hour_start").cast("date"))) as new:
             counts = warehouse.read(HOURLY_COUNTS).unionByName(new.select("hour_start", F.lit(1).alias("sessions")))
             replaced = {HOURLY_COUNTS: counts.groupBy("hour_start").agg(F.sum("sessions").alias("sessions"))}
