@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.llm import mixing
-from martwright.llm.bpe import BytePairCodec, decode_ids, encode_texts
-from martwright.llm.columns import whole_text
+from martwright.llm.bpe import BytePairCodec, encode_verified
 from martwright.llm.near_duplicates import Similarity, drop_near_duplicates
 from martwright.llm.quality import drop_low_quality, language_references
 from martwright.llm.queries import TARGET_WEIGHTS, read_corpus_table, surrogate_key
@@ -49,15 +48,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids and their number, and whether decoding them gives the text back."""
-    codec = BytePairCodec.from_file()
-    return decode_ids(encode_texts(docs.select(*COLUMNS), codec), codec).select(
-        "doc_id",
-        "lang",
-        "source",
-        "token_ids",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        (F.col("decoded") == whole_text("text")).alias("round_trips"),
-    )
+    encoded = encode_verified(docs.select(*COLUMNS), BytePairCodec.from_file())
+    n_tokens = F.size("token_ids").cast("bigint").alias("n_tokens")
+    return encoded.select("doc_id", "lang", "source", "token_ids", n_tokens, "round_trips")
 
 
 STAGES = [

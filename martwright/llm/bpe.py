@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.batches import by_slices, cut_bytes, cut_values, flat_bytes, flat_values, offsets_of
-from martwright.llm.columns import whole_text
+from martwright.llm.columns import whole_text, with_fields
 from martwright.llm.word_starts import word_starts
 
 DEFAULT_FILE = "byte_bpe_50k.json"
@@ -171,6 +171,11 @@ class BytePairCodec:
         except pa.ArrowInvalid:
             return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
 
+    def encode_and_verify(self, texts: pa.Array) -> pa.Array:
+        """The token ids of non-null texts, and whether decoding them gives each text back."""
+        ids = self.encode(texts)
+        return pa.StructArray.from_arrays([ids, pc.equal(self.decode(ids), texts)], ["token_ids", "round_trips"])
+
 
 def encoded_length(text: Column | str, codec: BytePairCodec) -> Column:
     """The number of tokens in the whole text; null has none."""
@@ -186,6 +191,15 @@ def encode_texts(docs: DataFrame, codec: BytePairCodec, text: str = "text", ids:
     return docs.withColumn(ids, by_slices(codec.encode, "array<int>")(whole_text(text)))
 
 
+def encode_verified(docs: DataFrame, codec: BytePairCodec, text: str = "text") -> DataFrame:
+    """Add ``token_ids`` as ``encode_texts`` does, and ``round_trips``: whether they decode to the text again.
+
+    Both happen in one Python worker per task, where encoding and then decoding would keep two.
+    """
+    verified = by_slices(codec.encode_and_verify, "struct<token_ids: array<int>, round_trips: boolean>")
+    return with_fields(docs, verified(whole_text(text)))
+
+
 def decode_ids(docs: DataFrame, codec: BytePairCodec, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
     """Add ``text``: what the ids stand for, special tokens included.
 
