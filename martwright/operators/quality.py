@@ -73,14 +73,17 @@ def check_relationship(df: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     return counts.join(distinct_keys(parent, key), key, "left_anti").withColumnRenamed(key, "missing_key")
 
 
-def _null_failures(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    tests = ", ".join(f"('{name}', 'not_null', count(*), count(*) - count(`{name}`))" for name in columns)
+def _null_failures(df: DataFrame, columns: Sequence[str], copies: str | None) -> DataFrame:
+    def rows(condition: str) -> str:
+        return f"zeroifnull(sum(`{copies}`) FILTER (WHERE {condition}))" if copies else f"count_if({condition})"
+
+    tests = ", ".join(f"('{name}', 'not_null', {rows('true')}, {rows(f'`{name}` IS NULL')})" for name in columns)
     counted = df.selectExpr(f"array({tests}) AS tests")
     return counted.selectExpr("inline(tests) AS (column_name, test, model_rows, failures)")
 
 
-def _repeat_failures(df: DataFrame, column: str) -> DataFrame:
-    counts = df.groupBy(F.col(column).alias("value")).count()
+def _repeat_failures(df: DataFrame, column: str, copies: str | None) -> DataFrame:
+    counts = df.groupBy(F.col(column).alias("value")).agg((F.sum(copies) if copies else F.count("*")).alias("count"))
     return counts.agg(
         F.lit(column).alias("column_name"),
         F.lit("unique").alias("test"),
@@ -89,17 +92,20 @@ def _repeat_failures(df: DataFrame, column: str) -> DataFrame:
     )
 
 
-def run_checks(tables: Mapping[str, DataFrame], spec: Mapping[str, ColumnTests]) -> DataFrame:
+def run_checks(
+    tables: Mapping[str, DataFrame], spec: Mapping[str, ColumnTests], copies: str | None = None
+) -> DataFrame:
     """One row per declared test, with the model's size and its ``failures``.
 
     A ``not_null`` test counts rows and a ``unique`` test counts repeated values. All null tests of
-    a model share one scan.
+    a model share one scan. ``copies`` names a column that says how many rows each row stands for, so
+    that a join can be tested from the counts of its sides without building its pairs.
     """
     results = []
     for model, tests in spec.items():
-        found = [_repeat_failures(tables[model], column) for column in tests.unique]
+        found = [_repeat_failures(tables[model], column, copies) for column in tests.unique]
         if tests.not_null:
-            found.append(_null_failures(tables[model], tests.not_null))
+            found.append(_null_failures(tables[model], tests.not_null, copies))
         results += [result.withColumn("model", F.lit(model)) for result in found]
     failed = F.col("failures") > 0
     verdicts = (failed.alias("should_warn"), failed.alias("should_error"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from martwright.jobs import catalog
 from martwright.models.catalog_marts import CATALOG_TESTS
 from martwright.models.catalog_staging import latest_load, stg_albums, stg_artist, stg_tracks
-from martwright.models.sessions import SUMMARY_TESTS, session_summary
+from martwright.models.sessions import SUMMARY_TESTS, counted_session_summary
 from martwright.models.views import STAGING_VIEWS
 from martwright.operators import quality
 from martwright.operators.columns import stack
@@ -85,8 +85,8 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_summary_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The declared tests of the session summary, run on all loads."""
-    summary = session_summary(*read_tables(spark, data_dir, "user_session_channel", "session_timestamp"))
-    return quality.run_checks({"session_summary": summary}, SUMMARY_TESTS)
+    summary = counted_session_summary(*read_tables(spark, data_dir, "user_session_channel", "session_timestamp"))
+    return quality.run_checks({"session_summary": summary}, SUMMARY_TESTS, copies="n_records")
 
 
 def session_channel_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
