@@ -20,7 +20,8 @@ MIN_POINTS = 3
 FITTED = "fitted"
 
 
-def _daily(df: DataFrame, series: str, ts: str, target: str) -> DataFrame:
+def daily_values(df: DataFrame, series: str, ts: str, target: str) -> DataFrame:
+    """One row per series and ``day``, with the number of finite values as ``copies`` and the greatest as ``value``."""
     finite = F.when(is_finite(F.col(target)), F.col(target).cast("double"))
     days = df.where(F.isnotnull(series) & F.isnotnull(ts)).groupBy(series, F.col(ts).cast("date").alias("day"))
     return days.agg(F.count(finite).alias("copies"), F.max(finite).alias("value"))
@@ -30,7 +31,7 @@ def series_status(df: DataFrame, series: str, ts: str, target: str) -> DataFrame
     """Each series' ``n_points`` with a finite value, and its ``status``: fitted, or the reason to skip it."""
     status = F.when(F.sum("copies") < MIN_POINTS, "too_short").when(F.max("copies") > 1, "repeated_date")
     summary = (status.otherwise(FITTED).alias("status"), F.sum("copies").alias("n_points"))
-    return _daily(df, series, ts, target).groupBy(series).agg(*summary)
+    return daily_values(df, series, ts, target).groupBy(series).agg(*summary)
 
 
 def series_points(df: DataFrame, series: str, ts: str, target: str, min_points: int = MIN_POINTS) -> DataFrame:
@@ -42,7 +43,7 @@ def series_points(df: DataFrame, series: str, ts: str, target: str, min_points:
     whole = Window.partitionBy(series)
     in_order = whole.orderBy("day")
     points = (
-        _daily(df, series, ts, target)
+        daily_values(df, series, ts, target)
         .where(F.col("copies") > 0)
         .select(
             series,

@@ -15,7 +15,7 @@ from martwright.forecasting.popularity import fit_popularity, predict_popularity
 from martwright.functions.dates import instant
 from martwright.models import catalog_raw
 from martwright.models.catalog_lookups import find_artist, match_artist_names
-from martwright.models.catalog_marts import CATALOG_TESTS, all_marts
+from martwright.models.catalog_marts import CATALOG_TESTS, all_marts, joined_album_fields
 from martwright.models.catalog_staging import stg_albums, stg_artist, stg_tracks, track_album_join
 from martwright.operators.columns import stack
 from martwright.operators.incremental import distinct_dates
@@ -161,7 +161,8 @@ def build_test_snapshot(raw: Mapping[str, DataFrame], warehouse: Warehouse, run_
     for name, model in staged.items():
         materialize_view(model, f"stg_{name}")
     # Seven marts start from this join, and Spark hands each of them the cached rows.
-    with cached(track_album_join(tracks, albums)), warehouse.load(f"marts-{run_ts.isoformat()}") as load:
+    shared = track_album_join(tracks, joined_album_fields(albums))
+    with cached(shared), warehouse.load(f"marts-{run_ts.isoformat()}") as load:
         marts = load.write_all(all_marts(tracks, albums, artist))
         tests = load.replace("catalog_tests", run_checks(staged | marts, CATALOG_TESTS).repartition(1))
     failed = tests.where("should_error").count()

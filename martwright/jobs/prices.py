@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from martwright import schemas
 from martwright.forecasting.evaluation import error_metrics, forecast_evaluate, holdout_forecasts
 from martwright.forecasting.forecasters import FORECASTERS
-from martwright.forecasting.series import FITTED, forecast_fit, forecast_predict
+from martwright.forecasting.series import FITTED, daily_values, forecast_fit, forecast_predict
 from martwright.functions.numbers import is_finite
 from martwright.models.indicators import price_indicators
 from martwright.models.prices import (
@@ -113,7 +113,8 @@ def train_price_models(prices: DataFrame, warehouse: Warehouse, model: str, name
     materialize_view(closes, f"{name}_training")
     fitted = forecast_fit(closes, forecaster=FORECASTERS[model], **CLOSES).withMetadata("status", {"model": model})
     metrics = forecast_evaluate(closes, forecaster=FORECASTERS[model], **CLOSES)
-    with warehouse.load(name) as load:
+    # The statuses, the fit and the evaluation all start from this grouping, so the prices are read only once.
+    with cached(daily_values(closes, **CLOSES)), warehouse.load(name) as load:
         stored = load.write_all({name: fitted, f"{name}_metrics": metrics})
         load.replace(f"{name}_skipped", stored[name].where(F.col("status") != FITTED).select("symbol", "status"))
     return load.row_counts

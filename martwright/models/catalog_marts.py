@@ -172,26 +172,34 @@ def top_tracks(tracks: DataFrame, albums: DataFrame, at_least: int = 80) -> Data
     return hits.select(*shown).orderBy(F.desc("track_popularity"), "track_id")
 
 
+def joined_album_fields(albums: DataFrame) -> DataFrame:
+    """The album columns that the marts read beside a track's own, which keeps their shared join narrow."""
+    return albums.select(
+        "track_id", "track_name", "duration_sec", "album_name", "total_tracks", "release_date", "artist_id", "artist_0"
+    )
+
+
 def all_marts(tracks: DataFrame, albums: DataFrame, artist: DataFrame) -> dict[str, DataFrame]:
     """Every mart with its default settings, by table name."""
+    narrow = joined_album_fields(albums)
     return {
         "album_overview": album_overview(albums),
         "album_type_distribution": album_type_distribution(albums),
         "artist_summary": artist_summary(artist),
         "avg_album_popularity_by_year": avg_album_popularity_by_year(albums),
-        "avg_popularity": avg_popularity(tracks, albums),
-        "explicit_percent_by_genre": explicit_percent_by_genre(tracks, albums, artist),
-        "explicit_vs_clean": explicit_vs_clean(tracks, albums),
+        "avg_popularity": avg_popularity(tracks, narrow),
+        "explicit_percent_by_genre": explicit_percent_by_genre(tracks, narrow, artist),
+        "explicit_vs_clean": explicit_vs_clean(tracks, narrow),
         "genre_popularity": genre_popularity(artist),
         "label_performance": label_performance(albums),
         "longest_tracks": longest_tracks(albums),
         "one_hit_wonders": one_hit_wonders(albums),
-        "short_popular_tracks": short_popular_tracks(tracks, albums),
+        "short_popular_tracks": short_popular_tracks(tracks, narrow),
         "top_artist_by_followers": top_artist_by_followers(artist),
         "top_artist_by_popularity": top_artist_by_popularity(artist),
-        "top_artists_followers_and_popularity": top_artists_followers_and_popularity(tracks, albums, artist),
-        "top_tracks": top_tracks(tracks, albums),
-        "top_tracks_by_day": top_tracks_by_day(tracks, albums),
+        "top_artists_followers_and_popularity": top_artists_followers_and_popularity(tracks, narrow, artist),
+        "top_tracks": top_tracks(tracks, narrow),
+        "top_tracks_by_day": top_tracks_by_day(tracks, narrow),
         "track_length_trend": track_length_trend(albums),
     }
 

@@ -7,12 +7,18 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.models.catalog_staging import track_album_artist_join
+from martwright.forecasting.evaluation import forecast_evaluate
+from martwright.forecasting.series import daily_values, forecast_fit
+from martwright.jobs.prices import CLOSES
+from martwright.models.catalog_marts import all_marts, joined_album_fields
+from martwright.models.catalog_staging import track_album_artist_join, track_album_join
+from martwright.models.prices import training_series
 from martwright.models.sessions import session_arrivals
 from martwright.operators.blocks import meet_in_blocks
 from martwright.operators.joins import broadcast_if_small, join_per_key
 from martwright.operators.snapshots import scd2_timestamp
 from martwright.plans import catalog_loads, catalog_marts, checks, histories, prices, search, sessions
+from martwright.session import cached
 from martwright.sources.prices import scan_price_range
 from martwright.sources.session_files import land_session_files, parsed_files, scan_deliveries
 from martwright.sources.tables import read_table
@@ -151,3 +157,23 @@ def test_a_history_merge_closes_and_opens_with_one_join_each(spark, medium_dir):
     source = spark.range(9).selectExpr("id user_id", "string(id) session_id", "'' channel", "localtimestamp() ts")
     plan = plan_of(scd2_timestamp(history, source, "session_id", "ts", deleted_at=date(2025, 5, 9)))
     assert (plan.count("FileScan"), plan.count("Join")) == (3, 2)
+
+
+def sources_of(df: DataFrame) -> set[str]:
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return {leaves.apply(at).nodeName() for at in range(leaves.size())}
+
+
+def test_seven_marts_read_one_narrow_cached_join(spark, medium_dir):
+    stages = (catalog_marts.stg_tracks, catalog_marts.stg_albums, catalog_marts.stg_artist)
+    tracks, albums, artist = (stage(spark, medium_dir) for stage in stages)
+    with cached(track_album_join(tracks, joined_album_fields(albums))) as shared:
+        assert len(shared.columns) < len(albums.columns)
+        assert sum("InMemoryRelation" in sources_of(mart) for mart in all_marts(tracks, albums, artist).values()) == 7
+
+
+def test_fit_and_evaluation_read_only_the_cached_daily_values(spark, medium_dir):
+    closes = training_series(read_table(spark, medium_dir, "stock_prices"))
+    with cached(daily_values(closes, **CLOSES)):
+        for step in (forecast_fit, forecast_evaluate):
+            assert sources_of(step(closes, **CLOSES)) == {"InMemoryRelation"}
