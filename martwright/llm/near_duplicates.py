@@ -5,10 +5,12 @@ No step lists the pairs of a bucket or gathers a bucket in one task:
 1. Documents with equal shingle sets are merged by an aggregation, and one stands for all.
 2. Every member of a bucket is compared with the bucket's first member. That is linear, and it joins a
    flood of near copies into one group.
-3. Where a bucket still spans several groups, the members outside its largest group are compared with all
-   members, in blocks. A block returns only the links that join two groups.
+3. Where many members stay outside a bucket's largest group, as the pages of one template do, the shingles
+   that only one document has are counted. That is linear too, and it shows which members can have no link.
+4. Of the rest, the members outside the largest group are compared with all members, in blocks. A block
+   returns only the links that join two groups.
 
-So any two documents that share a bucket are either compared or known to be connected.
+So any two documents that share a bucket are compared, known to be connected, or proven to be too different.
 """
 
 from __future__ import annotations
@@ -40,7 +42,8 @@ class Similarity:
 
     They are linked if the Jaccard similarity of their sets of ``shingle_words``-word shingles reaches
     ``threshold``. A pair right at the threshold escapes the bands with a probability of ``miss_rate``, and
-    more similar pairs far more rarely. ``block_shingles`` sizes a task and does not affect the result.
+    more similar pairs far more rarely. ``block_shingles`` sizes a task, and a bucket with ``crowd_size`` members
+    outside its largest group is worth bounding before it is searched; neither affects the result.
     """
 
     threshold: float = 0.8
@@ -48,6 +51,7 @@ class Similarity:
     band_rows: int = 6
     miss_rate: float = 1e-6
     block_shingles: int = 250_000
+    crowd_size: int = 64
 
     def hasher(self) -> MinMaxHasher:
         """The signatures and bands that this search needs."""
@@ -99,18 +103,52 @@ def _relabelled(rows: DataFrame, column: str, components: DataFrame, label: str)
     return joined.withColumn(label, F.coalesce("_component", column)).drop("_component")
 
 
-def _remaining_links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The links between different groups within each bucket. Of buckets with the same members, one is searched."""
+def within_reach(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The rows of ``members`` (``bucket`` and ``id``) but those that provably have no link in their bucket.
+
+    At best a document shares every shingle that is not its alone, and does so with a partner that is as small,
+    and has as few shingles of its own, as any in the bucket. If that misses the threshold, every partner does.
+    """
+    present = sets.join(broadcast_if_small(members.select("id").distinct(), _BROADCAST_IDS), "id", "left_semi")
+    shingles = present.select("id", F.explode("shingles").alias("shingle"))
+    holders = shingles.groupBy("shingle").agg(F.min("id").alias("id"), F.count("*").alias("holders"))
+    own = holders.where("holders = 1").select("id", F.lit(1).alias("own"))
+    tallies = present.select("id", "n_shingles").unionByName(own, allowMissingColumns=True).groupBy("id")
+    sizes = tallies.agg(F.min("n_shingles").alias("size"), (F.sum("n_shingles") - F.count("own")).alias("common"))
+    measured = written_out(members.join(sizes, "id"))
+
+    size, common = F.col("size"), F.col("common")
+    least = measured.groupBy("bucket").agg(F.min(size).alias("least_size"), F.min(size - common).alias("least_own"))
+    partner_size = F.greatest("least_size", common + F.col("least_own"))
+    hopeful = join_per_key(measured, least, ["bucket"]).where(similarity.is_reached(common, size + partner_size))
+    return hopeful.select(*members.columns)
+
+
+def _unsettled_buckets(members: DataFrame) -> DataFrame:
+    """The buckets that span several groups, with the ``largest`` and the number of ``outsiders`` to it.
+
+    Of buckets with the same members, one stands for all.
+    """
     parts = members.groupBy("bucket", "group").agg(
         F.count("*").alias("size"), F.bit_xor(F.xxhash64("id")).alias("roster")
     )
     buckets = parts.groupBy("bucket").agg(
         F.max(F.struct("size", "group")).group.alias("largest"),
-        F.count("*").alias("groups"),
+        (F.sum("size") - F.max("size")).alias("outsiders"),
         F.bit_xor("roster").alias("roster"),
     )
-    unsettled = buckets.where("groups > 1").groupBy("largest", "roster").agg(F.min("bucket").alias("bucket"))
-    contenders = written_out(members.join(unsettled.drop("roster"), "bucket")).join(sets, "id")
+    alike = buckets.where("outsiders > 0").groupBy("largest", "outsiders", "roster")
+    return alike.agg(F.min("bucket").alias("bucket")).drop("roster")
+
+
+def _remaining_links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The links between different groups within each bucket."""
+    unsettled = written_out(members.join(_unsettled_buckets(members), "bucket"))
+    is_crowded = F.col("outsiders") >= similarity.crowd_size
+    if not unsettled.where(is_crowded).isEmpty():
+        hopeful = within_reach(unsettled.where(is_crowded), sets, similarity)
+        unsettled = unsettled.where(~is_crowded).union(written_out(hopeful))
+    contenders = unsettled.select("bucket", "id", "group", "largest").join(sets, "id")
     return meet_in_blocks(
         contenders.where(F.col("group") != F.col("largest")),
         contenders,

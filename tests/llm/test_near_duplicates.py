@@ -5,10 +5,11 @@ from itertools import combinations
 from random import Random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from martwright.llm import queries
-from martwright.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
+from martwright.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups, within_reach
 from martwright.llm.shingles import MinMaxHasher
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, prose, table_of, words
@@ -42,7 +43,8 @@ def test_the_corpus(spark, medium_dir, texts):
     assert rows_of(queries.near_duplicate_documents(spark, medium_dir)) == groups_by_all_pairs(texts, 85)
 
 
-def test_floods_chains_boundaries_and_odd_texts_in_small_blocks(spark):
+@pytest.mark.parametrize("crowd_size", [1, 10, 10_000])
+def test_floods_chains_boundaries_and_odd_texts_in_small_blocks(spark, crowd_size):
     flood = [edited(prose(1, 150), seed, seed % 6) for seed in range(120)]
     # Close to one straggler of the flood, and to nothing else.
     partners = [edited(text, 1000 + at, 1) for at, text in enumerate(flood) if at % 6 > 2]
@@ -52,10 +54,38 @@ def test_floods_chains_boundaries_and_odd_texts_in_small_blocks(spark):
     texts = [*flood, *partners, *chain, *map(" ".join, at_threshold + just_below), *ODD_TEXTS, "", "One", "É", "é"]
     Random(0).shuffle(texts)
     by_id = dict(enumerate(texts, -20))
-    found = near_duplicate_groups(table_of(spark, DOCS, list(by_id.items())), Similarity(0.85, block_shingles=4000))
+    similarity = Similarity(0.85, block_shingles=4000, crowd_size=crowd_size)
+    found = near_duplicate_groups(table_of(spark, DOCS, list(by_id.items())), similarity)
     assert rows_of(found) == groups_by_all_pairs(by_id, 85)
 
 
+def hopeful_ids(spark, buckets):
+    """The ids that stay, of buckets given as lists of an id and its shingles."""
+    rows = [(at, doc_id, list(own), len(own)) for at, bucket in enumerate(buckets) for doc_id, own in bucket]
+    table = table_of(spark, "bucket bigint, id bigint, shingles array<bigint>, n_shingles bigint", rows)
+    hopeful = within_reach(table.select("bucket", "id"), table.drop("bucket"), Similarity(0.8))
+    return {row.id for row in hopeful.collect()}
+
+
+def test_of_the_pages_of_one_template_only_near_copies_are_compared(spark):
+    # Any two of these have a similarity of 88 / 112, just below the threshold.
+    pages = [(page, [*range(88), *range(100 * page, 100 * page + 12)]) for page in range(1, 3000)]
+    near_copy = (0, [*pages[6][1][:-1], -1])
+    assert hopeful_ids(spark, [pages]) == set()
+    assert hopeful_ids(spark, [[*pages, near_copy]]) == {0, 7}
+
+
+def test_the_bound_loses_no_linked_document_even_under_repeated_ids(spark):
+    random, buckets = Random(0), []
+    for start in range(0, 30_000, 100):
+        sets = [set(random.sample(range(start, start + 15), random.randint(9, 14))) for _ in range(3)]
+        buckets.append([(start + random.randrange(4), one) for one in sets])
+    pairs = [pair for bucket in buckets for pair in combinations(bucket, 2)]
+    links = [(one, other) for (one, a), (other, b) in pairs if 5 * len(a & b) >= 4 * len(a | b)]
+    everyone = {doc_id for bucket in buckets for doc_id, _ in bucket}
+    assert links and set().union(*links) <= hopeful_ids(spark, buckets) < everyone
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids_and_columns(spark):
     one, other = prose(1, 200), prose(2, 200)
     rows = [(1, one), (1, one), (2, edited(one, 0, 1)), (3, other), (None, other), (4, None), (5, None), (6, other)]
