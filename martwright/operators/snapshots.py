@@ -50,16 +50,6 @@ def _close(history: DataFrame, source: DataFrame, key: str, compared: Sequence[s
     return history.where(F.isnotnull("valid_to")).unionByName(judged.withColumn("valid_to", closing).drop("_now"))
 
 
-def _reopen(history: DataFrame, source: DataFrame, key: str, updated_at: Column) -> DataFrame:
-    """Add a version for every source row whose key has no open one, starting after all the key's closed ones."""
-    standing = history.groupBy(key).agg(
-        F.bool_or(F.isnull("valid_to")).alias("_is_open"), F.max("valid_to").alias("_closed_at")
-    )
-    due = source.join(standing, key, "left").where(~F.col("_is_open").eqNullSafe(True))
-    opened = _open_versions(due, key, updated_at, F.greatest(updated_at, "_closed_at"))
-    return history.unionByName(opened.select(history.columns))
-
-
 def scd2_initial(source: DataFrame, key: str, updated_at: Column | str) -> DataFrame:
     """The first snapshot: one open version per row, valid from ``updated_at``."""
     moment = F.col(updated_at) if isinstance(updated_at, str) else updated_at
@@ -103,6 +93,12 @@ def scd2_check(history: DataFrame, source: DataFrame, key: str, check_cols: Sequ
 
     Null equals only null. Changes to other columns are ignored, and absent keys stay open.
     """
-    same = F.struct(*[F.col("_now")[name].alias(name) for name in check_cols]) == F.struct(*check_cols)
-    closing = F.when(F.isnotnull("_now") & ~same, instant(run_ts))
-    return _reopen(_close(history, source, key, check_cols, closing), source, key, instant(run_ts))
+    moment, checked = instant(run_ts), F.struct(*check_cols)
+    same = F.struct(*[F.col("_now")[name].alias(name) for name in check_cols]) == checked
+    closing = F.when(F.isnotnull("_now") & ~same, moment)
+    standing = history.where(F.isnull("valid_to")).select(key, checked.alias("_checked")).distinct()
+    due = source.withColumn("_checked", checked).join(standing, [key, "_checked"], "left_anti")
+    # Only a version that ends after this run can delay the next, so all other closed versions stay unshuffled.
+    delays = history.where(F.col("valid_to") > moment).groupBy(key).agg(F.max("valid_to").alias("_closed_at"))
+    opened = _open_versions(due.join(delays, key, "left"), key, moment, F.greatest(moment, "_closed_at"))
+    return _close(history, source, key, check_cols, closing).unionByName(opened.select(history.columns))

@@ -16,7 +16,7 @@ from martwright.models.prices import training_series
 from martwright.models.sessions import session_arrivals
 from martwright.operators.blocks import meet_in_blocks
 from martwright.operators.joins import broadcast_if_small, join_per_key
-from martwright.operators.snapshots import scd2_timestamp
+from martwright.operators.snapshots import scd2_check, scd2_timestamp
 from martwright.plans import catalog_loads, catalog_marts, checks, histories, prices, search, sessions
 from martwright.session import cached
 from martwright.sources.prices import scan_price_range
@@ -159,6 +159,14 @@ def test_a_history_merge_closes_and_opens_with_one_join_each(spark, medium_dir):
     assert (plan.count("FileScan"), plan.count("Join")) == (3, 2)
 
 
+def test_a_merge_by_value_closes_once_and_groups_only_versions_that_end_after_the_run(spark, medium_dir):
+    history = read_table(spark, medium_dir, "session_history")
+    source = spark.range(9).selectExpr("id user_id", "string(id) session_id", "'' channel", "localtimestamp() ts")
+    plan = plan_of(scd2_check(history, source, "session_id", ["user_id"], date(2025, 5, 9)))
+    assert len(re.findall(r" AS _now#", plan)) == 1
+    assert "GreaterThan(valid_to" in plan and "NestedLoop" not in plan
+
+
 def sources_of(df: DataFrame) -> set[str]:
     leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
     return {leaves.apply(at).nodeName() for at in range(leaves.size())}
