@@ -9,16 +9,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from martwright.schemas import SOURCE_TABLES
-
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
-    """Run SQL over the source tables that a folder holds."""
+    """Run SQL over the tables that a folder holds."""
     with duckdb.connect() as connection:
-        for name in SOURCE_TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
+                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(connection.sql(sql).arrow())
 
 

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from martwright import Warehouse, build_session
 from martwright.sinks.files import Files
@@ -113,3 +113,24 @@ def stopping(monkeypatch):
             yield
 
     return at
+
+
+@pytest.fixture
+def lose_executors(spark, monkeypatch):
+    """From the call on, all cached blocks and shuffle outputs are dropped before every write."""
+    environment = spark.sparkContext._jsc.sc().env()
+
+    def after_a_loss(write):
+        def lose_and_write(*args, **options):
+            for cached in list(spark.sparkContext._jsc.getPersistentRDDs()):
+                environment.blockManager().master().removeRdd(cached, True)
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            return write(*args, **options)
+
+        return lose_and_write
+
+    def start():
+        for method in ("parquet", "csv"):
+            monkeypatch.setattr(DataFrameWriter, method, after_a_loss(getattr(DataFrameWriter, method)))
+
+    return start

@@ -1,33 +1,11 @@
 """Jobs that cache or iterate give the same result when everything that executors hold keeps vanishing."""
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from martwright.plans import catalog_loads, catalog_loads_sql, search, search_sql, sessions, sessions_sql
 from tests.compare import assert_matches_sql, rows_of
 
 
-@pytest.fixture
-def lose_executors(spark, monkeypatch):
-    """From the call on, all cached blocks and shuffle outputs are dropped before every write."""
-    environment = spark.sparkContext._jsc.sc().env()
-
-    def after_a_loss(write):
-        def lose_and_write(*args, **options):
-            for cached in list(spark.sparkContext._jsc.getPersistentRDDs()):
-                environment.blockManager().master().removeRdd(cached, True)
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            return write(*args, **options)
-
-        return lose_and_write
-
-    def start():
-        for method in ("parquet", "csv"):
-            monkeypatch.setattr(DataFrameWriter, method, after_a_loss(getattr(DataFrameWriter, method)))
-
-    return start
-
-
 @pytest.mark.parametrize(
     "query, sql",
     [
