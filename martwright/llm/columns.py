@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.nested import computed_once
+from martwright.operators.joins import broadcast_if_small, join_per_key
+from martwright.operators.ordering import top_k_per_group
 
 WHITE_SPACE = r"\x20\x09-\x0D"
 
@@ -60,8 +62,16 @@ def uniform(*values: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(2**53)
 
 
-def bounded_sample(df: DataFrame, most_rows: int) -> DataFrame:
-    """At most ``most_rows`` distinct rows, chosen by their content and thinned before they are shuffled."""
-    draw = uniform(*df.columns)
-    thinned = df.where(draw < 2 * most_rows / max(df.count(), 1))
-    return thinned.distinct().orderBy(draw).limit(most_rows)
+def bounded_sample(df: DataFrame, most_rows: int, per: str | None = None) -> DataFrame:
+    """The ``most_rows`` distinct rows with the smallest hashes, of the table or of each value of the column ``per``.
+
+    Rows are thinned before they are shuffled, by how many distinct ones there are, so repeats change nothing.
+    """
+    draw, share = uniform(*df.columns), unused_name(df, "share")
+    # The margin is far wider than the error of the estimate and the chance of the draw together.
+    ample = ((2 * most_rows + 64) / F.greatest(F.approx_count_distinct(draw), F.lit(1))).alias(share)
+    if per is None:
+        return df.where(draw < df.agg(ample).first()[0]).distinct().orderBy(draw).limit(most_rows)
+    shares = broadcast_if_small(df.groupBy(per).agg(ample))
+    thinned = join_per_key(df, shares, [per]).where(draw < F.col(share)).drop(share).distinct()
+    return top_k_per_group(thinned, [per], [draw], most_rows, share).drop(share)
