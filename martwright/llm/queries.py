@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from martwright.llm import mixing, starter_labels
 from martwright.llm.batches import by_slices, flat_values
 from martwright.llm.bpe import BytePairCodec, decode_ids, encode_texts
+from martwright.llm.columns import with_fields
+from martwright.llm.filter_audit import audit_filters, text_failures, with_copies_marked
 from martwright.llm.main_text import extract_main_text, train_block_tree
 from martwright.llm.near_duplicates import Similarity, near_duplicate_groups
 from martwright.llm.neighbours import nearest_neighbours
@@ -20,13 +22,15 @@ from martwright.llm.secret_scans import KNOWN_FORMS, RANDOM, scan_secrets, train
 from martwright.llm.surrogates import replace_personal_data
 from martwright.llm.token_counts import length_histogram, length_profile
 from martwright.llm.url_filters import ALLOW, BLOCK, UrlRule, dictionary_of, judge_urls, train_url_classifier
+from martwright.llm.voronoi_join import exact_top_k
 from martwright.session import written_out
 from martwright.sources.tables import table_path
 
 TABLES = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "pages": "page_id bigint, url string, html string",
-    "embeddings": "vec_id bigint, embedding array<float>",
+    "embeddings": "vec_id bigint, embedding array<float>, label int",
+    "labels": "doc_id bigint, quality int, toxic int",
 }
 URL_RULES = (
     UrlRule("net", "/", BLOCK),
@@ -36,6 +40,7 @@ URL_RULES = (
 )
 TARGET_WEIGHTS = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}
 QUERY_EVERY = 50
+AUDITED_FILTERS = {"A": "short", "B": "repetitive", "C": "shouting", "D": "symbols", "E": "copy"}
 
 SURROGATE_KEY_SETTING = "spark.martwright.surrogates.secret"
 # Whoever knows the key can test guesses at the originals, so this published one only suits trials.
@@ -150,3 +155,20 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         listed("secrets").alias("spans"),
         count(RANDOM),
     )
+
+
+def best_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact five highest inner products of each embedding whose id is divisible by ``QUERY_EVERY``."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return exact_top_k(embeddings.where(F.col("vec_id") % QUERY_EVERY == 0), embeddings, k=5)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of ``AUDITED_FILTERS`` removes from each source in every order, and how much of it is good or toxic."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    judged = with_copies_marked(with_fields(docs, text_failures()))
+    labelled = [F.bool_or(F.col(label) == 1).alias(name) for name, label in (("good", "quality"), ("toxic", "toxic"))]
+    labels = read_corpus_table(spark, data_dir, "labels").groupBy("doc_id").agg(*labelled)
+    failures = {letter: F.col(name) for letter, name in AUDITED_FILTERS.items()}
+    classes = {name: F.col(name) for name in ("good", "toxic")}
+    return audit_filters(judged.join(labels, "doc_id", "left"), failures, classes)
