@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import instant
 from martwright.functions.numbers import or_zero
 from martwright.operators.columns import stack
-from martwright.operators.joins import lookup_by_ids
+from martwright.operators.joins import with_ids
 from martwright.operators.ordering import total_before
 
 _DAYS_PER_MASK = 62
@@ -97,7 +97,7 @@ def _backward_events(spans: DataFrame, key: str) -> DataFrame:
     versions are grouped by level and higher bits of one time, and swept along the other.
     """
     start, end = F.col("start"), F.col("end")
-    damaged = lookup_by_ids(spans.where(start != end), spans.where(start > end), key)
+    damaged = with_ids(spans.where(start != end), spans.where(start > end), key)
     levels = damaged.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(_TIME_BITS - 1))))
     earlier, later = F.least(start, end), F.greatest(start, end)
     deciding = levels.where(F.bit_get(earlier, "level") == (start > end).cast("int"))
@@ -133,6 +133,6 @@ def audit_history(history: DataFrame, key: str) -> DataFrame:
         F.count_if(F.isnull("valid_to")).alias("open_versions"),
         F.count_if(F.isnull("valid_from")).alias("undated_versions"),
     )
-    revised = lookup_by_ids(history, tallies.where(F.col("versions") > 1), key)
+    revised = with_ids(history, tallies.where(F.col("versions") > 1), key)
     audited = tallies.join(count_overlaps(revised, key), key, "left").fillna({"overlapping_pairs": 0})
     return audited.where("open_versions > 1 OR undated_versions > 0 OR overlapping_pairs > 0")

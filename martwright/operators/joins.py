@@ -1,12 +1,19 @@
-"""Joins against tables that have been reduced by key."""
+"""Joins against tables that have been reduced by key, and lookups of sets of ids."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.operators import bloom
+from martwright.session import written_out
+
+BROADCAST_ROWS = 200_000
+
 
 def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a table with one row, or a bounded few, per key; null is a key like any other.
@@ -21,7 +28,7 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how:
     return rows.join(per_key.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def broadcast_if_small(df: DataFrame, most_rows: int = 200_000) -> DataFrame:
+def broadcast_if_small(df: DataFrame, most_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Prepare a table of narrow rows for joins: broadcast if it proves to have ``most_rows`` or fewer, else as it is.
 
     Adaptive execution finds out the same, but only after it has shuffled the other side.
@@ -35,9 +42,9 @@ def distinct_keys(df: DataFrame, key: str) -> DataFrame:
     return df.select(key).where(F.col(key).isNotNull()).distinct()
 
 
-def lookup_by_ids(details: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows of ``details`` whose ``key`` occurs in ``wanted``, however often; null is never wanted."""
-    return join_per_key(details, distinct_keys(wanted, key), [key], "left_semi")
+def with_ids(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs in ``wanted``. It may shuffle them all, so it suits keeping most of them."""
+    return join_per_key(rows, distinct_keys(wanted, key), [key], "left_semi")
 
 
 def without_ids(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
@@ -45,6 +52,61 @@ def without_ids(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
     return join_per_key(rows, distinct_keys(unwanted, key), [key], "left_anti")
 
 
+@dataclass(frozen=True)
+class IdSet:
+    """Distinct ids, stored and counted, by which a large table can be divided without shuffling it.
+
+    Up to ``broadcast_rows`` ids are broadcast. More are first looked up in a Bloom filter of bounded size, and
+    only the rows that pass it are shuffled for the exact join. Beyond ``bloom.MAX_IDS`` that join is all there is.
+    """
+
+    ids: DataFrame
+    key: str
+    size: int
+    broadcast_rows: int = BROADCAST_ROWS
+
+    @classmethod
+    def of(cls, df: DataFrame, key: str, broadcast_rows: int = BROADCAST_ROWS) -> IdSet:
+        """The non-null values of ``key``. ``df`` is computed once, now."""
+        ids = written_out(distinct_keys(df, key))
+        return cls(ids, key, ids.count(), broadcast_rows)
+
+    @cached_property
+    def _filter(self) -> DataFrame:
+        return written_out(bloom.bloom_filter(self.ids, self.key, self.size))
+
+    def _is_worth_filtering(self, rows: DataFrame) -> bool:
+        # Equal values of different types have different hashes.
+        return self.size <= bloom.MAX_IDS and rows.select(self.key).dtypes == self.ids.dtypes
+
+    def _probed(self, rows: DataFrame, how: str) -> DataFrame:
+        return bloom.probe_filter(rows, self._filter, self.key, self.size, how)
+
+    def rows_in(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is in the set."""
+        if self.size <= self.broadcast_rows:
+            return join_per_key(rows, F.broadcast(self.ids), [self.key], "left_semi")
+        suspects = self._probed(rows, "left_semi") if self._is_worth_filtering(rows) else rows
+        return join_per_key(suspects, self.ids, [self.key], "left_semi")
+
+    def rows_outside(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is null or not in the set."""
+        if self.size <= self.broadcast_rows:
+            return join_per_key(rows, F.broadcast(self.ids), [self.key], "left_anti")
+        if not self._is_worth_filtering(rows):
+            return join_per_key(rows, self.ids, [self.key], "left_anti")
+        cleared = join_per_key(self._probed(rows, "left_semi"), self.ids, [self.key], "left_anti")
+        return self._probed(rows, "left_anti").union(cleared)
+
+
+def lookup_by_ids(details: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of ``details`` whose ``key`` occurs in ``wanted``, however often; null is never wanted.
+
+    Few unwanted rows are shuffled, even if there are too many ids to broadcast; see ``IdSet``.
+    """
+    return IdSet.of(wanted, key).rows_in(details)
+
+
 def hot_keys(df: DataFrame, key: str, share: float = 0.01, min_rows: int = 10_000) -> list:
     """The keys that hold at least ``share`` of all rows and ``min_rows`` rows; there are at most ``1 / share``."""
     threshold = F.greatest(df.select(F.count("*")).scalar() * share, F.lit(min_rows))
