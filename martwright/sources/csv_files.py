@@ -5,29 +5,49 @@ from __future__ import annotations
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from martwright.operators.columns import Schema
+from martwright.sources.csv_records import split_into_records
 
 CSV_OPTIONS = {"header": True, "escape": '"', "mode": "FAILFAST"}
+ONE_TASK_BYTES = 256 * 2**20
 
 
-def read_csv_typed(spark: SparkSession, path: str, schema: Schema, multiline: bool = False) -> DataFrame:
+def _free_text_source(spark: SparkSession, path: str, one_task_bytes: int) -> dict:
+    """Arguments for reading files with quoted line breaks. Spark gives each one task, so large ones are cut first."""
+    large = spark.read.format("binaryFile").load(path).where(F.col("length") > one_task_bytes)
+    if not large.isEmpty() and (records := split_into_records(spark, path)):
+        return CSV_OPTIONS | {"path": records, "multiLine": True, "header": False, "lineSep": "\n"}
+    return CSV_OPTIONS | {"path": path, "multiLine": True}
+
+
+def read_csv_typed(
+    spark: SparkSession, path: str, schema: Schema, multiline: bool = False, one_task_bytes: int = ONE_TASK_BYTES
+) -> DataFrame:
     """Read fields by position into a fixed schema; a line that does not fit is an error.
 
-    ``multiline`` allows line breaks inside quotes, at the price that a file is read by one task.
+    ``multiline`` allows line breaks inside quotes. A file of more than ``one_task_bytes`` is then first cut at its
+    record ends, which gives the same rows in another order. If its quoting is irregular, one task reads it.
     """
-    return spark.read.schema(schema).csv(path, multiLine=multiline, **CSV_OPTIONS)
+    source = _free_text_source(spark, path, one_task_bytes) if multiline else CSV_OPTIONS | {"path": path}
+    return spark.read.schema(schema).csv(**source)
 
 
-def read_csv_inferred(spark: SparkSession, path: str, text_columns: Collection[str] = ()) -> DataFrame:
-    """Read free-text CSV with names from the header and types inferred from all values.
+def read_csv_inferred(
+    spark: SparkSession, path: str, text_columns: Collection[str] = (), one_task_bytes: int = ONE_TASK_BYTES
+) -> DataFrame:
+    """Read free-text CSV, as ``read_csv_typed`` does, with names from the header and types inferred from all values.
 
     ``text_columns`` stay text even if every value happens to look like a number or a date.
     """
-    inferred = spark.read.csv(path, multiLine=True, inferSchema=True, **CSV_OPTIONS).schema
-    fields = [StructField(field.name, StringType()) if field.name in text_columns else field for field in inferred]
-    return read_csv_typed(spark, path, StructType(fields), multiline=True)
+    source = _free_text_source(spark, path, one_task_bytes)
+    inferred = spark.read.csv(inferSchema=True, **source).schema
+    names = inferred.names if source["header"] else spark.read.csv(path, multiLine=True, **CSV_OPTIONS).columns
+    types = {name: field.dataType for name, field in zip(names, inferred) if name not in text_columns}
+    schema = StructType([StructField(name, types.get(name, StringType())) for name in names])
+    return spark.read.schema(schema).csv(**source)
 
 
 def count_lines(spark: SparkSession, path: str) -> int:
