@@ -28,6 +28,8 @@ SETTINGS = {
     _REPEATED_JSON_KEYS: "true",
     # A job of many steps outgrows the default cache of 100 generated classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Listing a few hundred partition folders takes less time than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -92,7 +94,8 @@ def overriding(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
     """Change session settings for the moment in which Spark reads them, and then put them back."""
     with _OVERRIDE_LOCK, ExitStack() as restore:
         for name, value in settings.items():
-            restore.callback(spark.conf.set, name, spark.conf.get(name))
+            before = spark.conf.get(name, None)
+            restore.callback(*((spark.conf.unset, name) if before is None else (spark.conf.set, name, before)))
             spark.conf.set(name, value)
         yield
 

@@ -14,6 +14,10 @@ class Files:
         self._as_text = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute(self, path: str) -> str:
+        """The path with its file system, and from the top of that."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
         path = self._system.makeQualified(self._path(folder))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from martwright.operators.columns import Schema, conform_columns
 from martwright.operators.quality import check_primary_key
+from martwright.sinks.layouts import Layout
 from martwright.sinks.warehouse import Warehouse
 
 
@@ -51,12 +52,25 @@ def materialize_table(warehouse: Warehouse, table: str, query: DataFrame) -> Dat
 
 
 def compact_table(warehouse: Warehouse, table: str) -> None:
-    """Rewrite a table that many appends have scattered as one folder of well-sized files."""
+    """Rewrite a table that many appends have scattered as one folder of well-sized files, in the same layout."""
     if len(warehouse.folders(table)) > 1:
-        materialize_table(warehouse, table, warehouse.read(table).hint("rebalance"))
+        rows, layout = warehouse.read(table), warehouse.layout(table)
+        with warehouse.load(f"compact-{table}") as load:
+            load.replace(table, rows if layout else rows.hint("rebalance"), layout=layout)
 
 
-def _require_unique(table: str, written: DataFrame, key: str, copies: str | None = None) -> None:
+def lay_out_table(warehouse: Warehouse, table: str, schema: Schema, layout: Layout) -> None:
+    """Create an empty table in a layout. One that exists in another is rewritten; this happens only once."""
+    if warehouse.layout(table) != layout:
+        with warehouse.load(f"lay-out-{table}") as load:
+            if warehouse.exists(table):
+                load.replace(table, warehouse.read(table), layout=layout)
+            else:
+                load.declare(table, schema, layout=layout)
+
+
+def require_unique(table: str, written: DataFrame, key: str, copies: str | None = None) -> None:
+    """Raise ``DuplicateKeyError`` if a key repeats; inside a load, that keeps the load from being published."""
     verdict = check_primary_key(written, key, copies).first()
     if not verdict.passed:
         raise DuplicateKeyError(table, verdict.top_key, verdict.cnt)
@@ -74,7 +88,7 @@ def publish_checked(
     with warehouse.load(label or f"publish-{table}") as load:
         candidate = load.replace(table, query)
         if primary_key is not None:
-            _require_unique(table, candidate, primary_key)
+            require_unique(table, candidate, primary_key)
     return candidate
 
 
@@ -86,7 +100,7 @@ def publish_counted(warehouse: Warehouse, table: str, counted: DataFrame, primar
     """
     create_empty_like(warehouse, table, counted.drop("n_records"))
     with warehouse.load(label) as load:
-        _require_unique(table, load.replace(f"{table}_candidate", counted), primary_key, "n_records")
+        require_unique(table, load.replace(f"{table}_candidate", counted), primary_key, "n_records")
         load.declare(table, counted.drop("n_records").schema, rows_at=[load.folder(f"{table}_candidate")])
 
 

@@ -4,7 +4,7 @@ Overwriting a Parquet folder destroys the old rows before the new ones exist, so
 touches existing files. It writes new folders, and then one empty marker makes them all visible::
 
     <root>/<table>/<load id>.replace/              all rows of the table
-    <root>/<table>/<load id>.append/               further rows
+    <root>/<table>/<load id>.append/               further rows, which may take the place of some shards
     <root>/_published/<hundred>/<load id>.<label>  the marker, a hundred loads to a folder
 
 A load that fails or is refused leaves no marker, and readers never see its folders. A table has
@@ -16,8 +16,9 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass
 from datetime import date, datetime
 from functools import cache, partial
 from urllib.parse import quote, unquote
@@ -29,6 +30,7 @@ from pyspark.sql.types import StructType
 from martwright.operators.columns import Schema, as_struct, empty_table
 from martwright.session import allow_repeated_json_keys, run_together, scratch_folder
 from martwright.sinks.files import Files
+from martwright.sinks.layouts import LAYOUTS, Layout, Shards
 
 log = logging.getLogger(__name__)
 
@@ -51,6 +53,53 @@ def _hundred_of(load_id: str) -> str:
     return load_id[:8]
 
 
+def load_number(folder: str) -> int:
+    """The number of the load that wrote a folder; later loads have greater ones."""
+    return int(folder.rpartition("/")[2].partition("-")[0])
+
+
+@dataclass(frozen=True)
+class Part:
+    """What one load wrote to a table, as described in its folder.
+
+    ``rows_at`` names files elsewhere that stand in for the folder's own. ``rows_before`` counts the rows written
+    since the table was last replaced, and ``replaced_shards`` are those whose earlier rows no longer count. The
+    remaining fields are noted by the ``layout``.
+    """
+
+    folder: str
+    schema: StructType
+    rows_at: Sequence[str] | None = None
+    layout: Layout | None = None
+    rows: int = 0
+    rows_before: int = 0
+    replaced_shards: Sequence[int] = ()
+    shard_sizes: Sequence[tuple[int, int]] = ()
+    last_day: str | None = None
+    floods: Sequence[tuple[str, int]] = ()
+
+    @classmethod
+    def from_json(cls, folder: str, description: str) -> Part:
+        """The inverse of ``to_json``."""
+        facts = json.loads(description)
+        layout = facts.get("layout") and LAYOUTS[facts["layout"].pop("kind")](**facts["layout"])
+        return cls(folder, **facts | {"schema": StructType.fromJson(facts["schema"]), "layout": layout})
+
+    def to_json(self) -> str:
+        """The description, which leaves out the folder so that a warehouse can be moved."""
+        layout = self.layout and {"kind": type(self.layout).__name__, **asdict(self.layout)}
+        facts = vars(self) | {"schema": self.schema.jsonValue(), "layout": layout}
+        return json.dumps({name: fact for name, fact in facts.items() if name != "folder"})
+
+
+def live_shards(parts: Sequence[Part]) -> Iterator[tuple[Part, dict[int, int]]]:
+    """Each part of a sharded table, with the sizes of its shards that no later part has replaced."""
+    replaced = set()
+    for part in reversed(parts):
+        yield part, {shard: rows for shard, rows in part.shard_sizes if shard not in replaced}
+        replaced.update(part.replaced_shards)
+
+
 class Warehouse:
     """The tables under one root folder."""
 
@@ -78,27 +127,28 @@ class Warehouse:
         return (label for _, label in self._newest_first())
 
     def has_reached(self, label: str) -> bool:
-        """Whether the run with this ``run_label``, or a later run of the same job, has been published."""
+        """Whether the job's last published run is the one with this ``run_label``, or a later one."""
         job = label.partition("@")[0]
-        return any(done >= label for done in self.labels() if done.startswith(f"{job}@"))
+        return next((done >= label for done in self.labels() if done.startswith(f"{job}@")), False)
 
-    def folders(self, table: str) -> list[str]:
-        """The folders that make up a table now: its latest replacement and the appends since."""
-        published, current = cache(self._published), []
+    def _folders_newest_first(self, table: str) -> Iterator[str]:
+        published = cache(self._published)
         for name in reversed(self.files.names(f"{self.root}/{table}")):
             load_id, _, change = name.partition(".")
             if load_id in published(_hundred_of(load_id)):
-                current.append(f"{self.root}/{table}/{name}")
+                yield f"{self.root}/{table}/{name}"
                 if change == "replace":
-                    break
-        return current[::-1]
+                    return
+
+    def folders(self, table: str) -> list[str]:
+        """The folders that make up a table now: its latest replacement and the appends since."""
+        return list(self._folders_newest_first(table))[::-1]
 
     def folder(self, name: str) -> str:
         """The newest published folder under a name."""
-        folders = self.folders(name)
-        if not folders:
-            raise LookupError(f"nothing named {name!r} has been published in {self.root}")
-        return folders[-1]
+        for folder in self._folders_newest_first(name):
+            return folder
+        raise LookupError(f"nothing named {name!r} has been published in {self.root}")
 
     def superseded(self, table: str) -> list[str]:
         """The folders of replaced rows and of failed loads, which are safe to remove between jobs."""
@@ -107,35 +157,62 @@ class Warehouse:
 
     def exists(self, table: str) -> bool:
         """Whether anything has been published under the name."""
-        return bool(self.folders(table))
+        return any(self._folders_newest_first(table))
 
     def tables(self) -> list[str]:
         """The names of all Parquet tables."""
         names = (name for name in self.files.names(self.root) if not name.startswith("_") and self.exists(name))
         return [name for name in names if _DESCRIPTION in self.files.names(self.folder(name))]
 
-    def _description(self, folder: str) -> dict:
-        return json.loads(self.files.read(f"{folder}/{_DESCRIPTION}"))
+    def _part(self, folder: str) -> Part:
+        return Part.from_json(folder, self.files.read(f"{folder}/{_DESCRIPTION}"))
+
+    def parts(self, table: str) -> list[Part]:
+        """What each of a table's folders holds, oldest first."""
+        return [self._part(folder) for folder in self.folders(table)]
+
+    def newest_part(self, table: str) -> Part | None:
+        """The last of a table's parts, whose schema and layout are the table's; none if there is no such table."""
+        return next(map(self._part, self._folders_newest_first(table)), None)
 
     def schema(self, table: str) -> StructType:
         """The schema of a table."""
-        return StructType.fromJson(self._description(self.folder(table))["schema"])
+        return self._part(self.folder(table)).schema
 
-    def locations(self, table: str) -> list[str]:
-        """Where a table's rows lie: in its folders, unless the first only declares it or names adopted files."""
-        folders = self.folders(table)
-        elsewhere = self._description(folders[0])["rows_at"]
-        return folders if elsewhere is None else [*elsewhere, *folders[1:]]
+    def layout(self, table: str) -> Layout | None:
+        """The layout of a table, if it exists and has one."""
+        return (newest := self.newest_part(table)) and newest.layout
 
-    def read(self, table: str, if_absent: Schema | None = None) -> DataFrame:
-        """The table's rows as of now; later loads do not change them.
+    def locations(self, table: str, shards: Collection[int] | None = None) -> list[str]:
+        """Where a table's rows lie: in its folders, unless the first only declares it or names adopted files.
+
+        Of a sharded table they lie in the shards that still count; ``shards`` asks for just some of those.
+        """
+        folders = self.folders(table)
+        first = self._part(folders[0])
+        if not isinstance(first.layout, Shards):
+            return folders if first.rows_at is None else [*first.rows_at, *folders[1:]]
+        found = []
+        for part, sizes in live_shards(self.parts(table)):
+            paths = [first.layout.path(part.folder, shard) for shard in sizes if shards is None or shard in shards]
+            found += [part.folder] if 0 < len(paths) == len(part.shard_sizes) else paths
+        return found
+
+    def read(self, table: str, if_absent: Schema | None = None, shards: Collection[int] | None = None) -> DataFrame:
+        """The table's rows as of now, or those of some of its ``shards``; later loads do not change them.
 
         ``if_absent`` is the schema of an empty table to return in place of one that does not exist.
         """
         if if_absent is not None and not self.exists(table):
             return empty_table(self.spark, if_absent)
-        schema, locations = self.schema(table), self.locations(table)
-        return self.spark.read.schema(schema).parquet(*locations) if locations else empty_table(self.spark, schema)
+        return self.scan(self._part(self.folder(table)), self.locations(table, shards))
+
+    def scan(self, like: Part, locations: Sequence[str]) -> DataFrame:
+        """The rows in some of the locations of the table that a part belongs to."""
+        if not locations:
+            return empty_table(self.spark, like.schema)
+        is_nested = isinstance(like.layout, Shards)
+        return self.spark.read.schema(like.schema).parquet(*locations, recursiveFileLookup=is_nested)
 
     def adopt(self, table: str, path: str, schema: Schema) -> None:
         """Start a table from existing Parquet files, which are neither copied nor ever changed."""
@@ -160,37 +237,48 @@ class Load:
         self.number = number
         self.id = f"{number:010d}-{uuid.uuid4().hex[:8]}"
         self.row_counts: dict[str, int] = {}
+        self.parts: dict[str, Part] = {}
 
     def folder(self, name: str, change: str = "replace") -> str:
         """This load's folder under a name. Files of any format written there are published with it."""
         return f"{self.warehouse.root}/{name}/{self.id}.{change}"
 
-    def _describe(self, folder: str, schema: Schema, rows_at: Sequence[str] | None = None) -> None:
-        description = json.dumps({"schema": as_struct(schema).jsonValue(), "rows_at": rows_at})
-        self.warehouse.files.write(f"{folder}/{_DESCRIPTION}", description)
+    def _describe(self, table: str, part: Part) -> None:
+        self.warehouse.files.write(f"{part.folder}/{_DESCRIPTION}", part.to_json())
+        self.parts[table] = part
 
-    def declare(self, table: str, schema: Schema, rows_at: Sequence[str] = ()) -> None:
+    def declare(self, table: str, schema: Schema, rows_at: Sequence[str] = (), layout: Layout | None = None) -> None:
         """Start a table afresh without writing rows: empty, or from Parquet files that lie elsewhere."""
-        self._describe(self.folder(table), schema, rows_at)
+        self._describe(table, Part(self.folder(table), as_struct(schema), rows_at, layout))
+
+    def _write(self, table: str, rows: DataFrame, part: Part, partition_by: Sequence[str] = ()) -> DataFrame:
+        if part.layout is None:
+            counted, counter = counting(rows)
+            counted.write.partitionBy(*partition_by).parquet(part.folder)
+            facts = counter.get
+        else:
+            facts = part.layout.write(rows, self.warehouse.files.absolute(part.folder))
+        self._describe(table, Part(**vars(part) | facts))
+        self.row_counts[table] = facts["rows"]
+        return self.warehouse.scan(part, [part.folder])
+
+    def replace(
+        self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), layout: Layout | None = None
+    ) -> DataFrame:
+        """Make ``rows`` the whole table. They may be computed from the table itself."""
+        return self._write(table, rows, Part(self.folder(table), rows.schema, layout=layout), partition_by)
 
-    def _write(self, table: str, rows: DataFrame, change: str, partition_by: Sequence[str] = ()) -> DataFrame:
-        folder = self.folder(table, change)
-        counted, counter = counting(rows)
-        counted.write.partitionBy(*partition_by).parquet(folder)
-        self._describe(folder, rows.schema)
-        self.row_counts[table] = counter.get["rows"]
-        return self.warehouse.spark.read.schema(rows.schema).parquet(folder)
+    def append(self, table: str, rows: DataFrame, replaced_shards: Collection[int] = ()) -> DataFrame:
+        """Add ``rows`` to an unpartitioned table, in its layout; they must have its columns and types.
 
-    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Make ``rows`` the whole table. They may be computed from the table itself."""
-        return self._write(table, rows, "replace", partition_by)
-
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to an unpartitioned table, whose columns and types they must have."""
-        expected = self.warehouse.schema(table) if self.warehouse.exists(table) else rows.schema
-        if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in expected}:
-            raise ValueError(f"{table} holds {expected.simpleString()}, not {rows.schema.simpleString()}")
-        return self._write(table, rows.select(expected.names), "append")
+        The earlier rows of ``replaced_shards`` leave a sharded table in the same step.
+        """
+        folder = self.folder(table, "append")
+        last = self.warehouse.newest_part(table) or Part(folder, rows.schema)
+        if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in last.schema}:
+            raise ValueError(f"{table} holds {last.schema.simpleString()}, not {rows.schema.simpleString()}")
+        history = {"rows_before": last.rows_before + last.rows, "replaced_shards": sorted(replaced_shards)}
+        return self._write(table, rows.select(last.schema.names), Part(folder, last.schema, None, last.layout, **history))
 
     def write_all(
         self, replace: Mapping[str, DataFrame] | None = None, append: Mapping[str, DataFrame] | None = None
