@@ -1,35 +1,42 @@
-"""Web sessions: from delivered files to a checked summary and its history."""
+"""Web sessions: from delivered files to a checked summary and its history.
+
+The raw tables and the summaries are bucketed alike by session, so a row is shuffled once, on the night it is
+loaded. Jobs that take the raw tables as arguments also accept plain DataFrames, for tables kept elsewhere.
+"""
 
 from __future__ import annotations
 
 import logging
 from dataclasses import dataclass, field
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright import schemas
 from martwright.models.sessions import (
     SUMMARY_COLUMNS,
     SUMMARY_TESTS,
     counted_session_summary,
     loaded_through,
     pairs_completed,
+    pairs_with_recent,
     session_arrivals,
     session_summary,
     summary_counted_for,
 )
 from martwright.operators.incremental import distinct_dates
-from martwright.operators.joins import broadcast_if_small, distinct_keys
 from martwright.operators.quality import check_unique, run_checks
-from martwright.operators.snapshots import scd2_initial, scd2_timestamp, split_by_key_health
+from martwright.operators.snapshots import scd2_initial, split_by_key_health
 from martwright.session import cached
+from martwright.sinks.bucketed import BucketedTable, key_by_key
 from martwright.sinks.files import Files
-from martwright.sinks.tables import DuplicateKeyError, create_table_if_absent, materialize_table, publish_counted
-from martwright.sinks.warehouse import Warehouse, run_label
+from martwright.sinks.histories import merge_history
+from martwright.sinks.layouts import Buckets
+from martwright.sinks.tables import DuplicateKeyError, lay_out_table, materialize_table, publish_counted, require_unique
+from martwright.sinks.warehouse import Load, Warehouse, load_number, run_label
 from martwright.sources import session_files
-from martwright.sources.session_files import CHANNEL_FILES, FILE_KEY, FILE_KINDS, FILE_SCHEMA, TIMESTAMP_FILES
+from martwright.sources.session_files import CHANNEL_FILES, FILE_KEY, FILE_KINDS, FILE_SCHEMA
 
 log = logging.getLogger(__name__)
 
@@ -43,7 +50,14 @@ STRAY_FILES = "session_files_stray"
 TESTS = "session_tests"
 GROWING_SUMMARY = "session_summary_growing"
 
+# The session setting that names the number of buckets. Changing it makes the next night deal the tables out anew.
+BUCKETS_SETTING = "spark.martwright.sessions.buckets"
+
+RawTable = BucketedTable | DataFrame
+
 _BEFORE_ANY_LOAD = date(1900, 1, 1)
+# Published by each load that leaves nothing out of the summary.
+_COMPLETE = f"{SUMMARY}_complete"
 
 
 @dataclass(frozen=True)
@@ -79,6 +93,25 @@ class IngestReport:
     repeated_session: str | None
 
 
+def session_buckets(warehouse: Warehouse, dated_by: str | None = None) -> Buckets:
+    """The buckets of all session tables: as many as ``BUCKETS_SETTING`` says, else as before, else one per core."""
+    stored, spark = warehouse.layout(CHANNEL_FILES.table), warehouse.spark
+    default = stored.count if stored else spark.sparkContext.defaultParallelism
+    return Buckets("session_id", int(spark.conf.get(BUCKETS_SETTING, str(default))), dated_by)
+
+
+def create_raw_tables(warehouse: Warehouse) -> None:
+    """Make sure that both raw tables exist, and are bucketed alike."""
+    layout = session_buckets(warehouse, "load_date")
+    for kind in FILE_KINDS:
+        lay_out_table(warehouse, kind.table, kind.schema, layout)
+
+
+def raw_tables(warehouse: Warehouse, load: Load | None = None) -> list[BucketedTable]:
+    """The raw channel and timestamp tables, as published or as they will be once ``load`` is."""
+    return [BucketedTable.stored(warehouse, kind.table, load) for kind in FILE_KINDS]
+
+
 def _load_files(landing: str, files: DataFrame, days: list[date], warehouse: Warehouse) -> dict[date, int]:
     """Load the clean deliveries among ``files``, and return the number of bad lines in each of the others."""
     scanned = session_files.scan_deliveries(warehouse.spark, landing, days)
@@ -99,8 +132,7 @@ def load_deliveries(landing: str, warehouse: Warehouse) -> DeliveryReport:
     file is ever loaded twice. Deliveries that are loaded in full are not read again. Files outside the
     layout, or of an unknown kind, are never loaded; they are listed in a table on every run that finds them.
     """
-    for kind in FILE_KINDS:
-        create_table_if_absent(warehouse, kind.table, kind.schema)
+    create_raw_tables(warehouse)
     landed = session_files.list_landing(warehouse.spark, landing)
     loaded = warehouse.read(LOADED_FILES, if_absent=FILE_SCHEMA)
     with cached(landed.join(loaded, list(FILE_KEY), "left_anti")) as unloaded:
@@ -120,11 +152,6 @@ def _raw_on(run_date: date, *raw: DataFrame) -> list[DataFrame]:
     return [loaded_through(table, run_date) for table in raw]
 
 
-def _publish(warehouse: Warehouse, table: str, counted: DataFrame, key: str, run_date: date) -> None:
-    dated = counted.withColumn("published_on", F.lit(run_date))
-    publish_counted(warehouse, table, dated, key, run_label(table, run_date))
-
-
 def publish_summary(
     channels: DataFrame,
     timestamps: DataFrame,
@@ -138,32 +165,76 @@ def publish_summary(
     A refusal is logged and returned, with the most frequent key; the live table then stays as it was.
     """
     counted = summary_counted_for(key, *_raw_on(run_date, channels, timestamps))
+    dated = counted.withColumn("published_on", F.lit(run_date))
     try:
-        _publish(warehouse, table, counted, key, run_date)
+        publish_counted(warehouse, table, dated, key, run_label(table, run_date))
     except DuplicateKeyError as refusal:
         log.warning("%s", refusal)
         return refusal
     return None
 
 
+def _covered_load(warehouse: Warehouse) -> int:
+    """The last load whose raw rows are all in the summary; 0 if one of the three tables has been replaced since."""
+    if not warehouse.exists(_COMPLETE):
+        return 0
+    covered, tables = load_number(warehouse.folder(_COMPLETE)), [SUMMARY, *(kind.table for kind in FILE_KINDS)]
+    return covered if all(load_number(warehouse.folders(table)[0]) <= covered for table in tables) else 0
+
+
+def waiting_sessions(warehouse: Warehouse) -> DataFrame:
+    """``session_arrivals`` of the sessions in the loads that the summary does not cover, and if each ``is_live``."""
+    raw, covered = raw_tables(warehouse), _covered_load(warehouse)
+    if not covered:
+        return key_by_key(session_arrivals, *raw).withColumn("is_live", F.lit(False))
+
+    def arrivals(channels: DataFrame, timestamps: DataFrame, summary: DataFrame) -> DataFrame:
+        live = summary.select("session_id", F.lit(True).alias("is_live"))
+        return session_arrivals(channels, timestamps).join(live, "session_id", "left").fillna({"is_live": False})
+
+    recent = [table.after_load(covered) for table in raw]
+    stored = [*raw, BucketedTable.stored(warehouse, SUMMARY)]
+    return key_by_key(arrivals, *(table.with_keys_of(*recent) for table in stored))
+
+
+def write_summary(load: Load, arrivals: DataFrame, extends: bool = False, is_complete: bool = True) -> None:
+    """Write sessions aside, as the summary or as what it gains, and check their key before ``load`` is published.
+
+    A row's ``published_on`` is the night that completed it.
+    """
+    rows = arrivals.select(*SUMMARY_COLUMNS, F.col("complete_from").alias("published_on"))
+    write = load.append if extends else partial(load.replace, layout=session_buckets(load.warehouse))
+    require_unique(SUMMARY, write(SUMMARY, rows), "session_id")
+    if is_complete:
+        load.warehouse.files.write(f"{load.folder(_COMPLETE)}/complete")
+
+
+def _nights(warehouse: Warehouse) -> list[date]:
+    """The days of the loaded deliveries, and of the loads that other jobs have made."""
+    delivered = distinct_dates(warehouse.read(LOADED_FILES, if_absent=FILE_SCHEMA), "delivery_date")
+    last_days = (part.last_day for table in raw_tables(warehouse) for part in table.parts)
+    return sorted({*delivered, *map(date.fromisoformat, filter(None, last_days))})
+
+
 def session_ingest(landing: str, warehouse: Warehouse) -> IngestReport:
     """Load all waiting deliveries, and publish the summary as of the latest delivery that allows it.
 
-    The raw tables only grow, so once a session repeats in the summary it repeats in every later one.
-    Publishing the last night before that ends in the same live table as trying every night in turn,
-    and builds one summary however many nights there are to catch up.
+    The raw tables only grow, so once a session repeats in the summary it repeats in every later one, until
+    ``repair_session_keys`` is run. Publishing the last night before that ends in the same live table as trying
+    every night in turn. Only a newly delivered session can complete or repeat, so only those are joined and
+    tested, and their rows are appended to the live table.
     """
     deliveries = load_deliveries(landing, warehouse)
-    raw = [warehouse.read(kind.table) for kind in (CHANNEL_FILES, TIMESTAMP_FILES)]
-    nights = distinct_dates(warehouse.read(LOADED_FILES, if_absent=FILE_SCHEMA), "delivery_date")
-    with cached(session_arrivals(*raw)) as arrivals:
+    nights, extends = _nights(warehouse), _covered_load(warehouse) > 0
+    with cached(waiting_sessions(warehouse)) as arrivals:
         repeat = arrivals.where(F.isnotnull("repeats_from")).orderBy("repeats_from", "session_id").first()
         refused = [night for night in nights if repeat and night >= repeat.repeats_from]
         last_good = max((night for night in nights if night not in refused), default=_BEFORE_ANY_LOAD)
-        if not (refused and warehouse.has_reached(run_label(SUMMARY, last_good))):
-            at_least = F.when(F.col("repeats_from") <= F.lit(last_good), 2).otherwise(1).alias("n_records")
-            complete = arrivals.where(F.col("complete_from") <= F.lit(last_good))
-            _publish(warehouse, SUMMARY, complete.select(*SUMMARY_COLUMNS, at_least), "session_id", last_good)
+        label = run_label(SUMMARY, last_good)
+        if not (refused and warehouse.has_reached(label)):
+            gained = arrivals.where(~F.col("is_live") & (F.col("complete_from") <= F.lit(last_good)))
+            with warehouse.load(label) as load:
+                write_summary(load, gained, extends, is_complete=not refused)
     if repeat:
         log.warning("summaries from %s on were refused: session %r repeats", repeat.repeats_from, repeat.session_id)
     return IngestReport(deliveries, refused, repeat and repeat.session_id)
@@ -182,23 +253,23 @@ def start_session_history(channels: DataFrame, timestamps: DataFrame, warehouse:
     return load.row_counts
 
 
-def build_test_snapshot(channels: DataFrame, timestamps: DataFrame, warehouse: Warehouse, run_ts: date) -> bool:
+def build_test_snapshot(channels: RawTable, timestamps: RawTable, warehouse: Warehouse, run_ts: date) -> bool:
     """Build and test the summary, then merge it into its history; return whether the tests passed.
 
     The summary is stored even if a test fails, which is why it does not share the key-checked table's
     name. A failure blocks the merge. Sessions that have left the summary are closed at ``run_ts``.
     """
+    joined = key_by_key(lambda *raw: session_summary(*_raw_on(run_ts, *raw)), channels, timestamps)
     with warehouse.load(SUMMARY_MODEL) as load:
-        summary = load.replace(SUMMARY_MODEL, session_summary(*_raw_on(run_ts, channels, timestamps)))
+        summary = load.replace(SUMMARY_MODEL, joined)
         tests = load.replace(TESTS, run_checks({SUMMARY: summary}, SUMMARY_TESTS))
     failed = tests.where("should_error").collect()
     for test in failed:
         log.warning("%s of %s has %d failures, so no snapshot was taken", test.test, test.column_name, test.failures)
     label = run_label("session-snapshot", run_ts)
     if not failed and not warehouse.has_reached(label):
-        history = warehouse.read(HISTORY, if_absent=schemas.SESSION_HISTORY)
         with warehouse.load(label) as load:
-            load.replace(HISTORY, scd2_timestamp(history, summary, "session_id", "ts", deleted_at=run_ts))
+            merge_history(load, HISTORY, summary, "session_id", "ts", deleted_at=run_ts)
     return not failed
 
 
@@ -221,8 +292,7 @@ def refresh_sessions(folder: str, warehouse: Warehouse, run_ts: date) -> NightRe
     The files have the same names every night, so it is the run time that keeps them from being loaded
     twice. A bad line, a missing file or an unknown one keeps both out; the rest of the night runs anyway.
     """
-    for kind in FILE_KINDS:
-        create_table_if_absent(warehouse, kind.table, kind.schema)
+    create_raw_tables(warehouse)
     bad_lines, missing, unknown = 0, [], []
     if run_label("plain-files", run_ts) not in warehouse.labels():
         expected = {kind.plain_name for kind in FILE_KINDS}
@@ -232,8 +302,7 @@ def refresh_sessions(folder: str, warehouse: Warehouse, run_ts: date) -> NightRe
             bad_lines = _load_plain_files(folder, present, warehouse, run_ts, is_complete=found == expected)
         if bad_lines or found != expected:
             log.warning("%s was refused: %d bad lines, missing %s, unknown %s", folder, bad_lines, missing, unknown)
-    raw = [warehouse.read(kind.table) for kind in (CHANNEL_FILES, TIMESTAMP_FILES)]
-    return NightReport(bad_lines, missing, unknown, build_test_snapshot(*raw, warehouse, run_ts))
+    return NightReport(bad_lines, missing, unknown, build_test_snapshot(*raw_tables(warehouse), warehouse, run_ts))
 
 
 def _covering(warehouse: Warehouse, day: date, rows_added: int) -> DataFrame:
@@ -249,11 +318,20 @@ def start_growing_summary(
         raise FileExistsError(f"{table} has already been started in {warehouse.root}")
     with warehouse.load(run_label(table, covered)) as load:
         start = rows.select(*SUMMARY_COLUMNS, F.lit(None).cast("date").alias("added_on"))
-        load.write_all({table: start, f"{table}_runs": _covering(warehouse, covered, 0)})
+        load.replace(table, start, layout=session_buckets(warehouse))
+        load.replace(f"{table}_runs", _covering(warehouse, covered, 0))
+
+
+def new_pairs(channels: RawTable, timestamps: RawTable, after: date, through: date) -> DataFrame:
+    """The summary rows that the loads after one day and through another complete."""
+    if isinstance(channels, DataFrame):
+        return pairs_completed(channels, timestamps, after, through)
+    recent = (table.reaching_past(after).hashed() for table in (channels, timestamps))
+    return key_by_key(partial(pairs_with_recent, after=after, through=through), channels, timestamps, *recent)
 
 
 def extend_summary(
-    channels: DataFrame, timestamps: DataFrame, warehouse: Warehouse, run_date: date, table: str = GROWING_SUMMARY
+    channels: RawTable, timestamps: RawTable, warehouse: Warehouse, run_date: date, table: str = GROWING_SUMMARY
 ) -> int:
     """Append the pairs that the loads since the date covered have completed, and return their number.
 
@@ -263,12 +341,13 @@ def extend_summary(
     covered = warehouse.read(f"{table}_runs").agg(F.max("covered_through")).first()[0]
     if run_date <= covered:
         return 0
-    pairs = pairs_completed(channels, timestamps, covered, run_date).withColumn("added_on", F.lit(run_date))
+    lay_out_table(warehouse, table, warehouse.schema(table), session_buckets(warehouse))
+    pairs = new_pairs(channels, timestamps, covered, run_date).withColumn("added_on", F.lit(run_date))
     with warehouse.load(run_label(table, run_date)) as load:
-        added = load.append(table, pairs)
-        new_ids = broadcast_if_small(distinct_keys(added, "session_id"))
-        touched = warehouse.read(table).union(added).join(new_ids, "session_id", "left_semi")
-        repeats = check_unique(touched, "session_id").toDF("session_id", "n_records")
+        load.append(table, pairs)
+        grown = BucketedTable.stored(warehouse, table, load)
+        touched = grown.with_keys_of(grown.after_load(load.number - 1))
+        repeats = key_by_key(partial(check_unique, column="session_id"), touched).toDF("session_id", "n_records")
         run = _covering(warehouse, run_date, load.row_counts[table])
         reports = {f"{table}_runs": run, f"{table}_repeats": repeats.withColumn("run_date", F.lit(run_date))}
         load.write_all(append=reports)

@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import instant
-from martwright.operators.columns import stack
-from martwright.operators.joins import broadcast_if_small, distinct_keys, join_per_key
+from martwright.operators.joins import join_per_key, lookup_by_ids
 from martwright.operators.ordering import top_k_per_group
 from martwright.operators.quality import ColumnTests
 from martwright.operators.snapshots import count_copies
@@ -81,17 +80,33 @@ def session_arrivals(channels: DataFrame, timestamps: DataFrame) -> DataFrame:
     return both.select(*SUMMARY_COLUMNS, meeting("channel_1", "time_1").alias("complete_from"), repeats_from)
 
 
-def pairs_completed(channels: DataFrame, timestamps: DataFrame, after: date, through: date) -> DataFrame:
+def _loaded_between(raw: DataFrame, after: date, through: date) -> DataFrame:
+    return loaded_through(raw, through).where(F.col("load_date") > F.lit(after))
+
+
+def pairs_with_recent(
+    channels: DataFrame,
+    timestamps: DataFrame,
+    recent_channels: DataFrame,
+    recent_timestamps: DataFrame,
+    after: date,
+    through: date,
+) -> DataFrame:
     """The summary rows whose later half was loaded after one day and through another.
 
-    Older rows are thinned to the sessions of the new loads before they are joined.
+    The recent tables hold at least the rows loaded in between. Each side of each join is one scan.
     """
-    is_new = F.col("load_date") > F.lit(after)
-    loaded = [loaded_through(raw, through) for raw in (channels, timestamps)]
-    touched = broadcast_if_small(distinct_keys(stack(raw.where(is_new) for raw in loaded), "session_id"))
-    channels, timestamps = (raw.join(touched, "session_id", "left_semi") for raw in loaded)
-    with_old_channel = session_summary(channels.where(~is_new), timestamps.where(is_new))
-    return session_summary(channels.where(is_new), timestamps).union(with_old_channel)
+    by_channel = session_summary(_loaded_between(recent_channels, after, through), loaded_through(timestamps, through))
+    by_time = session_summary(loaded_through(channels, after), _loaded_between(recent_timestamps, after, through))
+    return by_channel.union(by_time)
+
+
+def pairs_completed(channels: DataFrame, timestamps: DataFrame, after: date, through: date) -> DataFrame:
+    """``pairs_with_recent`` for tables that are not bucketed: their rows are thinned before they are shuffled."""
+    new_channels, new_timestamps = (_loaded_between(raw, after, through) for raw in (channels, timestamps))
+    channels = lookup_by_ids(channels, new_timestamps, "session_id")
+    timestamps = lookup_by_ids(timestamps, new_channels, "session_id")
+    return pairs_with_recent(channels, timestamps, new_channels, new_timestamps, after, through)
 
 
 def _timed(timestamps: DataFrame) -> DataFrame:

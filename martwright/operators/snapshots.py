@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import instant
 from martwright.functions.hashing import scd_id
+from martwright.operators.columns import stack
 from martwright.operators.joins import join_per_key
 
 
@@ -88,6 +89,14 @@ def scd2_timestamp(
     return _close(history, source, key, [updated_at], closing).unionByName(opened.select(history.columns))
 
 
+def moved_keys(history: DataFrame, source: DataFrame, key: str, updated_at: str) -> DataFrame:
+    """The keys for which ``scd2_timestamp`` with deletions would close or open a version."""
+    open_versions = history.where(F.isnull("valid_to")).select(key, "valid_from", F.lit(False).alias("_is_sent"))
+    both = stack([open_versions, source.select(key, F.col(updated_at).alias("_now"), F.lit(True).alias("_is_sent"))])
+    has_moved = (F.min("_is_sent") == F.max("_is_sent")) | (F.max("_now") > F.min("valid_from"))
+    return both.groupBy(key).agg(has_moved.alias("_has_moved")).where("_has_moved").select(key)
+
+
 def scd2_check(history: DataFrame, source: DataFrame, key: str, check_cols: Sequence[str], run_ts: date) -> DataFrame:
     """Merge by value: a change in any of ``check_cols`` starts a new version at ``run_ts``.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from martwright import schemas
 from martwright.forecasting.weekly import forecast_daily_counts
+from martwright.jobs import session_repair
 from martwright.jobs import sessions as jobs
 from martwright.models import sessions as models
 from martwright.operators.columns import conform_columns, empty_table, stack
@@ -19,7 +20,7 @@ from martwright.session import scratch_folder
 from martwright.sinks.tables import materialize_table
 from martwright.sinks.warehouse import Warehouse
 from martwright.sources import session_files
-from martwright.sources.tables import read_table, read_tables
+from martwright.sources.tables import read_table, read_tables, table_path
 from martwright.streaming.sessions import load_session_files
 
 RUN_DATES = (date(2025, 4, 1), RUN_DATE)
@@ -37,6 +38,13 @@ def raw_sessions(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "user_session_channel", "session_timestamp")
 
 
+def _with_raw_tables(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = Warehouse.scratch(spark)
+    for kind in session_files.FILE_KINDS:
+        warehouse.adopt(kind.table, table_path(data_dir, kind.table), schemas.SOURCE_TABLES[kind.table])
+    return warehouse
+
+
 def _landing(spark: SparkSession, data_dir: str) -> str:
     landing = scratch_folder(spark, "landing")
     session_files.land_session_files(read_table(spark, data_dir, "session_csv_lines"), landing)
@@ -106,13 +114,21 @@ def session_summary_incremental(
     spark: SparkSession, data_dir: str, covered: date = HISTORY_COVERS, run_dates: Sequence[date] = GROWTH_DATES
 ) -> DataFrame:
     """Start a summary from the history's open versions, add what each later run's loads complete, and return it."""
-    warehouse, history = Warehouse.scratch(spark), read_table(spark, data_dir, "session_history")
+    warehouse, history = _with_raw_tables(spark, data_dir), read_table(spark, data_dir, "session_history")
+    jobs.create_raw_tables(warehouse)
     jobs.start_growing_summary(history.where(F.isnull("valid_to")), warehouse, covered)
     for run_date in run_dates:
-        jobs.extend_summary(*raw_sessions(spark, data_dir), warehouse, run_date)
+        jobs.extend_summary(*jobs.raw_tables(warehouse), warehouse, run_date)
     return warehouse.read(jobs.GROWING_SUMMARY)
 
 
+def session_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the raw rows that break the declared keys and publish the summary; return every row's outcome."""
+    warehouse = _with_raw_tables(spark, data_dir)
+    session_repair.repair_session_keys(warehouse)
+    return session_repair.repaired_rows(warehouse).drop("file_name")
+
+
 def session_refresh_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run each delivery as a night of two plain files, through to the history, and report on every night."""
     warehouse, lines = Warehouse.scratch(spark), read_table(spark, data_dir, "session_csv_lines")

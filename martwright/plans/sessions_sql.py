@@ -137,3 +137,20 @@ SELECT *, repeated_sessions = 0 AS snapshot_taken,
        max(if(repeated_sessions = 0, summary_rows, 0)) OVER (ORDER BY run_date) AS history_rows
 FROM sizes
 """
+
+
+def _repaired(table: str, fields: list[str]) -> str:
+    is_copy = " AND ".join(f"{field} IS NOT DISTINCT FROM first_value({field}) OVER best_first" for field in fields)
+    order = ", ".join(f"{field} DESC NULLS LAST" for field in ["load_date", *fields])
+    return f"""
+    SELECT *, '{table}' AS source_table,
+           CASE WHEN session_id IS NULL THEN 'null_key' WHEN row_number() OVER best_first = 1 THEN 'kept'
+                WHEN {is_copy} THEN 'copy' ELSE 'superseded' END AS outcome
+    FROM {table} WINDOW best_first AS (PARTITION BY session_id ORDER BY {order})"""
+
+
+SESSION_KEY_REPAIR = f"""
+SELECT source_table, outcome, load_date, user_id, session_id, channel, ts FROM (
+    {_repaired("user_session_channel", ["user_id", "channel"])}
+    UNION ALL BY NAME {_repaired("session_timestamp", ["ts"])})
+"""

@@ -75,6 +75,12 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def landing(tmp_path) -> Path:
+    (tmp_path / "landing").mkdir()
+    return tmp_path / "landing"
+
+
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[dict], None]]:
     """Changes session settings until the test ends."""

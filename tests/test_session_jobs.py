@@ -18,12 +18,6 @@ def may(day: int) -> date:
     return date(2025, 5, day)
 
 
-@pytest.fixture
-def landing(tmp_path) -> Path:
-    (tmp_path / "landing").mkdir()
-    return tmp_path / "landing"
-
-
 def deliver(landing: Path, day: int, kind: str, *lines: str, name: str = "a b+%.csv", line_end: str = "\n") -> None:
     folder = landing / f"delivery_date={may(day)}" / f"file_kind={kind}"
     folder.mkdir(parents=True, exist_ok=True)
@@ -74,7 +68,7 @@ def test_catching_up_ends_like_running_every_night(landing, warehouse, nightly):
         deliver(landing, day, "timestamp", timestamp_line)
         if nightly or day == 13:
             report = sessions.session_ingest(str(landing), warehouse)
-    assert rows_of(warehouse.read(sessions.SUMMARY), "session_id", "published_on") == [("s1", may(11)), ("s2", may(11))]
+    assert rows_of(warehouse.read(sessions.SUMMARY), "session_id", "published_on") == [("s1", may(10)), ("s2", may(11))]
     assert (report.refused_summaries, report.repeated_session) == ([may(12), may(13)], "s1")
 
 
