@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,14 @@ from martwright.sinks.warehouse import Warehouse
 from martwright.sources.tables import read_table, read_tables
 from martwright.streaming import prices, session_join, sessions, tracks, vectors
 from martwright.streaming.backfill import backfill
+from martwright.streaming.state import state_partitions_for
+
+
+def _caught_up(job: Callable[..., object], table: DataFrame, order: str) -> Warehouse:
+    """A new warehouse after a job with keyed state has taken in all of a table."""
+    warehouse = Warehouse.scratch(table.sparkSession)
+    backfill(partial(job, warehouse=warehouse, state_partitions=state_partitions_for(table)), [table], order)
+    return warehouse
 
 
 def session_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,15 +31,13 @@ def session_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_hourly_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count distinct sessions per hour of their own time, setting very late rows aside."""
-    warehouse, arriving = Warehouse.scratch(spark), read_tables(spark, data_dir, "session_timestamp")
-    backfill(partial(sessions.count_sessions_hourly, warehouse=warehouse), arriving, "load_date")
+    warehouse = _caught_up(sessions.count_sessions_hourly, read_table(spark, data_dir, "session_timestamp"), "load_date")
     return warehouse.read(sessions.HOURLY_COUNTS)
 
 
 def session_snapshot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a type-2 history of session times from a stream of changes."""
-    warehouse, arriving = Warehouse.scratch(spark), read_tables(spark, data_dir, "session_timestamp")
-    backfill(partial(sessions.track_session_times, warehouse=warehouse), arriving, "load_date")
+    warehouse = _caught_up(sessions.track_session_times, read_table(spark, data_dir, "session_timestamp"), "load_date")
     return sessions.session_time_history(warehouse).read()
 
 
@@ -44,8 +51,7 @@ def price_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def track_popularity_changes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit an event whenever a track's popularity differs from its last known value."""
-    warehouse, arriving = Warehouse.scratch(spark), read_tables(spark, data_dir, "tracks")
-    backfill(partial(tracks.watch_popularity, warehouse=warehouse), arriving, "ingestion_date")
+    warehouse = _caught_up(tracks.watch_popularity, read_table(spark, data_dir, "tracks"), "ingestion_date")
     return tracks.popularity_changes(warehouse)
 
 

@@ -35,13 +35,15 @@ def run_stream(
     apply: Callable[[DataFrame, Load], object],
     every: str | None = None,
     settings: Mapping[str, object] | None = None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Let ``apply`` write each micro-batch's changes into a load of its own.
 
     All tables of a batch are published together under the batch's number, and a batch that Spark
     replays after a stop is recognised by that number. With ``every``, such as ``"1 minute"``, the
     query keeps running; without it, it takes in what has arrived and has ended when this returns.
-    ``settings`` are session settings for this stream alone.
+    ``settings`` are session settings for this stream alone. A batch that comes out of a stateful step has
+    to be read to its end, and only once.
     """
     progress = f"{warehouse.root}/_streams/{name}"
     if not warehouse.files.names(progress) and _last_batch(warehouse, name) >= 0:
@@ -56,7 +58,7 @@ def run_stream(
             apply(batch, load)
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    writer = stream.writeStream.foreachBatch(publish).trigger(**trigger)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(publish).trigger(**trigger)
     with overriding(stream.sparkSession, settings or {}):
         query = writer.start(checkpointLocation=progress)
     if every is None:

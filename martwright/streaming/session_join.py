@@ -12,19 +12,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martwright.models.sessions import SUMMARY_COLUMNS
 from martwright.operators.joins import hot_keys
-from martwright.session import SHUFFLE_PARTITIONS, run_together
+from martwright.session import run_together
 from martwright.sinks.tables import create_empty_like
 from martwright.sinks.warehouse import Warehouse
 from martwright.streaming.backfill import backfill
 from martwright.streaming.runner import appending_to, run_stream
+from martwright.streaming.state import ONE_DAY, event_time, state_partitions_for, state_settings
 
 JOINED = "session_summary_live"
 
 _HOT_SESSION_SHARES = 64
-_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-# The rows that are worth a state partition of their own, and the most that one should have to take.
-_FEW_ROWS, _MANY_ROWS = 20_000, 5_000_000
 
 
 def _first_choice(warehouse: Warehouse, hot_sessions: Sequence[Collection[str]]) -> list[list[str]]:
@@ -43,15 +40,9 @@ def _join_side(rows: DataFrame, side: str, other: str, shares: Mapping[str, Colu
     """One stream's rows with a watermark on their arrival, each in one of its own shares and all of the other's."""
     # Drawn once per row, not hashed, so that identical rows spread too. A task that is run again draws the same.
     dealt = rows.where(F.isnotnull("session_id")).withColumn(f"{side}_share", (F.rand() * shares[side]).cast("int"))
-    added = {
-        f"{other}_share": F.explode(F.sequence(F.lit(0), shares[other] - 1)),
-        # A day counts as a second, shifted so that every date lies after the epoch, Spark's first watermark.
-        "arrival": F.timestamp_seconds(F.unix_date("load_date").cast("bigint") + 2**32),
-    }
+    added = {f"{other}_share": F.explode(F.sequence(F.lit(0), shares[other] - 1)), "arrival": event_time("load_date")}
     prefixed = {name: f"{side}_{name}" for name in ("session_id", "load_date", f"{side}_share", *added)}
-    placed = dealt.withColumns(added).withColumnsRenamed(prefixed)
-    # One day's delay lets the rows of one load come in several batches without counting as late.
-    return placed.withWatermark(f"{side}_arrival", "1 second")
+    return dealt.withColumns(added).withColumnsRenamed(prefixed).withWatermark(f"{side}_arrival", ONE_DAY)
 
 
 def join_sessions(
@@ -81,12 +72,7 @@ def join_sessions(
     pairs = left.join(right, matching).withColumnRenamed("left_session_id", "session_id")
     joined = pairs.select(*SUMMARY_COLUMNS, F.greatest("left_load_date", "right_load_date").alias("completed_on"))
     create_empty_like(warehouse, JOINED, joined)
-    settings = {
-        SHUFFLE_PARTITIONS: state_partitions or warehouse.spark.conf.get(SHUFFLE_PARTITIONS),
-        "spark.sql.streaming.stateStore.providerClass": _STATE_ON_DISK,
-        # An inner join emits nothing when only time passes, so old state can wait for the next real batch.
-        "spark.sql.streaming.noDataMicroBatches.enabled": False,
-    }
+    settings = state_settings(warehouse.spark, state_partitions)
     return run_stream(joined, warehouse, JOINED, appending_to(JOINED), every, settings)
 
 
@@ -96,7 +82,6 @@ def backfill_session_join(
     """Start the join on the stored raw tables, which also tell it how much state to expect and which keys are hot."""
     halves, spark = [channels, timestamps], warehouse.spark
     searches = [partial(hot_keys, half, "session_id", share=0.0001) for half in halves]
-    rows, *hot = run_together(spark, [channels.count, *searches])
-    partitions = max(min(spark.sparkContext.defaultParallelism, rows // _FEW_ROWS + 1), rows // _MANY_ROWS)
+    partitions, *hot = run_together(spark, [partial(state_partitions_for, channels), *searches])
     job = partial(join_sessions, warehouse=warehouse, hot_sessions=hot, state_partitions=partitions)
     backfill(job, halves, "load_date", rows_per_batch)

@@ -2,37 +2,33 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions.dates import hour_start
-from martwright.operators.buckets import BUCKET, in_buckets_of, with_bucket
+from martwright.jobs.sessions import create_raw_tables
+from martwright.operators.columns import stack
 from martwright.operators.ordering import earlier_rows
 from martwright.session import cached
-from martwright.sinks.revised import RevisedTable
+from martwright.sinks.change_log import ChangeLog
 from martwright.sinks.tables import create_table_if_absent
 from martwright.sinks.warehouse import Load, Warehouse
 from martwright.sources import session_files
 from martwright.streaming.runner import run_stream
+from martwright.streaming.state import ONE_DAY, event_time, greatest_in_task, state_settings
 
 QUARANTINE = "session_lines_quarantined"
 HOURLY_COUNTS = "session_hourly_counts"
-OPEN_HOURS = "session_open_hours"
 LATE_ROWS = "session_late_rows"
 
-_OPEN_HOURS_SCHEMA = f"hour_start timestamp_ntz, session_id string, {BUCKET} int, day date"
-
 
 def load_session_files(scanned: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append the good lines of landing files to the raw tables, and quarantine the bad ones.
 
     ``scanned`` comes from ``stream_landing``.
     """
-    for kind in session_files.FILE_KINDS:
-        create_table_if_absent(warehouse, kind.table, kind.schema)
+    create_raw_tables(warehouse)
 
     def apply(batch: DataFrame, load: Load) -> None:
         with session_files.parsed_files(batch) as parsed:
@@ -42,58 +38,75 @@ def load_session_files(scanned: DataFrame, warehouse: Warehouse, every: str | No
     return run_stream(scanned, warehouse, "session-files", apply, every)
 
 
+def _new_and_late(timestamps: DataFrame, late_after_days: int) -> DataFrame:
+    """One ``hour_start`` for each session that is new to its hour, and the late rows as they came.
+
+    A session is remembered until its day closes. That watermark alone would be carried away by one row dated
+    in the future, but Spark takes the earlier of two, and the second one follows the load date.
+    """
+    times = {"arrival": event_time("load_date"), "closes": event_time(F.col("ts").cast("date"), late_after_days)}
+    timed = timestamps.where(F.isnotnull("session_id") & F.isnotnull("ts")).withColumns(times)
+    late = timed.withWatermark("arrival", ONE_DAY).where("arrival > closes")
+    in_time = timed.withWatermark("closes", ONE_DAY).where("arrival <= closes")
+    new = in_time.select(hour_start(F.col("ts")).alias("hour_start"), "session_id", "closes").dropDuplicates()
+    return stack([new.select("hour_start"), late.select(timestamps.columns)])
+
+
 def count_sessions_hourly(
-    timestamps: DataFrame, warehouse: Warehouse, late_after_days: int = 3, every: str | None = None
+    timestamps: DataFrame,
+    warehouse: Warehouse,
+    late_after_days: int = 3,
+    state_partitions: int | None = None,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep exact counts of distinct sessions per hour; rows loaded too long after their time are set aside.
 
-    Session ids are remembered only for the hours that can still grow: a batch appends its new ones, and
-    once a day those of closed hours are dropped. A watermark on the session's time cannot do this, because
-    one row dated in the future would make every honest row late.
+    Loads have to arrive in date order, because session ids are kept only for the hours that can still grow.
     """
     create_table_if_absent(warehouse, HOURLY_COUNTS, "hour_start timestamp_ntz, sessions bigint")
 
     def apply(batch: DataFrame, load: Load) -> None:
-        timed = batch.where(F.isnotnull("session_id") & F.isnotnull("ts"))
-        is_late = F.datediff("load_date", F.col("ts").cast("date")) > late_after_days
-        sent = timed.where(~is_late).select(hour_start(F.col("ts")).alias("hour_start"), "session_id").distinct()
-        seen = warehouse.read(OPEN_HOURS, if_absent=_OPEN_HOURS_SCHEMA)
-        unseen = sent.join(in_buckets_of(seen, sent, "session_id"), ["hour_start", "session_id"], "left_anti")
-        oldest_open = batch.agg(F.date_sub(F.max("load_date"), late_after_days)).first()[0]
-        with cached(with_bucket(unseen, "session_id").withColumn("day", F.col("hour_start").cast("date"))) as new:
-            counts = warehouse.read(HOURLY_COUNTS).unionByName(new.select("hour_start", F.lit(1).alias("sessions")))
-            replaced = {HOURLY_COUNTS: counts.groupBy("hour_start").agg(F.sum("sessions").alias("sessions"))}
-            appended, is_open = {LATE_ROWS: timed.where(is_late)}, F.col("day") >= F.lit(oldest_open)
-            if seen.where(~is_open).isEmpty():
-                appended[OPEN_HOURS] = new.where(is_open).sortWithinPartitions(BUCKET)
-            else:
-                replaced[OPEN_HOURS] = seen.unionByName(new).where(is_open).orderBy(BUCKET)
-            load.write_all(replaced, appended)
-
-    return run_stream(timestamps, warehouse, HOURLY_COUNTS, apply, every)
-
-
-def session_time_history(warehouse: Warehouse) -> RevisedTable:
+        with cached(batch):
+            new = batch.where(F.isnotnull("hour_start")).select("hour_start", F.lit(1).alias("sessions"))
+            counts = stack([new, warehouse.read(HOURLY_COUNTS)]).groupBy("hour_start").sum("sessions")
+            late = batch.where(F.isnull("hour_start")).drop("hour_start")
+            load.write_all({HOURLY_COUNTS: counts.toDF(*new.columns)}, {LATE_ROWS: late})
+
+    settings = state_settings(warehouse.spark, state_partitions)
+    return run_stream(_new_and_late(timestamps, late_after_days), warehouse, HOURLY_COUNTS, apply, every, settings)
+
+
+def session_time_history(warehouse: Warehouse) -> ChangeLog:
     """The history that ``track_session_times`` keeps: one version per session and load that moved its time."""
     schema = "session_id string, valid_from timestamp_ntz, valid_to timestamp_ntz, load_date date"
-    return RevisedTable(warehouse, "session_time_history", schema, ["session_id", "load_date"])
+    return ChangeLog(warehouse, "session_time_history", schema, ["session_id"])
 
 
-def _merge_session_times(history: RevisedTable, batch: DataFrame, load: Load) -> None:
-    sent = batch.where(F.isnotnull("session_id") & F.isnotnull("ts")).withColumnRenamed("ts", "valid_from")
-    known = history.read(touched_by=sent).drop("valid_to")
-    per_load = known.unionByName(sent).groupBy("session_id", "load_date").agg(F.max("valid_from").alias("valid_from"))
+def _versions(sessions: DataFrame) -> DataFrame:
+    """All versions of some sessions, from their ``sightings``."""
+    sent = sessions.select("session_id", F.inline("sightings"))
+    per_load = sent.groupBy("session_id", "load_date").agg(F.max("ts").alias("valid_from"))
     record = F.max("valid_from").over(earlier_rows(["session_id"], ["load_date"]))
     advances = per_load.withColumn("record", record).where("record IS NULL OR valid_from > record")
     next_start = F.lead("valid_from").over(Window.partitionBy("session_id").orderBy("load_date"))
-    history.upsert(load, advances.withColumn("valid_to", next_start))
+    return advances.withColumn("valid_to", next_start)
 
 
-def track_session_times(timestamps: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def track_session_times(
+    timestamps: DataFrame, warehouse: Warehouse, state_partitions: int | None = None, every: str | None = None
+) -> StreamingQuery:
     """Keep a type-2 history of session times: a later load with a strictly later time starts a version.
 
-    The versions of the sessions in a batch are worked out afresh together with their stored ones, at
-    most one per load, so a load that is split over batches ends the same as one that is not.
+    Sessions are many and seldom come again, so the state of each is simply its few sightings. The versions of
+    the sessions in a batch are worked out afresh from those, and take the place of their stored ones; loads that
+    are split over batches, or come out of order, therefore end the same.
     """
-    history = session_time_history(warehouse)
-    return run_stream(timestamps, warehouse, history.name, partial(_merge_session_times, history), every)
+    history, sent = session_time_history(warehouse), timestamps.select("session_id", "load_date", "ts").dropna()
+    sightings = F.collect_set(F.struct("load_date", "ts")).alias("sightings")
+    touched = greatest_in_task(sent, "ts").groupBy("session_id").agg(sightings)
+
+    def apply(batch: DataFrame, load: Load) -> None:
+        history.append(load, _versions(batch))
+
+    settings = state_settings(warehouse.spark, state_partitions)
+    return run_stream(touched, warehouse, history.name, apply, every, settings, output_mode="update")

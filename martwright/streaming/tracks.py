@@ -2,63 +2,68 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Window
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from martwright.operators.columns import stack
-from martwright.session import cached, run_together
-from martwright.sinks.revised import RevisedTable
+from martwright.sinks.change_log import ChangeLog
 from martwright.sinks.warehouse import Load, Warehouse
 from martwright.streaming.runner import run_stream
+from martwright.streaming.state import greatest_in_task, state_settings
 
-_READING = "track_id string, changed_on date, old_popularity bigint, new_popularity bigint"
-_IS_CHANGE = "old_popularity <> new_popularity"
+_EVENT = "track_id string, changed_on date, old_popularity bigint, new_popularity bigint"
+# A track's last load, as days since the epoch, its value before that load and its value in it.
+_READING = "day int, old_popularity bigint, new_popularity bigint"
 
 
-def _events(warehouse: Warehouse) -> RevisedTable:
-    return RevisedTable(warehouse, "track_popularity_events", _READING, ["track_id", "changed_on"])
+def _events(warehouse: Warehouse) -> ChangeLog:
+    return ChangeLog(warehouse, "track_popularity_events", _EVENT, ["track_id", "changed_on"])
 
 
 def popularity_changes(warehouse: Warehouse) -> DataFrame:
     """The change events that ``watch_popularity`` has published so far."""
-    return _events(warehouse).read().where(_IS_CHANGE)
-
-
-def _readings(batch: DataFrame, last_known: RevisedTable) -> DataFrame:
-    """Each load of each track in the batch, and its last known load, beside the popularity before it."""
-    sent = batch.where(F.isnotnull("track_id") & F.isnotnull("track_popularity")).selectExpr(
-        "track_id", "ingestion_date AS changed_on", "track_popularity AS new_popularity"
-    )
-    announced = F.when(F.expr(_IS_CHANGE), F.col("new_popularity"))
-    known = last_known.read(touched_by=sent).withColumn("announced", announced)
-    merged = [F.max(name).alias(name) for name in ("old_popularity", "new_popularity", "announced")]
-    loads = stack([known, sent]).groupBy("track_id", "changed_on").agg(*merged)
-    in_order = Window.partitionBy("track_id").orderBy("changed_on")
-    return loads.withColumns(
-        {
-            "old_popularity": F.coalesce(F.lag("new_popularity").over(in_order), "old_popularity"),
-            "is_latest": F.lead("changed_on").over(in_order).isNull(),
-        }
-    )
-
-
-def watch_popularity(tracks: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    return _events(warehouse).read().where("old_popularity <> new_popularity")
+
+
+def _follow_track(key: tuple[str], arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Move a track's last reading through a batch. An event with two equal values withdraws an earlier one."""
+    loads = {}
+    for rows in arrived:
+        for day, value in zip(rows["day"].tolist(), rows["value"].tolist()):
+            loads[day] = max(value, loads.get(day, value))
+    (last_day, old, new), events = state.getOption or (None, None, None), []
+    for day, value in sorted(loads.items()):
+        if last_day is None or day > last_day:
+            last_day, old, new, is_news = day, new, value, value != new
+        elif is_news := day == last_day and value > new:
+            new = value
+        if is_news and old is not None:
+            events.append((*key, day, old, new))
+    state.update((last_day, old, new))
+    if events:
+        yield pd.DataFrame(events, columns=["track_id", "day", "old_popularity", "new_popularity"])
+
+
+def watch_popularity(
+    tracks: DataFrame, warehouse: Warehouse, state_partitions: int | None = None, every: str | None = None
+) -> StreamingQuery:
     """Publish an event whenever a track's popularity differs from its value in the last load that had it.
 
     A track's value in a load is its greatest there. The rest of a load can come in a later batch and
     raise that value; the load's event is then revised, or withdrawn if nothing has changed after all.
+    The state is three numbers per track, so rows of a load before the track's last one are ignored.
     """
-    events = _events(warehouse)
-    last_known = RevisedTable(warehouse, "track_popularity_latest", _READING, ["track_id"])
+    events, known = _events(warehouse), tracks.dropna(subset=["track_id", "track_popularity", "ingestion_date"])
+    sent = known.selectExpr("track_id", "unix_date(ingestion_date) AS day", "track_popularity AS value")
+    by_track = greatest_in_task(sent, "value").groupBy("track_id")
+    schema = f"track_id string, {_READING}"
+    news = by_track.applyInPandasWithState(_follow_track, schema, _READING, "append", GroupStateTimeout.NoTimeout)
 
     def apply(batch: DataFrame, load: Load) -> None:
-        with cached(_readings(batch, last_known)) as readings:
-            news = readings.where(F.col("new_popularity") != F.coalesce("announced", "old_popularity"))
-            latest = readings.where("is_latest")
-            upserts = [partial(events.upsert, load, news), partial(last_known.upsert, load, latest)]
-            run_together(warehouse.spark, upserts)
+        events.append(load, batch.withColumn("changed_on", F.date_from_unix_date("day")))
 
-    return run_stream(tracks, warehouse, events.name, apply, every)
+    return run_stream(news, warehouse, events.name, apply, every, state_settings(warehouse.spark, state_partitions))

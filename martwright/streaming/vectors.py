@@ -1,4 +1,8 @@
-"""Vector upserts and queries as they arrive."""
+"""Vector upserts and queries as they arrive.
+
+An id's winning upsert and its number of writes can be put together from those of any batches, in any order.
+So these jobs keep no state but the collection itself, and a batch of upserts reads none of it.
+"""
 
 from __future__ import annotations
 
@@ -12,7 +16,7 @@ from martwright.operators.columns import conform_columns, stack
 from martwright.operators.joins import broadcast_if_small, lookup_by_ids
 from martwright.operators.ordering import next_in_group
 from martwright.session import run_together
-from martwright.sinks.revised import RevisedTable
+from martwright.sinks.change_log import ChangeLog
 from martwright.sinks.tables import create_table_if_absent
 from martwright.sinks.warehouse import Load, Warehouse
 from martwright.streaming.runner import run_stream
@@ -26,20 +30,24 @@ _ANSWERS_SCHEMA = "query_seq bigint, hit_rank int, vector_id string, upsert_seq
 _FOREVER = 2**63 - 1
 
 
-def live_collection(warehouse: Warehouse) -> RevisedTable:
-    """The collection that these jobs keep, with each id's ``write_count``."""
-    return RevisedTable(warehouse, "vectors_live", f"{COLLECTION_SCHEMA}, write_count bigint", ["vector_id"])
-
-
-def _merge_upserts(collection: RevisedTable, dim: int, batch: DataFrame, load: Load) -> None:
-    accepted, refused = split_upserts(logged_upserts(batch), dim)
-    writes = collection.read(touched_by=accepted).unionByName(accepted.withColumn("write_count", F.lit(1)))
+def _merged_writes(writes: DataFrame) -> DataFrame:
     merged = writes.groupBy("vector_id").agg(
         F.max_by(F.struct("seq", "embedding", "metadata"), "seq").alias("winner"),
         F.sum("write_count").alias("write_count"),
     )
-    entries = merged.select("vector_id", "winner.*", "write_count")
-    changes = [partial(collection.upsert, load, entries), partial(load.append, REFUSED, refused)]
+    return merged.select("vector_id", "winner.*", "write_count")
+
+
+def live_collection(warehouse: Warehouse) -> ChangeLog:
+    """The collection that these jobs keep, with each id's ``write_count``."""
+    schema = f"{COLLECTION_SCHEMA}, write_count bigint"
+    return ChangeLog(warehouse, "vectors_live", schema, ["vector_id"], _merged_writes)
+
+
+def _merge_upserts(collection: ChangeLog, dim: int, batch: DataFrame, load: Load) -> None:
+    accepted, refused = split_upserts(logged_upserts(batch), dim)
+    entries = _merged_writes(accepted.withColumn("write_count", F.lit(1)))
+    changes = [partial(collection.append, load, entries), partial(load.append, REFUSED, refused)]
     run_together(batch.sparkSession, changes)
 
 
@@ -51,17 +59,18 @@ def maintain_collection(
     return run_stream(requests, warehouse, collection.name, partial(_merge_upserts, collection, dim), every)
 
 
-def _answer(collection: RevisedTable, dim: int, k: int, batch: DataFrame, load: Load) -> None:
-    accepted, _ = split_upserts(logged_upserts(batch), dim)
-    version = ["vector_id", "seq", "revision"]
-    arrived = accepted.withColumn("revision", F.lit(load.number)).select(*version, "embedding")
-    versions = collection.revisions().select(arrived.columns).union(arrived)
+def _answer(collection: ChangeLog, dim: int, k: int, batch: DataFrame, load: Load) -> None:
+    queries, (accepted, _) = logged_queries(batch, dim), split_upserts(logged_upserts(batch), dim)
+    if queries.isEmpty():
+        return
+    version, unsettled = ["vector_id", "seq"], stack([collection.recent(), accepted])
+    versions = stack([collection.settled(), unsettled]).select(*version, "embedding")
     # Only a recently written id can have a version that ends. All other embeddings are scored where they lie.
-    rewritten = lookup_by_ids(versions.select(version), stack([collection.recent(), arrived]), "vector_id")
+    rewritten = lookup_by_ids(versions.select(version), unsettled, "vector_id")
     ends = next_in_group(rewritten, "vector_id", "seq", "visible_until").where(F.isnotnull("visible_until"))
     spans = versions.join(broadcast_if_small(ends), version, "left").withColumnRenamed("seq", "visible_after")
-    entries = spans.withColumn("visible_until", F.coalesce("visible_until", F.lit(_FOREVER))).drop("revision")
-    hits = vector_top_k(entries, logged_queries(batch, dim), "query_seq", Matching(k, asked_at="query_seq"))
+    entries = spans.withColumn("visible_until", F.coalesce("visible_until", F.lit(_FOREVER)))
+    hits = vector_top_k(entries, queries, "query_seq", Matching(k, asked_at="query_seq"))
     load.append(ANSWERS, conform_columns(hits, _ANSWERS_SCHEMA, {"upsert_seq": "visible_after"}))
 
 
@@ -71,7 +80,7 @@ def serve_queries(
     """Apply upserts that arrive in ``seq`` order, and answer each query from the collection as it stood then.
 
     Every version of an entry is visible from its own upsert until the next of its id, so all queries of
-    a batch are answered in one scan.
+    a batch are answered in one scan. A batch without queries scans nothing.
     """
     collection = live_collection(warehouse)
     create_table_if_absent(warehouse, ANSWERS, _ANSWERS_SCHEMA)

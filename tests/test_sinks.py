@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from martwright import Warehouse
 from martwright.session import checkpoint, scratch_folder, shared_folder
 from martwright.sinks import exports, tables, views
-from martwright.sinks.revised import RevisedTable
+from martwright.sinks.change_log import ChangeLog
 from martwright.sources.csv_files import read_csv_inferred, read_csv_typed
 from tests.compare import rows_of
+from tests.costs import measured
 
 PAIRS = "id string, n int"
 
@@ -96,29 +97,25 @@ def test_tables_and_views_can_be_read_from_sql(spark, warehouse, frame):
     assert rows_of(spark.table("analytics.pairs")) == [("a", 1), ("b", 2)]
 
 
-def test_revisions_replace_by_key_and_are_compacted(warehouse, frame):
-    table = RevisedTable(warehouse, "t", PAIRS, ["id"], compact_after=2)
+def test_revisions_replace_by_key_and_are_settled(warehouse, frame):
+    table = ChangeLog(warehouse, "t", PAIRS, ["id"], min_settling_rows=4)
     for step in range(4):
         with warehouse.load() as load:
-            table.upsert(load, frame(PAIRS, ("always", step), (f"only {step}", step)))
+            table.append(load, frame(PAIRS, ("always", step), (f"only {step}", step)))
         assert rows_of(table.read()) == [("always", step), *[(f"only {n}", n) for n in range(step + 1)]]
     assert (len(warehouse.folders("t")), len(warehouse.folders("t_recent"))) == (1, 2)
-    assert rows_of(table.read(touched_by=frame(PAIRS, ("always", 9)))) == [("always", 3)]
 
 
-def test_a_small_batch_neither_reads_nor_rewrites_a_large_state(spark, warehouse, frame, configure):
-    table = RevisedTable(warehouse, "t", PAIRS, ["id"], compact_after=0)
+def test_a_small_batch_neither_reads_nor_rewrites_nor_shuffles_a_large_table(spark, warehouse, frame):
+    table = ChangeLog(warehouse, "t", PAIRS, ["id"], min_settling_rows=0)
     batch = frame(PAIRS, *[(str(n), -1) for n in range(10)])
     for rows in (spark.range(2_000_000).selectExpr("id", "1 AS n"), batch):
-        with warehouse.load() as load:
-            table.upsert(load, rows)
-    assert load.row_counts == {"t_recent": 10}
-    configure({"spark.sql.adaptive.enabled": False})
-    touched = table.read(touched_by=batch)
-    assert sorted(map(tuple, touched.collect())) == rows_of(batch)
-    leaves = touched._jdf.queryExecution().executedPlan().collectLeaves()
-    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet")]
-    assert 20 <= sum(scan.metrics().apply("numOutputRows").value() for scan in scans) < 250_000
+        with measured(spark) as writing, warehouse.load() as load:
+            table.append(load, rows)
+    assert load.row_counts == {"t_recent": 10} and sum(writing.reads) == 0
+    with measured(spark) as reading:
+        assert rows_of(table.read().groupBy("n").count()) == [(-1, 10), (1, 1_999_990)]
+    assert reading.rows_shuffled < 100
 
 
 def test_reading_a_table_does_not_list_every_load_ever_made(warehouse, frame, monkeypatch):

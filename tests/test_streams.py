@@ -1,6 +1,7 @@
 """Each streaming job, fed in uneven batches and stopped on the way, ends where its batch SQL does."""
 
 import os
+from datetime import date, datetime
 from functools import partial
 from pathlib import Path
 
@@ -16,7 +17,8 @@ from martwright.streaming import prices, session_join, sessions, tracks, vectors
 from martwright.streaming.backfill import backfill
 from martwright.streaming.runner import read_arrivals
 from tests.awkward import as_arrow
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, rows_of
+from tests.costs import measured
 
 
 @pytest.fixture
@@ -86,7 +88,22 @@ def test_hourly_counts(arriving, warehouse, awkward_dir, run_with_stops):
     assert_matches_sql(warehouse.read(sessions.HOURLY_COUNTS), awkward_dir, streams_sql.SESSION_HOURLY_COUNTS_STREAM)
     late = "SELECT * FROM session_timestamp WHERE session_id IS NOT NULL AND load_date - ts::DATE > 3"
     assert_matches_sql(warehouse.read(sessions.LATE_ROWS), awkward_dir, late)
-    assert warehouse.read(sessions.OPEN_HOURS).isEmpty()
+
+
+def test_closed_hours_are_forgotten_and_a_time_in_the_future_closes_none(spark, frame, warehouse, tmp_path):
+    def batch(day: int, *sent: tuple[str, datetime]):
+        rows = frame(SOURCE_TABLES["session_timestamp"], *[(*one, date(1969, 5, day)) for one in sent])
+        rows.write.parquet(str(tmp_path / "arrivals"), "append")
+        arrivals = read_arrivals(spark, str(tmp_path / "arrivals"), rows.schema)
+        return sessions.count_sessions_hourly(arrivals, warehouse, state_partitions=1).lastProgress
+
+    early, late, future = datetime(1969, 5, 1, 8), datetime(1969, 5, 20, 8), datetime(2999, 1, 1)
+    batch(1, ("a", early), ("f", future))
+    batch(4, ("a", early))
+    batch(4, ("a", early), ("b", early))
+    batch(20, ("c", late))
+    assert batch(21, ("f", future), ("d", early)).stateOperators[0].numRowsTotal == 2
+    assert rows_of(warehouse.read(sessions.HOURLY_COUNTS)) == [(early, 2), (late, 1), (future, 1)]
 
 
 def test_session_time_history(arriving, warehouse, awkward_dir, run_with_stops):
@@ -134,3 +151,30 @@ def test_a_stream_does_not_start_over_on_tables_whose_checkpoint_is_gone(arrivin
         pass
     with pytest.raises(RuntimeError, match="is gone"):
         sessions.count_sessions_hourly(arriving("session_timestamp", "load_date"), warehouse)
+
+
+SESSION_TIMES = ["string(id) AS session_id", "CAST(day AS timestamp_ntz) AS ts", "day AS load_date"]
+POPULARITY = ["string(id) AS track_id", "bigint(day(day)) AS track_popularity", "day AS ingestion_date"]
+UPSERTS = ["id * 9 + day(day) AS seq", "'upsert' op", "string(id) vector_id", "array(1F) embedding", "'' metadata"]
+
+
+@pytest.mark.parametrize(
+    "job, columns",
+    [
+        (sessions.track_session_times, SESSION_TIMES),
+        (sessions.count_sessions_hourly, SESSION_TIMES),
+        (tracks.watch_popularity, POPULARITY),
+        (partial(vectors.serve_queries, dim=1), UPSERTS),
+    ],
+    ids=["session times", "hourly counts", "popularity", "vectors"],
+)
+def test_a_batch_costs_the_same_when_the_state_is_twenty_times_larger(spark, warehouse, tmp_path, job, columns):
+    def batch(day: int, keys: int) -> tuple[int, int]:
+        rows = spark.range(0, keys, 1, 2).selectExpr("id", f"DATE '2025-05-0{day}' AS day").selectExpr(*columns)
+        rows.write.parquet(str(tmp_path / "arrivals"), "append")
+        with measured(spark) as cost:
+            job(read_arrivals(spark, str(tmp_path / "arrivals"), rows.schema), warehouse)
+        return sum(cost.reads), cost.rows_shuffled
+
+    _, small, _, _, large = map(batch, range(1, 6), (5_000, 5_000, 100_000, 1, 5_000))
+    assert large == pytest.approx(small, rel=0.02)
