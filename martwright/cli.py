@@ -16,19 +16,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright import schemas
 from martwright.forecasting.forecasters import FORECASTERS
-from martwright.jobs import articles, catalog, prices, sessions
+from martwright.jobs import articles, catalog, prices, session_repair, sessions, vectors
 from martwright.models.views import STAGING_VIEWS
 from martwright.operators.columns import empty_table
 from martwright.session import build_session
 from martwright.sinks import views
 from martwright.sinks.tables import compact_table, register_in_catalog
 from martwright.sinks.warehouse import Warehouse
-from martwright.sources.session_files import FILE_KINDS, stream_landing
+from martwright.sources.session_files import stream_landing
 from martwright.sources.tables import read_table, read_tables
 from martwright.streaming.runner import read_arrivals
 from martwright.streaming.sessions import count_sessions_hourly, load_session_files, track_session_times
 from martwright.streaming.tracks import watch_popularity
 from martwright.streaming.vectors import maintain_collection, serve_queries
+from martwright.vectors.collection import logged_upserts
+from martwright.vectors.stored import INDEX_KINDS
 
 QUERY_MODULES = "catalog_loads catalog_marts checks cleaning histories prices search sessions streams".split()
 
@@ -50,7 +52,11 @@ OPTIONS = {
     "sql": {"required": True, "help": "a query over the warehouse's tables and published views"},
     "model": {"choices": FORECASTERS, "default": "theta"},
     "periods": {"type": int, "default": 7},
-    "text": {"required": True, "help": "what to search for"},
+    "text": {"required": True, "nargs": "+", "help": "what to search for"},
+    "hashed": {"action": "store_true", "help": "match words by hashing them, instead of learning an encoder"},
+    "since": {"required": True, "type": date.fromisoformat, "help": "the first day of publication to take in"},
+    "collection": {"default": "posts", "help": "the name of the vector collection"},
+    "index": {"choices": INDEX_KINDS, "default": "tree", "help": "a tree for dense vectors, postings for sparse ones"},
     "k": {"type": int, "default": 5, "help": "how many hits to show"},
     "stream": {"required": True, "choices": STREAMS},
     "arrivals": {"required": True, "help": "folder in which the Parquet files arrive"},
@@ -94,14 +100,21 @@ def refresh_sessions(warehouse: Warehouse, landing: str, day: date) -> bool:
 
 def extend_summary(warehouse: Warehouse, day: date) -> None:
     """Add to the growing session summary what the loads since its last run have completed."""
+    sessions.create_raw_tables(warehouse)
     if not warehouse.exists(sessions.GROWING_SUMMARY):
         sessions.start_growing_summary(empty_table(warehouse.spark, schemas.SESSION_HISTORY), warehouse)
-    sessions.extend_summary(*[warehouse.read(kind.table) for kind in FILE_KINDS], warehouse, day)
+    sessions.extend_summary(*sessions.raw_tables(warehouse), warehouse, day)
 
 
 def snapshot_sessions(warehouse: Warehouse, day: date) -> bool:
     """Build and test the session summary and merge it into its history."""
-    return sessions.build_test_snapshot(*[warehouse.read(kind.table) for kind in FILE_KINDS], warehouse, day)
+    sessions.create_raw_tables(warehouse)
+    return sessions.build_test_snapshot(*sessions.raw_tables(warehouse), warehouse, day)
+
+
+def repair_sessions(warehouse: Warehouse) -> None:
+    """Quarantine the raw session rows that break their table's key, and publish the summary again."""
+    session_repair.repair_session_keys(warehouse)
 
 
 def refresh_quotes(warehouse: Warehouse, data: str) -> None:
@@ -134,10 +147,15 @@ def publish_forecast(warehouse: Warehouse, periods: int) -> None:
     prices.publish_price_forecast(warehouse.read(prices.PRICES), warehouse, periods)
 
 
-def index_articles(warehouse: Warehouse, landing: str) -> None:
-    """Prepare landed articles, learn an encoder and rebuild their vector collection."""
-    prepared = articles.preprocess_articles(landing, warehouse)
-    articles.index_articles(prepared, warehouse, articles.train_encoder(prepared, warehouse))
+def index_articles(warehouse: Warehouse, landing: str, hashed: bool) -> None:
+    """Prepare landed articles, and rebuild their encoder, vector collection and search index."""
+    articles.build_article_index(articles.preprocess_articles(landing, warehouse), warehouse, hashed)
+
+
+def upsert_articles(warehouse: Warehouse, landing: str, since: date) -> None:
+    """Encode the landed articles published from a day on, and add them to the collection and its index."""
+    _, new = articles.split_by_publication(articles.preprocess_articles(landing, warehouse), since)
+    articles.upsert_articles(new, warehouse)
 
 
 def refresh_article_index(warehouse: Warehouse, landing: str) -> None:
@@ -146,10 +164,32 @@ def refresh_article_index(warehouse: Warehouse, landing: str) -> None:
     articles.refresh_article_index(prepared, warehouse, articles.stored_encoder(warehouse))
 
 
-def search_articles(warehouse: Warehouse, text: str, k: int) -> None:
-    """Show the indexed articles that best match a text."""
-    hits = articles.search_articles(warehouse.read(articles.COLLECTION), articles.stored_encoder(warehouse), text, k)
-    hits.orderBy("hit_rank").show(k, truncate=False)
+def search_articles(warehouse: Warehouse, text: list[str], k: int) -> None:
+    """Show the articles that best match each text, found through the stored index."""
+    hits = articles.search_texts(articles.query_texts(warehouse.spark, text), warehouse, k)
+    hits.orderBy("query_text", "hit_rank").show(k * len(text), truncate=False)
+
+
+def upsert_vectors(warehouse: Warehouse, data: str, collection: str) -> None:
+    """Merge the upserts of the request log into a vector collection, which is created if need be, and its index."""
+    if not warehouse.exists(collection):
+        vectors.create_collection(warehouse, collection)
+    vectors.apply_upserts(warehouse, collection, logged_upserts(read_table(warehouse.spark, data, "vector_requests")))
+
+
+def index_vectors(warehouse: Warehouse, collection: str, index: str) -> None:
+    """Build the search index of a vector collection anew."""
+    vectors.publish_index(warehouse, collection, warehouse.read(collection), index)
+
+
+def change_vectors(warehouse: Warehouse, data: str, collection: str) -> None:
+    """Apply the log of deletions and later upserts to a vector collection and its index."""
+    vectors.apply_changes(warehouse, collection, read_table(warehouse.spark, data, "vector_changes"))
+
+
+def search_vectors(warehouse: Warehouse, data: str, collection: str, k: int) -> None:
+    """Answer the queries of the request log through a collection's index, and store the answers."""
+    vectors.answer_queries(warehouse, collection, read_table(warehouse.spark, data, "vector_requests"), k)
 
 
 def stream_table(warehouse: Warehouse, stream: str, arrivals: str, every: str | None) -> None:
@@ -188,6 +228,7 @@ JOBS = (
     refresh_sessions,
     extend_summary,
     snapshot_sessions,
+    repair_sessions,
     refresh_quotes,
     refresh_prices,
     correct_prices,
@@ -195,8 +236,13 @@ JOBS = (
     train_forecast,
     publish_forecast,
     index_articles,
+    upsert_articles,
     refresh_article_index,
     search_articles,
+    upsert_vectors,
+    index_vectors,
+    change_vectors,
+    search_vectors,
     stream_table,
     stream_session_files,
     publish_views,

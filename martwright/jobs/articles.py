@@ -3,23 +3,28 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright import schemas
+from martwright.functions.hashing import fingerprint
 from martwright.functions.nested import metadata_title, parse_metadata
 from martwright.functions.text import preview_text
-from martwright.jobs.vectors import apply_upserts, build_vector_table
+from martwright.jobs.vectors import ChangeReport, apply_upserts, fill_collection, stored_collection
 from martwright.models.articles import prepare_articles
 from martwright.operators.columns import conform_columns
-from martwright.session import cached
+from martwright.operators.joins import distinct_keys, join_per_key
+from martwright.session import cached, written_out
 from martwright.sinks.exports import write_csv
 from martwright.sinks.tables import materialize_table
 from martwright.sinks.warehouse import Warehouse
 from martwright.sources.csv_files import count_lines, read_csv_inferred, read_csv_typed
-from martwright.vectors.encoders import Encoder, embed_text
+from martwright.vectors.encoders import Encoder, HashingEncoder, embed_text
 from martwright.vectors.search import Matching, vector_top_k
+from martwright.vectors.stored import index_of
 from martwright.vectors.topics import TopicEncoder, learn_topics
 
 log = logging.getLogger(__name__)
@@ -29,6 +34,8 @@ ENCODER = "article_encoder"
 LANDED = "articles_landed"
 PREPARED = "articles_prepared"
 
+_HASHING_NOTE = "hashing_dimension"
+
 
 def land_articles(articles: DataFrame, warehouse: Warehouse) -> str:
     """Publish article records as CSV files and return their folder."""
@@ -42,9 +49,7 @@ def preprocess_articles(csv_path: str, warehouse: Warehouse) -> DataFrame:
     """Read landed articles, give them ids and search text, publish them as CSV, and return them as read back."""
     log.info("%d lines have landed in %s", count_lines(warehouse.spark, csv_path), csv_path)
     landed = read_csv_inferred(warehouse.spark, csv_path, text_columns=("url", "title", "subtitle", "topic"))
-    # Quoted line breaks make one task read a whole file, so its rows are dealt out before anything else is done.
-    spread = conform_columns(landed, schemas.ARTICLES).hint("rebalance", "seq")
-    with cached(spread) as articles, warehouse.load(PREPARED) as load:
+    with cached(conform_columns(landed, schemas.ARTICLES)) as articles, warehouse.load(PREPARED) as load:
         load.row_counts[PREPARED] = write_csv(prepare_articles(articles).drop("search_text"), load.folder(PREPARED))
     schema = f"id string, {schemas.ARTICLES}, metadata string"
     stored = read_csv_typed(warehouse.spark, warehouse.folder(PREPARED), schema, multiline=True)
@@ -55,12 +60,14 @@ def preprocess_articles(csv_path: str, warehouse: Warehouse) -> DataFrame:
 
 def train_encoder(articles: DataFrame, warehouse: Warehouse) -> TopicEncoder:
     """Learn an encoder from the articles' search text, and store it so that queries can be encoded later."""
-    materialize_table(warehouse, ENCODER, learn_topics(articles, "search_text"))
-    return stored_encoder(warehouse)
+    return TopicEncoder(materialize_table(warehouse, ENCODER, learn_topics(articles, "search_text")))
 
 
-def stored_encoder(warehouse: Warehouse) -> TopicEncoder:
-    """The encoder that ``train_encoder`` stored."""
+def stored_encoder(warehouse: Warehouse) -> Encoder:
+    """The encoder that ``train_encoder`` or ``build_article_index`` stored."""
+    folder = warehouse.folder(ENCODER)
+    if _HASHING_NOTE in warehouse.files.names(folder):
+        return HashingEncoder(int(warehouse.files.read(f"{folder}/{_HASHING_NOTE}")))
     return TopicEncoder(warehouse.read(ENCODER))
 
 
@@ -74,11 +81,42 @@ def index_articles(
     prepared: DataFrame, warehouse: Warehouse, encoder: Encoder, collection: str = COLLECTION
 ) -> DataFrame:
     """Rebuild a collection from prepared articles, and return it as stored."""
-    with cached(article_vectors(prepared, encoder)) as entries:
-        build_vector_table(warehouse, collection, entries, encoder.dim, unique_ids=True)
+    with cached(article_vectors(prepared, encoder)) as entries, warehouse.load(collection) as load:
+        fill_collection(load, collection, entries, encoder.dim, unique_ids=True)
     return warehouse.read(collection)
 
 
+def build_article_index(prepared: DataFrame, warehouse: Warehouse, hashed: bool = False) -> dict[str, int]:
+    """Store an encoder, the collection and its search index in one step; return the rows written per table.
+
+    An encoder learned from the articles gives dense vectors, which get a tree. Hashed words give sparse ones,
+    which get an inverted index.
+    """
+    with warehouse.load(COLLECTION) as load:
+        if hashed:
+            encoder, kind = HashingEncoder(), "postings"
+            warehouse.files.write(f"{load.folder(ENCODER)}/{_HASHING_NOTE}", str(encoder.dim))
+        else:
+            encoder, kind = TopicEncoder(load.replace(ENCODER, learn_topics(prepared, "search_text"))), "tree"
+        with cached(article_vectors(prepared, encoder)) as entries:
+            fill_collection(load, COLLECTION, entries, encoder.dim, unique_ids=True, index=kind)
+    return load.row_counts
+
+
+def split_by_publication(prepared: DataFrame, since: date) -> tuple[DataFrame, DataFrame]:
+    """The articles published before a day or without a date, and those published from that day on."""
+    is_new = F.coalesce(F.col("published_on") >= F.lit(since), F.lit(False))
+    return prepared.where(~is_new), prepared.where(is_new)
+
+
+def upsert_articles(prepared: DataFrame, warehouse: Warehouse) -> ChangeReport:
+    """Encode just these articles with the stored encoder, and merge them into the collection and its index."""
+    with cached(article_vectors(prepared, stored_encoder(warehouse))) as entries:
+        report = apply_upserts(warehouse, COLLECTION, entries)
+    log.info("%d articles were upserted by writing %d rows", report.upserted, sum(report.written.values()))
+    return report
+
+
 def refresh_article_index(
     prepared: DataFrame, warehouse: Warehouse, encoder: Encoder, collection: str = COLLECTION
 ) -> int:
@@ -92,14 +130,29 @@ def refresh_article_index(
     if not indexed.join(prepared, ["id", "seq"], "left_anti").isEmpty():
         raise ValueError(f"articles were removed or renumbered since {collection} was built; rebuild it")
     with cached(article_vectors(prepared.join(indexed, ["id", "search_text"], "left_anti"), encoder)) as entries:
-        apply_upserts(warehouse, collection, entries)
-        return entries.count()
+        return apply_upserts(warehouse, collection, entries).upserted
+
+
+def query_texts(spark: SparkSession, texts: Sequence[str]) -> DataFrame:
+    """A few texts as the input of ``search_texts``."""
+    return spark.range(0, 1, 1, 1).select(F.explode(F.lit(list(texts))).alias("query_text"))
+
+
+def search_texts(texts: DataFrame, warehouse: Warehouse, k: int = 5) -> DataFrame:
+    """The ``k`` best articles for each distinct ``query_text``, from the stored encoder, index and metadata alone."""
+    distinct = written_out(distinct_keys(texts, "query_text").withColumn("asker", fingerprint(F.col("query_text"))))
+    queries = distinct.select("asker", stored_encoder(warehouse).embed(F.col("query_text")).alias("query"))
+    hits = written_out(index_of(warehouse, COLLECTION).search(written_out(queries), "asker", k))
+    preview = preview_text(metadata_title(F.col("metadata"))).alias("preview")
+    previews = stored_collection(warehouse, COLLECTION).lookup(hits).select("vector_id", preview)
+    shown = join_per_key(hits.join(distinct, "asker"), previews, ["vector_id"])
+    return shown.select("query_text", "hit_rank", F.col("vector_id").alias("id"), "score", "preview")
 
 
 def search_articles(
     entries: DataFrame, encoder: Encoder, text: str, k: int = 5, decimals: int | None = None
 ) -> DataFrame:
-    """The ``k`` entries closest to a text, with a preview of each; ties go to the earlier article."""
+    """The ``k`` entries closest to a text, by scoring all, with a preview of each; ties go to the earlier article."""
     query = entries.sparkSession.range(0, 1, 1, 1).select("id", encoder.embed(F.lit(text)).alias("query"))
     hits = vector_top_k(entries, query, "id", Matching(k, tie_break="seq", decimals=decimals))
     preview = preview_text(metadata_title(F.col("metadata"))).alias("preview")

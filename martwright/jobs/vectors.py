@@ -1,72 +1,124 @@
-"""Stored vector collections, and the cells and indexes built from them."""
+"""Stored vector collections, and the cells and indexes built from them.
+
+A collection is sharded by id. New entries are appended, a replaced or deleted one costs its shard, and one
+that is sent again unchanged costs nothing. If the collection has an index, both change in the same step.
+"""
 
 from __future__ import annotations
 
-from dataclasses import fields, replace
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from martwright.operators.columns import empty_table
-from martwright.operators.joins import without_ids
 from martwright.operators.ordering import dedup_keep_last
-from martwright.session import cached
-from martwright.sinks.warehouse import Warehouse
+from martwright.session import cached, run_together, written_out
+from martwright.sinks.sharded import ShardedTable
+from martwright.sinks.tables import materialize_table
+from martwright.sinks.warehouse import Load, Warehouse
 from martwright.vectors.cells import fit_cells
 from martwright.vectors.collection import (
     COLLECTION_SCHEMA,
     DIMENSION,
+    differing_entries,
     idle_deletions,
+    logged_queries,
     split_changes,
     split_upserts,
     upsert_vectors,
 )
-from martwright.vectors.index import VectorIndex, build_index, updated_index
+from martwright.vectors.index import VectorIndex
+from martwright.vectors.stored import StoredTree, index_kind, index_of, start_index
 
 
-def _collection_tables(name: str, entries: DataFrame, refused: DataFrame, dim: int) -> dict[str, DataFrame]:
-    return {name: entries.withMetadata("embedding", {"dimension": dim}), f"{name}_refused": refused}
+@dataclass(frozen=True)
+class ChangeReport:
+    """How many entries were put in and taken out (a replaced one is both), and the rows written per table."""
 
+    upserted: int
+    removed: int
+    written: dict[str, int]
 
-def _index_tables(name: str, index: VectorIndex) -> dict[str, DataFrame]:
-    """Entries are stored in the order of their leaves, so that a search reads little more than those it probes."""
-    ordered = replace(index, entries=index.entries.orderBy("group", "entry"))
-    return {f"{name}_index_{part.name}": getattr(ordered, part.name) for part in fields(VectorIndex)}
 
+def stored_collection(warehouse: Warehouse, name: str) -> ShardedTable:
+    """The table of a collection's entries."""
+    return ShardedTable(warehouse, name, "vector_id")
 
-def _publish(warehouse: Warehouse, label: str, tables: dict[str, DataFrame]) -> dict[str, int]:
-    with warehouse.load(label) as load:
-        load.write_all(tables)
-    return load.row_counts
+
+def _dimension(warehouse: Warehouse, name: str) -> int:
+    return warehouse.schema(name)["embedding"].metadata["dimension"]
 
 
 def create_collection(warehouse: Warehouse, name: str, dim: int = DIMENSION) -> None:
     """Start an empty collection of a fixed dimension, in place of any old one of that name."""
-    shape = empty_table(warehouse.spark, COLLECTION_SCHEMA).withMetadata("embedding", {"dimension": dim})
+    empty = empty_table(warehouse.spark, COLLECTION_SCHEMA).withMetadata("embedding", {"dimension": dim})
     with warehouse.load(name) as load:
-        load.declare(name, shape.schema)
+        load.declare(name, empty.schema)
+        if kind := index_kind(warehouse, name):
+            start_index(load, name, empty, kind)
 
 
-def apply_upserts(warehouse: Warehouse, name: str, upserts: DataFrame) -> dict[str, int]:
-    """Merge upserts into a stored collection by id, and return the rows written per table.
+def fill_collection(
+    load: Load, name: str, upserts: DataFrame, dim: int, unique_ids: bool = False, index: str | None = None
+) -> None:
+    """Write a whole collection, and an index of the kind named or of the kind that it had, as part of ``load``.
 
-    Upserts without an id, or whose vector does not fit the collection, are listed in ``<name>_refused``.
+    ``unique_ids`` promises that no id is written twice, which saves one shuffle of the vectors.
     """
-    dim = warehouse.schema(name)["embedding"].metadata["dimension"]
     accepted, refused = split_upserts(upserts, dim)
-    merged = upsert_vectors(warehouse.read(name), accepted)
-    return _publish(warehouse, name, _collection_tables(name, merged, refused, dim))
+    entries = accepted if unique_ids else dedup_keep_last(accepted, ["vector_id"], ["seq"])
+    table, sized = stored_collection(load.warehouse, name), entries.withMetadata("embedding", {"dimension": dim})
+    writes = [partial(table.replace, load, sized, upserts.count()), partial(load.replace, f"{name}_refused", refused)]
+    stored, _ = run_together(load.warehouse.spark, writes)
+    if kind := index or index_kind(load.warehouse, name):
+        start_index(load, name, stored, kind)
 
 
 def build_vector_table(
-    warehouse: Warehouse, name: str, upserts: DataFrame, dim: int = DIMENSION, unique_ids: bool = False
+    warehouse: Warehouse, name: str, upserts: DataFrame, dim: int = DIMENSION, index: str | None = None
 ) -> dict[str, int]:
-    """Drop a collection, create it anew and fill it, in one step, so that searches never find it empty.
+    """Drop a collection, create it anew and fill it, in one step, so that searches never find it empty."""
+    with warehouse.load(name) as load:
+        fill_collection(load, name, upserts, dim, index=index)
+    return load.row_counts
+
+
+def _exchange(load: Load, name: str, before: DataFrame, after: DataFrame, reports: dict[str, DataFrame]) -> ChangeReport:
+    """Put the entries in ``after`` in the place of the stored ones in ``before``, as far as they differ."""
+    spark, tables = load.warehouse.spark, [stored_collection(load.warehouse, name)]
+    differences = differing_entries(before, after).select("vector_id"), differing_entries(after, before)
+    steps = [*(partial(written_out, rows) for rows in differences), partial(load.write_all, reports)]
+    removed, added, _ = run_together(spark, steps)
+    counts = added.count(), removed.count()
+    if index_kind(load.warehouse, name):
+        tables.append(index_of(load.warehouse, name))
+    if any(counts):
+        run_together(spark, [partial(table.change, load, removed, added) for table in tables])
+    return ChangeReport(*counts, load.row_counts)
+
 
-    ``unique_ids`` promises that no id is written twice, which saves shuffling the vectors.
+def apply_upserts(warehouse: Warehouse, name: str, upserts: DataFrame) -> ChangeReport:
+    """Merge upserts into a stored collection by id; of an id's upserts and its entry, the greatest ``seq`` wins.
+
+    Upserts without an id, or whose vector does not fit the collection, are listed in ``<name>_refused``.
     """
-    accepted, refused = split_upserts(upserts, dim)
-    entries = accepted if unique_ids else dedup_keep_last(accepted, ["vector_id"], ["seq"])
-    return _publish(warehouse, name, _collection_tables(name, entries, refused, dim))
+    accepted, refused = split_upserts(upserts, _dimension(warehouse, name))
+    with cached(stored_collection(warehouse, name).lookup(accepted)) as before, warehouse.load(name) as load:
+        return _exchange(load, name, before, upsert_vectors(before, accepted), {f"{name}_refused": refused})
+
+
+def apply_changes(warehouse: Warehouse, name: str, changes: DataFrame) -> ChangeReport:
+    """Apply a log of deletions and upserts to a stored collection.
+
+    Each id's last change decides, so applying a log again changes no entry. ``<name>_refused`` lists the changes
+    that could not apply, and ``<name>_idle_deletions`` those that found no entry.
+    """
+    applied, refused = split_changes(changes, _dimension(warehouse, name))
+    with cached(stored_collection(warehouse, name).lookup(applied)) as before, warehouse.load(f"{name}-changes") as load:
+        after = dedup_keep_last(applied, ["vector_id"], ["seq"]).where("NOT is_deletion").select(before.columns)
+        reports = {f"{name}_refused": refused, f"{name}_idle_deletions": idle_deletions(before, applied)}
+        return _exchange(load, name, before, after, reports)
 
 
 def publish_cells(warehouse: Warehouse, name: str, collection: DataFrame, k: int = 16) -> DataFrame:
@@ -77,29 +129,18 @@ def publish_cells(warehouse: Warehouse, name: str, collection: DataFrame, k: int
         return load.replace(f"{name}_by_cell", cells.assign(collection).hint("rebalance", "cell"), ["cell"])
 
 
-def publish_index(warehouse: Warehouse, name: str, collection: DataFrame) -> None:
+def publish_index(warehouse: Warehouse, name: str, collection: DataFrame, kind: str = "tree") -> None:
     """Build and store the search index of a collection."""
-    with cached(collection):
-        _publish(warehouse, f"{name}-index", _index_tables(name, build_index(collection)))
+    with cached(collection), warehouse.load(f"{name}-index") as load:
+        start_index(load, name, collection, kind)
 
 
 def stored_index(warehouse: Warehouse, name: str) -> VectorIndex:
-    """The index that ``publish_index`` stored."""
-    return VectorIndex(*[warehouse.read(f"{name}_index_{part.name}") for part in fields(VectorIndex)])
+    """The tree index that ``publish_index`` stored."""
+    return StoredTree(warehouse, name).read()
 
 
-def apply_changes(warehouse: Warehouse, name: str, changes: DataFrame) -> dict[str, int]:
-    """Apply a log of deletions and upserts to a stored collection and its index; return the rows written per table.
-
-    Each id's last change decides, so applying a log again changes no entry. Collection and index change in
-    one step. ``<name>_refused`` lists the changes that could not apply, and ``<name>_idle_deletions`` those
-    that found no entry.
-    """
-    dim, existing = warehouse.schema(name)["embedding"].metadata["dimension"], warehouse.read(name)
-    applied, refused = split_changes(changes, dim)
-    with cached(dedup_keep_last(applied, ["vector_id"], ["seq"])) as last:
-        written = last.where("NOT is_deletion").select(existing.columns)
-        tables = _collection_tables(name, without_ids(existing, last, "vector_id").union(written), refused, dim)
-        tables |= _index_tables(name, updated_index(stored_index(warehouse, name), removed=last, added=written))
-        tables[f"{name}_idle_deletions"] = idle_deletions(existing, applied)
-        return _publish(warehouse, f"{name}-changes", tables)
+def answer_queries(warehouse: Warehouse, name: str, requests: DataFrame, k: int = 5) -> DataFrame:
+    """Answer the queries of a request log through a collection's index, and store the hits as ``<name>_answers``."""
+    hits = index_of(warehouse, name).search(logged_queries(requests, _dimension(warehouse, name)), "query_seq", k)
+    return materialize_table(warehouse, f"{name}_answers", hits)

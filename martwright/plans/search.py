@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from martwright.jobs import articles as article_jobs
 from martwright.jobs import vectors as vector_jobs
 from martwright.models.articles import build_search_text, prepare_articles
 from martwright.operators.ordering import assign_row_ids
+from martwright.session import written_out
 from martwright.sinks.warehouse import Warehouse
 from martwright.sources.tables import read_table
 from martwright.vectors import search
@@ -22,6 +25,7 @@ from martwright.vectors.pretrained import PretrainedEncoder
 # The question that the weekly job asks to see that the new collection answers.
 QUERY_TEXT = "what is ethics in AI"
 POSTS = "posts"
+WEEK_START = date(2025, 5, 2)
 
 
 def _articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +96,16 @@ def article_search_hashed(spark: SparkSession, data_dir: str, text: str = QUERY_
     return article_jobs.search_articles(entries, encoder, text, k, decimals=5)
 
 
+def article_upsert_and_search(spark: SparkSession, data_dir: str, since: date = WEEK_START, k: int = 5) -> DataFrame:
+    """Index the older articles, upsert a week's new ones, and search the index for a question and their titles."""
+    warehouse, prepared = Warehouse.scratch(spark), written_out(prepare_articles(_articles(spark, data_dir)))
+    older, new = article_jobs.split_by_publication(prepared, since)
+    article_jobs.build_article_index(older, warehouse, hashed=True)
+    article_jobs.upsert_articles(new, warehouse)
+    titles = article_jobs.split_by_publication(_articles(spark, data_dir), since)[1].select("title")
+    return article_jobs.search_texts(article_jobs.query_texts(spark, [QUERY_TEXT]).union(titles), warehouse, k)
+
+
 def article_search_pretrained(
     spark: SparkSession, data_dir: str, model_file: str, tokenizer_file: str, text: str = QUERY_TEXT, k: int = 5
 ) -> DataFrame:
@@ -150,7 +164,6 @@ def related_vectors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the collection and its index, apply the log of deletions and later upserts to both, and return them."""
     warehouse = Warehouse.scratch(spark)
-    vector_jobs.build_vector_table(warehouse, POSTS, logged_upserts(_requests(spark, data_dir)))
-    vector_jobs.publish_index(warehouse, POSTS, warehouse.read(POSTS))
+    vector_jobs.build_vector_table(warehouse, POSTS, logged_upserts(_requests(spark, data_dir)), index="tree")
     vector_jobs.apply_changes(warehouse, POSTS, read_table(spark, data_dir, "vector_changes"))
     return with_index_state(warehouse.read(POSTS), vector_jobs.stored_index(warehouse, POSTS))

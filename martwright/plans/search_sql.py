@@ -46,6 +46,21 @@ SELECT (row_number() OVER (ORDER BY round(coalesce(total, 0), 5) DESC, seq))::IN
 FROM ({ARTICLE_PREPROCESS}) LEFT JOIN scores USING (seq) QUALIFY hit_rank <= 5
 """
 
+# Every article's score for every text that ``article_upsert_and_search`` asks for; ties may go either way.
+SCORES_OF_WEEKLY_SEARCHES = f"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS seq, search_text FROM (
+        SELECT 'what is ethics in AI' AS search_text
+        UNION SELECT title FROM articles WHERE published_on >= DATE '2025-05-02' AND title IS NOT NULL)),
+products AS (
+    SELECT asked.seq AS asker, article.seq, sum(article.value * asked.value) AS total
+    FROM {_hashed_cells(ARTICLE_TEXTS)} article JOIN {_hashed_cells("FROM texts")} asked USING (slot) GROUP BY ALL)
+SELECT query_text, id, coalesce(total, 0) AS score, search_text[:50] || '...' AS preview,
+       (row_number() OVER (PARTITION BY asker ORDER BY score DESC))::INT AS hit_rank
+FROM (SELECT seq AS asker, search_text AS query_text FROM texts) CROSS JOIN ({ARTICLE_PREPROCESS})
+LEFT JOIN products USING (asker, seq)
+"""
+
 _METADATA = "CASE WHEN json_valid(metadata) THEN metadata END"
 TITLE = f"CASE WHEN json_type({_METADATA}, '$.title') = 'VARCHAR' THEN json_extract_string({_METADATA}, '$.title') END"
 

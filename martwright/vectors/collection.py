@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.hashing import fingerprint
 from martwright.operators.columns import stack
-from martwright.operators.joins import lookup_by_ids, without_ids
+from martwright.operators.joins import with_ids, without_ids
 from martwright.operators.ordering import dedup_keep_last, next_in_group
 
 DIMENSION = 384
@@ -38,12 +39,18 @@ def upsert_vectors(existing: DataFrame, updates: DataFrame, key: str = "vector_i
 
     Only the entries that are written to are ranked, so a small batch does not shuffle the collection.
     """
-    touched = lookup_by_ids(existing, updates, key).withColumn("_is_update", F.lit(False))
+    touched = with_ids(existing, updates, key).withColumn("_is_update", F.lit(False))
     contest = stack([touched, updates.withColumn("_is_update", F.lit(True))])
     winners = dedup_keep_last(contest, [key], [order, "_is_update"]).drop("_is_update")
     return stack([without_ids(existing, updates, key), winners])
 
 
+def differing_entries(entries: DataFrame, others: DataFrame) -> DataFrame:
+    """The entries that ``others`` lacks or holds with other values, found by comparing digests."""
+    content = fingerprint(F.struct(*entries.columns)).alias("_content")
+    return entries.select("*", content).join(others.select(content), "_content", "left_anti").drop("_content")
+
+
 def split_changes(changes: DataFrame, dim: int = DIMENSION) -> tuple[DataFrame, DataFrame]:
     """Split a log into the deletions and upserts that apply, and the ``seq``, id and ``fault`` of the rest."""
     upserts, refused = split_upserts(logged_upserts(changes), dim)

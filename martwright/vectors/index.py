@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from martwright.functions.hashing import fingerprint
 from martwright.functions.nested import let
 from martwright.operators.columns import conform_columns, stack
-from martwright.operators.joins import broadcast_if_small, join_per_key, lookup_by_ids, without_ids
+from martwright.operators.joins import broadcast_if_small, join_per_key, lookup_by_ids, with_ids
 from martwright.operators.ordering import top_k_per_group
 from martwright.session import written_out
 from martwright.vectors.kernels import as_matrix, unit_rows
@@ -90,13 +90,14 @@ def _direction(vector: str) -> Column:
     return let(_length(vector), lambda length: F.transform(vector, lambda x: F.zeroifnull(F.try_divide(x, length))))
 
 
-def _identified(collection: DataFrame) -> DataFrame:
+def identified(collection: DataFrame) -> DataFrame:
+    """Each id and vector with its ``entry``, which equal vectors share."""
     return collection.select(fingerprint(F.col("embedding")).alias("entry"), "vector_id", "embedding")
 
 
-def _at_roots(identified: DataFrame) -> DataFrame:
+def _at_roots(vectors: DataFrame) -> DataFrame:
     """Each distinct vector, as ``query``, in the ``node`` that is its tree's root."""
-    distinct = identified.select("entry", F.col("embedding").alias("query")).dropDuplicates(["entry"])
+    distinct = vectors.select("entry", F.col("embedding").alias("query")).dropDuplicates(["entry"])
     return written_out(distinct.withColumn("node", _length_band(F.col("query"))))
 
 
@@ -141,21 +142,17 @@ def _split_by_direction(members: DataFrame, how: Matching) -> DataFrame:
     return routed
 
 
-def build_index(collection: DataFrame, leaf_size: int = LEAF_SIZE, how: Matching = Matching()) -> VectorIndex:
-    """Index a collection, splitting until no leaf has more than ``leaf_size`` entries.
+def _grown(members: DataFrame, nodes: DataFrame, leaf_size: int, how: Matching) -> tuple[DataFrame, DataFrame]:
+    """The nodes and entries that result from splitting some nodes until no leaf has over ``leaf_size`` members.
 
-    All nodes of a level are split at once, and each level is written to the shared folder.
+    All nodes are split at once, and each generation is written to the shared folder.
     """
-    if leaf_size < 1:
-        raise ValueError(f"the leaf size must be positive, not {leaf_size}")
-    identified = _identified(collection)
-    members = _at_roots(identified)
     scatter = F.col("radius") * _visible_share(members)
-    nodes, levels, leaves = _described(members, "node").withColumn("is_stuck", F.lit(False)), [], []
+    nodes, generations, leaves = nodes.withColumn("is_stuck", F.lit(False)), [], []
     while True:
-        added = {"depth": F.lit(len(levels)), "is_leaf": F.col("size") <= leaf_size, "scatter": scatter}
-        levels.append(nodes := written_out(nodes.withColumns(added)))
-        crowded = nodes.where("NOT is_leaf").select("node", F.col("size").alias("parent_size"), "is_stuck")
+        nodes = written_out(nodes.withColumns({"is_leaf": F.col("size") <= leaf_size, "scatter": scatter}))
+        generations.append(nodes)
+        crowded = nodes.where("NOT is_leaf").selectExpr("node", "size AS parent_size", "depth + 1 AS depth", "is_stuck")
         if crowded.isEmpty():
             break
         crowded = broadcast_if_small(crowded)
@@ -164,10 +161,19 @@ def build_index(collection: DataFrame, leaf_size: int = LEAF_SIZE, how: Matching
         by_hash = F.xxhash64("parent", F.pmod(F.xxhash64("parent", "entry"), F.lit(_MAX_BRANCHES)))
         by_direction = _split_by_direction(moving.where("NOT is_stuck"), how)
         members = written_out(stack([by_direction, moving.where("is_stuck").withColumn("node", by_hash)]))
-        nodes = _described(members, "parent", "parent_size", "node").withColumnRenamed("parent", "group")
+        nodes = _described(members, "parent", "parent_size", "depth", "node").withColumnRenamed("parent", "group")
         nodes = nodes.withColumn("is_stuck", F.col("size") > _STUCK_SHARE * F.col("parent_size"))
     entries = stack([*leaves, members]).selectExpr("entry", "query AS embedding", "node AS group")
-    return VectorIndex(conform_columns(stack(levels), _NODES), entries, identified.drop("embedding"))
+    return conform_columns(stack(generations), _NODES), entries
+
+
+def build_index(collection: DataFrame, leaf_size: int = LEAF_SIZE, how: Matching = Matching()) -> VectorIndex:
+    """Index a collection, splitting until no leaf has more than ``leaf_size`` entries."""
+    if leaf_size < 1:
+        raise ValueError(f"the leaf size must be positive, not {leaf_size}")
+    members = _at_roots(identified(collection))
+    roots = _described(members, "node").withColumn("depth", F.lit(0))
+    return VectorIndex(*_grown(members, roots, leaf_size, how), identified(collection).drop("embedding"))
 
 
 def _from_every_root(index: VectorIndex, queries: DataFrame) -> DataFrame:
@@ -242,27 +248,32 @@ def related_entries(index: VectorIndex, probes: int = PROBES, how: Matching = Ma
     return ranked.select("vector_id", "hit_rank", "neighbor_id", "score")
 
 
-def updated_index(index: VectorIndex, removed: DataFrame, added: DataFrame, how: Matching = Matching()) -> VectorIndex:
-    """The index without the ids in ``removed`` and with the entries in ``added``, each in its nearest leaf.
-
-    Existing nodes keep their shape, so build the index anew once much of the collection has changed.
-    """
-    identified, roots = _identified(added), index.shape[1]
-    copies = without_ids(index.copies, removed, "vector_id").unionByName(identified.drop("embedding"))
-    new = _at_roots(without_ids(identified, index.entries, "entry"))
-    has_tree = F.col("node").isin(list(roots))
+def in_nearest_leaves(index: VectorIndex, vectors: DataFrame, how: Matching = Matching()) -> DataFrame:
+    """Identified vectors as entries of their nearest leaves. One of a length that has no tree starts one."""
+    new, has_tree = _at_roots(vectors), F.col("node").isin(list(index.shape[1]))
     in_trees = _from_every_root(index, new).where("root = node")
     placed = new.drop("node").join(_nearest_leaves(index, in_trees, "entry", 1, how), "entry")
-    placed = stack([placed, new.where(~has_tree).withColumnRenamed("node", "group")])
-    planted = _described(new.where(~has_tree), "node").withColumns({"depth": F.lit(0), "is_leaf": F.lit(True)})
-    entries = stack([lookup_by_ids(index.entries, copies, "entry"), placed.withColumnRenamed("query", "embedding")])
-    return VectorIndex(conform_columns(stack([index.nodes, planted]), _NODES), entries, copies)
+    planted = new.where(~has_tree).withColumnRenamed("node", "group")
+    return stack([placed, planted]).withColumnRenamed("query", "embedding")
+
+
+def regrown(
+    index: VectorIndex, entries: DataFrame, leaf_size: int = LEAF_SIZE, how: Matching = Matching()
+) -> tuple[DataFrame, DataFrame]:
+    """The nodes and entries of some leaves, given all that they now hold: each described anew, and split if full.
+
+    The nodes above them stay as they are, so build the index anew once most of the collection has changed.
+    """
+    members = written_out(entries.selectExpr("entry", "embedding AS query", "group AS node"))
+    places = lookup_by_ids(index.nodes.select("node", "depth", "group"), members, "node")
+    leaves = _described(members, "node").join(places, "node", "left").fillna({"depth": 0})
+    return _grown(members, leaves, leaf_size, how)
 
 
 def with_index_state(collection: DataFrame, index: VectorIndex) -> DataFrame:
     """Every id in a collection or its index; it is ``indexed`` if a leaf holds its current vector and no other."""
     in_leaves = index.entries.join(index.nodes.where("is_leaf").selectExpr("node AS group"), "group", "left_semi")
-    held = lookup_by_ids(index.copies, in_leaves, "entry").groupBy("vector_id")
+    held = with_ids(index.copies, in_leaves, "entry").groupBy("vector_id")
     only_entry = held.agg(F.when(F.count("*") == 1, F.max("entry")).alias("entry"))
     is_current = F.isnotnull("embedding") & F.col("entry").eqNullSafe(fingerprint(F.col("embedding")))
     return collection.join(only_entry, "vector_id", "full").withColumn("indexed", is_current).drop("entry")

@@ -1,7 +1,7 @@
 import pytest
 
 from martwright import cli
-from martwright.plans import catalog_marts_sql, sessions_sql, streams_sql
+from martwright.plans import catalog_marts_sql, search_sql, sessions_sql, streams_sql
 from martwright.sinks.exports import write_csv
 from martwright.sources.session_files import land_session_files
 from martwright.sources.tables import read_table
@@ -31,6 +31,7 @@ def test_a_job_that_holds_something_back_exits_with_one(spark, run, warehouse, a
     assert run("ingest-sessions", "--landing", tmp_path / "landing") == 1
     assert_matches_sql(warehouse.read("session_summary").drop("published_on"), awkward_dir, sessions_sql.SESSION_INGEST)
     assert [run("snapshot-sessions", "--day", day) for day in ("2025-05-10", "2025-05-14")] == [0, 1]
+    assert [run("repair-sessions"), run("snapshot-sessions", "--day", "2025-05-14")] == [0, 0]
 
 
 def test_articles_are_indexed_and_searched_in_separate_runs(spark, run, awkward_dir, tmp_path, capsys):
@@ -40,6 +41,24 @@ def test_articles_are_indexed_and_searched_in_separate_runs(spark, run, awkward_
     assert "ethics, in AI" in capsys.readouterr().out
 
 
+def test_upserted_articles_are_found_by_a_later_search(run, landing, capsys):
+    (landing / "articles.csv").write_text("seq,title,published_on\n1,Sourdough at home,2025-04-01\n")
+    assert run("index-articles", "--landing", landing, "--hashed") == 0
+    (landing / "more.csv").write_text("seq,title,published_on\n2,Mending a bicycle,2025-05-03\n")
+    assert run("upsert-articles", "--landing", landing, "--since", "2025-05-02") == 0
+    assert run("search-articles", "--text", "bicycle", "sourdough", "--k", 1) == 0
+    shown = capsys.readouterr().out
+    assert "Mending a bicycle" in shown and "Sourdough at home" in shown
+
+
+def test_vectors_are_upserted_indexed_changed_and_searched_in_separate_runs(run, warehouse, awkward_dir):
+    assert run("upsert-vectors", "--data", awkward_dir) == run("index-vectors", "--index", "postings") == 0
+    assert run("change-vectors", "--data", awkward_dir) == run("search-vectors", "--data", awkward_dir) == 0
+    assert_matches_sql(warehouse.read("posts").selectExpr("*", "true indexed"), awkward_dir, search_sql.VECTOR_DELETES)
+    answers = warehouse.read("posts_answers")
+    assert answers.count() == answers.join(warehouse.read("posts"), "vector_id").count() > 0
+
+
 def test_a_stream_stops_when_it_has_caught_up(spark, run, warehouse, awkward_dir, tmp_path):
     read_table(spark, awkward_dir, "session_timestamp").write.parquet(str(tmp_path / "arrivals"))
     assert run("stream-table", "--stream", "hourly-sessions", "--arrivals", tmp_path / "arrivals") == 0

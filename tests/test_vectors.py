@@ -46,8 +46,8 @@ def test_a_collection_replaces_by_id_and_refuses_what_does_not_fit(frame, wareho
     jobs.apply_upserts(warehouse, "c", frame(COLLECTION_SCHEMA, ("a", 1, [1, 0], "old"), ("b", 5, [0, 1], None)))
     bad = [("a", 6, [1], None), ("a", 7, [1, None], None), (None, 8, [1, 1], None)]
     upserts = frame(COLLECTION_SCHEMA, ("a", 2, [2, 0], None), ("b", 3, [9, 9], "stale"), *bad)
-    for _ in range(2):
-        assert jobs.apply_upserts(warehouse, "c", upserts) == {"c": 2, "c_refused": 3}
+    for report in (jobs.ChangeReport(1, 1, {"c": 2, "c_refused": 3}), jobs.ChangeReport(0, 0, {"c_refused": 3})):
+        assert jobs.apply_upserts(warehouse, "c", upserts) == report
         assert rows_of(warehouse.read("c")) == [("a", 2, [2, 0], None), ("b", 5, [0, 1], None)]
     faults = rows_of(warehouse.read("c_refused"), "seq", "fault")
     assert faults == [(6, "wrong_dimension"), (7, "bad_value"), (8, "no_id")]
