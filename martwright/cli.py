@@ -52,6 +52,7 @@ OPTIONS = {
     "sql": {"required": True, "help": "a query over the warehouse's tables and published views"},
     "model": {"choices": FORECASTERS, "default": "theta"},
     "periods": {"type": int, "default": 7},
+    "conformal": {"action": "store_true", "help": "calibrate the bounds on past errors instead of taking normal ones"},
     "text": {"required": True, "nargs": "+", "help": "what to search for"},
     "hashed": {"action": "store_true", "help": "match words by hashing them, instead of learning an encoder"},
     "since": {"required": True, "type": date.fromisoformat, "help": "the first day of publication to take in"},
@@ -142,9 +143,9 @@ def train_forecast(warehouse: Warehouse, model: str) -> None:
     prices.train_price_models(warehouse.read(prices.PRICES), warehouse, model)
 
 
-def publish_forecast(warehouse: Warehouse, periods: int) -> None:
+def publish_forecast(warehouse: Warehouse, periods: int, conformal: bool) -> None:
     """Predict from the stored models and publish the forecasts under the closes."""
-    prices.publish_price_forecast(warehouse.read(prices.PRICES), warehouse, periods)
+    prices.publish_price_forecast(warehouse.read(prices.PRICES), warehouse, periods, conformal=conformal)
 
 
 def index_articles(warehouse: Warehouse, landing: str, hashed: bool) -> None:

@@ -7,6 +7,7 @@ series or a date are ignored.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from statistics import NormalDist
 from typing import Literal
 
@@ -58,9 +59,11 @@ def series_points(df: DataFrame, series: str, ts: str, target: str, min_points:
     return points.where((F.col("length") >= min_points) & (F.col("most_copies") == 1)).drop("most_copies")
 
 
-def fit_points(points: DataFrame, series: str, forecaster: Forecaster, *extras: Column) -> DataFrame:
-    """One model per series: where the series ends, the forecaster's parameters, and any ``extras``."""
-    models = points.groupBy(series).agg(
+def fit_points(
+    points: DataFrame, series: str, forecaster: Forecaster, *extras: Column, per: Sequence[str] = ()
+) -> DataFrame:
+    """One model per series, and ``per`` any further keys: where it ends, its parameters, and any ``extras``."""
+    models = points.groupBy(series, *per).agg(
         F.count("*").alias("n_points"),
         F.max("day").alias("last_date"),
         F.max_by("value", "place").alias("last_value"),
@@ -96,10 +99,17 @@ def normal_quantile(interval: float) -> float:
     return NormalDist().inv_cdf((1 + interval) / 2)
 
 
-def with_bounds(models: DataFrame, forecaster: Forecaster, interval: float) -> DataFrame:
-    """Add ``forecast``, ``lower_bound`` and ``upper_bound`` to model rows that have a ``horizon``."""
-    expected = forecaster.forecast(F.col("horizon"))
-    margin = normal_quantile(interval) * forecaster.standard_error(F.col("horizon"))
+def with_bounds(
+    models: DataFrame, forecaster: Forecaster, interval: float, quantiles: Mapping[int, float] | None = None
+) -> DataFrame:
+    """Add ``forecast``, ``lower_bound`` and ``upper_bound`` to model rows that have a ``horizon``.
+
+    ``quantiles``, from ``conformal_quantiles``, take the place of the normal one at the horizons that they cover.
+    """
+    horizon = F.col("horizon")
+    measured = (F.when(horizon == step, quantile) for step, quantile in (quantiles or {}).items())
+    expected = forecaster.forecast(horizon)
+    margin = F.coalesce(*measured, F.lit(normal_quantile(interval))) * forecaster.standard_error(horizon)
     bounds = {"lower_bound": expected - margin, "upper_bound": expected + margin}
     return models.withColumns({"forecast": expected, **bounds})
 
@@ -116,6 +126,7 @@ def forecast_predict(
     periods: int = 7,
     interval: float = 0.95,
     weekdays_only: bool = False,
+    quantiles: Mapping[int, float] | None = None,
 ) -> DataFrame:
     """``periods`` forecasts per fitted series, dated the days (or weekdays) after its last point."""
     if periods < 1:
@@ -123,5 +134,5 @@ def forecast_predict(
     fitted = models.where(F.col("status") == FITTED)
     steps = fitted.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(periods))))
     label = (_weekdays_after if weekdays_only else F.date_add)(F.col("last_date"), F.col("horizon"))
-    bounded = with_bounds(steps, forecaster, interval)
+    bounded = with_bounds(steps, forecaster, interval, quantiles)
     return bounded.select(series, label.alias("forecast_date"), "forecast", "lower_bound", "upper_bound")

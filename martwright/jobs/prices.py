@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright import schemas
+from martwright.forecasting.conformal import conformal_quantiles, rolling_scores
 from martwright.forecasting.evaluation import error_metrics, forecast_evaluate, holdout_forecasts
 from martwright.forecasting.forecasters import FORECASTERS
 from martwright.forecasting.series import FITTED, daily_values, forecast_fit, forecast_predict
@@ -121,11 +122,22 @@ def train_price_models(prices: DataFrame, warehouse: Warehouse, model: str, name
 
 
 def publish_price_forecast(
-    prices: DataFrame, warehouse: Warehouse, periods: int = 7, interval: float = 0.95, name: str = MODELS
+    prices: DataFrame,
+    warehouse: Warehouse,
+    periods: int = 7,
+    interval: float = 0.95,
+    name: str = MODELS,
+    conformal: bool = False,
 ) -> DataFrame:
-    """Predict from the stored models, publish the forecasts alone and under the closes, and return the latter."""
-    forecaster = FORECASTERS[warehouse.schema(name)["status"].metadata["model"]]
-    forecast = forecast_predict(warehouse.read(name), "symbol", forecaster, periods, interval)
+    """Predict from the stored models, publish the forecasts alone and under the closes, and return the latter.
+
+    With ``conformal``, the bounds are calibrated on the errors that the forecaster would have made in the past.
+    """
+    forecaster, quantiles = FORECASTERS[warehouse.schema(name)["status"].metadata["model"]], None
+    if conformal:
+        scores = rolling_scores(prices, forecaster=forecaster, horizons=periods, **CLOSES)
+        quantiles = conformal_quantiles(scores, interval)
+    forecast = forecast_predict(warehouse.read(name), "symbol", forecaster, periods, interval, quantiles=quantiles)
     with warehouse.load("price-forecast") as load:
         tables = {"price_forecasts": forecast, "prices_with_forecast": actuals_with_forecast(prices, forecast)}
         return load.write_all(tables)["prices_with_forecast"]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright import schemas
+from martwright.forecasting.conformal import conformal_quantiles, rolling_scores
 from martwright.forecasting.evaluation import backtest_drift, forecast_evaluate, forecast_with_best
 from martwright.forecasting.forecasters import FORECASTERS, Drift, ExponentialSmoothing, Theta
 from martwright.forecasting.series import fit_points, forecast_fit, forecast_predict, series_points
@@ -188,8 +189,9 @@ def forecast_fit_theta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_predict_theta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A week of theta forecasts and bounds for every symbol."""
-    return forecast_predict(forecast_fit_theta(spark, data_dir), "symbol", Theta())
+    """A week of theta forecasts for every symbol, with bounds calibrated on the method's past errors."""
+    quantiles = conformal_quantiles(rolling_scores(_prices(spark, data_dir), forecaster=Theta(), **CLOSES))
+    return forecast_predict(forecast_fit_theta(spark, data_dir), "symbol", Theta(), quantiles=quantiles)
 
 
 def forecast_evaluate_theta(spark: SparkSession, data_dir: str) -> DataFrame:

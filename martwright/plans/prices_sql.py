@@ -171,9 +171,25 @@ def _stacked(prices: str, forecast: str) -> str:
 
 
 FORECAST_PREDICT_DRIFT = _week_ahead(_drift_models(_points()), _DRIFT)
-FORECAST_PREDICT_THETA = _week_ahead(_theta_models(_points()), _THETA)
 CLOSES_WITH_DRIFT_FORECAST = _stacked("stock_prices", FORECAST_PREDICT_DRIFT)
-PRICE_FORECAST = _stacked("stock_prices", FORECAST_PREDICT_THETA)
+PRICE_FORECAST = _stacked("stock_prices", _week_ahead(_theta_models(_points()), _THETA))
+
+FORECAST_PREDICT_THETA = f"""
+WITH pasts AS MATERIALIZED (
+    SELECT * REPLACE (weeks || ' ' || symbol AS symbol), (place - points + 7 * weeks)::INT AS h
+    FROM {_points()}, range(1, 13) ago(weeks) WHERE points - 7 * weeks >= 3),
+misses AS (
+    SELECT h, price, {_SMOOTHING_ERROR} AS claimed, {_THETA}
+    FROM {_theta_models("(FROM pasts WHERE h <= 0)")} JOIN pasts USING (symbol) WHERE h BETWEEN 1 AND 7),
+quantiles AS (
+    SELECT h, list_sort(list(abs(price - forecast) / claimed))[ceil(0.95 * (count(*) + 1))::INT] AS score
+    FROM misses WHERE claimed > 1e-9 GROUP BY h)
+SELECT symbol, forecast_date, forecast, forecast - margin AS lower_bound, forecast + margin AS upper_bound FROM (
+    SELECT symbol, last_date + h AS forecast_date, {_THETA},
+           if(score IS NULL, 1.959963985, exp(ceil(100 * ln(greatest(score, 1e-9))) / 100))
+               * {_SMOOTHING_ERROR} AS margin
+    FROM {_theta_models(_points())}, ({_WEEK} LEFT JOIN quantiles USING (h)))
+"""
 
 NIGHTLY_PRICES_AND_FORECAST = f"""
 WITH refreshed AS MATERIALIZED ({DAILY_PRICE_REFRESH})

@@ -21,7 +21,8 @@ def test_a_query_is_saved(spark, medium_dir, tmp_path):
 def test_prices_are_loaded_and_forecast_in_separate_runs(spark, run, medium_dir):
     assert run("refresh-prices", "--data", medium_dir, "--day", "2025-05-09") == 0
     assert run("train-forecast") == 0
-    assert run("publish-forecast", "--periods", 3, "--database", "finance") == 0
+    assert run("publish-forecast") == 0
+    assert run("publish-forecast", "--periods", 3, "--conformal", "--database", "finance") == 0
     fitted = spark.table("finance.price_models").where("status = 'fitted'").count()
     assert spark.table("finance.price_forecasts").count() == 3 * fitted > 0
 
