@@ -31,8 +31,8 @@ def session_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_hourly_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count distinct sessions per hour of their own time, setting very late rows aside."""
-    warehouse = _caught_up(sessions.count_sessions_hourly, read_table(spark, data_dir, "session_timestamp"), "load_date")
-    return warehouse.read(sessions.HOURLY_COUNTS)
+    timestamps = read_table(spark, data_dir, "session_timestamp")
+    return _caught_up(sessions.count_sessions_hourly, timestamps, "load_date").read(sessions.HOURLY_COUNTS)
 
 
 def session_snapshot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,8 @@ def price_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def track_popularity_changes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit an event whenever a track's popularity differs from its last known value."""
-    warehouse = _caught_up(tracks.watch_popularity, read_table(spark, data_dir, "tracks"), "ingestion_date")
+    warehouse = Warehouse.scratch(spark)
+    tracks.backfill_popularity_changes(read_table(spark, data_dir, "tracks"), warehouse)
     return tracks.popularity_changes(warehouse)
 
 

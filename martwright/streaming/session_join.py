@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 
@@ -17,21 +16,13 @@ from martwright.sinks.tables import create_empty_like
 from martwright.sinks.warehouse import Warehouse
 from martwright.streaming.backfill import backfill
 from martwright.streaming.runner import appending_to, run_stream
-from martwright.streaming.state import ONE_DAY, event_time, state_partitions_for, state_settings
+from martwright.streaming.state import ONE_DAY, event_time, first_choice, state_partitions_for, state_settings
 
 JOINED = "session_summary_live"
 
 _HOT_SESSION_SHARES = 64
 
 
-def _first_choice(warehouse: Warehouse, hot_sessions: Sequence[Collection[str]]) -> list[list[str]]:
-    name = f"{JOINED}_hot_sessions"
-    if not warehouse.exists(name):
-        with warehouse.load(name) as load:
-            warehouse.files.write(f"{load.folder(name)}/ids.json", json.dumps([sorted(ids) for ids in hot_sessions]))
-    return json.loads(warehouse.files.read(f"{warehouse.folder(name)}/ids.json"))
-
-
 def _shares(hot_sessions: Collection[str]) -> Column:
     return F.when(F.col("session_id").isin(list(hot_sessions)), _HOT_SESSION_SHARES).otherwise(1)
 
@@ -61,7 +52,8 @@ def join_sessions(
     two streams, the sessions whose rows are spread over many tasks. Like ``state_partitions`` it shapes
     the stored state, so only the first start's value counts.
     """
-    shares = dict(zip(("left", "right"), map(_shares, _first_choice(warehouse, hot_sessions))))
+    salted = first_choice(warehouse, f"{JOINED}_hot_sessions", [sorted(ids) for ids in hot_sessions])
+    shares = dict(zip(("left", "right"), map(_shares, salted)))
     left, right = _join_side(channels, "left", "right", shares), _join_side(timestamps, "right", "left", shares)
     reach = F.expr(f"INTERVAL {wait_days + 1} SECONDS")
     matching = [

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.session import SHUFFLE_PARTITIONS
+from martwright.sinks.warehouse import Warehouse
+
+T = TypeVar("T")
 
 # As a watermark's delay: it lets the rows of one load come in several batches without counting as late.
 ONE_DAY = "1 second"
@@ -38,6 +43,14 @@ def state_partitions_for(table: DataFrame) -> int:
     return max(min(table.sparkSession.sparkContext.defaultParallelism, rows // _FEW_ROWS + 1), rows // _MANY_ROWS)
 
 
+def first_choice(warehouse: Warehouse, name: str, value: T) -> T:
+    """The value that a job's first start gave an argument on which the shape of its stored state depends."""
+    if not warehouse.exists(name):
+        with warehouse.load(name) as load:
+            warehouse.files.write(f"{load.folder(name)}/choice.json", json.dumps(value))
+    return json.loads(warehouse.files.read(f"{warehouse.folder(name)}/choice.json"))
+
+
 def event_time(day: Column | str, days_later: int = 0) -> Column:
     """A date as a time for watermarks. A day counts as a second, and all lie after Spark's first watermark."""
     return F.timestamp_seconds(F.unix_date(day).cast("bigint") + days_later + 2**32)

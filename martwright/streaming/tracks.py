@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -12,12 +13,15 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from martwright.sinks.change_log import ChangeLog
 from martwright.sinks.warehouse import Load, Warehouse
+from martwright.streaming.backfill import backfill
 from martwright.streaming.runner import run_stream
-from martwright.streaming.state import greatest_in_task, state_settings
+from martwright.streaming.state import first_choice, greatest_in_task, state_partitions_for, state_settings
 
 _EVENT = "track_id string, changed_on date, old_popularity bigint, new_popularity bigint"
 # A track's last load, as days since the epoch, its value before that load and its value in it.
-_READING = "day int, old_popularity bigint, new_popularity bigint"
+_READING = "track_id string, day int, old_popularity bigint, new_popularity bigint"
+# Visiting a key of the state costs about as much as following several hundred readings.
+_TRACKS_PER_GROUP = 32
 
 
 def _events(warehouse: Warehouse) -> ChangeLog:
@@ -29,41 +33,58 @@ def popularity_changes(warehouse: Warehouse) -> DataFrame:
     return _events(warehouse).read().where("old_popularity <> new_popularity")
 
 
-def _follow_track(key: tuple[str], arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Move a track's last reading through a batch. An event with two equal values withdraws an earlier one."""
+def _follow_tracks(_: tuple, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Move the last readings of a few tracks through a batch. An event with equal values withdraws an earlier one."""
     loads = {}
     for rows in arrived:
-        for day, value in zip(rows["day"].tolist(), rows["value"].tolist()):
-            loads[day] = max(value, loads.get(day, value))
-    (last_day, old, new), events = state.getOption or (None, None, None), []
-    for day, value in sorted(loads.items()):
-        if last_day is None or day > last_day:
-            last_day, old, new, is_news = day, new, value, value != new
-        elif is_news := day == last_day and value > new:
-            new = value
-        if is_news and old is not None:
-            events.append((*key, day, old, new))
-    state.update((last_day, old, new))
+        for track, day, value in zip(*(rows[name].tolist() for name in ("track_id", "day", "value"))):
+            loads[track, day] = max(value, loads.get((track, day), value))
+    readings, events = {reading[0]: tuple(reading) for reading in (state.get[0] if state.exists else [])}, []
+    for (track, day), value in sorted(loads.items()):
+        _, last_day, old, last_value = readings.get(track, (track, day - 1, None, None))
+        if day > last_day or (day == last_day and value > last_value):
+            before = last_value if day > last_day else old
+            readings[track] = track, day, before, value
+            if before is not None and value != last_value:
+                events.append(readings[track])
+    state.update((list(readings.values()),))
     if events:
         yield pd.DataFrame(events, columns=["track_id", "day", "old_popularity", "new_popularity"])
 
 
 def watch_popularity(
-    tracks: DataFrame, warehouse: Warehouse, state_partitions: int | None = None, every: str | None = None
+    tracks: DataFrame,
+    warehouse: Warehouse,
+    state_partitions: int | None = None,
+    groups: int | None = None,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Publish an event whenever a track's popularity differs from its value in the last load that had it.
 
     A track's value in a load is its greatest there. The rest of a load can come in a later batch and
     raise that value; the load's event is then revised, or withdrawn if nothing has changed after all.
     The state is three numbers per track, so rows of a load before the track's last one are ignored.
+
+    Each track is a key of the state. Where batches hold most tracks, it is much faster to hash them into a number
+    of ``groups`` that share a key. Like ``state_partitions``, only the first start's value counts.
     """
     events, known = _events(warehouse), tracks.dropna(subset=["track_id", "track_popularity", "ingestion_date"])
     sent = known.selectExpr("track_id", "unix_date(ingestion_date) AS day", "track_popularity AS value")
-    by_track = greatest_in_task(sent, "value").groupBy("track_id")
-    schema = f"track_id string, {_READING}"
-    news = by_track.applyInPandasWithState(_follow_track, schema, _READING, "append", GroupStateTimeout.NoTimeout)
+    groups = first_choice(warehouse, f"{events.name}_groups", groups)
+    key = F.pmod(F.xxhash64("track_id"), F.lit(groups)) if groups else F.col("track_id")
+    keyed, state = greatest_in_task(sent, "value").withColumn("key", key), f"readings array<struct<{_READING}>>"
+    news = keyed.groupBy("key").applyInPandasWithState(
+        _follow_tracks, _READING, state, "append", GroupStateTimeout.NoTimeout
+    )
 
     def apply(batch: DataFrame, load: Load) -> None:
         events.append(load, batch.withColumn("changed_on", F.date_from_unix_date("day")))
 
     return run_stream(news, warehouse, events.name, apply, every, state_settings(warehouse.spark, state_partitions))
+
+
+def backfill_popularity_changes(tracks: DataFrame, warehouse: Warehouse, rows_per_batch: int | None = None) -> None:
+    """Start the job on the stored loads, which also tell it how much state to expect."""
+    groups = tracks.agg(F.approx_count_distinct("track_id")).first()[0] // _TRACKS_PER_GROUP + 1
+    job = partial(watch_popularity, warehouse=warehouse, state_partitions=state_partitions_for(tracks), groups=groups)
+    backfill(job, [tracks], "ingestion_date", rows_per_batch)

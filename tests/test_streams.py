@@ -118,8 +118,10 @@ def test_price_bars(spark, arriving, warehouse, awkward_dir, run_with_stops):
     assert_matches_sql(warehouse.read(prices.ACCEPTED_BARS), awkward_dir, streams_sql.PRICE_FEED_STREAM)
 
 
-def test_popularity_changes(arriving, warehouse, awkward_dir, run_with_stops):
-    run_with_stops(partial(tracks.watch_popularity, arriving("tracks", "ingestion_date", 7), warehouse))
+@pytest.mark.parametrize("groups_at_each_start", [[None] * 3, [3, 5, None]], ids=["per track", "grouped"])
+def test_popularity_changes(arriving, warehouse, awkward_dir, run_with_stops, groups_at_each_start):
+    stream, groups = arriving("tracks", "ingestion_date", 7), iter(groups_at_each_start)
+    run_with_stops(lambda: tracks.watch_popularity(stream, warehouse, state_partitions=2, groups=next(groups)))
     assert_matches_sql(tracks.popularity_changes(warehouse), awkward_dir, streams_sql.TRACK_POPULARITY_CHANGES_STREAM)
 
 
@@ -159,22 +161,22 @@ UPSERTS = ["id * 9 + day(day) AS seq", "'upsert' op", "string(id) vector_id", "a
 
 
 @pytest.mark.parametrize(
-    "job, columns",
+    "job, columns, keys",
     [
-        (sessions.track_session_times, SESSION_TIMES),
-        (sessions.count_sessions_hourly, SESSION_TIMES),
-        (tracks.watch_popularity, POPULARITY),
-        (partial(vectors.serve_queries, dim=1), UPSERTS),
+        (sessions.track_session_times, SESSION_TIMES, 5_000),
+        (sessions.count_sessions_hourly, SESSION_TIMES, 5_000),
+        (tracks.watch_popularity, POPULARITY, 1_100),
+        (partial(vectors.serve_queries, dim=1), UPSERTS, 5_000),
     ],
     ids=["session times", "hourly counts", "popularity", "vectors"],
 )
-def test_a_batch_costs_the_same_when_the_state_is_twenty_times_larger(spark, warehouse, tmp_path, job, columns):
-    def batch(day: int, keys: int) -> tuple[int, int]:
-        rows = spark.range(0, keys, 1, 2).selectExpr("id", f"DATE '2025-05-0{day}' AS day").selectExpr(*columns)
+def test_a_batch_costs_the_same_when_the_state_is_twenty_times_larger(spark, warehouse, tmp_path, job, columns, keys):
+    def batch(day: int, size: int) -> tuple[int, int]:
+        rows = spark.range(0, size, 1, 2).selectExpr("id", f"DATE '2025-05-0{day}' AS day").selectExpr(*columns)
         rows.write.parquet(str(tmp_path / "arrivals"), "append")
         with measured(spark) as cost:
             job(read_arrivals(spark, str(tmp_path / "arrivals"), rows.schema), warehouse)
         return sum(cost.reads), cost.rows_shuffled
 
-    _, small, _, _, large = map(batch, range(1, 6), (5_000, 5_000, 100_000, 1, 5_000))
+    _, small, _, _, large = map(batch, range(1, 6), (keys, keys, 20 * keys, 1, keys))
     assert large == pytest.approx(small, rel=0.02)
