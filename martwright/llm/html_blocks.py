@@ -1,78 +1,100 @@
-"""A page as a flat list of text blocks, each with the shallow features that tell content from boilerplate."""
+"""A page as a flat list of text blocks, each with the shallow features that tell content from boilerplate.
+
+Nothing here decides what is content. Names in the markup mislead as often as they help (``sidebar-right`` may
+be the sidebar, or the frame around the whole page), so they only become numbers for a classifier to weigh.
+"""
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
+from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
 import pyarrow as pa
 
-FEATURES = (
-    "words",
-    "link_density",
-    "previous_words",
-    "previous_link_density",
-    "next_words",
-    "next_link_density",
-    "container_share",
-    "markup",
-)
+TEXT_FEATURES = ("words", "link_density", "previous_words", "previous_link_density", "next_words", "next_link_density")
+PLACE_FEATURES = ("salience", "levels_from_lead", "blocks_after_lead", "marks_from_lead")
+MARKUP_FEATURES = ("heading", "mark", "trust", "chrome_apart", "header_apart", "doubtful_apart", "articles_apart")
+FEATURES = TEXT_FEATURES + PLACE_FEATURES + MARKUP_FEATURES
 BLOCKS_TYPE = f"array<struct<text: string, {', '.join(f'{name}: double' for name in FEATURES)}>>"
 
-HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
-CONTAINERS = set("article aside body dialog div footer form header html main menu nav section".split())
+HEADINGS = {"h1": 2, "h2": 1, "h3": 1, "h4": 1, "h5": 1, "h6": 1}
+CONTAINERS = set("article aside body dialog div footer form header html main menu nav td".split())
 # Elements that end the previous one of their name, should its end tag be missing.
 SELF_ENDING = set("dd dt li p td th tr".split())
-OTHER_BLOCKS = set("address blockquote caption details dl fieldset figcaption figure ol pre summary table ul".split())
+OTHER_BLOCKS = set("""address blockquote caption details dl fieldset figcaption figure ol pre section summary table
+    ul""".split())
 # Elements whose content is no text for the reader.
 UNREAD = set("audio button canvas iframe noscript object script select style svg template textarea title video".split())
-CHROME_TAGS = set("aside dialog footer form header menu nav".split())
-# Words by which class, id and role attributes name the parts of a page.
-CHROME_WORDS = set("""ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe toolbar""".split())
-CONTENT_WORDS = set("article content entry main post story".split())
-
-# What the markup says about a place: three kinds of boilerplate, then ever stronger claims to be content.
-CHROME, FORM, ARTICLE_HEADER, UNMARKED, MAIN, ARTICLE = range(6)
-
-_ELEMENTS = HEADINGS | CONTAINERS | SELF_ENDING | OTHER_BLOCKS | UNREAD
-_STATE_CLASS = re.compile(r"(?<!\S)(?:has|no|with|tag|category)-\S+")
+# Words by which tags and class, id and role attributes name the parts of a page.
+CHROME_WORDS = set("""ad ads advert advertisement aside banner breadcrumb breadcrumbs byline comment comments
+    complementary consent contentinfo cookie cookies dialog footer form masthead menu modal nav navbar navigation
+    newsletter notice pagination popup promo replies reply sidebar sponsor sponsored subscribe toolbar""".split())
+# These name boilerplate as well as the sections of an article.
+DOUBTFUL_WORDS = set("alert discussion related responses share social widget".split())
+# How strongly a name claims that its element holds the main text.
+CONTENT_MARKS = {"content": 1, "main": 1, "article": 2, "entry": 2, "post": 2, "story": 2}
+
+_ELEMENTS = set(HEADINGS) | CONTAINERS | SELF_ENDING | OTHER_BLOCKS | UNREAD
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
-_LEAST_MARKED_SHARE = 0.25
+# Python refuses to read very long numbers. Any of more than eight digits lies beyond Unicode all the same.
+_LONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*", re.ASCII)
+
+# How a group's salience is weighed: by its mark, after a title, and under a name for boilerplate that is
+# or is not vouched for.
+_MARK_WEIGHTS, _TITLE_WEIGHT, _VOUCHED_WEIGHT, _CHROME_WEIGHT = (1, 3, 3.5), 2, 0.5, 0.02
+_ARTICLE_WORDS = 100
 
 
-class _Element(NamedTuple):
-    tag: str
-    region: int
-    container: int
-    is_read: bool
+@dataclass(eq=False, slots=True)
+class _Element:
+    """``hints`` counts the chrome, header, doubtful and article elements from the root down to this one.
+
+    ``mark`` is the greatest of the ``CONTENT_MARKS`` on the same way, and ``is_marked`` says that it has one itself.
+    """
+
+    tag: str = ""
+    parent: _Element | None = None
+    depth: int = 0
+    hints: tuple[int, ...] = (0, 0, 0, 0)
+    is_marked: bool = False
+    mark: int = 0
+    is_read: bool = True
+    is_vouched: bool = False
+    blocks: int = 0
+    words: int = 0
+    trust: float = 1.0
+
+    @property
+    def kind(self) -> tuple[int, ...]:
+        """All that the markup says about this place, but for the doubtful names."""
+        chrome, headers, _, articles = self.hints
+        return chrome, headers, articles, self.mark
 
 
 class _Block(NamedTuple):
     text: str
     words: int
     link_density: float
-    region: int
-    container: int
+    element: _Element | None
 
 
-def _region(tag: str, attributes: dict[str, str | None], outer: int) -> int:
-    if tag == "main" or attributes.get("role") == "main":
-        return max(outer, MAIN)
-    if outer == ARTICLE_HEADER and tag in HEADINGS or outer == FORM and tag == "article":
-        return ARTICLE
-    if outer < UNMARKED or tag in ("html", "body"):
-        return outer
-    names = _STATE_CLASS.sub("", " ".join(attributes.get(name) or "" for name in ("class", "id", "role")))
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
-    if chrome := (words & CHROME_WORDS) | ({tag} & CHROME_TAGS):
-        return ARTICLE_HEADER if chrome == {"header"} and outer == ARTICLE else FORM if chrome == {"form"} else CHROME
-    return max(outer, ARTICLE if tag == "article" else MAIN if words & CONTENT_WORDS else UNMARKED)
+def _opened(tag: str, attributes: dict[str, str | None], parent: _Element) -> _Element:
+    labels = "" if tag in ("html", "body") else " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
+    names = [{tag}, *({word.lower() for word in _NAME_WORD.findall(label)} for label in labels.split())]
+    words = set().union(*names)
+    claims = (word for name in names if name.isdisjoint(CHROME_WORDS) and "header" not in name for word in name)
+    mark = max((CONTENT_MARKS.get(word, 0) for word in claims), default=0)
+    is_article = tag == "article" or mark == 2 > parent.mark
+    own = not words.isdisjoint(CHROME_WORDS), "header" in words, not words.isdisjoint(DOUBTFUL_WORDS), is_article
+    hints = tuple(map(sum, zip(parent.hints, own))) if any(own) else parent.hints
+    is_hidden = tag in UNREAD or "hidden" in attributes or _INVISIBLE.search(attributes.get("style") or "")
+    is_read = parent.is_read and not is_hidden
+    return _Element(tag, parent, parent.depth + 1, hints, mark > 0, max(parent.mark, mark), is_read)
 
 
 class _BlockReader(HTMLParser):
@@ -81,9 +103,10 @@ class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[_Block] = []
-        self.open = [_Element("", UNMARKED, 0, True)]
+        self.elements = [_Element()]
+        self.open = self.elements[:]
         self.open_tags = Counter()
-        self.containers = self.link_depth = self.linked_words = 0
+        self.link_depth = self.linked_words = 0
         self.parts: list[str] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -98,12 +121,8 @@ class _BlockReader(HTMLParser):
                 self.end_block()
                 if self.open[-1].tag == "p" or self.open[-1].tag == tag and tag in SELF_ENDING:
                     self.handle_endtag(self.open[-1].tag)
-            outer, attributes = self.open[-1], dict(attrs)
-            self.containers += tag in CONTAINERS
-            container = self.containers if tag in CONTAINERS else outer.container
-            is_hidden = tag in UNREAD or "hidden" in attributes or _INVISIBLE.search(attributes.get("style") or "")
-            region = _region(tag, attributes, outer.region)
-            self.open.append(_Element(tag, region, container, outer.is_read and not is_hidden))
+            self.elements.append(_opened(tag, dict(attrs), self.open[-1]))
+            self.open.append(self.elements[-1])
             self.open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -131,37 +150,89 @@ class _BlockReader(HTMLParser):
 
     def end_block(self) -> None:
         if words := "".join(self.parts).split():
-            density = min(self.linked_words / len(words), 1.0)
-            self.blocks.append(_Block(" ".join(words), len(words), density, self.place.region, self.place.container))
+            self.blocks.append(_Block(" ".join(words), len(words), min(self.linked_words / len(words), 1), self.place))
+            self.place.blocks += 1
+            self.place.words += max(len(words) - self.linked_words, 0)
         self.parts, self.linked_words = [], 0
 
 
+def _summarise_elements(elements: list[_Element]) -> None:
+    """Count what each element holds, and lower the trust in whatever lies under a name for boilerplate.
+
+    A title or a mark inside vouches for such an element. On a page without marks, so does its size.
+    """
+    for element in reversed(elements[1:]):
+        element.is_vouched |= element.blocks > 0 and (element.tag == "h1" or element.is_marked)
+        element.parent.is_vouched |= element.is_vouched
+        element.parent.blocks += element.blocks
+        element.parent.words += element.words
+    has_marks = any(element.is_marked and element.blocks for element in elements)
+    for element in elements[1:]:
+        vouched = element.is_vouched or (0 if has_marks else min(element.words / _ARTICLE_WORDS, 1) ** 4)
+        weight = max(_VOUCHED_WEIGHT * vouched, _CHROME_WEIGHT)
+        element.trust = element.parent.trust * (weight if element.hints[:2] != element.parent.hints[:2] else 1)
+
+
+def _groups(reader: _BlockReader) -> list[_Element]:
+    """Each block's nearest element that is named as something new or, outside marked content, is a container.
+
+    A container of just one block only stands in for a paragraph.
+    """
+
+    def is_named(element: _Element) -> bool:
+        return not element.parent or element.kind != element.parent.kind
+
+    nearest = {}
+    for element in reader.elements:
+        starts_group = is_named(element) or element.tag in CONTAINERS and not element.mark
+        nearest[element] = element if starts_group else nearest[element.parent]
+    own = (block.element for block in reader.blocks)
+    return [nearest[element if element.blocks > 1 or is_named(element) else element.parent] for element in own]
+
+
+def _saliences(blocks: list[_Block], groups: list[_Element]) -> dict[_Element, float]:
+    words, titled = Counter(), set()
+    for at, (block, group) in enumerate(zip(blocks, groups)):
+        words[group] += block.words * (1 - block.link_density)
+        if block.element.tag == "h1":
+            titled.update(groups[at : at + 3])
+    weights = {group: _MARK_WEIGHTS[group.mark] * group.trust * _TITLE_WEIGHT ** (group in titled) for group in words}
+    return {group: math.sqrt(words[group]) * weights[group] for group in words}
+
+
 def page_blocks(html: str) -> list[tuple]:
-    """Each block's text and ``FEATURES``, in page order.
+    """Each block's text and ``FEATURES``, in page order. A missing neighbour has no words.
 
-    A missing neighbour has no words. ``container_share`` compares the unlinked words of the block's container
-    with those of the wordiest container. ``markup`` is 1 in the part that the page marks as its content, -1
-    outside it or in a part marked as boilerplate, and 0 where the page does not say.
+    Blocks in one container form a group, whose ``salience`` grows with its unlinked words and with what the
+    markup says for it. The most salient group is the page's lead, and has 1. The ``_apart`` features count the
+    elements of some name that enclose a block but not the lead, so a frame around both counts for neither.
     """
     reader = _BlockReader()
-    reader.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
+    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     reader.close()
     reader.end_block()
-    by_container, by_region = Counter(), Counter()
-    for block in reader.blocks:
-        if block.region >= UNMARKED:
-            by_container[block.container] += block.words * (1 - block.link_density)
-            by_region[block.region] += block.words * (1 - block.link_density)
-    wordiest, least = max([1, *by_container.values()]), _LEAST_MARKED_SHARE * by_region.total()
-    content = max((region for region, words in by_region.items() if words >= least), default=UNMARKED)
-
-    def described(before: _Block, block: _Block, after: _Block) -> tuple:
-        markup = -1 if block.region < content else int(content > UNMARKED)
+    if not (blocks := reader.blocks):
+        return []
+    _summarise_elements(reader.elements)
+    groups = _groups(reader)
+    saliences = _saliences(blocks, groups)
+    lead = above = max(saliences, key=saliences.get)
+    shared, lead_starts = {}, groups.index(lead)
+    while above is not None:
+        shared[above], above = above, above.parent
+    for element in reader.elements[1:]:
+        shared.setdefault(element, shared[element.parent])
+
+    def described(at: int, before: _Block, block: _Block, after: _Block) -> tuple:
+        own, common = block.element, shared[block.element]
         shallow = (value for one in (block, before, after) for value in (one.words, one.link_density))
-        return block.text, *shallow, by_container[block.container] / wordiest, markup
+        salience = saliences[groups[at]] / (saliences[lead] or 1)
+        place = salience, lead.depth - common.depth, at - lead_starts, lead.mark - common.mark
+        apart = (mine - ours for mine, ours in zip(own.hints, common.hints))
+        return block.text, *shallow, *place, HEADINGS.get(own.tag, 0), own.mark, own.trust, *apart
 
-    nothing = _Block("", 0, 0.0, CHROME, 0)
-    return list(map(described, [nothing, *reader.blocks], reader.blocks, [*reader.blocks[1:], nothing]))
+    nothing = _Block("", 0, 0.0, None)
+    return list(map(described, range(len(blocks)), [nothing, *blocks], blocks, [*blocks[1:], nothing]))
 
 
 def text_blocks(pages: pa.Array) -> pa.Array:

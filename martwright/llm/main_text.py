@@ -8,8 +8,7 @@ therefore never taken apart into rows or shuffled.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.ml.classification import DecisionTreeClassifier
@@ -20,10 +19,16 @@ from pyspark.sql import functions as F
 from martwright.llm.batches import by_slices
 from martwright.llm.columns import bounded_sample, whole_text
 from martwright.llm.html_blocks import BLOCKS_TYPE, FEATURES, text_blocks
-from martwright.session import cached, run_together
+from martwright.session import cached
 
 SEPARATOR = "\n\n"
 
+# Spark ML looks for thresholds in a sample of the square of this many blocks. While that is all of them, the
+# tree does not depend on how they are partitioned.
+_BINS = 200
+# A split that sets apart only a few odd blocks has learned the sample, not the web.
+_PRUNING = {"minInstancesPerNode": 10, "minInfoGain": 0.002}
+
 
 class Split(NamedTuple):
     """A node of a decision tree; a leaf is just its answer, whether a block is content."""
@@ -38,21 +43,13 @@ def _blocks(html: Column | str) -> Column:
     return by_slices(text_blocks, BLOCKS_TYPE)(whole_text(html))
 
 
-def _read_tree(lines: Iterator[str]) -> Split | bool:
+def _read_tree(lines: Iterator[str], features: Sequence[str]) -> Split | bool:
     """The tree that Spark ML describes, which is the only public way to its nodes."""
     line = next(lines)
     if not (test := re.search(r"If \(feature (\d+) <= (\S+)\)", line)):
         return line.endswith("Predict: 1.0")
-    at_most, _, above = _read_tree(lines), next(lines), _read_tree(lines)
-    return Split(FEATURES[int(test[1])], float(test[2]), at_most, above)
-
-
-def _fit(examples: DataFrame, max_depth: int) -> Split | bool:
-    """Without examples there is no reason to drop anything."""
-    if examples.isEmpty():
-        return True
-    model = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=3, seed=0).fit(examples)
-    return _read_tree(iter(model.toDebugString.splitlines()[1:]))
+    at_most, _, above = _read_tree(lines, features), next(lines), _read_tree(lines, features)
+    return Split(features[int(test[1])], float(test[2]), at_most, above)
 
 
 def _is_content(block: Column, tree: Split | bool) -> Column:
@@ -62,22 +59,25 @@ def _is_content(block: Column, tree: Split | bool) -> Column:
     return F.when(block[tree.feature] <= tree.threshold, at_most).otherwise(above)
 
 
-def train_block_tree(labelled: DataFrame, max_labelled: int = 1000, max_depth: int = 7) -> Split:
-    """Fit the tree on at most ``max_labelled`` distinct pages, given as ``html`` and their true ``main_text``.
+def train_block_tree(
+    labelled: DataFrame, max_labelled: int = 1000, max_depth: int = 12, features: Sequence[str] = FEATURES
+) -> Split | bool:
+    """Fit one tree to all blocks of at most ``max_labelled`` distinct pages, given as ``html`` and ``main_text``.
 
-    The tree always asks about ``markup`` first. What a page itself marks as boilerplate is never content, and
-    the branches for marked content and for pages that mark nothing are learned apart.
+    Rows with a null are ignored. Without any block to learn from, the tree keeps everything.
     """
     pages = bounded_sample(labelled.select("html", "main_text").dropna(), max_labelled)
     blocks = pages.select(F.split("main_text", SEPARATOR).alias("content"), F.inline(_blocks("html")))
     label = F.array_contains("content", F.col("text")).cast("double").alias("label")
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    with cached(assembler.transform(blocks.select(*FEATURES, label))) as examples:
-        branches = [partial(_fit, examples.where(F.col("markup") == value), max_depth) for value in (0, 1)]
-        return Split("markup", -1.0, False, Split("markup", 0.0, *run_together(labelled.sparkSession, branches)))
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    with cached(assembler.transform(blocks.select(*features, label))) as examples:
+        if examples.isEmpty():
+            return True
+        model = DecisionTreeClassifier(maxDepth=max_depth, maxBins=_BINS, seed=0, **_PRUNING).fit(examples)
+    return _read_tree(iter(model.toDebugString.splitlines()[1:]), features)
 
 
-def extract_main_text(pages: DataFrame, tree: Split, html: str = "html", text: str = "text") -> DataFrame:
+def extract_main_text(pages: DataFrame, tree: Split | bool, html: str = "html", text: str = "text") -> DataFrame:
     """Add ``text``: the blocks of the whole page that the tree takes for content, in order, an empty line apart.
 
     Character references are decoded, and white space within a block, line breaks included, becomes one

@@ -17,13 +17,18 @@ from martwright.llm.columns import bounded_sample
 
 # What sites that a training corpus is better without call themselves, by subject.
 UNWANTED_TOPICS = (
-    "bet bets betting bingo bonus casino casinos gambling jackpot lottery poker roulette slots spins win".split(),
-    "adult cams erotic escort escorts fetish hookup nude porn sex sexy xxx".split(),
-    "cheap cialis meds pharma pills replica steroids viagra".split(),
-    "ads adserver affiliate banners click clicks popup track tracker tracking".split(),
-    "backlinks cash giveaway loans payday prize scam spam".split(),
-    "crack keygen malware phishing torrent warez".split(),
+    "bet bets betting bingo blackjack bookie casino casinos gamble gambling jackpot poker roulette wager".split(),
+    "cams erotic escorts fetish hookup nude nudes porn sexy stripper xxx".split(),
+    "cialis counterfeit knockoff meds pills steroids viagra xanax".split(),
+    "adserver backlinks clickbait payday popup spam sweepstakes".split(),
+    "botnet keygen pirated torrents warez".split(),
 )
+# Words that such sites favour, but that honest ones have in their names too.
+AMBIGUOUS_WORDS = """
+    ads adult affiliate banners bonus buy cash cheap click crack credit dating deals discount download easy escort
+    fast girls giveaway hack hot instant loans lottery lucky malware money odds offers pharma phishing prize replica
+    rich scam sex slots spins torrent track tracker tracking win
+""".split()
 ORDINARY_TOPICS = (
     "academy archive college course education history library museum research school science university".split(),
     "article daily herald local magazine news opinion politics press report story times weather".split(),
@@ -59,18 +64,6 @@ KEY_ALPHABETS = (
     string.ascii_letters + string.digits + "-_",
 )
 
-# The parts of a page, each with its element and its class in pages that name them.
-PAGE_PARTS = {
-    "header": ("header", "masthead"),
-    "menu": ("nav", "menu"),
-    "notice": ("dialog", "cookie-notice"),
-    "advert": ("aside", "ad"),
-    "article": ("article", "post"),
-    "comments": ("aside", "comments"),
-    "sidebar": ("aside", "sidebar"),
-    "footer": ("footer", "footer"),
-}
-
 
 def _table(spark: SparkSession, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(rows))
@@ -79,7 +72,11 @@ def _table(spark: SparkSession, rows: list[dict]) -> DataFrame:
 def _url(random: Random) -> dict:
     blocked = random.random() < 0.2
     topic = random.choice(UNWANTED_TOPICS if blocked else ORDINARY_TOPICS)
-    name = random.sample(topic, random.randint(1, 2)) + random.sample(NEUTRAL_WORDS, random.randint(0, 1))
+    # How many words of its topic a name has, and how many ambiguous ones.
+    recipes = [(1, 0), (1, 1), (1, 1), (2, 0), (0, 2), (0, 3)] if blocked else [(1, 0), (2, 0), (2, 0), (1, 1), (2, 1)]
+    telling, ambiguous = random.choice(recipes)
+    name = random.sample(topic, telling) + random.sample(AMBIGUOUS_WORDS, ambiguous)
+    name += random.sample(NEUTRAL_WORDS, random.randint(0, 1))
     random.shuffle(name)
     labels = [*random.choice([[], ["www"], ["m"], ["blog"]]), random.choice(["", "", "-"]).join(name), "example"]
     host = ".".join([*labels, random.choice(["com", "net", "org"])])
@@ -88,57 +85,12 @@ def _url(random: Random) -> dict:
     return {"url": f"https://{host}/{'/'.join(folders)}/{page}", "title": " ".join(name), "blocked": blocked}
 
 
-def labelled_urls(spark: SparkSession, rows: int = 6000, seed: int = 0) -> DataFrame:
+def labelled_urls(spark: SparkSession, rows: int = 20_000, seed: int = 0) -> DataFrame:
     """``url``, ``title`` and ``blocked``."""
     random = Random(seed)
     return _table(spark, [_url(random) for _ in range(rows)])
 
 
-def _page(random: Random) -> dict:
-    """A page that names its parts by element, by class, or not at all."""
-    naming = random.choice(["element", "class", None, None])
-
-    def prose(least: int, most: int) -> str:
-        return " ".join(random.choices(CODE_WORDS, k=random.randint(least, most)))
-
-    def link(most: int = 3) -> str:
-        return f'<a href="/">{prose(1, most)}</a>'
-
-    def links(most: int) -> str:
-        return f"<ul>{''.join(f'<li>{link(most)}</li>' for _ in range(random.randint(3, 7)))}</ul>"
-
-    def part(name: str, inner: str, chance: float = 1.0) -> str:
-        element, label = PAGE_PARTS[name]
-        tag, attribute = {"element": (element, ""), "class": ("div", f' class="{label}"'), None: ("div", "")}[naming]
-        return f"<{tag}{attribute}>{inner}</{tag}>" if random.random() < chance else ""
-
-    content, body = [prose(1, 12)], ""
-    for _ in range(random.randint(1, 9)):
-        before = prose(*random.choice([(1, 6), (8, 30), (30, 90), (30, 90)]))
-        linked = prose(1, 6) if random.random() < 0.25 else ""
-        content.append(f"{before} {linked}".strip())
-        body += f'<p>{before} <a href="/">{linked}</a></p>'
-    readers = range(random.randint(1, 4))
-    replies = "".join(f"<div><p>{link()} {prose(0, 3)}</p><p>{prose(3, 30)}</p></div>" for _ in readers)
-    parts = [
-        part("notice", f"{prose(8, 25)} {link()}", 0.3),
-        part("header", f"<p>{link()}</p><p>{prose(2, 8)}</p>", 0.6),
-        part("menu", links(2), 0.9),
-        part("advert", prose(3, 14), 0.5),
-        part("article", f"<h1>{content[0]}</h1>{body}{links(8) if random.random() < 0.25 else ''}"),
-        part("comments", f"<h3>{prose(1, 2)}</h3>{replies}", 0.4),
-        part("sidebar", f"<h3>{prose(1, 3)}</h3>{links(8)}<p>{prose(0, 20)}</p>", 0.5),
-        part("footer", f"<p>{prose(3, 18)}</p><p>{link()} {link()}</p>", 0.9),
-    ]
-    return {"html": f"<html><body>{''.join(parts)}</body></html>", "main_text": "\n\n".join(content)}
-
-
-def labelled_pages(spark: SparkSession, rows: int = 240, seed: int = 0) -> DataFrame:
-    """``html`` and its ``main_text``."""
-    random = Random(seed)
-    return _table(spark, [_page(random) for _ in range(rows)])
-
-
 def _identifier(random: Random, dictionary: list[str]) -> str:
     if random.random() < 0.1:
         return random.choice(["", "-", "/"]).join(f"{random.randrange(10**size):0{size}}" for size in (8, 4, 4))

@@ -28,7 +28,6 @@ from martwright.llm.columns import bounded_sample, constant, whole_text, with_fi
 ALLOW, BLOCK = "allow", "block"
 
 _LETTERS = re.compile(r"[^\W\d_]+")
-_LONGEST_WORD = 24
 # In nats: what it costs to begin a word that the model does not know, and each of its letters.
 _UNKNOWN_WORD, _UNKNOWN_LETTER = 10.0, 2.6
 
@@ -43,15 +42,17 @@ class UrlRule(NamedTuple):
 
 @dataclass(frozen=True)
 class Segmenter:
-    """A unigram model: each known word's negative log probability."""
+    """A unigram model: each known word's negative log probability, and the length of the longest."""
 
     costs: dict[str, float]
+    longest: int
 
     @classmethod
     def from_counts(cls, counts: Mapping[str, float]) -> Segmenter:
         """The model that gives each word its share of the counts."""
         words = sum(counts.values())
-        return cls({word: math.log(words / count) for word, count in counts.items() if count > 0})
+        costs = {word: math.log(words / count) for word, count in counts.items() if count > 0}
+        return cls(costs, max(map(len, costs), default=0))
 
     def split(self, letters: str) -> list[str]:
         """The most probable words of a run of letters, in time linear in its length. Unknown stretches stay whole."""
@@ -60,7 +61,7 @@ class Segmenter:
         for end in range(1, len(letters) + 1):
             cost, start = min(unknown, (best[-1][0] + _UNKNOWN_WORD, end - 1))
             choice = unknown = (cost + _UNKNOWN_LETTER, start)
-            for start in range(max(end - _LONGEST_WORD, 0), end):
+            for start in range(max(end - self.longest, 0), end):
                 if (cost := self.costs.get(letters[start:end])) is not None:
                     choice = min(choice, (best[start][0] + cost, start))
             best.append(choice)

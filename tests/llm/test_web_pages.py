@@ -1,15 +1,18 @@
 """URL filters and main text extraction. The sites and pages here are made up for the tests."""
 
 import html
+import math
 import re
+from collections import Counter
 from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from martwright.llm import queries, starter_labels
-from martwright.llm.html_blocks import page_blocks
+from martwright.llm.html_blocks import FEATURES, MARKUP_FEATURES, PLACE_FEATURES, page_blocks
 from martwright.llm.main_text import extract_main_text, train_block_tree
+from martwright.llm.starter_pages import labelled_pages
 from martwright.llm.url_filters import Segmenter, UrlRule, dictionary_of, judge_urls, train_url_classifier
 from tests.compare import rows_of
 from tests.llm.corpus import plan_of, prose, table_of
@@ -25,7 +28,7 @@ def classifier(spark, codec):
 
 @pytest.fixture(scope="module")
 def tree(spark):
-    return train_block_tree(starter_labels.labelled_pages(spark))
+    return train_block_tree(labelled_pages(spark))
 
 
 def test_viterbi_finds_the_cheapest_of_all_segmentations():
@@ -62,6 +65,45 @@ def test_held_out_urls(spark, classifier):
     assert "Exchange" not in plan_of(judged)
 
 
+def test_hosts_that_no_rule_composed(spark, classifier):
+    honest = """nobelprize studentloans trackandfield adulteducationcentre cheapflightsadvice moneymuseum hotspringspark
+        fastfoodhistory creditunion girlscouts packagetracker easybaking richmondtheatre luckydogrescue winterolympics
+        sexualhealthclinic phishingawareness hackerspace bonusfamilies carbondating clickandcollect alphabetbooks
+        pokerfacelyrics sleepingpillsresearch riverbankcafe mountainbiketrails oddsandends
+        pharmacologyjournal""".split()
+    unwanted = """megajackpotcity royalrouletteroom pokerstarsclub betnowwinbig luckyspinsbonus instantcashloans
+        paydayexpress buyviagraonline cheapmedsdirect hotgirlslive freeporntube sexycamsnow warezdownloads
+        crackedgameskeygen cheapreplicawatches easymoneyfast winfreeprizecash buybacklinks bingobonanza vegasbetting
+        discountsteroids adultdatinghookup texasholdemtables fakediplomas essaymill miracleweightloss""".split()
+    pages = table_of(spark, "name string, url string", [(name, f"http://{name}.test/") for name in honest + unwanted])
+    blocked = {name for (name,) in rows_of(judge_urls(pages, classifier).where("verdict = 'block'"), "name")}
+    caught = blocked & set(unwanted)
+    assert len(caught) >= 0.85 * len(blocked) and len(caught) >= 0.75 * len(unwanted), blocked ^ set(unwanted)
+    assert blocked.isdisjoint(honest[:3])
+
+
+def test_a_plain_naive_bayes_gives_the_same_odds(spark, medium_dir, classifier):
+    split, counts, rows = classifier.segmenter.splitting(), {True: Counter(), False: Counter()}, Counter()
+    for url, _, blocked in set(rows_of(starter_labels.labelled_urls(spark))):
+        counts[blocked].update(split(url.partition("://")[2]))
+        rows[blocked] += 1
+    assert all(counts[True][word] and counts[False][word] for word in starter_labels.AMBIGUOUS_WORDS)
+    known = counts[True] | counts[False]
+
+    def log_joint(words, label):
+        size = counts[label].total() + len(known) / 2
+        chances = [(counts[label][word] + 0.5) / size for word in words if word in known]
+        return math.log(rows[label] + 1) + sum(map(math.log, chances))
+
+    judged = judge_urls(queries.read_corpus_table(spark, medium_dir, "pages"), classifier)
+    for words, log_odds in rows_of(judged, "words", "log_odds"):
+        assert log_odds == pytest.approx(log_joint(words, True) - log_joint(words, False))
+
+
+def test_a_known_word_of_any_length_is_found():
+    assert Segmenter.from_counts({"x" * 40: 1, "y": 1}).split("x" * 80 + "y") == ["x" * 40, "x" * 40, "y"]
+
+
 def test_the_longest_rule_wins_and_odd_urls_have_empty_parts(spark, classifier):
     expected = {
         None: ("", "", None, "allow"),
@@ -108,7 +150,7 @@ def test_pages_of_many_kinds(spark, tree):
         f"<div>{MENU}</div><div>{article}</div><div>{MENU}</div><div>All rights reserved</div>": whole,
         "<article><header><h1>Head</h1>By someone</header><p> a&amp;b\n<b>c</b>d<br>&#233;&lt;p&gt; <!-- no -->"
         "<p hidden>no<p>e<button>no</button>f": "Head\n\na&b cd é<p>\n\nef",
-        f"<article>{'<div>' * 5000}deep{'</span>' * 5000}&#{'9' * 5000};<![x]>": "deep\ufffd",
+        f"<article>{'<div>' * 5000}deep{'</span>' * 5000}&#{'9' * 5000};&#{'0' * 5000}65;<![x]>": "deep\ufffdA",
         f"<article>{f'<p>{FIRST}' * 3000}": "\n\n".join([FIRST] * 3000),
     }
     pages = table_of(spark, "html string, text int", [(page, 1) for page in [*expected, None]])
@@ -117,11 +159,51 @@ def test_pages_of_many_kinds(spark, tree):
     assert extract_main_text(pages.limit(0), tree).count() == 0
 
 
-def test_held_out_pages_without_telling_markup(spark, tree):
-    pages = starter_labels.labelled_pages(spark, seed=1).where(~F.col("html").rlike("<article|class="))
+def test_misleading_markup_loses_no_article(spark, tree):
+    body, text, more = f"<p>{FIRST}</p><p>{SECOND}</p>", f"{FIRST}\n\n{SECOND}", prose(3, 50)
+    talk = "".join(f"<p>{prose(seed, 70)}</p>" for seed in range(4, 10))
+    layouts = {
+        '<div class="layout sidebar-right"><article>{}</article></div><div>All rights reserved</div>': text,
+        '<main><article class="post comments-open">{}</article></main>': text,
+        "<form><div id=content>{}</div></form>": text,
+        f'<article>{{}}<section id="related-work"><p>{more}</p></section></article>': f"{text}\n\n{more}",
+        f"<article>{{}}</article><div class=discussion>{talk}</div>": text,
+        f"<article>{{}}</article><div class=feedback>{talk}</div>": text,
+        f"<article>{{}}<div><h2>Next</h2><p>{more}</p></div></article>": f"{text}\n\nNext\n\n{more}",
+        "<main><div>{}</div><div><p>One</p><p>Two more</p></div></main>": f"{text}\n\nOne\n\nTwo more",
+        "<form><div>{}</div></form><footer>All rights reserved</footer>": text,
+        f"<table><tr><td>{MENU}</td><td>{{}}</td></tr></table><p>All rights reserved": text,
+        **{f"<main>{{}}<article><p>{prose(10, size)}</p></article></main>": text for size in (40, 41)},
+    }
+    tops = ["", f"<nav>{MENU}</nav>", f"<header><h1>A site</h1>{MENU}</header>"]
+    titles = {"": "", "<h1>A title</h1>": "A title\n\n", "<h1><a href=/>A title</a></h1>": "A title\n\n"}
+    expected = {
+        top + layout.format(title + body): titles[title] + layouts[layout]
+        for top, layout, title in product(tops, layouts, titles)
+    }
+    assert dict(rows_of(extract_main_text(table_of(spark, "html string", list(zip(expected))), tree))) == expected
+
+
+def agreement(pages, tree) -> float:
+    """The blocks that are both extracted and true, as a share of those that are either."""
     found = rows_of(extract_main_text(pages, tree), "text", "main_text")
     blocks = [(set(text.split("\n\n")), set(truth.split("\n\n"))) for text, truth in found]
-    assert sum(len(ours & true) for ours, true in blocks) > 0.93 * sum(len(ours | true) for ours, true in blocks)
+    return sum(len(ours & true) for ours, true in blocks) / sum(len(ours | true) for ours, true in blocks)
+
+
+def test_held_out_pages_without_telling_markup(spark, tree):
+    assert agreement(labelled_pages(spark, seed=1).where(~F.col("html").rlike("<article|class=")), tree) > 0.93
+
+
+def test_whole_layouts_held_out_need_the_word_counts_and_link_densities(spark):
+    is_held_out = F.pmod(F.hash("layout"), F.lit(4)) == 0
+    seen, unseen = labelled_pages(spark).where(~is_held_out), labelled_pages(spark, seed=1).where(is_held_out)
+    whole, blind = (train_block_tree(seen, features=names) for names in (FEATURES, PLACE_FEATURES + MARKUP_FEATURES))
+    assert agreement(unseen, whole) > 0.95 > agreement(unseen, blind)
+
+
+def test_a_tree_that_has_seen_nothing_keeps_everything(spark):
+    assert train_block_tree(table_of(spark, "html string, main_text string", [(None, "a"), ("", "")])) is True
 
 
 def test_the_crawl_gives_its_articles(spark, medium_dir):
