@@ -2,11 +2,46 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from martwright.functions.nested import let
 
+
+class Alphabet(NamedTuple):
+    """A script's name in regular expressions, and the small letters that alternate in its made-up words."""
+
+    script: str
+    consonants: str
+    vowels: str
+
+    @classmethod
+    def starting_at(cls, script: str, code_point: int) -> Alphabet:
+        """From the script's first 24 small letters, whatever their sounds."""
+        letters = "".join(map(chr, range(code_point, code_point + 24)))
+        return cls(script, letters, letters)
+
+
+# Every script that has capitals, by the placeholder that stands for its letters.
+ALPHABETS = {
+    "L": Alphabet("Latin", "bcdfghjklmnprstvz", "aeiou"),
+    "G": Alphabet("Greek", "βγδζθκλμνξπρτφχ", "αεηιουω"),
+    "C": Alphabet("Cyrillic", "бвгджзклмнпрстфх", "аеиоуя"),
+    "A": Alphabet("Armenian", "բգդզթլկհմնպսվտր", "աեիո"),
+    "E": Alphabet("Georgian", "ბგდვზთკლმნპრსტ", "აეიოუ"),
+    "K": Alphabet.starting_at("Cherokee", 0xAB70),
+    "P": Alphabet("Coptic", "ⲃⲅⲇⲕⲗⲙⲛⲡⲣⲥⲧ", "ⲁⲉⲏⲓⲟ"),
+    "I": Alphabet.starting_at("Glagolitic", 0x2C30),
+    "D": Alphabet.starting_at("Deseret", 0x10428),
+    "S": Alphabet.starting_at("Osage", 0x104D8),
+    "U": Alphabet.starting_at("Old_Hungarian", 0x10CC0),
+    "W": Alphabet.starting_at("Warang_Citi", 0x118C0),
+    "M": Alphabet.starting_at("Medefaidrin", 0x16E60),
+    "F": Alphabet.starting_at("Adlam", 0x1E922),
+}
+
 # Common given names by script and usual gender. Names that are also everyday words are left out.
 GIVEN_NAMES = {
     ("Latin", "female"): """Aisha Alice Amanda Ana Anna Barbara Camille Carmen Catherine Claire Claudia Elena Elizabeth
@@ -20,16 +55,25 @@ GIVEN_NAMES = {
     ("Greek", "female"): "Αγγελική Βασιλική Γεωργία Δήμητρα Ελένη Κατερίνα Μαρία Σοφία".split(),
     ("Greek", "male"): "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης Χρήστος".split(),
 }
-TITLES = "Mr Mrs Ms Mx Miss Dr Prof Herr Frau Monsieur Madame Mme Mlle Señor Señora Sr Sra Srta".split()
+TITLES = {
+    "female": "Mrs Ms Miss Frau Madame Mme Mlle Señora Sra Srta".split(),
+    "male": "Mr Herr Monsieur Señor Sr".split(),
+    None: "Mx Dr Prof".split(),
+}
+PARTICLES = "al bin da de del della den der di du ibn la le van von".split()
 # Endings of family names that tell the bearer's gender; a surrogate keeps them.
 GENDERED_ENDINGS = "dóttir ová ova ska ski son ова ева ина ская ов ев ин ский ος ης ας ου".split()
+# How a made-up name ends if only a title tells its gender, by the placeholder of its script.
+ENDINGS_BY_GENDER = {"female": {"L": "ina", "G": "ια", "C": "ина"}, "male": {"L": "ius", "G": "ος", "C": "ий"}}
 
-LATIN, GREEK, CYRILLIC = "A-Za-zÀ-ÖØ-öø-ɏ", "Ά-ώ", "Ѐ-ӿ"
-_LETTER = LATIN + GREEK + CYRILLIC
+_LETTER = "A-Za-zÀ-ÖØ-öø-ɏḀ-ỿΆ-ώЀ-ӿ"
 _STARTS, _ENDS = rf"(?<![{_LETTER}\d])", rf"(?![{_LETTER}\d])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _NORTH_AMERICAN_PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
 _INTERNATIONAL_PHONE = r"\+\d{1,3}(?: ?\(\d{1,4}\))?(?:[ .-]?\d){6,12}"
+# Calling codes have three digits, but for these of one or two. A bracketed trunk zero is not dialled either.
+_CALLING_CODE = r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3}"
+_COUNTRY_CODE = rf"^(?:\+(?:{_CALLING_CODE})(?: ?\(0\))?|1(?=(?:\D*\d){{10}}\z))"
 
 # Each kind of entity that its form gives away, in order of precedence.
 PATTERNS = {
@@ -42,37 +86,41 @@ PATTERNS = {
 }
 NUMBERS = ("bank_account", "card", "national_id", "phone")
 
-_BY_FORM = f"{_STARTS}(?:{'|'.join(PATTERNS.values())})"
-_CAPITALISED = r"(?:\p{Lu}')?\p{Lu}\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?"
-_TITLES = rf"(?:(?:{'|'.join(TITLES)})\.? ){{1,3}}"
-_GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
-_FULL_NAME = rf"{_STARTS}(?:{_TITLES}(?:{_CAPITALISED} )?|(?:(?:{_GIVEN}) ){{1,2}}){_CAPITALISED}{_ENDS}"
-_COUNTRY_CODE = r"^(?:\+\d{1,3}(?=[ .(-])|\+\d|1(?=[ .(-]))"
-
+BY_FORM = f"{_STARTS}(?:{'|'.join(PATTERNS.values())})"
+_WORD = r"\p{Lu}(?:'(?=\p{Lu}))?[\p{L}\p{M}]++(?:-\p{Lu}[\p{L}\p{M}]++)*+(?!\d)"
+_WORD_STARTS = r"(?=\p{Lu})(?<![\p{L}\p{M}\d])"
+# Whatever can be a mention: an entity of a known form, or a capitalised word.
+CANDIDATES = f"{BY_FORM}|{_WORD_STARTS}{_WORD}"
 
-def _full_names(text: Column) -> Column:
-    """The names of people. The long pattern reads only the runs of capitalised words, which are quickly found."""
-    runs = F.regexp_extract_all(text, F.lit(r"\p{Lu}(?<!\p{L}.)[\p{L}'-]++(?:\.? \p{Lu}[\p{L}\d'-]++)++"), 0)
+_TITLE = "|".join(title for titles in TITLES.values() for title in titles)
+_GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
+_PARTICLES = f"(?:(?:{'|'.join(PARTICLES)}) ){{0,2}}"
+_NEXT_WORD = rf"(?:\p{{Lu}}\. ?){{0,3}}{_PARTICLES}{_WORD}"
+_TITLES = rf"(?:(?:(?:{_TITLE})\.?|(?:{_TITLE.upper()})\.) ){{1,3}}+"
+# Capitals tell nothing in a text that has no other letters, so a name in capitals must be a whole run.
+_FULL_NAME = (
+    rf"{_WORD_STARTS}(?:{_TITLES}{_NEXT_WORD}(?: {_NEXT_WORD})?|(?:(?:{_GIVEN}) ){{1,2}}{_NEXT_WORD})"
+    rf"|(?m:^(?:(?:{_GIVEN.upper()}) ){{1,2}}{_NEXT_WORD}$)"
+)
+_CAPITALISED_RUN = rf"{_WORD_STARTS}[\p{{L}}\p{{M}}'-]++(?:(?:\. ?| ){_PARTICLES}\p{{Lu}}[\p{{L}}\p{{M}}\d'-]*+)++"
+
+
+def full_names(text: Column) -> Column:
+    """The names that start with a title or a known given name. Only the runs of capitalised words are read closely."""
+    runs = F.regexp_extract_all(text, F.lit(_CAPITALISED_RUN), 0)
     return F.regexp_extract_all(F.array_join(runs, "\n"), F.lit(_FULL_NAME), 0)
 
 
-def has_entities(text: Column) -> Column:
-    """Whether a text mentions any entity; null does not."""
-    by_form = text.rlike("[0-9@]") & text.rlike(_BY_FORM)
-    return F.coalesce(by_form | (F.size(_full_names(text)) > 0), F.lit(False))
-
+def name_words(name: Column) -> Column:
+    """The words of a full name, without its titles, initials and particles."""
+    return F.regexp_extract_all(F.regexp_replace(name, f"^{_TITLES}", ""), F.lit(_WORD), 0)
 
-def mention_pattern(text: Column) -> Column:
-    """The regular expression that matches every mention in this text.
 
-    A person is recognised by a title or a known given name. Each word of such a name is a mention of its
-    own wherever the text uses it, so a later bare family name is found too.
-    """
-    names = _full_names(text)
-    parts = F.flatten(F.transform(names, lambda name: F.split(F.regexp_replace(name, f"^{_TITLES}", ""), " ")))
-    longest_first = F.array_join(F.sort_array(F.array_distinct(parts), asc=False), "|")
-    by_name = F.concat(F.lit(rf"|(?=\p{{Lu}}){_STARTS}(?:"), F.nullif(longest_first, F.lit("")), F.lit(f"){_ENDS}"))
-    return F.concat_ws("", F.lit(_BY_FORM), by_name)
+def titled_gender(name: Column) -> Column:
+    """The gender that a full name's titles state, if any."""
+    titles = F.regexp_extract(name, f"^{_TITLES}", 0)
+    patterns = {gender: f"(?iu)(?:{'|'.join(TITLES[gender])})[. ]" for gender in ENDINGS_BY_GENDER}
+    return F.coalesce(*(F.when(titles.rlike(pattern), gender) for gender, pattern in patterns.items()))
 
 
 def kind_of(mention: Column) -> Column:
@@ -90,14 +138,15 @@ def value_of(mention: Column, kind: Column) -> Column:
 def layout_of(mention: Column, kind: Column) -> Column:
     """How this mention writes its value: a number with ``#`` for each digit, or else ``A`` for each capital."""
     national = F.regexp_replace(F.regexp_replace(mention, _COUNTRY_CODE, ""), r"\d", "#")
-    capitals = F.regexp_replace(F.regexp_replace(mention, r"\P{Lu}", "a"), r"\p{Lu}", "A")
+    letters = F.regexp_replace(mention, r"\p{M}", "")
+    capitals = F.regexp_replace(F.regexp_replace(letters, r"\P{Lu}", "a"), r"\p{Lu}", "A")
     number = F.concat(F.regexp_extract(mention, _COUNTRY_CODE, 0), national)
     return F.when(kind.isin(*NUMBERS), number).otherwise(capitals)
 
 
 def written_as(value: Column, layout: Column, kind: Column) -> Column:
-    """A value written in a mention's layout."""
-    characters, cases = F.split(value, ""), F.split(layout, "")
+    """A value written in a mention's layout. Letters beyond that take the case of its last."""
+    characters, cases = F.split(value, ""), F.split(F.rpad(layout, F.length(value), F.right(layout, F.lit(1))), "")
     number = F.zip_with(F.split(layout, "#"), characters, lambda between, digit: F.concat_ws("", between, digit))
     cased = F.zip_with(characters, cases, lambda one, case: F.when(case == "A", F.upper(one)).otherwise(one))
     return F.array_join(F.when(kind.isin(*NUMBERS), number).otherwise(cased), "")
@@ -106,15 +155,16 @@ def written_as(value: Column, layout: Column, kind: Column) -> Column:
 def shape_of(value: Column, kind: Column) -> Column:
     """A value with a placeholder for everything that identifies it.
 
-    ``#`` is a digit, ``L``, ``G`` and ``C`` are Latin, Greek and Cyrillic letters, and ``T`` and ``H`` are
-    octets in the tens and hundreds. What stays is punctuation, a top-level domain, a gendered ending and
-    the first digit of a card, whose check digit is left out.
+    ``#`` is a digit, a key of ``ALPHABETS`` is a letter of that script (of any other, a Latin one), and ``T`` and
+    ``H`` are octets in the tens and hundreds. What stays is punctuation, a top-level domain, a gendered ending
+    and the first digit of a card, whose check digit is left out.
     """
 
     def hidden(kept: Column) -> Column:
         rest = F.left(value, F.length(value) - F.length(kept))
-        for letters, placeholder in ((LATIN, "L"), (GREEK, "G"), (CYRILLIC, "C"), (r"\d", "#")):
-            rest = F.regexp_replace(rest, f"[{letters}]", placeholder)
+        scripts = {rf"\p{{Is{alphabet.script}}}": placeholder for placeholder, alphabet in ALPHABETS.items()}
+        for characters, placeholder in {r"\p{M}": "", **scripts, r"[\p{L}&&[^A-Z]]": "L", r"\d": "#"}.items():
+            rest = F.regexp_replace(rest, characters, placeholder)
         return F.concat(rest, kept)
 
     domain = F.regexp_extract(value, r"\.[^.]+$", 0)
@@ -125,3 +175,14 @@ def shape_of(value: Column, kind: Column) -> Column:
         .when(kind == "card", F.rpad(F.left(value, F.lit(1)), F.length(value) - 1, "#"))
         .otherwise(let(F.when(kind == "email", domain).otherwise(ending), hidden))
     )
+
+
+def with_gendered_ending(shape: Column, gender: Column) -> Column:
+    """A name's shape that ends as names of its gender do, unless it has kept an ending of its own."""
+    shapes = []
+    for one, endings in ENDINGS_BY_GENDER.items():
+        ended = shape
+        for placeholder, ending in endings.items():
+            ended = F.regexp_replace(ended, rf"({placeholder}{{2}}){placeholder}{{0,{len(ending)}}}\z", f"$1{ending}")
+        shapes.append(F.when(gender == one, ended))
+    return F.coalesce(*shapes, shape)

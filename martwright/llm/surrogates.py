@@ -14,20 +14,20 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.nested import let
+from martwright.functions.nested import computed_once, let
 from martwright.llm import entities
 from martwright.llm.columns import constant, total, unused_name, with_fields
-from martwright.operators.joins import join_per_key
+from martwright.operators.joins import IdSet, join_per_key
 from martwright.session import written_out
 
 MAX_DRAWS = 64
 
 _DRAWS_PER_WIDTH = 3
+# Stands among the hashes of the names for all mentions that their form gives away.
+_BY_FORM = 0
 # What each placeholder of a shape may become at an even and at an odd place; consonants and vowels alternate.
 _CHOICES = {
-    "L": (list("bcdfghjklmnprstvz"), list("aeiou")),
-    "G": (list("βγδζθκλμνξπρτφχ"), list("αεηιουω")),
-    "C": (list("бвгджзклмнпрстфх"), list("аеиоуя")),
+    **{placeholder: (list(one.consonants), list(one.vowels)) for placeholder, one in entities.ALPHABETS.items()},
     "#": (list("0123456789"),) * 2,
     "T": (list(map(str, range(10, 100))),) * 2,
     "H": (list(map(str, range(100, 256))),) * 2,
@@ -43,12 +43,12 @@ def _digest(key: bytes, kind: Column, value: Column) -> Column:
     return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, message), 256))), 256)
 
 
-def _given_name_swaps(key: bytes) -> dict[str, str]:
+def _given_name_swaps(key: bytes) -> dict[str, dict[str, str]]:
     """Each known given name's successor among those of its script and gender, in an order that the key decides."""
     swaps = {}
-    for names in entities.GIVEN_NAMES.values():
+    for (_, gender), names in entities.GIVEN_NAMES.items():
         ring = sorted((name.lower() for name in names), key=lambda name: hmac.digest(key, name.encode(), "sha256"))
-        swaps |= dict(zip(ring, ring[1:] + ring[:1]))
+        swaps |= {name: {"value": other, "gender": gender} for name, other in zip(ring, ring[1:] + ring[:1])}
     return swaps
 
 
@@ -66,7 +66,7 @@ def _drawn(draw: int) -> Column:
     """An entity's ``draw``-th candidate. After every few collisions its shape widens, so none runs out of values."""
     kind, shape = F.col("kind"), F.col("shape")
     if widening := draw // _DRAWS_PER_WIDTH:
-        longer = F.regexp_replace(shape, "^(.*?)([#LGC])", "$1" + "$2" * (1 + widening))
+        longer = F.regexp_replace(shape, f"^(.*?)([#{''.join(entities.ALPHABETS)}])", "$1" + "$2" * (1 + widening))
         shape = F.when(kind == "ip_address", "O.O.O.O").otherwise(longer)
 
     def filled(character: Column, at: Column) -> Column:
@@ -102,50 +102,108 @@ def assign_surrogates(found: DataFrame, key: bytes) -> DataFrame:
     raise RuntimeError(f"some entities have no free surrogate after {MAX_DRAWS} draws")
 
 
-def _mentions(texts: DataFrame, key: bytes) -> DataFrame:
-    """One row per distinct text and ``place`` of a mention in it. A given name already has its ``swapped`` value."""
-    text, mention, kind, value = map(F.col, ("text", "mention", "kind", "value"))
-    found = F.posexplode(F.regexp_extract_all(text, entities.mention_pattern(text), 0)).alias("place", "mention")
-    mentions = with_fields(texts, F.struct(F.sha2(text, 256).alias("text_key"))).select("text_key", found)
-    described = mentions.withColumn("kind", entities.kind_of(mention))
-    described = described.withColumn("value", entities.value_of(mention, kind))
-    return described.select(
-        "text_key",
-        "place",
+def _word_hash(key: bytes, word: Column | str) -> Column:
+    """Far cheaper than a digest, so it can be taken of every word; a rare collision only replaces one too many."""
+    return F.xxhash64(F.lit(key), F.lower(word)).alias("word_hash")
+
+
+def _named_people(texts: DataFrame, key: bytes) -> DataFrame:
+    """Each word of a full name, once per distinct text and ``gender`` that a title gives it there."""
+    names = texts.select("text_key", F.explode(entities.full_names(F.col("text"))).alias("name"))
+    gender = entities.titled_gender(F.col("name")).alias("gender")
+    words = names.select("text_key", gender, F.posexplode(entities.name_words(F.col("name"))).alias("at", "word"))
+    own_gender = F.when(F.col("at") == 0, F.col("gender")).alias("gender")
+    return words.select("text_key", _word_hash(key, "word"), own_gender).distinct()
+
+
+def _name_usage(texts: DataFrame, people: DataFrame, names: IdSet, key: bytes) -> DataFrame:
+    """Each name's ``gender``, if its titles agree, and whether it ``is_rare``: seldom written as an ordinary word."""
+    words = texts.select(F.explode(F.regexp_extract_all("text", F.lit(r"[\p{L}\p{M}]++"), 0)).alias("word"))
+    uses = names.rows_in(words.select(_word_hash(key, "word"), "word"))
+    # The words of a name with a hyphen or an apostrophe are not counted, and it is rare for want of uses.
+    balance = F.sum(F.when(F.col("word").rlike(r"^\p{Ll}"), -1).when(F.isnotnull("word"), 1))
+    agreed = F.when(F.min("gender") == F.max("gender"), F.min("gender")).alias("gender")
+    both = uses.unionByName(people, allowMissingColumns=True)
+    return both.groupBy("word_hash").agg(agreed, F.coalesce(balance > 0, F.lit(True)).alias("is_rare"))
+
+
+def _described(candidates: DataFrame, key: bytes) -> DataFrame:
+    """Mentions without their content, once per distinct text. A known given name has its ``swap``."""
+    mention, kind, value = map(F.col, ("mention", "kind", "value"))
+    swaps = constant(_given_name_swaps(key), "map<string, struct<value: string, gender: string>>")
+    described = candidates.withColumn("kind", entities.kind_of(mention))
+    return described.withColumn("value", entities.value_of(mention, kind)).select(
+        *candidates.drop("mention").columns,
         "kind",
         _digest(key, kind, value).alias("entity"),
         entities.shape_of(value, kind).alias("shape"),
         entities.layout_of(mention, kind).alias("layout"),
-        F.try_element_at(constant(_given_name_swaps(key), "map<string, string>"), value).alias("swapped"),
+        F.try_element_at(swaps, value).alias("swap"),
     ).distinct()
 
 
+def _find_mentions(texts: DataFrame, key: bytes) -> tuple[DataFrame, str]:
+    """One row per distinct text and ``place`` of a mention among the matches of a pattern, and that pattern."""
+
+    def matches(rows: DataFrame, pattern: str) -> DataFrame:
+        found = rows.select("text_key", computed_once(F.regexp_extract_all("text", F.lit(pattern), 0)).alias("all"))
+        return found.select("text_key", F.posexplode("all").alias("place", "mention"))
+
+    people = written_out(_named_people(texts, key))
+    if people.isEmpty():
+        by_form = matches(texts.where(F.col("text").rlike("[0-9@]")), entities.BY_FORM)
+        return written_out(_described(by_form, key).withColumn("gender", F.lit(None).cast("string"))), entities.BY_FORM
+    names = IdSet.of(people.select("word_hash").union(texts.sparkSession.range(_BY_FORM, _BY_FORM + 1)), "word_hash")
+    word_hash = F.when(F.col("mention").rlike("[0-9@]"), _BY_FORM).otherwise(_word_hash(key, "mention"))
+    candidates = _described(names.rows_in(matches(texts, entities.CANDIDATES).withColumn("word_hash", word_hash)), key)
+    introduced = people.select("text_key", "word_hash", F.lit(True).alias("is_introduced")).distinct()
+    judged = join_per_key(candidates, _name_usage(texts, people, names, key), ["word_hash"], "left")
+    judged = judged.join(introduced, ["text_key", "word_hash"], "left")
+    return written_out(judged.where("kind <> 'name' OR is_introduced OR is_rare")), entities.CANDIDATES
+
+
+def _edits_per_text(mentions: DataFrame, key: bytes) -> DataFrame:
+    """Each ``text_key`` with its ``edits``: the place, kind and surrogate of every mention, in order."""
+    swap, gender = F.col("swap"), F.col("gender")
+    mentions = mentions.withColumn("swapped", F.when(gender.isNull() | (gender == swap["gender"]), swap["value"]))
+    shape = entities.with_gendered_ending(F.col("shape"), gender).alias("shape")
+    found = written_out(mentions.where(F.isnull("swapped")).select("entity", "kind", shape).distinct())
+    resolved = mentions.join(assign_surrogates(found, key), "entity", "left")
+    written = entities.written_as(F.coalesce("swapped", "surrogate"), F.col("layout"), F.col("kind"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "kind", written.alias("surrogate"))))
+    return written_out(resolved.groupBy("text_key").agg(in_order.alias("edits")))
+
+
+def _edited(text: Column, edits: Column, pattern: str) -> Column:
+    def padded(edit: Column, nth: Column) -> Column:
+        skipped = edit.place - F.coalesce(F.get(edits, nth - 1).place + 1, F.lit(0))
+        return F.array_append(F.array_repeat(F.lit(None).cast("string"), skipped), edit.surrogate)
+
+    by_place, matches = F.flatten(F.transform(edits, padded)), F.regexp_extract_all(text, F.lit(pattern), 0)
+    chosen = F.zip_with(by_place, matches, lambda surrogate, match: F.coalesce(surrogate, match))
+    return F.array_join(F.zip_with(F.split(text, pattern), chosen, lambda kept, one: F.concat_ws("", kept, one)), "")
+
+
 def replace_personal_data(docs: DataFrame, key: str, text: str = "text", report: str = "surrogates") -> DataFrame:
     """Replace the personal data in each whole text, and add ``report``: kind and surrogate of each mention, in order.
 
     Entities are e-mail and IPv4 addresses, phone, card, account and national id numbers, and names. A number
-    keeps its separators and country code, a card passes the Luhn check, letters keep script and case, and a
-    given name becomes another one of its gender. The same ``key`` and corpus give the same result.
+    keeps its separators and country code, a card passes the Luhn check, and letters keep script and case. A name
+    keeps the gender that its title, its ending or the list of given names tells; initials and particles stay.
+    Each word of a name is replaced throughout the text that introduces it, and in all other texts if the
+    corpus mostly writes that word with a capital. The same ``key`` and corpus give the same result.
 
     A text without entities, an empty text and null stay as they are, with an empty report. No other column
     is read, repeated rows get equal texts, and an empty table stays empty.
     """
     if not key:
         raise ValueError("surrogates need a secret key")
-    secret, original = key.encode(), F.col(text)
-    affected = docs.where(entities.has_entities(original))
-    mentions = written_out(_mentions(affected.select(original.alias("text")), secret))
-    found = written_out(mentions.where(F.isnull("swapped")).select("entity", "kind", "shape").distinct())
-    resolved = mentions.join(assign_surrogates(found, secret), "entity", "left")
-    written = entities.written_as(F.coalesce("swapped", "surrogate"), F.col("layout"), F.col("kind"))
-    in_order = F.sort_array(F.collect_list(F.struct("place", "kind", written.alias("surrogate"))))
-
     text_key, edits = unused_name(docs, "text_key"), unused_name(docs, "edits")
-    per_text = resolved.groupBy(F.col("text_key").alias(text_key)).agg(in_order.alias(edits))
-    between = F.split(original, entities.mention_pattern(original))
-    pieces = F.zip_with(between, F.col(edits).surrogate, lambda kept, surrogate: F.concat_ws("", kept, surrogate))
-    edited = join_per_key(affected.withColumn(text_key, F.sha2(original, 256)), per_text, [text_key]).withColumns(
-        {text: F.array_join(pieces, ""), report: F.transform(edits, lambda edit: edit.dropFields("place"))}
-    )
+    keyed = docs.withColumn(text_key, F.unhex(F.sha2(text, 256)))
+    mentions, pattern = _find_mentions(keyed.select(text, text_key).toDF("text", "text_key"), key.encode())
+    per_text = _edits_per_text(mentions, key.encode()).toDF(text_key, edits)
+    affected, listed = IdSet.of(per_text, text_key), F.transform(edits, lambda edit: edit.dropFields("place"))
+    edited = join_per_key(affected.rows_in(keyed), per_text, [text_key])
+    edited = edited.withColumns({text: _edited(F.col(text), F.col(edits), pattern), report: listed})
     nothing = F.array().cast(edited.schema[report].dataType)
-    return docs.where(~entities.has_entities(original)).withColumn(report, nothing).union(edited.drop(text_key, edits))
+    return affected.rows_outside(keyed).withColumn(report, nothing).drop(text_key).union(edited.drop(text_key, edits))

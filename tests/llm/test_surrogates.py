@@ -1,8 +1,12 @@
 """Surrogates for personal data. Every name, address and number here is made up for the tests."""
 
+import hmac
 import re
+import unicodedata
+from itertools import count
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from martwright.llm import queries
@@ -21,6 +25,12 @@ TEXTS = {
     "names": "Maria McBride met Peter Quill-Roe. Later Ms. McBride called Peter.",
     "cyrillic": "Пишет Ольга Кузнецова.",
     "greek": "Ο Νίκος Παπαδόπουλος",
+    "bare": "McBride left. Who knows? Ask who knows, who cares and who came.",
+    "ordinary word": "Dr. Who met Who.",
+    "titles": "Mrs. Gertrude and Mr. Wolfgang, Mr. Smith and Mrs. Smith, Mrs. James",
+    "forms": "John F. Kennedy, Laura van der Berg, JOHN SMITH and Dr. J.R. Tolkien",
+    "dialled": "+442079460958 and +44 (0)20 7946 0958 and 1202-555-0143",
+    "shouted": "THE ANA SAID MS DOS",
     "long": f"{prose(1, 40_000)} jo.doe7@mail.example.org",
     "clean": "Apache License, Version 2.0. Pi is 3.1415926535897932, build 1.2.3.4.5, 999.1.1.1, ab4111111111111111cd",
 }
@@ -69,7 +79,67 @@ def test_names_keep_gender_script_and_coreference(result):
 
 
 def test_lookalikes_are_left_alone(result):
-    assert result["clean"] == TEXTS["clean"]
+    assert result["clean"] == TEXTS["clean"] and result["shouted"] == TEXTS["shouted"]
+
+
+def test_a_number_is_the_same_however_it_is_dialled(result):
+    *_, national, _, area, first, last = result["phone"].split()
+    expected = [f"+44{area}{first}{last}", f"+44 (0){area} {first} {last}", "1" + national.replace(".", "-")]
+    assert result["dialled"] == " and ".join(expected)
+
+
+def test_a_name_is_followed_into_other_texts_unless_it_is_an_ordinary_word(result):
+    assert result["bare"] == TEXTS["bare"].replace("McBride", result["names"].split()[1])
+    assert re.fullmatch(r"Dr\. (?!Who)(\w+) met \1\.", result["ordinary word"])
+
+
+def test_titles_decide_the_gender_if_they_agree(result):
+    assert re.fullmatch(r"Mrs\. \w+ina and Mr\. \w+ius, Mr\. (\w{5}) and Mrs\. \1, Mrs\. \w+ina", result["titles"])
+
+
+def test_initials_particles_and_capitals_do_not_hide_a_name(result):
+    pattern = r"(\w+) F\. \w{7}, \w+ van der \w{4}, ([A-Z]+) ([A-Z]+) and Dr\. J\.R\. \w{7}"
+    given, shouted, family = re.fullmatch(pattern, result["forms"]).groups()
+    assert shouted == given.upper() and f"Mr. {family.title()} and" in result["titles"]
+    assert not re.search("John|Kennedy|Laura|Berg|SMITH|Tolkien", result["forms"])
+
+
+def test_names_made_of_any_cased_letter_change_and_keep_their_script(spark):
+    capitals = [one for one in map(chr, range(0x20000)) if unicodedata.category(one) == "Lu"]
+    known = table_of(spark, "capital string", list(zip(capitals))).where(F.col("capital").rlike(r"\p{Lu}"))
+    names = [capital + capital.lower() * 6 for (capital,) in rows_of(known)] + ["Արամ", "Nguyễn", "Tha\u0309o"]
+    texts = replaced(spark, {name: f"Dr. {name}" for name in names})
+    found = {name: text.removeprefix("Dr. ") for name, text in texts.items()}
+
+    def scripts(word):
+        return {unicodedata.name(letter).split()[0] for letter in word if letter.isalpha()}
+
+    real, made_up = set(map(str.lower, names)), set(map(str.lower, found.values()))
+    assert len(made_up - real) == len(real)
+    own_scripts = set().union(*map(scripts, found.values()))
+    assert len(own_scripts) == 14 and all(len(scripts(one)) == 1 for one in found.values())
+    assert all(scripts(found[name]) == scripts(name) for name in names if scripts(name) <= own_scripts)
+    assert all(one.isascii() for one in found.values() if scripts(one) == {"LATIN"})
+
+
+def test_draws_and_collision_checks_equal_plain_python(spark):
+    def digest(address):
+        return hmac.digest(b"test key", f"ip_address:{address}".encode(), "sha256").hex()
+
+    def candidate(address, draw):
+        seed = xxhash.xxh64_intdigest(draw.to_bytes(4, "little"), xxhash.xxh64_intdigest(digest(address).encode(), 42))
+        hashes = (xxhash.xxh64_digest(at.to_bytes(4, "little"), seed) for at in (0, 2, 4, 6))
+        chances = (int.from_bytes(one, "big", signed=True) for one in hashes)
+        return ".".join(str(chance % (10 if draw < 3 else 256)) for chance in chances)
+
+    addresses = [".".join(f"{number:04}") for number in range(0, 10_000, 3)]
+    taken, expected, draws = set(addresses), {}, count()
+    while waiting := sorted(set(addresses) - set(expected), key=digest):
+        draw = next(draws)
+        for address in waiting:
+            if (drawn := candidate(address, draw)) not in taken:
+                taken.add(expected.setdefault(address, drawn))
+    assert next(draws) > 3 and replaced(spark, {address: address for address in addresses}) == expected
 
 
 def test_the_key_decides_the_surrogates(spark, result):
