@@ -30,9 +30,9 @@ class QualityRules:
     """The limits that a document has to keep. Distances use base-2 logarithms and lie between 0 and 1.
 
     A histogram of few observations is off by chance, so each limit's square grows by its allowance divided
-    by the document's characters or words. A language with fewer than ``min_reference_documents`` documents of
-    ``min_words`` words has no reference. Its common words are its function words: the ``common_words`` most
-    frequent ones of at most ``common_word_letters`` letters.
+    by the document's characters or words. So is a reference learned from few documents of ``min_words`` words,
+    which adds ``reference_allowance`` divided by the square of their number. A language's common words are its
+    function words: the ``common_words`` most frequent ones of at most ``common_word_letters`` letters.
     """
 
     min_words: int = 50
@@ -43,7 +43,7 @@ class QualityRules:
     word_allowance: float = 7.0
     common_words: int = 16
     common_word_letters: int = 5
-    min_reference_documents: int = 10
+    reference_allowance: float = 1.0
 
 
 def _peeled_counts(text: Column, classes: Sequence[str]) -> Column:
@@ -144,8 +144,7 @@ def _character_references(texts: DataFrame, rules: QualityRules) -> DataFrame:
     measured = with_fields(texts.where(F.col("text").rlike(has_min_words)), shares)
     medians = [F.median(F.rint(F.col("shares")[at] * 1000)) for at in range(len(CHARACTER_CLASSES) + 3)]
     found = measured.groupBy("language").agg(F.count("*").alias("documents"), F.array(*medians).alias("medians"))
-    trusted = found.where(F.col("documents") >= rules.min_reference_documents)
-    return trusted.select("language", "documents", _shares(F.col("medians")).alias("character_shares"))
+    return found.select("language", "documents", _shares(F.col("medians")).alias("character_shares"))
 
 
 def _word_references(texts: DataFrame, rules: QualityRules) -> DataFrame:
@@ -168,7 +167,8 @@ def language_references(
     """What is usual in each language, learned from all of ``docs``.
 
     Character shares are medians over documents, so junk and floods of copies do not move them while they
-    are a minority. Documents without a language share a character reference, but have no common words.
+    are a minority. Documents without a language share a character reference, but have no common words. Of
+    equally frequent words the smaller is the more common, and an empty table gives no references.
     """
     texts = docs.select(F.col(language).alias("language"), F.col(text).alias("text"))
     return written_out(_character_references(texts, rules).join(_word_references(texts, rules), "language", "left"))
@@ -187,7 +187,8 @@ def _measures(text: Column, reference: Column, rules: QualityRules) -> Column:
         )
 
     def too_far(distance: Column, limit: float, allowance: float, observations: Column) -> Column:
-        allowed = limit**2 + F.try_divide(F.lit(allowance), observations)
+        doubt = rules.reference_allowance / reference.documents**2
+        allowed = limit**2 + F.try_divide(F.lit(allowance), observations) + doubt
         return F.coalesce(distance * distance > allowed, F.lit(False))
 
     def judged(found: Column) -> Column:
@@ -238,6 +239,6 @@ def drop_low_quality(
 def _with_reference(docs: DataFrame, references: DataFrame, language: str) -> tuple[DataFrame, str]:
     """The documents with their language's reference as a struct, and the name of that column."""
     key, name = unused_name(docs, "language"), unused_name(docs, "reference")
-    reference = F.struct("character_shares", "common_words", "word_shares").alias(name)
+    reference = F.struct("documents", "character_shares", "common_words", "word_shares").alias(name)
     packed = broadcast_if_small(references.select(F.col("language").alias(key), reference), 10_000)
     return join_per_key(docs.withColumn(key, F.col(language)), packed, [key], "left").drop(key), name

@@ -1,8 +1,11 @@
 """Quality measures against plain Python, and verdicts against labels that the rules never saw."""
 
 import math
+import unicodedata
 from collections import Counter
+from functools import cache
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,7 +61,7 @@ def test_each_histogram_can_reject_and_the_guards_hold(spark, references):
         "clean": (clean, "en", True),
         "capitals": (" ".join(word if len(word) < 5 else word.upper() for word in words(clean)), "en", False),
         "no common words": (prose(101, 400, stop_words=["og", "ikke", "jeg", "det", "som"]), "en", False),
-        "too few documents for a reference": (clean.upper(), "rare", True),
+        "a reference of one document proves nothing": (clean.upper(), "rare", True),
         "no language": (clean, None, True),
         "fifty words": (prose(102, 50), "en", True),
         "forty-nine words": (prose(102, 49), "en", False),
@@ -71,6 +74,52 @@ def test_each_histogram_can_reject_and_the_guards_hold(spark, references):
     assert [row[0] for row in rows_of(drop_low_quality(docs, references))] == expected
 
 
+def test_junk_is_dropped_from_small_languages_too(spark):
+    junk = " ".join(f"{word.upper()}!!" for word in words(prose(0, 200)))
+    rows = [(at, prose(at, 200) if at else junk, str(size)) for size in (4, 9, 10, 11) for at in range(size)]
+    docs = table_of(spark, DOCS, rows)
+    assert rows_of(drop_low_quality(docs, language_references(docs))) == sorted(row for row in rows if row[0])
+
+
+@cache
+def character_class(character):
+    kind = unicodedata.category(character)
+    tests = [kind in ("Lu", "Lt"), kind in ("Lo", "Lm") or kind[0] == "M", kind[0] == "N", kind == "Ll"]
+    tests += [character in listed for listed in (".,;:'\"()-", "!?", "#*$%&|<>", " \t\n\x0b\x0c\r")]
+    return [*tests, True].index(True)
+
+
+def distance(counts, reference):
+    shares = [np.array(bins) / sum(bins) for bins in (counts, reference)]
+    return math.sqrt(sum(one[one > 0] @ np.log2(2 * one[one > 0] / sum(shares)[one > 0]) for one in shares) / 2)
+
+
+def test_references_distances_and_verdicts_equal_plain_python(documents):
+    judged = judge_quality(documents, language_references(documents)).collect()
+    for language in {row.lang for row in judged}:
+        rows = [row for row in judged if row.lang == language]
+        classes = np.array([np.bincount(list(map(character_class, row.text)), minlength=9) for row in rows])
+        long = classes[[len(words(row.text)) >= 50 for row in rows]]
+        usual = np.median(np.rint(long / long.sum(axis=1, keepdims=True) * 1000), axis=0)
+        seen = Counter(word for row in rows for word in words(row.text))
+        common = sorted((word for word in seen if len(word) <= 5 and word.isalpha()), key=lambda w: (-seen[w], w))[:16]
+
+        def binned(counts):
+            return [*(counts[word] for word in common), counts.total() - sum(counts[word] for word in common)]
+
+        for row, counts in zip(rows, classes):
+            by_class, by_word = distance(counts, usual), distance(binned(Counter(words(row.text))), binned(seen))
+            excess = max(by_class**2 - 0.15**2 - 18 / row.word_chars, by_word**2 - 0.24**2 - 7 / row.n_words)
+            assert (row.character_distance, row.word_distance) == pytest.approx((by_class, by_word))
+            assert row.kept == (not row.base_failed and excess <= 1 / len(long) ** 2)
+
+
+def test_equally_common_words_are_taken_in_their_order(spark):
+    tied = [first + second for first in "zyxwvutsrq" for second in "abcde"]
+    reference = language_references(table_of(spark, DOCS, [(0, " ".join(tied), "xx")])).first()
+    assert reference.common_words == sorted(tied)[:16]
+
+
 def test_jensen_shannon_distance(spark):
     rows = [([2, 2], [0.5, 0.5]), ([3, 0], [0.0, 1.0]), ([1, 0, 0], [0.5, 0.5, 0.0]), ([0, 0], [0.5, 0.5]), ([1], None)]
     pairs = table_of(spark, "counts array<int>, shares array<double>", rows)
