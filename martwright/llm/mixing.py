@@ -2,8 +2,8 @@
 
 A naive Bayes classifier, trained on a labelled table, gives every document a posterior over the domains.
 Projected gradient descent then fits a sampling rate per document, so that the expected tokens of each
-domain meet its target. All of it is Spark SQL, and no step groups documents by domain or source: a pass
-adds up one number per domain where the rows lie, so a dominant source is no hot key.
+domain meet its target. All work on documents is Spark SQL, and none groups them by domain or source: a pass
+adds up a few numbers per domain where the rows lie, so a dominant source is no hot key.
 """
 
 from __future__ import annotations
@@ -13,19 +13,33 @@ import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.nested import let
-from martwright.llm.columns import bounded_sample, constant, total, uniform, unused_name, with_fields, words_of
-from martwright.session import written_out
+from martwright.llm.columns import (
+    WHITE_SPACE,
+    bounded_sample,
+    constant,
+    total,
+    uniform,
+    unused_name,
+    with_fields,
+    words_of,
+)
 
 MAX_DOMAINS = 256
+MAX_RATE = 1000.0
 
-_STEPS_PER_TABLE = 12
+# A step that lowers the miss by this share is progress, however small the miss has become.
+_PROGRESS = 0.01
 _LOG = logging.getLogger(__name__)
 
+# One number for each domain.
+Vector = list[float]
+
 
 @dataclass(frozen=True)
 class DomainClassifier:
@@ -38,25 +52,37 @@ class DomainClassifier:
 
 @dataclass(frozen=True)
 class Mixture:
-    """Documents with their fitted rate, and per domain the tokens asked for and to be expected."""
+    """Documents with their fitted rate, and per domain the tokens asked for and to be expected.
+
+    ``steps`` are those of the descent, one number per domain each. ``converged`` says that all targets are met.
+    """
 
     documents: DataFrame
     target_tokens: dict[str, float]
     expected_tokens: dict[str, float]
-    steps: int
+    steps: list[Vector]
     converged: bool
 
+    @property
+    def missed_tokens(self) -> dict[str, float]:
+        """By how many tokens each domain lies above its target, or below it if negative."""
+        return {name: self.expected_tokens[name] - target for name, target in self.target_tokens.items()}
+
 
 def _feature(word: Column, features: int) -> Column:
     return F.pmod(F.hash(word), F.lit(features))
 
 
 def train_domain_classifier(
-    labelled: DataFrame, text: str = "text", domain: str = "domain", max_labelled: int = 2000, features: int = 2048
+    labelled: DataFrame, text: str = "text", domain: str = "domain", max_labelled: int = 500, features: int = 2048
 ) -> DomainClassifier:
-    """Fit the classifier on at most ``max_labelled`` distinct rows; rows without words or domain teach nothing."""
+    """Fit the classifier on at most ``max_labelled`` distinct rows of each domain, so that none is left out.
+
+    Rows without words or domain teach nothing, repeated rows count once, and an empty table gives no domains.
+    """
     rows = labelled.select(F.col(domain).cast("string").alias("domain"), F.col(text).alias("text"))
-    sample = bounded_sample(rows.where(F.isnotnull("domain")), max_labelled)
+    usable = rows.where(F.isnotnull("domain") & F.col("text").rlike(f"[^{WHITE_SPACE}]"))
+    sample = bounded_sample(usable, max_labelled, per="domain")
     words = sample.select("domain", F.explode(words_of("text")).alias("word"))
     cells = words.groupBy("domain", _feature(F.col("word"), features)).count()
     counts = defaultdict(lambda: [0] * features)
@@ -89,7 +115,8 @@ def with_memberships(
 
     Naive Bayes is all but certain about any long text. Every word is read, but together they weigh no more
     than ``evidence_words`` independent ones, so a mixed text belongs to each of its domains in part. A null
-    or empty text has no tokens and the priors as its posteriors.
+    or empty text has no tokens and the priors as its posteriors. Each row is read for itself, so repeated rows
+    get equal values and an empty table stays empty.
     """
     width = max(map(len, classifier.log_likelihoods), default=1)
 
@@ -106,70 +133,129 @@ def with_memberships(
     return with_fields(docs, let(F.transform(words_of(text), lambda word: _feature(word, width)), membership))
 
 
-def _descend(rate: Column, posteriors: Column, steps: list[list[float]], max_rate: float) -> Column:
-    """A document's rate after some steps. A step holds one number per domain and ends with the projection."""
+def _stepped(rate: Column, posteriors: Column, step: Column, max_rate: float) -> Column:
+    """A document's rate after one step against its gradient, projected back between its bounds."""
+    gradient = F.zeroifnull(total(F.zip_with(posteriors, step, lambda share, size: share * size)))
+    return F.least(F.greatest(rate - gradient, F.lit(0.0)), F.lit(float(max_rate)))
+
 
-    def stepped(before: Column, step: Column) -> Column:
-        gradient = F.zeroifnull(total(F.zip_with(posteriors, step, lambda share, size: share * size)))
-        return F.least(F.greatest(before - gradient, F.lit(0.0)), F.lit(float(max_rate)))
+def _rate_after(steps: list[Vector], posteriors: Column, max_rate: float) -> Column:
+    """A rate follows from the posteriors and the steps alone, so no pass has to store it."""
+    taken, start = constant(steps, "array<array<double>>"), F.lit(min(1.0, float(max_rate)))
+    return F.aggregate(taken, start, lambda rate, step: _stepped(rate, posteriors, step, max_rate))
 
-    return F.aggregate(constant(steps, "array<array<double>>"), rate, stepped)
+
+def _expected_tokens(table: DataFrame, steps: list[Vector], trials: list[Vector], max_rate: float) -> list[Vector]:
+    """One pass: each domain's expected tokens if ``steps`` are followed by one of the ``trials``, for each of those."""
+    shares = F.col("posteriors")
+    rated = with_fields(table, F.struct(_rate_after(steps, shares, max_rate).alias("rate")))
+    tried = rated.select("*", F.posexplode(constant(trials, "array<array<double>>")).alias("trial", "step"))
+    drawn = (F.col("tokens") * _stepped(F.col("rate"), shares, F.col("step"), max_rate)).alias("drawn")
+    cells = with_fields(tried, F.struct(drawn)).select("trial", "drawn", F.posexplode(shares).alias("domain", "share"))
+    expected = [[0.0] * len(trial) for trial in trials]
+    for trial, domain, tokens in cells.groupBy("trial", "domain").agg(F.sum(cells.drawn * cells.share)).collect():
+        # Sums differ in their last bits from run to run; rounding keeps that out of the rates.
+        expected[trial][domain] = float(f"{tokens or 0:.9e}")
+    return expected
+
+
+def _plus(vector: Vector, times: float, other: Vector) -> Vector:
+    return [own + times * added for own, added in zip(vector, other)]
+
+
+def _product(one: Vector, other: Vector, sizes: Vector) -> float:
+    """The inner product whose square norm is the loss."""
+    return sum(first * second / size for first, second, size in zip(one, other, sizes))
+
+
+def _extrapolated(errors: Vector, sizes: Vector, history: list[tuple[Vector, Vector]]) -> Vector:
+    """The mix of recent steps whose effects best cancel the errors, and a plain step for the rest (Anderson, 1965)."""
+    leap, independent = [0.0] * len(errors), []
+    for step, effect in reversed(history[-len(errors) :]):
+        whole = _product(effect, effect, sizes)
+        for known_step, known_effect, square in independent:
+            overlap = _product(effect, known_effect, sizes) / square
+            step, effect = _plus(step, -overlap, known_step), _plus(effect, -overlap, known_effect)
+        if (square := _product(effect, effect, sizes)) > 1e-10 * whole:
+            independent.append((step, effect, square))
+            share = _product(errors, effect, sizes) / square
+            leap, errors = _plus(leap, share, step), _plus(errors, -share, effect)
+    return [mixed + error / size for mixed, error, size in zip(leap, errors, sizes)]
+
+
+def _descend(
+    table: DataFrame, available: Vector, targets: Vector, max_rate: float, allowed: float
+) -> tuple[list[Vector], Vector]:
+    """The steps of the descent, and the errors that they leave."""
+    errors = [size * min(1.0, max_rate) - target for size, target in zip(available, targets)]
+    sizes, history, stride = [max(size, 1e-9) for size in available], [], 8.0
+
+    def miss(found: Vector) -> float:
+        return math.sqrt(_product(found, found, sizes) * sum(sizes))
+
+    while any(abs(error) > allowed for error in errors):
+        lengths, leap = [1, stride / 4, stride, 4 * stride], _extrapolated(errors, sizes, history)
+        trials = [[length * error / size for error, size in zip(errors, sizes)] for length in lengths]
+        trials += [leap, [part / 4 for part in leap]]
+        expected = _expected_tokens(table, [step for step, _ in history], trials, max_rate)
+        misses = [miss(_plus(tokens, -1, targets)) for tokens in expected]
+        if miss(errors) - min(misses) <= min(allowed, _PROGRESS * miss(errors)):
+            break
+        best, stride = misses.index(min(misses)), max(min(zip(misses, lengths))[1], 8.0)
+        before, errors = errors, _plus(expected[best], -1, targets)
+        history.append((trials[best], _plus(before, -1, errors)))
+    return [step for step, _ in history], errors
+
+
+def _target_tokens(
+    available: Mapping[str, float], weights: Mapping[str, float], unlisted: str, total_tokens: float | None
+) -> Vector:
+    shares = {name: size / sum(available.values()) for name, size in available.items() if size > 0}
+    others = {name: share * (unlisted == "keep") for name, share in shares.items() if name not in weights}
+    if others and unlisted not in ("keep", "drop"):
+        raise ValueError(f"the domains {sorted(others)} have no weight; give them one, or say what becomes of them")
+    if asked := sum(weights.get(name, 0) for name in shares):
+        shares = {name: others.get(name, (1 - sum(others.values())) * weights.get(name, 0) / asked) for name in shares}
+    budget = sum(available.values()) if total_tokens is None else total_tokens
+    return [budget * shares.get(name, 0) for name in available]
 
 
 def fit_rates(
     members: DataFrame,
     domains: Sequence[str],
     weights: Mapping[str, float],
+    unlisted: Literal["fail", "keep", "drop"] = "fail",
     total_tokens: float | None = None,
-    max_rate: float = math.inf,
+    max_rate: float = MAX_RATE,
     tolerance: float = 1e-4,
-    max_steps: int = 200,
     tokens: str = "n_tokens",
     posteriors: str = "posteriors",
     rate: str = "rate",
 ) -> Mixture:
     """Fit each row's ``rate``, between 0 and ``max_rate``, to the domains' target shares of ``total_tokens``.
 
-    The loss is the sum over domains of (expected - target)² / available tokens. Measured in tokens, its
-    curvature is at most 1, so unit steps from a rate of 1 never raise it. The descent ends when every domain
-    is within ``tolerance`` of the total from its target. If it stalls or runs out of steps first, the result
-    is the best fit so far and not ``converged``.
+    The loss is the sum over domains of (expected - target)² / available tokens. Its curvature is at most 1, so
+    a unit step never raises it. A pass reads only the tokens and posteriors of ``members``, which should be a
+    stored table; it tries that step, three longer and two extrapolated ones, and takes the best. The descent
+    ends when every domain is within ``tolerance`` of the total from its target, or when no step gains that
+    much: the targets are then out of reach, and the result says by how far.
 
-    The total defaults to the corpus's own. A domain without a weight gets 0, and the weights of domains that
-    have no tokens are shared among the others; if none is left, or the table is empty, every rate is 1.
-    Rows with null tokens or posteriors add to no domain. Equal rows get equal rates.
+    The total defaults to the corpus's own. A domain without a weight is an error, unless ``unlisted`` says to
+    keep its present share or to drop it. The weights of domains without tokens are shared among the others; if
+    none is left, all keep their shares. Rows with null tokens or posteriors add to no domain, equal rows get
+    equal rates, and an empty table stays empty.
     """
     if not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("target weights must be finite and not negative")
-    table, steps = written_out(members.withColumn(rate, F.lit(1.0))), []
-
-    def rated() -> DataFrame:
-        return table.withColumn(rate, _descend(F.col(rate), F.col(posteriors), steps, max_rate))
-
-    def expected_tokens() -> list[float]:
-        shares = (F.col(rate) * F.col(tokens) * F.get(posteriors, at) for at in range(len(domains)))
-        return rated().agg(F.array(F.count("*"), *(F.zeroifnull(F.sum(share)) for share in shares))).first()[0][1:]
-
-    expected = available = expected_tokens()
-    asked = [weights.get(name, 0) if size > 0 else 0 for name, size in zip(domains, available)]
-    budget = sum(available) if total_tokens is None else total_tokens
-    targets = [budget * weight / sum(asked) for weight in asked] if any(asked) else available
-    taken, loss = 0, math.inf
-    while True:
-        errors = [found - target for found, target in zip(expected, targets)]
-        # Sums differ in their last bits from run to run; rounding keeps that out of the rates.
-        step = [round(error / size, 9) if size else 0.0 for error, size in zip(errors, available)]
-        before, loss = loss, sum(error * size for error, size in zip(errors, step))
-        converged = all(abs(error) <= tolerance * budget for error in errors) and (taken > 0 or max_rate >= 1)
-        if converged or taken == max_steps or loss >= before * (1 - tolerance):
-            break
-        if len(steps) == _STEPS_PER_TABLE:
-            table, steps = written_out(rated()), []
-        steps.append(step)
-        expected, taken = expected_tokens(), taken + 1
-    if not converged:
-        _LOG.warning("the mixture misses a target by %.0f of %.0f tokens", max(map(abs, errors), default=0), budget)
-    return Mixture(rated(), dict(zip(domains, targets)), dict(zip(domains, expected)), taken, converged)
+    table = members.select(F.col(tokens).alias("tokens"), F.col(posteriors).alias("posteriors"))
+    [available] = _expected_tokens(table, [], [[0.0] * len(domains)], max_rate=1)
+    targets = _target_tokens(dict(zip(domains, available)), weights, unlisted, total_tokens)
+    steps, errors = _descend(table, available, targets, max_rate, tolerance * sum(targets))
+    worst = max(map(abs, errors), default=0)
+    if not (converged := worst <= tolerance * sum(targets)):
+        _LOG.warning("the mixture misses a target by %.0f of %.0f tokens", worst, sum(targets))
+    rated = members.withColumn(rate, _rate_after(steps, F.col(posteriors), max_rate))
+    return Mixture(rated, dict(zip(domains, targets)), dict(zip(domains, _plus(targets, 1, errors))), steps, converged)
 
 
 def drawn_copies(rate: str = "rate", by: Sequence[str] = ("doc_id",), seed: int = 0) -> Column:

@@ -19,6 +19,7 @@ from martwright.llm.near_duplicates import Similarity, near_duplicate_groups
 from martwright.llm.neighbours import nearest_neighbours
 from martwright.llm.quality import judge_quality, language_references
 from martwright.llm.secret_scans import KNOWN_FORMS, RANDOM, scan_secrets, train_secret_scanner
+from martwright.llm.starter_pages import labelled_pages
 from martwright.llm.surrogates import replace_personal_data
 from martwright.llm.token_counts import length_histogram, length_profile
 from martwright.llm.url_filters import ALLOW, BLOCK, UrlRule, dictionary_of, judge_urls, train_url_classifier
@@ -72,7 +73,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
-    tree = train_block_tree(starter_labels.labelled_pages(spark))
+    tree = train_block_tree(labelled_pages(spark))
     extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"), tree)
     return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
 
@@ -125,14 +126,23 @@ def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's posterior per domain, the rate that mixes all sources to ``TARGET_WEIGHTS``, and its copies.
 
     The domains are languages: those stated in ``lang`` are the labels, but a document counts for what it reads like.
+    Languages without a weight keep their share. ``miss_<domain>`` is how many tokens the whole mix is off its target.
     """
     docs = read_corpus_table(spark, data_dir, "documents")
     classifier = mixing.train_domain_classifier(docs, domain="lang")
     members = mixing.with_memberships(docs, classifier).select("doc_id", "source", "n_tokens", "posteriors")
-    rated = mixing.fit_rates(members, classifier.domains, TARGET_WEIGHTS).documents
+    mixture = mixing.fit_rates(written_out(members), classifier.domains, TARGET_WEIGHTS, unlisted="keep")
     places = {name: at for at, name in enumerate(classifier.domains)}
-    posteriors = (F.zeroifnull(F.get("posteriors", places.get(name, -1))).alias(f"p_{name}") for name in TARGET_WEIGHTS)
-    return rated.select("doc_id", "source", "n_tokens", *posteriors, "rate", mixing.drawn_copies().alias("copies"))
+    return mixture.documents.select(
+        "doc_id",
+        "source",
+        "n_tokens",
+        *(F.zeroifnull(F.get("posteriors", places.get(name, -1))).alias(f"p_{name}") for name in TARGET_WEIGHTS),
+        "rate",
+        mixing.drawn_copies().alias("copies"),
+        F.lit(mixture.converged).alias("targets_met"),
+        *(F.lit(mixture.missed_tokens.get(name, 0.0)).alias(f"miss_{name}") for name in TARGET_WEIGHTS),
+    )
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

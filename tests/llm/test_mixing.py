@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.llm import mixing, queries
+from martwright.llm.columns import bounded_sample, uniform, words_of
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, plan_of, prose, table_of, words
 
@@ -24,16 +25,67 @@ def test_the_corpus_meets_its_targets(spark, large_dir):
         assert list(shares) == pytest.approx(list(queries.TARGET_WEIGHTS.values()), abs=error)
 
 
-def test_rates_follow_projected_gradient_descent_past_both_bounds(spark):
+def overlapping(spark, concentrations):
     random = np.random.default_rng(0)
-    tokens, shares = random.integers(1, 500, 200), random.dirichlet([0.6, 0.3, 0.3], 200)
-    members = table_of(spark, MEMBERS, list(zip(range(200), tokens.tolist(), shares.tolist())))
-    mixture = mixing.fit_rates(members, "abc", {"a": 1, "b": 3, "c": 3}, max_rate=2.5, max_steps=14)
-    rates, targets = np.ones(200), tokens.sum() * np.array([1, 3, 3]) / 7
-    for _ in range(14):
-        rates = np.clip(rates - shares @ (((rates * tokens) @ shares - targets) / (tokens @ shares)), 0, 2.5)
-    assert mixture.steps == 14 and rates.min() == 0 and rates.max() == 2.5
-    assert [rate for _, rate in rows_of(mixture.documents, "doc_id", "rate")] == pytest.approx(rates, abs=1e-6)
+    tokens, shares = random.integers(1, 500, 200), random.dirichlet(concentrations, 200)
+    return tokens, shares, table_of(spark, MEMBERS, list(zip(range(200), tokens.tolist(), shares.tolist())))
+
+
+def test_rates_follow_projected_gradient_descent_past_both_bounds_to_its_optimum(spark):
+    tokens, shares, members = overlapping(spark, [0.6, 0.3, 0.3])
+    mixture = mixing.fit_rates(members, "abc", {"a": 1, "b": 9, "c": 9}, max_rate=1.5)
+    replayed, plain, targets = np.ones(200), np.ones(200), tokens.sum() * np.array([1, 9, 9]) / 19
+    for step in mixture.steps:
+        replayed = np.clip(replayed - shares @ step, 0, 1.5)
+    for _ in range(20_000):
+        plain = np.clip(plain - shares @ (((plain * tokens) @ shares - targets) / (tokens @ shares)), 0, 1.5)
+    assert replayed.min() == 0 and replayed.max() == 1.5 and not mixture.converged
+    assert [rate for _, rate in rows_of(mixture.documents, "doc_id", "rate")] == pytest.approx(replayed, abs=1e-6)
+    best_miss = (plain * tokens) @ shares - targets
+    assert list(mixture.missed_tokens.values()) == pytest.approx(best_miss, abs=0.005 * tokens.sum())
+
+
+def test_domains_that_overlap_much_are_met_in_few_passes(spark):
+    tokens, shares, members = overlapping(spark, [6, 4, 4])
+    mixture = mixing.fit_rates(members, "abc", dict.fromkeys("abc", 1))
+    rates = np.array(rows_of(mixture.documents, "doc_id", "rate"))[:, 1]
+    assert mixture.converged and len(mixture.steps) <= 8
+    assert (rates * tokens) @ shares / tokens.sum() == pytest.approx([1 / 3] * 3, abs=1e-4)
+
+
+def test_a_domain_without_a_weight_is_never_dropped_unasked(spark):
+    members = table_of(spark, MEMBERS, [(at, size, np.eye(3)[at].tolist()) for at, size in enumerate([70, 10, 20])])
+    with pytest.raises(ValueError, match="no weight"):
+        mixing.fit_rates(members, "abc", {"a": 1, "b": 1})
+    for unlisted, expected in (("keep", [40, 40, 20]), ("drop", [50, 50, 0])):
+        mixture = mixing.fit_rates(members, "abc", {"a": 1, "b": 1}, unlisted)
+        assert list(mixture.expected_tokens.values()) == pytest.approx(expected)
+
+
+def test_a_flood_of_one_row_changes_neither_sample_nor_model(spark):
+    rows = [(prose(at, 9), "common" if at > 2 else str(at)) for at in range(190)]
+    distinct = table_of(spark, "text string, domain string", rows)
+    flooded = distinct.union(spark.range(400_000).select(*map(F.lit, rows[9])))
+    assert rows_of(bounded_sample(flooded, 500)) == rows_of(distinct)
+    assert rows_of(bounded_sample(flooded, 20)) == rows_of(distinct.orderBy(uniform("text", "domain")).limit(20))
+    models = [mixing.train_domain_classifier(table, max_labelled=5) for table in (distinct, flooded)]
+    assert models[0] == models[1] and models[0].domains == ["0", "1", "2", "common"]
+
+
+def test_posteriors_equal_those_of_a_plain_naive_bayes(spark, documents):
+    classifier = mixing.train_domain_classifier(documents, domain="lang", max_labelled=1_000)
+    vocabulary = documents.select(F.explode(words_of("text")).alias("word")).distinct()
+    feature_of = dict(rows_of(vocabulary.select("word", F.pmod(F.hash("word"), F.lit(2048)))))
+
+    def counted(text):
+        return np.bincount([feature_of[word] for word in words(text)], minlength=2048)
+
+    labelled = set(rows_of(documents, "lang", "text"))
+    counts = np.array([sum(counted(text) for lang, text in labelled if lang == name) for name in classifier.domains])
+    likelihoods = np.log((counts + 1) / (counts + 1).sum(axis=1, keepdims=True))
+    for text, posteriors in rows_of(mixing.with_memberships(documents, classifier), "text", "posteriors"):
+        joint = counts.sum(axis=1) * np.exp(likelihoods @ counted(text) * 8 / max(len(words(text)), 8))
+        assert posteriors == pytest.approx(joint / joint.sum(), abs=1e-3)
 
 
 def test_unreachable_targets_are_reported_and_missing_domains_give_up_their_weight(spark):
