@@ -1,8 +1,8 @@
 """From raw documents to token ids: quality rules, near-duplicate removal, surrogates, mixing and encoding.
 
 Each stage takes the session, the documents that the stage before it left and the folder of the tables.
-All but the last return the columns of ``documents``; further input columns are left behind. How a stage
-treats nulls, empty texts, repeated rows and empty tables is stated by the operator that it calls.
+All but the last return the columns of ``documents``. In every stage further input columns are left behind,
+whatever their names, texts of any length are read whole, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -22,32 +22,50 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short or repetitive, or unlike the others of their language."""
+    """Drop the documents that are too short or repetitive, or unlike the others of their language.
+
+    Null and empty texts go. Documents without a language are compared with each other. Repeated rows share a fate.
+    """
     return drop_low_quality(docs.select(*COLUMNS), language_references(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that a similarity of 0.8 or more connects."""
+    """Keep the document with the smallest id of each group that a similarity of 0.8 or more connects.
+
+    Texts without words and rows without an id resemble nothing and stay. Of other repeated rows one stays.
+    """
     return drop_near_duplicates(docs.select(*COLUMNS), Similarity(threshold=0.8, shingle_words=5))
 
 
 def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by surrogates, and count the characters of the changed texts anew."""
+    """Replace personal data by surrogates, and count the characters of the changed texts anew.
+
+    Every row stays, also with nulls or an empty text, and repeated rows get equal texts.
+    """
     replaced = replace_personal_data(docs.select(*COLUMNS), surrogate_key(spark))
     n_chars = F.when(F.size("surrogates") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return replaced.withColumn("n_chars", n_chars).select(*COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents so that the corpus keeps its size and its domains get their target weights."""
+    """Drop and repeat documents so that the corpus keeps its size and its domains get their target weights.
+
+    Languages without a weight keep their share. A null language is guessed from the text, a null or empty text
+    counts for no tokens, and repeated rows share a fate. If the targets are out of reach, the nearest mix found
+    is returned, with the ``missed_tokens`` per domain in the metadata of its ``lang`` column.
+    """
     classifier = mixing.train_domain_classifier(docs, domain="lang")
-    members = mixing.with_memberships(docs.select(*COLUMNS), classifier)
-    rated = mixing.fit_rates(members, classifier.domains, TARGET_WEIGHTS).documents
-    return mixing.repeat_rows(rated, mixing.drawn_copies()).select(*COLUMNS)
+    members = written_out(mixing.with_memberships(docs.select(*COLUMNS), classifier))
+    mixture = mixing.fit_rates(members, classifier.domains, TARGET_WEIGHTS, unlisted="keep")
+    mixed = mixing.repeat_rows(mixture.documents, mixing.drawn_copies()).select(*COLUMNS)
+    return mixed if mixture.converged else mixed.withMetadata("lang", {"missed_tokens": mixture.missed_tokens})
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids and their number, and whether decoding them gives the text back."""
+    """Each document's token ids and their number, and whether decoding them gives the text back.
+
+    Every row stays, repeated ones too. A null or empty text has no tokens.
+    """
     encoded = encode_verified(docs.select(*COLUMNS), BytePairCodec.from_file())
     n_tokens = F.size("token_ids").cast("bigint").alias("n_tokens")
     return encoded.select("doc_id", "lang", "source", "token_ids", n_tokens, "round_trips")
