@@ -109,7 +109,8 @@ class SecretScanner:
 def train_secret_scanner(labelled: DataFrame, max_labelled: int = 100_000, smoothing: float = 20.0) -> SecretScanner:
     """Fit both second-order models on at most ``max_labelled`` distinct rows of ``sample`` and ``is_random``.
 
-    Each run of key characters in a sample is an example; rows with a null are ignored.
+    Each run of key characters in a sample is an example; rows with a null are ignored. From an empty table both
+    models come out the same, so only the known forms are found.
     """
     sample = bounded_sample(labelled.select("sample", "is_random").dropna(), max_labelled)
     run = F.explode(F.regexp_extract_all("sample", F.lit(f"{_KEY_CHARACTER}+"), 0)).alias("run")

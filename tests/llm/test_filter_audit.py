@@ -54,7 +54,8 @@ def audit_by_brute_force(rows, names):
                 failing = {doc_id for doc_id in docs if name in docs[doc_id]}
                 gone, left = failing & left, left - failing
                 alone, lost = sum(one == {name} for one in docs.values()), sum((part, one) in marked for one in gone)
-                steps.append((name, (part, "".join(order), step, len(left), len(gone), len(failing - gone), alone, lost)))
+                sizes = map(len, (left, gone, failing - gone))
+                steps.append((name, (part, "".join(order), step, *sizes, alone, lost)))
                 shares[name] += len(gone)
         found += [(*counts, shares[name]) for name, counts in steps]
     return sorted(found)
@@ -101,7 +102,8 @@ def test_odd_texts_and_those_right_at_each_limit(spark, tmp_path):
     }
     for name, rows in tables.items():
         table_of(spark, queries.TABLES[name], rows).write.parquet(str(tmp_path / f"{name}.parquet"))
-    assert_matches_sql(queries.filter_interactions(spark, str(tmp_path)), str(tmp_path), queries_sql.FILTER_INTERACTIONS)
+    found = queries.filter_interactions(spark, str(tmp_path))
+    assert_matches_sql(found, str(tmp_path), queries_sql.FILTER_INTERACTIONS)
 
 
 def test_the_query_matches_its_sql_while_executors_are_lost(spark, medium_dir, lose_executors):

@@ -59,7 +59,8 @@ def test_a_window_keeps_every_leaf_with_a_match_and_few_others(indexed, low, hig
     tree, vectors, leaves = indexed
     anchors = vectors[::30]
     least, most = (np.full((len(anchors), 1), int(share * 256**2)) for share in (low, high))
-    asked = pa.StructArray.from_arrays([as_lists(m, "int64") for m in (anchors, least, most)], ["vector", "least", "most"])
+    fields = [as_lists(matrix, "int64") for matrix in (anchors, least, most)]
+    asked = pa.StructArray.from_arrays(fields, ["vector", "least", "most"])
     visited = np.array([np.isin(leaves, reached) for reached in tree.leaves_in_reach(asked).to_pylist()])
     scores = anchors @ vectors.T
     assert visited[(scores >= least) & (scores <= most)].all() and visited.mean() <= most_visited
@@ -71,8 +72,9 @@ def test_odd_rows_window_ends_clashing_columns_and_empty_tables(spark):
     alike = [(1, [1.0, 0.0], "a"), (2, [20.0], "a"), (2, [20.0], "a"), (3, [], "a"), (4, [-4.0, 0.0], "a")]
     unlike = [(at, [float(score), 1.0], "b") for at, score in enumerate([20, 19, 10, 9, 0, -3], 5)]
     odd = [(11, [15.0], None), (None, [15.0], "b"), *((at, vector, "b") for at, vector in enumerate(UNUSABLE, 12))]
-    table = table_of(spark, "vec_id bigint, embedding array<float>, label string", [*alike, *unlike, *odd, (20, [1], "c")])
-    table = table.withColumns({name: F.lit(name) for name in ("score", "vector", "leaf", "window", "rank", "anchor_id")})
+    rows = [*alike, *unlike, *odd, (20, [1], "c")]
+    clashing = {name: F.lit(name) for name in ("score", "vector", "leaf", "window", "rank", "anchor_id")}
+    table = table_of(spark, "vec_id bigint, embedding array<float>, label string", rows).withColumns(clashing)
     found = mine_hard_negatives(table.where("vec_id = 1 OR vec_id > 10"), table, scale=1)
     assert rows_of(found) == [(1, 2, 1, 6, 20, 19), (1, 2, 2, 7, 20, 10), (1, 3, 1, 9, 0, 0)]
     nothing = mine_hard_negatives(table, table.limit(0))

@@ -1,6 +1,7 @@
 """The corpus pipeline from end to end."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from martwright.llm.queries import TABLES, TARGET_WEIGHTS
 from martwright.session import written_out
-from tests.llm.corpus import ODD_TEXTS, table_of, words
+from tests.llm.corpus import ODD_TEXTS, prose, table_of, words
 
 
 def test_every_stage_takes_effect_on_what_the_one_before_left(spark, medium_dir, documents):
@@ -33,6 +34,28 @@ def test_every_stage_takes_effect_on_what_the_one_before_left(spark, medium_dir,
     assert all(row.round_trips and row.n_tokens == len(row.token_ids) > 0 for row in encoded)
 
 
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_each_stage_alone_takes_odd_rows_while_executors_are_lost(spark, medium_dir, lose_executors, name, stage):
+    rows = [(at, text, "en" if at % 2 else None, None, None) for at, text in enumerate([*ODD_TEXTS, prose(2, 99)])]
+    rows += [(None, prose(3, 99), "en", None, None)]
+    clashing = "kept rate posteriors n_tokens surrogates token_ids component_id _fields _copy".split()
+    docs = table_of(spark, TABLES["documents"], rows * 2).withColumns({column: F.lit("old") for column in clashing})
+    lose_executors()
+    result = written_out(stage(spark, docs, medium_dir))
+    everything = [None, *range(12)]
+    expected = {"quality_rules": [None, 10, 11] * 2, "near_dedup": [None, *(at for at in everything if at != 4)]}
+    assert Counter(row.doc_id for row in result.collect()) == Counter(expected.get(name, everything * 2))
+    assert name == "bpe_encoding" or result.columns == list(corpus_pipeline.COLUMNS)
+
+
+def test_mixing_keeps_a_language_without_a_weight_and_says_when_targets_are_out_of_reach(spark, medium_dir):
+    rows = [(at, prose(at, 200), "en" if at else "de") for at in range(30)]
+    rows += [(at, prose(at, 200).upper(), "it") for at in range(30, 70)]
+    mixed = corpus_pipeline.mix_sources(spark, table_of(spark, TABLES["documents"], rows), medium_dir)
+    assert mixed.where("lang = 'it'").count() == pytest.approx(40, rel=0.2)
+    assert written_out(mixed).schema["lang"].metadata["missed_tokens"]["de"] < 0
+
+
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     table_of(spark, TABLES["documents"], []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
