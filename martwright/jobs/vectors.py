@@ -84,7 +84,9 @@ def build_vector_table(
     return load.row_counts
 
 
-def _exchange(load: Load, name: str, before: DataFrame, after: DataFrame, reports: dict[str, DataFrame]) -> ChangeReport:
+def _exchange(
+    load: Load, name: str, before: DataFrame, after: DataFrame, reports: dict[str, DataFrame]
+) -> ChangeReport:
     """Put the entries in ``after`` in the place of the stored ones in ``before``, as far as they differ."""
     spark, tables = load.warehouse.spark, [stored_collection(load.warehouse, name)]
     differences = differing_entries(before, after).select("vector_id"), differing_entries(after, before)
@@ -104,7 +106,8 @@ def apply_upserts(warehouse: Warehouse, name: str, upserts: DataFrame) -> Change
     Upserts without an id, or whose vector does not fit the collection, are listed in ``<name>_refused``.
     """
     accepted, refused = split_upserts(upserts, _dimension(warehouse, name))
-    with cached(stored_collection(warehouse, name).lookup(accepted)) as before, warehouse.load(name) as load:
+    before = stored_collection(warehouse, name).lookup(accepted)
+    with cached(before), warehouse.load(name) as load:
         return _exchange(load, name, before, upsert_vectors(before, accepted), {f"{name}_refused": refused})
 
 
@@ -115,7 +118,8 @@ def apply_changes(warehouse: Warehouse, name: str, changes: DataFrame) -> Change
     that could not apply, and ``<name>_idle_deletions`` those that found no entry.
     """
     applied, refused = split_changes(changes, _dimension(warehouse, name))
-    with cached(stored_collection(warehouse, name).lookup(applied)) as before, warehouse.load(f"{name}-changes") as load:
+    before = stored_collection(warehouse, name).lookup(applied)
+    with cached(before), warehouse.load(f"{name}-changes") as load:
         after = dedup_keep_last(applied, ["vector_id"], ["seq"]).where("NOT is_deletion").select(before.columns)
         reports = {f"{name}_refused": refused, f"{name}_idle_deletions": idle_deletions(before, applied)}
         return _exchange(load, name, before, after, reports)

@@ -63,7 +63,8 @@ class ShardedTable:
             size = sum(sum(sizes.values()) for _, sizes in live_shards(self.warehouse.parts(self.name)))
         more = added.count()
         if layout is None or Shards.for_size(self.key, size + more).count >= _OUTGROWN * layout.count:
-            described = (F.col(field.name).alias(field.name, metadata=field.metadata) for field in self.read().schema)
+            fields = self.warehouse.schema(self.name)
+            described = (F.col(field.name).alias(field.name, metadata=field.metadata) for field in fields)
             self.replace(load, gone.rows_outside(self.read()).unionByName(added).select(*described), size + more)
         elif gone.size or more:
             rewritten = self._shards_of(removed) if gone.size else set()

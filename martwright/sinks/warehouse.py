@@ -278,7 +278,8 @@ class Load:
         if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in last.schema}:
             raise ValueError(f"{table} holds {last.schema.simpleString()}, not {rows.schema.simpleString()}")
         history = {"rows_before": last.rows_before + last.rows, "replaced_shards": sorted(replaced_shards)}
-        return self._write(table, rows.select(last.schema.names), Part(folder, last.schema, None, last.layout, **history))
+        part = Part(folder, last.schema, layout=last.layout, **history)
+        return self._write(table, rows.select(last.schema.names), part)
 
     def write_all(
         self, replace: Mapping[str, DataFrame] | None = None, append: Mapping[str, DataFrame] | None = None

@@ -23,7 +23,7 @@ def test_few_ids_shuffle_nothing(spark, medium_dir, configure):
     assert not any(is_shuffled for _, is_shuffled in scans_of(lookup_by_ids(albums, albums.limit(9), "album_id")))
 
 
-@pytest.mark.parametrize("limits", [{}, {"MAX_BLOCKS": 1}, {"MAX_IDS": 1}], ids=["filter", "crowded filter", "no filter"])
+@pytest.mark.parametrize("limits", [{}, {"MAX_BLOCKS": 1}, {"MAX_IDS": 1}], ids=["filter", "crowded", "no filter"])
 def test_every_way_of_looking_up_divides_the_rows_alike(frame, monkeypatch, limits):
     for name, limit in limits.items():
         monkeypatch.setattr(bloom, name, limit)

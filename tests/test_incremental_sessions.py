@@ -137,7 +137,7 @@ def merge(warehouse: Warehouse, source, day: int) -> dict[str, int]:
 def test_ten_changes_neither_join_nor_rewrite_the_whole_history(spark, warehouse):
     def source(first: int, last: int, later: int = 0):
         moment = F.when(F.col("id") < later, datetime(2025, 4, 2)).otherwise(datetime(2025, 4, 1))
-        return spark.range(first, last, 1, 1).select(F.col("id").alias("session_id"), moment.cast("timestamp_ntz").alias("ts"))
+        return spark.range(first, last, 1, 1).select("id", moment.cast("timestamp_ntz")).toDF("session_id", "ts")
 
     merge(warehouse, source(0, 1_000_000), 1)
     with measured(spark) as cost:

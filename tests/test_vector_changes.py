@@ -81,7 +81,8 @@ def test_a_tree_changes_locally_and_splits_its_full_leaves(frame, warehouse):
     change(crowd, [f"v{n}" for n in range(150, 300)])
     index = jobs.stored_index(warehouse, "c")
     assert max(rows_of(index.entries.groupBy("group").count(), "count")) <= (LEAF_SIZE,)
-    assert index.entries.count() == len(entries) - 1 and index.nodes.count() == index.nodes.dropDuplicates(["node"]).count()
+    assert index.entries.count() == len(entries) - 1
+    assert index.nodes.count() == index.nodes.dropDuplicates(["node"]).count()
     assert rows_of(with_index_state(warehouse.read("c"), index).groupBy("indexed").count()) == [(True, len(entries))]
     queries = dict(enumerate(around(centres[:20], 2, "q").values()))
     hits = search_index(index, frame("id int, query array<float>", *queries.items()), "id")
@@ -100,7 +101,7 @@ def test_an_index_follows_its_collection_when_that_is_emptied_and_filled(spark,
 def test_the_inverted_index_answers_as_scoring_everything_does(frame, block_postings):
     random = np.random.default_rng(0)
     vectors = (random.integers(-3, 3, (150, 40)) * (random.random((150, 40)) < 0.04)).astype(float)
-    entries = frame("vector_id string, embedding array<float>", *[(f"v{n}", row) for n, row in enumerate(vectors[:110])])
+    entries = frame("vector_id string, embedding array<float>", *zip(map(str, range(110)), vectors))
     queries = frame("id int, query array<float>", *enumerate(vectors[100:]))
     found = search_postings(postings_of(entries), queries, "id", block_postings=block_postings)
     assert rows_of(found) == rows_of(vector_top_k(entries, queries, "id"), *found.columns)
