@@ -50,8 +50,9 @@ STRAY_FILES = "session_files_stray"
 TESTS = "session_tests"
 GROWING_SUMMARY = "session_summary_growing"
 
-# The session setting that names the number of buckets. Changing it makes the next night deal the tables out anew.
+# This session setting fixes the number of buckets. When that number changes, the next night deals the tables out anew.
 BUCKETS_SETTING = "spark.martwright.sessions.buckets"
+BUCKET_ROWS = 20_000_000
 
 RawTable = BucketedTable | DataFrame
 
@@ -94,10 +95,17 @@ class IngestReport:
 
 
 def session_buckets(warehouse: Warehouse, dated_by: str | None = None) -> Buckets:
-    """The buckets of all session tables: as many as ``BUCKETS_SETTING`` says, else as before, else one per core."""
-    stored, spark = warehouse.layout(CHANNEL_FILES.table), warehouse.spark
-    default = stored.count if stored else spark.sparkContext.defaultParallelism
-    return Buckets("session_id", int(spark.conf.get(BUCKETS_SETTING, str(default))), dated_by)
+    """The buckets of all session tables: one per core at first, and four times as many whenever they are full."""
+    if fixed := warehouse.spark.conf.get(BUCKETS_SETTING, None):
+        return Buckets("session_id", int(fixed), dated_by)
+    count, rows = warehouse.spark.sparkContext.defaultParallelism, 0
+    if (newest := warehouse.newest_part(CHANNEL_FILES.table)) and newest.layout:
+        count, rows = newest.layout.count, newest.rows_before + newest.rows
+    elif newest:
+        rows = warehouse.read(CHANNEL_FILES.table).count()
+    while rows > count * BUCKET_ROWS:
+        count *= 4
+    return Buckets("session_id", count, dated_by)
 
 
 def create_raw_tables(warehouse: Warehouse) -> None:

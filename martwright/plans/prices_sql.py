@@ -172,7 +172,8 @@ def _stacked(prices: str, forecast: str) -> str:
 
 FORECAST_PREDICT_DRIFT = _week_ahead(_drift_models(_points()), _DRIFT)
 CLOSES_WITH_DRIFT_FORECAST = _stacked("stock_prices", FORECAST_PREDICT_DRIFT)
-PRICE_FORECAST = _stacked("stock_prices", _week_ahead(_theta_models(_points()), _THETA))
+THETA_FORECASTS_WITH_NORMAL_BOUNDS = _week_ahead(_theta_models(_points()), _THETA)
+PRICE_FORECAST = _stacked("stock_prices", THETA_FORECASTS_WITH_NORMAL_BOUNDS)
 
 FORECAST_PREDICT_THETA = f"""
 WITH pasts AS MATERIALIZED (

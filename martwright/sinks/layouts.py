@@ -17,7 +17,10 @@ BUCKET_DATABASE = "martwright_buckets"
 # A key floods a load if it has this many rows there, and more than an average bucket.
 FLOOD_ROWS = 10_000
 MAX_FLOODS = 64
-MAX_SHARDS = 2**16
+FEW_SHARDS, MAX_SHARDS = 32, 2**16
+
+# A filter on many values skips only whole row groups, so those of a shard are kept small.
+_SHARD_ROW_GROUP_BYTES = 8 * 2**20
 
 
 def catalog_name(spark: SparkSession, name: str) -> str:
@@ -72,6 +75,16 @@ class Shards:
         """The shard of a row."""
         return F.pmod(F.xxhash64(self.key), F.lit(self.count)).cast("int")
 
+    def of(self, rows: DataFrame) -> set[int]:
+        """The shards of some rows."""
+        return {shard for (shard,) in rows.select(self.shard()).distinct().collect()}
+
+    def narrowed(self, scan: DataFrame, wanted: DataFrame) -> DataFrame:
+        """A scan of the table that leaves out the shards with no key of ``wanted``, if that spares it many files."""
+        if self.count <= FEW_SHARDS or len(shards := self.of(wanted)) > self.count / 2:
+            return scan
+        return scan.where(F.regexp_extract("_metadata.file_path", r"=(\d+)/[^/]+$", 1).cast("int").isin(shards))
+
     def path(self, folder: str, shard: int) -> str:
         """Where a load's rows of one shard lie."""
         return f"{folder}/key_shard={shard}"
@@ -80,7 +93,7 @@ class Shards:
         """Shuffle the rows once, into a sorted file per shard."""
         placed = rows.withColumn("key_shard", self.shard())
         ordered = placed.hint("rebalance", "key_shard").sortWithinPartitions("key_shard", self.sorted_by or self.key)
-        ordered.write.partitionBy("key_shard").parquet(folder)
+        ordered.write.option("parquet.block.size", _SHARD_ROW_GROUP_BYTES).partitionBy("key_shard").parquet(folder)
         written = rows.sparkSession.read.schema(placed.schema).parquet(folder)
         sizes = sorted(list(size) for size in written.groupBy("key_shard").count().collect())
         return {"rows": sum(size for _, size in sizes), "shard_sizes": sizes}

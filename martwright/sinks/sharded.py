@@ -34,17 +34,15 @@ class ShardedTable:
         """The current rows, of all shards or of some."""
         return self.warehouse.read(self.name, shards=shards)
 
-    def _shards_of(self, rows: DataFrame) -> set[int]:
-        return {shard for (shard,) in rows.select(self.layout().shard()).distinct().collect()}
-
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The rows whose key occurs in ``wanted``. Of a shard that turns out to have none, only the keys are read."""
         if not self.warehouse.locations(self.name):
             return self.read()
-        ids = IdSet.of(wanted, self.key)
-        if self.layout() is None:
+        ids, layout = IdSet.of(wanted, self.key), self.layout()
+        if layout is None:
             return ids.rows_in(self.read())
-        return ids.rows_in(self.read(self._shards_of(ids.rows_in(self.read(self._shards_of(ids.ids))))))
+        holding = layout.of(ids.rows_in(self.read(layout.of(ids.ids))))
+        return ids.rows_in(self.read(holding))
 
     def replace(self, load: Load, rows: DataFrame, size: int) -> DataFrame:
         """Make ``rows``, of which there are roughly ``size``, the whole table; return them as written."""
@@ -67,7 +65,7 @@ class ShardedTable:
             described = (F.col(field.name).alias(field.name, metadata=field.metadata) for field in fields)
             self.replace(load, gone.rows_outside(self.read()).unionByName(added).select(*described), size + more)
         elif gone.size or more:
-            rewritten = self._shards_of(removed) if gone.size else set()
+            rewritten = layout.of(removed) if gone.size else set()
             load.append(self.name, gone.rows_outside(self.read(rewritten)).unionByName(added), rewritten)
         else:
             load.row_counts[self.name] = 0

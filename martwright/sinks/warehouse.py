@@ -152,8 +152,11 @@ class Warehouse:
 
     def superseded(self, table: str) -> list[str]:
         """The folders of replaced rows and of failed loads, which are safe to remove between jobs."""
-        found = (f"{self.root}/{table}/{name}" for name in self.files.names(f"{self.root}/{table}"))
-        return sorted(set(found) - set(self.folders(table)))
+        found = {f"{self.root}/{table}/{name}" for name in self.files.names(f"{self.root}/{table}")}
+        if len(folders := self.folders(table)) > 1:
+            for part, live in live_shards(self.parts(table)):
+                found |= {part.layout.path(part.folder, shard) for shard, _ in part.shard_sizes if shard not in live}
+        return sorted(found - set(folders))
 
     def exists(self, table: str) -> bool:
         """Whether anything has been published under the name."""

@@ -18,7 +18,8 @@ ONE_TASK_BYTES = 256 * 2**20
 def _free_text_source(spark: SparkSession, path: str, one_task_bytes: int) -> dict:
     """Arguments for reading files with quoted line breaks. Spark gives each one task, so large ones are cut first."""
     large = spark.read.format("binaryFile").load(path).where(F.col("length") > one_task_bytes)
-    if not large.isEmpty() and (records := split_into_records(spark, path)):
+    has_folder_columns = bool(large.drop("path", "modificationTime", "length", "content").columns)
+    if not has_folder_columns and not large.isEmpty() and (records := split_into_records(spark, path)):
         return CSV_OPTIONS | {"path": records, "multiLine": True, "header": False, "lineSep": "\n"}
     return CSV_OPTIONS | {"path": path, "multiLine": True}
 

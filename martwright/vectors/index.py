@@ -11,7 +11,8 @@ vectors lie in clusters that leaves few; where they do not, the search takes lon
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 import numpy as np
@@ -27,6 +28,7 @@ from martwright.operators.columns import conform_columns, stack
 from martwright.operators.joins import broadcast_if_small, join_per_key, lookup_by_ids, with_ids
 from martwright.operators.ordering import top_k_per_group
 from martwright.session import written_out
+from martwright.sinks.layouts import Shards
 from martwright.vectors.kernels import as_matrix, unit_rows
 from martwright.vectors.search import Matching, best_in_groups, rank_hits
 from martwright.vectors.sums import sum_over_batches
@@ -51,12 +53,13 @@ class VectorIndex:
 
     ``nodes`` holds the branches under their parent ``group``, each with its members' ``mean`` and the ``scatter``
     of their scores for a query of length 1. ``entries`` holds the distinct vectors by leaf, and ``copies`` the
-    ids of each entry.
+    ids of each entry. ``layouts`` names the shards of those that are scans of stored files.
     """
 
     nodes: DataFrame
     entries: DataFrame
     copies: DataFrame
+    layouts: Mapping[str, Shards] = field(default_factory=dict)
 
     @cached_property
     def shape(self) -> tuple[int, dict[int, bool]]:
@@ -65,9 +68,14 @@ class VectorIndex:
         depth, roots = self.nodes.agg(F.max("depth"), F.collect_list(root)).first()
         return depth or 0, dict(map(tuple, roots))
 
-    def level(self, depth: int, embedding: Column) -> DataFrame:
-        """The nodes of one level under their parents, to be scored by ``embedding``."""
-        nodes = self.nodes.where(F.col("depth") == depth)
+    def offered_to(self, asking: DataFrame, table: str) -> DataFrame:
+        """Rows of ``nodes`` or ``entries`` that include all in the groups of ``asking``."""
+        rows, layout = getattr(self, table), self.layouts.get(table)
+        return layout.narrowed(rows, asking) if layout else rows
+
+    def level(self, depth: int, embedding: Column, asking: DataFrame) -> DataFrame:
+        """Nodes of one level under their parents, to be scored by ``embedding``."""
+        nodes = self.offered_to(asking, "nodes").where(F.col("depth") == depth)
         return nodes.select("group", "node", "is_leaf", embedding.alias("embedding"))
 
 
@@ -188,7 +196,7 @@ def _nearest_leaves(index: VectorIndex, at_roots: DataFrame, query_id: str, prob
     beam = at_roots.select(query_id, "root", F.col("root").alias("node"), "is_leaf")
     for depth in range(1, index.shape[0] + 1):
         inner = beam.where("NOT is_leaf").select(query_id, "root", F.col("node").alias("group"))
-        branches = index.level(depth, _direction("mean"))
+        branches = index.level(depth, _direction("mean"), inner)
         reached = best_in_groups(inner.join(vectors, [query_id, "root"]), branches, steps, few_entries=True)
         rivals = stack([beam.where("is_leaf"), reached])
         beam = written_out(top_k_per_group(rivals, [query_id, "root"], [F.desc("score"), "node"], probes))
@@ -203,8 +211,9 @@ def _promising_leaves(index: VectorIndex, queries: DataFrame, query_id: str, how
     steps, vectors = replace(how, k=_MAX_BRANCHES, tie_break="node"), queries.withColumn("query", hopeful)
     reached = [_from_every_root(index, queries).select(query_id, F.col("root").alias("group"), "is_leaf")]
     for depth in range(1, index.shape[0] + 1):
-        inner = reached[-1].where("NOT is_leaf").drop("is_leaf").join(vectors, query_id)
-        scored = best_in_groups(inner, index.level(depth, outline), steps, few_entries=True)
+        inner = reached[-1].where("NOT is_leaf").drop("is_leaf")
+        branches = index.level(depth, outline, inner)
+        scored = best_in_groups(inner.join(vectors, query_id), branches, steps, few_entries=True)
         reached.append(written_out(scored.where("score >= least").selectExpr(query_id, "node AS group", "is_leaf")))
     return stack(reached).where("is_leaf").drop("is_leaf")
 
@@ -216,7 +225,7 @@ def probe_index(
     asked, by_entry = queries.select(query_id, "query"), replace(how, tie_break="entry")
 
     def best_in(leaves: DataFrame) -> DataFrame:
-        return best_in_groups(leaves.join(asked, query_id), index.entries, by_entry)
+        return best_in_groups(leaves.join(asked, query_id), index.offered_to(leaves, "entries"), by_entry)
 
     nearest = _nearest_leaves(index, _from_every_root(index, asked), query_id, probes, how)
     first = written_out(rank_hits(best_in(nearest), query_id, by_entry))

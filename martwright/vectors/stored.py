@@ -9,7 +9,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 
 from martwright.operators.columns import stack
-from martwright.operators.joins import IdSet, without_ids
+from martwright.operators.joins import IdSet, lookup_by_ids, without_ids
 from martwright.session import run_together, written_out
 from martwright.sinks.sharded import ShardedTable
 from martwright.sinks.warehouse import Load, Warehouse
@@ -17,6 +17,9 @@ from martwright.vectors import index as trees
 from martwright.vectors.inverted import postings_of, search_postings
 from martwright.vectors.search import Matching
 
+# The tables of a tree, and the column by which each is sharded.
+_TREE = {"nodes": "group", "entries": "group", "copies": "vector_id"}
+
 
 class StoredIndex(Protocol):
     """An index that is written in the same load as its collection, so that the two always agree."""
@@ -33,18 +36,19 @@ class StoredIndex(Protocol):
 
 @dataclass(frozen=True)
 class StoredTree:
-    """The k-means trees of ``vectors.index``, for dense vectors. A leaf's entries lie in one shard."""
+    """The k-means trees of ``vectors.index``, for dense vectors. A node's children or entries lie in one shard."""
 
     warehouse: Warehouse
     collection: str
 
     def _tables(self) -> list[ShardedTable]:
-        keys = {"nodes": "node", "entries": "group", "copies": "vector_id"}
-        return [ShardedTable(self.warehouse, f"{self.collection}_index_{part}", key) for part, key in keys.items()]
+        return [ShardedTable(self.warehouse, f"{self.collection}_index_{part}", key) for part, key in _TREE.items()]
 
     def read(self) -> trees.VectorIndex:
         """The index as it is now."""
-        return trees.VectorIndex(*(table.read() for table in self._tables()))
+        tables = dict(zip(_TREE, self._tables()))
+        layouts = {part: table.layout() for part, table in tables.items() if self.warehouse.locations(table.name)}
+        return trees.VectorIndex(*(table.read() for table in tables.values()), layouts)
 
     def build(self, load: Load, collection: DataFrame) -> None:
         index, size = trees.build_index(collection), collection.count()
@@ -71,7 +75,7 @@ class StoredTree:
             entries.change(load, left, written_out(after.join(before, ["entry", "group"], "left_anti")), "entry")
 
         def revise_nodes() -> None:
-            nodes.change(load, nodes.lookup(described), described)
+            nodes.change(load, lookup_by_ids(index.nodes, described, "node"), described, "node")
 
         rename = partial(copies.change, load, removed, arrived.drop("embedding"))
         run_together(self.warehouse.spark, [move_entries, revise_nodes, rename])

@@ -162,3 +162,15 @@ def test_marts_are_sorted_with_nulls_last(marts, mart, column, falling):
 def marts(spark, medium_dir):
     stages = {"tracks": stg_tracks, "albums": stg_albums, "artist": stg_artist}
     return catalog_marts.all_marts(*[stage(read_table(spark, medium_dir, name)) for name, stage in stages.items()])
+
+
+def test_the_refetch_list_holds_what_is_wanted_but_has_not_landed(landing, warehouse):
+    album = {"id": "a1", "artists": [{"id": "('p1')"}, {"id": "p2"}], "tracks": {"items": [{"id": "t1"}, {"id": "t2"}]}}
+    landed = landing(
+        ("album_search", "Ann", 0, {"albums": {"items": [{"id": "a1"}, {"id": "a2"}, {"id": "a2"}, {"id": ""}]}}),
+        ("albums", None, None, {"albums": [album, {**album, "id": "unasked", "tracks": {"items": [{"id": "t3"}]}}]}),
+        ("tracks", None, None, {"tracks": [{"id": "t1"}]}),
+        ("artists", None, None, None),
+    )
+    missing = [("albums", "a2"), ("artists", "p1"), ("tracks", "t2")]
+    assert rows_of(catalog.publish_refetch_list(landed, warehouse, TODAY)) == missing

@@ -96,6 +96,17 @@ def test_the_summary_survives_other_buckets_compaction_and_a_lost_catalog(spark,
     assert {warehouse.layout(table).count for table in (sessions.SUMMARY, *(kind.table for kind in FILE_KINDS))} == {2}
 
 
+def test_tables_that_fill_their_buckets_get_more(spark, warehouse, monkeypatch):
+    sessions.create_raw_tables(warehouse)
+    spark.conf.unset(sessions.BUCKETS_SETTING)
+    monkeypatch.setattr(sessions, "BUCKET_ROWS", 10)
+    for day, buckets in ((1, 3), (2, 12)):
+        load_raw(warehouse, day, spark.range(20))
+        sessions.create_raw_tables(warehouse)
+        assert [warehouse.layout(kind.table).count for kind in FILE_KINDS] == [buckets] * 2
+    assert sessions.new_pairs(*sessions.raw_tables(warehouse), may(1), may(2)).count() == 60
+
+
 def test_a_repair_unblocks_the_nights_and_can_be_stopped_and_repeated(warehouse, landing, stopping):
     deliver(landing, 10, "channel", "1,s1,web", "2,s2,web")
     deliver(landing, 10, "timestamp", "s1,", "s2,")

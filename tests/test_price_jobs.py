@@ -1,7 +1,7 @@
 import math
 import statistics
 from collections import defaultdict
-from datetime import date
+from datetime import date, datetime, timedelta
 from itertools import pairwise
 
 import pytest
@@ -10,6 +10,7 @@ from martwright import schemas
 from martwright.jobs import prices
 from martwright.models.prices import series_gaps
 from martwright.plans import RUN_DATE, prices_sql
+from martwright.sinks.tables import full_refresh
 from martwright.sources.prices import scan_price_range
 from martwright.sources.tables import read_table, table_path
 from tests.compare import assert_matches_sql, rows_of
@@ -49,7 +50,21 @@ def test_forecasts_come_from_the_stored_models(stocked, awkward_dir):
     assert skipped == [("S0", "too_short"), ("S1", "too_short"), ("S12", "repeated_date")]
     assert_matches_sql(stocked.read("price_models_metrics"), awkward_dir, prices_sql.FORECAST_EVALUATE_THETA)
     prices.publish_price_forecast(closes.limit(0), stocked)
-    assert_matches_sql(stocked.read("price_forecasts"), awkward_dir, prices_sql.FORECAST_PREDICT_THETA)
+    assert_matches_sql(stocked.read("price_forecasts"), awkward_dir, prices_sql.THETA_FORECASTS_WITH_NORMAL_BOUNDS)
+
+
+def test_a_watchlist_load_accounts_for_every_symbol(frame, warehouse):
+    last, fresh = date(2025, 5, 1), date(2025, 5, 2)
+    stored = [("FULL", last - timedelta(back)) for back in range(180)] + [("QUIET", last), ("OTHER", last)]
+    full_refresh(warehouse, prices.PRICES, frame("symbol string, trade_date date", *stored), schemas.STOCK_PRICES)
+    sent = [(seq, RUN_DATE, one, datetime(2025, 5, 2), *[1.0] * 5) for seq, one in enumerate(["FULL", "OTHER", "X"])]
+    watchlist = frame("symbol string", ("FULL",), ("QUIET",), ("NEVER",))
+    assert rows_of(prices.load_watchlist(watchlist, frame(schemas.PRICE_FEED, *sent), warehouse, RUN_DATE)) == [
+        ("FULL", "loaded", 1, 1, 180, last - timedelta(178), fresh),
+        ("NEVER", "no_new_data", 0, 0, 0, None, None),
+        ("OTHER", "unwatched", 0, 0, 1, last, last),
+        ("QUIET", "no_new_data", 0, 0, 1, last, last),
+    ]
 
 
 def test_every_quote_response_is_either_usable_or_reported(spark, warehouse, awkward_dir):

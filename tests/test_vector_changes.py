@@ -19,6 +19,7 @@ from martwright.vectors.inverted import postings_of, search_postings
 from martwright.vectors.search import vector_top_k
 from martwright.vectors.stored import index_of
 from tests.compare import rows_of, run_sql
+from tests.costs import measured
 from tests.test_vectors import share_of_right_hits
 
 
@@ -40,6 +41,8 @@ def test_a_small_change_writes_only_its_shards_and_in_one_step(spark, warehouse,
     assert jobs.apply_changes(warehouse, "c", deletions).written["c"] < 6_000
     expected = [(1, 59_985), (2, 5), (3, 10)]
     assert rows_of(warehouse.read("c").groupBy("seq").count()) == expected and before.count() == 60_000
+    live, spare = warehouse.locations("c"), warehouse.superseded("c")
+    assert 10 < len(spare) < 40 and not any(f"{path}/".startswith(f"{kept}/") for path in spare for kept in live)
     compact_table(warehouse, "c")
     assert rows_of(warehouse.read("c").groupBy("seq").count()) == expected and warehouse.layout("c").count == 128
 
@@ -54,7 +57,7 @@ def test_a_collection_that_outgrows_its_shards_gets_more(spark, warehouse):
     assert counts == [2, 2, 16] and spark.table("vectors.grown").count() == 898
 
 
-def test_a_tree_changes_locally_and_splits_its_full_leaves(frame, warehouse):
+def test_a_tree_changes_locally_and_splits_its_full_leaves(spark, frame, warehouse):
     random = np.random.default_rng(0)
 
     def around(centres: np.ndarray, each: int, prefix: str) -> dict[str, np.ndarray]:
@@ -87,6 +90,12 @@ def test_a_tree_changes_locally_and_splits_its_full_leaves(frame, warehouse):
     queries = dict(enumerate(around(centres[:20], 2, "q").values()))
     hits = search_index(index, frame("id int, query array<float>", *queries.items()), "id")
     assert share_of_right_hits(rows_of(hits), queries, entries) >= 0.95
+    one_leaf = frame("group bigint", rows_of(index.entries, "group")[0])
+    offered = index.offered_to(one_leaf, "entries")
+    assert rows_of(offered.join(one_leaf, "group")) == rows_of(index.entries.join(one_leaf, "group"))
+    with measured(spark) as cost:
+        offered.toArrow()
+    assert sum(cost.reads) < len(entries) / 10
 
 
 def test_an_index_follows_its_collection_when_that_is_emptied_and_filled(spark, frame, warehouse):
