@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import sys
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -12,6 +13,14 @@ from martwright import Warehouse, build_session
 from martwright.sinks.files import Files
 from tests.awkward import AwkwardTables, as_arrow, write_tables
 
+JAVA_OPTIONS = [
+    "-XX:+UseParallelGC",
+    "-Xmn768m",
+    "-XX:ReservedCodeCacheSize=512m",
+    # Without its native library, Hadoop starts a process for every local file that it writes.
+    *["-Djdk.lang.Process.launchMechanism=vfork"] * (sys.platform == "linux"),
+]
+
 
 class Stopped(Exception):
     """Stands for a job that was killed."""
@@ -22,7 +31,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn768m -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(JAVA_OPTIONS),
         "spark.buffer.pageSize": "2m",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
