@@ -16,9 +16,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm import integer_vectors as integers
 from martwright.llm.hyperplane_tree import HyperplaneTree, TreeShape, build_tree
-from martwright.llm.integer_vectors import HIGHEST, LOWEST, ROWS_AT_ONCE, as_integers, by_chunks
+from martwright.llm.integer_vectors import (
+    HIGHEST,
+    LOWEST,
+    ROWS_AT_ONCE,
+    SCALE,
+    as_integers,
+    best_of,
+    by_chunks,
+    inner_products,
+    quantised,
+    search_tables,
+)
 from martwright.operators.blocks import meet_in_blocks
 from martwright.operators.columns import empty_table
 from martwright.operators.joins import join_per_key
@@ -41,10 +51,10 @@ def _scan_leaf(anchors: pa.Table, entries: pa.Table, same_label: bool, k: int) -
         own, theirs = (pc.index_in(side["label"], labels).fill_null(-1).to_numpy() for side in (anchors, entries))
         for start in range(0, len(asked), ROWS_AT_ONCE):
             some = slice(start, start + ROWS_AT_ONCE)
-            scores, fitting = integers.inner_products(asked[some], vectors), (own[some, None] == theirs) == same_label
+            scores, fitting = inner_products(asked[some], vectors), (own[some, None] == theirs) == same_label
             for window in range(least.shape[1]):
                 inside = fitting & (scores >= least[some, [window]]) & (scores <= most[some, [window]])
-                rows, columns = integers.best_of(scores, inside, k)
+                rows, columns = best_of(scores, inside, k)
                 found.append(np.stack([rows + start, np.full(len(rows), window), columns, scores[rows, columns]]))
     rows, windows, columns, scores = np.hstack(found)
     hits = [anchors["asker"].take(rows), windows, entries["vec_id"].take(columns), scores]
@@ -102,7 +112,7 @@ def mine_hard_negatives(
     positives: int = 5,
     negatives: int = 3,
     window_percent: tuple[int, int] = (50, 95),
-    scale: float = integers.SCALE,
+    scale: float = SCALE,
     shape: TreeShape = TreeShape(),
     block_rows: int = 4096,
     vec_id: str = "vec_id",
@@ -124,11 +134,11 @@ def mine_hard_negatives(
     """
     if positives < 1 or negatives < 1 or not 0 <= window_percent[0] <= window_percent[1] <= 100:
         raise ValueError("ask for at least one positive and one negative, in a window between 0 and 100 percent")
-    named = {"vec_id": F.col(vec_id).cast("bigint"), "vector": integers.quantised(vector, scale), "label": F.col(label)}
+    named = {"vec_id": F.col(vec_id).cast("bigint"), "vector": quantised(vector, scale), "label": F.col(label)}
     sides = (side.select([column.alias(name) for name, column in named.items()]) for side in (anchors, rows))
     # One of an anchor's best rows may be its own.
     sought = positives + 1
-    tables = integers.search_tables(*sides, ["vector", "label"], max(sought, negatives))
+    tables = search_tables(*sides, ["vector", "label"], max(sought, negatives))
     if not tables.n_queries or not tables.n_entries:
         return empty_table(rows.sparkSession, RESULT)
     tree, entries = build_tree(tables.entries, tables.n_entries, shape)

@@ -19,8 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm import integer_vectors as integers
-from martwright.llm.integer_vectors import SLACK, as_integers, by_chunks
+from martwright.llm.integer_vectors import SLACK, as_integers, as_row_lists, by_chunks, far_apart, sampled_vectors
 from martwright.session import written_out
 from martwright.vectors.kernels import squared_distances
 
@@ -64,7 +63,7 @@ class HyperplaneTree:
         waiting, per_leaf = [(ROOT, sample, shape.arity)], max(shape.leaf_rows * len(sample) / rows, 1)
         while waiting:
             node, members, degree = waiting.pop()
-            splits = integers.far_apart(members[: _CANDIDATES_PER_SPLIT * degree], degree)
+            splits = far_apart(members[: _CANDIDATES_PER_SPLIT * degree], degree)
             children[node] = np.arange(len(splits)) + len(points)
             points += list(splits)
             parents += [node] * len(splits)
@@ -133,14 +132,14 @@ class HyperplaneTree:
                 waiting += [(child, rows[goes_on]) for child, goes_on in survivors if goes_on.any()]
             else:
                 reached.append(np.stack([rows, np.full(len(rows), node)]))
-        return integers.as_row_lists(*np.hstack(reached), len(asked))
+        return as_row_lists(*np.hstack(reached), len(asked))
 
 
 def build_tree(entries: DataFrame, rows: int, shape: TreeShape = TreeShape()) -> tuple[HyperplaneTree, DataFrame]:
     """The tree over a table of ``rows`` equally long integer vectors, and that table with each row's ``leaf``."""
     if shape.arity < 2 or shape.leaf_rows < 1 or shape.max_sample < 1:
         raise ValueError(f"{shape} allows no tree")
-    tree = HyperplaneTree.from_sample(integers.sampled_vectors(entries, shape.max_sample), rows, shape)
+    tree = HyperplaneTree.from_sample(sampled_vectors(entries, shape.max_sample), rows, shape)
     filed = written_out(entries.withColumn("leaf", by_chunks(tree.home_leaves, "int")("vector")))
     measured = filed.select("leaf", "vector").mapInArrow(tree.measure_ranges, _RANGES)
     ranges = measured.groupBy("node", "point").agg(F.min("nearest"), F.max("farthest")).toArrow()

@@ -23,9 +23,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm import integer_vectors as integers
 from martwright.llm.columns import with_fields
-from martwright.llm.integer_vectors import LOWEST, ROWS_AT_ONCE, SLACK, as_integers, by_chunks, lengths_of
+from martwright.llm.integer_vectors import (
+    LOWEST,
+    ROWS_AT_ONCE,
+    SCALE,
+    SLACK,
+    SearchTables,
+    as_integers,
+    as_row_lists,
+    best_of,
+    by_chunks,
+    far_apart,
+    inner_products,
+    lengths_of,
+    quantised,
+    sampled_vectors,
+    search_tables,
+)
 from martwright.operators.blocks import meet_in_blocks
 from martwright.operators.columns import empty_table
 from martwright.operators.joins import join_per_key
@@ -72,7 +87,7 @@ class QueryCells:
         wanted = np.zeros((len(vectors), self.groups.max() + 1), bool)
         rows, cells = np.nonzero(self.needs(as_integers(vectors)))
         wanted[rows, self.groups[cells]] = True
-        return integers.as_row_lists(*np.nonzero(wanted), len(vectors))
+        return as_row_lists(*np.nonzero(wanted), len(vectors))
 
 
 def _cosines(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
@@ -84,7 +99,7 @@ def choose_pivots(sample: np.ndarray, count: int) -> np.ndarray:
     directions = unit_rows(sample[sample.any(axis=1)])
     if not len(directions):
         return np.eye(1, sample.shape[1])
-    pivots = integers.far_apart(directions, count)
+    pivots = far_apart(directions, count)
     for _ in range(_REFINEMENTS):
         sums = np.zeros_like(pivots)
         for some in np.array_split(directions, math.ceil(len(directions) / ROWS_AT_ONCE)):
@@ -113,7 +128,7 @@ def _place_queries(askers: DataFrame, pivots: np.ndarray, summaries: np.ndarray,
         cosines, lengths = _cosines(vectors, pivots), lengths_of(vectors)
         best = np.full((len(vectors), k), LOWEST)
         for some in np.array_split(summaries, math.ceil(len(summaries) / MAX_PIVOTS)):
-            best = np.partition(np.hstack([best, integers.inner_products(vectors, some)]), -k, axis=1)[:, -k:]
+            best = np.partition(np.hstack([best, inner_products(vectors, some)]), -k, axis=1)[:, -k:]
         cells, least = np.where(lengths > 0, cosines.argmax(axis=1), -1).astype(np.int32), best.min(axis=1)
         fields = [cells, np.arccos(cosines.max(axis=1)), least, least / np.maximum(lengths, 1)]
         return pa.StructArray.from_arrays(fields, ["cell", "angle", "least", "floor"])
@@ -129,7 +144,7 @@ def _group_cells(centres: np.ndarray, sizes: np.ndarray, most_queries: int) -> n
         if len(cells) == 1 or sizes[cells].sum() <= most_queries:
             groups[cells], count = count, count + 1
             continue
-        ends = integers.far_apart(centres[cells], 2)
+        ends = far_apart(centres[cells], 2)
         cells = cells[np.argsort(centres[cells] @ (ends[-1] - ends[0]), kind="stable")]
         middle = np.searchsorted(sizes[cells].cumsum(), sizes[cells].sum() / 2)
         waiting += np.split(cells, [np.clip(middle, 1, len(cells) - 1)])
@@ -143,10 +158,10 @@ def _summarise_queries(placed: DataFrame, pivots: np.ndarray, group_queries: int
 
 
 def partition(
-    tables: integers.SearchTables, k: int, pivots: int, group_queries: int
+    tables: SearchTables, k: int, pivots: int, group_queries: int
 ) -> tuple[QueryCells, DataFrame, DataFrame]:
     """The query cells, the distinct queries with their ``group``, and each vector once per ``group`` that needs it."""
-    directions = choose_pivots(integers.sampled_vectors(tables.askers, SAMPLE_PER_PIVOT * pivots), pivots)
+    directions = choose_pivots(sampled_vectors(tables.askers, SAMPLE_PER_PIVOT * pivots), pivots)
     placed = _place_queries(tables.askers, directions, _summarise_vectors(tables.entries, directions, k), k)
     bounds = _summarise_queries(placed, directions, group_queries)
     group_of = placed.sparkSession.createDataFrame(pa.table({"cell": bounds.cells, "group": bounds.groups}))
@@ -167,8 +182,8 @@ def _solve(bounds: QueryCells, askers: pa.Table, entries: pa.Table, k: int) -> p
         for cell in np.flatnonzero(needs.any(axis=0)):
             members, needed = np.flatnonzero(cell_of == cell), np.flatnonzero(needs[:, cell])
             for some in np.array_split(members, math.ceil(len(members) / ROWS_AT_ONCE)):
-                scores = integers.inner_products(queries[some], vectors[needed])
-                rows, columns = integers.best_of(scores, scores >= least[some, None], k)
+                scores = inner_products(queries[some], vectors[needed])
+                rows, columns = best_of(scores, scores >= least[some, None], k)
                 found.append(np.stack([some[rows], needed[columns], scores[rows, columns]]))
     rows, columns, scores = np.hstack(found)
     return pa.table({"asker": askers["asker"].take(rows), "vec_id": entries["vec_id"].take(columns), "score": scores})
@@ -178,7 +193,7 @@ def exact_top_k(
     queries: DataFrame,
     vectors: DataFrame,
     k: int = 5,
-    scale: float = integers.SCALE,
+    scale: float = SCALE,
     pivots: int | None = None,
     block_rows: int = 4096,
     vec_id: str = "vec_id",
@@ -197,10 +212,10 @@ def exact_top_k(
     """
     if not 0 < k < MAX_SUMMARY_ROWS:
         raise ValueError(f"k must lie between 1 and {MAX_SUMMARY_ROWS - 1}, not {k}")
-    named = [F.col(vec_id).cast("bigint").alias("vec_id"), integers.quantised(vector, scale).alias("vector")]
+    named = [F.col(vec_id).cast("bigint").alias("vec_id"), quantised(vector, scale).alias("vector")]
     # One of a query's best rows may be its own.
     sought = k + 1
-    tables = integers.search_tables(queries.select(named), vectors.select(named), ["vector"], sought)
+    tables = search_tables(queries.select(named), vectors.select(named), ["vector"], sought)
     if not tables.n_queries or not tables.n_entries:
         return empty_table(vectors.sparkSession, RESULT)
     count = min(pivots or math.ceil(2 * math.sqrt(tables.n_queries)), MAX_PIVOTS, MAX_SUMMARY_ROWS // sought)
