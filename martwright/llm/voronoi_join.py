@@ -9,7 +9,7 @@ Pivot directions divide queries and vectors into Voronoi cells, with the angle a
    which, by its length and its least distance from a cell, it could reach that cell's floor.
 4. Every group is solved where it lies, each cell against just the vectors that it needs.
 
-Only the pivots and the summaries, whose size is fixed, pass through the driver. Where vectors lie in clusters
+Only the pivots and the summaries, whose size is bounded, are ever collected. Where vectors lie in clusters
 few are copied or scored; where they do not, the join takes longer and stays exact.
 """
 
