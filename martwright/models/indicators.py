@@ -2,32 +2,42 @@
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.numbers import is_finite
+from martwright.operators.ordering import earlier_rows
 
 AVERAGED_POINTS = 20
 STRENGTH_POINTS = 14
 
+# The share of a smoothed gain or loss that is left one point later.
+_KEPT = 1 - 1 / STRENGTH_POINTS
+_BLOCK_STEPS = 256
+
 
 def _with_relative_strength(points: DataFrame) -> DataFrame:
-    """Wilder's smoothing is a recursion over the whole series, which no window frame can state."""
-    period = STRENGTH_POINTS
+    """Add ``rsi_14`` to points that have their ``place`` in the series and their ``move`` from the close before.
+
+    Wilder's smoothing is a sum of moves whose weights shrink by ``_KEPT`` at every step. Weighed as of one fixed step
+    that is a plain running sum, and the choice of the step cancels in the ratio of gains to losses. Over a long series
+    such weights would overflow, so each block of steps is weighed as of its own end, and earlier blocks are folded in.
+    """
+    step = F.greatest(F.col("place") - STRENGTH_POINTS - 1, F.lit(0))
+    steps_left = _BLOCK_STEPS - 1 - step % _BLOCK_STEPS
+    in_block = Window.partitionBy("symbol", F.floor(step / _BLOCK_STEPS)).orderBy("place")
 
-    def smoothed(moves: pd.Series) -> pd.Series:
-        first_mean = moves.rolling(period).mean().iloc[period : period + 1]
-        return moves.iloc[period + 1 :].combine_first(first_mean).ewm(alpha=1 / period, adjust=False).mean()
+    def within_block(move: Column) -> Column:
+        return F.sum(F.greatest(move, F.lit(0.0)) / STRENGTH_POINTS * F.pow(_KEPT, steps_left)).over(in_block)
 
-    def strength(series: pd.DataFrame) -> pd.DataFrame:
-        ordered = series.sort_values("trade_date", ignore_index=True)
-        moves = ordered.close_price.diff()
-        gain, loss = smoothed(moves.clip(lower=0)), smoothed((-moves).clip(lower=0))
-        return ordered.assign(rsi_14=100 * gain / (gain + loss))
+    def with_earlier_blocks(name: str) -> Column:
+        ends = F.collect_list(F.when(steps_left == 0, F.col(name))).over(earlier_rows(["symbol"], ["place"]))
+        return F.col(name) + F.aggregate(ends, F.lit(0.0), lambda carried, end: (carried + end) * _KEPT**_BLOCK_STEPS)
 
-    schema = "symbol string, trade_date date, close_price double, rsi_14 double"
-    return points.groupBy("symbol").applyInPandas(strength, schema)
+    summed = points.withColumns({"gain": within_block(F.col("move")), "loss": within_block(-F.col("move"))})
+    smoothed = summed.withColumns({name: with_earlier_blocks(name) for name in ("gain", "loss")})
+    strength = 100 * F.try_divide("gain", F.col("gain") + F.col("loss"))
+    return smoothed.withColumn("rsi_14", F.when(F.col("place") > STRENGTH_POINTS, strength))
 
 
 def price_indicators(prices: DataFrame) -> DataFrame:
@@ -40,9 +50,9 @@ def price_indicators(prices: DataFrame) -> DataFrame:
     usable = prices.where(is_finite(close) & (close > 0))
     points = usable.groupBy("symbol", "trade_date").agg(F.max(close).alias("close_price"))
     so_far = Window.partitionBy("symbol").orderBy("trade_date")
-    recent, place = so_far.rowsBetween(1 - AVERAGED_POINTS, 0), F.row_number().over(so_far)
-    returns = _with_relative_strength(points).withColumn("daily_return", close / F.lag(close).over(so_far) - 1)
-    return returns.select(
+    recent, place, before = so_far.rowsBetween(1 - AVERAGED_POINTS, 0), F.col("place"), F.lag(close).over(so_far)
+    steps = {"place": F.row_number().over(so_far), "move": close - before, "daily_return": close / before - 1}
+    return _with_relative_strength(points.withColumns(steps)).select(
         *points.columns,
         "daily_return",
         F.when(place >= AVERAGED_POINTS, F.avg(close).over(recent)).alias("sma_20"),

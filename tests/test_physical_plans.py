@@ -12,6 +12,7 @@ from martwright.forecasting.series import daily_values, forecast_fit
 from martwright.jobs.prices import CLOSES
 from martwright.models.catalog_marts import all_marts, joined_album_fields
 from martwright.models.catalog_staging import track_album_artist_join, track_album_join
+from martwright.models.indicators import price_indicators
 from martwright.models.prices import training_series
 from martwright.models.sessions import session_arrivals
 from martwright.operators.blocks import meet_in_blocks
@@ -84,6 +85,11 @@ def test_groups_are_trimmed_before_the_shuffle(spark, medium_dir, query):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(query(spark, medium_dir)))
 
 
+def test_all_indicators_share_one_shuffle_of_the_daily_points_and_need_no_python(spark, medium_dir):
+    plan = plan_of(price_indicators(read_table(spark, medium_dir, "stock_prices")))
+    assert plan.partition("HashAggregate")[0].count("Exchange") == 1 and not re.search("Python|Pandas", plan)
+
+
 def test_a_top_ten_sorts_nothing(spark, medium_dir):
     plan = plan_of(catalog_marts.longest_tracks(spark, medium_dir))
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan

@@ -103,9 +103,9 @@ def test_the_report_of_added_rows_survives_a_stop_and_a_symbol_list_limits_it(fe
     assert rows_of(stocked.read(f"{prices.PRICES}_added"), "symbol") == [("NEW",), ("S0",)]
 
 
-def test_indicators_follow_their_definitions(stocked, awkward_rows):
+def assert_indicators_follow_their_definitions(found: list[tuple], bars: list[tuple]) -> None:
     series = defaultdict(dict)
-    for symbol, day, _, close, *_ in awkward_rows["stock_prices"]:
+    for symbol, day, _, close, *_ in bars:
         if close is not None and 0 < close < math.inf:
             series[symbol][day] = max(close, series[symbol].get(day, 0))
     expected = {}
@@ -123,5 +123,16 @@ def test_indicators_follow_their_definitions(stocked, awkward_rows):
                 close / max(closes[: at + 1]) - 1,
                 100 * gain / (gain + loss) if at >= 14 and gain + loss else None,
             )
-    found = rows_of(prices.publish_indicators(stocked.read(prices.PRICES), stocked))
     assert len(found) == len(expected) and all(row[2:] == pytest.approx(expected[row[:2]]) for row in found)
+
+
+def test_indicators_follow_their_definitions(stocked, awkward_rows):
+    found = rows_of(prices.publish_indicators(stocked.read(prices.PRICES), stocked))
+    assert_indicators_follow_their_definitions(found, awkward_rows["stock_prices"])
+
+
+def test_relative_strength_stays_exact_over_decades_and_through_a_long_halt(frame, warehouse):
+    closes = [50 + 9 * math.sin(min(n, 9_000) ** 2 if n < 10_500 else n**2) for n in range(12_000)]
+    bars = [("OLD", date.fromordinal(720_000 + n), None, close) for n, close in enumerate(closes)]
+    stored = frame("symbol string, trade_date date, open_price double, close_price double", *bars)
+    assert_indicators_follow_their_definitions(rows_of(prices.publish_indicators(stored, warehouse)), bars)
