@@ -7,20 +7,39 @@ from __future__ import annotations
 
 import math
 import uuid
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import groupby
+from operator import itemgetter, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.operators.columns import stack
+
 # The catalog database in which bucketed files are made known to Spark. It holds no rows of its own.
 BUCKET_DATABASE = "martwright_buckets"
 # A key floods a load if it has this many rows there, and more than an average bucket.
 FLOOD_ROWS = 10_000
 MAX_FLOODS = 64
 FEW_SHARDS, MAX_SHARDS = 32, 2**16
+# Files with small pages repeat their shard in this column, outside the table's schema. Without it, a value that is
+# sought in one shard would fall within the range of some page of every other.
+SHARD_MARK = "shard_mark"
 
 # A filter on many values skips only whole row groups, so those of a shard are kept small.
 _SHARD_ROW_GROUP_BYTES = 8 * 2**20
+# Spark lets a list of up to ten values skip single pages. The other two bound the size of a filter and of a plan.
+_PICKED_PER_LIST, _LISTS_PER_SCAN, _MOST_PICKED = 10, 32, 4_096
+
+
+def _runs(values: Sequence, length: int) -> list[Sequence]:
+    return [values[at : at + length] for at in range(0, len(values), length)]
+
+
+def _in_shards(scan: DataFrame, shards: Collection[int]) -> DataFrame:
+    return scan.where(F.regexp_extract("_metadata.file_path", r"=(\d+)/[^/]+$", 1).cast("int").isin(set(shards)))
 
 
 def catalog_name(spark: SparkSession, name: str) -> str:
@@ -60,16 +79,20 @@ class Buckets:
 
 @dataclass(frozen=True)
 class Shards:
-    """Partitions by a hash of ``key``, which a later load can replace singly. Their ``count`` is a power of two."""
+    """Partitions by a hash of ``key``, which a later load can replace singly. Their ``count`` is a power of two.
+
+    With ``page_rows``, Parquet pages hold that few rows, so that single wide rows can be ``picked`` cheaply.
+    """
 
     key: str
     count: int
     sorted_by: str | None = None
+    page_rows: int | None = None
 
     @classmethod
-    def for_size(cls, key: str, rows: int, sorted_by: str | None = None) -> Shards:
+    def for_size(cls, key: str, rows: int, sorted_by: str | None = None, page_rows: int | None = None) -> Shards:
         """Shards grow with the square root of the table, as does their number, so neither gets out of hand."""
-        return cls(key, min(2 ** round(math.log2(max(rows / 4, 1)) / 2), MAX_SHARDS), sorted_by)
+        return cls(key, min(2 ** round(math.log2(max(rows / 4, 1)) / 2), MAX_SHARDS), sorted_by, page_rows)
 
     def shard(self) -> Column:
         """The shard of a row."""
@@ -83,17 +106,49 @@ class Shards:
         """A scan of the table that leaves out the shards with no key of ``wanted``, if that spares it many files."""
         if self.count <= FEW_SHARDS or len(shards := self.of(wanted)) > self.count / 2:
             return scan
-        return scan.where(F.regexp_extract("_metadata.file_path", r"=(\d+)/[^/]+$", 1).cast("int").isin(shards))
+        return _in_shards(scan, shards)
+
+    def picked(self, scan: DataFrame, wanted: DataFrame) -> DataFrame:
+        """Rows that include those which ``wanted`` names by their key and their ``sorted_by`` value.
+
+        ``scan`` reads the table with its ``SHARD_MARK``. If the rows are few beside the table's pages, Parquet's
+        page index finds them, and no other page is read.
+        """
+        half_the_pages = 2 * self.count**2 // self.page_rows
+        most = min(half_the_pages, _MOST_PICKED)
+        places = sorted(wanted.select(self.shard(), self.sorted_by).distinct().take(most + 1))
+        if not 0 < len(places) <= most:
+            return self.narrowed(scan, wanted).drop(SHARD_MARK)
+        lists = [few for _, same in groupby(places, itemgetter(0)) for few in _runs(list(same), _PICKED_PER_LIST)]
+
+        def is_listed(shards: Sequence[int], values: Sequence) -> Column:
+            return (F.col(SHARD_MARK) == shards[0]) & F.col(self.sorted_by).isin(*values)
+
+        def pages_of(some: Sequence) -> DataFrame:
+            is_wanted = reduce(or_, (is_listed(*zip(*few)) for few in some))
+            return _in_shards(scan, [shard for few in some for shard, _ in few]).where(is_wanted)
+
+        return stack(map(pages_of, _runs(lists, _LISTS_PER_SCAN))).drop(SHARD_MARK)
 
     def path(self, folder: str, shard: int) -> str:
         """Where a load's rows of one shard lie."""
         return f"{folder}/key_shard={shard}"
 
+    def _file_options(self) -> dict[str, int | bool]:
+        small_pages = {
+            "parquet.page.row.count.limit": self.page_rows,
+            "parquet.page.size.row.check.min": self.page_rows,
+            # A dictionary would have to be read whole along with any page.
+            "parquet.enable.dictionary": False,
+        }
+        return {"parquet.block.size": _SHARD_ROW_GROUP_BYTES} | (small_pages if self.page_rows else {})
+
     def write(self, rows: DataFrame, folder: str) -> dict:
         """Shuffle the rows once, into a sorted file per shard."""
         placed = rows.withColumn("key_shard", self.shard())
         ordered = placed.hint("rebalance", "key_shard").sortWithinPartitions("key_shard", self.sorted_by or self.key)
-        ordered.write.option("parquet.block.size", _SHARD_ROW_GROUP_BYTES).partitionBy("key_shard").parquet(folder)
+        marked = ordered.withColumn(SHARD_MARK, self.shard()) if self.page_rows else ordered
+        marked.write.options(**self._file_options()).partitionBy("key_shard").parquet(folder)
         written = rows.sparkSession.read.schema(placed.schema).parquet(folder)
         sizes = sorted(list(size) for size in written.groupBy("key_shard").count().collect())
         return {"rows": sum(size for _, size in sizes), "shard_sizes": sizes}

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from dataclasses import dataclass
+from collections.abc import Callable, Collection
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from martwright.operators.joins import IdSet
-from martwright.sinks.layouts import Shards
+from martwright.sinks.layouts import SHARD_MARK, Shards
 from martwright.sinks.warehouse import Load, Warehouse, live_shards
 
 # A table is dealt out anew once it deserves this many times its shards, by when it has at least quadrupled.
@@ -24,6 +25,7 @@ class ShardedTable:
     name: str
     key: str
     sorted_by: str | None = None
+    page_rows: int | None = None
 
     def layout(self) -> Shards | None:
         """The table's shards, if it has any yet."""
@@ -44,9 +46,16 @@ class ShardedTable:
         holding = layout.of(ids.rows_in(self.read(layout.of(ids.ids))))
         return ids.rows_in(self.read(holding))
 
+    def picker(self) -> Callable[[DataFrame], DataFrame]:
+        """``Shards.picked`` over the rows as they are now, for a table with ``page_rows``."""
+        newest, locations = self.warehouse.newest_part(self.name), self.warehouse.locations(self.name)
+        marked = StructType([*newest.schema, StructField(SHARD_MARK, IntegerType())])
+        scan = self.warehouse.scan(replace(newest, schema=marked), locations)
+        return lambda wanted: newest.layout.picked(scan, wanted) if locations else scan.drop(SHARD_MARK)
+
     def replace(self, load: Load, rows: DataFrame, size: int) -> DataFrame:
         """Make ``rows``, of which there are roughly ``size``, the whole table; return them as written."""
-        return load.replace(self.name, rows, layout=Shards.for_size(self.key, size, self.sorted_by))
+        return load.replace(self.name, rows, layout=Shards.for_size(self.key, size, self.sorted_by, self.page_rows))
 
     def change(self, load: Load, removed: DataFrame, added: DataFrame, identity: str | None = None) -> None:
         """Take stored rows out and put others in, as part of ``load``. Both arguments are read twice.
