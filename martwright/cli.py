@@ -57,7 +57,7 @@ OPTIONS = {
     "hashed": {"action": "store_true", "help": "match words by hashing them, instead of learning an encoder"},
     "since": {"required": True, "type": date.fromisoformat, "help": "the first day of publication to take in"},
     "collection": {"default": "posts", "help": "the name of the vector collection"},
-    "index": {"choices": INDEX_KINDS, "default": "tree", "help": "a tree for dense vectors, postings for sparse ones"},
+    "index": {"choices": INDEX_KINDS, "default": "tree", "help": "postings for sparse vectors, else tree or codes"},
     "k": {"type": int, "default": 5, "help": "how many hits to show"},
     "stream": {"required": True, "choices": STREAMS},
     "arrivals": {"required": True, "help": "folder in which the Parquet files arrive"},

@@ -19,8 +19,9 @@ from martwright.sources.tables import read_table
 from martwright.vectors import search
 from martwright.vectors.collection import final_collection, logged_queries, logged_upserts
 from martwright.vectors.encoders import HashingEncoder, embed_text
-from martwright.vectors.index import VectorIndex, related_entries, search_index, with_index_state
+from martwright.vectors.index import related_entries, with_index_state
 from martwright.vectors.pretrained import PretrainedEncoder
+from martwright.vectors.stored import index_of
 
 # The question that the weekly job asks to see that the new collection answers.
 QUERY_TEXT = "what is ethics in AI"
@@ -145,20 +146,21 @@ def vector_index_cells(spark: SparkSession, data_dir: str, k: int = 16) -> DataF
     return stored.select("vector_id", "cell", "distance")
 
 
-def _indexed_posts(spark: SparkSession, data_dir: str) -> VectorIndex:
+def _with_indexed_posts(spark: SparkSession, data_dir: str, kind: str) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
-    vector_jobs.publish_index(warehouse, POSTS, final_collection(_requests(spark, data_dir)))
-    return vector_jobs.stored_index(warehouse, POSTS)
+    vector_jobs.publish_index(warehouse, POSTS, final_collection(_requests(spark, data_dir)), kind)
+    return warehouse
 
 
-def vector_top_k_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store an index, and answer the logged queries from it."""
-    return search_index(_indexed_posts(spark, data_dir), logged_queries(_requests(spark, data_dir)), "query_seq")
+def vector_top_k_approx(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Build and store an index with compressed codes, and answer the logged queries from it, with true scores."""
+    index = index_of(_with_indexed_posts(spark, data_dir, "codes"), POSTS)
+    return index.search(logged_queries(_requests(spark, data_dir)), "query_seq", k)
 
 
 def related_vectors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five related posts for every entry of the collection, found through the index."""
-    return related_entries(_indexed_posts(spark, data_dir))
+    return related_entries(vector_jobs.stored_index(_with_indexed_posts(spark, data_dir, "tree"), POSTS))
 
 
 def vector_deletes(spark: SparkSession, data_dir: str) -> DataFrame:

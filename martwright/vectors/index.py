@@ -69,7 +69,7 @@ class VectorIndex:
         return depth or 0, dict(map(tuple, roots))
 
     def offered_to(self, asking: DataFrame, table: str) -> DataFrame:
-        """Rows of ``nodes`` or ``entries`` that include all in the groups of ``asking``."""
+        """Rows of one of the tables kept by ``group`` that include all in the groups of ``asking``."""
         rows, layout = getattr(self, table), self.layouts.get(table)
         return layout.narrowed(rows, asking) if layout else rows
 
@@ -218,6 +218,29 @@ def _promising_leaves(index: VectorIndex, queries: DataFrame, query_id: str, how
     return stack(reached).where("is_leaf").drop("is_leaf")
 
 
+def first_leaves(index: VectorIndex, queries: DataFrame, query_id: str, probes: int, how: Matching) -> DataFrame:
+    """The leaves (``group``) in which each query starts."""
+    return _nearest_leaves(index, _from_every_root(index, queries), query_id, probes, how)
+
+
+def with_least_score(rows: DataFrame, ranked: DataFrame, query_id: str, k: int) -> DataFrame:
+    """Add ``least``, the score to beat: that of the query's k-th hit in ``ranked``, if it has as many."""
+    kth = ranked.where(F.col("hit_rank") == k).select(query_id, F.col("score").alias("least"))
+    return rows.join(kth, query_id, "left").fillna({"least": float("-inf")})
+
+
+def further_leaves(index: VectorIndex, bounded: DataFrame, first: DataFrame, query_id: str, how: Matching) -> DataFrame:
+    """The leaves, other than its ``first``, that each query has to visit given its ``least`` score."""
+    return written_out(_promising_leaves(index, bounded, query_id, how).join(first, [query_id, "group"], "left_anti"))
+
+
+def named_hits(scored: DataFrame, copies: DataFrame, query_id: str, how: Matching) -> DataFrame:
+    """Each query's best ids, from the scores of distinct vectors."""
+    ids = top_k_per_group(copies, ["entry"], ["vector_id"], how.k).drop("place")
+    hits = rank_hits(join_per_key(scored, ids, ["entry"]), query_id, how)
+    return hits.select(query_id, "hit_rank", "vector_id", "score")
+
+
 def probe_index(
     index: VectorIndex, queries: DataFrame, query_id: str, probes: int = PROBES, how: Matching = Matching()
 ) -> tuple[DataFrame, DataFrame]:
@@ -227,12 +250,9 @@ def probe_index(
     def best_in(leaves: DataFrame) -> DataFrame:
         return best_in_groups(leaves.join(asked, query_id), index.offered_to(leaves, "entries"), by_entry)
 
-    nearest = _nearest_leaves(index, _from_every_root(index, asked), query_id, probes, how)
+    nearest = first_leaves(index, asked, query_id, probes, how)
     first = written_out(rank_hits(best_in(nearest), query_id, by_entry))
-    kth = first.where(F.col("hit_rank") == how.k).select(query_id, F.col("score").alias("least"))
-    bounded = asked.join(kth, query_id, "left").fillna({"least": float("-inf")})
-    further = _promising_leaves(index, bounded, query_id, how).join(nearest, [query_id, "group"], "left_anti")
-    further = written_out(further)
+    further = further_leaves(index, with_least_score(asked, first, query_id, how.k), nearest, query_id, how)
     best = rank_hits(stack([first, best_in(further)]), query_id, by_entry)
     return best.drop("hit_rank"), nearest.union(further)
 
@@ -242,9 +262,7 @@ def search_index(
 ) -> DataFrame:
     """Each query's best ids found, with true scores. A query has fewer than ``k`` only if the collection has."""
     best, _ = probe_index(index, queries, query_id, probes, how)
-    ids = top_k_per_group(index.copies, ["entry"], ["vector_id"], how.k).drop("place")
-    hits = rank_hits(join_per_key(best, ids, ["entry"]), query_id, how)
-    return hits.select(query_id, "hit_rank", "vector_id", "score")
+    return named_hits(best, index.copies, query_id, how)
 
 
 def related_entries(index: VectorIndex, probes: int = PROBES, how: Matching = Matching()) -> DataFrame:

@@ -79,6 +79,18 @@ def _stream_past(small: pa.Table, large: DataFrame, match: Match, schema: Struct
     return large.where(F.col("group").isin(small["group"].unique().to_pylist())).mapInArrow(match_batches, schema)
 
 
+def meet_in_groups(
+    queries: DataFrame, entries: DataFrame, match: Match, schema: StructType, how: Matching, few_entries: bool = False
+) -> DataFrame:
+    """Call ``match`` on bounded batches, in which each query meets each entry of its ``group`` once."""
+    if few_entries and (few := _collect_if_small(entries, 4 * how.broadcast_rows)) is not None:
+        return _stream_past(few, queries, lambda offered, asking: match(asking, offered), schema)
+    if (few := _collect_if_small(queries, how.broadcast_rows)) is not None:
+        return _stream_past(few, entries, match, schema)
+    query_identity = F.struct(*(name for name in queries.columns if name not in _CONSUMED))
+    return meet_in_blocks(queries, entries, "group", (query_identity, how.tie_break), match, schema, how.block_rows)
+
+
 def best_in_groups(queries: DataFrame, entries: DataFrame, how: Matching, few_entries: bool = False) -> DataFrame:
     """Candidates that include each query's ``k`` best entries among those of the same integer ``group``.
 
@@ -91,12 +103,7 @@ def best_in_groups(queries: DataFrame, entries: DataFrame, how: Matching, few_en
     def match(asking: pa.Table, offered: pa.Table) -> pa.Table:
         return _match(asking, offered, how, columns)
 
-    if few_entries and (few := _collect_if_small(entries, 4 * how.broadcast_rows)) is not None:
-        return _stream_past(few, queries, lambda offered, asking: match(asking, offered), schema)
-    if (few := _collect_if_small(queries, how.broadcast_rows)) is not None:
-        return _stream_past(few, entries, match, schema)
-    query_identity = F.struct(*(name for name in queries.columns if name not in _CONSUMED))
-    return meet_in_blocks(queries, entries, "group", (query_identity, how.tie_break), match, schema, how.block_rows)
+    return meet_in_groups(queries, entries, match, schema, how, few_entries)
 
 
 def rank_hits(candidates: DataFrame, query_id: str, how: Matching) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Protocol
 
@@ -14,11 +15,17 @@ from martwright.session import run_together, written_out
 from martwright.sinks.sharded import ShardedTable
 from martwright.sinks.warehouse import Load, Warehouse
 from martwright.vectors import index as trees
+from martwright.vectors.coded import CodedIndex, encode_leaves, search_codes
 from martwright.vectors.inverted import postings_of, search_postings
+from martwright.vectors.quantiser import Quantiser, standard_quantiser
 from martwright.vectors.search import Matching
 
 # The tables of a tree, and the column by which each is sharded.
 _TREE = {"nodes": "group", "entries": "group", "copies": "vector_id"}
+# The vectors that have to be read to get at one of them.
+_PAGE_VECTORS = 8
+
+Writes = list[Callable[[], object]]
 
 
 class StoredIndex(Protocol):
@@ -50,10 +57,23 @@ class StoredTree:
         layouts = {part: table.layout() for part, table in tables.items() if self.warehouse.locations(table.name)}
         return trees.VectorIndex(*(table.read() for table in tables.values()), layouts)
 
+    def _first_writes(self, load: Load, index: trees.VectorIndex, nodes: int, size: int) -> Writes:
+        parts = zip(self._tables(), (index.nodes, index.entries, index.copies), (nodes, size, size))
+        return [partial(table.replace, load, rows, count) for table, rows, count in parts]
+
     def build(self, load: Load, collection: DataFrame) -> None:
-        index, size = trees.build_index(collection), collection.count()
-        parts = zip(self._tables(), (index.nodes, index.entries, index.copies), (index.nodes.count(), size, size))
-        run_together(self.warehouse.spark, [partial(table.replace, load, rows, size) for table, rows, size in parts])
+        index = trees.build_index(collection)
+        run_together(self.warehouse.spark, self._first_writes(load, index, index.nodes.count(), collection.count()))
+
+    def _leaf_writes(self, load: Load, before: DataFrame, after: DataFrame) -> Writes:
+        """What it takes to store that some leaves, which held the entries in ``before``, now hold ``after``."""
+        _, entries, _ = self._tables()
+
+        def move_entries() -> None:
+            left = written_out(before.select("entry", "group").join(after, ["entry", "group"], "left_anti"))
+            entries.change(load, left, written_out(after.join(before, ["entry", "group"], "left_anti")), "entry")
+
+        return [move_entries]
 
     def _moves(self, index: trees.VectorIndex, dropped: DataFrame, arrived: DataFrame) -> list[DataFrame]:
         """The vectors that lose their last id, and those that get their first, each with its leaf."""
@@ -70,20 +90,55 @@ class StoredTree:
         before = entries.lookup(stack([orphans, placed]))
         described, after = trees.regrown(index, without_ids(before, orphans, "entry").unionByName(placed))
 
-        def move_entries() -> None:
-            left = written_out(before.select("entry", "group").join(after, ["entry", "group"], "left_anti"))
-            entries.change(load, left, written_out(after.join(before, ["entry", "group"], "left_anti")), "entry")
-
         def revise_nodes() -> None:
             nodes.change(load, lookup_by_ids(index.nodes, described, "node"), described, "node")
 
         rename = partial(copies.change, load, removed, arrived.drop("embedding"))
-        run_together(self.warehouse.spark, [move_entries, revise_nodes, rename])
+        run_together(self.warehouse.spark, [*self._leaf_writes(load, before, after), revise_nodes, rename])
 
     def search(self, queries: DataFrame, query_id: str, k: int) -> DataFrame:
         return trees.search_index(self.read(), queries, query_id, how=Matching(k))
 
 
+@dataclass(frozen=True)
+class StoredCodes(StoredTree):
+    """The same trees, searched by the codes of ``vectors.coded``. Vectors lie in small pages, to be read singly."""
+
+    def _tables(self) -> list[ShardedTable]:
+        nodes, entries, copies = super()._tables()
+        return [nodes, replace(entries, sorted_by="entry", page_rows=_PAGE_VECTORS), copies]
+
+    def _codes(self) -> ShardedTable:
+        return ShardedTable(self.warehouse, f"{self.collection}_index_codes", "group")
+
+    def _codebook_file(self, place: Warehouse | Load) -> str:
+        return f"{place.folder(f'{self.collection}_index_codebook')}/codebook.json"
+
+    def _quantiser(self) -> Quantiser:
+        return Quantiser.from_json(self.warehouse.files.read(self._codebook_file(self.warehouse)))
+
+    def read(self) -> CodedIndex:
+        tree, codes, (_, entries, _) = super().read(), self._codes(), self._tables()
+        layouts = {**tree.layouts, "codes": codes.layout()} if self.warehouse.locations(codes.name) else tree.layouts
+        tables = tree.nodes, tree.entries, tree.copies
+        return CodedIndex(*tables, layouts, codes=codes.read(), quantiser=self._quantiser(), pick=entries.picker())
+
+    def _first_writes(self, load: Load, index: trees.VectorIndex, nodes: int, size: int) -> Writes:
+        quantiser = standard_quantiser()
+        self.warehouse.files.write(self._codebook_file(load), quantiser.to_json())
+        encode = partial(self._codes().replace, load, encode_leaves(index.entries, quantiser), nodes)
+        return [*super()._first_writes(load, index, nodes, size), encode]
+
+    def _leaf_writes(self, load: Load, before: DataFrame, after: DataFrame) -> Writes:
+        def encode_anew() -> None:
+            self._codes().change(load, before, written_out(encode_leaves(after, self._quantiser())))
+
+        return [*super()._leaf_writes(load, before, after), encode_anew]
+
+    def search(self, queries: DataFrame, query_id: str, k: int) -> DataFrame:
+        return search_codes(self.read(), queries, query_id, how=Matching(k))
+
+
 @dataclass(frozen=True)
 class StoredPostings:
     """The inverted index of ``vectors.inverted``, for sparse vectors. Each shard is sorted by slot."""
@@ -105,7 +160,7 @@ class StoredPostings:
         return search_postings(self._table().read(), queries, query_id, k)
 
 
-INDEX_KINDS = {"tree": StoredTree, "postings": StoredPostings}
+INDEX_KINDS = {"tree": StoredTree, "codes": StoredCodes, "postings": StoredPostings}
 
 
 def start_index(load: Load, name: str, collection: DataFrame, kind: str) -> None:

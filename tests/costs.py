@@ -12,6 +12,12 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
+# Vectored reads escape the tasks' byte counts, and a large read-ahead buffer would count bytes that nobody asked for.
+COUNTED_READS = {
+    "parquet.hadoop.vectored.io.enabled": False,
+    "io.file.buffer.size": 4096,
+    "fs.file.impl.disable.cache": True,
+}
 
 
 @dataclass
