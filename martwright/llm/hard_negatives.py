@@ -42,6 +42,15 @@ RESULT = (
 _HITS = "asker string, window bigint, vec_id bigint, score bigint"
 
 
+def _packed_left(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's true columns in order, in a matrix just wide enough, and which of its cells are filled."""
+    counts = np.count_nonzero(mask, axis=1)
+    filled = np.arange(counts.max()) < counts[:, None]
+    columns = np.zeros(filled.shape, np.int64)
+    columns[filled] = np.flatnonzero(mask) % mask.shape[1]
+    return columns, filled
+
+
 def _scan_leaf(anchors: pa.Table, entries: pa.Table, same_label: bool, k: int) -> pa.Table:
     """The ``k`` best entries in each window of each anchor, within one pair of blocks."""
     found, entries = [np.empty((4, 0), np.int64)], entries.sort_by("vec_id")
@@ -52,10 +61,14 @@ def _scan_leaf(anchors: pa.Table, entries: pa.Table, same_label: bool, k: int) -
         for start in range(0, len(asked), ROWS_AT_ONCE):
             some = slice(start, start + ROWS_AT_ONCE)
             scores, fitting = inner_products(asked[some], vectors), (own[some, None] == theirs) == same_label
+            # Most entries lie beyond all of an anchor's windows, so each window is searched only among the rest.
+            lowest, highest = least[some].min(axis=1, keepdims=True), most[some].max(axis=1, keepdims=True)
+            columns, filled = _packed_left(fitting & (scores >= lowest) & (scores <= highest))
+            scores = np.take_along_axis(scores, columns, axis=1)
             for window in range(least.shape[1]):
-                inside = fitting & (scores >= least[some, [window]]) & (scores <= most[some, [window]])
-                rows, columns = best_of(scores, inside, k)
-                found.append(np.stack([rows + start, np.full(len(rows), window), columns, scores[rows, columns]]))
+                inside = filled & (scores >= least[some, [window]]) & (scores <= most[some, [window]])
+                rows, at = best_of(scores, inside, k)
+                found.append(np.stack([rows + start, np.full(len(rows), window), columns[rows, at], scores[rows, at]]))
     rows, windows, columns, scores = np.hstack(found)
     hits = [anchors["asker"].take(rows), windows, entries["vec_id"].take(columns), scores]
     return pa.table(hits, ["asker", "window", "vec_id", "score"])

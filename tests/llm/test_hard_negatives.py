@@ -33,6 +33,14 @@ def test_a_deep_tree_with_copies_and_ties_while_executors_are_lost(spark, lose_e
     assert rows_of(found) == triples_by_brute_force(points, labels, range(0, 900, 4), 16) != []
 
 
+def test_one_wide_leaf_of_unclustered_rows_with_many_ties_and_anchors(spark):
+    random = np.random.default_rng(2)
+    points, labels = random.integers(-3, 4, (1100, 8)).astype(float), random.integers(10, size=1100).tolist()
+    table = table_of(spark, EMBEDDINGS, list(zip(range(1100), points.tolist(), labels)))
+    found = mine_hard_negatives(table.where("vec_id % 2 = 0"), table, scale=1, shape=TreeShape(max_sample=1))
+    assert rows_of(found) == triples_by_brute_force(points, labels, range(0, 1100, 2), 1) != []
+
+
 @pytest.fixture(scope="module")
 def indexed(spark):
     vectors = np.floor(256 * clustered(3000, 30)).astype(np.int64)
