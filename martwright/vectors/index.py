@@ -261,14 +261,15 @@ def search_index(
     index: VectorIndex, queries: DataFrame, query_id: str, probes: int = PROBES, how: Matching = Matching()
 ) -> DataFrame:
     """Each query's best ids found, with true scores. A query has fewer than ``k`` only if the collection has."""
-    best, _ = probe_index(index, queries, query_id, probes, how)
-    return named_hits(best, index.copies, query_id, how)
+    best = written_out(probe_index(index, queries, query_id, probes, how)[0])
+    return named_hits(best, lookup_by_ids(index.copies, best, "entry"), query_id, how)
 
 
 def related_entries(index: VectorIndex, probes: int = PROBES, how: Matching = Matching()) -> DataFrame:
     """For every id in the collection, the ``k`` best other ids. Ids with equal vectors share one search."""
     queries = index.entries.select(F.col("entry").alias("asker"), F.col("embedding").alias("query"))
-    hits = search_index(index, queries, "asker", probes, replace(how, k=how.k + 1))
+    with_self = replace(how, k=how.k + 1)
+    hits = named_hits(probe_index(index, queries, "asker", probes, with_self)[0], index.copies, "asker", with_self)
     neighbours = hits.selectExpr("asker AS entry", "vector_id AS neighbor_id", "score")
     others = join_per_key(index.copies, neighbours, ["entry"]).where(F.col("vector_id") != F.col("neighbor_id"))
     ranked = rank_hits(others, "vector_id", replace(how, tie_break="neighbor_id"))

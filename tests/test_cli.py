@@ -52,8 +52,9 @@ def test_upserted_articles_are_found_by_a_later_search(run, landing, capsys):
     assert "Mending a bicycle" in shown and "Sourdough at home" in shown
 
 
-def test_vectors_are_upserted_indexed_changed_and_searched_in_separate_runs(run, warehouse, awkward_dir):
-    assert run("upsert-vectors", "--data", awkward_dir) == run("index-vectors", "--index", "postings") == 0
+@pytest.mark.parametrize("kind", ["postings", "codes"])
+def test_vectors_are_upserted_indexed_changed_and_searched_in_separate_runs(run, warehouse, awkward_dir, kind):
+    assert run("upsert-vectors", "--data", awkward_dir) == run("index-vectors", "--index", kind) == 0
     assert run("change-vectors", "--data", awkward_dir) == run("search-vectors", "--data", awkward_dir) == 0
     assert_matches_sql(warehouse.read("posts").selectExpr("*", "true indexed"), awkward_dir, search_sql.VECTOR_DELETES)
     answers = warehouse.read("posts_answers")

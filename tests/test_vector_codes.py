@@ -93,7 +93,7 @@ def test_a_search_by_codes_reads_several_times_fewer_bytes_and_keeps_its_recall(
     for search in (search_index, search_codes):
         with measured(spark) as cost:
             hits = rows_of(search(index_of(warehouse, "c").read(), frame(QUERIES, *queries.items()), "id"))
-        assert share_of_right_hits(hits, queries, entries) >= 0.95
+        assert share_of_right_hits(hits, queries, entries) >= 0.95 and cost.rows_shuffled < len(entries) / 2
         read[search] = cost.bytes_read
     assert read[search_codes] < read[search_index] / 3
     many = dict(enumerate(points[:60]))
