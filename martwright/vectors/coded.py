@@ -21,7 +21,15 @@ from pyspark.sql.types import StructType
 from martwright.operators.columns import as_struct, stack
 from martwright.operators.joins import IdSet, join_per_key
 from martwright.session import written_out
-from martwright.vectors.index import PROBES, VectorIndex, first_leaves, further_leaves, named_hits, with_least_score
+from martwright.vectors.index import (
+    PROBES,
+    VectorIndex,
+    first_leaves,
+    further_leaves,
+    named_hits,
+    set_aside,
+    with_least_score,
+)
 from martwright.vectors.kernels import as_matrix
 from martwright.vectors.quantiser import LEAF_CODES, Quantiser
 from martwright.vectors.search import Matching, meet_in_groups, rank_hits
@@ -114,10 +122,11 @@ def search_codes(
     This pays while the shortlists together are a small part of the collection. A job that needs most vectors
     anyway, such as ``related_entries``, is better served by the exact leaves of the same index.
     """
-    listed = shortlist(index, queries, query_id, probes, how)
+    asked = set_aside(queries, query_id)
+    listed = shortlist(index, asked, query_id, probes, how)
     wanted = IdSet.of(listed, "entry")
     vectors = wanted.rows_in(index.pick(listed)).drop("group")
-    pairs = join_per_key(listed, vectors, ["entry"]).join(queries.select(query_id, "query"), query_id)
+    pairs = join_per_key(listed, vectors, ["entry"]).join(asked, query_id)
     products = F.zip_with("query", "embedding", lambda one, other: one.cast("double") * other)
     scored = pairs.select(query_id, "entry", F.aggregate(products, F.lit(0.0), lambda a, b: a + b).alias("score"))
     return named_hits(scored, wanted.rows_in(index.copies), query_id, how)

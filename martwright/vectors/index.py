@@ -218,6 +218,11 @@ def _promising_leaves(index: VectorIndex, queries: DataFrame, query_id: str, how
     return stack(reached).where("is_leaf").drop("is_leaf")
 
 
+def set_aside(queries: DataFrame, query_id: str) -> DataFrame:
+    """Every step of a search reads the queries, so they are taken out of their log, or encoded, only once."""
+    return written_out(queries.select(query_id, "query"))
+
+
 def first_leaves(index: VectorIndex, queries: DataFrame, query_id: str, probes: int, how: Matching) -> DataFrame:
     """The leaves (``group``) in which each query starts."""
     return _nearest_leaves(index, _from_every_root(index, queries), query_id, probes, how)
@@ -261,7 +266,7 @@ def search_index(
     index: VectorIndex, queries: DataFrame, query_id: str, probes: int = PROBES, how: Matching = Matching()
 ) -> DataFrame:
     """Each query's best ids found, with true scores. A query has fewer than ``k`` only if the collection has."""
-    best = written_out(probe_index(index, queries, query_id, probes, how)[0])
+    best = written_out(probe_index(index, set_aside(queries, query_id), query_id, probes, how)[0])
     return named_hits(best, lookup_by_ids(index.copies, best, "entry"), query_id, how)
 
 

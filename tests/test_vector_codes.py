@@ -138,6 +138,16 @@ def test_codes_follow_changes_in_one_step_and_only_where_leaves_change(frame, wa
     assert share_of_right_hits(hits, queries, left) >= 0.95
 
 
+@pytest.mark.parametrize("search", [search_index, search_codes])
+def test_a_search_scans_the_log_of_its_queries_once(spark, warehouse, tmp_path, search):
+    store(warehouse, np.eye(8))
+    spark.range(100_000).selectExpr("id", "array_repeat(float(id), 8) AS query").write.parquet(str(tmp_path / "log"))
+    queries = spark.read.parquet(str(tmp_path / "log")).where("id % 50000 = 1")
+    with measured(spark) as cost:
+        assert search(index_of(warehouse, "c").read(), queries, "id").count() == 10
+    assert sum(cost.reads) < 110_000
+
+
 def test_a_coded_index_can_start_empty(frame, warehouse):
     jobs.create_collection(warehouse, "c", dim=2)
     jobs.publish_index(warehouse, "c", warehouse.read("c"), "codes")
