@@ -30,6 +30,7 @@ from martwright.operators.quality import check_unique, run_checks
 from martwright.operators.snapshots import scd2_initial, split_by_key_health
 from martwright.session import cached
 from martwright.sinks.bucketed import BucketedTable, key_by_key
+from martwright.sinks.compaction import merge_small_loads
 from martwright.sinks.files import Files
 from martwright.sinks.histories import merge_history
 from martwright.sinks.layouts import Buckets
@@ -190,6 +191,11 @@ def _covered_load(warehouse: Warehouse) -> int:
     return covered if all(load_number(warehouse.folders(table)[0]) <= covered for table in tables) else 0
 
 
+def merge_past_nights(warehouse: Warehouse) -> dict[str, int]:
+    """Merge the small files of the raw tables and the summary, so that a night opens few however many came before."""
+    return merge_small_loads(warehouse, [SUMMARY, *(kind.table for kind in FILE_KINDS)], _covered_load(warehouse))
+
+
 def waiting_sessions(warehouse: Warehouse) -> DataFrame:
     """``session_arrivals`` of the sessions in the loads that the summary does not cover, and if each ``is_live``."""
     raw, covered = raw_tables(warehouse), _covered_load(warehouse)
@@ -232,6 +238,7 @@ def session_ingest(landing: str, warehouse: Warehouse) -> IngestReport:
     every night in turn. Only a newly delivered session can complete or repeat, so only those are joined and
     tested, and their rows are appended to the live table.
     """
+    merge_past_nights(warehouse)
     deliveries = load_deliveries(landing, warehouse)
     nights, extends = _nights(warehouse), _covered_load(warehouse) > 0
     with cached(waiting_sessions(warehouse)) as arrivals:
@@ -301,6 +308,7 @@ def refresh_sessions(folder: str, warehouse: Warehouse, run_ts: date) -> NightRe
     twice. A bad line, a missing file or an unknown one keeps both out; the rest of the night runs anyway.
     """
     create_raw_tables(warehouse)
+    merge_past_nights(warehouse)
     bad_lines, missing, unknown = 0, [], []
     if run_label("plain-files", run_ts) not in warehouse.labels():
         expected = {kind.plain_name for kind in FILE_KINDS}
@@ -350,6 +358,7 @@ def extend_summary(
     if run_date <= covered:
         return 0
     lay_out_table(warehouse, table, warehouse.schema(table), session_buckets(warehouse))
+    merge_small_loads(warehouse, [table])
     pairs = new_pairs(channels, timestamps, covered, run_date).withColumn("added_on", F.lit(run_date))
     with warehouse.load(run_label(table, run_date)) as load:
         load.append(table, pairs)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 import operator
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import reduce
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.columns import stack
 from martwright.sinks.layouts import MAX_FLOODS, Buckets, catalog_name
-from martwright.sinks.warehouse import Load, Part, Warehouse, load_number
+from martwright.sinks.warehouse import Load, Part, Warehouse
 
 # The most rows of one bucket that a join holds in a hash table. With more, both sides are sorted instead.
 HASHED_ROWS = 2_000_000
@@ -56,8 +56,8 @@ class BucketedTable:
         return self.newest.layout.key
 
     def after_load(self, number: int) -> BucketedTable:
-        """Only the parts that later loads wrote."""
-        return replace(self, parts=[part for part in self.parts if load_number(part.folder) > number])
+        """Only the parts with rows that later loads brought."""
+        return replace(self, parts=[part for part in self.parts if part.last_load > number])
 
     def reaching_past(self, day: date) -> BucketedTable:
         """Only the parts that may hold rows dated after a day."""
@@ -114,6 +114,11 @@ class BucketedTable:
         return rows.join(F.broadcast(present), self.key, "left_semi")
 
 
+def floods_of(parts: Iterable[Part]) -> list[tuple[str, int]]:
+    """The keys that flooded some parts most, with the rows that they were noted to have."""
+    return sum((Counter(dict(part.floods)) for part in parts), Counter()).most_common(MAX_FLOODS)
+
+
 def key_by_key(step: Callable[..., DataFrame], *tables: BucketedTable | DataFrame) -> DataFrame:
     """Apply a step that joins or groups tables by their key, and has no use for rows without one.
 
@@ -122,7 +127,6 @@ def key_by_key(step: Callable[..., DataFrame], *tables: BucketedTable | DataFram
     """
     if all(isinstance(table, DataFrame) for table in tables):
         return step(*tables)
-    floods = sum((Counter(dict(part.floods)) for table in tables for part in table.parts), Counter())
-    apart = [key for key, _ in floods.most_common(MAX_FLOODS)]
+    apart = [key for key, _ in floods_of(part for table in tables for part in table.parts)]
     result = step(*(table.rows_by_bucket(but_for=apart) for table in tables))
     return result.unionByName(step(*(table.rows_of_keys(apart) for table in tables))) if apart else result

@@ -59,15 +59,17 @@ class Buckets:
     count: int
     dated_by: str | None = None
 
+    def write_dealt(self, rows: DataFrame, folder: str) -> None:
+        """Write rows as they are partitioned: each task makes a sorted file for every bucket that it has rows of."""
+        name = catalog_name(rows.sparkSession, f"load_{uuid.uuid4().hex}")
+        rows.write.bucketBy(self.count, self.key).sortBy(self.key).saveAsTable(name, "parquet", path=folder)
+        # Spark writes buckets only for a catalog table. This one is external, so dropping it leaves the files.
+        rows.sparkSession.sql(f"DROP TABLE {name}")
+
     def write(self, rows: DataFrame, folder: str) -> dict:
         """Shuffle the rows once, into a sorted file per bucket; a flooded bucket is written by several tasks."""
-        spark = rows.sparkSession
-        name = catalog_name(spark, f"load_{uuid.uuid4().hex}")
-        writer = rows.hint("rebalance", self.count, self.key).write.bucketBy(self.count, self.key).sortBy(self.key)
-        writer.saveAsTable(name, "parquet", path=folder)
-        # Spark writes buckets only for a catalog table. This one is external, so dropping it leaves the files.
-        spark.sql(f"DROP TABLE {name}")
-        written = spark.read.schema(rows.schema).parquet(folder)
+        self.write_dealt(rows.hint("rebalance", self.count, self.key), folder)
+        written = rows.sparkSession.read.schema(rows.schema).parquet(folder)
         count, last_day = written.agg(F.count("*"), F.max(self.dated_by or F.lit(None)).cast("string")).first()
         floods = []
         if count >= FLOOD_ROWS:

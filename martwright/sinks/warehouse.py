@@ -5,6 +5,7 @@ touches existing files. It writes new folders, and then one empty marker makes t
 
     <root>/<table>/<load id>.replace/              all rows of the table
     <root>/<table>/<load id>.append/               further rows, which may take the place of some shards
+    <root>/<table>/<load id>.since-<number>/       the rows of all folders from that load on, merged
     <root>/_published/<hundred>/<load id>.<label>  the marker, a hundred loads to a folder
 
 A load that fails or is refused leaves no marker, and readers never see its folders. A table has
@@ -15,8 +16,9 @@ from __future__ import annotations
 
 import json
 import logging
+import math
 import uuid
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from datetime import date, datetime
@@ -36,6 +38,7 @@ log = logging.getLogger(__name__)
 
 _MARKERS = "_published"
 _DESCRIPTION = "_table.json"
+_MERGED = "since-"
 
 
 def counting(rows: DataFrame) -> tuple[DataFrame, Observation]:
@@ -63,8 +66,8 @@ class Part:
     """What one load wrote to a table, as described in its folder.
 
     ``rows_at`` names files elsewhere that stand in for the folder's own. ``rows_before`` counts the rows written
-    since the table was last replaced, and ``replaced_shards`` are those whose earlier rows no longer count. The
-    remaining fields are noted by the ``layout``.
+    since the table was last replaced, and ``replaced_shards`` are those whose earlier rows no longer count. A
+    merged part has no rows newer than the load ``merged_through``. The remaining fields are noted by the ``layout``.
     """
 
     folder: str
@@ -74,10 +77,16 @@ class Part:
     rows: int = 0
     rows_before: int = 0
     replaced_shards: Sequence[int] = ()
+    merged_through: int | None = None
     shard_sizes: Sequence[tuple[int, int]] = ()
     last_day: str | None = None
     floods: Sequence[tuple[str, int]] = ()
 
+    @property
+    def last_load(self) -> int:
+        """The number of the load that brought the newest of these rows."""
+        return self.merged_through or load_number(self.folder)
+
     @classmethod
     def from_json(cls, folder: str, description: str) -> Part:
         """The inverse of ``to_json``."""
@@ -132,13 +141,15 @@ class Warehouse:
         return next((done >= label for done in self.labels() if done.startswith(f"{job}@")), False)
 
     def _folders_newest_first(self, table: str) -> Iterator[str]:
-        published = cache(self._published)
+        published, merged_from = cache(self._published), math.inf
         for name in reversed(self.files.names(f"{self.root}/{table}")):
             load_id, _, change = name.partition(".")
-            if load_id in published(_hundred_of(load_id)):
+            if load_id in published(_hundred_of(load_id)) and load_number(load_id) < merged_from:
                 yield f"{self.root}/{table}/{name}"
                 if change == "replace":
                     return
+                if change.startswith(_MERGED):
+                    merged_from = int(change.removeprefix(_MERGED))
 
     def folders(self, table: str) -> list[str]:
         """The folders that make up a table now: its latest replacement and the appends since."""
@@ -284,6 +295,19 @@ class Load:
         part = Part(folder, last.schema, layout=last.layout, **history)
         return self._write(table, rows.select(last.schema.names), part)
 
+    def merge(self, table: str, parts: Sequence[Part], write: Callable[[str], dict]) -> None:
+        """Put one folder in place of a table's newest ``parts``, which must not include its first.
+
+        ``write`` copies their rows into the folder that it is given, and returns the layout's facts about them.
+        """
+        first = parts[0].folder.rpartition(".")[2]
+        change = first if first.startswith(_MERGED) else f"{_MERGED}{load_number(parts[0].folder)}"
+        folder, newest = self.folder(table, change), parts[-1]
+        history = {"rows_before": parts[0].rows_before, "merged_through": newest.last_load}
+        facts = write(self.warehouse.files.absolute(folder))
+        self._describe(table, Part(folder, newest.schema, layout=newest.layout, **history, **facts))
+        self.row_counts[table] = facts["rows"]
+
     def write_all(
         self, replace: Mapping[str, DataFrame] | None = None, append: Mapping[str, DataFrame] | None = None
     ) -> dict[str, DataFrame]:
