@@ -30,7 +30,7 @@ def read_csv_typed(
     """Read fields by position into a fixed schema; a line that does not fit is an error.
 
     ``multiline`` allows line breaks inside quotes. A file of more than ``one_task_bytes`` is then first cut at its
-    record ends, which gives the same rows in another order. If its quoting is irregular, one task reads it.
+    record ends, which gives the same rows in another order. If a quoted field is broken, one task reads it.
     """
     source = _free_text_source(spark, path, one_task_bytes) if multiline else CSV_OPTIONS | {"path": path}
     return spark.read.schema(schema).csv(**source)

@@ -1,12 +1,15 @@
 """Finding the record ends in a CSV file whose quoted fields hold line breaks, with many tasks at once.
 
-A line break ends a record if an even number of quotes precedes it. Each split of the file counts its own
-quotes and prepares for both cases; a prefix sum over the splits then tells each which case it is in (Ge et al.,
-"Speculative Distributed CSV Data Parsing for Big Data Analytics", 2019, the two-pass method).
+A line break ends a record unless it lies inside quotes. Each split of the file is read for both cases, as if it
+started outside quotes and inside; a prefix scan over the splits then tells each which case it is in (Ge et al.,
+"Speculative Distributed CSV Data Parsing for Big Data Analytics", 2019, the two-pass method). Counting quotes would
+not do, because one in the middle of an unquoted field, as in ``5" disk``, opens nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,51 +18,70 @@ from martwright.operators.ordering import earlier_rows
 from martwright.session import cached, scratch_folder, written_out
 
 _SPLIT = ["path", "split"]
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r]*+)'
+_OUTSIDE, _INSIDE = _STATES = (0, 1)
+_OPEN_FIELD = r'"(?:[^"]++|"")*+'
+_FIELD = rf'(?>{_OPEN_FIELD}"|(?!")[^,\r]*+)'
+
+
+def _state_after(line: Column) -> Column:
+    """Whether a line that starts outside quotes ends outside or inside; null if it is not well-formed."""
+    is_closed, is_open = (line.rlike(rf"\A(?:{_FIELD},)*+{last}\z") for last in (rf"{_FIELD}\r?", _OPEN_FIELD))
+    return F.when(is_closed, _OUTSIDE).when(is_open, _INSIDE)
 
 
-def _is_regular(starts_quoted: Column) -> Column:
-    """Whether a line's quotes only enclose fields or are doubled within them. Counting any others would mislead."""
-    ends_quoted = starts_quoted != (F.col("quotes") % 2 == 1)
-    closed = F.concat_ws("", F.when(starts_quoted, '"'), "value", F.when(ends_quoted, '"'))
-    return closed.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\r?\z")
+def _with_starts(steps: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Given the state in which a step ``ends`` from either state, add that in which it ``starts`` in either case.
+
+    A step keeps the state, flips it, or ends the same way from both. So the state is that of the last step of the
+    third kind, or else the one assumed at the outset, flipped as often as it has been since.
+    """
+    from_outside, from_inside = (F.coalesce(F.col("ends")[state], F.lit(state)) for state in _STATES)
+    earlier, flips = earlier_rows(keys, [order]), F.col("flips")
+    counted = steps.withColumn("flips", F.zeroifnull(F.sum((from_outside > from_inside).cast("int")).over(earlier)))
+    settled = F.last(F.when(from_outside == from_inside, from_outside + flips), ignorenulls=True).over(earlier)
+    starts = (((F.coalesce("settled", F.lit(state)) + flips) % 2).cast("int") for state in _STATES)
+    return counted.withColumn("settled", settled).withColumn("starts", F.array(*starts)).drop("flips", "settled")
 
 
 def _marked_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line, with pairs of facts: the first holds if its split starts outside quotes, the second if inside.
 
-    They are whether it ``is_regular``, and at which ``line`` of the split its ``record`` starts, if at any.
+    They are the state in which it ``ends``, if it is well-formed, and at which ``line`` of the split its ``record``
+    starts, if at any.
     """
     lines = spark.read.text(path, lineSep="\n").select(
         "value",
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("line"),
-        (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))).alias("quotes"),
+        F.array(_state_after(F.col("value")), _state_after(F.concat(F.lit('"'), "value"))).alias("ends"),
     )
-    before = F.zeroifnull(F.sum("quotes").over(earlier_rows(_SPLIT, ["line"])))
     so_far = Window.partitionBy(*_SPLIT).orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
-    cases = [F.col("is_odd"), ~F.col("is_odd")]
-    records = F.array(*(F.max(F.when(~quoted, F.col("line"))).over(so_far) for quoted in cases))
-    facts = {"record": records, "is_regular": F.array(*map(_is_regular, cases))}
-    return lines.withColumn("is_odd", before % 2 == 1).withColumns(facts)
+    starts = [F.col("starts")[case] for case in _STATES]
+    records = F.array(*(F.max(F.when(start == _OUTSIDE, F.col("line"))).over(so_far) for start in starts))
+    facts = {"record": records, "ends": F.array(*(F.get("ends", start) for start in starts))}
+    return _with_starts(lines, _SPLIT, "line").withColumns(facts).drop("starts")
 
 
 def _resolved_splits(lines: DataFrame) -> DataFrame:
     """Each split's ``case``, whether it ``is_sound``, the record ``carried`` into it, and its file's ``header``."""
 
     def for_both(summary, fact: str) -> Column:
-        return F.array(*(summary(F.col(fact)[case]) for case in (0, 1))).alias(fact)
+        return F.array(*(summary(F.col(fact)[case]) for case in _STATES))
 
-    first_line = F.min(F.struct("line", F.col("value").endswith("\r").alias("has_return"))).alias("first")
-    facts = F.sum("quotes").alias("quotes"), for_both(F.max, "record"), for_both(F.bool_and, "is_regular"), first_line
-    earlier, in_order = earlier_rows(["path"], ["split"]), Window.partitionBy("path").orderBy("split")
-    case = (F.zeroifnull(F.sum("quotes").over(earlier)) % 2).cast("int")
-    return lines.groupBy(_SPLIT).agg(*facts).withColumn("case", case).select(
+    splits = lines.groupBy(_SPLIT).agg(
+        for_both(lambda state: F.max_by(state, "line"), "ends").alias("ends"),
+        for_both(lambda state: F.bool_and(state.isNotNull()), "ends").alias("is_well_formed"),
+        for_both(F.max, "record").alias("record"),
+        F.min(F.struct("line", F.col("value").endswith("\r").alias("has_return"))).alias("first"),
+    )
+    in_order = Window.partitionBy("path").orderBy("split")
+    may_close = F.isnotnull(F.lead("split").over(in_order)) | (F.get("ends", "case") == _OUTSIDE)
+    return _with_starts(splits, ["path"], "split").withColumn("case", F.col("starts")[_OUTSIDE]).select(
         *_SPLIT,
         "case",
-        (F.get("is_regular", "case") & (F.sum("quotes").over(Window.partitionBy("path")) % 2 == 0)).alias("is_sound"),
-        F.last(F.get("record", "case"), ignorenulls=True).over(earlier).alias("carried"),
+        (F.get("is_well_formed", "case") & may_close).alias("is_sound"),
+        F.last(F.get("record", "case"), ignorenulls=True).over(earlier_rows(["path"], ["split"])).alias("carried"),
         F.first("first").over(in_order).alias("header"),
     )
 
@@ -67,7 +89,8 @@ def _resolved_splits(lines: DataFrame) -> DataFrame:
 def split_into_records(spark: SparkSession, path: str) -> str | None:
     """Copy the records of CSV files, without their headers, into many small files that each hold whole ones.
 
-    Returns their folder. Lines there end in LF. A stray or unclosed quote, or a stray carriage return, gives None.
+    Returns their folder, in which lines end in LF. A quote that is never closed, text after a closing quote and a
+    stray carriage return give None, since a parser has to guess what those mean.
     """
     # The cache also pins the numbering of the lines, which a second scan need not repeat.
     with cached(_marked_lines(spark, path)) as lines:
@@ -77,7 +100,7 @@ def split_into_records(spark: SparkSession, path: str) -> str | None:
         text = F.when(F.col("header.has_return"), F.regexp_replace("value", r"\r\z", "")).otherwise(F.col("value"))
         known = {"value": text, "record": F.coalesce(F.get("record", "case"), "carried")}
         placed = lines.join(broadcast_if_small(splits), _SPLIT).withColumns(known).where("record <> header.line")
-        is_whole = (F.col("record") == F.col("line")) & (F.col("quotes") % 2 == 0)
+        is_whole = (F.col("record") == F.col("line")) & (F.get("ends", "case") == _OUTSIDE)
         pieces = F.sort_array(F.collect_list(F.struct("split", "line", "value")))["value"]
         joined = placed.where(~is_whole).groupBy("record").agg(F.array_join(pieces, "\n").alias("value"))
         folder = scratch_folder(spark, "records")

@@ -42,8 +42,28 @@ def test_many_tasks_read_what_one_task_reads(spark, tmp_path, line_ends, lose_ex
     assert rows_of(read_csv_typed(spark, str(tmp_path), expected.schema, True, one_task_bytes=1_000)) == rows
 
 
-@pytest.mark.parametrize("damage", ['5" disk\n2,3" disk', '"never closed', "a\rb"])
-def test_a_file_whose_quotes_cannot_be_counted_is_read_by_one_task(spark, tmp_path, damage):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_quotes_within_unquoted_fields_open_nothing(spark, tmp_path, line_end):
+    random, bare = Random(0), ['5" disk', 'say "hi"', ' "spaced', 'a""', 'ends"', "plain"]
+
+    def field() -> tuple[str, str]:
+        if random.random() < 0.5:
+            return (text := random.choice(bare)), text
+        text = "".join(random.choices([*bare, ",", '"', "\n", "\n"], k=random.randrange(1, 6)))
+        return text, '"' + text.replace('"', '""') + '"'
+
+    records = [(field(), (n, str(n)), field()) for n in range(900)]
+    lines = ["left,n,right", *(",".join(written for _, written in record) for record in records)]
+    (tmp_path / "in.csv").write_text(line_end.join(lines), newline="")
+    found = read_csv_inferred(spark, str(tmp_path), one_task_bytes=0)
+    with measured(spark) as cost:
+        rows = rows_of(found)
+    assert set(rows) == {tuple(value for value, _ in record) for record in records} and max(cost.reads) < 900
+    assert rows == rows_of(read_csv_inferred(spark, str(tmp_path)))
+
+
+@pytest.mark.parametrize("damage", ['"5" disk"', '"never closed', "a\rb"])
+def test_a_file_with_a_broken_field_is_read_by_one_task(spark, tmp_path, damage):
     (tmp_path / "in.csv").write_text(f"n,text\n1,{damage}\n3,last\n", newline="")
     assert split_into_records(spark, str(tmp_path)) is None
     found = read_csv_inferred(spark, str(tmp_path), one_task_bytes=0)
