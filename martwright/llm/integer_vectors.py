@@ -23,6 +23,9 @@ LOWEST, HIGHEST = -(2**63) + 1, 2**63 - 1
 SLACK = 1e-6
 ROWS_AT_ONCE = 512
 
+# Floats multiply much faster than integers, and hold every partial sum exactly up to these sizes.
+_EXACT_FLOATS = ((2**24, np.float32, np.int32), (2**53, np.float64, np.int64))
+
 
 @dataclass(frozen=True)
 class SearchTables:
@@ -104,22 +107,34 @@ def lengths_of(vectors: np.ndarray) -> np.ndarray:
 
 
 def inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The exact inner product of every left row with every right row."""
+    """The exact inner product of every left row with every right row; in 32 bits where the lengths allow that."""
     reach = lengths_of(left).max(initial=0) * lengths_of(right).max(initial=0) * (1 + SLACK)
     if reach >= HIGHEST:
         raise OverflowError("these vectors are too long for 64-bit scores; use a smaller scale")
-    # Doubles multiply much faster than integers, and hold every partial sum exactly up to this size.
-    return (left.astype(np.float64) @ right.astype(np.float64).T).astype(np.int64) if reach < 2**53 else left @ right.T
+    for exact_below, floats, integers in _EXACT_FLOATS:
+        if reach < exact_below:
+            return (left.astype(floats) @ right.astype(floats).T).astype(integers)
+    return left @ right.T
+
+
+def as_bounds(bounds: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """Bounds in the type of the scores, so that comparing the two need not widen a whole matrix."""
+    limits = np.iinfo(scores.dtype)
+    return bounds.clip(limits.min, limits.max).astype(scores.dtype)
+
+
+def true_cells(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``np.nonzero``, but several times faster on a sparse matrix."""
+    return np.divmod(np.flatnonzero(mask), max(mask.shape[1], 1))
 
 
 def best_of(scores: np.ndarray, allowed: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The rows and columns of each row's ``k`` highest allowed scores; ties go to the earlier column."""
-    allowed, crowded = allowed.copy(), np.flatnonzero(np.count_nonzero(allowed, axis=1) > 8 * k)
-    if len(crowded):
-        rivals = np.where(allowed[crowded], scores[crowded], LOWEST)
-        allowed[crowded] &= rivals >= np.partition(rivals, -k, axis=1)[:, [-k]]
-    rows, columns = np.nonzero(allowed)
-    order = np.lexsort((columns, -scores[rows, columns], rows))
+    if np.count_nonzero(allowed) > 8 * k * len(allowed):
+        rivals = np.where(allowed, scores, np.iinfo(scores.dtype).min)
+        allowed = allowed & (rivals >= np.partition(rivals, -k, axis=1)[:, [-k]])
+    rows, columns = true_cells(allowed)
+    order = np.lexsort((-scores[rows, columns], rows))
     best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
     return rows[best], columns[best]
 

@@ -7,7 +7,7 @@ Pivot directions divide queries and vectors into Voronoi cells, with the angle a
    its queries to reach k times.
 3. Neighbouring query cells form groups of about one task's size. A vector is copied only to the groups in
    which, by its length and its least distance from a cell, it could reach that cell's floor.
-4. Every group is solved where it lies, each cell against just the vectors that it needs.
+4. Every group is solved where it lies, no cell against more than twice the vectors that it needs.
 
 Only the pivots and the summaries, whose size is bounded, are ever collected. Where vectors lie in clusters
 few are copied or scored; where they do not, the join takes longer and stays exact.
@@ -30,6 +30,7 @@ from martwright.llm.integer_vectors import (
     SCALE,
     SLACK,
     SearchTables,
+    as_bounds,
     as_integers,
     as_row_lists,
     best_of,
@@ -170,6 +171,13 @@ def partition(
     return bounds, grouped, wanted.withColumn("group", F.explode("group"))
 
 
+def _scored_together(needs: np.ndarray) -> list[np.ndarray]:
+    """Sets of cells that share one matrix product: all that need most of a block's vectors, and each other alone."""
+    shares = needs.mean(axis=0)
+    wide, narrow = np.flatnonzero(shares > 0.5), np.flatnonzero((shares > 0) & (shares <= 0.5))
+    return [cells for cells in (wide, *narrow[:, None]) if len(cells)]
+
+
 def _solve(bounds: QueryCells, askers: pa.Table, entries: pa.Table, k: int) -> pa.Table:
     """Each query's ``k`` best entries within one pair of blocks, as far as they reach its ``least`` score."""
     found, entries = [np.empty((3, 0), np.int64)], entries.sort_by("vec_id")
@@ -179,11 +187,11 @@ def _solve(bounds: QueryCells, askers: pa.Table, entries: pa.Table, k: int) -> p
         least, among = askers["least"].to_numpy(), np.searchsorted(bounds.cells, cells)
         starts = range(0, len(vectors), ROWS_AT_ONCE)
         needs = np.vstack([bounds.needs(vectors[start : start + ROWS_AT_ONCE], among) for start in starts])
-        for cell in np.flatnonzero(needs.any(axis=0)):
-            members, needed = np.flatnonzero(cell_of == cell), np.flatnonzero(needs[:, cell])
+        for together in _scored_together(needs):
+            members, needed = np.flatnonzero(np.isin(cell_of, together)), np.flatnonzero(needs[:, together].any(axis=1))
             for some in np.array_split(members, math.ceil(len(members) / ROWS_AT_ONCE)):
                 scores = inner_products(queries[some], vectors[needed])
-                rows, columns = best_of(scores, scores >= least[some, None], k)
+                rows, columns = best_of(scores, scores >= as_bounds(least[some, None], scores), k)
                 found.append(np.stack([some[rows], needed[columns], scores[rows, columns]]))
     rows, columns, scores = np.hstack(found)
     return pa.table({"asker": askers["asker"].take(rows), "vec_id": entries["vec_id"].take(columns), "score": scores})

@@ -53,6 +53,19 @@ def test_no_bound_rules_out_a_vector_that_reaches_a_floor(seed, dimension, size)
     assert needs.T[cell_of][scores >= least[:, None]].all()
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.integers(0, 2**32), st.sampled_from([1, 2**10, 2**11, 2**12, 2**25, 2**27]), st.floats(0, 1))
+def test_the_best_scores_are_exact_on_either_side_of_each_precision(seed, size, share_allowed):
+    random = np.random.default_rng(seed)
+    left, right = random.integers(-size, size + 1, (2, 40, 5))
+    scores, exact = integers.inner_products(left, right), left @ right.T
+    allowed, least = random.random((40, 40)) < share_allowed, random.choice([-(2**62), 0, 2**62], (40, 1))
+    found = integers.best_of(scores, allowed & (scores >= integers.as_bounds(least, scores)), 1)
+    fitting = allowed & (exact >= least)
+    ranked = [sorted(np.flatnonzero(fits), key=lambda at: -row[at]) for row, fits in zip(exact, fitting)]
+    assert (scores == exact).all() and list(zip(*found)) == [(row, best[0]) for row, best in enumerate(ranked) if best]
+
+
 def test_scores_beyond_double_precision_are_exact_or_refused():
     large = np.array([[2**30 + 1, 2**30 + 3]])
     assert integers.inner_products(large, large).item() == (2**30 + 1) ** 2 + (2**30 + 3) ** 2
