@@ -22,12 +22,14 @@ from martwright.llm.integer_vectors import (
     LOWEST,
     ROWS_AT_ONCE,
     SCALE,
+    as_bounds,
     as_integers,
     best_of,
     by_chunks,
     inner_products,
     quantised,
     search_tables,
+    true_cells,
 )
 from martwright.operators.blocks import meet_in_blocks
 from martwright.operators.columns import empty_table
@@ -42,13 +44,13 @@ RESULT = (
 _HITS = "asker string, window bigint, vec_id bigint, score bigint"
 
 
-def _packed_left(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's true columns in order, in a matrix just wide enough, and which of its cells are filled."""
-    counts = np.count_nonzero(mask, axis=1)
+def _packed_left(rows: np.ndarray, columns: np.ndarray, height: int) -> tuple[np.ndarray, np.ndarray]:
+    """The columns of cells that are listed row by row, in a matrix just wide enough, and where that is filled."""
+    counts = np.bincount(rows, minlength=height)
     filled = np.arange(counts.max()) < counts[:, None]
-    columns = np.zeros(filled.shape, np.int64)
-    columns[filled] = np.flatnonzero(mask) % mask.shape[1]
-    return columns, filled
+    packed = np.zeros(filled.shape, np.int64)
+    packed[filled] = columns
+    return packed, filled
 
 
 def _scan_leaf(anchors: pa.Table, entries: pa.Table, same_label: bool, k: int) -> pa.Table:
@@ -60,10 +62,12 @@ def _scan_leaf(anchors: pa.Table, entries: pa.Table, same_label: bool, k: int) -
         own, theirs = (pc.index_in(side["label"], labels).fill_null(-1).to_numpy() for side in (anchors, entries))
         for start in range(0, len(asked), ROWS_AT_ONCE):
             some = slice(start, start + ROWS_AT_ONCE)
-            scores, fitting = inner_products(asked[some], vectors), (own[some, None] == theirs) == same_label
-            # Most entries lie beyond all of an anchor's windows, so each window is searched only among the rest.
+            scores = inner_products(asked[some], vectors)
+            # Most entries lie beyond all of an anchor's windows, so labels and windows are tried only on the rest.
             lowest, highest = least[some].min(axis=1, keepdims=True), most[some].max(axis=1, keepdims=True)
-            columns, filled = _packed_left(fitting & (scores >= lowest) & (scores <= highest))
+            rows, columns = true_cells((scores >= as_bounds(lowest, scores)) & (scores <= as_bounds(highest, scores)))
+            fitting = (own[some][rows] == theirs[columns]) == same_label
+            columns, filled = _packed_left(rows[fitting], columns[fitting], len(scores))
             scores = np.take_along_axis(scores, columns, axis=1)
             for window in range(least.shape[1]):
                 inside = filled & (scores >= least[some, [window]]) & (scores <= most[some, [window]])
