@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from martwright.functions.hashing import fingerprint
 from martwright.functions.nested import let
 from martwright.operators.columns import conform_columns, stack
-from martwright.operators.joins import broadcast_if_small, join_per_key, lookup_by_ids, with_ids
+from martwright.operators.joins import IdSet, broadcast_if_small, join_per_key, lookup_by_ids, with_ids, without_ids
 from martwright.operators.ordering import top_k_per_group
 from martwright.session import written_out
 from martwright.sinks.layouts import Shards
@@ -44,16 +44,19 @@ _REFINEMENTS = 1
 # A node that got more than this share of its parent's members cannot be split by direction.
 _STUCK_SHARE = 0.9
 
-_NODES = "depth int, group bigint, node bigint, is_leaf boolean, mean array<float>, scatter double"
+_NODES = (
+    "depth int, group bigint, node bigint, is_leaf boolean, size bigint, mean array<float>, radius double, "
+    "scatter double"
+)
 
 
 @dataclass(frozen=True)
 class VectorIndex:
     """The three tables of an index.
 
-    ``nodes`` holds the branches under their parent ``group``, each with its members' ``mean`` and the ``scatter``
-    of their scores for a query of length 1. ``entries`` holds the distinct vectors by leaf, and ``copies`` the
-    ids of each entry. ``layouts`` names the shards of those that are scans of stored files.
+    ``nodes`` holds the branches under their parent ``group``, each with its members' ``size``, ``mean`` and
+    ``radius``, and the ``scatter`` of their scores for a query of length 1. ``entries`` holds the distinct vectors by
+    leaf, and ``copies`` the ids of each entry. ``layouts`` names the shards of those that are scans of stored files.
     """
 
     nodes: DataFrame
@@ -293,16 +296,47 @@ def in_nearest_leaves(index: VectorIndex, vectors: DataFrame, how: Matching = Ma
 def regrown(
     index: VectorIndex, entries: DataFrame, leaf_size: int = LEAF_SIZE, how: Matching = Matching()
 ) -> tuple[DataFrame, DataFrame]:
-    """The nodes and entries of some leaves, given all that they now hold: each described anew, and split if full.
-
-    The nodes above them stay as they are, so build the index anew once most of the collection has changed.
-    """
+    """The nodes and entries of some leaves, given all that they now hold: each described anew, and split if full."""
     members = written_out(entries.selectExpr("entry", "embedding AS query", "group AS node"))
     places = lookup_by_ids(index.nodes.select("node", "depth", "group"), members, "node")
     leaves = _described(members, "node").join(places, "node", "left").fillna({"depth": 0})
     return _grown(members, leaves, leaf_size, how)
 
 
+def _pooled(children: DataFrame) -> DataFrame:
+    """What ``_described`` would say of each parent ``node``, worked out from its children without reading a member."""
+    size = F.col("size")
+    sums = children.where(size > 0).groupBy(F.col("group").alias("node")).agg(
+        F.sum(size).alias("size"),
+        vector_to_array(Summarizer.mean(array_to_vector(F.col("mean")), size.cast("double"))).alias("mean"),
+        F.sum((size - 1) * F.col("radius") ** 2 + size * _length("mean") ** 2).alias("squares"),
+    )
+    deviations = F.greatest(F.col("squares") - size * _length("mean") ** 2, F.lit(0.0))
+    return sums.withColumn("radius", F.sqrt(deviations / F.greatest(size - 1, F.lit(1)))).drop("squares")
+
+
+def revised_nodes(index: VectorIndex, described: DataFrame, departed: DataFrame) -> DataFrame:
+    """The nodes that ``regrown`` has ``described``, the leaves of ``departed`` entries, and all nodes above them.
+
+    A search prunes by the nodes on its way down, so those have to follow their members too. Each is pooled from its
+    children, level by level, which reads only the siblings of changed nodes. A node that is left empty has size 0.
+    """
+    places = index.nodes.select("depth", "group", "node", "is_leaf", F.try_divide("scatter", "radius").alias("share"))
+    emptied = lookup_by_ids(places, without_ids(departed.selectExpr("group AS node"), described, "node"), "node")
+    revised = [written_out(conform_columns(stack([described, emptied]).fillna({"size": 0}), _NODES))]
+    for depth in range(index.shape[0], 0, -1):
+        # A leaf that has just been split already describes its new children.
+        level = stack(revised).where(F.col("depth") == depth)
+        changed = without_ids(level, described.selectExpr("node AS group"), "group")
+        if (parents := IdSet.of(changed, "group")).size:
+            siblings = without_ids(parents.rows_in(index.offered_to(parents.ids, "nodes")), changed, "node")
+            above = replace(parents, ids=parents.ids.toDF("node"), key="node").rows_in(places)
+            pooled = above.join(_pooled(stack([siblings, changed])), "node", "left").fillna({"size": 0, "share": 1.0})
+            scattered = pooled.withColumn("scatter", F.col("radius") * F.col("share"))
+            revised.append(written_out(conform_columns(scattered, _NODES)))
+    return stack(revised)
+
+
 def with_index_state(collection: DataFrame, index: VectorIndex) -> DataFrame:
     """Every id in a collection or its index; it is ``indexed`` if a leaf holds its current vector and no other."""
     in_leaves = index.entries.join(index.nodes.where("is_leaf").selectExpr("node AS group"), "group", "left_semi")

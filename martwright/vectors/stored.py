@@ -84,14 +84,18 @@ class StoredTree:
         return run_together(self.warehouse.spark, [partial(written_out, rows) for rows in moves])
 
     def change(self, load: Load, removed: DataFrame, added: DataFrame) -> None:
-        """Only the leaves that gain or lose a vector are read in full; they are described anew and split if full."""
+        """Only the leaves that gain or lose a vector are read in full; they are described anew and split if full.
+
+        The nodes above them follow, and those that are left without members are removed.
+        """
         (nodes, entries, copies), index, arrived = self._tables(), self.read(), trees.identified(added)
         orphans, placed = self._moves(index, copies.lookup(removed), arrived)
         before = entries.lookup(stack([orphans, placed]))
         described, after = trees.regrown(index, without_ids(before, orphans, "entry").unionByName(placed))
 
         def revise_nodes() -> None:
-            nodes.change(load, lookup_by_ids(index.nodes, described, "node"), described, "node")
+            revised = trees.revised_nodes(index, described, orphans)
+            nodes.change(load, lookup_by_ids(index.nodes, revised, "node"), revised.where("size > 0"), "node")
 
         rename = partial(copies.change, load, removed, arrived.drop("embedding"))
         run_together(self.warehouse.spark, [*self._leaf_writes(load, before, after), revise_nodes, rename])

@@ -1,5 +1,6 @@
 """Changes to a stored collection and its index stay local, and searches through the index follow them."""
 
+from collections import defaultdict
 from datetime import date
 
 import numpy as np
@@ -57,6 +58,19 @@ def test_a_collection_that_outgrows_its_shards_gets_more(spark, warehouse):
     assert counts == [2, 2, 16] and spark.table("vectors.grown").count() == 898
 
 
+def assert_nodes_describe_their_members(index) -> None:
+    nodes, members = {row.node: row for row in index.nodes.collect()}, defaultdict(list)
+    for node, embedding in index.entries.select("group", "embedding").collect():
+        while node is not None:
+            members[node].append(embedding)
+            node = nodes[node].group
+    assert members.keys() == nodes.keys()
+    for node, below in members.items():
+        radius = np.sqrt(np.var(below, axis=0, ddof=min(len(below) - 1, 1)).sum())
+        stored = [nodes[node].size, nodes[node].radius, *nodes[node].mean]
+        assert stored == pytest.approx([len(below), radius, *np.mean(below, axis=0)], abs=1e-5)
+
+
 def test_a_tree_changes_locally_and_splits_its_full_leaves(spark, frame, warehouse):
     random = np.random.default_rng(0)
 
@@ -86,6 +100,7 @@ def test_a_tree_changes_locally_and_splits_its_full_leaves(spark, frame, warehou
     assert max(rows_of(index.entries.groupBy("group").count(), "count")) <= (LEAF_SIZE,)
     assert index.entries.count() == len(entries) - 1
     assert index.nodes.count() == index.nodes.dropDuplicates(["node"]).count()
+    assert_nodes_describe_their_members(index)
     assert rows_of(with_index_state(warehouse.read("c"), index).groupBy("indexed").count()) == [(True, len(entries))]
     queries = dict(enumerate(around(centres[:20], 2, "q").values()))
     hits = search_index(index, frame("id int, query array<float>", *queries.items()), "id")
@@ -98,6 +113,15 @@ def test_a_tree_changes_locally_and_splits_its_full_leaves(spark, frame, warehou
     assert sum(cost.reads) < len(entries) / 10
 
 
+def test_a_tree_that_loses_all_its_vectors_is_removed(spark, warehouse):
+    jobs.build_vector_table(warehouse, "c", numbered(spark, 720, 1_100, 1), dim=2, index="tree")
+    assert jobs.stored_index(warehouse, "c").shape[0] > 0
+    jobs.apply_changes(warehouse, "c", numbered(spark, 722, 1_100, 2).withColumn("op", F.lit("delete")))
+    index = jobs.stored_index(warehouse, "c")
+    assert rows_of(index.nodes, "depth", "size") == [(0, 2)]
+    assert_nodes_describe_their_members(index)
+
+
 def test_an_index_follows_its_collection_when_that_is_emptied_and_filled(spark, frame, warehouse):
     jobs.build_vector_table(warehouse, "c", numbered(spark, 0, 9, 1), dim=2, index="tree")
     jobs.create_collection(warehouse, "c", dim=2)
