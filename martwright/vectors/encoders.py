@@ -14,6 +14,7 @@ from martwright.functions.hashing import word_hash
 from martwright.functions.text import words
 from martwright.vectors.collection import DIMENSION
 from martwright.vectors.kernels import as_lists, ragged, scatter, unit_rows
+from martwright.vectors.slices import encoding_udf
 
 
 class Encoder(Protocol):
@@ -35,13 +36,12 @@ class HashingEncoder:
     def embed(self, text: Column) -> Column:
         dim, dtype = self.dim, {"float": "float32", "double": "float64"}[self.precision]
 
-        @F.arrow_udf(f"array<{self.precision}>")
         def hashed_vector(hashes: pa.Array) -> pa.Array:
             rows, values = ragged(hashes)
             signs = np.where(values < 2**31, 1.0, -1.0)
             return as_lists(unit_rows(scatter(rows, values % dim, signs, (len(hashes), dim))), dtype)
 
-        return hashed_vector(F.transform(words(text), word_hash))
+        return encoding_udf(hashed_vector, f"array<{self.precision}>")(F.transform(words(text), word_hash))
 
 
 def embed_text(df: DataFrame, column: str, encoder: Encoder = HashingEncoder()) -> DataFrame:

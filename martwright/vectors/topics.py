@@ -17,6 +17,7 @@ from martwright.functions.text import words
 from martwright.session import cached
 from martwright.vectors.collection import DIMENSION
 from martwright.vectors.kernels import as_lists, as_matrix, ragged, scatter, sparse_product, unit_rows
+from martwright.vectors.slices import encoding_udf
 from martwright.vectors.sums import sum_over_batches
 
 TERMS = 2**17
@@ -94,7 +95,6 @@ class TopicEncoder:
     def embed(self, text: Column) -> Column:
         model, dim = self._model, self.dim
 
-        @F.arrow_udf("array<float>")
         def topic_vector(terms: pa.Array) -> pa.Array:
             model_rows, idf, directions = model.value
             texts, found = ragged(terms)
@@ -104,4 +104,4 @@ class TopicEncoder:
             literal = unit_rows(scatter(texts, found % slots, signed, (len(terms), slots)))
             return as_lists(unit_rows(np.hstack([topical * TOPICAL_SHARE**0.5, literal * (1 - TOPICAL_SHARE) ** 0.5])))
 
-        return topic_vector(_terms(text))
+        return encoding_udf(topic_vector, "array<float>")(_terms(text))
