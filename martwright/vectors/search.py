@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -14,6 +15,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from martwright.operators.blocks import meet_in_blocks
 from martwright.operators.ordering import top_k_per_group
 from martwright.vectors.kernels import as_matrix, best_pairs
+from martwright.vectors.slices import in_slices
 
 BROADCAST_ROWS = 2_048
 BLOCK_ROWS = 16_384
@@ -44,11 +46,12 @@ class Matching:
 
 def _match(queries: pa.Table, entries: pa.Table, how: Matching, columns: list[str]) -> pa.Table:
     """The best entries of each query's group, within one pair of batches."""
-    entries = entries.sort_by(how.tie_break)
-    query_groups, entry_groups = queries["group"].to_numpy(), entries["group"].to_numpy()
+    queries, entries = queries.combine_chunks(), entries.combine_chunks()
+    in_order = pc.sort_indices(entries[how.tie_break]).to_numpy().astype(int)
+    query_groups, entry_groups = queries["group"].to_numpy(), entries["group"].to_numpy()[in_order]
     found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
     for group in np.intersect1d(query_groups, entry_groups):
-        asking, offered = np.flatnonzero(query_groups == group), np.flatnonzero(entry_groups == group)
+        asking, offered = np.flatnonzero(query_groups == group), in_order[entry_groups == group]
         timing = how.asked_at and (
             queries[how.asked_at].to_numpy()[asking],
             *(entries[bound].to_numpy()[offered] for bound in ("visible_after", "visible_until")),
@@ -70,10 +73,10 @@ def _collect_if_small(df: DataFrame, most_rows: int) -> pa.Table | None:
 
 def _stream_past(small: pa.Table, large: DataFrame, match: Match, schema: StructType) -> DataFrame:
     """Match every batch of ``large`` with all of ``small`` where it lies, scanning only the groups in ``small``."""
-    shared = large.sparkSession.sparkContext.broadcast(small)
+    shared = large.sparkSession.sparkContext.broadcast(small.combine_chunks())
 
     def match_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             yield from match(shared.value, pa.table(batch)).to_batches()
 
     return large.where(F.col("group").isin(small["group"].unique().to_pylist())).mapInArrow(match_batches, schema)
