@@ -16,15 +16,19 @@ from martwright.session import run_together, scratch_folder
 from martwright.streaming.runner import read_arrivals
 
 ROWS_PER_CORE = 100_000
+# Each resumption loads the job's whole state, so their number must not grow with the tables as well.
+MOST_SLICES = 8
 
 
-def _slices(tables: Sequence[DataFrame], order: str, rows_per_slice: int) -> Iterator[Sequence[DataFrame]]:
+def _slices(tables: Sequence[DataFrame], order: str, rows_per_slice: int | None) -> Iterator[Sequence[DataFrame]]:
     """The tables cut at the same places of ``order``. Each is read once, and a large load is cut like any other."""
     spark = tables[0].sparkSession
     position = F.unix_date(order) + F.rand(0) if dict(tables[0].dtypes)[order] == "date" else F.col(order)
     placed = [table.withColumn("_position", position.cast("double")) for table in tables]
     positions = stack(table.select("_position") for table in placed)
-    steps = math.ceil(positions.count() / rows_per_slice)
+    steps = math.ceil(positions.count() / (rows_per_slice or ROWS_PER_CORE * spark.sparkContext.defaultParallelism))
+    if not rows_per_slice:
+        steps = min(steps, MOST_SLICES)
     if steps <= 1:
         yield tables
         return
@@ -44,11 +48,11 @@ def backfill(
 ) -> None:
     """Feed every row of ``tables`` to a job that takes one stream per table, in the order of a date or number.
 
-    The rows land in slices of about ``rows_per_batch``, by default ``ROWS_PER_CORE`` for each core, so the
-    size of a micro-batch does not depend on that of the tables. The job resumes from its checkpoint for each.
+    The rows land in slices of about ``rows_per_batch``, and the job resumes from its checkpoint for each. By default
+    a slice has ``ROWS_PER_CORE`` for each core, or as many more as it takes to fit all rows into ``MOST_SLICES``.
     """
     spark = tables[0].sparkSession
     folders = [scratch_folder(spark, "arrivals") for _ in tables]
-    for slices in _slices(tables, order, rows_per_batch or ROWS_PER_CORE * spark.sparkContext.defaultParallelism):
+    for slices in _slices(tables, order, rows_per_batch):
         run_together(spark, [partial(rows.write.parquet, folder, "append") for rows, folder in zip(slices, folders)])
         job(*[read_arrivals(spark, folder, table.schema) for table, folder in zip(tables, folders)])

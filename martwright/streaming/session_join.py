@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -10,16 +10,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.models.sessions import SUMMARY_COLUMNS
+from martwright.operators.columns import stack
 from martwright.operators.joins import hot_keys
-from martwright.session import run_together
+from martwright.session import cached, run_together
 from martwright.sinks.tables import create_empty_like
-from martwright.sinks.warehouse import Warehouse
+from martwright.sinks.warehouse import Load, Warehouse
 from martwright.streaming.backfill import backfill
 from martwright.streaming.runner import appending_to, run_stream
 from martwright.streaming.state import ONE_DAY, event_time, first_choice, state_partitions_for, state_settings
 
 JOINED = "session_summary_live"
+WAITING = f"{JOINED}_waiting"
 
+_MATCHED_BY = ["session_id", "load_date"]
+_CHANNEL, _TIMESTAMP = [*_MATCHED_BY, "user_id", "channel"], [*_MATCHED_BY, "ts"]
 _HOT_SESSION_SHARES = 64
 
 
@@ -36,6 +40,39 @@ def _join_side(rows: DataFrame, side: str, other: str, shares: Mapping[str, Colu
     return dealt.withColumns(added).withColumnsRenamed(prefixed).withWatermark(f"{side}_arrival", ONE_DAY)
 
 
+def _pairs(channels: DataFrame, timestamps: DataFrame, shares: Mapping[str, Column], wait_days: int) -> DataFrame:
+    """The joined rows of two streams, or of two tables."""
+    left, right = _join_side(channels, "left", "right", shares), _join_side(timestamps, "right", "left", shares)
+    reach = F.expr(f"INTERVAL {wait_days + 1} SECONDS")
+    matching = [
+        *[F.col(f"left_{name}") == F.col(f"right_{name}") for name in ("session_id", "left_share", "right_share")],
+        F.col("left_arrival").between(F.col("right_arrival") - reach, F.col("right_arrival") + reach),
+        F.abs(F.datediff("left_load_date", "right_load_date")) <= wait_days,
+    ]
+    pairs = left.join(right, matching).withColumnRenamed("left_session_id", "session_id")
+    return pairs.select(*SUMMARY_COLUMNS, F.greatest("left_load_date", "right_load_date").alias("completed_on"))
+
+
+def _halves(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return rows.where("is_channel").select(*_CHANNEL), rows.where("NOT is_channel").select(*_TIMESTAMP)
+
+
+def _still_waiting(rows: DataFrame, wait_days: int) -> DataFrame:
+    """The rows that the other stream, which does not go back behind its latest load, can still match."""
+    latest = dict(rows.groupBy("is_channel").agg(F.unix_date(F.max("load_date"))).collect())
+    other = F.when(F.col("is_channel"), latest.get(False)).otherwise(latest.get(True)).cast("int")
+    return rows.where(other.isNull() | (other - F.unix_date("load_date") <= wait_days))
+
+
+def _join_batch(batch: DataFrame, load: Load, pairs: Callable[..., DataFrame], wait_days: int) -> None:
+    """Append the pairs that a batch of both streams completes, and store the rows that go on waiting."""
+    waiting = load.warehouse.read(WAITING, if_absent=batch.schema)
+    with cached(batch):
+        (channels, timestamps), (old_channels, old_timestamps) = _halves(batch), _halves(waiting)
+        completed = pairs(channels, timestamps.union(old_timestamps)).union(pairs(old_channels, timestamps))
+        load.write_all({WAITING: _still_waiting(stack([batch, waiting]), wait_days)}, {JOINED: completed})
+
+
 def join_sessions(
     channels: DataFrame,
     timestamps: DataFrame,
@@ -44,6 +81,7 @@ def join_sessions(
     hot_sessions: Sequence[Collection[str]] = ((), ()),
     state_partitions: int | None = None,
     every: str | None = None,
+    in_bulk: bool = False,
 ) -> StreamingQuery:
     """Join the two halves of each session as they arrive, if they are loaded within ``wait_days`` of each other.
 
@@ -51,20 +89,23 @@ def join_sessions(
     nothing, and Spark forgets a row once nothing can match it. ``hot_sessions`` names, for each of the
     two streams, the sessions whose rows are spread over many tasks. Like ``state_partitions`` it shapes
     the stored state, so only the first start's value counts.
+
+    So does ``in_bulk``, which keeps the waiting rows in the table ``WAITING`` and not in the state store. Each batch
+    then rewrites them, but pays far less for a row, which suits batches that are not much smaller than what waits.
     """
     salted = first_choice(warehouse, f"{JOINED}_hot_sessions", [sorted(ids) for ids in hot_sessions])
     shares = dict(zip(("left", "right"), map(_shares, salted)))
-    left, right = _join_side(channels, "left", "right", shares), _join_side(timestamps, "right", "left", shares)
-    reach = F.expr(f"INTERVAL {wait_days + 1} SECONDS")
-    matching = [
-        *[F.col(f"left_{name}") == F.col(f"right_{name}") for name in ("session_id", "left_share", "right_share")],
-        F.col("left_arrival").between(F.col("right_arrival") - reach, F.col("right_arrival") + reach),
-        F.abs(F.datediff("left_load_date", "right_load_date")) <= wait_days,
-    ]
-    pairs = left.join(right, matching).withColumnRenamed("left_session_id", "session_id")
-    joined = pairs.select(*SUMMARY_COLUMNS, F.greatest("left_load_date", "right_load_date").alias("completed_on"))
+    pairs = partial(_pairs, shares=shares, wait_days=wait_days)
+    joined = pairs(channels, timestamps)
+    # A join that has already published without making this choice keeps its rows in the state store.
+    in_bulk = first_choice(warehouse, f"{JOINED}_in_bulk", in_bulk and not warehouse.exists(JOINED))
     create_empty_like(warehouse, JOINED, joined)
     settings = state_settings(warehouse.spark, state_partitions)
+    if in_bulk:
+        halves = (channels.select(*_CHANNEL), True), (timestamps.select(*_TIMESTAMP), False)
+        arriving = stack(rows.withColumn("is_channel", F.lit(is_channel)) for rows, is_channel in halves)
+        apply = partial(_join_batch, pairs=pairs, wait_days=wait_days)
+        return run_stream(arriving.dropna(subset=_MATCHED_BY), warehouse, JOINED, apply, every, settings)
     return run_stream(joined, warehouse, JOINED, appending_to(JOINED), every, settings)
 
 
@@ -75,5 +116,5 @@ def backfill_session_join(
     halves, spark = [channels, timestamps], warehouse.spark
     searches = [partial(hot_keys, half, "session_id", share=0.0001) for half in halves]
     partitions, *hot = run_together(spark, [partial(state_partitions_for, channels), *searches])
-    job = partial(join_sessions, warehouse=warehouse, hot_sessions=hot, state_partitions=partitions)
+    job = partial(join_sessions, warehouse=warehouse, hot_sessions=hot, state_partitions=partitions, in_bulk=True)
     backfill(job, halves, "load_date", rows_per_batch)
