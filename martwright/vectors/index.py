@@ -29,6 +29,7 @@ from martwright.operators.joins import IdSet, broadcast_if_small, join_per_key,
 from martwright.operators.ordering import top_k_per_group
 from martwright.session import written_out
 from martwright.sinks.layouts import Shards
+from martwright.vectors.bundles import best_among_entries
 from martwright.vectors.kernels import as_matrix, unit_rows
 from martwright.vectors.search import Matching, best_in_groups, rank_hits
 from martwright.vectors.sums import sum_over_batches
@@ -275,9 +276,10 @@ def search_index(
 
 def related_entries(index: VectorIndex, probes: int = PROBES, how: Matching = Matching()) -> DataFrame:
     """For every id in the collection, the ``k`` best other ids. Ids with equal vectors share one search."""
-    queries = index.entries.select(F.col("entry").alias("asker"), F.col("embedding").alias("query"))
     with_self = replace(how, k=how.k + 1)
-    hits = named_hits(probe_index(index, queries, "asker", probes, with_self)[0], index.copies, "asker", with_self)
+    found = best_among_entries(index.nodes, index.entries, index.shape[0], probes, DEVIATIONS, with_self)
+    best = rank_hits(found, "asker", replace(with_self, tie_break="entry")).drop("hit_rank")
+    hits = named_hits(best, index.copies, "asker", with_self)
     neighbours = hits.selectExpr("asker AS entry", "vector_id AS neighbor_id", "score")
     others = join_per_key(index.copies, neighbours, ["entry"]).where(F.col("vector_id") != F.col("neighbor_id"))
     ranked = rank_hits(others, "vector_id", replace(how, tie_break="neighbor_id"))
