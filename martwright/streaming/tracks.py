@@ -21,7 +21,7 @@ _EVENT = "track_id string, changed_on date, old_popularity bigint, new_popularit
 # A track's last load, as days since the epoch, its value before that load and its value in it.
 _READING = "track_id string, day int, old_popularity bigint, new_popularity bigint"
 # Visiting a key of the state costs about as much as following several hundred readings.
-_TRACKS_PER_GROUP = 32
+_TRACKS_PER_GROUP = 1_024
 
 
 def _events(warehouse: Warehouse) -> ChangeLog:
