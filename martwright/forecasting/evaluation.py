@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from martwright.forecasting.series import (
 )
 from martwright.operators.columns import stack
 from martwright.operators.ordering import dedup_keep_first
+from martwright.session import run_together, written_out
 
 
 def _miss() -> Column:
@@ -83,17 +85,22 @@ def forecast_with_best(
     """Forecast each series with the ``model`` that missed its last ``periods`` points by least, refitted on all.
 
     The first forecaster wins ties, and takes the series that are too short to hold points out; their
-    ``holdout_mae`` is null.
+    ``holdout_mae`` is null. Each trial and each fit is a job of its own that stores one row per series. In a single
+    plan they would share their partitioning, and one task would hold the sorted points of all of them at once.
     """
-    candidates = []
+    errors, models = [], []
+    for preference, forecaster in enumerate(forecasters.values()):
+        trials = holdout_forecasts(df, series, ts, target, forecaster, periods).groupBy(series)
+        errors.append(trials.agg(F.avg(_miss()).alias("holdout_mae")).withColumn("preference", F.lit(preference)))
+        models.append(forecast_fit(df, series, ts, target, forecaster))
+    stored = run_together(df.sparkSession, [partial(written_out, table) for table in (*errors, *models)])
+    errors, models, forecasts = stored[: len(errors)], stored[len(errors) :], []
     for preference, (name, forecaster) in enumerate(forecasters.items()):
-        trials = holdout_forecasts(df, series, ts, target, forecaster, periods)
-        errors = trials.groupBy(series).agg(F.avg(_miss()).alias("holdout_mae"))
-        forecast = forecast_predict(forecast_fit(df, series, ts, target, forecaster), series, forecaster, periods)
-        labelled = forecast.withColumns({"model": F.lit(name), "preference": F.lit(preference)})
-        candidates.append(labelled.join(errors, series, "left"))
+        forecast = forecast_predict(models[preference], series, forecaster, periods)
+        forecasts.append(forecast.withColumns({"model": F.lit(name), "preference": F.lit(preference)}))
+    candidates = stack(forecasts).join(stack(errors), [series, "preference"], "left")
     order = [F.round("holdout_mae", 9), "preference"]
-    return dedup_keep_first(stack(candidates), [series, "forecast_date"], order).drop("preference")
+    return dedup_keep_first(candidates, [series, "forecast_date"], order).drop("preference")
 
 
 def backtest_drift(
