@@ -32,6 +32,7 @@ from martwright.sinks.layouts import Shards
 from martwright.vectors.bundles import best_among_entries
 from martwright.vectors.kernels import as_matrix, unit_rows
 from martwright.vectors.search import Matching, best_in_groups, rank_hits
+from martwright.vectors.subtrees import MAX_BRANCHES, REFINEMENTS, ROWS_PER_BRANCH, STUCK_SHARE, grow_subtrees
 from martwright.vectors.sums import sum_over_batches
 
 LEAF_SIZE = 256
@@ -39,12 +40,6 @@ PROBES = 6
 # By how many standard deviations a member's score is taken to exceed its node's mean score at most.
 DEVIATIONS = 4.0
 
-_MAX_BRANCHES = 64
-_ROWS_PER_BRANCH = 16
-_REFINEMENTS = 1
-# A node that got more than this share of its parent's members cannot be split by direction.
-_STUCK_SHARE = 0.9
-
 _NODES = (
     "depth int, group bigint, node bigint, is_leaf boolean, size bigint, mean array<float>, radius double, "
     "scatter double"
@@ -142,11 +137,11 @@ def _described(members: DataFrame, *keys: str) -> DataFrame:
 
 def _split_by_direction(members: DataFrame, how: Matching) -> DataFrame:
     """Give every member a ``node`` under its ``parent``, by k-means over all members of each parent."""
-    seeds = top_k_per_group(members, ["parent"], ["entry"], _MAX_BRANCHES)
-    centres = seeds.where((F.col("place") - 2) * _ROWS_PER_BRANCH < F.col("parent_size"))
+    seeds = top_k_per_group(members, ["parent"], ["entry"], MAX_BRANCHES)
+    centres = seeds.where((F.col("place") - 2) * ROWS_PER_BRANCH < F.col("parent_size"))
     centres = centres.select("parent", F.xxhash64("parent", "entry").alias("node"), F.col("query").alias("mean"))
     asking = members.withColumns({"group": F.col("parent"), "vector": F.col("query")})
-    for _ in range(_REFINEMENTS + 1):
+    for _ in range(REFINEMENTS + 1):
         offered = centres.select(F.col("parent").alias("group"), "node", _direction("mean").alias("embedding"))
         nearest = best_in_groups(asking, written_out(offered), replace(how, k=1, tie_break="node"), few_entries=True)
         routed = nearest.withColumnRenamed("vector", "query").drop("score")
@@ -157,7 +152,8 @@ def _split_by_direction(members: DataFrame, how: Matching) -> DataFrame:
 def _grown(members: DataFrame, nodes: DataFrame, leaf_size: int, how: Matching) -> tuple[DataFrame, DataFrame]:
     """The nodes and entries that result from splitting some nodes until no leaf has over ``leaf_size`` members.
 
-    All nodes are split at once, and each generation is written to the shared folder.
+    All nodes are split at once, and each generation is written to the shared folder. A branch of no more than
+    ``how.block_rows`` members needs no further generations, since one task can grow all that is below it.
     """
     scatter = F.col("radius") * _visible_share(members)
     nodes, generations, leaves = nodes.withColumn("is_stuck", F.lit(False)), [], []
@@ -165,17 +161,27 @@ def _grown(members: DataFrame, nodes: DataFrame, leaf_size: int, how: Matching)
         nodes = written_out(nodes.withColumns({"is_leaf": F.col("size") <= leaf_size, "scatter": scatter}))
         generations.append(nodes)
         crowded = nodes.where("NOT is_leaf").selectExpr("node", "size AS parent_size", "depth + 1 AS depth", "is_stuck")
-        if crowded.isEmpty():
+        is_small = (F.col("parent_size") <= how.block_rows) & (F.col("depth") > 1)
+        small, large = crowded.agg(F.count_if(is_small), F.count_if(~is_small)).first()
+        if not small and not large:
+            leaves.append(members)
             break
         crowded = broadcast_if_small(crowded)
         leaves.append(members.join(crowded, "node", "left_anti"))
         moving = members.select("entry", "query", "node").join(crowded, "node").withColumnRenamed("node", "parent")
-        by_hash = F.xxhash64("parent", F.pmod(F.xxhash64("parent", "entry"), F.lit(_MAX_BRANCHES)))
+        if small:
+            below, placed = grow_subtrees(moving.where(is_small), leaf_size)
+            generations.append(below.withColumn("scatter", scatter))
+            leaves.append(placed)
+        if not large:
+            break
+        moving = moving.where(~is_small)
+        by_hash = F.xxhash64("parent", F.pmod(F.xxhash64("parent", "entry"), F.lit(MAX_BRANCHES)))
         by_direction = _split_by_direction(moving.where("NOT is_stuck"), how)
         members = written_out(stack([by_direction, moving.where("is_stuck").withColumn("node", by_hash)]))
         nodes = _described(members, "parent", "parent_size", "depth", "node").withColumnRenamed("parent", "group")
-        nodes = nodes.withColumn("is_stuck", F.col("size") > _STUCK_SHARE * F.col("parent_size"))
-    entries = stack([*leaves, members]).selectExpr("entry", "query AS embedding", "node AS group")
+        nodes = nodes.withColumn("is_stuck", F.col("size") > STUCK_SHARE * F.col("parent_size"))
+    entries = stack(leaves).selectExpr("entry", "query AS embedding", "node AS group")
     return conform_columns(stack(generations), _NODES), entries
 
 
@@ -212,7 +218,7 @@ def _promising_leaves(index: VectorIndex, queries: DataFrame, query_id: str, how
     # With one more coordinate on each side, a dot product is the mean score plus the allowed deviations.
     hopeful = F.array_append(F.col("query").cast("array<double>"), DEVIATIONS * _length("query"))
     outline = F.array_append(F.col("mean").cast("array<double>"), F.col("scatter"))
-    steps, vectors = replace(how, k=_MAX_BRANCHES, tie_break="node"), queries.withColumn("query", hopeful)
+    steps, vectors = replace(how, k=MAX_BRANCHES, tie_break="node"), queries.withColumn("query", hopeful)
     reached = [_from_every_root(index, queries).select(query_id, F.col("root").alias("group"), "is_leaf")]
     for depth in range(1, index.shape[0] + 1):
         inner = reached[-1].where("NOT is_leaf").drop("is_leaf")
