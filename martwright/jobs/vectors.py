@@ -118,6 +118,8 @@ def apply_changes(warehouse: Warehouse, name: str, changes: DataFrame) -> Change
     that could not apply, and ``<name>_idle_deletions`` those that found no entry.
     """
     applied, refused = split_changes(changes, _dimension(warehouse, name))
+    # Most steps below need only the ids and their order, but would each read and check all vectors again.
+    applied = written_out(applied)
     before = stored_collection(warehouse, name).lookup(applied)
     with cached(before), warehouse.load(f"{name}-changes") as load:
         after = dedup_keep_last(applied, ["vector_id"], ["seq"]).where("NOT is_deletion").select(before.columns)

@@ -36,14 +36,18 @@ class ShardedTable:
         """The current rows, of all shards or of some."""
         return self.warehouse.read(self.name, shards=shards)
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The rows whose key occurs in ``wanted``. Of a shard that turns out to have none, only the keys are read."""
+    def lookup(self, wanted: DataFrame, expected: bool = False) -> DataFrame:
+        """The rows whose key occurs in ``wanted``. Of a shard that turns out to have none, only the keys are read.
+
+        Finding those shards takes a scan of its own, which is left out if the keys are ``expected`` to be there.
+        """
         if not self.warehouse.locations(self.name):
             return self.read()
         ids, layout = IdSet.of(wanted, self.key), self.layout()
         if layout is None:
             return ids.rows_in(self.read())
-        holding = layout.of(ids.rows_in(self.read(layout.of(ids.ids))))
+        possible = layout.of(ids.ids)
+        holding = possible if expected else layout.of(ids.rows_in(self.read(possible)))
         return ids.rows_in(self.read(holding))
 
     def picker(self) -> Callable[[DataFrame], DataFrame]:

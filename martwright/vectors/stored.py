@@ -10,7 +10,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 
 from martwright.operators.columns import stack
-from martwright.operators.joins import IdSet, lookup_by_ids, without_ids
+from martwright.operators.joins import IdSet, broadcast_if_small, lookup_by_ids, without_ids
 from martwright.session import run_together, written_out
 from martwright.sinks.sharded import ShardedTable
 from martwright.sinks.warehouse import Load, Warehouse
@@ -66,19 +66,16 @@ class StoredTree:
         run_together(self.warehouse.spark, self._first_writes(load, index, index.nodes.count(), collection.count()))
 
     def _leaf_writes(self, load: Load, before: DataFrame, after: DataFrame) -> Writes:
-        """What it takes to store that some leaves, which held the entries in ``before``, now hold ``after``."""
-        _, entries, _ = self._tables()
+        """What is stored beside the tree when some leaves, which held the entries in ``before``, now hold ``after``."""
+        return []
 
-        def move_entries() -> None:
-            left = written_out(before.select("entry", "group").join(after, ["entry", "group"], "left_anti"))
-            entries.change(load, left, written_out(after.join(before, ["entry", "group"], "left_anti")), "entry")
-
-        return [move_entries]
-
-    def _moves(self, index: trees.VectorIndex, dropped: DataFrame, arrived: DataFrame) -> list[DataFrame]:
+    def _moves(
+        self, index: trees.VectorIndex, removed: DataFrame, arrived: DataFrame, new_ids: DataFrame
+    ) -> list[DataFrame]:
         """The vectors that lose their last id, and those that get their first, each with its leaf."""
-        touched = IdSet.of(stack([dropped, arrived]), "entry")
-        named = stack([without_ids(touched.rows_in(index.copies), dropped, "vector_id"), arrived])
+        _, _, copies = self._tables()
+        touched = IdSet.of(stack([copies.lookup(removed, expected=True), new_ids]), "entry")
+        named = stack([without_ids(touched.rows_in(index.copies), removed, "vector_id"), new_ids])
         homes = written_out(touched.rows_in(index.entries.select("entry", "group")))
         moves = without_ids(homes, named, "entry"), trees.in_nearest_leaves(index, without_ids(arrived, homes, "entry"))
         return run_together(self.warehouse.spark, [partial(written_out, rows) for rows in moves])
@@ -89,16 +86,25 @@ class StoredTree:
         The nodes above them follow, and those that are left without members are removed.
         """
         (nodes, entries, copies), index, arrived = self._tables(), self.read(), trees.identified(added)
-        orphans, placed = self._moves(index, copies.lookup(removed), arrived)
-        before = entries.lookup(stack([orphans, placed]))
+        new_ids = written_out(arrived.drop("embedding"))
+        orphans, placed = self._moves(index, removed, arrived, new_ids)
+        before = entries.lookup(stack([orphans, placed]), expected=True)
         described, after = trees.regrown(index, without_ids(before, orphans, "entry").unionByName(placed))
 
+        def move_entries() -> None:
+            # A stored vector changes its leaf only if that is split, so no other leaf has to be read again.
+            split = broadcast_if_small(described.where("NOT is_leaf").selectExpr("node AS group"))
+            grown = broadcast_if_small(described.join(split, "group", "left_semi").selectExpr("node AS group"))
+            left = stack([orphans, before.select("entry", "group").join(split, "group", "left_semi")])
+            entered = stack([placed.join(split, "group", "left_anti"), after.join(grown, "group", "left_semi")])
+            entries.change(load, written_out(left), written_out(entered), "entry")
+
         def revise_nodes() -> None:
             revised = trees.revised_nodes(index, described, orphans)
             nodes.change(load, lookup_by_ids(index.nodes, revised, "node"), revised.where("size > 0"), "node")
 
-        rename = partial(copies.change, load, removed, arrived.drop("embedding"))
-        run_together(self.warehouse.spark, [*self._leaf_writes(load, before, after), revise_nodes, rename])
+        writes = [move_entries, revise_nodes, partial(copies.change, load, removed, new_ids)]
+        run_together(self.warehouse.spark, [*writes, *self._leaf_writes(load, before, after)])
 
     def search(self, queries: DataFrame, query_id: str, k: int) -> DataFrame:
         return trees.search_index(self.read(), queries, query_id, how=Matching(k))
@@ -137,7 +143,7 @@ class StoredCodes(StoredTree):
         def encode_anew() -> None:
             self._codes().change(load, before, written_out(encode_leaves(after, self._quantiser())))
 
-        return [*super()._leaf_writes(load, before, after), encode_anew]
+        return [encode_anew]
 
     def search(self, queries: DataFrame, query_id: str, k: int) -> DataFrame:
         return search_codes(self.read(), queries, query_id, how=Matching(k))

@@ -113,6 +113,37 @@ def test_a_tree_changes_locally_and_splits_its_full_leaves(spark, frame, warehou
     assert sum(cost.reads) < len(entries) / 10
 
 
+def test_a_change_reads_a_tree_few_times_and_copes_with_odd_rows(spark, frame, warehouse):
+    # The vectors and the faulty changes are made up.
+    points = np.random.default_rng(0).normal(size=(4_000, 8))
+    stored = frame(COLLECTION_SCHEMA, *[(str(n), 0, point, None) for n, point in enumerate(points)])
+    jobs.build_vector_table(warehouse, "c", stored, dim=8, index="tree")
+    odd = [
+        ("delete", None, None),
+        ("upsert", None, points[1]),
+        ("upsert", "1", points[1, :2]),
+        ("erase", "1", None),
+        ("delete", "0", None),
+        ("delete", "unknown", None),
+        ("upsert", "", points[10]),
+        ("upsert", "20", points[21]),
+        ("upsert", "20", -points[20]),
+    ]
+    log = [("delete", str(n), None) for n in range(0, 4_000, 10)] + odd
+    changes = frame(schemas.VECTOR_REQUESTS, *[(seq, *change, None) for seq, change in enumerate(log)])
+    with measured(spark) as cost:
+        report = jobs.apply_changes(warehouse, "c", changes)
+    assert (report.upserted, report.removed) == (2, 400)
+    faults = [("no_id",), ("no_id",), ("unknown_op",), ("wrong_dimension",)]
+    assert rows_of(warehouse.read("c_refused"), "fault") == faults
+    assert rows_of(warehouse.read("c_idle_deletions")) == [(404, "0"), (405, "unknown")]
+    index = jobs.stored_index(warehouse, "c")
+    assert rows_of(with_index_state(warehouse.read("c"), index).groupBy("indexed").count()) == [(True, 3_602)]
+    assert index.entries.count() == 3_602
+    assert_nodes_describe_their_members(index)
+    assert sum(cost.reads) < 23 * len(points)
+
+
 def test_a_tree_that_loses_all_its_vectors_is_removed(spark, warehouse):
     jobs.build_vector_table(warehouse, "c", numbered(spark, 720, 1_100, 1), dim=2, index="tree")
     assert jobs.stored_index(warehouse, "c").shape[0] > 0
