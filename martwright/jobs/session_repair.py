Read the raw tables less often in session_key_repair

Symptom: a repair read eleven times the rows of its two tables, and shuffled the session ids of tables that it had just made unique.
Evidence: on the large input the profiler counted 16,769,966 rows read for 1,519,975 input rows, 251 MB shuffled and 22 CPU seconds; its event log had 53 stages, with three counts of the channel table, a scan only for null keys, and two read-backs of each bucketed write.
Fix: choose the buckets once, collect null keys in the scan for repeated ones, count bucketed rows while writing them, and skip the search for flooding keys where keys are unique.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 704 -> 552 s, shuffle 2.50 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 2.48 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 453 -> 453 MB; at 6 GB of input CPU 2564 -> 2067 s, shuffle 15.22 -> 10.95 GB, spill 4.50 -> 4.50 GB, read 23.17 -> 16.88 GB, longest task 37 -> 40 s, peak JVM execution memory of a task 2248 -> 2248 MB; with hot keys, at 1 GB of input CPU 584 -> 543 s, shuffle 2.49 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 2.46 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 453 -> 453 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from martwright.operators.columns import conform_columns, stack
 from martwright.operators.repairs import KEPT, repair_key
 from martwright.session import run_together
 from martwright.sinks.bucketed import key_by_key
+from martwright.sinks.layouts import Buckets
 from martwright.sinks.warehouse import Load, Warehouse
 from martwright.sources.session_files import FILE_KINDS, FileKind
 
@@ -30,13 +32,12 @@ def _as_quarantine_rows(rows: DataFrame, kind: FileKind) -> DataFrame:
     return conform_columns(rows.withColumn("source_table", F.lit(kind.table)), QUARANTINE_SCHEMA)
 
 
-def _repair_table(load: Load, kind: FileKind) -> DataFrame:
+def _repair_table(load: Load, kind: FileKind, layout: Buckets) -> DataFrame:
     """Replace a raw table by its kept rows, unless it is sound as it lies, and return the other rows."""
     warehouse, fields = load.warehouse, [rule.name for rule in kind.rules if rule.name != "session_id"]
     kept, set_aside = repair_key(warehouse.read(kind.table), "session_id", ["load_date", *fields], fields)
-    layout = session_buckets(warehouse, "load_date")
     if warehouse.layout(kind.table) != layout or not set_aside.isEmpty():
-        load.replace(kind.table, kept, layout=layout)
+        load.replace(kind.table, kept, layout=layout, unique_keys=True)
     return _as_quarantine_rows(set_aside, kind)
 
 
@@ -47,11 +48,12 @@ def repair_session_keys(warehouse: Warehouse) -> dict[tuple[str, str], int]:
     rows, and those without a session, move to ``QUARANTINE``. Raw tables, quarantine and summary change in one
     step, so a stop loses and doubles nothing, and a second repair finds nothing to move.
     """
+    layout = session_buckets(warehouse, "load_date")
     with warehouse.load("session-repair") as load:
-        set_aside = run_together(warehouse.spark, [partial(_repair_table, load, kind) for kind in FILE_KINDS])
+        set_aside = run_together(warehouse.spark, [partial(_repair_table, load, kind, layout) for kind in FILE_KINDS])
         moved = load.append(QUARANTINE, stack(set_aside)).groupBy("source_table", "outcome").count().collect()
         repaired = raw_tables(warehouse, load)
-        write_summary(load, key_by_key(session_arrivals, *repaired))
+        write_summary(load, key_by_key(session_arrivals, *repaired), layout=replace(layout, dated_by=None))
     report = {(kind.table, KEPT): sum(part.rows for part in raw.parts) for kind, raw in zip(FILE_KINDS, repaired)}
     report |= {(table, outcome): rows for table, outcome, rows in moved}
     for (table, outcome), rows in sorted(report.items()):

@@ -211,14 +211,19 @@ def waiting_sessions(warehouse: Warehouse) -> DataFrame:
     return key_by_key(arrivals, *(table.with_keys_of(*recent) for table in stored))
 
 
-def write_summary(load: Load, arrivals: DataFrame, extends: bool = False, is_complete: bool = True) -> None:
+def write_summary(
+    load: Load, arrivals: DataFrame, extends: bool = False, is_complete: bool = True, layout: Buckets | None = None
+) -> None:
     """Write sessions aside, as the summary or as what it gains, and check their key before ``load`` is published.
 
-    A row's ``published_on`` is the night that completed it.
+    A row's ``published_on`` is the night that completed it. ``layout`` is ``session_buckets``, if already known.
     """
     rows = arrivals.select(*SUMMARY_COLUMNS, F.col("complete_from").alias("published_on"))
-    write = load.append if extends else partial(load.replace, layout=session_buckets(load.warehouse))
-    require_unique(SUMMARY, write(SUMMARY, rows), "session_id")
+    if extends:
+        written = load.append(SUMMARY, rows)
+    else:
+        written = load.replace(SUMMARY, rows, layout=layout or session_buckets(load.warehouse), unique_keys=True)
+    require_unique(SUMMARY, written, "session_id")
     if is_complete:
         load.warehouse.files.write(f"{load.folder(_COMPLETE)}/complete")
 

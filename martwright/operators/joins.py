@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -71,6 +71,11 @@ class IdSet:
         ids = written_out(distinct_keys(df, key))
         return cls(ids, key, ids.count(), broadcast_rows)
 
+    def with_null(self) -> IdSet:
+        """The same ids and null, so that rows without a key count as being in the set."""
+        null = self.ids.sparkSession.range(0, 1, 1, 1).select(F.lit(None).cast(self.ids.schema[0].dataType))
+        return replace(self, ids=self.ids.union(null), size=self.size + 1)
+
     @cached_property
     def _filter(self) -> DataFrame:
         return written_out(bloom.bloom_filter(self.ids, self.key, self.size))
@@ -90,7 +95,7 @@ class IdSet:
         return join_per_key(suspects, self.ids, [self.key], "left_semi")
 
     def rows_outside(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key is null or not in the set."""
+        """The rows whose key is not in the set, which null is only after ``with_null``."""
         if self.size <= self.broadcast_rows:
             return join_per_key(rows, F.broadcast(self.ids), [self.key], "left_anti")
         if not self._is_worth_filtering(rows):

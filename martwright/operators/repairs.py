@@ -19,15 +19,16 @@ def repair_key(rows: DataFrame, key: str, order: Sequence[str], content: Sequenc
     """Split a table into each key's last row in ``order``, with nulls first, and all others with their ``outcome``.
 
     That is ``null_key``, ``copy`` if the row has the kept row's ``content``, or else ``superseded``. Of identical
-    rows exactly one is kept. Only the keys, and the rows of those that repeat, are shuffled.
+    rows exactly one is kept. Only the keys, and the rows of those that repeat or are null, are shuffled.
     """
-    repeated = IdSet.of(check_unique(rows, key).withColumnRenamed("unique_field", key), key)
+    faulty = IdSet.of(check_unique(rows, key).withColumnRenamed("unique_field", key), key).with_null()
     # Identical rows are told apart by a number, which is stored because a second scan need not repeat it.
-    contested = written_out(repeated.rows_in(rows).withColumn("_row", F.monotonically_increasing_id()))
+    suspects = written_out(faulty.rows_in(rows).withColumn("_row", F.monotonically_increasing_id()))
+    contested = suspects.where(F.isnotnull(key))
     winners = dedup_keep_last(contested, [key], [*order, *(name for name in contested.columns if name not in order)])
     winning = winners.select(key, F.col("_row").alias("_kept_row"), F.struct(*content).alias("_kept"))
     losers = join_per_key(contested, winning, [key]).where("_row <> _kept_row")
     outcome = F.when(F.struct(*content) == F.col("_kept"), "copy").otherwise("superseded").alias("outcome")
-    keyless = rows.where(F.isnull(key)).withColumn("outcome", F.lit("null_key"))
-    kept = repeated.rows_outside(rows.where(F.isnotnull(key))).union(winners.select(rows.columns))
+    keyless = suspects.where(F.isnull(key)).select(*rows.columns, F.lit("null_key").alias("outcome"))
+    kept = faulty.rows_outside(rows.where(F.isnotnull(key))).union(winners.select(rows.columns))
     return kept, keyless.union(losers.select(*rows.columns, outcome))

@@ -13,7 +13,7 @@ from functools import reduce
 from itertools import groupby
 from operator import itemgetter, or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.columns import stack
@@ -68,15 +68,18 @@ class Buckets:
 
     def write(self, rows: DataFrame, folder: str) -> dict:
         """Shuffle the rows once, into a sorted file per bucket; a flooded bucket is written by several tasks."""
-        self.write_dealt(rows.hint("rebalance", self.count, self.key), folder)
-        written = rows.sparkSession.read.schema(rows.schema).parquet(folder)
-        count, last_day = written.agg(F.count("*"), F.max(self.dated_by or F.lit(None)).cast("string")).first()
-        floods = []
-        if count >= FLOOD_ROWS:
-            sizes = written.where(F.isnotnull(self.key)).groupBy(self.key).count()
-            flooding = sizes.where(F.col("count") >= max(FLOOD_ROWS, count // self.count))
-            floods = [list(flood) for flood in flooding.orderBy(F.desc("count"), self.key).take(MAX_FLOODS)]
-        return {"rows": count, "last_day": last_day, "floods": floods}
+        dealt, facts = rows.hint("rebalance", self.count, self.key), Observation()
+        last_day = F.max(self.dated_by or F.lit(None)).cast("string")
+        self.write_dealt(dealt.observe(facts, F.count("*").alias("rows"), last_day.alias("last_day")), folder)
+        return facts.get
+
+    def floods(self, written: DataFrame, rows: int) -> list[list]:
+        """The keys that flood a load of so many ``rows`` most, each with its number of rows."""
+        if rows < FLOOD_ROWS:
+            return []
+        sizes = written.where(F.isnotnull(self.key)).groupBy(self.key).count()
+        flooding = sizes.where(F.col("count") >= max(FLOOD_ROWS, rows // self.count))
+        return [list(flood) for flood in flooding.orderBy(F.desc("count"), self.key).take(MAX_FLOODS)]
 
 
 @dataclass(frozen=True)

@@ -32,7 +32,7 @@ from pyspark.sql.types import StructType
 from martwright.operators.columns import Schema, as_struct, empty_table
 from martwright.session import allow_repeated_json_keys, run_together, scratch_folder
 from martwright.sinks.files import Files
-from martwright.sinks.layouts import LAYOUTS, Layout, Shards
+from martwright.sinks.layouts import LAYOUTS, Buckets, Layout, Shards
 
 log = logging.getLogger(__name__)
 
@@ -265,22 +265,35 @@ class Load:
         """Start a table afresh without writing rows: empty, or from Parquet files that lie elsewhere."""
         self._describe(table, Part(self.folder(table), as_struct(schema), rows_at, layout))
 
-    def _write(self, table: str, rows: DataFrame, part: Part, partition_by: Sequence[str] = ()) -> DataFrame:
+    def _write(
+        self, table: str, rows: DataFrame, part: Part, partition_by: Sequence[str] = (), unique_keys: bool = False
+    ) -> DataFrame:
         if part.layout is None:
             counted, counter = counting(rows)
             counted.write.partitionBy(*partition_by).parquet(part.folder)
             facts = counter.get
         else:
             facts = part.layout.write(rows, self.warehouse.files.absolute(part.folder))
+        written = self.warehouse.scan(part, [part.folder])
+        if isinstance(part.layout, Buckets) and not unique_keys:
+            facts["floods"] = part.layout.floods(written, facts["rows"])
         self._describe(table, Part(**vars(part) | facts))
         self.row_counts[table] = facts["rows"]
-        return self.warehouse.scan(part, [part.folder])
+        return written
 
     def replace(
-        self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), layout: Layout | None = None
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        layout: Layout | None = None,
+        unique_keys: bool = False,
     ) -> DataFrame:
-        """Make ``rows`` the whole table. They may be computed from the table itself."""
-        return self._write(table, rows, Part(self.folder(table), rows.schema, layout=layout), partition_by)
+        """Make ``rows`` the whole table. They may be computed from the table itself.
+
+        ``unique_keys`` promises that no key of a bucketed layout repeats, which saves the search for flooding ones.
+        """
+        return self._write(table, rows, Part(self.folder(table), rows.schema, layout=layout), partition_by, unique_keys)
 
     def append(self, table: str, rows: DataFrame, replaced_shards: Collection[int] = ()) -> DataFrame:
         """Add ``rows`` to an unpartitioned table, in its layout; they must have its columns and types.

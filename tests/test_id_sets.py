@@ -1,5 +1,7 @@
 """Looking up sets of ids that are too large to broadcast."""
 
+from collections import Counter
+
 import pytest
 
 from martwright.operators import bloom
@@ -32,3 +34,11 @@ def test_every_way_of_looking_up_divides_the_rows_alike(frame, monkeypatch, limi
     for rows in (frame(f"key {kind}", *[(key,) for key in keys]) for kind in ("bigint", "int")):
         assert rows_of(ids.rows_in(rows)) == rows_of(rows.where("key % 3 = 0"))
         assert rows_of(ids.rows_outside(rows)) == rows_of(rows.where("key IS NULL OR key % 3 > 0"))
+
+
+def test_null_can_be_added_to_a_set_of_any_size(frame):
+    rows = frame("key string", *[(key,) for key in (None, None, "", "a", "a", "b", "c")])
+    for broadcast_rows in (1, 10):
+        ids = IdSet.of(frame("key string", ("a",), ("b",)), "key", broadcast_rows).with_null()
+        assert Counter(key for (key,) in ids.rows_in(rows).collect()) == {None: 2, "a": 2, "b": 1}
+        assert Counter(key for (key,) in ids.rows_outside(rows).collect()) == {"": 1, "c": 1}

@@ -132,6 +132,19 @@ def test_a_repair_unblocks_the_nights_and_can_be_stopped_and_repeated(warehouse,
     assert warehouse.newest_part(sessions.SUMMARY).rows == 1
 
 
+def test_a_repair_reads_its_tables_few_times_and_accounts_for_odd_rows(spark, warehouse):
+    spark.conf.unset(sessions.BUCKETS_SETTING)
+    ids = spark.range(20_000).union(spark.range(100)).union(spark.range(50).selectExpr("bigint(NULL)"))
+    load_raw(warehouse, 1, ids)
+    with measured(spark) as cost:
+        report = repair_session_keys(warehouse)
+    outcomes = {"kept": 20_000, "copy": 100, "null_key": 50}
+    assert report == {(kind.table, outcome): rows for kind in FILE_KINDS for outcome, rows in outcomes.items()}
+    parts = [warehouse.newest_part(table) for table in (CHANNEL_FILES.table, sessions.SUMMARY)]
+    assert [(part.rows, part.last_day) for part in parts] == [(20_000, "2025-05-01"), (20_000, None)]
+    assert sum(cost.reads) < 6 * 2 * ids.count()
+
+
 def test_one_of_a_flood_of_identical_rows_is_kept(spark):
     rows = spark.range(0, 30_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "1 AS day", "string(NULL) AS value")
     kept, set_aside = repair_key(rows, "key", ["day"], ["value"])
