@@ -135,7 +135,7 @@ def session_refresh_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     nights = [empty_table(spark, _NIGHT_REPORT)]
 
     def size(table: str) -> Column:
-        return warehouse.read(table, if_absent=schemas.SESSION_HISTORY).select(F.count("*")).scalar()
+        return F.lit(warehouse.row_count(table))
 
     for night in distinct_dates(lines, "delivery_date"):
         folder = scratch_folder(spark, "night")
